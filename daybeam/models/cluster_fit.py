@@ -1,0 +1,113 @@
+"""Training one model across the cluster with Spark ML, for a site that is too long for one task.
+
+The result is the same kind of :class:`Regressor` that a task produces, so stacking, storage and
+scoring need not know which way a site went. Spark's trees have no L2 penalty and sample inputs per
+node; all other settings carry over.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybeam.models.examples import INPUTS
+from daybeam.models.regressor import Regressor
+from daybeam.models.settings import Learner
+from daybeam.models.trees import Trees
+from daybeam.operators.long_sites import row_limit
+from daybeam.operators.scaling import SiteScalerModel, scaling_statistics
+from daybeam.runtime import checkpoint, output_folder
+from daybeam.schema import FEATURE, ROW_INDEX, SITE, TARGET
+
+
+def fit_on_cluster(rows: DataFrame, learner: Learner) -> Regressor:
+    """Fit filling, scaling and the learner to the packed rows of one site."""
+    rows = rows.where(F.abs(TARGET) < math.inf)
+    inputs = [f"x{index}" for index in range(len(rows.first()[INPUTS]))]
+    unpacked = [f"nanvl({INPUTS}[{i}] + 0D * {INPUTS}[{i}], NULL) AS x{i}" for i in range(len(inputs))]
+    rows = rows.selectExpr(SITE, ROW_INDEX, TARGET, *unpacked)
+    statistics = checkpoint(scaling_statistics(rows, [*inputs, TARGET]))
+    fitted = statistics.toPandas().set_index(FEATURE).fillna({"median": 0, "mean": 0, "scale": 1})
+    label = fitted.loc[TARGET]
+    model = Regressor(
+        *(fitted.loc[inputs, name].to_numpy(float) for name in ("median", "mean", "scale")),
+        intercept=float(label["median" if learner.loss == "absolute" else "mean"]),
+        weights=np.zeros(len(inputs)),
+    )
+    if learner.rounds == 0 and learner.kind != "linear":
+        return model
+
+    # Spark's absolute loss moves by at most the step size, so the label needs a matching unit.
+    unit, count = float(label["scale"]) / 4, int(label["value_count"])
+    scaler = SiteScalerModel(statistics.where(F.col(FEATURE) != TARGET), inputs)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    training = (
+        assembler.transform(scaler.transform(rows).fillna(0.0))
+        .select(ROW_INDEX, "features", ((F.col(TARGET) - model.intercept) / unit).alias("label"))
+        .repartition(math.ceil(4 * count / row_limit(rows.sparkSession)), ROW_INDEX)
+        .sortWithinPartitions(ROW_INDEX)
+    )
+    trained = _estimator(learner, count, unit).fit(checkpoint(training))
+    if learner.kind == "linear":
+        return model._replace(weights=trained.coefficients.toArray() * unit)
+    shares = trained.treeWeights if learner.kind == "boosted" else [1 / learner.rounds] * learner.rounds
+    folder = output_folder(rows.sparkSession)
+    trained.save(folder)
+    nodes = rows.sparkSession.read.parquet(f"{folder}/data")
+    return model._replace(trees=_as_trees(nodes, unit * np.array(shares), unit))
+
+
+def _estimator(learner: Learner, rows: int, unit: float):
+    if learner.kind == "linear":
+        return LinearRegression(regParam=learner.l2_penalty / rows)
+    shared = {
+        "maxDepth": learner.depth,
+        "maxBins": learner.bins,
+        "minInstancesPerNode": learner.min_leaf_rows,
+        "minInfoGain": learner.min_gain / rows / unit**2,
+        "subsamplingRate": learner.row_share,
+        "featureSubsetStrategy": "all" if learner.input_share == 1 else str(learner.input_share),
+        "seed": learner.seed,
+    }
+    if learner.kind == "forest":
+        return RandomForestRegressor(numTrees=learner.rounds, **shared)
+    # The gradient of Spark's squared loss is twice the residual.
+    step = learner.learning_rate / (2 if learner.loss == "squared" else 1)
+    return GBTRegressor(lossType=learner.loss, maxIter=learner.rounds, stepSize=step, **shared)
+
+
+def _as_trees(saved: DataFrame, tree_weights: np.ndarray, unit: float) -> Trees:
+    """Renumber a saved ensemble's nodes, whose count its settings bound, so siblings are adjacent."""
+    nodes = (
+        saved.selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.prediction",
+            "nodeData.leftChild",
+            "nodeData.rightChild",
+            "greatest(nodeData.gain * nodeData.rawCount, 0) AS gain",
+            "greatest(nodeData.split.featureIndex, 0) AS feature",
+            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), double('inf')) AS threshold",
+        )
+        .toPandas()
+        .sort_values(["tree", "id"], ignore_index=True)
+    )
+    roots, parents = np.flatnonzero(nodes["id"] == 0), np.flatnonzero(nodes["leftChild"] >= 0)
+    children = nodes[["leftChild", "rightChild"]].to_numpy() + roots[nodes["tree"], None]
+    order = np.concatenate([roots, children[parents].ravel()])
+    left = order.argsort()
+    left[parents] = len(roots) + 2 * np.arange(len(parents))
+    nodes = nodes.iloc[order]
+    return Trees(
+        roots=np.arange(len(roots)),
+        feature=nodes["feature"].to_numpy(),
+        threshold=nodes["threshold"].to_numpy(),
+        left=left[order],
+        value=nodes["prediction"].to_numpy() * tree_weights[nodes["tree"]],
+        gain=nodes["gain"].to_numpy() * unit**2,
+    )
