@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,17 @@ def each(template: str, names: Iterable[str], suffix: str = "") -> list[Column]:
     ]
 
 
+def array_of(template: str, names: Iterable[str]) -> Column:
+    """One array that holds the SQL ``template`` of each column."""
+    return F.expr(f"array({', '.join(template.format(quoted(name)) for name in names)})")
+
+
+def with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL text, which is much quicker to build for dozens of columns."""
+    merged = {name: quoted(name) for name in rows.columns} | dict(columns)
+    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in merged.items()))
+
+
 def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The named columns in the given order, whatever characters their names hold."""
     return rows.selectExpr(*map(quoted, names))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import quoted
+from daybeam.functions.columns import array_of
 from daybeam.operators.folds import UNSEEN
 from daybeam.operators.long_sites import LongSites, row_limit
 from daybeam.runtime import checkpoint
@@ -78,7 +78,7 @@ def _packed(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 def input_array(names: Sequence[str]) -> Column:
     """Inputs in single precision, which is ample for learning and halves every shuffle."""
-    return F.expr(f"array({', '.join(f'float({quoted(name)})' for name in names)})")
+    return array_of("float({0})", names)
 
 
 def input_matrix(rows: pa.Table) -> np.ndarray:

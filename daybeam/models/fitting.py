@@ -7,12 +7,11 @@ without a loop over them. A site too long for one task is trained by Spark ML ac
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +22,8 @@ from daybeam.models.scoring import HELD_OUT, MODEL_SCHEMA, model_rows, predict_e
 from daybeam.models.settings import Learner, Learners, SiteLearners
 from daybeam.operators.folds import FOLDS, UNSEEN
 from daybeam.operators.long_sites import LongSites
-from daybeam.runtime import checkpoint, output_folder
-from daybeam.schema import FOLD, MODEL, PREDICTION, ROW_INDEX, SITE, TARGET
+from daybeam.runtime import broadcast_if_small, checkpoint, output_folder
+from daybeam.schema import FOLD, MODEL, PREDICTION, ROW_INDEX, SITE, SITE_ROWS, TARGET
 
 LEARNER = "learner"
 HISTORY_ROWS = "history_rows"
@@ -34,7 +33,8 @@ EVERY_FOLD = tuple(range(FOLDS))
 _WORK_PER_TASK = 3_000_000
 _MIN_WORK_PER_ROW = 30
 _SITES_PER_RANKING = 4096
-_ROWS_PER_PARTITION = 20_000
+_ROWS_PER_PARTITION = 250_000
+_TASK = "_task"
 
 
 def trainable_sites(examples: Examples) -> DataFrame:
@@ -109,27 +109,34 @@ def _in_tasks(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Bundle the fits into tasks, and run ``work`` on each task's site rows and fits.
-
-    Training is bound by computing, not by bytes, so Spark cannot balance it by itself. Tasks are
-    numbered by falling cost and dealt out in turn, which also starts the longest ones first.
-    """
-    rankings = math.ceil(max(examples.site_count, 1) / _SITES_PER_RANKING)
-    cost = f"({FIT_ROWS} * greatest({LEARNER}.rounds, {_MIN_WORK_PER_ROW}))"
-    per_task = f"least(greatest({_WORK_PER_TASK} div {cost}, 1), {FOLDS + 1})"
-    bundle = f"({HELD_OUT} - {UNSEEN}) div {per_task}"
-    ranking = f"pmod(hash({SITE}), {rankings})"
-    order = f"{cost} * {per_task} * ({LEARNER}.depth + 2) DESC, {SITE}, {LEARNER}.name, {bundle}"
-    task = f"(dense_rank() OVER (PARTITION BY {ranking} ORDER BY {order}) - 1) * {rankings} + {ranking}"
-    tasks = checkpoint(fits.join(examples.sites, SITE).withColumn("_task", F.expr(task)))
-    copies = examples.rows.join(tasks.select(SITE, "_task").distinct(), SITE)
+    """Bundle the fits into tasks, and run ``work`` on each task's site rows and fits."""
+    tasks = checkpoint(_number_tasks(fits.join(examples.sites, SITE), examples.site_count))
+    fit_count, copied_rows = tasks.agg(F.count(_TASK), F.sum(SITE_ROWS)).first()
+    wanted = broadcast_if_small(tasks.select(SITE, _TASK).distinct(), fit_count)
     cores = fits.sparkSession.sparkContext.defaultParallelism
-    partitions = max(4 * cores, examples.row_count // _ROWS_PER_PARTITION)
-    rows, tasks = (
-        side.repartitionById(partitions, "_task").groupBy("_task")
-        for side in (copies, tasks.toDF(*tasks.columns))
+    partitions = max(4 * cores, (copied_rows or 0) // _ROWS_PER_PARTITION)
+    rows, settings = (
+        side.repartitionById(partitions, _TASK).groupBy(_TASK)
+        for side in (examples.rows.join(wanted, SITE), tasks.toDF(*tasks.columns))
     )
-    return rows.cogroup(tasks).applyInArrow(work, schema)
+    return rows.cogroup(settings).applyInArrow(work, schema)
+
+
+def _number_tasks(fits: DataFrame, site_count: int) -> DataFrame:
+    """Give fits that share a task one number, counting from the most expensive task.
+
+    Training is bound by computing, not by bytes, so Spark cannot balance it by itself. Dealing
+    these numbers out in turn does, and starts the longest tasks first. Sites are ranked in
+    separate groups, so that no task has to sort them all.
+    """
+    work = F.col(FIT_ROWS) * F.greatest(f"{LEARNER}.rounds", F.lit(_MIN_WORK_PER_ROW))
+    together = F.least(F.greatest(F.floor(_WORK_PER_TASK / work), F.lit(1)), F.lit(FOLDS + 1))
+    cost = work * together * (F.col(f"{LEARNER}.depth") + 2)
+    bundle = F.floor((F.col(HELD_OUT) - UNSEEN) / together)
+    groups = 1 + site_count // _SITES_PER_RANKING
+    group = F.pmod(F.hash(SITE), F.lit(groups))
+    by_cost = Window.partitionBy(group).orderBy(cost.desc(), SITE, f"{LEARNER}.name", bundle)
+    return fits.withColumn(_TASK, (F.dense_rank().over(by_cost) - 1) * groups + group)
 
 
 def _train(rows: pa.Table, fits: list[dict]) -> list[Regressor]:
@@ -159,7 +166,7 @@ def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
     x, predictions = input_matrix(rows), np.full(len(rows), np.nan)
     for fit, model in zip(needed, _train(rows, needed) if needed else []):
         predictions[fold == fit[HELD_OUT]] = model.predict(x[fold == fit[HELD_OUT]])
-    named = rows.drop_columns([INPUTS, "_task"]).append_column(MODEL, pa.repeat(name, len(rows)))
+    named = rows.drop_columns([INPUTS, _TASK]).append_column(MODEL, pa.repeat(name, len(rows)))
     return named.append_column(PREDICTION, pa.array(predictions)).filter(~np.isnan(predictions))
 
 

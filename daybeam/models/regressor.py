@@ -38,7 +38,7 @@ class Regressor(NamedTuple):
         x = self.prepare(x)
         stages = (self.intercept + (x * self.weights).sum(axis=1))[None]
         yield stages
-        for outputs in self.trees.contributions(x):
+        for outputs in self.trees.outputs(x):
             outputs[0] += stages[-1]
             stages = outputs.cumsum(axis=0)
             yield stages

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields
 
@@ -58,9 +59,18 @@ class Learner:
 
     def column(self, **overrides: Column) -> Column:
         """These settings as a struct, with some taken from other columns."""
-        values = {name: F.lit(value) for name, value in asdict(self).items()} | overrides
-        types = ", ".join(f"{item.name}: {_SQL_TYPES[item.type]}" for item in fields(self))
-        return F.struct(*values.values()).cast(f"struct<{types}>")
+        settings = _settings_array([self])[0]
+        for name, value in overrides.items():
+            settings = settings.withField(name, value.cast(_SETTING_TYPES[name]))
+        return settings
+
+
+_SETTING_TYPES = {setting.name: _SQL_TYPES[setting.type] for setting in fields(Learner)}
+
+
+def _settings_array(learners: Sequence[Learner]) -> Column:
+    types = ", ".join(f"{name}: {kind}" for name, kind in _SETTING_TYPES.items())
+    return F.from_json(F.lit(json.dumps(list(map(asdict, learners)))), f"array<struct<{types}>>")
 
 
 @dataclass(frozen=True)
@@ -89,10 +99,9 @@ class SiteLearners:
 
     def column(self) -> Column:
         """The array of settings for a row's site."""
-        chosen = F.array(*(learner.column() for learner in self.default))
+        chosen = _settings_array(self.default)
         for site, learners in self.by_site.items():
-            own = F.array(*(learner.column() for learner in learners))
-            chosen = F.when(F.col(SITE) == site, own).otherwise(chosen)
+            chosen = F.when(F.col(SITE) == site, _settings_array(learners)).otherwise(chosen)
         return chosen
 
     def _lists(self) -> list[Sequence[Learner]]:

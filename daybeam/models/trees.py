@@ -1,7 +1,7 @@
-"""Histogram regression trees for the bounded slice of one site that a Spark task holds.
+"""Histogram regression trees for the bounded rows of one site that a Spark task holds.
 
-The fits of a task (the folds of one learner) grow side by side, level by level, so that one array
-operation serves them all. They share no statistics: a fit gives the same trees alone or in company.
+The fits of a task, which are the folds of one learner, grow side by side and level by level, so one
+array operation serves them all. They share no statistics: a fit gives the same trees either way.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ import numpy as np
 
 from daybeam.models.settings import Learner
 
-# A tree tries 15 evenly spaced borders of each input, shifted at random from tree to tree. The
-# ensemble so reaches every border, while the cost of a tree does not depend on their number.
+# An input's bins are spread evenly over a scale of ranks. Each tree cuts that scale into 16 slots at
+# a random offset and splits only between slots. The ensemble so reaches every border, while the cost
+# of a tree does not depend on the number of bins.
 _SLOTS = 16
-_SLOT_BITS = 8
-_RANKS = (_SLOTS - 1) << _SLOT_BITS
+_SLOT_WIDTH = 256
+_RANKS = (_SLOTS - 1) * _SLOT_WIDTH
 _RUNNING_SUM = np.tri(_SLOTS)
-_CELLS_PER_PASS = 1 << 16
+# Arrays of this length stay in the processor's cache.
+_CHUNK = 1 << 15
 
 
 class Trees(NamedTuple):
@@ -32,17 +34,17 @@ class Trees(NamedTuple):
     value: np.ndarray
     gain: np.ndarray
 
-    def contributions(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield each tree's output for each row, as (trees, rows) chunks in tree order."""
-        flat, starts = x.ravel(), np.arange(len(x)) * x.shape[1]
+    def outputs(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's output for each row, as (trees, rows) chunks in the order of the trees."""
+        values, starts = x.ravel(), np.arange(len(x)) * x.shape[1]
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        step = max(1, _CELLS_PER_PASS // max(1, len(x)))
+        step = max(1, _CHUNK // max(1, len(x)))
         for first in range(0, len(self.roots), step):
             node, before = np.repeat(self.roots[first : first + step, None], len(x), axis=1), None
             while not np.array_equal(node, before):
-                goes_right = flat.take(starts + feature.take(node)) > self.threshold.take(node)
-                node, before = left.take(node) + goes_right, node
-            yield self.value.take(node)
+                goes_right = values[starts + feature[node]] > self.threshold[node]
+                node, before = left[node] + goes_right, node
+            yield self.value[node]
 
 
 NO_TREES = Trees(*(np.empty(0, kind) for kind in (int, int, float, int, float, float)))
@@ -54,39 +56,36 @@ def fit_trees(
     """Fit one ensemble to each pair of inputs and centred targets."""
     ranks, borders = zip(*(_rank(x, learner.bins) for x in xs))
     ranks, residual = np.concatenate(ranks), np.concatenate(residuals)
-    sizes = [len(x) for x in xs]
+    sizes, inputs = [len(x) for x in xs], ranks.shape[1]
     fit_of_row = np.repeat(np.arange(len(xs)), sizes)
-    inputs = ranks.shape[1]
     rate = learner.learning_rate if learner.kind == "boosted" else 1 / learner.rounds
     random = np.random.default_rng(learner.seed)
-    row_randoms = [np.random.default_rng([learner.seed, size]) for size in sizes]
+    row_draws = [(np.random.default_rng([learner.seed, size]), size) for size in sizes]
     grown, node_count = [], 0
     for _ in range(learner.rounds):
-        chosen = random.permutation(inputs)[: max(1, round(learner.input_share * inputs))]
-        shift = random.integers(0, 1 << _SLOT_BITS, len(chosen), dtype=np.uint16)
-        sampled = None
+        chosen, seen, sampled = np.arange(inputs), ranks, None
+        if learner.input_share < 1:
+            chosen = random.permutation(inputs)[: max(1, round(learner.input_share * inputs))]
+            seen = ranks.take(chosen, axis=1)
         if learner.row_share < 1:
-            draws = [generator.random(size) for generator, size in zip(row_randoms, sizes)]
-            sampled = np.concatenate(draws) < learner.row_share
-        slots = (ranks.take(chosen, axis=1) + shift) >> _SLOT_BITS
+            sampled = np.concatenate([draw.random(n) for draw, n in row_draws]) < learner.row_share
+        offset = int(random.integers(_SLOT_WIDTH))
+        slots = (seen + offset) // _SLOT_WIDTH
         gradient = np.sign(residual) if learner.loss == "absolute" else residual
         leaf, fit, column, cut, left, gain = _grow(slots, gradient, fit_of_row, sampled, learner)
-        value = rate * _leaf_values(leaf, residual, sampled, len(fit), learner)
-        value[: len(xs)] = 0
-        if learner.kind == "boosted":
-            residual = residual - value.take(leaf)
-        first_right_rank = ((cut + 1) << _SLOT_BITS) - shift.take(column)
         is_root = np.arange(len(fit)) < len(xs)
-        grown.append(
-            (fit, is_root, chosen.take(column), first_right_rank, left + node_count, value, gain)
-        )
+        value = rate * _leaf_steps(leaf, residual, sampled, len(fit), learner) * ~is_root
+        if learner.kind == "boosted":
+            residual = residual - value[leaf]
+        right_rank = (cut + 1) * _SLOT_WIDTH - offset
+        grown.append((fit, is_root, chosen[column], right_rank, left + node_count, value, gain))
         node_count += len(fit)
     fit, *nodes = (np.concatenate(part) for part in zip(*grown))
-    return [_extract(fit == index, edges, *nodes) for index, edges in enumerate(borders)]
+    return [_extract(fit == index, own, *nodes) for index, own in enumerate(borders)]
 
 
 def _rank(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Quantile-bin each input and spread its bins evenly over the rank scale."""
+    """Bin each input by its quantiles; return the rows' ranks and the borders between the bins."""
     ranks = np.empty(x.shape, np.uint16)
     borders = np.full((x.shape[1], bins), np.inf)
     for index, values in enumerate(x.T):
@@ -97,56 +96,64 @@ def _rank(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
             below = np.unique(np.minimum(quantiles, below[-1]))
         borders[index, : len(below)] = (distinct[below] + distinct[below + 1]) / 2
         bin_of_value = np.searchsorted(below, np.arange(len(distinct)))
-        ranks[:, index] = (bin_of_value * _RANKS // (len(below) + 1)).take(position)
+        ranks[:, index] = (bin_of_value * _RANKS // (len(below) + 1))[position]
     return ranks, borders
 
 
 def _grow(slots, gradient, fit_of_row, sampled, learner):
-    """Grow one tree per fit; return each row's leaf and the node arrays."""
+    """Grow one tree per fit. Return each row's leaf, and each node's fit, split, child and gain."""
     rows, inputs = slots.shape
-    # A row weighs 1 plus its gradient, scaled so that all of a fit's gradients sum to under 1/2.
-    # One histogram then holds both the row count (its nearest integer) and the gradient sum.
+    # A row weighs 1 plus its gradient, in a unit that keeps a fit's gradients below 1/2 in total.
+    # A sum of weights then holds a row count, its nearest integer, and a gradient sum, the rest.
+    # Rounding to 32 binary places makes all such sums exact, in whatever order they are taken.
     unit = 4 * np.bincount(fit_of_row, np.abs(gradient)) + 1e-100
-    weight = 1 + gradient / unit.take(fit_of_row)
-    cells = slots * np.uint16(inputs) + np.arange(inputs, dtype=np.uint16)
-
-    def histograms(position, count):
-        members = np.flatnonzero(position >= 0 if sampled is None else sampled & (position >= 0))
-        index = np.repeat(position.take(members) * (_SLOTS * inputs), inputs)
-        index += cells.take(members, axis=0).ravel()
-        sums = np.bincount(index, np.repeat(weight.take(members), inputs), count * _SLOTS * inputs)
-        return _RUNNING_SUM @ sums.reshape(count, _SLOTS, inputs)
+    weight = 1 + np.rint(gradient * (2.0**32 / unit)[fit_of_row]) / 2.0**32
+    cells = slots * inputs + np.arange(inputs, dtype=np.uint16)
+
+    def sums_below(members, position, nodes):
+        """For each node, slot and input: the weight of the node's rows up to that slot."""
+        size = nodes * _SLOTS * inputs
+        first_cell = (position[members] * (_SLOTS * inputs)).astype(np.min_scalar_type(size))
+        index = np.repeat(first_cell, inputs) + cells.take(members, axis=0).ravel()
+        sums, step = np.zeros(size), max(_CHUNK, 4 * size) // inputs
+        for start in range(0, len(members), step):
+            weights = np.repeat(weight[members[start : start + step]], inputs)
+            sums += np.bincount(index[start * inputs : (start + step) * inputs], weights, size)
+        return _RUNNING_SUM @ sums.reshape(nodes, _SLOTS, inputs)
 
     count = len(unit)
     capacity = min(2 * rows, count << (learner.depth + 1))
     fit, left, column = np.arange(capacity), np.arange(capacity), np.zeros(capacity, np.intp)
     cut, gain = np.full(capacity, _SLOTS, np.uint16), np.zeros(capacity)
     node, starts = fit_of_row, np.arange(rows) * inputs
-    frontier, below = np.arange(count), histograms(fit_of_row, count)
-    for level in range(learner.depth):
+    counted = np.arange(rows) if sampled is None else np.flatnonzero(sampled)
+    frontier, below = np.arange(count), sums_below(counted, node, count)
+    for level in range(1, learner.depth + 1):
         best, best_gain, left_rows, right_rows = _best_splits(below, learner)
-        best_gain = best_gain * unit.take(fit.take(frontier)) ** 2
+        best_gain = best_gain * unit[fit[frontier]] ** 2
         splits = np.flatnonzero(best_gain > learner.min_gain)
-        parents, children = frontier.take(splits), count + 2 * np.arange(len(splits))
-        cut[parents], column[parents] = np.divmod(best.take(splits), inputs)
-        left[parents], gain[parents] = children, best_gain.take(splits)
-        fit[children] = fit[children + 1] = fit.take(parents)
+        parents, children = frontier[splits], np.arange(count, count + 2 * len(splits), 2)
+        cut[parents], column[parents] = np.divmod(best[splits], inputs)
+        left[parents], gain[parents] = children, best_gain[splits]
+        fit[children] = fit[children + 1] = fit[parents]
         count += 2 * len(splits)
-        node = left.take(node) + (slots.take(starts + column.take(node)) > cut.take(node))
-        left_rows, right_rows = left_rows.take(splits), right_rows.take(splits)
-        divisible = np.flatnonzero(np.maximum(left_rows, right_rows) >= 2 * learner.min_leaf_rows)
-        if level + 1 == learner.depth or not len(divisible):
+        node = left[node] + (slots.take(starts + column[node]) > cut.take(node))
+
+        left_rows, right_rows = left_rows[splits], right_rows[splits]
+        larger_is_open = np.maximum(left_rows, right_rows) >= 2 * learner.min_leaf_rows
+        if level == learner.depth or not larger_is_open.any():
             break
-        # Only the smaller child is counted; its sibling is the parent minus that.
-        right_is_smaller = (right_rows < left_rows).take(divisible)
-        smaller = children.take(divisible) + right_is_smaller
-        larger = children.take(divisible) + ~right_is_smaller
+        # Only the smaller child is counted; the larger is its parent minus that.
+        smaller = (children + (right_rows < left_rows))[larger_is_open]
+        larger = (children + (right_rows >= left_rows))[larger_is_open]
         position = np.full(count, -1)
         position[smaller] = np.arange(len(smaller))
-        counted = histograms(position.take(node), len(smaller))
-        open_too = np.minimum(left_rows, right_rows).take(divisible) >= 2 * learner.min_leaf_rows
-        frontier = np.concatenate([larger, smaller[open_too]])
-        below = np.concatenate([below[splits.take(divisible)] - counted, counted[open_too]])
+        position = position[node]
+        counted = np.flatnonzero(position >= 0 if sampled is None else sampled & (position >= 0))
+        of_smaller = sums_below(counted, position, len(smaller))
+        is_open = np.minimum(left_rows, right_rows)[larger_is_open] >= 2 * learner.min_leaf_rows
+        frontier = np.concatenate([larger, smaller[is_open]])
+        below = np.concatenate([below[splits[larger_is_open]] - of_smaller, of_smaller[is_open]])
     return node, *(array[:count].copy() for array in (fit, column, cut, left, gain))
 
 
@@ -160,28 +167,29 @@ def _best_splits(below, learner):
     score = left_sum**2 / (left_rows + penalty) + (total - left_sum) ** 2 / (right_rows + penalty)
     score *= np.minimum(left_rows, right_rows) >= learner.min_leaf_rows
     best = np.arange(len(below)), score.argmax(axis=1)
+    # The margin keeps rounding noise from passing as a gain.
     unsplit = 1.0001 * (total**2 / (rows + penalty))[:, 0]
     return best[1], score[best] - unsplit, left_rows[best], right_rows[best]
 
 
-def _leaf_values(leaf, residual, sampled, nodes, learner):
+def _leaf_steps(leaf, residual, sampled, nodes, learner):
     """The step that lowers the loss most in each leaf: a shrunk mean, or a median."""
     if sampled is not None:
-        leaf, residual = leaf[sampled], residual[sampled]
+        leaf, residual = leaf.compress(sampled), residual.compress(sampled)
     rows = np.bincount(leaf, minlength=nodes)
     if learner.loss == "squared" or not len(leaf):
         return np.bincount(leaf, residual, nodes) / np.maximum(rows + learner.l2_penalty, 1)
-    order = residual.argsort()
-    by_leaf = leaf.astype(np.min_scalar_type(nodes)).take(order).argsort(kind="stable")
+    by_value = residual.argsort()
+    by_leaf = leaf.astype(np.min_scalar_type(nodes)).take(by_value).argsort(kind="stable")
     middle = rows.cumsum() - rows + np.array([(rows - 1) // 2, rows // 2])
-    return residual.take(order.take(by_leaf.take(middle, mode="clip"))).mean(axis=0) * (rows > 0)
+    return residual[by_value[by_leaf.take(middle, mode="clip")]].sum(axis=0) / 2 * (rows > 0)
 
 
-def _extract(own, borders, is_root, feature, first_right_rank, left, value, gain) -> Trees:
-    """Take one fit's nodes out of the shared arrays and turn rank cuts into thresholds."""
-    feature, left = feature[own], (own.cumsum() - 1).take(left[own])
-    bins = np.isfinite(borders).sum(axis=1).take(feature) + 1
-    last_left_bin = np.minimum((first_right_rank[own] * bins - 1) // _RANKS, bins - 1)
+def _extract(own, borders, is_root, feature, right_rank, left, value, gain) -> Trees:
+    """Take one fit's nodes out of the shared arrays, and turn their ranks back into thresholds."""
+    feature, left = feature[own], (own.cumsum() - 1)[left[own]]
+    bins = np.isfinite(borders).sum(axis=1)[feature] + 1
+    last_left_bin = np.minimum((right_rank[own] * bins - 1) // _RANKS, bins - 1)
     return Trees(
         roots=np.flatnonzero(is_root[own]),
         feature=feature.astype(np.int16),

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import quoted
+from daybeam.functions.columns import array_of, quoted
 from daybeam.operators.long_sites import LongSites
+from daybeam.operators.summaries import join_summary
 from daybeam.runtime import checkpoint
-from daybeam.schema import PREDICTION, SITE, TARGET
+from daybeam.schema import CONSTANT_BELOW, PREDICTION, SITE, TARGET
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def apply_blend(
     rows: DataFrame, blends: DataFrame, forecasts: Sequence[str], column: str = PREDICTION
 ) -> DataFrame:
     """Add the blend's value, which is null at sites without a blend."""
-    joined = rows.join(blends.select(SITE, INTERCEPT, WEIGHTS), SITE, "left")
+    joined = join_summary(rows, blends.select(SITE, INTERCEPT, WEIGHTS), how="left")
     return joined.withColumn(column, blended(forecasts)).drop(INTERCEPT, WEIGHTS)
 
 
@@ -44,35 +45,39 @@ def least_squares(rows: DataFrame, forecasts: Sequence[str], weight: str | None
     Rows are reduced to one covariance matrix per site before the shuffle, and only these small
     matrices reach Python. The forecasts and the target must not be null.
     """
-    names = [*map(quoted, forecasts), TARGET]
-
-    def mean(value: str) -> str:
-        return f"avg({value})" if weight is None else f"sum({weight} * {value}) / sum({weight})"
-
-    def covariance(a: str, b: str) -> str:
-        if weight is None:
-            return f"covar_pop({a}, {b})"
-        return f"{mean(f'{a} * {b}')} - ({mean(a)}) * ({mean(b)})"
-
-    pairs = itertools.combinations_with_replacement(names, 2)
-    moments = rows.groupBy(SITE).agg(
-        F.count(F.lit(1)).alias(ROWS),
-        F.expr(f"array({', '.join(map(mean, names))})").alias("means"),
-        F.expr(f"array({', '.join(itertools.starmap(covariance, pairs))})").alias("covariances"),
+    size = len(forecasts) + 1
+    first, second = (F.expr(f"array{tuple(side.tolist())}") for side in np.triu_indices(size))
+    cells = rows.withColumn("values", array_of("{0}", [*forecasts, TARGET])).select(
+        "*", F.posexplode(first).alias("cell", "first")
+    )
+    a, b = F.col("values")[F.col("first")], F.col("values")[second[F.col("cell")]]
+    if weight is None:
+        mean, covariance = F.avg(b), F.covar_pop(a, b)
+    else:
+        mean_a, mean, product = (F.sum(x * F.col(weight)) / F.sum(weight) for x in (a, b, a * b))
+        covariance = product - mean_a * mean
+    moments = cells.groupBy(SITE, "cell").agg(
+        F.count(F.lit(1)).alias(ROWS), mean.alias("mean"), covariance.alias("covariance")
+    )
+    matrices = moments.groupBy(SITE, ROWS).agg(
+        F.sort_array(F.collect_list(F.struct("cell", "mean", "covariance"))).alias("cells")
     )
     solve = F.pandas_udf(_solve, f"{INTERCEPT} double, {WEIGHTS} array<double>, mse double")
-    solved = moments.withColumn("blend", solve("means", "covariances"))
+    solved = matrices.withColumn("blend", solve(F.slice("cells.mean", 1, size), "cells.covariance"))
     return solved.select(SITE, ROWS, "blend.*")
 
 
 def _solve(means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
     centre = np.stack(means.to_numpy())
-    upper = np.triu_indices(centre.shape[1])
+    row, column = np.triu_indices(centre.shape[1])
     matrix = np.empty((*centre.shape, centre.shape[1]))
-    matrix[:, upper[0], upper[1]] = matrix[:, upper[1], upper[0]] = np.stack(covariances.to_numpy())
+    matrix[:, row, column] = matrix[:, column, row] = np.stack(covariances.to_numpy())
     matrix[~np.isfinite(matrix)] = 0
-    inverse = np.linalg.pinv(matrix[:, :-1, :-1], _RANK_TOLERANCE, hermitian=True)
-    weights = np.einsum("sij,sj->si", inverse, matrix[:, :-1, -1])
+    variances, directions = np.linalg.eigh(matrix[:, :-1, :-1])
+    noise = np.maximum(_RANK_TOLERANCE * variances[:, -1:], CONSTANT_BELOW**2)
+    along = np.einsum("sij,si->sj", directions, matrix[:, :-1, -1])
+    along /= np.where(variances > noise, variances, np.inf)
+    weights = np.einsum("sij,sj->si", directions, along)
     return pd.DataFrame(
         {
             INTERCEPT: centre[:, -1] - (weights * centre[:, :-1]).sum(axis=1),
@@ -151,16 +156,21 @@ def best_weighted_mean(rows: DataFrame, forecasts: Sequence[str], votes: int = 3
 
     All ways to give ``votes`` equal shares to the forecasts are measured in one aggregate.
     """
-    mixes = list(itertools.combinations_with_replacement(forecasts, votes))
-    candidates = []
-    for mix in sorted(mixes, key=lambda mix: len(set(mix))):
-        error = f"sum(abs(({' + '.join(map(quoted, mix))}) / {votes} - {TARGET})) / count(1)"
-        weights = ", ".join(f"{mix.count(name)} / {votes}" for name in forecasts)
-        # Single precision keeps the order of summation from deciding a tie.
-        candidates.append(
-            f"struct(float({error}) AS mae, {len(candidates)} AS n, array({weights}) AS {WEIGHTS})"
-        )
-    best = rows.groupBy(SITE).agg(F.expr(f"array_min(array({', '.join(candidates)}))").alias("best"))
-    return best.select(
-        SITE, F.lit(0.0).alias(INTERCEPT), f"best.{WEIGHTS}", F.expr("double(best.mae) AS mae")
+    choices = itertools.combinations_with_replacement(range(len(forecasts)), votes)
+    mixes = sorted(choices, key=lambda mix: len(set(mix)))
+    members = _constant_arrays(mixes)
+    weights = _constant_arrays([mix.count(i) / votes for i in range(len(forecasts))] for mix in mixes)
+    candidates = rows.withColumn("values", array_of("{0}", forecasts)).select(
+        "*", F.posexplode(members).alias("mix", "members")
     )
+    mean = " + ".join(f"values[members[{vote}]] / {votes}" for vote in range(votes))
+    errors = candidates.groupBy(SITE, "mix").agg(F.expr(f"avg(abs({mean} - {TARGET})) AS mae"))
+    # Single precision keeps the order of summation from deciding a tie.
+    best = errors.groupBy(SITE).agg(F.expr("min(struct(float(mae), mix)).mix AS mix"))
+    chosen = weights[F.col("mix")].cast("array<double>")
+    return best.select(SITE, F.lit(0.0).alias(INTERCEPT), chosen.alias(WEIGHTS))
+
+
+def _constant_arrays(lists: Iterable[Sequence[float]]) -> Column:
+    arrays = (f"array({', '.join(map(repr, numbers))})" for numbers in lists)
+    return F.expr(f"array({', '.join(arrays)})")

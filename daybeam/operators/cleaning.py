@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybeam.operators.long_sites import LongSites
 from daybeam.operators.resample import mean_per_time
 from daybeam.operators.series import WINDOW_ROWS, Series, along_sites
 from daybeam.schema import SITE, TARGET, TIME
 
 ROLLING_STD = "rolling_std"
-SPREAD_COLUMNS = (ROLLING_STD, "window_start", "window_rows")
 DIFFUSE_LIGHT = "diffuse_rad_w"
+_SPREAD = {
+    ROLLING_STD: f"stddev_samp({TARGET}) OVER recent",
+    "window_start": f"min({TIME}) OVER recent",
+    "window_rows": f"int(count({TARGET}) OVER recent)",
+}
 
 
 @dataclass(frozen=True)
@@ -31,16 +37,7 @@ class CleaningRules:
 
     def with_spread(self, series: Series) -> Series:
         """Add the sample deviation of the latest readings, and that window's start and size."""
-
-        def spread(frame: WindowSpec) -> dict[str, Column]:
-            measures = (
-                F.stddev_samp(TARGET).over(frame),
-                F.min(TIME).over(frame),
-                F.count(TARGET).over(frame).cast("int"),
-            )
-            return dict(zip(SPREAD_COLUMNS, measures))
-
-        return series.trailing(self.window_rows, [TIME, TARGET], spread)
+        return series.trailing(self.window_rows, [TIME, TARGET], _SPREAD)
 
     def is_static(self) -> Column:
         """On rows with a spread: the meter hardly moved. Never true for under two readings."""
@@ -66,7 +63,7 @@ class CleaningRules:
         """Drop static and implausible rows. Dropped rows still count in later rows' windows."""
         sound = ~self.is_static() & ~self.is_implausible()
         spread = self.with_spread(series)
-        return spread.transform(lambda rows: rows.where(sound).drop(*SPREAD_COLUMNS))
+        return spread.transform(lambda rows: rows.where(sound).drop(*_SPREAD))
 
 
 DEFAULT_RULES = CleaningRules()
@@ -77,7 +74,13 @@ def meter_readings(targets: DataFrame) -> DataFrame:
     return mean_per_time(targets.select(SITE, TIME, TARGET).where(F.col(TARGET).isNotNull()))
 
 
-def static_runs(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def along_readings(targets: DataFrame, steps: Callable[[Series], Series]) -> DataFrame:
+    """Run ``steps`` on each site's meter readings in time order."""
+    readings = meter_readings(targets)
+    return along_sites(readings, [TIME], steps, LongSites.after_reducing(targets, readings))
+
+
+def static_runs(targets: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Summarise each maximal run of static readings."""
 
     def label_runs(series: Series) -> Series:
@@ -86,7 +89,7 @@ def static_runs(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         marked = rules.with_spread(series).transform(lambda r: r.withColumn("_run", lively_time))
         return marked.backfill(["_run"])
 
-    static = along_sites(readings, [TIME], label_runs).where(rules.is_static())
+    static = along_readings(targets, label_runs).where(rules.is_static())
     runs = static.groupBy(SITE, "_run").agg(
         F.min(TIME).alias("start_time"),
         F.max(TIME).alias("end_time"),

@@ -145,7 +145,11 @@ def training_set(tables: Tables, recipe: Recipe = MEAN, folds: int | None = None
     """
     rows = labelled_weather(tables, recipe)
     if recipe.rolling or recipe.cleaning or folds:
-        long_sites = None if recipe.resampling == "instant" else long_hourly_sites(tables[TARGETS])
+        if recipe.resampling == "instant":
+            weather = training_weather(tables).select(*ROW_KEY)
+            long_sites = LongSites.after_reducing(weather, weather.distinct())
+        else:
+            long_sites = long_hourly_sites(tables[TARGETS])
         rows = clean_training_rows(rows, recipe, folds, long_sites)
     return recipe.feature_stages().transform(rows)
 
@@ -192,18 +196,18 @@ def clean_training_rows(
 
 def request_set(tables: Tables, recipe: Recipe = MEAN) -> DataFrame:
     """The test set: one row of inputs per requested id that has a site and a valid time."""
-    weather = recipe.resample(tables[TEST_WEATHER])
-    return requested_rows(usable_keys(tables[KEYS]), weather, recipe)
+    keys = usable_keys(tables[KEYS])
+    matched = keys.join(recipe.resample(tables[TEST_WEATHER]), [SITE, TIME], "left")
+    return prepare_requests(matched, recipe, LongSites.find(keys) if recipe.rolling else None)
 
 
-def requested_rows(keys: DataFrame, weather: DataFrame, recipe: Recipe = MEAN) -> DataFrame:
-    """Inputs for usable keys from resampled weather. A key without weather stays."""
-    rows = keys.join(weather, [SITE, TIME], "left")
+def prepare_requests(
+    rows: DataFrame, recipe: Recipe = MEAN, long_sites: LongSites | None = None
+) -> DataFrame:
+    """Smooth and add features to keys that are matched with resampled weather, or with nulls."""
     if recipe.rolling:
-        values = other_columns(weather, _NOT_INPUTS)
-        rows = along_sites(
-            rows, [TIME, ID], lambda series: recipe.smooth(series, values), LongSites.find(keys)
-        )
+        values = input_columns(rows)
+        rows = along_sites(rows, [TIME, ID], lambda keys: recipe.smooth(keys, values), long_sites)
     rows = lead_with(rows.withColumn(FLAG, F.lit(1)), ID, *ROW_KEY)
     return recipe.feature_stages().transform(rows)
 

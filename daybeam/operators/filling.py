@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import pick, quoted
+from daybeam.functions.columns import array_of, pick, quoted, with_sql
 from daybeam.functions.times import hour_start
+from daybeam.operators.long_sites import LongSites
 from daybeam.operators.resample import mean_per_time
 from daybeam.operators.series import along_sites
 from daybeam.schema import FLAG, SITE, TARGET, TIME
@@ -48,12 +49,12 @@ def backfill_readings(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     A null takes the feature's mean at the site's earliest time, from the row's own on, that has it.
     """
     means = mean_per_time(pick(rows, [SITE, TIME, *features]))
-    upcoming = along_sites(means, [TIME], lambda series: series.backfill(features))
-    names = [quoted(name) for name in features]
-    fills = upcoming.selectExpr(SITE, TIME, f"struct({', '.join(names)}) AS _fill")
-    count = " + ".join(f"int({name} IS NULL AND _fill.{name} IS NOT NULL)" for name in names)
-    filled = {
-        feature: F.expr(f"coalesce({name}, _fill.{name})") for feature, name in zip(features, names)
-    }
+    long_sites = LongSites.after_reducing(rows, means)
+    upcoming = along_sites(means, [TIME], lambda series: series.backfill(features), long_sites)
+    fills = upcoming.select(SITE, TIME, array_of("{0}", features).alias("_fill"))
+    filled = {name: f"coalesce({quoted(name)}, _fill[{i}])" for i, name in enumerate(features)}
+    count = " + ".join(
+        f"int({quoted(name)} IS NULL AND _fill[{i}] IS NOT NULL)" for i, name in enumerate(features)
+    )
     joined = rows.join(fills, [SITE, TIME], "left")
-    return joined.withColumns({**filled, "filled_count": F.expr(count)}).drop("_fill")
+    return with_sql(joined, {**filled, "filled_count": count}).drop("_fill")

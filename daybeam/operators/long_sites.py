@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.runtime import checkpoint
+from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import SITE, SITE_ROWS
 
 ROW_LIMIT_SETTING = "spark.daybeam.maxSiteRowsPerTask"
 DEFAULT_ROW_LIMIT = 300_000
-_MAX_BROADCAST_SITES = 50_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -45,8 +44,13 @@ class LongSites:
             return cls()
         long = checkpoint(long)
         count, total = long.agg(F.count(F.lit(1)), F.sum(SITE_ROWS)).first()
-        sites = long.select(SITE)
-        return cls(F.broadcast(sites) if count <= _MAX_BROADCAST_SITES else sites, total)
+        return cls(broadcast_if_small(long.select(SITE), count), total)
+
+    @classmethod
+    def after_reducing(cls, raw: DataFrame, reduced: DataFrame) -> LongSites:
+        """The long sites of an aggregate, which is computed only for sites with many raw rows."""
+        suspects = cls.find(raw).sites
+        return cls() if suspects is None else cls.find(reduced.join(suspects, SITE, "semi"))
 
     def route(self, rows: DataFrame, short: Step, long: Step) -> DataFrame:
         """Apply ``long`` to the rows of long sites and ``short`` to the rest."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import pick, quoted
+from daybeam.functions.columns import pick, quoted, with_sql
 from daybeam.operators.long_sites import LongSites, row_limit
 from daybeam.runtime import checkpoint
 from daybeam.schema import ROW_INDEX, SITE, SITE_ROWS
@@ -25,7 +26,6 @@ ROLLING_FEATURES = (
 )
 
 _BLOCK = "_block"
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 @dataclass(frozen=True)
@@ -34,38 +34,41 @@ class Series:
 
     rows: DataFrame
     order: tuple[str, ...]
+    groups: ClassVar[tuple[str, ...]] = (SITE,)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
         """Apply a row-wise step, such as a filter or a new column."""
         return replace(self, rows=step(self.rows))
 
-    def trailing(self, size: int, reads: Sequence[str], columns: WindowColumns) -> Series:
-        """Add ``columns``, computed from ``reads`` over a row and the ``size - 1`` before it."""
+    def trailing(self, size: int, reads: Sequence[str], columns: Mapping[str, str]) -> Series:
+        """Add SQL ``columns`` that aggregate ``reads`` over a row and the ``size - 1`` before it.
+
+        In the SQL, ``OVER recent`` names that window.
+        """
         if size < 1:
             raise ValueError("a window needs at least one row")
-        frame = self._window().orderBy(*self.order).rowsBetween(1 - size, 0)
-        return replace(self, rows=self.rows.withColumns(dict(columns(frame))))
+        window = self._over("ASC", f"{size - 1} PRECEDING")
+        added = {name: sql.replace("OVER recent", window) for name, sql in columns.items()}
+        return replace(self, rows=with_sql(self.rows, added))
 
     def backfill(self, names: Sequence[str]) -> Series:
         """Replace each null by the site's next value in that column, however far ahead."""
         # A growing frame over the reversed order is linear; a shrinking one would be quadratic.
-        backwards = self._window().orderBy(*map(F.desc, self.order))
-        ahead = backwards.rowsBetween(Window.unboundedPreceding, 0)
-        filled = {name: F.expr(f"last({quoted(name)}, true)").over(ahead) for name in names}
-        return replace(self, rows=self.rows.withColumns(filled))
+        window = self._over("DESC", "UNBOUNDED PRECEDING")
+        filled = {name: f"last({quoted(name)}) IGNORE NULLS {window}" for name in names}
+        return replace(self, rows=with_sql(self.rows, filled))
 
     def numbered(self) -> Series:
         """Add ``row_index``, counted from 0, and the site's number of rows as ``site_rows``."""
-        in_order = self._window().orderBy(*self.order)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbers = {
-            ROW_INDEX: F.row_number().over(in_order).cast("long") - 1,
-            SITE_ROWS: F.count(F.lit(1)).over(whole),
-        }
-        return replace(self, rows=self.rows.withColumns(numbers))
+        so_far = self._over("ASC", "UNBOUNDED PRECEDING")
+        whole = self._over("ASC", "UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
+        numbers = {ROW_INDEX: f"count(1) {so_far} - 1", SITE_ROWS: f"count(1) {whole}"}
+        return replace(self, rows=with_sql(self.rows, numbers))
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(SITE)
+    def _over(self, direction: str, start: str, end: str = "CURRENT ROW") -> str:
+        groups = ", ".join(self.groups)
+        order = ", ".join(f"{quoted(name)} {direction}" for name in self.order)
+        return f"OVER (PARTITION BY {groups} ORDER BY {order} ROWS BETWEEN {start} AND {end})"
 
 
 class BlockedSeries(Series):
@@ -75,6 +78,8 @@ class BlockedSeries(Series):
     results are exactly those of a window over the whole site.
     """
 
+    groups = (SITE, _BLOCK)
+
     @classmethod
     def cut(cls, rows: DataFrame, order: tuple[str, ...], blocks: int) -> BlockedSeries:
         """Cut by ranges of the order, which balances blocks however the times are spread."""
@@ -82,7 +87,7 @@ class BlockedSeries(Series):
         # Range borders come from a sample; the checkpoint pins them across retries.
         return cls(checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id())), order)
 
-    def trailing(self, size: int, reads: Sequence[str], columns: WindowColumns) -> Series:
+    def trailing(self, size: int, reads: Sequence[str], columns: Mapping[str, str]) -> Series:
         if size <= 1:
             return super().trailing(size, reads, columns)
         own = self.rows.withColumn("_own", F.lit(True))
@@ -119,13 +124,11 @@ class BlockedSeries(Series):
         shifted = joined.withColumn(ROW_INDEX, F.col(ROW_INDEX) + F.col("_offset"))
         return replace(self, rows=shifted.drop("_offset"))
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(SITE, _BLOCK)
-
     def _rows_before(self, count: int, reads: Sequence[str]) -> DataFrame:
         """For each block, copies of the ``count`` rows before it, from however many blocks."""
         copied = F.struct(*map(quoted, dict.fromkeys([*self.order, *reads])))
-        from_end = F.row_number().over(self._window().orderBy(*map(F.desc, self.order)))
+        backwards = Window.partitionBy(*self.groups).orderBy(*map(F.desc, self.order))
+        from_end = F.row_number().over(backwards)
         last_rows = self.rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
         tails = last_rows.groupBy(SITE, _BLOCK).agg(F.collect_list(copied).alias("_tail"))
         earlier = Window.partitionBy(SITE).orderBy(_BLOCK).rowsBetween(-count, -1)
@@ -162,13 +165,10 @@ def rolling_means(
     series: Series, features: Sequence[str] = ROLLING_FEATURES, size: int = WINDOW_ROWS
 ) -> Series:
     """Add each feature's mean over the last ``size`` rows, null unless all of them have a value."""
-
-    def means(frame: WindowSpec) -> dict[str, Column]:
-        return {
-            rolling_name(name, size): F.when(
-                F.count(quoted(name)).over(frame) == size, F.sum(quoted(name)).over(frame) / size
-            )
-            for name in features
-        }
-
+    # One NaN spoils a window's sum, which finds missing values without counting them.
+    mean = (
+        f"if(count(1) OVER recent = {size:d}, "
+        f"nanvl(sum(coalesce({{0}}, double('NaN'))) OVER recent / {size:d}, NULL), NULL)"
+    )
+    means = {rolling_name(name, size): mean.format(quoted(name)) for name in features}
     return series.trailing(size, features, means)

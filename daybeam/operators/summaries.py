@@ -1,59 +1,67 @@
-"""Per-group statistics of many columns at once."""
+"""Per-group statistics of many columns at once, and exact medians."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import quoted
+from daybeam.functions.columns import array_of
 from daybeam.operators.long_sites import LongSites
 from daybeam.schema import FEATURE, SITE
 
-_SKETCH_ACCURACY = 10_000
-
+INDEX, VALUE = "_index", "value"
 # The 5%, 50% and 95% quantiles of the column {0}, each within 0.2% of its rank.
 QUANTILE_SKETCH = "percentile_approx({0}, array(0.05, 0.5, 0.95), 500)"
+_BRACKET_ACCURACY = 10_000
 
 
-def quantile_columns(sketch: str) -> list[Column]:
-    """The result of ``QUANTILE_SKETCH`` as the columns ``p05``, ``p50`` and ``p95``."""
-    return [F.col(sketch)[index].alias(name) for index, name in enumerate(("p05", "p50", "p95"))]
+def summarise(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *measures: Column
+) -> DataFrame:
+    """One row per group and column, named in ``feature``, with aggregates of its ``value``.
 
+    Columns are turned long inside the aggregating stage, so only partial results are shuffled.
+    This is several times faster than a wide aggregate, which is too large for code generation.
+    """
+    values = rows.select("*", F.posexplode(array_of("double({0})", columns)).alias(INDEX, VALUE))
+    return _named(values.groupBy(*keys, INDEX).agg(*measures), columns)
 
-def summarise(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Mapping[str, str]
+
+def collect_each(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: str
 ) -> DataFrame:
-    """One row per group and column, named in ``feature``, with the given SQL aggregates.
+    """Like :func:`summarise`, for one SQL aggregate of ``{0}`` that builds a list or a sketch.
 
-    In a measure, ``{0}`` stands for the column. Rows are aggregated while still wide, in one pass,
-    and only the small result is turned long.
+    Spark sorts the input of such aggregates once there are many groups, so rows stay wide here.
     """
+    wide = rows.groupBy(*keys).agg(array_of(aggregate, columns).alias("_all"))
+    return _named(wide.select(*keys, F.posexplode("_all").alias(INDEX, VALUE)), columns)
 
-    def summary(index: int, name: str) -> str:
-        fields = (f"{sql.format(quoted(name))} AS {alias}" for alias, sql in measures.items())
-        return f"struct({index} AS _index, {', '.join(fields)})"
 
-    summaries = ", ".join(summary(index, name) for index, name in enumerate(columns))
-    wide = rows.groupBy(*keys).agg(F.expr(f"array({summaries})").alias("_summaries"))
-    feature = F.lit(list(columns))[F.col("_index")].alias(FEATURE)
-    return wide.select(*keys, F.inline("_summaries")).select(*keys, feature, *measures)
+def _named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = F.split(F.lit("\n".join(columns)), "\n")
+    return rows.withColumn(INDEX, names[F.col(INDEX)]).withColumnRenamed(INDEX, FEATURE)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def quantile_columns(sketch: str) -> list[Column]:
+    """The result of ``QUANTILE_SKETCH`` as the columns ``p05``, ``p50`` and ``p95``."""
+    return [F.col(sketch)[index].alias(name) for index, name in enumerate(("p05", "p50", "p95"))]
+
+
+def bracketed_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each group's exact ``median``, without gathering the group's values in one place.
 
     A mergeable sketch first brackets the middle values. Clamping all values to that bracket does
     not move the median, and leaves a sliver of distinct values for the exact aggregate.
     """
-    margin = 3 / _SKETCH_ACCURACY
-    values = rows.select(*keys, column).where(F.col(column).isNotNull())
-    sketch = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    margin = 3 / _BRACKET_ACCURACY
+    values = rows.select(*keys, column).dropna(subset=column)
+    sketch = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
     brackets = values.groupBy(*keys).agg(sketch.alias("_bracket"))
-    # The rebalance gives the join a shuffle of its own, so that Spark may split a hot group.
-    bracketed = values.join(brackets.hint("rebalance"), list(keys))
     clamped = F.least(F.greatest(column, F.col("_bracket")[0]), F.col("_bracket")[1])
+    bracketed = join_summary(values, brackets, keys)
     return bracketed.groupBy(*keys).agg(F.median(clamped).alias("median"))
 
 
@@ -65,5 +73,16 @@ def site_medians(
     return long_sites.route(
         rows,
         short=lambda part: part.groupBy(*keys).agg(F.median(column).alias("median")),
-        long=lambda part: exact_median(part, keys, column),
+        long=lambda part: bracketed_median(part, keys, column),
     )
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str] = (SITE,), how: str = "inner"
+) -> DataFrame:
+    """Attach an aggregate to the rows of its groups, in a way that lets Spark split a hot group.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, so the
+    small side gets one of its own. It is still broadcast when its measured size allows.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

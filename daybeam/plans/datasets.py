@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.columns import lead_with
 from daybeam.operators import datasets
-from daybeam.operators.datasets import ROW_KEY, Recipe, input_columns, request_set, training_set
+from daybeam.operators.datasets import (
+    ROW_KEY,
+    Recipe,
+    input_columns,
+    long_hourly_sites,
+    request_set,
+    training_set,
+)
 from daybeam.operators.folds import FOLDS
-from daybeam.operators.scaling import SiteScaler, SiteScalerModel
+from daybeam.operators.scaling import SiteScaler, SiteScalerModel, scaling_statistics
 from daybeam.runtime import checkpoint, output_folder
 from daybeam.schema import (
+    FEATURE,
     FLAG,
     FOLD,
     ID,
@@ -23,10 +31,12 @@ from daybeam.schema import (
     ROW_INDEX,
     SITE,
     TARGET,
+    TARGETS,
     TIME,
     TRAINING_TABLES,
 )
 from daybeam.sources.keys import STATUS, rejected_keys
+from daybeam.sources.stored import StoredTable
 from daybeam.sources.tables import Tables, append, read_tables
 
 log = logging.getLogger(__name__)
@@ -113,11 +123,19 @@ def test_set_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each site's median, mean and scale per model input, saved as ``<output_dir>/scaler``."""
-    rows = checkpoint(train_set(spark, data_dir, datasets.FEATURED))
-    path = f"{output_folder(spark, output_dir)}/scaler"
-    SiteScaler(input_columns(rows)).fit(rows).save(path)
-    return SiteScalerModel.load(path).statistics
+    """Each site's median, mean and scale per model input, stored for :func:`load_scaler`."""
+    tables = read_tables(spark, data_dir, *TRAINING_TABLES)
+    rows = training_set(tables, datasets.FEATURED)
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/scaling")
+    table.replace(scaling_statistics(rows, input_columns(rows), long_hourly_sites(tables[TARGETS])))
+    return table.read()
+
+
+def load_scaler(spark: SparkSession, output_dir: str) -> SiteScalerModel:
+    """The scaler that :func:`preprocess_fit` stored."""
+    statistics = StoredTable(spark, f"{output_dir}/scaling").read()
+    inputs = [row[FEATURE] for row in statistics.select(FEATURE).distinct().collect()]
+    return SiteScalerModel(statistics, inputs)
 
 
 def model_matrix_scaled(spark: SparkSession, data_dir: str) -> DataFrame:

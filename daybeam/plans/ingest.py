@@ -35,11 +35,8 @@ def ingest_keys(spark: SparkSession, delivery_dir: str, output_dir: str | None =
 
 def import_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Write a delivery as the input tables of the other jobs, and report on each site's inputs."""
-    tables = {
-        name: site_folders.read_site_files(spark, delivery_dir, name)
-        for name in site_folders.FILE_NAMES
-    }
-    absent = [site_folders.FILE_NAMES[name] for name, rows in tables.items() if rows is None]
+    tables = site_folders.read_site_files(spark, delivery_dir, *site_folders.FILE_NAMES)
+    absent = [name for table, name in site_folders.FILE_NAMES.items() if table not in tables]
     if absent:
         raise InputError(f"no site folder in {delivery_dir} holds {', '.join(absent)}")
     tables[KEYS] = keys.read_keys_csv(spark, f"{delivery_dir}/{KEYS_FILE}")

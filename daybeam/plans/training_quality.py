@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import each
 from daybeam.functions.times import hour_start
 from daybeam.operators import datasets
 from daybeam.operators.cleaning import (
@@ -13,11 +12,12 @@ from daybeam.operators.cleaning import (
     DIFFUSE_LIGHT,
     ROLLING_STD,
     CleaningRules,
-    meter_readings,
+    along_readings,
     static_runs,
 )
 from daybeam.operators.datasets import ROW_KEY, input_columns, labelled_weather, long_hourly_sites
 from daybeam.operators.series import Series, along_sites
+from daybeam.operators.summaries import VALUE, summarise
 from daybeam.plans.datasets import train_set
 from daybeam.schema import (
     CONSTANT_BELOW,
@@ -77,16 +77,15 @@ def drop_static_production(
     spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The meter readings that remain without the stretches in which the meter hardly moves."""
-    readings = meter_readings(read_table(spark, data_dir, TARGETS))
-    lively = along_sites(readings, [TIME], rules.with_spread).where(~rules.is_static())
-    return lively.select(SITE, TIME, TARGET, ROLLING_STD)
+    readings = along_readings(read_table(spark, data_dir, TARGETS), rules.with_spread)
+    return readings.where(~rules.is_static()).select(SITE, TIME, TARGET, ROLLING_STD)
 
 
 def static_stretches(
     spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The periods in which a site's meter was stuck or stood at zero."""
-    return static_runs(meter_readings(read_table(spark, data_dir, TARGETS)), rules)
+    return static_runs(read_table(spark, data_dir, TARGETS), rules)
 
 
 def implausible_production(
@@ -136,12 +135,14 @@ def cleaning_funnel(
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model input's Pearson correlation with production, per site."""
     rows = train_set(spark, data_dir, datasets.FEATURED)
-    values = rows.unpivot([SITE, TARGET], each("double({0})", input_columns(rows)), FEATURE, "value")
-    moments = values.groupBy(SITE, FEATURE).agg(
-        F.count("value").alias("pair_count"),
-        F.covar_pop("value", TARGET).alias("covariance"),
-        F.stddev_pop("value").alias("of_input"),
-        F.stddev_pop(F.when(F.col("value").isNotNull(), F.col(TARGET))).alias("of_target"),
+    moments = summarise(
+        rows,
+        [SITE],
+        input_columns(rows),
+        F.count(VALUE).alias("pair_count"),
+        F.covar_pop(VALUE, TARGET).alias("covariance"),
+        F.stddev_pop(VALUE).alias("of_input"),
+        F.stddev_pop(F.when(F.isnotnull(VALUE), F.col(TARGET))).alias("of_target"),
     )
     correlation = f"""
         CASE WHEN least(of_input, of_target) >= {CONSTANT_BELOW}

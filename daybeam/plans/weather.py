@@ -11,6 +11,7 @@ from daybeam.functions import features as engineered
 from daybeam.functions.columns import numeric_columns, pick, quoted
 from daybeam.operators import resample
 from daybeam.operators.filling import backfill_readings
+from daybeam.operators.long_sites import LongSites
 from daybeam.operators.series import ROLLING_FEATURES, WINDOW_ROWS, along_sites, rolling_means
 from daybeam.schema import ESTIMATED, OBSERVED, SITE, SOURCE, TEST_WEATHER, TIME
 from daybeam.sources.tables import read_table, read_weather
@@ -53,8 +54,9 @@ def rolling_weather_means(
 ) -> DataFrame:
     """Trailing means along each site's observed weather, with one row per distinct time."""
     observed = pick(read_table(spark, data_dir, OBSERVED), [SITE, TIME, *features])
-    series = resample.mean_per_time(observed)
-    return along_sites(series, [TIME], lambda rows: rolling_means(rows, features, window_rows))
+    means = resample.mean_per_time(observed)
+    long_sites = LongSites.after_reducing(observed, means)
+    return along_sites(means, [TIME], lambda s: rolling_means(s, features, window_rows), long_sites)
 
 
 def backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import each, pick
+from daybeam.functions.columns import each, lead_with
 from daybeam.functions.times import slot_number, slot_start
 from daybeam.operators.resample import ROW_COUNT, hourly_means, mean_per_time
-from daybeam.operators.summaries import QUANTILE_SKETCH, quantile_columns, summarise
+from daybeam.operators.summaries import (
+    INDEX,
+    QUANTILE_SKETCH,
+    VALUE,
+    collect_each,
+    join_summary,
+    quantile_columns,
+    summarise,
+)
 from daybeam.schema import (
     CONSTANT_BELOW,
     ESTIMATED,
@@ -23,7 +31,7 @@ from daybeam.schema import (
 from daybeam.sources.tables import read_table, read_tables, read_weather
 
 _SLOT_MINUTES = 15
-_SLOTS_PER_WORD = 62
+_WORD_BITS = 64
 
 
 def minute_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,25 +53,23 @@ def minute_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of absent quarter hours in a site's weather, which row-based windows would span.
 
-    Present slots are first packed into bit words, so that only one row per 62 slots is shuffled
-    and ordered, however many feeds a site has.
+    Present slots are first packed into bit words, so a site's year is under 600 rows to shuffle
+    and order, however many feeds it has.
     """
-    slots = read_weather(spark, data_dir).withColumn("slot", slot_number(_SLOT_MINUTES))
-    offset = f"int(pmod(slot, {_SLOTS_PER_WORD}))"
-    words = slots.groupBy(SITE, SOURCE, F.expr(f"slot - {offset}").alias("first")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {offset}))").alias("bits")
+    slot = slot_number(_SLOT_MINUTES)
+    slots = read_weather(spark, data_dir).withColumns({"slot": slot, "bit": slot % _WORD_BITS})
+    words = slots.groupBy(SITE, SOURCE, F.expr("slot - bit").alias("start")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits")
     )
-    present = f"filter(sequence(first, first + {_SLOTS_PER_WORD - 1}), s -> getbit(bits, int(s - first)) = 1)"
-    before = F.lag(F.element_at("present", -1)).over(Window.partitionBy(SITE, SOURCE).orderBy("first"))
-    steps = """
-        transform(present, (s, i) -> struct(coalesce(get(present, i - 1), before) AS seen, s AS next))
-    """
-    gaps = (
+    present = f"filter(sequence(start, start + {_WORD_BITS - 1}), s -> getbit(bits, s - start) = 1)"
+    in_order = Window.partitionBy(SITE, SOURCE).orderBy("start")
+    steps = (
         words.withColumn("present", F.expr(present))
-        .withColumn("before", before)
-        .select(SITE, SOURCE, F.expr(f"inline(filter({steps}, step -> step.next > step.seen + 1))"))
+        .withColumn("before", F.lag(F.element_at("present", -1)).over(in_order))
+        .select("*", F.posexplode("present").alias("position", "next"))
+        .withColumn("seen", F.expr("coalesce(get(present, position - 1), before)"))
     )
-    return gaps.select(
+    return steps.where("next > seen + 1").select(
         SITE,
         SOURCE,
         slot_start(F.col("seen") + 1, _SLOT_MINUTES).alias("gap_start"),
@@ -74,23 +80,26 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, range and spread of every feature per site and source."""
-    measures = {
-        "value_count": "count({0})",
-        "null_count": "count(1) - count({0})",
-        "min_value": "min({0})",
-        "max_value": "max({0})",
-        "mean_value": "try_divide(sum({0}), count({0}))",
-        "std_value": "stddev_pop({0})",
-        "is_constant": "min({0}) <=> max({0})",
-    }
-    return summarise(read_weather(spark, data_dir), [SITE, SOURCE], WEATHER_FEATURES, measures)
+    return summarise(
+        read_weather(spark, data_dir),
+        [SITE, SOURCE],
+        WEATHER_FEATURES,
+        F.count(VALUE).alias("value_count"),
+        F.count_if(F.isnull(VALUE)).alias("null_count"),
+        F.min(VALUE).alias("min_value"),
+        F.max(VALUE).alias("max_value"),
+        F.avg(VALUE).alias("mean_value"),
+        F.stddev_pop(VALUE).alias("std_value"),
+        F.min(VALUE).eqNullSafe(F.max(VALUE)).alias("is_constant"),
+    )
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and tails of every observed feature per site."""
-    measures = {"value_count": "count({0})", "quantiles": QUANTILE_SKETCH}
-    sketches = summarise(read_table(spark, data_dir, OBSERVED), [SITE], WEATHER_FEATURES, measures)
-    return sketches.select(SITE, FEATURE, "value_count", *quantile_columns("quantiles"))
+    sketch = f"struct(count({{0}}) AS value_count, {QUANTILE_SKETCH} AS quantiles)"
+    sketches = collect_each(read_table(spark, data_dir, OBSERVED), [SITE], WEATHER_FEATURES, sketch)
+    quantiles = quantile_columns(f"{VALUE}.quantiles")
+    return sketches.select(SITE, FEATURE, f"{VALUE}.value_count", *quantiles)
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,35 +109,39 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     test values beyond the training range, where trees cannot extrapolate.
     """
     hourly = hourly_means(read_weather(spark, data_dir), [SOURCE])
-    is_test = F.col(SOURCE) == "test"
-    measures = {
-        "train_count": "count({0})",
-        "train_mean": "try_divide(sum({0}), count({0}))",
-        "deviation": "stddev_pop({0})",
-        "lowest": "min({0})",
-        "highest": "max({0})",
-    }
-    train = summarise(hourly.where(~is_test), [SITE], WEATHER_FEATURES, measures)
-    test = hourly.where(is_test).unpivot(SITE, list(WEATHER_FEATURES), FEATURE, "value")
-    compared = (
-        test.join(train, [SITE, FEATURE])
-        .groupBy(SITE, FEATURE)
-        .agg(
-            *each("any_value({0})", ["train_count", "train_mean", "deviation"]),
-            F.count("value").alias("test_count"),
-            F.avg("value").alias("test_mean"),
-            F.expr("avg(int(value NOT BETWEEN lowest AND highest))").alias("outside_share"),
-        )
+    features, is_test = sorted(WEATHER_FEATURES), F.col(SOURCE) == "test"
+    train = summarise(
+        hourly.where(~is_test),
+        [SITE],
+        features,
+        F.count(VALUE).alias("size"),
+        F.avg(VALUE).alias("mean"),
+        F.stddev_pop(VALUE).alias("deviation"),
+        F.min(VALUE).alias("lowest"),
+        F.max(VALUE).alias("highest"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*train.drop(SITE).columns)))
+    per_site = train.groupBy(SITE).agg(in_order.alias("train"))
+    known = F.col("train")[F.col(INDEX)]
+    mean, deviation = F.first(known["mean"]), F.first(known["deviation"])
+    is_outside = ~F.col(VALUE).between(known["lowest"], known["highest"])
+    return summarise(
+        join_summary(hourly.where(is_test), per_site),
+        [SITE],
+        features,
+        F.first(known["size"]).alias("train_count"),
+        F.count(VALUE).alias("test_count"),
+        mean.alias("train_mean"),
+        F.avg(VALUE).alias("test_mean"),
+        F.when(deviation >= CONSTANT_BELOW, (F.avg(VALUE) - mean) / deviation).alias("shift"),
+        F.avg(is_outside.cast("int")).alias("outside_share"),
     )
-    shift = f"if(deviation < {CONSTANT_BELOW}, NULL, (test_mean - train_mean) / deviation) AS shift"
-    counts_and_means = ("train_count", "test_count", "train_mean", "test_mean")
-    return compared.selectExpr(SITE, FEATURE, *counts_and_means, shift, "outside_share")
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and mean absolute error of forecast weather, by site, feature and days of lead."""
     tables = read_tables(spark, data_dir, OBSERVED, ESTIMATED)
-    observed = mean_per_time(pick(tables[OBSERVED], [SITE, TIME, *WEATHER_FEATURES]))
+    observed = mean_per_time(tables[OBSERVED])
     forecast = mean_per_time(tables[ESTIMATED].dropna(subset=ISSUED), by=[ISSUED])
     pairs = forecast.alias("forecast").join(observed.alias("observed"), [SITE, TIME])
     errors = pairs.select(
@@ -136,10 +149,12 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.datediff(F.col(TIME).cast("date"), F.col(ISSUED).cast("date")).alias("lead_days"),
         *each("forecast.{0} - observed.{0}", WEATHER_FEATURES),
     )
-    measures = {
-        "pair_count": "count({0})",
-        "bias": "try_divide(sum({0}), count({0}))",
-        "mae": "try_divide(sum(abs({0})), count({0}))",
-    }
-    summary = summarise(errors, [SITE, "lead_days"], WEATHER_FEATURES, measures)
-    return summary.where("pair_count > 0").select(SITE, FEATURE, "lead_days", *measures)
+    summary = summarise(
+        errors,
+        [SITE, "lead_days"],
+        WEATHER_FEATURES,
+        F.count(VALUE).alias("pair_count"),
+        F.avg(VALUE).alias("bias"),
+        F.avg(F.abs(VALUE)).alias("mae"),
+    )
+    return lead_with(summary.where("pair_count > 0"), SITE, FEATURE)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 100_000
 
 # Good defaults for a session of one's own. No job depends on them for its results.
 SESSION_SETTINGS = {
@@ -51,3 +52,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its known row count allows; else leave it to shuffle."""
+    return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows

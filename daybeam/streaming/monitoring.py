@@ -10,10 +10,10 @@ from daybeam.operators.errors import bias, forecast_values, mae, pair_count
 from daybeam.operators.series import along_sites
 from daybeam.runtime import output_folder
 from daybeam.schema import FORECASTS, MODEL, SITE, TARGETS, TIME
-from daybeam.sources.stored import KeyedTable, within
+from daybeam.sources.stored import KeyedTable, everything, within
 from daybeam.sources.tables import read_table
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
-from daybeam.streaming.scopes import Rework, same_days
+from daybeam.streaming.scopes import rework, same_days
 
 
 def stream_static_alerts(
@@ -32,12 +32,13 @@ def stream_static_alerts(
     alerts = KeyedTable(spark, f"{folder}/alerts", [SITE, TIME])
 
     def store(batch: DataFrame) -> None:
-        changed, rework = readings.upsert(batch), Rework()
+        changed = readings.upsert(batch)
         if alerts.exists():
-            rework = Rework.after(changed, readings.read, rules.window_rows)
-        spread = along_sites(readings.read(rework.read), [TIME], rules.with_spread)
-        static = spread.where(rules.is_static()).drop(ROLLING_STD)
-        alerts.rewrite(rework.rewrite, static)
+            scope, rows = rework(changed, readings.read, rules.window_rows)
+        else:
+            scope, rows = everything, readings.read()
+        spread = along_sites(rows, [TIME], rules.with_spread)
+        alerts.rewrite(scope, spread.where(rules.is_static()).drop(ROLLING_STD))
 
     feed.run(meter_readings(feed.read(spark, data_dir, TARGETS)), store, folder)
     return alerts.read()

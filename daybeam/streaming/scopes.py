@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import quoted
-from daybeam.runtime import checkpoint
+from daybeam.functions.columns import array_of
+from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import SITE, TIME
-from daybeam.sources.stored import DAY, Scope, everything
+from daybeam.sources.stored import DAY, Scope
 
 LOOK_BACK_DAYS = 7
 _MAX_LISTED_SITES = 1000
+_CHANGE = "_first_change"
 
 
 def same_days(changed: DataFrame) -> Scope:
@@ -24,64 +24,58 @@ def same_days(changed: DataFrame) -> Scope:
     return lambda rows: rows.where(F.col(DAY).between(first, last)).join(days, [SITE, DAY], "semi")
 
 
-@dataclass(frozen=True)
-class Rework:
-    """The rows whose results a change may alter, and the rows needed to compute them again."""
+def rework(
+    changed: DataFrame,
+    series: Callable[[Scope], DataFrame],
+    window_rows: int,
+    backfilled: Sequence[str] = (),
+    rolled: Sequence[str] = (),
+) -> tuple[Scope, DataFrame]:
+    """The scope whose results a change may alter, and the rows of ``series`` to compute them from.
 
-    rewrite: Scope = everything
-    read: Scope = everything
-
-    @classmethod
-    def after(
-        cls,
-        changed: DataFrame,
-        series: Callable[[Scope], DataFrame],
-        window_rows: int,
-        backfilled: Sequence[str] = (),
-        rolled: Sequence[str] = (),
-    ) -> Rework:
-        """For each changed site: from a week before its earliest change, if that provably suffices.
-
-        It does when the week before that holds a full window of context, and when back-fill cannot
-        carry a changed value past the rewritten week: each column either has a value in that week
-        or has none from the change on. Other sites, such as one that gets its first snow value
-        ever, are reworked from their beginning.
-        """
-        touched = checkpoint(changed.groupBy(SITE).agg(F.min(TIME).cast("date").alias("_from")))
-        recent = series(_since(touched, 2 * LOOK_BACK_DAYS)[0]).join(touched, SITE)
-        age = f"datediff(_from, date({TIME}))"
-        context, week, new = f"{age} > {LOOK_BACK_DAYS}", f"{age} BETWEEN 1 AND {LOOK_BACK_DAYS}", f"{age} < 1"
-
-        def known(name: str, period: str) -> str:
-            return f"count({quoted(name)}) FILTER (WHERE {period})"
-
-        def has_full_window(name: str) -> str:
-            """Nulls cut the week into stretches; with enough values, one is a whole window."""
-            stretches = f"(count_if({week}) - {known(name, week)} + 1)"
-            return f"{known(name, week)} >= {window_rows} * {stretches}"
-
-        conditions = [f"count_if({context}) >= {window_rows - 1}"]
-        conditions += [f"({known(name, week)} > 0 OR {known(name, new)} = 0)" for name in backfilled]
-        conditions += [f"({has_full_window(name)} OR {known(name, new)} = 0)" for name in rolled]
-        verdicts = recent.groupBy(SITE).agg(F.expr(" AND ".join(conditions)).alias("suffices"))
-        starts = touched.join(verdicts, SITE, "left").selectExpr(SITE, "if(suffices, _from, NULL) AS _from")
-        return cls(*_since(checkpoint(starts), LOOK_BACK_DAYS, 2 * LOOK_BACK_DAYS))
-
-
-def _since(starts: DataFrame, *days_before: int) -> list[Scope]:
-    """Scopes of the sites in ``starts``, from some days before ``_from``, or whole if that is null.
-
-    Besides the exact join, each has a constant filter by which Parquet skips files.
+    For each changed site the scope starts a week before its earliest change, and the rows a week
+    before that, if this provably suffices. Any other site, such as one that gets its first snow
+    value ever, which back-fills all its history, is reworked from its beginning.
     """
-    earliest, whole_count = starts.agg(F.min("_from"), F.count_if(F.isnull("_from"))).first()
-    whole = F.lit(whole_count > 0)
-    if 0 < whole_count <= _MAX_LISTED_SITES:
-        whole = F.col(SITE).isin([row[SITE] for row in starts.where("_from IS NULL").collect()])
-    starts = starts.withColumnRenamed(SITE, "_site")
-
-    def scope(days: int) -> Scope:
-        coarse = whole | (F.col(DAY) >= F.date_sub(F.lit(earliest).cast("date"), days))
-        exact = F.expr(f"{SITE} = _site AND (_from IS NULL OR {DAY} >= date_sub(_from, {days}))")
-        return lambda rows: rows.where(coarse).join(starts, exact, "semi")
-
-    return [scope(days) for days in days_before]
+    touched = checkpoint(changed.groupBy(SITE).agg(F.min(TIME).cast("date").alias(_CHANGE)))
+    earliest, sites = touched.agg(F.min(_CHANGE), F.count(SITE)).first()
+    age = F.datediff(_CHANGE, DAY)
+    # The constant filters repeat part of the joins' conditions, so that Parquet can skip files.
+    is_recent = F.col(DAY) >= F.date_sub(F.lit(earliest).cast("date"), 2 * LOOK_BACK_DAYS)
+
+    def scope(of_sites: DataFrame, coarse: Column, exact: Column) -> Scope:
+        chosen = broadcast_if_small(of_sites.withColumnRenamed(SITE, "_site"), sites)
+        matches = (F.col(SITE) == F.col("_site")) & exact
+        return lambda rows: rows.where(coarse).join(chosen, matches, "semi")
+
+    recent = checkpoint(series(scope(touched, is_recent, age <= 2 * LOOK_BACK_DAYS)))
+    settled = _settled_sites(recent.join(touched, SITE), window_rows, backfilled, rolled)
+    touched = checkpoint(touched.join(settled.withColumn("_settled", F.lit(True)), SITE, "left"))
+    unsettled = touched.where(F.isnull("_settled"))
+    names = [row[SITE] for row in unsettled.take(_MAX_LISTED_SITES + 1)]
+    is_unsettled = F.col(SITE).isin(names) if len(names) <= _MAX_LISTED_SITES else F.lit(True)
+    if names:
+        recent = recent.union(series(scope(unsettled, is_unsettled, age > 2 * LOOK_BACK_DAYS)))
+    altered = F.isnull("_settled") | (age <= LOOK_BACK_DAYS)
+    return scope(touched, is_recent | is_unsettled, altered), recent
+
+
+def _settled_sites(
+    recent: DataFrame, window_rows: int, backfilled: Sequence[str], rolled: Sequence[str]
+) -> DataFrame:
+    """The sites at which nothing older than the week before the change can be affected.
+
+    The days before that week must hold a window of context. And back-fill must not carry anything
+    past the week: each column has either a value within it, or no value from the change on.
+    """
+    age = F.datediff(_CHANGE, F.col(TIME).cast("date"))
+    in_context, in_week, is_new = age > LOOK_BACK_DAYS, age.between(1, LOOK_BACK_DAYS), age < 1
+    columns = [*rolled, *backfilled, TIME]
+    known = recent.select("*", F.posexplode(array_of("{0} IS NOT NULL", columns)))
+    values, nulls = F.count_if(in_week & F.col("col")), F.count_if(in_week & ~F.col("col"))
+    # Nulls cut the week into stretches. With this many values, one stretch fills a rolling window.
+    needed = F.when(F.col("pos") < len(rolled), window_rows * (nulls + 1)).otherwise(1)
+    stops = (values >= needed) | (F.count_if(is_new & F.col("col")) == 0)
+    has_context = F.count_if(in_context) >= window_rows - 1
+    verdicts = known.groupBy(SITE, "pos").agg((stops & has_context).alias("holds"))
+    return verdicts.groupBy(SITE).agg(F.bool_and("holds").alias("all")).where(F.col("all")).drop("all")

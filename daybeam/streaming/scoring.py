@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daybeam.functions.columns import other_columns
 from daybeam.functions.features import clipped
 from daybeam.models.examples import INPUTS, input_array
 from daybeam.models.store import SiteModels
-from daybeam.operators.datasets import requested_rows
+from daybeam.operators.datasets import input_columns, prepare_requests
+from daybeam.operators.long_sites import LongSites
 from daybeam.operators.resample import ROW_COUNT
 from daybeam.plans.forecasts import STORED_RUN, train_site_models
 from daybeam.plans.runs import Run
 from daybeam.schema import ID, KEYS, SITE, TEST_WEATHER, TIME
 from daybeam.sources.keys import usable_keys
-from daybeam.sources.stored import KeyedTable, Scope, within
+from daybeam.sources.stored import KeyedTable, Scope, everything, within
 from daybeam.sources.tables import read_table
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
-from daybeam.streaming.scopes import Rework
+from daybeam.streaming.scopes import rework
 
 
 def stream_scoring(
@@ -62,19 +61,16 @@ class LiveScorer:
         """Store changed weather, and score again the keys whose inputs it alters."""
         changed, recipe = self.weather.upsert(resampled), self.recipe
         if self.predictions.exists():
-            filled = other_columns(changed, [SITE, TIME, ROW_COUNT])
-            rework = Rework.after(changed, self._matched, recipe.window_rows, filled, recipe.rolling)
-            rows = self._inputs(rework.read).withColumn(INPUTS, input_array(self.models.design.inputs))
-            scored_before = self.predictions.read(rework.rewrite)
-            rows = within(rework.rewrite, rows).join(scored_before, [ID, ROW_COUNT, INPUTS], "anti")
+            values = input_columns(changed)
+            scope, rows = rework(changed, self._matched, recipe.window_rows, values, recipe.rolling)
+            rows = within(scope, prepare_requests(rows, recipe))
+            rows = rows.withColumn(INPUTS, input_array(self.models.design.inputs))
+            rows = rows.join(self.predictions.read(scope), [ID, ROW_COUNT, INPUTS], "anti")
         else:
-            rows = self._inputs(Rework().read)
+            rows = prepare_requests(self._matched(everything), recipe, LongSites.find(self.keys))
         scored = self.models.predict(self.models.pack(rows))
         self.predictions.upsert(scored.select(ID, SITE, TIME, ROW_COUNT, clipped(), INPUTS))
 
     def _matched(self, scope: Scope) -> DataFrame:
-        return within(scope, self.keys).join(self.weather.read(scope), [SITE, TIME], "left")
-
-    def _inputs(self, scope: Scope) -> DataFrame:
-        rows = requested_rows(within(scope, self.keys), self.weather.read(scope), self.recipe)
+        rows = within(scope, self.keys).join(self.weather.read(scope), [SITE, TIME], "left")
         return rows.fillna(0, ROW_COUNT)

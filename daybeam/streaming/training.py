@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from daybeam.functions.columns import each
 from daybeam.functions.times import hour_start
 from daybeam.operators.datasets import MEAN, ROW_KEY, clean_training_rows
-from daybeam.runtime import checkpoint, output_folder
+from daybeam.runtime import output_folder
 from daybeam.schema import FLAG, SITE, TARGET, TARGETS, TIME, TRAINING_TABLES, WEATHER_FEATURES
-from daybeam.sources.stored import KeyedTable, Scope, SumTable
+from daybeam.sources.stored import KeyedTable, Scope, SumTable, everything
 from daybeam.sources.tables import Tables, append, training_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
-from daybeam.streaming.scopes import Rework
+from daybeam.streaming.scopes import rework
 
 _VALUES = (TARGET, *WEATHER_FEATURES)
 _MATCHED = f"weather_rows > 0 AND {TARGET} IS NOT NULL"
@@ -65,13 +65,13 @@ class RefreshedTrainingSet:
         if not self.totals.has_batch(batch):
             sums = each("sum({0})", [*_VALUES, "weather_rows"]) + each("count({0})", _VALUES, "_n")
             changed = self.totals.upsert(changed.groupBy(*ROW_KEY).agg(*sums), batch)
-        rework = Rework()
         if self.table.exists():
-            rework = Rework.after(
+            scope, rows = rework(
                 changed, self._labelled, MEAN.window_rows, WEATHER_FEATURES, MEAN.rolling
             )
-        rows = clean_training_rows(checkpoint(self._labelled(rework.read)))
-        self.table.rewrite(rework.rewrite, rows, batch)
+        else:
+            scope, rows = everything, self._labelled(everything)
+        self.table.rewrite(scope, clean_training_rows(rows), batch)
 
     def read(self) -> DataFrame:
         """The training set over everything delivered so far."""
