@@ -58,7 +58,8 @@ def fit_trees(
     ranks, residual = np.concatenate(ranks), np.concatenate(residuals)
     sizes, inputs = [len(x) for x in xs], ranks.shape[1]
     fit_of_row = np.repeat(np.arange(len(xs)), sizes)
-    rate = learner.learning_rate if learner.kind == "boosted" else 1 / learner.rounds
+    boosted = learner.kind == "boosted"
+    rate = learner.learning_rate if boosted else 1 / learner.rounds
     random = np.random.default_rng(learner.seed)
     row_draws = [(np.random.default_rng([learner.seed, size]), size) for size in sizes]
     grown, node_count = [], 0
@@ -71,11 +72,11 @@ def fit_trees(
             sampled = np.concatenate([draw.random(n) for draw, n in row_draws]) < learner.row_share
         offset = int(random.integers(_SLOT_WIDTH))
         slots = (seen + offset) // _SLOT_WIDTH
-        gradient = np.sign(residual) if learner.loss == "absolute" else residual
+        gradient = np.sign(residual) if boosted and learner.loss == "absolute" else residual
         leaf, fit, column, cut, left, gain = _grow(slots, gradient, fit_of_row, sampled, learner)
         is_root = np.arange(len(fit)) < len(xs)
         value = rate * _leaf_steps(leaf, residual, sampled, len(fit), learner) * ~is_root
-        if learner.kind == "boosted":
+        if boosted:
             residual = residual - value[leaf]
         right_rank = (cut + 1) * _SLOT_WIDTH - offset
         grown.append((fit, is_root, chosen[column], right_rank, left + node_count, value, gain))

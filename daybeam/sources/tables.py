@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ def open_parquet(spark: SparkSession, pattern: str, merge_schemas: bool = False)
         if error.getCondition() in _NO_DATA:
             return None
         raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in (message := error.java_exception.getMessage() or ""):
+            reason = message[message.index("CANNOT_MERGE_SCHEMAS") :].partition("SQLSTATE")[0]
+            raise InputError(f"files at {pattern} disagree on a column's type: {reason}") from error
+        raise
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
