@@ -21,7 +21,8 @@ class Learner:
     """One regressor: boosted trees, a forest of averaged trees, or a ridge regression.
 
     ``rounds`` is the number of trees. ``row_share`` and ``input_share`` are the shares of rows
-    and inputs that each tree sees. ``min_gain`` is the loss reduction a split must exceed.
+    and inputs that each tree sees; a forest draws its inputs anew for each level. ``min_gain`` is
+    the loss reduction that a split must exceed.
     """
 
     name: str

@@ -58,22 +58,26 @@ def fit_trees(
     ranks, residual = np.concatenate(ranks), np.concatenate(residuals)
     sizes, inputs = [len(x) for x in xs], ranks.shape[1]
     fit_of_row = np.repeat(np.arange(len(xs)), sizes)
-    boosted = learner.kind == "boosted"
+    boosted, allowed = learner.kind == "boosted", max(1, round(learner.input_share * inputs))
     rate = learner.learning_rate if boosted else 1 / learner.rounds
     random = np.random.default_rng(learner.seed)
     row_draws = [(np.random.default_rng([learner.seed, size]), size) for size in sizes]
     grown, node_count = [], 0
     for _ in range(learner.rounds):
-        chosen, seen, sampled = np.arange(inputs), ranks, None
-        if learner.input_share < 1:
-            chosen = random.permutation(inputs)[: max(1, round(learner.input_share * inputs))]
+        chosen, seen, sampled, barred = np.arange(inputs), ranks, None, [None] * learner.depth
+        if allowed < inputs and boosted:
+            chosen = random.permutation(inputs)[:allowed]
             seen = ranks.take(chosen, axis=1)
+        elif allowed < inputs:
+            # No later tree corrects one that misses a vital input, so a forest draws per level.
+            barred = [random.permutation(inputs)[allowed:] for _ in barred]
         if learner.row_share < 1:
             sampled = np.concatenate([draw.random(n) for draw, n in row_draws]) < learner.row_share
         offset = int(random.integers(_SLOT_WIDTH))
         slots = (seen + offset) // _SLOT_WIDTH
         gradient = np.sign(residual) if boosted and learner.loss == "absolute" else residual
-        leaf, fit, column, cut, left, gain = _grow(slots, gradient, fit_of_row, sampled, learner)
+        tree = _grow(slots, gradient, fit_of_row, sampled, barred, learner)
+        leaf, fit, column, cut, left, gain = tree
         is_root = np.arange(len(fit)) < len(xs)
         value = rate * _leaf_steps(leaf, residual, sampled, len(fit), learner) * ~is_root
         if boosted:
@@ -101,7 +105,7 @@ def _rank(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
     return ranks, borders
 
 
-def _grow(slots, gradient, fit_of_row, sampled, learner):
+def _grow(slots, gradient, fit_of_row, sampled, barred, learner):
     """Grow one tree per fit. Return each row's leaf, and each node's fit, split, child and gain."""
     rows, inputs = slots.shape
     # A row weighs 1 plus its gradient, in a unit that keeps a fit's gradients below 1/2 in total.
@@ -130,7 +134,7 @@ def _grow(slots, gradient, fit_of_row, sampled, learner):
     counted = np.arange(rows) if sampled is None else np.flatnonzero(sampled)
     frontier, below = np.arange(count), sums_below(counted, node, count)
     for level in range(1, learner.depth + 1):
-        best, best_gain, left_rows, right_rows = _best_splits(below, learner)
+        best, best_gain, left_rows, right_rows = _best_splits(below, barred[level - 1], learner)
         best_gain = best_gain * unit[fit[frontier]] ** 2
         splits = np.flatnonzero(best_gain > learner.min_gain)
         parents, children = frontier[splits], np.arange(count, count + 2 * len(splits), 2)
@@ -158,7 +162,7 @@ def _grow(slots, gradient, fit_of_row, sampled, learner):
     return node, *(array[:count].copy() for array in (fit, column, cut, left, gain))
 
 
-def _best_splits(below, learner):
+def _best_splits(below, barred, learner):
     """Each node's best (slot, input) cell, its gain and the rows that go to either side."""
     below = below.reshape(len(below), -1)
     left_rows = np.rint(below)
@@ -167,6 +171,8 @@ def _best_splits(below, learner):
     right_rows, penalty = rows - left_rows, learner.l2_penalty + 1e-6
     score = left_sum**2 / (left_rows + penalty) + (total - left_sum) ** 2 / (right_rows + penalty)
     score *= np.minimum(left_rows, right_rows) >= learner.min_leaf_rows
+    if barred is not None:
+        score.reshape(len(below), _SLOTS, -1)[:, :, barred] = 0
     best = np.arange(len(below)), score.argmax(axis=1)
     # The margin keeps rounding noise from passing as a gain.
     unsplit = 1.0001 * (total**2 / (rows + penalty))[:, 0]

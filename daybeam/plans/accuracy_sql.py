@@ -1,10 +1,11 @@
 """What the forecast scoring jobs return, stated in plain DuckDB SQL."""
 
 from daybeam.plans.datasets_sql import METER_READINGS
+from daybeam.plans.weather_sql import IS_NUMBER
 
-FORECAST_VALUES = """
+FORECAST_VALUES = f"""
 SELECT model_name, location, time, avg(prediction) AS prediction
-FROM baseline_forecasts WHERE NOT isnan(prediction) GROUP BY 1, 2, 3"""
+FROM baseline_forecasts WHERE {IS_NUMBER.format("prediction")} GROUP BY 1, 2, 3"""
 
 FORECAST_PAIRS = f"""
 SELECT *, prediction - pv_measurement AS miss

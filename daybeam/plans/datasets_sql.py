@@ -9,6 +9,7 @@ from daybeam.plans.weather_sql import (
     FEATURES,
     HOURLY_SLOTS,
     HOURLY_STATS,
+    IS_NUMBER,
     MEANS,
     ROLLING,
     SIX_INTERACTIONS,
@@ -31,9 +32,9 @@ _INPUTS = [
 ]
 _INSTANTS = f"SELECT location, source, time, {MEANS} FROM ({ALL_WEATHER}) GROUP BY 1, 2, 3"
 
-METER_READINGS = """
+METER_READINGS = f"""
 SELECT location, time, avg(pv_measurement) AS pv_measurement
-FROM train_targets WHERE NOT isnan(pv_measurement) GROUP BY 1, 2"""
+FROM train_targets WHERE {IS_NUMBER.format("pv_measurement")} GROUP BY 1, 2"""
 
 PARSED_KEYS = """
 SELECT id, location, if(strftime(parsed, '%Y-%m-%d %H:%M:%S') = raw_time, parsed, NULL) AS time,

@@ -33,7 +33,9 @@ EIGHT_INTERACTIONS = f"""{SIX_INTERACTIONS},
     direct_rad_w / nullif(diffuse_rad_w, 0) AS ratio_rad1,
     t_1000hpa_k * direct_rad_w / 1000 AS temp_rad_1"""
 
-_WITHOUT_NAN = for_each("CASE WHEN NOT isnan({0}) THEN {0} END AS {0}")
+# DuckDB can fold isnan() away on the strength of Parquet statistics, which leave NaN out.
+IS_NUMBER = "{0}::VARCHAR NOT LIKE '%nan'"
+_WITHOUT_NAN = for_each(f"CASE WHEN {IS_NUMBER} THEN {{0}} END AS {{0}}")
 
 ALL_WEATHER = f"""
 SELECT location, 'observed' AS source, 0 AS estimated_flag, date_forecast AS time,

@@ -20,7 +20,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                scan = f"read_parquet('{files}', can_have_nan = true)"
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM {scan}")
         return pa.table(database.sql(statement))
 
 
@@ -32,6 +33,9 @@ def as_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same columns in the same order, and the same rows in any order."""
+    if isinstance(expected, pa.Table):
+        actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+        assert _null_counts(actual) == _null_counts(expected), "null and NaN are not the same"
     actual, expected = _in_order(as_pandas(actual)), _in_order(as_pandas(expected))
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
@@ -43,8 +47,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             pd.testing.assert_series_equal(actual[name], expected[name], check_dtype=False)
 
 
+def _null_counts(rows: pa.Table) -> dict[str, int]:
+    return {name: rows[name].null_count for name in rows.column_names}
+
+
 def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.reset_index(drop=True)
+    times = dict.fromkeys(rows.select_dtypes("datetime"), "datetime64[us]")
+    rows = rows.reset_index(drop=True).astype(times)
     exact, inexact = rows.select_dtypes(exclude="floating"), rows.select_dtypes("floating")
     keys = pd.concat([exact.astype(str), inexact.round(6)], axis=1)
     return rows.loc[keys.sort_values(list(keys.columns)).index].reset_index(drop=True)
