@@ -30,8 +30,8 @@ from daybeam.runtime import checkpoint
 from daybeam.schema import FOLD, MODEL, PREDICTION, SITE
 
 
-def stack(examples: Examples, bases: Learners) -> tuple[DataFrame, DataFrame]:
-    """Stack each site's bases; return the predictions for the unseen rows, and the blends.
+def stack(examples: Examples, bases: Learners) -> DataFrame:
+    """The unseen rows, with each base's prediction and the ``prediction`` of their site's stack.
 
     The blend learns from the bases' out-of-fold predictions. It is applied to the predictions of
     the same bases refitted on all folds, which train in the same job. A base that a site does not
@@ -42,7 +42,7 @@ def stack(examples: Examples, bases: Learners) -> tuple[DataFrame, DataFrame]:
     by_base = checkpoint(side_by_side(predictions, names).fillna(0.0, names))
     unseen = F.col(FOLD) == UNSEEN
     blends = least_squares(by_base.where(~unseen), names)
-    return apply_blend(by_base.where(unseen), blends, names), blends
+    return apply_blend(by_base.where(unseen), blends, names)
 
 
 def second_level(members: Sequence[Learner]) -> list[Learner]:
@@ -63,7 +63,7 @@ def fit_bagged(examples: Examples, members: Sequence[Learner]) -> DataFrame:
     examples = examples.with_more_inputs(predict(examples, lower, first), first)
     upper = fit_models(examples, list_fits(examples, second_level(members), EVERY_FOLD))
     blends = best_weighted_mean(predict(examples, upper, second), first + second)
-    return lower.unionByName(upper).join(blends, SITE)
+    return lower.unionByName(upper).join(checkpoint(blends), SITE)
 
 
 def predict_bagged(

@@ -8,10 +8,11 @@ without a loop over them. A site too long for one task is trained by Spark ML ac
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,13 @@ from daybeam.models.scoring import HELD_OUT, MODEL_SCHEMA, model_rows, predict_e
 from daybeam.models.settings import Learner, Learners, SiteLearners
 from daybeam.operators.folds import FOLDS, UNSEEN
 from daybeam.operators.long_sites import LongSites
-from daybeam.runtime import broadcast_if_small, checkpoint, output_folder
+from daybeam.runtime import (
+    CONCURRENT_JOBS,
+    broadcast_if_small,
+    checkpoint,
+    concurrently,
+    output_folder,
+)
 from daybeam.schema import FOLD, MODEL, PREDICTION, ROW_INDEX, SITE, SITE_ROWS, TARGET
 
 LEARNER = "learner"
@@ -32,6 +39,7 @@ EVERY_FOLD = tuple(range(FOLDS))
 # Fits of one learner share a task while their rows times trees stay below this.
 _WORK_PER_TASK = 3_000_000
 _MIN_WORK_PER_ROW = 30
+_MAX_WAVES = 6
 _SITES_PER_RANKING = 4096
 _ROWS_PER_PARTITION = 250_000
 _TASK = "_task"
@@ -111,10 +119,12 @@ def _in_tasks(
 ) -> DataFrame:
     """Bundle the fits into tasks, and run ``work`` on each task's site rows and fits."""
     tasks = checkpoint(_number_tasks(fits.join(examples.sites, SITE), examples.site_count))
-    fit_count, copied_rows = tasks.agg(F.count(_TASK), F.sum(SITE_ROWS)).first()
+    totals = tasks.agg(F.count(_TASK), F.sum(SITE_ROWS), F.sum(_work())).fillna(0)
+    fit_count, copied_rows, total_work = totals.first()
     wanted = broadcast_if_small(tasks.select(SITE, _TASK).distinct(), fit_count)
     cores = fits.sparkSession.sparkContext.defaultParallelism
-    partitions = max(4 * cores, (copied_rows or 0) // _ROWS_PER_PARTITION)
+    waves = min(_MAX_WAVES, 1 + total_work // (cores * _WORK_PER_TASK))
+    partitions = max(waves * cores, copied_rows // _ROWS_PER_PARTITION)
     rows, settings = (
         side.repartitionById(partitions, _TASK).groupBy(_TASK)
         for side in (examples.rows.join(wanted, SITE), tasks.toDF(*tasks.columns))
@@ -122,6 +132,10 @@ def _in_tasks(
     return rows.cogroup(settings).applyInArrow(work, schema)
 
 
+def _work() -> Column:
+    return F.col(FIT_ROWS) * F.greatest(f"{LEARNER}.rounds", F.lit(_MIN_WORK_PER_ROW))
+
+
 def _number_tasks(fits: DataFrame, site_count: int) -> DataFrame:
     """Give fits that share a task one number, counting from the most expensive task.
 
@@ -129,9 +143,8 @@ def _number_tasks(fits: DataFrame, site_count: int) -> DataFrame:
     these numbers out in turn does, and starts the longest tasks first. Sites are ranked in
     separate groups, so that no task has to sort them all.
     """
-    work = F.col(FIT_ROWS) * F.greatest(f"{LEARNER}.rounds", F.lit(_MIN_WORK_PER_ROW))
-    together = F.least(F.greatest(F.floor(_WORK_PER_TASK / work), F.lit(1)), F.lit(FOLDS + 1))
-    cost = work * together * (F.col(f"{LEARNER}.depth") + 2)
+    together = F.least(F.greatest(F.floor(_WORK_PER_TASK / _work()), F.lit(1)), F.lit(FOLDS + 1))
+    cost = _work() * together * (F.col(f"{LEARNER}.depth") + 2)
     bundle = F.floor((F.col(HELD_OUT) - UNSEEN) / together)
     groups = 1 + site_count // _SITES_PER_RANKING
     group = F.pmod(F.hash(SITE), F.lit(groups))
@@ -171,14 +184,20 @@ def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
 
 
 def _on_cluster(labelled: DataFrame, fits: DataFrame) -> DataFrame:
-    """Run the fits of long sites one after another, since each of them occupies the cluster."""
-    spark, folder = fits.sparkSession, output_folder(fits.sparkSession)
-    spark.createDataFrame([], MODEL_SCHEMA).write.parquet(folder)
-    for fit in fits.toLocalIterator():
+    """Run the fits of long sites a few at a time, and write each group of models when it is done."""
+
+    def train(fit: Row) -> pa.Table:
         rows = labelled.where((F.col(SITE) == fit[SITE]) & (F.col(FOLD) != fit[HELD_OUT]))
         if fit[HISTORY_ROWS] is not None:
             rows = rows.where(F.col(ROW_INDEX) < fit[HISTORY_ROWS])
         learner = Learner(**fit[LEARNER].asDict())
-        row = model_rows([(fit[SITE], learner.name, fit[HELD_OUT])], [fit_on_cluster(rows, learner)])
-        spark.createDataFrame(row).write.mode("append").parquet(folder)
+        key = fit[SITE], learner.name, fit[HELD_OUT]
+        return model_rows([key], [fit_on_cluster(rows, learner)])
+
+    spark, folder = fits.sparkSession, output_folder(fits.sparkSession)
+    spark.createDataFrame([], MODEL_SCHEMA).write.parquet(folder)
+    pending = checkpoint(fits).toLocalIterator()
+    while group := list(islice(pending, CONCURRENT_JOBS)):
+        models = pa.concat_tables(concurrently(spark, train, group))
+        spark.createDataFrame(models).write.mode("append").parquet(folder)
     return spark.read.parquet(folder)

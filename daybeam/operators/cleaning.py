@@ -59,11 +59,9 @@ class CleaningRules:
         """The row breaks a dark limit at a site where these are enforced."""
         return self.at_dark_site() & self.broken_limit().isNotNull()
 
-    def remove_faults(self, series: Series) -> Series:
-        """Drop static and implausible rows. Dropped rows still count in later rows' windows."""
-        sound = ~self.is_static() & ~self.is_implausible()
-        spread = self.with_spread(series)
-        return spread.transform(lambda rows: rows.where(sound).drop(*_SPREAD))
+    def remove_faults(self, rows: DataFrame) -> DataFrame:
+        """On rows with a spread: drop the static and implausible ones, and the spread."""
+        return rows.where(~self.is_static() & ~self.is_implausible()).drop(*_SPREAD)
 
 
 DEFAULT_RULES = CleaningRules()

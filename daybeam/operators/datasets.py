@@ -25,6 +25,7 @@ from daybeam.operators.series import (
     rolling_name,
 )
 from daybeam.operators.stages import ColumnDropper, ConstantFiller, FeatureAdder
+from daybeam.operators.summaries import join_summary
 from daybeam.schema import (
     FLAG,
     FOLD,
@@ -141,7 +142,7 @@ CALENDAR = Recipe(
 def training_set(tables: Tables, recipe: Recipe = MEAN, folds: int | None = None) -> DataFrame:
     """Labelled rows, one per site, time and weather source.
 
-    With ``folds``, rows also get ``row_index``, ``site_rows`` and ``fold``.
+    With ``folds``, only rows with a label stay, and get ``row_index``, ``site_rows`` and ``fold``.
     """
     rows = labelled_weather(tables, recipe)
     if recipe.rolling or recipe.cleaning or folds:
@@ -185,10 +186,18 @@ def clean_training_rows(
     """The steps that follow each site's history: smoothing, fault removal and folds."""
 
     def steps(series: Series) -> Series:
+        # Hourly labels are never filled, so their spread can share the sort of the rolling means.
+        rules, labels_are_final = recipe.cleaning, recipe.resampling != "instant"
+        if rules and labels_are_final:
+            series = rules.with_spread(series)
         series = recipe.smooth(series, other_columns(labelled, ROW_KEY))
-        if recipe.cleaning:
-            series = recipe.cleaning.remove_faults(series)
-        return series.numbered() if folds else series
+        if rules and not labels_are_final:
+            series = rules.with_spread(series)
+        if rules:
+            series = series.transform(rules.remove_faults)
+        if folds:
+            series = series.transform(lambda rows: rows.dropna(subset=TARGET)).numbered()
+        return series
 
     rows = along_sites(labelled, [TIME, FLAG], steps, long_sites)
     return with_folds(rows, folds) if folds else rows
@@ -197,7 +206,7 @@ def clean_training_rows(
 def request_set(tables: Tables, recipe: Recipe = MEAN) -> DataFrame:
     """The test set: one row of inputs per requested id that has a site and a valid time."""
     keys = usable_keys(tables[KEYS])
-    matched = keys.join(recipe.resample(tables[TEST_WEATHER]), [SITE, TIME], "left")
+    matched = join_summary(keys, recipe.resample(tables[TEST_WEATHER]), [SITE, TIME], "left")
     return prepare_requests(matched, recipe, LongSites.find(keys) if recipe.rolling else None)
 
 

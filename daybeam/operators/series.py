@@ -60,9 +60,10 @@ class Series:
 
     def numbered(self) -> Series:
         """Add ``row_index``, counted from 0, and the site's number of rows as ``site_rows``."""
-        so_far = self._over("ASC", "UNBOUNDED PRECEDING")
-        whole = self._over("ASC", "UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
-        numbers = {ROW_INDEX: f"count(1) {so_far} - 1", SITE_ROWS: f"count(1) {whole}"}
+        # Counting from the end reuses the order that back-fill leaves behind.
+        rest = self._over("DESC", "UNBOUNDED PRECEDING")
+        whole = self._over("DESC", "UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
+        numbers = {ROW_INDEX: f"count(1) {whole} - count(1) {rest}", SITE_ROWS: f"count(1) {whole}"}
         return replace(self, rows=with_sql(self.rows, numbers))
 
     def _over(self, direction: str, start: str, end: str = "CURRENT ROW") -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from daybeam.operators.datasets import (
 )
 from daybeam.operators.folds import FOLDS
 from daybeam.operators.scaling import SiteScaler, SiteScalerModel, scaling_statistics
-from daybeam.runtime import checkpoint, output_folder
+from daybeam.runtime import checkpoint, concurrently, output_folder
 from daybeam.schema import (
     FEATURE,
     FLAG,
@@ -152,7 +153,9 @@ def model_matrix_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def both_sets(tables: Tables, recipe: Recipe, folds: int | None = None) -> DataFrame:
     """Training rows, which have no id, and test rows, which have no label."""
-    return append([training_set(tables, recipe, folds), request_set(tables, recipe)])
+    builders = partial(training_set, folds=folds), request_set
+    spark = tables[KEYS].sparkSession
+    return append(concurrently(spark, lambda build: build(tables, recipe), builders))
 
 
 def standardised(rows: DataFrame) -> DataFrame:

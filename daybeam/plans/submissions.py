@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybeam.functions.features import clipped, uniform
 from daybeam.functions.times import parse_time
 from daybeam.operators.resample import mean_per_time
+from daybeam.operators.summaries import join_summary
 from daybeam.plans.ingest import KEYS_FILE, TEMPLATE_FILE
 from daybeam.runtime import output_folder
 from daybeam.schema import FORECASTS, ID, KEYS, MODEL, PREDICTION, SITE, TEMPLATE, TIME
@@ -55,4 +56,4 @@ def random_submission(
 def _answers(tables: Tables, model: str) -> DataFrame:
     delivered = tables[FORECASTS].where(F.col(MODEL) == model).select(SITE, TIME, PREDICTION)
     keys = tables[KEYS].select(ID, SITE, parse_time(F.col(TIME)).alias(TIME))
-    return keys.join(mean_per_time(delivered), [SITE, TIME], "left").select(ID, clipped())
+    return join_summary(keys, mean_per_time(delivered), [SITE, TIME], "left").select(ID, clipped())

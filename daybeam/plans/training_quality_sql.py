@@ -34,7 +34,9 @@ SELECT id, nullif(k.location, '') AS location, time, raw_time,
             ELSE 'no_location' END AS status
 FROM ({PARSED_KEYS}) k"""
 
-REJECTED_KEYS = f"SELECT * EXCLUDE (time) FROM ({KEY_STATUS}) WHERE status <> 'ok'"
+REJECTED_KEYS = f"""
+SELECT id, location, raw_time, if(time IS NULL, 'bad_time', 'no_location') AS status
+FROM ({PARSED_KEYS}) WHERE time IS NULL OR location IS NULL"""
 
 READING_SPREAD = f"""
 SELECT *, stddev_samp(pv_measurement) OVER last_24 AS rolling_std,

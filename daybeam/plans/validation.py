@@ -27,6 +27,7 @@ from daybeam.models.fitting import (
 from daybeam.models.scoring import HELD_OUT
 from daybeam.models.settings import Learner
 from daybeam.operators import datasets
+from daybeam.operators.blending import INTERCEPT, WEIGHTS, least_squares
 from daybeam.operators.datasets import ROW_KEY, input_columns
 from daybeam.operators.errors import mae, mse
 from daybeam.operators.folds import FOLDS, LAST_FOLD, set_last_fold_aside
@@ -34,7 +35,7 @@ from daybeam.operators.summaries import site_medians
 from daybeam.plans.datasets import standardised
 from daybeam.plans.runs import folded_rows, training_examples
 from daybeam.runtime import checkpoint
-from daybeam.schema import FLAG, FOLD, PREDICTION, SITE, SITE_ROWS, TARGET, TIME
+from daybeam.schema import FLAG, FOLD, MODEL, PREDICTION, SITE, SITE_ROWS, TARGET, TIME
 
 # Below this, a site has no room for folds within folds, or for a history before its second fold.
 _MIN_NESTED_ROWS = 2 * FOLDS
@@ -64,10 +65,26 @@ def stack_holdout(
 ) -> DataFrame:
     """A stack's blend, and each of its bases, on the latest fifth of each site's history."""
     rows = set_last_fold_aside(_nestable_rows(spark, data_dir))
-    predictions, _ = stack(Examples.pack(rows, input_columns(rows)), bases)
+    predictions = stack(Examples.pack(rows, input_columns(rows)), bases)
     return predictions.select(*ROW_KEY, TARGET, *(base.name for base in bases), PREDICTION)
 
 
+def stack_weights(
+    spark: SparkSession, data_dir: str, bases: Sequence[Learner] = presets.THREE_BASES
+) -> DataFrame:
+    """What each base contributes to its site's stack, to see which ones earn their training time.
+
+    ``base_mse`` is the base's out-of-fold error, and ``blend_mse`` that of the blend of them all.
+    """
+    examples, names = training_examples(spark, data_dir), [base.name for base in bases]
+    predictions = checkpoint(held_out_predictions(examples, list_fits(examples, bases, EVERY_FOLD)))
+    blends = least_squares(side_by_side(predictions, names), names)
+    weights = F.explode(F.map_from_arrays(F.lit(names), WEIGHTS)).alias(MODEL, "weight")
+    errors = predictions.groupBy(SITE, MODEL).agg(mse().alias("base_mse"))
+    shares = blends.select(SITE, weights, INTERCEPT, F.col("mse").alias("blend_mse"))
+    return errors.join(shares, [SITE, MODEL])
+
+
 def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, bases: Sequence[Learner] = presets.THREE_BASES
 ) -> DataFrame:

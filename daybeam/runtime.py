@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
+CONCURRENT_JOBS = 6
+
+T, R = TypeVar("T"), TypeVar("R")
 
 # Good defaults for a session of one's own. No job depends on them for its results.
 SESSION_SETTINGS = {
@@ -16,14 +23,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -57,3 +61,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its known row count allows; else leave it to shuffle."""
     return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows
+
+
+def concurrently(spark: SparkSession, function: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Map over a few items whose Spark jobs mostly wait, and so can overlap."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Wrapped once per item, since threads must not share their copy of the job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        return [future.result() for future in started]

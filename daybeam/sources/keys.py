@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybeam.functions.columns import quoted
 from daybeam.functions.times import parse_time
 from daybeam.schema import ID, PREDICTION, SITE, TIME
 from daybeam.sources.files import escape_glob, exists
@@ -13,43 +14,34 @@ from daybeam.sources.tables import InputError
 
 STATUS = "status"
 RAW_TIME = "raw_time"
-_KEY_TYPES = {ID: "bigint", TIME: "string", PREDICTION: "double", SITE: "string"}
+_COLUMN_TYPES = {ID: "bigint", TIME: "string", PREDICTION: "double", SITE: "string"}
 
 
 def read_keys_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read requested hours. Quoted fields may hold commas, quotes and line breaks."""
-    return _read_csv(spark, path, _KEY_TYPES, multiline=True).select(ID, TIME, SITE)
+    return _read_csv(spark, path, [ID, TIME, SITE], multiline=True)
 
 
 def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the ids that a submission must hold."""
-    return _read_csv(spark, path, {ID: "bigint", PREDICTION: "double"}).select(ID)
+    return _read_csv(spark, path, [ID], multiline=False)
 
 
-def _read_csv(
-    spark: SparkSession, path: str, types: dict[str, str], multiline: bool = False
-) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool) -> DataFrame:
+    """Types are declared; only the order of the columns comes from the header."""
     if not exists(spark, path):
         raise InputError(f"no CSV data at {path}")
-    return spark.read.csv(
-        escape_glob(path),
-        schema=", ".join(f"{name} {kind}" for name, kind in types.items()),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multiline,
-        mode="FAILFAST",
-    )
+    options = {"header": True, "escape": '"', "multiLine": multiline, "mode": "FAILFAST"}
+    header = spark.read.csv(escape_glob(path), **options).columns
+    if missing := [name for name in columns if name not in header]:
+        raise InputError(f"{path}: column {', '.join(missing)} is missing")
+    schema = ", ".join(f"{quoted(name)} {_COLUMN_TYPES.get(name, 'string')}" for name in header)
+    return spark.read.csv(escape_glob(path), schema, enforceSchema=False, **options).select(columns)
 
 
 def parse_keys(keys: DataFrame) -> DataFrame:
     """Parse each key's time and give it a status: ``ok``, ``bad_time`` or ``no_location``."""
-    parsed = keys.select(
-        ID,
-        F.nullif(SITE, F.lit("")).alias(SITE),
-        parse_time(F.col(TIME)).alias(TIME),
-        F.col(TIME).alias(RAW_TIME),
-    )
+    parsed = keys.select(ID, SITE, parse_time(F.col(TIME)).alias(TIME), F.col(TIME).alias(RAW_TIME))
     status = F.when(F.isnull(TIME), "bad_time").when(F.isnull(SITE), "no_location").otherwise("ok")
     return parsed.withColumn(STATUS, status)
 
@@ -66,6 +58,7 @@ def rejected_keys(keys: DataFrame) -> DataFrame:
 
 def ingest_keys(keys: DataFrame, output_dir: str) -> DataFrame:
     """Store sound keys by site and the others as a report; return every key with its status."""
+    keys = keys.withColumn(SITE, F.nullif(SITE, F.lit("")))
     parsed = parse_keys(keys).drop(RAW_TIME)
     sound = parsed.where(F.col(STATUS) == "ok").drop(STATUS)
     SiteTable(keys.sparkSession, f"{output_dir}/keys").replace(sound)

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybeam.functions.columns import quoted
+from daybeam.runtime import concurrently
 from daybeam.schema import (
     ESTIMATED,
     FLAG,
@@ -57,14 +56,8 @@ def open_parquet(spark: SparkSession, pattern: str, merge_schemas: bool = False)
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Open tables, raising one error that lists everything wrong with any of them."""
-
-    @inheritable_thread_target(spark)
-    def open_table(name: str) -> DataFrame | None:
-        return open_parquet(spark, escape_glob(table_path(data_dir, name)))
-
-    # Opening a table lists its files and reads a footer, which is mostly waiting.
-    with ThreadPoolExecutor(len(names)) as pool:
-        tables = dict(zip(names, pool.map(open_table, names)))
+    patterns = [escape_glob(table_path(data_dir, name)) for name in names]
+    tables = dict(zip(names, concurrently(spark, partial(open_parquet, spark), patterns)))
     problems = []
     for name, rows in tables.items():
         if rows is None:

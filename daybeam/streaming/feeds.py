@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,14 @@ from daybeam.schema import TABLE_SCHEMAS
 from daybeam.sources.files import escape_glob, exists
 from daybeam.sources.tables import InputError, normalise, table_path
 
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -44,7 +53,8 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{folder}/progress")
-        query = writer.foreachBatch(lambda changed, _: store(changed)).start()
+        with _state_on_disk(stream.sparkSession):
+            query = writer.foreachBatch(lambda changed, _: store(changed)).start()
         try:
             query.awaitTermination()
         finally:
@@ -52,3 +62,16 @@ class Feed:
 
 
 WHAT_HAS_ARRIVED = Feed()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State grows with history, so it must not live on the heap. The session's own choice wins."""
+    unset = [name for name in _ROCKSDB_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -51,7 +51,7 @@ def by_hand(site: pd.DataFrame, learner: Learner, held_out: int) -> np.ndarray:
 
 def test_stack_equals_the_same_steps_by_hand(spark, rows):
     bases = SiteLearners([QUICK], {"A": [QUICK, replace(QUICK, name="twin"), ROBUST]})
-    predictions, _ = stack(pack(spark, rows), bases)
+    predictions = stack(pack(spark, rows), bases)
     expected = []
     for name, site in rows.groupby("location"):
         folds, seen = site["fold"].to_numpy(), site["fold"] != UNSEEN

@@ -169,6 +169,13 @@ def test_out_of_fold_predictions_cover_every_row(spark, data):
     assert max(data.error_ratio(result, base, baseline) for base in BASES) < 0.5
 
 
+def test_a_blend_is_no_worse_than_any_of_its_bases(spark, data):
+    result = as_pandas(validation.stack_weights(spark, data.folder))
+    assert len(result) == len(BASES) * len(data.sites(5))
+    assert (result["blend_mse"] <= result["base_mse"] + 1e-6).all()
+    assert data.typical(result.groupby("location")["weight"].sum()) == pytest.approx(1, abs=0.1)
+
+
 def test_cross_validation_scores_each_fold_against_the_others_mean(spark, data):
     result = as_pandas(validation.cross_validation_scores(spark, data.folder))
     assert len(result) == 5 * len(data.sites(5))
