@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The little code that runs inside tasks travels with them, so executors need no copy of the package.
+# Code that runs inside tasks travels with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -59,5 +59,5 @@ def clipped(column: str = PREDICTION, below: float = CLIP_BELOW) -> Column:
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:
-    """A number in [0, 1) fixed by the seed and keys, so partitioning and retries cannot alter it."""
+    """A number in [0, 1) fixed by the seed and keys, whatever the partitioning or retries."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)

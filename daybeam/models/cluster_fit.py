@@ -1,4 +1,4 @@
-"""Training one model across the cluster with Spark ML, for a site that is too long for one task.
+"""Training with Spark ML across the cluster, for sites that are too long for one task.
 
 The result is the same kind of :class:`Regressor` that a task produces, so stacking, storage and
 scoring need not know which way a site went. Spark's trees have no L2 penalty and sample inputs per
@@ -8,42 +8,66 @@ node; all other settings carry over.
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.models.examples import INPUTS
 from daybeam.models.regressor import Regressor
+from daybeam.models.scoring import MODEL_SCHEMA, model_rows
 from daybeam.models.settings import Learner
 from daybeam.models.trees import Trees
 from daybeam.operators.long_sites import row_limit
 from daybeam.operators.scaling import SiteScalerModel, scaling_statistics
-from daybeam.runtime import checkpoint, output_folder
-from daybeam.schema import FEATURE, ROW_INDEX, SITE, TARGET
+from daybeam.runtime import CONCURRENT_JOBS, checkpoint, concurrently, output_folder
+from daybeam.schema import FEATURE, FOLD, HELD_OUT, HISTORY_ROWS, LEARNER, ROW_INDEX, SITE, TARGET
 
 
-def fit_on_cluster(rows: DataFrame, learner: Learner) -> Regressor:
-    """Fit filling, scaling and the learner to the packed rows of one site."""
-    rows = rows.where(F.abs(TARGET) < math.inf)
-    inputs = [f"x{index}" for index in range(len(rows.first()[INPUTS]))]
-    unpacked = [f"nanvl({INPUTS}[{i}] + 0D * {INPUTS}[{i}], NULL) AS x{i}" for i in range(len(inputs))]
-    rows = rows.selectExpr(SITE, ROW_INDEX, TARGET, *unpacked)
+def fit_on_cluster(labelled: DataFrame, input_count: int, fits: DataFrame) -> DataFrame:
+    """The model table of ``fits``, which run a few at a time and are written as they finish."""
+
+    def train(fit: dict) -> tuple[dict, Regressor]:
+        rows = unpacked.where((F.col(SITE) == fit[SITE]) & (F.col(FOLD) != fit[HELD_OUT]))
+        if fit[HISTORY_ROWS] is not None:
+            rows = rows.where(F.col(ROW_INDEX) < fit[HISTORY_ROWS])
+        return fit, _fit_one(rows, inputs, Learner(**fit[LEARNER]))
+
+    spark, folder = fits.sparkSession, output_folder(fits.sparkSession)
+    fits, inputs = checkpoint(fits), [f"x{index}" for index in range(input_count)]
+    values = (F.col(INPUTS)[index] for index in range(input_count))
+    finite = [F.when(F.abs(x) < math.inf, x).alias(name) for name, x in zip(inputs, values)]
+    needed = labelled.join(fits, SITE, "semi").where(F.abs(TARGET) < math.inf)
+    unpacked = checkpoint(needed.select(SITE, ROW_INDEX, FOLD, TARGET, *finite))
+
+    spark.createDataFrame([], MODEL_SCHEMA).write.parquet(folder)
+    pending = (fit.asDict(recursive=True) for fit in fits.toLocalIterator())
+    while group := list(islice(pending, CONCURRENT_JOBS)):
+        models = model_rows(concurrently(spark, train, group))
+        spark.createDataFrame(models).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _fit_one(rows: DataFrame, inputs: list[str], learner: Learner) -> Regressor:
     statistics = checkpoint(scaling_statistics(rows, [*inputs, TARGET]))
-    fitted = statistics.toPandas().set_index(FEATURE).fillna({"median": 0, "mean": 0, "scale": 1})
+    fitted = statistics.toPandas().set_index(FEATURE).reindex([*inputs, TARGET])
+    fitted = fitted.fillna({"value_count": 0, "median": 0, "mean": 0, "scale": 1})
     label = fitted.loc[TARGET]
     model = Regressor(
         *(fitted.loc[inputs, name].to_numpy(float) for name in ("median", "mean", "scale")),
         intercept=float(label["median" if learner.loss == "absolute" else "mean"]),
         weights=np.zeros(len(inputs)),
     )
-    if learner.rounds == 0 and learner.kind != "linear":
+    count = int(label["value_count"])
+    if not count or (learner.rounds == 0 and learner.kind != "linear"):
         return model
 
     # Spark's absolute loss moves by at most the step size, so the label needs a matching unit.
-    unit, count = float(label["scale"]) / 4, int(label["value_count"])
+    unit = float(label["scale"]) / 4
     scaler = SiteScalerModel(statistics.where(F.col(FEATURE) != TARGET), inputs)
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     training = (
@@ -55,14 +79,12 @@ def fit_on_cluster(rows: DataFrame, learner: Learner) -> Regressor:
     trained = _estimator(learner, count, unit).fit(checkpoint(training))
     if learner.kind == "linear":
         return model._replace(weights=trained.coefficients.toArray() * unit)
-    shares = trained.treeWeights if learner.kind == "boosted" else [1 / learner.rounds] * learner.rounds
-    folder = output_folder(rows.sparkSession)
-    trained.save(folder)
-    nodes = rows.sparkSession.read.parquet(f"{folder}/data")
-    return model._replace(trees=_as_trees(nodes, unit * np.array(shares), unit))
+    weights = np.array(trained.treeWeights) / (learner.rounds if learner.kind == "forest" else 1)
+    nodes = _saved_nodes(rows.sparkSession, trained)
+    return model._replace(trees=_as_trees(nodes, unit * weights, unit))
 
 
-def _estimator(learner: Learner, rows: int, unit: float):
+def _estimator(learner: Learner, rows: int, unit: float) -> Estimator:
     if learner.kind == "linear":
         return LinearRegression(regParam=learner.l2_penalty / rows)
     shared = {
@@ -81,22 +103,26 @@ def _estimator(learner: Learner, rows: int, unit: float):
     return GBTRegressor(lossType=learner.loss, maxIter=learner.rounds, stepSize=step, **shared)
 
 
-def _as_trees(saved: DataFrame, tree_weights: np.ndarray, unit: float) -> Trees:
-    """Renumber a saved ensemble's nodes, whose count its settings bound, so siblings are adjacent."""
-    nodes = (
-        saved.selectExpr(
-            "treeID AS tree",
-            "nodeData.id",
-            "nodeData.prediction",
-            "nodeData.leftChild",
-            "nodeData.rightChild",
-            "greatest(nodeData.gain * nodeData.rawCount, 0) AS gain",
-            "greatest(nodeData.split.featureIndex, 0) AS feature",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), double('inf')) AS threshold",
-        )
-        .toPandas()
-        .sort_values(["tree", "id"], ignore_index=True)
+def _saved_nodes(spark: SparkSession, trained: Model) -> DataFrame:
+    """Python can reach an ensemble's nodes only through its saved form."""
+    folder = output_folder(spark)
+    trained.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    return nodes.selectExpr(
+        "treeID AS tree",
+        "id",
+        "prediction",
+        "leftChild",
+        "rightChild",
+        "greatest(gain * rawCount, 0) AS gain",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), double('inf')) AS threshold",
     )
+
+
+def _as_trees(saved: DataFrame, tree_weights: np.ndarray, unit: float) -> Trees:
+    """Renumber the nodes, whose count the learner's size bounds, so that siblings are adjacent."""
+    nodes = saved.toPandas().sort_values(["tree", "id"], ignore_index=True)
     roots, parents = np.flatnonzero(nodes["id"] == 0), np.flatnonzero(nodes["leftChild"] >= 0)
     children = nodes[["leftChild", "rightChild"]].to_numpy() + roots[nodes["tree"], None]
     order = np.concatenate([roots, children[parents].ravel()])

@@ -8,14 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybeam.functions.columns import quoted
 from daybeam.models.examples import INPUTS, Examples
-from daybeam.models.fitting import (
-    EVERY_FOLD,
-    fit_models,
-    held_out_predictions,
-    list_fits,
-    side_by_side,
-)
+from daybeam.models.fitting import fit_models, held_out_predictions, list_fits, side_by_side
 from daybeam.models.scoring import predict
 from daybeam.models.settings import Learner, Learners, SiteLearners
 from daybeam.operators.blending import (
@@ -25,7 +20,7 @@ from daybeam.operators.blending import (
     best_weighted_mean,
     least_squares,
 )
-from daybeam.operators.folds import UNSEEN
+from daybeam.operators.folds import EVERY_FOLD, UNSEEN
 from daybeam.runtime import checkpoint
 from daybeam.schema import FOLD, MODEL, PREDICTION, SITE
 
@@ -39,7 +34,7 @@ def stack(examples: Examples, bases: Learners) -> DataFrame:
     """
     names = SiteLearners.of(bases).names
     predictions = held_out_predictions(examples, list_fits(examples, bases, (*EVERY_FOLD, UNSEEN)))
-    by_base = checkpoint(side_by_side(predictions, names).fillna(0.0, names))
+    by_base = checkpoint(side_by_side(predictions, names).fillna(0.0, list(map(quoted, names))))
     unseen = F.col(FOLD) == UNSEEN
     blends = least_squares(by_base.where(~unseen), names)
     return apply_blend(by_base.where(unseen), blends, names)
@@ -58,7 +53,7 @@ def fit_bagged(examples: Examples, members: Sequence[Learner]) -> DataFrame:
     out-of-fold absolute error.
     """
     first, second = _names(members), _names(second_level(members))
-    examples = examples.with_rows(examples.rows.where(F.col(FOLD) != UNSEEN))
+    examples = examples.in_folds()
     lower = fit_models(examples, list_fits(examples, members, EVERY_FOLD))
     examples = examples.with_more_inputs(predict(examples, lower, first), first)
     upper = fit_models(examples, list_fits(examples, second_level(members), EVERY_FOLD))

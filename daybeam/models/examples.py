@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import array_of
-from daybeam.operators.folds import UNSEEN
+from daybeam.operators.folds import FOLDS, UNSEEN
 from daybeam.operators.long_sites import LongSites, row_limit
 from daybeam.runtime import checkpoint
 from daybeam.schema import FLAG, FOLD, ROW_INDEX, SITE, SITE_ROWS, TARGET
@@ -33,7 +33,6 @@ class Examples:
     inputs: tuple[str, ...]
     sites: DataFrame
     site_count: int
-    row_count: int
     long_sites: LongSites
 
     @classmethod
@@ -46,10 +45,10 @@ class Examples:
         """Take stock of rows that are cheap to read again."""
         sizes = F.count(F.lit(1)).alias(SITE_ROWS), F.count_if(F.col(FOLD) >= 0).alias(FIT_ROWS)
         sites = checkpoint(rows.groupBy(SITE).agg(*sizes))
-        count, total, longest = sites.agg(F.count(SITE), F.sum(SITE_ROWS), F.max(SITE_ROWS)).first()
+        count, longest = sites.agg(F.count(SITE), F.max(SITE_ROWS)).first()
         all_fit = (longest or 0) <= row_limit(rows.sparkSession)
         long_sites = LongSites() if all_fit else LongSites.find(sites, F.max(SITE_ROWS))
-        return cls(rows, tuple(inputs), sites, count, total or 0, long_sites)
+        return cls(rows, tuple(inputs), sites, count, long_sites)
 
     def repack(self, rows: DataFrame, inputs: Sequence[str]) -> Examples:
         """The same examples, from another preparation of their rows."""
@@ -60,8 +59,21 @@ class Examples:
         return replace(self, rows=rows)
 
     def of_sites(self, sites: DataFrame) -> Examples:
-        """The examples of some rows of ``sites``."""
-        return replace(self, sites=sites, rows=self.rows.join(sites, SITE, "semi"))
+        """The examples of the sites that a frame names."""
+        rows, sizes = (part.join(sites, SITE, "semi") for part in (self.rows, self.sites))
+        return replace(self, rows=rows, sites=sizes)
+
+    def in_folds(self) -> Examples:
+        """The rows that models learn from."""
+        return self.with_rows(self.rows.where(F.col(FOLD) != UNSEEN))
+
+    def of_fold(self, fold: int) -> Examples:
+        """The rows of one fold, or the unseen ones."""
+        return self.with_rows(self.rows.where(F.col(FOLD) == fold))
+
+    def trainable_sites(self) -> DataFrame:
+        """The sites with a training row for every fold."""
+        return self.sites.where(F.col(FIT_ROWS) >= FOLDS).select(SITE)
 
     def with_more_inputs(self, rows: DataFrame, names: Sequence[str]) -> Examples:
         """Append columns of ``rows``, which are these examples' rows, to the inputs."""

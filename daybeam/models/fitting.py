@@ -1,53 +1,53 @@
 """Fitting all sites' models in one Spark job.
 
 A *fit* is one learner at one site with one fold held out, and a table of fits says what to train.
-Spark hands each fit the rows of its site, so thousands of sites, learners and folds train at once
-without a loop over them. A site too long for one task is trained by Spark ML across the cluster.
+Spark brings the fits and the rows of their sites together, so thousands of sites, learners and
+folds train at once. A site too long for one task is trained by Spark ML across the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybeam.models.cluster_fit import fit_on_cluster
 from daybeam.models.examples import FIT_ROWS, INPUTS, Examples, input_matrix
 from daybeam.models.regressor import Regressor, fit_regressors
-from daybeam.models.scoring import HELD_OUT, MODEL_SCHEMA, model_rows, predict_each
+from daybeam.models.scoring import (
+    MODEL_SCHEMA,
+    model_rows,
+    predict_each,
+    prediction_rows,
+    prediction_schema,
+)
 from daybeam.models.settings import Learner, Learners, SiteLearners
-from daybeam.operators.folds import FOLDS, UNSEEN
+from daybeam.operators.folds import UNSEEN
 from daybeam.operators.long_sites import LongSites
-from daybeam.runtime import (
-    CONCURRENT_JOBS,
-    broadcast_if_small,
-    checkpoint,
-    concurrently,
-    output_folder,
+from daybeam.runtime import broadcast_if_small, checkpoint
+from daybeam.schema import (
+    FOLD,
+    HELD_OUT,
+    HISTORY_ROWS,
+    LEARNER,
+    MODEL,
+    PREDICTION,
+    ROW_INDEX,
+    SITE,
+    TARGET,
 )
-from daybeam.schema import FOLD, MODEL, PREDICTION, ROW_INDEX, SITE, SITE_ROWS, TARGET
-
-LEARNER = "learner"
-HISTORY_ROWS = "history_rows"
-EVERY_FOLD = tuple(range(FOLDS))
 
-# Fits of one learner share a task while their rows times trees stay below this.
-_WORK_PER_TASK = 3_000_000
-_MIN_WORK_PER_ROW = 30
-_MAX_WAVES = 6
+# Work is counted in rows times tree levels. A bundle of fits takes from under a second to minutes.
+_MIN_BUNDLE_WORK, _MAX_BUNDLE_WORK = 3e6, 2e9
+_BUNDLES_PER_CORE, _MAX_PARTITIONS_PER_CORE = 6, 32
 _SITES_PER_RANKING = 4096
-_ROWS_PER_PARTITION = 250_000
-_TASK = "_task"
-
-
-def trainable_sites(examples: Examples) -> DataFrame:
-    """The sites with a training row for every fold."""
-    return examples.sites.where(F.col(FIT_ROWS) >= FOLDS).select(SITE)
+_ROWS_GROWN_TOGETHER = 50_000
+_WORK, _BUNDLE = "_work", "_bundle"
 
 
 def list_fits(
@@ -55,7 +55,7 @@ def list_fits(
 ) -> DataFrame:
     """One fit per trainable site, learner and held-out fold; ``UNSEEN`` holds out no fold."""
     settings = F.explode(SiteLearners.of(learners).column()).alias(LEARNER)
-    return holding_out(trainable_sites(examples).select(SITE, settings), held_out)
+    return holding_out(examples.trainable_sites().select(SITE, settings), held_out)
 
 
 def holding_out(learners: DataFrame, held_out: Sequence[int]) -> DataFrame:
@@ -73,15 +73,14 @@ def holding_out(learners: DataFrame, held_out: Sequence[int]) -> DataFrame:
 
 def fit_models(examples: Examples, fits: DataFrame) -> DataFrame:
     """Train every fit, and return the checkpointed model table with one row for each."""
-    labelled = examples.rows.where(F.col(FOLD) != UNSEEN)
-    labelled = labelled.select(SITE, ROW_INDEX, FOLD, TARGET, INPUTS)
+    labelled = examples.in_folds().rows.select(SITE, ROW_INDEX, FOLD, TARGET, INPUTS)
     long_sites = examples.long_sites
     if long_sites.sites is not None:
         long_sites = LongSites.find(examples.sites, F.max(FIT_ROWS))
     models = long_sites.route(
         fits,
         short=lambda part: _in_tasks(examples.with_rows(labelled), part, _keep, MODEL_SCHEMA),
-        long=lambda part: _on_cluster(labelled, part),
+        long=lambda part: fit_on_cluster(labelled, len(examples.inputs), part),
     )
     return checkpoint(models)
 
@@ -91,17 +90,17 @@ def held_out_predictions(examples: Examples, fits: DataFrame) -> DataFrame:
 
     The models never leave their tasks. The result is lazy, so each use of it trains again.
     """
-    schema = examples.rows.drop(INPUTS).schema.add(MODEL, "string").add(PREDICTION, "double")
+
+    def in_one_step(part: DataFrame) -> DataFrame:
+        return _in_tasks(examples, part, _predict_held_out, prediction_schema(examples))
 
     def fit_then_score(part: DataFrame) -> DataFrame:
-        wanted = part.select(SITE, F.col(LEARNER)["name"].alias(MODEL), F.col(HELD_OUT).alias(FOLD))
+        wanted = part.selectExpr(SITE, f"{LEARNER}.name AS {MODEL}", f"{HELD_OUT} AS {FOLD}")
         rows = examples.rows.join(wanted, [SITE, FOLD], "semi")
         scored = predict_each(examples.with_rows(rows), fit_models(examples, part))
         return scored.join(wanted, [SITE, MODEL, FOLD], "semi")
 
-    return examples.long_sites.route(
-        fits, lambda part: _in_tasks(examples, part, _predict_held_out, schema), fit_then_score
-    )
+    return examples.long_sites.route(fits, short=in_one_step, long=fit_then_score)
 
 
 def side_by_side(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -114,90 +113,81 @@ def side_by_side(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
 def _in_tasks(
     examples: Examples,
     fits: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
+    run_bundle: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Bundle the fits into tasks, and run ``work`` on each task's site rows and fits."""
-    tasks = checkpoint(_number_tasks(fits.join(examples.sites, SITE), examples.site_count))
-    totals = tasks.agg(F.count(_TASK), F.sum(SITE_ROWS), F.sum(_work())).fillna(0)
-    fit_count, copied_rows, total_work = totals.first()
-    wanted = broadcast_if_small(tasks.select(SITE, _TASK).distinct(), fit_count)
+    """Divide each site's fits into bundles, and give every bundle a copy of the site's rows.
+
+    In a large fleet a site is one bundle, so rows are shuffled once. Where sites are few, or one
+    is costly, its fits spread over many bundles and keep all cores busy.
+    """
+    levels = F.greatest(f"{LEARNER}.rounds", F.lit(10)) * (F.col(f"{LEARNER}.depth") + 2)
+    fits = fits.join(examples.sites, SITE).withColumn(_WORK, levels * F.col(FIT_ROWS) * 1.0)
+    count, total = fits.agg(F.count(_WORK), F.sum(_WORK)).fillna(0).first()
     cores = fits.sparkSession.sparkContext.defaultParallelism
-    waves = min(_MAX_WAVES, 1 + total_work // (cores * _WORK_PER_TASK))
-    partitions = max(waves * cores, copied_rows // _ROWS_PER_PARTITION)
+    budget = min(max(total / cores / _BUNDLES_PER_CORE, _MIN_BUNDLE_WORK), _MAX_BUNDLE_WORK)
+    partitions = min(max(round(total / budget), cores), cores * _MAX_PARTITIONS_PER_CORE)
+
+    bundles = checkpoint(_bundled(fits, budget, examples.site_count))
+    copies = broadcast_if_small(bundles.select(SITE, _BUNDLE).distinct(), count)
     rows, settings = (
-        side.repartitionById(partitions, _TASK).groupBy(_TASK)
-        for side in (examples.rows.join(wanted, SITE), tasks.toDF(*tasks.columns))
+        side.repartitionById(partitions, _BUNDLE).groupBy(_BUNDLE)
+        for side in (examples.rows.join(copies, SITE), bundles.toDF(*bundles.columns))
     )
-    return rows.cogroup(settings).applyInArrow(work, schema)
-
+    return rows.cogroup(settings).applyInArrow(run_bundle, schema)
 
-def _work() -> Column:
-    return F.col(FIT_ROWS) * F.greatest(f"{LEARNER}.rounds", F.lit(_MIN_WORK_PER_ROW))
 
+def _bundled(fits: DataFrame, budget: float, site_count: int) -> DataFrame:
+    """Number the bundles, from the most expensive one down.
 
-def _number_tasks(fits: DataFrame, site_count: int) -> DataFrame:
-    """Give fits that share a task one number, counting from the most expensive task.
-
-    Training is bound by computing, not by bytes, so Spark cannot balance it by itself. Dealing
-    these numbers out in turn does, and starts the longest tasks first. Sites are ranked in
-    separate groups, so that no task has to sort them all.
+    Training is bound by computing, not by bytes, so Spark cannot balance it by itself. Dealing the
+    numbers out to partitions in turn does. Sites are ranked in groups, so no task sorts them all.
     """
-    together = F.least(F.greatest(F.floor(_WORK_PER_TASK / _work()), F.lit(1)), F.lit(FOLDS + 1))
-    cost = _work() * together * (F.col(f"{LEARNER}.depth") + 2)
-    bundle = F.floor((F.col(HELD_OUT) - UNSEEN) / together)
     groups = 1 + site_count // _SITES_PER_RANKING
-    group = F.pmod(F.hash(SITE), F.lit(groups))
-    by_cost = Window.partitionBy(group).orderBy(cost.desc(), SITE, f"{LEARNER}.name", bundle)
-    return fits.withColumn(_TASK, (F.dense_rank().over(by_cost) - 1) * groups + group)
+    in_site = Window.partitionBy("_group", SITE).orderBy(F.desc(_WORK), LEARNER, HELD_OUT)
+    by_cost = Window.partitionBy("_group").orderBy(F.desc("_cost"), SITE, "_part")
+    return (
+        fits.withColumn("_group", F.pmod(F.hash(SITE), F.lit(groups)))
+        .repartition("_group")
+        .withColumn("_part", F.floor((F.sum(_WORK).over(in_site) - F.col(_WORK)) / budget))
+        .withColumn("_cost", F.sum(_WORK).over(Window.partitionBy("_group", SITE, "_part")))
+        .withColumn(_BUNDLE, (F.dense_rank().over(by_cost) - 1) * groups + F.col("_group"))
+        .select(_BUNDLE, SITE, LEARNER, HELD_OUT, HISTORY_ROWS)
+    )
 
 
-def _train(rows: pa.Table, fits: list[dict]) -> list[Regressor]:
+def _trained(rows: pa.Table, fits: pa.Table) -> Iterator[tuple[dict, Regressor]]:
+    """Each fit of a bundle with its model. On short sites, a learner's folds grow together."""
     rows = rows.sort_by(ROW_INDEX)
     x = input_matrix(rows)
     y, fold, index = (rows[name].to_numpy() for name in (TARGET, FOLD, ROW_INDEX))
-    usable = (fold != UNSEEN) & np.isfinite(y)
-    chosen = [
-        usable & (fold != fit[HELD_OUT]) & (index < (fit[HISTORY_ROWS] or np.inf)) for fit in fits
-    ]
-    if not all(mask.any() for mask in chosen):
-        raise ValueError(f"site {fits[0][SITE]!r} has no finite production to learn from")
-    learner = Learner(**fits[0][LEARNER])
-    return fit_regressors([x[mask] for mask in chosen], [y[mask] for mask in chosen], learner)
+    together = max(1, _ROWS_GROWN_TOGETHER // len(rows))
 
+    def fitting_rows(fit: dict) -> tuple[np.ndarray, np.ndarray]:
+        chosen = (fold != UNSEEN) & (fold != fit[HELD_OUT]) & np.isfinite(y)
+        if fit[HISTORY_ROWS] is not None:
+            chosen &= index < fit[HISTORY_ROWS]
+        # A site whose every reading is infinite predicts 0, and does not stop the whole fleet.
+        return (x[chosen], y[chosen]) if chosen.any() else (x[:1], np.zeros(1))
 
-def _keep(rows: pa.Table, fits: pa.Table) -> pa.Table:
-    fits = fits.to_pylist()
-    keys = [(fit[SITE], fit[LEARNER]["name"], fit[HELD_OUT]) for fit in fits]
-    return model_rows(keys, _train(rows, fits))
+    in_order = sorted(fits.to_pylist(), key=lambda fit: fit[LEARNER]["name"])
+    for settings, of_learner in groupby(in_order, lambda fit: fit[LEARNER]):
+        of_learner = list(of_learner)
+        for start in range(0, len(of_learner), together):
+            batch = of_learner[start : start + together]
+            xs, ys = zip(*map(fitting_rows, batch))
+            yield from zip(batch, fit_regressors(xs, ys, Learner(**settings)))
 
 
-def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
-    fold = rows[FOLD].to_numpy()
-    name = fits[LEARNER][0]["name"]
-    needed = [fit for fit in fits.to_pylist() if fit[HELD_OUT] in fold]
-    x, predictions = input_matrix(rows), np.full(len(rows), np.nan)
-    for fit, model in zip(needed, _train(rows, needed) if needed else []):
-        predictions[fold == fit[HELD_OUT]] = model.predict(x[fold == fit[HELD_OUT]])
-    named = rows.drop_columns([INPUTS, _TASK]).append_column(MODEL, pa.repeat(name, len(rows)))
-    return named.append_column(PREDICTION, pa.array(predictions)).filter(~np.isnan(predictions))
-
+def _keep(rows: pa.Table, fits: pa.Table) -> pa.Table:
+    return model_rows(_trained(rows, fits))
 
-def _on_cluster(labelled: DataFrame, fits: DataFrame) -> DataFrame:
-    """Run the fits of long sites a few at a time, and write each group of models when it is done."""
 
-    def train(fit: Row) -> pa.Table:
-        rows = labelled.where((F.col(SITE) == fit[SITE]) & (F.col(FOLD) != fit[HELD_OUT]))
-        if fit[HISTORY_ROWS] is not None:
-            rows = rows.where(F.col(ROW_INDEX) < fit[HISTORY_ROWS])
-        learner = Learner(**fit[LEARNER].asDict())
-        key = fit[SITE], learner.name, fit[HELD_OUT]
-        return model_rows([key], [fit_on_cluster(rows, learner)])
-
-    spark, folder = fits.sparkSession, output_folder(fits.sparkSession)
-    spark.createDataFrame([], MODEL_SCHEMA).write.parquet(folder)
-    pending = checkpoint(fits).toLocalIterator()
-    while group := list(islice(pending, CONCURRENT_JOBS)):
-        models = pa.concat_tables(concurrently(spark, train, group))
-        spark.createDataFrame(models).write.mode("append").parquet(folder)
-    return spark.read.parquet(folder)
+def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
+    x, fold, parts = input_matrix(rows), rows[FOLD].to_numpy(), []
+    identities = rows.drop_columns([INPUTS, _BUNDLE])
+    for fit, model in _trained(rows, fits):
+        held = fold == fit[HELD_OUT]
+        predictions = model.predict(x[held])
+        parts.append(prediction_rows(identities.filter(held), fit[LEARNER]["name"], predictions))
+    return pa.concat_tables(parts).combine_chunks()

@@ -3,39 +3,64 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybeam.models.examples import INPUTS, Examples, input_matrix
 from daybeam.models.regressor import Regressor
 from daybeam.operators.long_sites import row_limit
-from daybeam.schema import FEATURE, FOLD, MODEL, PREDICTION, SITE, SITE_ROWS, TARGET
+from daybeam.schema import (
+    FEATURE,
+    FOLD,
+    HELD_OUT,
+    LEARNER,
+    MODEL,
+    PREDICTION,
+    SITE,
+    SITE_ROWS,
+    TARGET,
+)
 
-HELD_OUT, PARAMETERS, GAINS = "held_out", "parameters", "gains"
+PARAMETERS, GAINS = "parameters", "gains"
 MODEL_SCHEMA = (
     f"{SITE} string, {MODEL} string, {HELD_OUT} int, {PARAMETERS} binary, {GAINS} array<double>"
 )
 
 
-def model_rows(keys: Sequence[tuple[str, str, int]], models: Sequence[Regressor]) -> pa.Table:
-    """Rows of a model table; each key is a site, a learner's name and the held-out fold."""
-    sites, names, held_out = zip(*keys)
-    return pa.table(
-        {
-            SITE: sites,
-            MODEL: names,
-            HELD_OUT: pa.array(held_out, pa.int32()),
-            PARAMETERS: [model.to_bytes() for model in models],
-            GAINS: [model.gains() for model in models],
-        }
+def model_rows(trained: Iterable[tuple[dict, Regressor]]) -> pa.Table:
+    """Rows of a model table, from fits and their models."""
+    return pa.Table.from_pylist(
+        [
+            {
+                SITE: fit[SITE],
+                MODEL: fit[LEARNER]["name"],
+                HELD_OUT: np.int32(fit[HELD_OUT]),
+                PARAMETERS: model.to_bytes(),
+                GAINS: model.gains(),
+            }
+            for fit, model in trained
+        ]
     )
 
 
+def prediction_schema(examples: Examples) -> StructType:
+    """What identifies a row, then a learner's name and its prediction."""
+    return examples.rows.drop(INPUTS).schema.add(MODEL, "string").add(PREDICTION, "double")
+
+
+def prediction_rows(identities: pa.Table, name: str, predictions: np.ndarray) -> pa.Table:
+    """One learner's predictions, in the form of :func:`prediction_schema`."""
+    named = identities.append_column(MODEL, pa.repeat(name, len(identities)))
+    return named.append_column(PREDICTION, pa.array(predictions))
+
+
 def predict(examples: Examples, models: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one column of predictions per named learner; null at sites that lack its model.
 
@@ -46,9 +71,8 @@ def predict(examples: Examples, models: DataFrame, names: Sequence[str]) -> Data
     def add_columns(rows: pa.Table, site_models: pa.Table) -> pa.Table:
         predictions = _predictions(rows, site_models)
         for name in names:
-            known = name in predictions
-            values = pa.array(predictions[name]) if known else pa.nulls(len(rows), pa.float64())
-            rows = rows.append_column(name, values)
+            values = predictions.get(name, [None] * len(rows))
+            rows = rows.append_column(name, pa.array(values, pa.float64()))
         return rows
 
     added = {name: F.lit(None).cast("double") for name in names}
@@ -58,88 +82,87 @@ def predict(examples: Examples, models: DataFrame, names: Sequence[str]) -> Data
 def predict_each(examples: Examples, models: DataFrame) -> DataFrame:
     """Like :func:`predict`, but with one row per row and learner of its site."""
 
-    def add_rows(rows: pa.Table, site_models: pa.Table) -> pa.Table:
-        predictions = _predictions(rows, site_models)
-        copies = rows.drop_columns(INPUTS).take(np.tile(np.arange(len(rows)), len(predictions)))
-        names = pa.array([name for name in predictions for _ in range(len(rows))], pa.string())
-        values = pa.array(np.concatenate([np.empty(0), *predictions.values()]))
-        return copies.append_column(MODEL, names).append_column(PREDICTION, values)
+    def add_rows(rows: pa.Table, site_models: pa.Table) -> pa.Table | None:
+        identities, predictions = rows.drop_columns(INPUTS), _predictions(rows, site_models)
+        parts = [prediction_rows(identities, *named) for named in predictions.items()]
+        return pa.concat_tables(parts) if parts else None
 
-    schema = examples.rows.drop(INPUTS).schema.add(MODEL, "string").add(PREDICTION, "double")
-    return _with_models(examples, models, add_rows, schema)
+    return _with_models(examples, models, add_rows, prediction_schema(examples))
 
 
 def errors_by_round(examples: Examples, models: DataFrame) -> DataFrame:
-    """With one model per site: its squared error after each tree, on and off its held-out fold."""
+    """With one model per site: its squared error after each tree, off and on its held-out fold."""
 
-    def error_sums(rows: pa.Table, site_models: pa.Table) -> pa.Table:
-        sums, counts = np.empty((0, 2)), np.zeros(2)
-        for fit in site_models.to_pylist() if len(rows) else []:
+    def error_sums(rows: pa.Table, site_models: pa.Table) -> pa.Table | None:
+        sums, measured = [], rows[TARGET].to_numpy()
+        for fit in site_models.to_pylist():
             held = rows[FOLD].to_numpy() == fit[HELD_OUT]
             stages = Regressor.from_bytes(fit[PARAMETERS]).staged(input_matrix(rows))
-            squares = ((chunk - rows[TARGET].to_numpy()) ** 2 for chunk in stages)
-            sums = np.array([(s[~held].sum(), s[held].sum()) for chunk in squares for s in chunk])
-            counts = np.array([(~held).sum(), held.sum()], float)
-        trees = np.arange(len(sums), dtype=np.int32)
-        columns = [rows[SITE].take(trees * 0), trees, *sums.T, *np.tile(counts, (len(sums), 1)).T]
-        return pa.table(columns, [SITE, "boosting_round", "train", "holdout", "n_train", "n_holdout"])
-
-    schema = (
-        f"{SITE} string, boosting_round int, "
-        "train double, holdout double, n_train double, n_holdout double"
-    )
-    sums = _with_models(examples, models, error_sums, schema).groupBy(SITE, "boosting_round")
-    return sums.agg(
-        F.try_divide(F.sum("train"), F.sum("n_train")).alias("train_mse"),
-        F.try_divide(F.sum("holdout"), F.sum("n_holdout")).alias("holdout_mse"),
+            for trees, predictions in enumerate(chain.from_iterable(stages)):
+                for side in (False, True):
+                    squares = (predictions - measured)[held == side] ** 2
+                    sums.append((fit[SITE], trees, side, len(squares), squares.sum()))
+        return pa.table(list(zip(*sums)), schema.names) if sums else None
+
+    schema = StructType.fromDDL(f"{SITE} string, trees long, held boolean, n long, total double")
+    sums = _with_models(examples, models, error_sums, schema)
+    mean = "try_divide(sum(total) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
+    return sums.groupBy(SITE, F.col("trees").cast("int").alias("boosting_round")).agg(
+        F.expr(mean.format("NOT held")).alias("train_mse"),
+        F.expr(mean.format("held")).alias("holdout_mse"),
     )
 
 
 def importances(models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """With one model per site: each input's share of the loss reduction, all 0 without splits."""
     total = F.aggregate(GAINS, F.lit(0.0), lambda so_far, gain: so_far + gain)
-    gains = models.select(SITE, total.alias("total"), F.posexplode(GAINS))
+    gains = models.select(SITE, total.alias("total"), F.posexplode(GAINS).alias("input", "gain"))
     return gains.select(
         SITE,
-        F.lit(list(inputs))[F.col("pos")].alias(FEATURE),
-        F.coalesce(F.try_divide("col", "total"), F.lit(0.0)).alias("importance"),
+        F.lit(list(inputs))[F.col("input")].alias(FEATURE),
+        F.coalesce(F.try_divide("gain", "total"), F.lit(0.0)).alias("importance"),
     )
 
 
 def _predictions(rows: pa.Table, site_models: pa.Table) -> dict[str, np.ndarray]:
-    if not len(rows):
-        return {}
     fits = defaultdict(dict)
     for fit in site_models.sort_by(HELD_OUT).to_pylist():
         fits[fit[MODEL]][fit[HELD_OUT]] = Regressor.from_bytes(fit[PARAMETERS])
     x, folds = input_matrix(rows), rows[FOLD].to_numpy()
-    predictions = {name: np.empty(len(rows)) for name in fits}
+    predictions = {name: np.zeros(len(rows)) for name in fits}
     for fold in np.unique(folds):
         members = folds == fold
         for name, by_fold in fits.items():
             chosen = [by_fold[fold]] if fold in by_fold else by_fold.values()
-            predictions[name][members] = sum(fit.predict(x[members]) for fit in chosen) / len(chosen)
+            for model in chosen:
+                predictions[name][members] += model.predict(x[members]) / len(chosen)
     return predictions
 
 
 def _with_models(
     examples: Examples,
     models: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    score: Callable[[pa.Table, pa.Table], pa.Table | None],
+    schema: StructType,
 ) -> DataFrame:
-    """Run ``work`` on each site's rows and models. Nothing is broadcast.
+    """Run ``score`` on the rows and the models of each site that has rows. Nothing is broadcast.
 
     A long site's rows are spread over shards, and each shard gets a copy of the models.
     """
     rows, models = examples.rows, models.select(SITE, MODEL, HELD_OUT, PARAMETERS)
-    columns, keys = rows.columns, [SITE]
+    columns, keys, nothing = rows.columns, [SITE], to_arrow_schema(schema).empty_table()
     if examples.long_sites.sites is not None:
         count = F.ceil(F.col(SITE_ROWS) / row_limit(rows.sparkSession))
         shards = examples.sites.select(SITE, count.alias("_shards"))
-        shard = F.pmod(F.xxhash64(*rows.drop(INPUTS).columns), F.col("_shards"))
-        rows = rows.join(shards, SITE).withColumn("_shard", shard)
+        own_shard = F.pmod(F.xxhash64(*rows.drop(INPUTS).columns), F.col("_shards"))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        models, keys = models.join(shards, SITE).withColumn("_shard", every_shard), [SITE, "_shard"]
+        rows = rows.join(shards, SITE).withColumn("_shard", own_shard)
+        models = models.join(shards, SITE).withColumn("_shard", every_shard)
+        keys.append("_shard")
+
+    def score_group(site_rows: pa.Table, site_models: pa.Table) -> pa.Table:
+        result = score(site_rows.select(columns), site_models) if len(site_rows) else None
+        return nothing if result is None else result
+
     groups = rows.groupBy(*keys).cogroup(models.toDF(*models.columns).groupBy(*keys))
-    return groups.applyInArrow(lambda left, right: work(left.select(columns), right), schema)
+    return groups.applyInArrow(score_group, schema)

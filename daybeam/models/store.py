@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybeam.models.ensembles import fit_bagged, predict_bagged
 from daybeam.models.examples import Examples
-from daybeam.models.fitting import fit_models, list_fits, trainable_sites
+from daybeam.models.fitting import fit_models, list_fits
 from daybeam.models.scoring import predict
 from daybeam.models.settings import Learner
 from daybeam.operators.cleaning import CleaningRules
@@ -25,6 +25,8 @@ from daybeam.sources.tables import InputError, append
 log = logging.getLogger(__name__)
 
 _DESIGN = "design"
+# Each wave reads the examples once, so their number must not grow with the fleet.
+_MAX_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -120,12 +122,12 @@ class ModelStore:
             tables.append(stored.table)
             pending = pending.join(stored.table.select(SITE), SITE, "anti")
         else:
-            self.designs.replace(spark.range(0, 1, 1, 1).select(F.lit(design.to_json()).alias(_DESIGN)))
+            self.designs.replace(spark.sql(f"SELECT ? AS {_DESIGN}", [design.to_json()]))
         sites_per_wave = sites_per_wave or max(256, 8 * spark.sparkContext.defaultParallelism)
-        waves = max(1, math.ceil(examples.site_count / sites_per_wave))
+        waves = min(max(1, math.ceil(examples.site_count / sites_per_wave)), _MAX_WAVES)
         for wave in range(waves):
             part = examples.of_sites(pending.where(F.pmod(F.xxhash64(SITE), F.lit(waves)) == wave))
-            if tables and trainable_sites(part).isEmpty():
+            if tables and part.trainable_sites().isEmpty():
                 continue
             tables.append(design.fit(part))
             self.table.append(tables[-1])

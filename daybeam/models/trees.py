@@ -13,9 +13,9 @@ import numpy as np
 
 from daybeam.models.settings import Learner
 
-# An input's bins are spread evenly over a scale of ranks. Each tree cuts that scale into 16 slots at
-# a random offset and splits only between slots. The ensemble so reaches every border, while the cost
-# of a tree does not depend on the number of bins.
+# An input's bins are spread evenly over a scale of ranks. Each tree cuts that scale into 16 slots
+# at a random offset and splits only between slots. The ensemble so reaches every border, while the
+# cost of a tree does not depend on the number of bins.
 _SLOTS = 16
 _SLOT_WIDTH = 256
 _RANKS = (_SLOTS - 1) * _SLOT_WIDTH

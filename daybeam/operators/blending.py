@@ -39,7 +39,9 @@ def apply_blend(
     return joined.withColumn(column, blended(forecasts)).drop(INTERCEPT, WEIGHTS)
 
 
-def least_squares(rows: DataFrame, forecasts: Sequence[str], weight: str | None = None) -> DataFrame:
+def least_squares(
+    rows: DataFrame, forecasts: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Each site's unpenalised blend and its ``mse``; among equal fits, the smallest weights.
 
     Rows are reduced to one covariance matrix per site before the shuffle, and only these small
@@ -156,10 +158,11 @@ def best_weighted_mean(rows: DataFrame, forecasts: Sequence[str], votes: int = 3
 
     All ways to give ``votes`` equal shares to the forecasts are measured in one aggregate.
     """
-    choices = itertools.combinations_with_replacement(range(len(forecasts)), votes)
+    positions = range(len(forecasts))
+    choices = itertools.combinations_with_replacement(positions, votes)
     mixes = sorted(choices, key=lambda mix: len(set(mix)))
     members = _constant_arrays(mixes)
-    weights = _constant_arrays([mix.count(i) / votes for i in range(len(forecasts))] for mix in mixes)
+    weights = _constant_arrays([mix.count(i) / votes for i in positions] for mix in mixes)
     candidates = rows.withColumn("values", array_of("{0}", forecasts)).select(
         "*", F.posexplode(members).alias("mix", "members")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -128,9 +128,8 @@ MEAN = Recipe()
 STATS = Recipe("stats")
 INSTANT = Recipe("instant", rolling=(), cleaning=None)
 SLOTS = Recipe("slots", rolling=(), cleaning=None)
-_ENGINEERED = {"time_features": "cyclic_hours", "interactions": tuple(INTERACTIONS), "drop": UNINFORMATIVE}
-FEATURED = Recipe(**_ENGINEERED)
-FEATURED_STATS = Recipe("stats", **_ENGINEERED)
+FEATURED = Recipe(time_features="cyclic_hours", interactions=(*INTERACTIONS,), drop=UNINFORMATIVE)
+FEATURED_STATS = replace(FEATURED, resampling="stats")
 CALENDAR = Recipe(
     time_features="calendar",
     interactions=("sun_rad_1", "sun_rad_2", "sun_wind_2", "temp_sun", "rad_day_1", "mult_coulds"),

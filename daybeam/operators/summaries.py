@@ -41,7 +41,7 @@ def collect_each(
 
 
 def _named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = F.split(F.lit("\n".join(columns)), "\n")
+    names = F.lit(list(columns))
     return rows.withColumn(INDEX, names[F.col(INDEX)]).withColumnRenamed(INDEX, FEATURE)
 
 

@@ -91,11 +91,13 @@ def blend_least_absolute(
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_pairs(*read_tables(spark, data_dir, FORECASTS, TARGETS).values())
+    tables = read_tables(spark, data_dir, FORECASTS, TARGETS)
+    return forecast_pairs(tables[FORECASTS], tables[TARGETS])
 
 
 def _side_by_side(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
-    return forecasts_side_by_side(*read_tables(spark, data_dir, FORECASTS, TARGETS).values(), models)
+    tables = read_tables(spark, data_dir, FORECASTS, TARGETS)
+    return forecasts_side_by_side(tables[FORECASTS], tables[TARGETS], models)
 
 
 def _with_named_weights(blends: DataFrame, models: Sequence[str], measure: str) -> DataFrame:

@@ -15,13 +15,17 @@ from daybeam.sources.tables import InputError, table_path
 KEYS_FILE, TEMPLATE_FILE = "test.csv", "sample_submission.csv"
 
 
-def ingest_weather(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_weather(
+    spark: SparkSession, delivery_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store all sites' weather as the table ``<output_dir>/weather``. A rerun replaces it."""
     rows = site_folders.read_weather_folders(spark, delivery_dir)
     return _store(rows, f"{output_folder(spark, output_dir)}/weather")
 
 
-def ingest_targets(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_targets(
+    spark: SparkSession, delivery_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one label per site and time as ``<output_dir>/targets``. A rerun replaces it."""
     rows = site_folders.read_target_folders(spark, delivery_dir)
     return _store(rows, f"{output_folder(spark, output_dir)}/targets")

@@ -49,8 +49,8 @@ def random_submission(
     """Fill a delivery's template with uniform random predictions, to try out the hand-in route."""
     keys = read_keys_csv(spark, f"{delivery_dir}/{KEYS_FILE}")
     template = read_template_csv(spark, f"{delivery_dir}/{TEMPLATE_FILE}")
-    draws = keys.select(ID, uniform(seed, ID).alias(PREDICTION))
-    return write_submission(fill_template(template, draws), output_folder(spark, output_dir), run_name)
+    draws = fill_template(template, keys.select(ID, uniform(seed, ID).alias(PREDICTION)))
+    return write_submission(draws, output_folder(spark, output_dir), run_name)
 
 
 def _answers(tables: Tables, model: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.features import clipped
 from daybeam.models import presets
-from daybeam.models.examples import INPUTS, Examples
-from daybeam.models.fitting import LEARNER, fit_models, held_out_predictions, list_fits
-from daybeam.models.scoring import GAINS, errors_by_round, importances, predict_each
+from daybeam.models.elimination import eliminate_inputs
+from daybeam.models.examples import Examples
+from daybeam.models.fitting import fit_models, held_out_predictions, list_fits
+from daybeam.models.scoring import errors_by_round, importances, predict_each
 from daybeam.models.search import Search, cross_validate, run_search
 from daybeam.models.settings import Learner
 from daybeam.operators import datasets
@@ -24,7 +24,7 @@ from daybeam.operators.resample import EXTREME_FEATURES
 from daybeam.operators.summaries import site_medians
 from daybeam.plans.runs import Run, folded_rows, training_examples
 from daybeam.runtime import checkpoint
-from daybeam.schema import FEATURE, FOLD, MODEL, PREDICTION, SITE, TARGET, TRAINING_TABLES
+from daybeam.schema import FEATURE, FOLD, LEARNER, MODEL, PREDICTION, SITE, TARGET, TRAINING_TABLES
 from daybeam.sources.tables import append, read_tables
 
 
@@ -71,7 +71,8 @@ def automatic_model_selection(
     """Rank ten model families at every site by their cross-validated mean absolute error."""
     examples = training_examples(spark, data_dir)
     candidates = list_fits(examples, families)
-    kinds = candidates.selectExpr(SITE, f"{LEARNER}.name AS {MODEL}", f"{LEARNER}.kind", f"{LEARNER}.loss")
+    settings = candidates.select(SITE, f"{LEARNER}.*")
+    kinds = settings.selectExpr(SITE, f"name AS {MODEL}", "kind", "loss")
     scores = kinds.join(cross_validate(examples, candidates), [SITE, MODEL])
     ranked = scores.withColumn("model_rank", rank_within_site("cv_mae", MODEL))
     return ranked.withColumn("is_best", F.col("model_rank") == 1)
@@ -99,31 +100,10 @@ def feature_importance(
 def feature_elimination(
     spark: SparkSession, data_dir: str, learner: Learner = presets.SQUARED
 ) -> DataFrame:
-    """Derive each site's drop list: remove the inputs no split uses and refit, until none is idle.
-
-    Each pass refits only the sites that dropped something in the pass before.
-    """
-    examples = active = training_examples(spark, data_dir)
-    passes = []
-    in_use = examples.sites.select(SITE, F.lit([True] * len(examples.inputs)).alias("in_use"))
-    for number in itertools.count(1):
-        models = fit_models(active, list_fits(active, learner, [LAST_FOLD])).join(in_use, SITE)
-        used = F.transform(GAINS, lambda gain: gain > 0)
-        passes.append(checkpoint(models.withColumns({"pass": F.lit(number), "used": used})))
-        in_use = passes[-1].where("used != in_use").selectExpr(SITE, "used AS in_use")
-        if in_use.isEmpty():
-            break
-        blanked = F.zip_with(INPUTS, "in_use", lambda value, keep: F.when(keep, value))
-        rows = examples.rows.join(in_use, SITE).withColumn(INPUTS, blanked)
-        active = replace(examples, rows=rows, sites=examples.sites.join(in_use, SITE, "semi"))
-
-    history = append(passes)
-    final = history.where("used = in_use")
-    idle = history.select(SITE, "pass", F.posexplode("used")).where("NOT col")
-    dropped = idle.groupBy(SITE, F.lit(list(examples.inputs))[F.col("pos")].alias(FEATURE)).agg(
-        F.min("pass").alias("dropped_in_round")
-    )
-    holdout = examples.with_rows(examples.rows.where(F.col(FOLD) == LAST_FOLD))
+    """Derive each site's drop list: remove the inputs no split uses, until none is idle."""
+    examples = training_examples(spark, data_dir)
+    final, dropped = eliminate_inputs(examples, learner, LAST_FOLD)
+    holdout = examples.of_fold(LAST_FOLD)
     errors = predict_each(holdout, final).groupBy(SITE).agg(mae().alias("holdout_mae"))
     report = importances(final, examples.inputs).join(dropped, [SITE, FEATURE], "left")
     importance = F.nullif("importance", F.lit(0.0)).alias("importance")

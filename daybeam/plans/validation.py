@@ -16,26 +16,30 @@ from daybeam.functions.features import clipped
 from daybeam.models import presets
 from daybeam.models.ensembles import stack
 from daybeam.models.examples import Examples
-from daybeam.models.fitting import (
-    EVERY_FOLD,
-    HISTORY_ROWS,
-    LEARNER,
-    held_out_predictions,
-    list_fits,
-    side_by_side,
-)
-from daybeam.models.scoring import HELD_OUT
+from daybeam.models.fitting import held_out_predictions, list_fits, side_by_side
 from daybeam.models.settings import Learner
 from daybeam.operators import datasets
 from daybeam.operators.blending import INTERCEPT, WEIGHTS, least_squares
 from daybeam.operators.datasets import ROW_KEY, input_columns
 from daybeam.operators.errors import mae, mse
-from daybeam.operators.folds import FOLDS, LAST_FOLD, set_last_fold_aside
+from daybeam.operators.folds import EVERY_FOLD, FOLDS, LAST_FOLD, set_last_fold_aside
 from daybeam.operators.summaries import site_medians
 from daybeam.plans.datasets import standardised
 from daybeam.plans.runs import folded_rows, training_examples
 from daybeam.runtime import checkpoint
-from daybeam.schema import FLAG, FOLD, MODEL, PREDICTION, SITE, SITE_ROWS, TARGET, TIME
+from daybeam.schema import (
+    FLAG,
+    FOLD,
+    HELD_OUT,
+    HISTORY_ROWS,
+    LEARNER,
+    MODEL,
+    PREDICTION,
+    SITE,
+    SITE_ROWS,
+    TARGET,
+    TIME,
+)
 
 # Below this, a site has no room for folds within folds, or for a history before its second fold.
 _MIN_NESTED_ROWS = 2 * FOLDS
@@ -116,7 +120,8 @@ def cross_validation_scores(
     )
     offset = train_total / train_rows - F.col("total") / F.col("test_rows")
     baseline = (F.col("variance") + offset * offset).alias("baseline_mse")
-    return folds.select(SITE, FOLD, train_rows.alias("train_rows"), "test_rows", baseline, "mse", "mae")
+    sizes = train_rows.alias("train_rows"), "test_rows"
+    return folds.select(SITE, FOLD, *sizes, baseline, "mse", "mae")
 
 
 def walk_forward_backtest(
@@ -136,7 +141,7 @@ def walk_forward_backtest(
         .agg(F.count(TARGET).alias(HISTORY_ROWS))
         .join(site_medians(histories, TARGET, examples.long_sites, by=[FOLD]), [SITE, FOLD])
     )
-    fits = steps.select(SITE, learner.column().alias(LEARNER), F.col(FOLD).alias(HELD_OUT), HISTORY_ROWS)
+    fits = steps.withColumns({LEARNER: learner.column(), HELD_OUT: F.col(FOLD)})
     predictions = held_out_predictions(examples, fits).join(steps, [SITE, FOLD])
     baseline = F.col("median").alias("baseline")
     return predictions.select(*ROW_KEY, TARGET, FOLD, HISTORY_ROWS, baseline, clipped())

@@ -40,7 +40,8 @@ train AS (
            min(value) AS lowest, max(value) AS highest
     FROM hourly WHERE source <> 'test' GROUP BY 1, 2)
 SELECT location, feature, n AS train_count, count(value) AS test_count, mean AS train_mean,
-       avg(value) AS test_mean, if(deviation < 1e-9, NULL, (avg(value) - mean) / deviation) AS shift,
+       avg(value) AS test_mean,
+       if(deviation < 1e-9, NULL, (avg(value) - mean) / deviation) AS shift,
        avg((value < lowest OR value > highest)::INT) AS outside_share
 FROM hourly JOIN train USING (location, feature) WHERE source = 'test'
 GROUP BY location, feature, n, mean, deviation"""

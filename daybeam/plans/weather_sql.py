@@ -46,10 +46,12 @@ SELECT location, 'estimated', 1, date_forecast, date_calc, {_WITHOUT_NAN} FROM w
 UNION ALL
 SELECT location, 'test', 1, date_forecast, date_calc, {_WITHOUT_NAN} FROM weather_test"""
 
-OBSERVED_WEATHER = f"SELECT location, time, {FEATURES} FROM ({ALL_WEATHER}) WHERE source = 'observed'"
+OBSERVED_WEATHER = f"""
+SELECT location, time, {FEATURES} FROM ({ALL_WEATHER}) WHERE source = 'observed'"""
 
 HOURLY_SUMMARY = f"""
-SELECT location, source, date_trunc('hour', time) AS time, count(*) AS row_count, {MEANS}, {EXTREMES}
+SELECT location, source, date_trunc('hour', time) AS time, count(*) AS row_count,
+       {MEANS}, {EXTREMES}
 FROM ({ALL_WEATHER}) GROUP BY 1, 2, 3"""
 
 HOURLY_MEAN = f"SELECT location, source, time, row_count, {FEATURES} FROM ({HOURLY_SUMMARY})"

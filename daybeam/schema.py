@@ -16,6 +16,9 @@ FEATURE = "feature"
 FOLD = "fold"
 ROW_INDEX = "row_index"
 SITE_ROWS = "site_rows"
+LEARNER = "learner"
+HELD_OUT = "held_out"
+HISTORY_ROWS = "history_rows"
 
 # A standard deviation below this is rounding noise around a constant.
 CONSTANT_BELOW = 1e-9

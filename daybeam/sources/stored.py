@@ -50,6 +50,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._markers: list[str] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -83,6 +84,7 @@ class StoredTable:
         first = number if replaces_from is None else replaces_from
         marker = f"{number:010d}.{first}.{level}.{folder}.{quote(batch, safe='')}"
         files.create_marker(self.spark, f"{self.path}/commits/{marker}")
+        self._markers.append(marker)
         return self._folder(folder)
 
     def _write(self, rows: DataFrame, folder: str, number: int) -> None:
@@ -95,10 +97,13 @@ class StoredTable:
         return f"{self.path}/data/{name}"
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
+        # Markers are only ever added, so an unchanged count means unchanged markers.
+        markers = f"{self.path}/commits"
+        if files.count_names(self.spark, markers) != len(self._markers):
+            self._markers = files.list_names(self.spark, markers)
         return [
             _Commit(*map(int, numbers), folder, unquote(batch))
-            for *numbers, folder, batch in (name.split(".", 4) for name in names)
+            for *numbers, folder, batch in (name.split(".", 4) for name in self._markers)
         ]
 
     def _live(self) -> list[_Commit]:
@@ -145,7 +150,7 @@ class KeyedTable(StoredTable):
         merge_every: int = 16,
     ):
         super().__init__(spark, path)
-        self.keys, self.time, self.merge_every = list(keys), time, merge_every
+        self.keys, self.time, self.merge_every = list(keys), time, max(merge_every, 2)
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows within a scope."""
@@ -157,11 +162,7 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
         written = self._commit(rows, batch)
-        while len(recent := self._live()[-self.merge_every :]) == self.merge_every > 1:
-            if recent[0].level != recent[-1].level:
-                break
-            merged = self._combine(self._scan([self._folder(commit.folder) for commit in recent]))
-            self._commit(merged, replaces_from=recent[0].replaces_from, level=recent[0].level + 1)
+        self._merge_recent_writes()
         return self._scan([written]).drop(DAY, _COMMIT, _DELETED)
 
     def rewrite(self, scope: Scope, rows: DataFrame, batch: str = "") -> None:
@@ -176,6 +177,14 @@ class KeyedTable(StoredTable):
             rows = pick(marked, [*rows.columns, _DELETED])
         self.upsert(rows, batch)
 
+    def _merge_recent_writes(self) -> None:
+        recent = self._live()[-self.merge_every :]
+        oldest = recent[0]
+        if len(recent) == self.merge_every and oldest.level == recent[-1].level:
+            merged = self._combine(self._scan([self._folder(commit.folder) for commit in recent]))
+            self._commit(merged, replaces_from=oldest.replaces_from, level=oldest.level + 1)
+            self._merge_recent_writes()
+
     def _combine(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT))
         ranked = versions.withColumn("_age", F.row_number().over(newest_first))

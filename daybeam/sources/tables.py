@@ -39,7 +39,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def open_parquet(spark: SparkSession, pattern: str, merge_schemas: bool = False) -> DataFrame | None:
+def open_parquet(
+    spark: SparkSession, pattern: str, merge_schemas: bool = False
+) -> DataFrame | None:
     """The Parquet data that a path pattern matches; ``None`` if there is none."""
     try:
         return spark.read.parquet(pattern, mergeSchema=merge_schemas)

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeam.schema import TABLE_SCHEMAS
-from daybeam.sources.files import escape_glob, exists
-from daybeam.sources.tables import InputError, normalise, table_path
+from daybeam.sources.files import count_names, escape_glob, exists
+from daybeam.sources.tables import InputError, normalise, open_parquet, schema_problems, table_path
 
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,8 +35,12 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """A table's Parquet files as a stream with its declared schema."""
-        if not exists(spark, table_path(data_dir, table)):
-            raise InputError(f"{table}: no data at {table_path(data_dir, table)}")
+        path = table_path(data_dir, table)
+        if not exists(spark, path):
+            raise InputError(f"{table}: no data at {path}")
+        so_far = open_parquet(spark, escape_glob(path))
+        if so_far and (problems := schema_problems(so_far.schema, TABLE_SCHEMAS[table])):
+            raise InputError(f"{table}: {'; '.join(problems)}")
         # As a pattern, the path may name a single file as well as a folder that files arrive in.
         pattern = table_path(escape_glob(data_dir), f"{{{table}}}")
         reader = spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -50,15 +54,19 @@ class Feed:
         Spark recomputes the unfinished micro-batch from the state before it, so ``store`` gets the
         same rows again and only has to be idempotent.
         """
+        spark = stream.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{folder}/progress")
-        with _state_on_disk(stream.sparkSession):
+        with _state_on_disk(spark):
             query = writer.foreachBatch(lambda changed, _: store(changed)).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not count_names(spark, f"{folder}/progress/commits"):
+            # No file has come yet. An empty batch still creates the tables for their readers.
+            store(spark.createDataFrame([], stream.schema))
 
 
 WHAT_HAS_ARRIVED = Feed()

@@ -13,15 +13,18 @@ from daybeam.schema import SITE, TIME
 from daybeam.sources.stored import DAY, Scope
 
 LOOK_BACK_DAYS = 7
-_MAX_LISTED_SITES = 1000
+_MAX_LISTED_SITES, _MAX_LISTED_DAYS = 1000, 100
 _CHANGE = "_first_change"
 
 
 def same_days(changed: DataFrame) -> Scope:
     """The site-days in which something changed."""
     days = checkpoint(changed.select(SITE, F.col(TIME).cast("date").alias(DAY)).distinct())
-    first, last = days.agg(F.min(DAY), F.max(DAY)).first()
-    return lambda rows: rows.where(F.col(DAY).between(first, last)).join(days, [SITE, DAY], "semi")
+    dates, count = days.agg(F.collect_set(DAY), F.count(DAY)).first()
+    is_few, day = len(dates) <= _MAX_LISTED_DAYS, F.col(DAY)
+    coarse = day.isin(dates) if is_few else day.between(min(dates), max(dates))
+    days = broadcast_if_small(days, count)
+    return lambda rows: rows.where(coarse).join(days, [SITE, DAY], "semi")
 
 
 def rework(
@@ -78,4 +81,5 @@ def _settled_sites(
     stops = (values >= needed) | (F.count_if(is_new & F.col("col")) == 0)
     has_context = F.count_if(in_context) >= window_rows - 1
     verdicts = known.groupBy(SITE, "pos").agg((stops & has_context).alias("holds"))
-    return verdicts.groupBy(SITE).agg(F.bool_and("holds").alias("all")).where(F.col("all")).drop("all")
+    by_site = verdicts.groupBy(SITE).agg(F.bool_and("holds").alias("holds"))
+    return by_site.where("holds").select(SITE)

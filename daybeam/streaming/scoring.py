@@ -51,10 +51,7 @@ class LiveScorer:
 
     def follow(self, weather: DataFrame, feed: Feed = WHAT_HAS_ARRIVED) -> DataFrame:
         """Run a stream of raw forecast weather, and return the predictions at its end."""
-        resampled = self.recipe.resample(weather, counted=True)
-        feed.run(resampled, self.update, self.folder)
-        if not self.predictions.exists():
-            self.update(self.keys.sparkSession.createDataFrame([], resampled.schema))
+        feed.run(self.recipe.resample(weather, counted=True), self.update, self.folder)
         return self.predictions.read().drop(INPUTS).withColumnRenamed(ROW_COUNT, "weather_rows")
 
     def update(self, resampled: DataFrame) -> None:

@@ -25,7 +25,8 @@ def stream_training_rows(
     """Match streaming weather with streaming meter readings, giving labelled hourly rows."""
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/training_rows", ROW_KEY)
     events = _hourly_events({name: feed.read(spark, data_dir, name) for name in TRAINING_TABLES})
-    hours = events.groupBy(*ROW_KEY).agg(*each("avg({0})", _VALUES), *each("count({0})", ["weather_rows"]))
+    weather_rows = F.count("weather_rows").alias("weather_rows")
+    hours = events.groupBy(*ROW_KEY).agg(*each("avg({0})", _VALUES), weather_rows)
     feed.run(hours.where(_MATCHED).drop("weather_rows"), table.upsert, table.path)
     return table.read()
 

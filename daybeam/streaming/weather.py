@@ -20,7 +20,8 @@ def stream_hourly_weather(
     """Keep hourly means, minima and maxima of observed weather current as readings stream in."""
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/hourly_weather", [SITE, TIME])
     readings = feed.read(spark, data_dir, OBSERVED)
-    feed.run(hourly_means(readings, extremes=EXTREME_FEATURES, counted=True), table.upsert, table.path)
+    hours = hourly_means(readings, extremes=EXTREME_FEATURES, counted=True)
+    feed.run(hours, table.upsert, table.path)
     return table.read()
 
 

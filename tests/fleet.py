@@ -1,4 +1,4 @@
-"""A small fleet of sites, made up for the tests, with every kind of odd row that jobs must survive."""
+"""A small fleet of sites, made up for the tests, with odd rows of every kind."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def awkward_fleet(seed: int = 7) -> dict[str, pd.DataFrame]:
     odd_keys += [(site, noon) for site in (None, "A ", "unknown")]
     keys = pd.concat([tables[schema.KEYS], pd.DataFrame(odd_keys, columns=["location", "time"])])
     ids = 2**33 + random.permutation(len(keys))
-    tables[schema.KEYS] = keys.assign(id=ids, prediction=0.0)[["id", "time", "prediction", "location"]]
+    tables[schema.KEYS] = keys.assign(id=ids, prediction=0.0)
     tables[schema.TEMPLATE] = pd.DataFrame({"id": [*ids[3:], 1, 2], "prediction": 0})
     for name in (*schema.WEATHER_SOURCES, schema.TARGETS, schema.FORECASTS):
         tables[name] = tables[name][schema.TABLE_SCHEMAS[name].names]

@@ -48,7 +48,7 @@ def smallest_least_squares(x, y) -> np.ndarray:
 
 
 def lowest_absolute_error(x, y) -> float:
-    """Some best fit passes through as many rows as it has terms, so trying all of those finds it."""
+    """Some best fit passes through as many rows as it has terms, so this tries all such fits."""
     design = np.column_stack([np.ones(len(y)), x - x.mean(axis=0)])
     chosen = np.array(list(itertools.combinations(range(len(y)), np.linalg.matrix_rank(design))))
     fits = np.linalg.pinv(design[chosen], 1e-12) @ y[chosen][..., None]
@@ -84,7 +84,7 @@ def test_best_weighted_mean_finds_a_single_member_or_a_mix(spark):
     rows = [("single", y + 9, y, y + 1, y) for y in (1.0, 5.0)]
     rows += [("mix", y + 2, y - 1, y + 50, y) for y in (1.0, 5.0)]
     frame = spark.createDataFrame(rows, ["location", *NAMES, "pv_measurement"])
-    weights = {row.location: row.weights for row in blending.best_weighted_mean(frame, NAMES).collect()}
+    weights = dict(blending.best_weighted_mean(frame, NAMES).drop("intercept").collect())
     assert weights == {"single": [0, 1, 0], "mix": pytest.approx([1 / 3, 2 / 3, 0])}
 
 
@@ -98,6 +98,7 @@ def test_blend_jobs_use_the_times_that_all_three_models_cover(spark, fleet_dir):
         assert blend.time_count == len(y)
         np.testing.assert_allclose(blend[4:7], smallest_least_squares(x, y), atol=1e-6)
     for blend, x, y in each_site(rows, accuracy.blend_least_absolute(spark, fleet_dir)):
-        assert blend.mae == pytest.approx(np.abs(blend.intercept + x @ blend[4:7] - y).mean(), abs=1e-6)
+        recomputed = np.abs(blend.intercept + x @ blend[4:7] - y).mean()
+        assert blend.mae == pytest.approx(recomputed, abs=1e-6)
         squared_errors = (x - x.mean(axis=0)) @ smallest_least_squares(x, y) + y.mean() - y
         assert blend.mae <= np.abs(squared_errors).mean() + 1e-6

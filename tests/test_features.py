@@ -25,7 +25,8 @@ from tests.compare import as_pandas, assert_same_rows, run_sql
 def quarter_hours(spark):
     times = [(1, 0), (1, 15), (1, 15), (1, 30), (1, 45), (2, 0), (2, 15), (2, 30)]
     rows = [("A", datetime(2025, 1, 1, *time), n, "text") for n, time in enumerate(times)]
-    return spark.createDataFrame(rows, "location string, time timestamp_ntz, `a.b:W` int, note string")
+    columns = "location string, time timestamp_ntz, `a.b:W` int, note string"
+    return spark.createDataFrame(rows, columns)
 
 
 def test_hourly_means_take_any_numeric_column_and_leave_out_text(quarter_hours):

@@ -10,14 +10,14 @@ import pytest
 from daybeam.models import presets
 from daybeam.models.ensembles import stack
 from daybeam.models.examples import Examples
-from daybeam.models.fitting import EVERY_FOLD, fit_models, held_out_predictions, list_fits
+from daybeam.models.fitting import fit_models, held_out_predictions, list_fits
 from daybeam.models.regressor import fit_regressors
 from daybeam.models.scoring import errors_by_round, importances, predict
 from daybeam.models.search import Choice, Range, Search, run_search
 from daybeam.models.settings import Learner, SiteLearners
 from daybeam.models.store import Design, ModelStore
 from daybeam.operators.datasets import FEATURED
-from daybeam.operators.folds import UNSEEN
+from daybeam.operators.folds import EVERY_FOLD, UNSEEN
 from tests.compare import as_pandas, assert_same_rows
 
 INPUTS = ["light", "noise"]
@@ -45,7 +45,8 @@ def pack(spark, rows: pd.DataFrame) -> Examples:
 def by_hand(site: pd.DataFrame, learner: Learner, held_out: int) -> np.ndarray:
     """Predictions for all of a site's rows by one fit, made without Spark."""
     fitting = site[~site["fold"].isin([held_out, UNSEEN])]
-    [model] = fit_regressors([fitting[INPUTS].to_numpy()], [fitting["pv_measurement"].to_numpy()], learner)
+    x, y = fitting[INPUTS].to_numpy(), fitting["pv_measurement"].to_numpy()
+    [model] = fit_regressors([x], [y], learner)
     return model.predict(site[INPUTS].to_numpy())
 
 
@@ -67,7 +68,7 @@ def test_stack_equals_the_same_steps_by_hand(spark, rows):
 
 
 @pytest.mark.parametrize("limit", [1000, 50])
-def test_bagged_fits_score_their_own_fold_and_average_on_new_rows(spark, rows, limit_site_rows, limit):
+def test_fits_score_their_own_fold_and_average_on_new_rows(spark, rows, limit_site_rows, limit):
     examples = pack(spark, rows)
     models = fit_models(examples, list_fits(examples, QUICK, EVERY_FOLD)).where("location <> 'C'")
     limit_site_rows(limit)
@@ -111,7 +112,8 @@ def test_a_long_site_is_trained_across_the_cluster(spark, rows, limit_site_rows,
 def test_a_cluster_fit_reports_importances(spark, rows, limit_site_rows):
     limit_site_rows(300)
     examples = pack(spark, rows[rows["location"] == "A"])
-    shares = importances(fit_models(examples, list_fits(examples, replace(QUICK, rounds=2))), INPUTS)
+    models = fit_models(examples, list_fits(examples, replace(QUICK, rounds=2)))
+    shares = importances(models, INPUTS)
     assert dict(shares.select("feature", "importance").collect())["light"] > 0.95
 
 
@@ -154,7 +156,7 @@ def test_guided_search_scores_trials_by_fold_and_narrows_around_the_best(spark,
         [best] = tried[tried["is_best"]].itertuples()
         site, learner = rows[rows["location"] == name], Learner(**best.learner)
         errors = [
-            ((by_hand(site, learner, fold) - site["pv_measurement"]) ** 2)[site["fold"] == fold].mean()
-            for fold in EVERY_FOLD
+            ((by_hand(site, learner, k) - site["pv_measurement"]) ** 2)[site["fold"] == k].mean()
+            for k in EVERY_FOLD
         ]
         assert best.cv_mse == tried["cv_mse"].min() == pytest.approx(np.mean(errors))

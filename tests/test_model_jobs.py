@@ -128,7 +128,9 @@ def test_loaded_models_predict_as_they_did_when_fitted(spark, data):
     assert_follows_the_light(data, result)
 
 
-@pytest.mark.parametrize("job", [forecasts.forecast_stacked_mean, forecasts.forecast_bagged_ensemble])
+@pytest.mark.parametrize(
+    "job", [forecasts.forecast_stacked_mean, forecasts.forecast_bagged_ensemble]
+)
 def test_without_production_every_key_is_left_unanswered(spark, fleet, tmp_path, job):
     folder = write_tables(tmp_path, {**fleet, "train_targets": fleet["train_targets"][:0]})
     result = as_pandas(job(spark, folder))
@@ -196,7 +198,7 @@ def test_backtest_learns_from_strictly_earlier_hours(spark, small_dir):
     for (site, _), rows in result.groupby(["location", "fold"]):
         earlier = (data.train["location"] == site) & (data.train["time"] < rows["time"].min())
         assert set(rows["history_rows"]) == {earlier.sum()}
-        assert rows["baseline"].to_numpy() == pytest.approx(data.train[earlier]["pv_measurement"].median())
+        np.testing.assert_allclose(rows["baseline"], data.train[earlier]["pv_measurement"].median())
     assert data.error_ratio(result, "prediction", result["baseline"]) < 0.5
 
 
@@ -212,7 +214,8 @@ def test_searches_find_and_record_a_good_setting(spark, data, tmp_path, job, bou
     assert sorted(result["trial"]) == list(range(1, 11)) and set(result["location"]) == {"A"}
     assert all(result[name].between(*limits).all() for name, limits in bounds.items())
     assert_one_best(result, "cv_mse", "trial")
-    assert result["cv_mse"].min() < 0.75 * data.train.query("location == 'A'")["pv_measurement"].var()
+    variance = data.train.query("location == 'A'")["pv_measurement"].var()
+    assert result["cv_mse"].min() < 0.75 * variance
     [recorded] = StoredTable(spark, f"{tmp_path}/settings/night-run").read().collect()
     assert recorded.cv_mse == result["cv_mse"].min()
 
@@ -227,7 +230,8 @@ def test_model_selection_ranks_all_families(spark, data):
 
 def test_light_matters_most_and_constants_not_at_all(spark, data):
     result = as_pandas(tuning.feature_importance(spark, data.folder))
-    ordered = result.sort_values(["location", "importance", "feature"], ascending=[True, False, True])
+    order = ["location", "importance", "feature"]
+    ordered = result.sort_values(order, ascending=[True, False, True])
     assert ordered["importance_rank"].tolist() == list(range(1, 38)) * len(data.sites(5))
     shares = result.pivot(index="location", columns="feature", values="importance")
     assert set(shares.sum(axis=1).round(9)) <= {0, 1}

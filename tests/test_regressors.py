@@ -58,7 +58,8 @@ def test_every_family_learns_and_survives_storage(learner):
     (x, y), (new_x, new_y) = sample(1500), sample(500, seed=1)
     model = fit(x, y, learner)
     assert np.abs(model.predict(new_x) - new_y).mean() < 0.75 * np.abs(np.median(y) - new_y).mean()
-    assert np.array_equal(Regressor.from_bytes(model.to_bytes()).predict(new_x), model.predict(new_x))
+    loaded = Regressor.from_bytes(model.to_bytes())
+    assert np.array_equal(loaded.predict(new_x), model.predict(new_x))
 
 
 @pytest.mark.parametrize("learner", presets.THREE_BASES, ids=lambda learner: learner.name)
@@ -105,7 +106,9 @@ def test_constant_production_is_predicted_as_it_is(learner, rows):
     np.testing.assert_allclose(fit(x, np.full(rows, 0.1), learner).predict(sample(5, 1)[0]), 0.1)
 
 
-@pytest.mark.parametrize("setting", [{"loss": "huber"}, {"depth": 0}, {"row_share": 0}, {"bins": 1}])
+@pytest.mark.parametrize(
+    "setting", [{"loss": "huber"}, {"depth": 0}, {"row_share": 0}, {"bins": 1}]
+)
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         Learner("bad", **setting)

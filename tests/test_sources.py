@@ -23,19 +23,23 @@ FOLDER_OF_SITE = {"A": "A", "a": "007", "007": "Hall 7+8, 50% [øst] (new) ", "b
 
 @pytest.fixture
 def delivered(fleet) -> dict[str, pd.DataFrame]:
-    by_site = {name: fleet[name].assign(location=fleet[name]["location"].map(FOLDER_OF_SITE)) for name in FILE_NAMES}
-    return {**fleet, **{name: rows.dropna(subset="location") for name, rows in by_site.items()}}
+    tables = dict(fleet)
+    for name in FILE_NAMES:
+        folders = fleet[name]["location"].map(FOLDER_OF_SITE)
+        tables[name] = fleet[name].assign(location=folders).dropna(subset="location")
+    return tables
 
 
 @pytest.fixture
 def delivery(delivered, tmp_path) -> Path:
     """Site folders as pandas writes them: nanosecond times, an index, and ``name:Unit`` columns."""
     root = tmp_path / "delivery [1]"
-    spelled = {name: "{}:{}".format(*name.rsplit("_", 1)).replace(":w", ":W") for name in WEATHER_FEATURES}
+    spelled = {name: ":".join(name.rsplit("_", 1)).replace(":w", ":W") for name in WEATHER_FEATURES}
     for table, file_name in FILE_NAMES.items():
         for site, rows in delivered[table].groupby("location"):
             (root / site).mkdir(parents=True, exist_ok=True)
-            rows.drop(columns="location").rename(columns=spelled).to_parquet(root / site / file_name)
+            rows = rows.drop(columns="location").rename(columns=spelled)
+            rows.to_parquet(root / site / file_name)
     delivered[KEYS].to_csv(root / ingest.KEYS_FILE, index=False)
     delivered[TEMPLATE].to_csv(root / ingest.TEMPLATE_FILE, index=False)
     return root
@@ -78,7 +82,10 @@ def test_further_weather_columns_are_carried_untouched(spark, delivery):
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda rows: rows.drop(columns="pv_measurement"), lambda rows: rows.assign(pv_measurement="x")],
+    [
+        lambda rows: rows.drop(columns="pv_measurement"),
+        lambda rows: rows.assign(pv_measurement="text"),
+    ],
     ids=["missing", "mistyped"],
 )
 def test_one_sites_bad_column_stops_the_ingest(spark, delivery, tmp_path, damage):
@@ -131,7 +138,8 @@ def test_a_run_name_cannot_leave_its_folder(spark, fleet_dir):
 
 def test_random_submission_is_uniform_and_follows_its_seed(spark, fleet, delivery):
     first, again, other = (
-        as_pandas(submissions.random_submission(spark, str(delivery), seed=seed)) for seed in (1, 1, 2)
+        as_pandas(submissions.random_submission(spark, str(delivery), seed=seed))
+        for seed in (1, 1, 2)
     )
     assert_same_rows(first, again)
     assert first["prediction"].sum() != other["prediction"].sum()

@@ -40,7 +40,8 @@ def test_rewrites_insert_update_and_delete_across_merges(spark, tmp_path):
 def test_a_rewrite_stores_only_changes_and_keeps_to_its_scope(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["location", "time"])
     table.upsert(rows_of(spark, {"a": 1, "b": 2, "c": 3}))
-    table.rewrite(lambda rows: rows.where("location < 'c'"), rows_of(spark, {"a": 1, "b": 9, "d": 4}))
+    offered = rows_of(spark, {"a": 1, "b": 9, "d": 4})
+    table.rewrite(lambda rows: rows.where("location < 'c'"), offered)
     assert content(table.read()) == {"a": 1, "b": 9, "c": 3}
     assert content(spark.read.parquet(table.folders()[-1])) == {"b": 9}
 
