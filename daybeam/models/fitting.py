@@ -75,7 +75,7 @@ def fit_models(examples: Examples, fits: DataFrame) -> DataFrame:
     """Train every fit, and return the checkpointed model table with one row for each."""
     labelled = examples.in_folds().rows.select(SITE, ROW_INDEX, FOLD, TARGET, INPUTS)
     long_sites = examples.long_sites
-    if long_sites.sites is not None:
+    if long_sites.exist:
         long_sites = LongSites.find(examples.sites, F.max(FIT_ROWS))
     models = long_sites.route(
         fits,

@@ -7,11 +7,13 @@ from daybeam.models.settings import Learner, SiteLearners
 
 # The site with the longest history, which gets larger ensembles and is the one to tune on.
 MAIN_SITE = "A"
+# Deep or long ensembles overfit less, and train faster, if each tree sees only some inputs.
+_LARGE_MODEL_INPUTS = 0.4
 
 SQUARED = Learner("base_squared", seed=1)
 ABSOLUTE = Learner("base_absolute", loss="absolute", learning_rate=0.15, seed=2)
 SAMPLED = Learner("base_sampled", depth=5, row_share=0.8, input_share=0.5, seed=3)
-DEEP = Learner("deep", depth=10, seed=4)
+DEEP = Learner("deep", depth=10, input_share=_LARGE_MODEL_INPUTS, seed=4)
 DEEP_ABSOLUTE = replace(ABSOLUTE, name="deep_absolute", depth=10, seed=5)
 _SHALLOW = [Learner(f"shallow_{n}", depth=3 + n % 2, seed=10 + n) for n in range(1, 5)]
 
@@ -28,7 +30,8 @@ _TUNED = {
 
 
 def _tuned(size: str, **settings) -> Learner:
-    return Learner(**{"name": size, **dict(zip(_SIZE_NAMES, _TUNED[size])), **settings})
+    sizes = dict(zip(_SIZE_NAMES, _TUNED[size]))
+    return replace(Learner(size, input_share=_LARGE_MODEL_INPUTS, **sizes), **settings)
 
 
 THREE_BASES = (SQUARED, ABSOLUTE, SAMPLED)

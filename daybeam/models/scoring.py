@@ -32,6 +32,7 @@ PARAMETERS, GAINS = "parameters", "gains"
 MODEL_SCHEMA = (
     f"{SITE} string, {MODEL} string, {HELD_OUT} int, {PARAMETERS} binary, {GAINS} array<double>"
 )
+_SHARDS_PER_ROW_LIMIT = 8
 
 
 def model_rows(trained: Iterable[tuple[dict, Regressor]]) -> pa.Table:
@@ -151,8 +152,8 @@ def _with_models(
     """
     rows, models = examples.rows, models.select(SITE, MODEL, HELD_OUT, PARAMETERS)
     columns, keys, nothing = rows.columns, [SITE], to_arrow_schema(schema).empty_table()
-    if examples.long_sites.sites is not None:
-        count = F.ceil(F.col(SITE_ROWS) / row_limit(rows.sparkSession))
+    if examples.long_sites.exist:
+        count = F.ceil(F.col(SITE_ROWS) * _SHARDS_PER_ROW_LIMIT / row_limit(rows.sparkSession))
         shards = examples.sites.select(SITE, count.alias("_shards"))
         own_shard = F.pmod(F.xxhash64(*rows.drop(INPUTS).columns), F.col("_shards"))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from daybeam.models.settings import Learner
 from daybeam.operators.cleaning import CleaningRules
 from daybeam.operators.datasets import Recipe
 from daybeam.schema import PREDICTION, SITE
-from daybeam.sources.files import run_slug
+from daybeam.sources import files
 from daybeam.sources.stored import SiteTable, StoredTable
 from daybeam.sources.tables import InputError, append
 
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 _DESIGN = "design"
 # Each wave reads the examples once, so their number must not grow with the fleet.
 _MAX_WAVES = 16
+_WAVE_ROWS_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
@@ -89,15 +90,22 @@ class ModelStore:
     """The models of one run, under ``<output_dir>/models/<run name>``."""
 
     def __init__(self, spark: SparkSession, output_dir: str, run_name: str):
-        self.table = SiteTable(spark, f"{output_dir}/models/{run_slug(run_name)}")
+        self.table = SiteTable(spark, f"{output_dir}/models/{files.run_slug(run_name)}")
         self.designs = StoredTable(spark, f"{self.table.path}/{_DESIGN}")
+        self._finished = f"{self.table.path}/finished"
 
     def exists(self) -> bool:
         """Whether the run has stored anything."""
         return self.table.exists()
 
-    def load(self) -> SiteModels:
-        """The stored models. Needs no training data."""
+    def is_finished(self) -> bool:
+        """Whether training has run to its end."""
+        return files.exists(self.table.spark, self._finished)
+
+    def load(self, unfinished: bool = False) -> SiteModels:
+        """The stored models, without any training data. A stopped run's must be asked for."""
+        if not unfinished and not self.is_finished():
+            raise InputError(f"no finished training run at {self.table.path}")
         design = self.designs.read().first()[_DESIGN]
         return SiteModels(Design.from_json(design), self.table.read())
 
@@ -105,8 +113,8 @@ class ModelStore:
         self,
         examples: Examples,
         recipe: Recipe,
-        learners: tuple[Learner, ...],
-        sites_per_wave: int | None = None,
+        learners: Sequence[Learner],
+        waves: int | None = None,
     ) -> SiteModels:
         """Fit and store the sites that have no model yet, and return all of the run's models.
 
@@ -116,15 +124,15 @@ class ModelStore:
         spark, design = self.table.spark, Design(recipe, examples.inputs, tuple(learners))
         tables, pending = [], examples.sites
         if self.exists():
-            stored = self.load()
+            stored = self.load(unfinished=True)
             if stored.design != design:
                 raise ValueError(f"{self.table.path} holds models with other settings")
             tables.append(stored.table)
             pending = pending.join(stored.table.select(SITE), SITE, "anti")
         else:
             self.designs.replace(spark.sql(f"SELECT ? AS {_DESIGN}", [design.to_json()]))
-        sites_per_wave = sites_per_wave or max(256, 8 * spark.sparkContext.defaultParallelism)
-        waves = min(max(1, math.ceil(examples.site_count / sites_per_wave)), _MAX_WAVES)
+        wave_rows = _WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        waves = waves or min(1 + examples.row_count // wave_rows, _MAX_WAVES)
         for wave in range(waves):
             part = examples.of_sites(pending.where(F.pmod(F.xxhash64(SITE), F.lit(waves)) == wave))
             if tables and part.trainable_sites().isEmpty():
@@ -132,4 +140,6 @@ class ModelStore:
             tables.append(design.fit(part))
             self.table.append(tables[-1])
             log.info("stored wave %d of %d in %s", wave + 1, waves, self.table.path)
+        if not self.is_finished():
+            files.create_marker(spark, self._finished)
         return SiteModels(design, append(tables))

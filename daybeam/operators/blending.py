@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from daybeam.functions.columns import array_of, quoted
 from daybeam.operators.long_sites import LongSites
 from daybeam.operators.summaries import join_summary
-from daybeam.runtime import checkpoint
+from daybeam.runtime import checkpoint, full_parallelism
 from daybeam.schema import CONSTANT_BELOW, PREDICTION, SITE, TARGET
 
 log = logging.getLogger(__name__)
@@ -103,12 +104,13 @@ def least_absolute(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
         blend = _reweight(site[forecasts].to_numpy(), site[TARGET].to_numpy())
         return pd.DataFrame([(site[SITE].iloc[0], len(site), *blend)])
 
+    def in_tasks(part: DataFrame) -> DataFrame:
+        spread = part.repartition(full_parallelism(part.sparkSession), SITE)
+        return spread.groupBy(SITE).applyInPandas(fit_site, schema)
+
     rows = checkpoint(rows.select(SITE, *map(quoted, forecasts), TARGET))
-    return LongSites.find(rows).route(
-        rows,
-        short=lambda part: part.groupBy(SITE).applyInPandas(fit_site, schema),
-        long=lambda part: _reweight_on_cluster(part, forecasts),
-    )
+    on_cluster = partial(_reweight_on_cluster, forecasts=forecasts)
+    return LongSites.find(rows).route(rows, short=in_tasks, long=on_cluster)
 
 
 def _reweight(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray, float]:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import array_of, pick, quoted, with_sql
+from daybeam.functions.columns import pick, quoted, with_sql
 from daybeam.functions.times import hour_start
 from daybeam.operators.long_sites import LongSites
 from daybeam.operators.resample import mean_per_time
-from daybeam.operators.series import along_sites
+from daybeam.operators.series import Series, along_sites
 from daybeam.schema import FLAG, SITE, TARGET, TIME
 
 
@@ -48,13 +48,20 @@ def backfill_readings(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A null takes the feature's mean at the site's earliest time, from the row's own on, that has it.
     """
-    means = mean_per_time(pick(rows, [SITE, TIME, *features]))
-    long_sites = LongSites.after_reducing(rows, means)
-    upcoming = along_sites(means, [TIME], lambda series: series.backfill(features), long_sites)
-    fills = upcoming.select(SITE, TIME, array_of("{0}", features).alias("_fill"))
-    filled = {name: f"coalesce({quoted(name)}, _fill[{i}])" for i, name in enumerate(features)}
-    count = " + ".join(
-        f"int({quoted(name)} IS NULL AND _fill[{i}] IS NOT NULL)" for i, name in enumerate(features)
-    )
-    joined = rows.join(fills, [SITE, TIME], "left")
-    return with_sql(joined, {**filled, "filled_count": count}).drop("_fill")
+    fill_names = [f"_fill_{index}" for index in range(len(features))]
+    fills = dict(zip(fill_names, map(quoted, features)))
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        same_time = f"OVER (PARTITION BY {SITE} ORDER BY {TIME} DESC RANGE CURRENT ROW)"
+        means = with_sql(part, {fill: f"avg({value}) {same_time}" for fill, value in fills.items()})
+        return Series(means, (TIME,)).backfill(fill_names).rows
+
+    def reduced_first(part: DataFrame) -> DataFrame:
+        means = mean_per_time(pick(with_sql(part, fills), [SITE, TIME, *fill_names]))
+        upcoming = along_sites(means, [TIME], lambda series: series.backfill(fill_names))
+        return part.join(upcoming, [SITE, TIME], "left")
+
+    filled = {name: f"coalesce({fills[fill]}, {fill})" for name, fill in zip(features, fills)}
+    count = " + ".join(f"int(isnull({fills[fill]}) AND isnotnull({fill}))" for fill in fills)
+    with_fills = LongSites.find(rows).route(rows, short=in_one_shuffle, long=reduced_first)
+    return with_sql(with_fills, {**filled, "filled_count": count}).drop(*fill_names)

@@ -18,6 +18,7 @@ from daybeam.schema import SITE, SITE_ROWS
 
 ROW_LIMIT_SETTING = "spark.daybeam.maxSiteRowsPerTask"
 DEFAULT_ROW_LIMIT = 300_000
+MAX_LISTED_SITES = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,10 +30,16 @@ def row_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class LongSites:
-    """The sites above the row limit (``None`` without any), and their rows in total."""
+    """The sites above the row limit.
+
+    sites: a frame of them, or ``None`` if there are none.
+    rows: their rows in total.
+    names: their names, if there are few enough to list.
+    """
 
     sites: DataFrame | None = None
     rows: int = 0
+    names: tuple[str, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, size: Column | None = None) -> LongSites:
@@ -44,17 +51,30 @@ class LongSites:
             return cls()
         long = checkpoint(long)
         count, total = long.agg(F.count(F.lit(1)), F.sum(SITE_ROWS)).first()
-        return cls(broadcast_if_small(long.select(SITE), count), total)
+        names = tuple(row[SITE] for row in long.collect()) if count <= MAX_LISTED_SITES else ()
+        return cls(broadcast_if_small(long.select(SITE), count), total, names)
 
     @classmethod
     def after_reducing(cls, raw: DataFrame, reduced: DataFrame) -> LongSites:
         """The long sites of an aggregate, which is computed only for sites with many raw rows."""
-        suspects = cls.find(raw).sites
-        return cls() if suspects is None else cls.find(reduced.join(suspects, SITE, "semi"))
+        suspects = cls.find(raw)
+        return cls.find(suspects._split(reduced)[1]) if suspects.exist else suspects
+
+    @property
+    def exist(self) -> bool:
+        """Whether any site is long."""
+        return self.sites is not None
+
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of short and of long sites. Unlike a join, a filter reaches every scan."""
+        if self.names:
+            is_long = F.col(SITE).isin(*self.names)
+            return rows.where(~is_long), rows.where(is_long)
+        return rows.join(self.sites, SITE, "anti"), rows.join(self.sites, SITE, "semi")
 
     def route(self, rows: DataFrame, short: Step, long: Step) -> DataFrame:
         """Apply ``long`` to the rows of long sites and ``short`` to the rest."""
-        if self.sites is None:
+        if not self.exist:
             return short(rows)
-        of_short, of_long = (rows.join(self.sites, SITE, how) for how in ("anti", "semi"))
+        of_short, of_long = self._split(rows)
         return short(of_short).unionByName(long(of_long))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.columns import pick, quoted, with_sql
 from daybeam.operators.long_sites import LongSites, row_limit
-from daybeam.runtime import checkpoint
+from daybeam.runtime import checkpoint, full_parallelism
 from daybeam.schema import ROW_INDEX, SITE, SITE_ROWS
 
 WINDOW_ROWS = 24
@@ -30,7 +30,7 @@ _BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Series:
-    """Rows of sites that each fit a task. ``order`` must be unique within a site."""
+    """Rows of sites that each fit a task. Rows that tie in ``order`` come in any order."""
 
     rows: DataFrame
     order: tuple[str, ...]
@@ -149,7 +149,8 @@ def along_sites(
     Pass ``long_sites`` if there is a cheaper way to find them than counting ``rows``.
     """
     long_sites = long_sites or LongSites.find(rows)
-    blocks = math.ceil(2 * long_sites.rows / row_limit(rows.sparkSession))
+    spark = rows.sparkSession
+    blocks = max(math.ceil(2 * long_sites.rows / row_limit(spark)), full_parallelism(spark))
     return long_sites.route(
         rows,
         short=lambda part: steps(Series(part, tuple(order))).rows,

@@ -58,6 +58,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """A partition count for work bound by computing, which Spark would coalesce by its bytes."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its known row count allows; else leave it to shuffle."""
     return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import array_of
+from daybeam.operators.long_sites import MAX_LISTED_SITES
 from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import SITE, TIME
 from daybeam.sources.stored import DAY, Scope
 
 LOOK_BACK_DAYS = 7
-_MAX_LISTED_SITES, _MAX_LISTED_DAYS = 1000, 100
+_MAX_LISTED_DAYS = 100
 _CHANGE = "_first_change"
 
 
@@ -55,8 +56,8 @@ def rework(
     settled = _settled_sites(recent.join(touched, SITE), window_rows, backfilled, rolled)
     touched = checkpoint(touched.join(settled.withColumn("_settled", F.lit(True)), SITE, "left"))
     unsettled = touched.where(F.isnull("_settled"))
-    names = [row[SITE] for row in unsettled.take(_MAX_LISTED_SITES + 1)]
-    is_unsettled = F.col(SITE).isin(names) if len(names) <= _MAX_LISTED_SITES else F.lit(True)
+    names = [row[SITE] for row in unsettled.take(MAX_LISTED_SITES + 1)]
+    is_unsettled = F.col(SITE).isin(names) if len(names) <= MAX_LISTED_SITES else F.lit(True)
     if names:
         recent = recent.union(series(scope(unsettled, is_unsettled, age > 2 * LOOK_BACK_DAYS)))
     altered = F.isnull("_settled") | (age <= LOOK_BACK_DAYS)

@@ -29,12 +29,12 @@ def stream_scoring(
 ) -> DataFrame:
     """Keep a prediction for every requested id current, using a run's stored models.
 
-    If the run has no models yet, they are trained and stored before the stream starts.
+    If the run's models are not all there yet, they are trained and stored before the stream starts.
     """
     run = Run.start(spark, output_dir, run_name)
     keys = usable_keys(read_table(spark, data_dir, KEYS))
     weather = feed.read(spark, data_dir, TEST_WEATHER)
-    if not run.models().exists():
+    if not run.models().is_finished():
         train_site_models(spark, data_dir, run.folder, run.name)
     scorer = LiveScorer(run.models().load(), keys, f"{run.folder}/live_scores/{run.name}")
     return scorer.follow(weather, feed)

@@ -131,8 +131,10 @@ def test_a_stopped_run_keeps_finished_sites_and_fits_only_the_rest(spark, rows,
 
     store = ModelStore(spark, str(tmp_path), "Broken Run")
     with mock.patch.object(Design, "fit", fit_once), pytest.raises(RuntimeError, match="power cut"):
-        store.train(examples, FEATURED, [QUICK], sites_per_wave=1)
-    assert 0 < store.load().table.count() < 3
+        store.train(examples, FEATURED, [QUICK], waves=3)
+    assert 0 < store.load(unfinished=True).table.count() < 3
+    with pytest.raises(ValueError, match="no finished training run"):
+        store.load()
     with mock.patch.object(Design, "fit", recorded):
         store.train(examples, FEATURED, [QUICK])
     assert sorted(site for wave in fitted for site in wave) == ["A", "B", "C"]
