@@ -204,9 +204,11 @@ def clean_training_rows(
 
 def request_set(tables: Tables, recipe: Recipe = MEAN) -> DataFrame:
     """The test set: one row of inputs per requested id that has a site and a valid time."""
-    keys = usable_keys(tables[KEYS])
-    matched = join_summary(keys, recipe.resample(tables[TEST_WEATHER]), [SITE, TIME], "left")
-    return prepare_requests(matched, recipe, LongSites.find(keys) if recipe.rolling else None)
+    keys, weather = usable_keys(tables[KEYS]), recipe.resample(tables[TEST_WEATHER])
+    long_sites = LongSites.find(keys)
+    # Only a site with very many keys can have a hot hour, for which the join must be splittable.
+    join = join_summary if long_sites.exist else DataFrame.join
+    return prepare_requests(join(keys, weather, [SITE, TIME], "left"), recipe, long_sites)
 
 
 def prepare_requests(

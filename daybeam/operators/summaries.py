@@ -83,7 +83,7 @@ def join_summary(
     """Attach an aggregate to the rows of its groups, in a way that lets Spark split a hot group.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Copying
-    the site name hides how the aggregate is partitioned, and so gives it a shuffle of its own. It
-    is still broadcast when its measured size allows.
+    the first key, a text, hides how the aggregate is partitioned, and so gives it a shuffle of its
+    own. It is still broadcast when its measured size allows.
     """
-    return rows.join(summary.withColumn(SITE, F.concat(SITE, F.lit(""))), list(keys), how)
+    return rows.join(summary.withColumn(keys[0], F.concat(keys[0], F.lit(""))), list(keys), how)

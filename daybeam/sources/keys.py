@@ -31,12 +31,13 @@ def _read_csv(spark: SparkSession, path: str, columns: list[str], multiline: boo
     """Types are declared; only the order of the columns comes from the header."""
     if not exists(spark, path):
         raise InputError(f"no CSV data at {path}")
-    options = {"header": True, "escape": '"', "multiLine": multiline, "mode": "FAILFAST"}
-    header = spark.read.csv(escape_glob(path), **options).columns
+    reader, pattern = spark.read.options(header=True, escape='"'), escape_glob(path)
+    header = reader.csv(pattern).columns
     if missing := [name for name in columns if name not in header]:
         raise InputError(f"{path}: column {', '.join(missing)} is missing")
     schema = ", ".join(f"{quoted(name)} {_COLUMN_TYPES.get(name, 'string')}" for name in header)
-    return spark.read.csv(escape_glob(path), schema, enforceSchema=False, **options).select(columns)
+    rows = reader.csv(pattern, schema, enforceSchema=False, multiLine=multiline, mode="FAILFAST")
+    return rows.select(columns)
 
 
 def parse_keys(keys: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,13 +12,10 @@ from tests.fleet import awkward_fleet, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # The queries here are too short to repay the JVM's optimising compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
         session_builder("daybeam tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -46,6 +44,26 @@ def limit_site_rows(configure):
     return lambda rows: configure(ROW_LIMIT_SETTING, rows)
 
 
+@pytest.fixture(scope="session")
+def finished_jobs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def run_job(request, finished_jobs):
+    """For a test over many jobs: the first case runs them all side by side, to save waiting."""
+
+    def result(run):
+        if request.function not in finished_jobs:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                jobs = [case.callspec.params["job"] for case in cases]
+                finished_jobs[request.function] = {job: pool.submit(run, job) for job in jobs}
+        return finished_jobs[request.function][request.getfixturevalue("job")].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from daybeam.models import presets
+from daybeam.operators.datasets import FEATURED
 from daybeam.plans import datasets_sql, forecasts, tuning, validation
 from daybeam.sources.stored import StoredTable
 from tests.compare import as_pandas, assert_same_rows, run_sql
@@ -54,6 +55,11 @@ def data(fleet_dir) -> Data:
     return describe(fleet_dir)
 
 
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
 def describe(folder: str) -> Data:
     statements = datasets_sql.TRAIN_SET_FEATURED, datasets_sql.FOLD_ASSIGNMENT
     train, folds = (as_pandas(run_sql(folder, statement)) for statement in statements)
@@ -92,12 +98,12 @@ def assert_one_best(result: pd.DataFrame, *order: str) -> None:
         forecasts.forecast_tuned_per_site,
     ],
 )
-def test_forecasts_answer_every_key_and_are_written(spark, data, fleet, tmp_path, job):
-    result = as_pandas(job(spark, data.folder, str(tmp_path)))
+def test_forecasts_answer_every_key_and_are_written(spark, data, fleet, outputs, run_job, job):
+    result = run_job(lambda job: as_pandas(job(spark, data.folder, str(outputs / job.__name__))))
     assert sorted(result["id"]) == sorted(fleet["test_keys"]["id"])
     assert result.drop(columns="id").isna().nunique(axis=1).eq(1).all()
     assert_follows_the_light(data, result, 0.05 if "subsampled" in job.__name__ else 0.1)
-    [part] = tmp_path.glob("submissions/*.csv/part-*")
+    [part] = outputs.glob(f"{job.__name__}/submissions/*.csv/part-*")
     assert_same_rows(result[["id", "prediction"]], pd.read_csv(part))
 
 
@@ -109,6 +115,13 @@ def test_main_forecast_is_the_same_however_rows_are_partitioned(spark, small_dir
     assert_same_rows(forecasts.forecast_stacked_mean(spark, small_dir), first, tolerance=1e-7)
 
 
+def test_a_model_of_quarter_hours_can_answer_hourly_requests(spark, data):
+    recipe = replace(FEATURED, resampling="instant", rolling=(), time_features="cyclic")
+    result = forecasts.forecast_stacked(spark, data.folder, recipe, presets.SAMPLED)
+    quarter_hours = as_pandas(run_sql(data.folder, datasets_sql.TRAIN_SET_INTERPOLATED_CLEAN))
+    assert_follows_the_light(replace(data, train=quarter_hours), as_pandas(result))
+
+
 def test_a_stored_bagged_ensemble_scores_again_and_feeds_a_later_run(spark, data, tmp_path):
     output = str(tmp_path)
     result = as_pandas(forecasts.forecast_bagged_ensemble(spark, data.folder, output, "Bag"))
@@ -145,8 +158,8 @@ def test_without_production_every_key_is_left_unanswered(spark, fleet, tmp_path,
         (validation.stack_holdout, 10, [*BASES, "prediction"]),
     ],
 )
-def test_holdout_predictions_beat_the_median(spark, data, job, min_rows, columns):
-    result = as_pandas(job(spark, data.folder))
+def test_holdout_predictions_beat_the_median(spark, data, run_job, job, min_rows, columns):
+    result = run_job(lambda job: as_pandas(job(spark, data.folder)))
     assert_same_rows(result[ROW], data.rows(min_rows, range(4, 5))[ROW])
     baseline = result["location"].map(data.median_production(range(4)))
     for column in columns:
