@@ -39,6 +39,8 @@ def ingest_keys(spark: SparkSession, delivery_dir: str, output_dir: str | None =
 
 def import_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Write a delivery as the input tables of the other jobs, and report on each site's inputs."""
+    if any(files.exists(spark, table_path(output_dir, name)) for name in site_folders.FILE_NAMES):
+        raise InputError(f"{output_dir} already holds tables; import into a new folder")
     tables = site_folders.read_site_files(spark, delivery_dir, *site_folders.FILE_NAMES)
     absent = [name for table, name in site_folders.FILE_NAMES.items() if table not in tables]
     if absent:

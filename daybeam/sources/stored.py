@@ -156,7 +156,14 @@ class KeyedTable(StoredTable):
         """The current rows within a scope."""
         folders = self.folders()
         stored = self._scan(folders)
-        rows = scope(stored) if len(folders) == 1 else self._combine(scope(stored))
+        rows = scope(stored)
+        if len(folders) > 1 and scope is everything:
+            # Days that only the oldest, and by far largest, write holds need no shuffle.
+            days = self._scan(folders[1:]).agg(F.collect_set(F.unix_date(DAY))).first()[0]
+            revised = F.expr(f"unix_date({DAY}) IN ({', '.join(map(str, [*days, 0]))})")
+            rows = append([rows.where(~revised), self._combine(rows.where(revised))])
+        elif len(folders) > 1:
+            rows = self._combine(rows)
         return pick(rows.where(~F.col(_DELETED)), other_columns(stored, [DAY, _COMMIT, _DELETED]))
 
     def upsert(self, rows: DataFrame, batch: str = "") -> DataFrame:

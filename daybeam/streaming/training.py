@@ -31,6 +31,15 @@ def stream_training_rows(
     return table.read()
 
 
+def refresh_training_set(
+    spark: SparkSession, batch_dir: str, output_dir: str, batch: str
+) -> DataFrame:
+    """Merge one named batch of weather and production into the stored, cleaned training set."""
+    table = RefreshedTrainingSet(spark, f"{output_dir}/training_set")
+    table.merge(batch, read_tables(spark, batch_dir, *TRAINING_TABLES))
+    return table.read()
+
+
 def _hourly_events(tables: Tables) -> DataFrame:
     """Weather and meter rows in one frame, so that an aggregate matches them in either order.
 

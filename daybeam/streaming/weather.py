@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from daybeam.functions.columns import other_columns, quoted
 from daybeam.operators.resample import EXTREME_FEATURES, hourly_means
 from daybeam.runtime import output_folder
-from daybeam.schema import ISSUED, OBSERVED, SITE, TIME
+from daybeam.schema import ESTIMATED, ISSUED, OBSERVED, SITE, SOURCE, TEST_WEATHER, TIME
 from daybeam.sources.stored import KeyedTable
+from daybeam.sources.tables import read_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
 from daybeam.streaming.scopes import same_days
 
@@ -25,6 +26,13 @@ def stream_hourly_weather(
     return table.read()
 
 
+def merge_forecasts(spark: SparkSession, batch_dir: str, output_dir: str) -> DataFrame:
+    """Merge one batch of forecast weather into the table of the newest forecasts."""
+    table = NewestForecasts(spark, f"{output_dir}/newest_forecasts")
+    table.merge(read_weather(spark, batch_dir, ESTIMATED, TEST_WEATHER).drop(SOURCE))
+    return table.read()
+
+
 class NewestForecasts:
     """A stored table of the newest weather forecast for each site and time.
 
