@@ -9,7 +9,7 @@ from daybeam.models.examples import INPUTS, Examples
 from daybeam.models.fitting import fit_models, list_fits
 from daybeam.models.scoring import GAINS
 from daybeam.models.settings import Learner
-from daybeam.runtime import checkpoint
+from daybeam.runtime import written
 from daybeam.schema import FEATURE, SITE
 from daybeam.sources.tables import append
 
@@ -27,7 +27,7 @@ def eliminate_inputs(
     while not passes or not offered.isEmpty():
         models = fit_models(active, list_fits(active, learner, [held_out])).join(offered, SITE)
         used, number = F.transform(GAINS, lambda gain: gain > 0), F.lit(len(passes) + 1)
-        passes.append(checkpoint(models.withColumns({"used": used, "pass": number})))
+        passes.append(written(models.withColumns({"used": used, "pass": number})))
         offered = passes[-1].where("used != offered").selectExpr(SITE, "used AS offered")
         blanked = F.zip_with(INPUTS, "offered", lambda value, keep: F.when(keep, value))
         rows = examples.rows.join(offered, SITE).withColumn(INPUTS, blanked)

@@ -50,6 +50,16 @@ class Trees(NamedTuple):
 NO_TREES = Trees(*(np.empty(0, kind) for kind in (int, int, float, int, float, float)))
 
 
+class _Nodes(NamedTuple):
+    """One tree per fit. A row goes left if its slot in ``column`` is at most ``cut``."""
+
+    fit: np.ndarray
+    column: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
+
+
 def fit_trees(
     xs: Sequence[np.ndarray], residuals: Sequence[np.ndarray], learner: Learner
 ) -> list[Trees]:
@@ -76,17 +86,17 @@ def fit_trees(
         offset = int(random.integers(_SLOT_WIDTH))
         slots = (seen + offset) // _SLOT_WIDTH
         gradient = np.sign(residual) if boosted and learner.loss == "absolute" else residual
-        tree = _grow(slots, gradient, fit_of_row, sampled, barred, learner)
-        leaf, fit, column, cut, left, gain = tree
-        is_root = np.arange(len(fit)) < len(xs)
-        value = rate * _leaf_steps(leaf, residual, sampled, len(fit), learner) * ~is_root
+        leaf, nodes = _grow(slots, gradient, fit_of_row, sampled, barred, learner)
+        count = len(nodes.fit)
+        is_root = np.arange(count) < len(xs)
+        value = rate * _leaf_steps(leaf, residual, sampled, count, learner) * ~is_root
         if boosted:
             residual = residual - value[leaf]
-        right_rank = (cut + 1) * _SLOT_WIDTH - offset
-        grown.append((fit, is_root, chosen[column], right_rank, left + node_count, value, gain))
-        node_count += len(fit)
-    fit, *nodes = (np.concatenate(part) for part in zip(*grown))
-    return [_extract(fit == index, own, *nodes) for index, own in enumerate(borders)]
+        split = chosen[nodes.column], (nodes.cut + 1) * _SLOT_WIDTH - offset
+        grown.append((nodes.fit, is_root, *split, nodes.left + node_count, value, nodes.gain))
+        node_count += count
+    fit, *columns = (np.concatenate(part) for part in zip(*grown))
+    return [_extract(fit == index, own, *columns) for index, own in enumerate(borders)]
 
 
 def _rank(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +115,18 @@ def _rank(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
     return ranks, borders
 
 
-def _grow(slots, gradient, fit_of_row, sampled, barred, learner):
-    """Grow one tree per fit. Return each row's leaf, and each node's fit, split, child and gain."""
+def _grow(
+    slots: np.ndarray,
+    gradient: np.ndarray,
+    fit_of_row: np.ndarray,
+    sampled: np.ndarray | None,
+    barred: Sequence[np.ndarray | None],
+    learner: Learner,
+) -> tuple[np.ndarray, _Nodes]:
+    """Grow one tree per fit on the ``sampled`` rows, without each level's ``barred`` inputs.
+
+    Returns the leaf of every row, sampled or not, and the nodes.
+    """
     rows, inputs = slots.shape
     # A row weighs 1 plus its gradient, in a unit that keeps a fit's gradients below 1/2 in total.
     # A sum of weights then holds a row count, its nearest integer, and a gradient sum, the rest.
@@ -159,10 +179,12 @@ def _grow(slots, gradient, fit_of_row, sampled, barred, learner):
         is_open = np.minimum(left_rows, right_rows)[larger_is_open] >= 2 * learner.min_leaf_rows
         frontier = np.concatenate([larger, smaller[is_open]])
         below = np.concatenate([below[splits[larger_is_open]] - of_smaller, of_smaller[is_open]])
-    return node, *(array[:count].copy() for array in (fit, column, cut, left, gain))
+    return node, _Nodes(*(array[:count].copy() for array in (fit, column, cut, left, gain)))
 
 
-def _best_splits(below, barred, learner):
+def _best_splits(
+    below: np.ndarray, barred: np.ndarray | None, learner: Learner
+) -> tuple[np.ndarray, ...]:
     """Each node's best (slot, input) cell, its gain and the rows that go to either side."""
     below = below.reshape(len(below), -1)
     left_rows = np.rint(below)
@@ -179,7 +201,9 @@ def _best_splits(below, barred, learner):
     return best[1], score[best] - unsplit, left_rows[best], right_rows[best]
 
 
-def _leaf_steps(leaf, residual, sampled, nodes, learner):
+def _leaf_steps(
+    leaf: np.ndarray, residual: np.ndarray, sampled: np.ndarray | None, nodes: int, learner: Learner
+) -> np.ndarray:
     """The step that lowers the loss most in each leaf: a shrunk mean, or a median."""
     if sampled is not None:
         leaf, residual = leaf.compress(sampled), residual.compress(sampled)

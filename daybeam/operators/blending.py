@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybeam.functions.columns import array_of, quoted
 from daybeam.operators.long_sites import LongSites
 from daybeam.operators.summaries import join_summary
-from daybeam.runtime import checkpoint, full_parallelism
+from daybeam.runtime import checkpoint, full_parallelism, written
 from daybeam.schema import CONSTANT_BELOW, PREDICTION, SITE, TARGET
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,7 @@ def least_squares(
     Rows are reduced to one covariance matrix per site before the shuffle, and only these small
     matrices reach Python. The forecasts and the target must not be null.
     """
+    # One cell per entry in the matrix's upper triangle. Its first row also yields all the means.
     size = len(forecasts) + 1
     first, second = (F.expr(f"array{tuple(side.tolist())}") for side in np.triu_indices(size))
     cells = rows.withColumn("values", array_of("{0}", [*forecasts, TARGET])).select(
@@ -71,6 +72,7 @@ def least_squares(
 
 
 def _solve(means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
+    """Solve the normal equations along the directions in which the forecasts really vary."""
     centre = np.stack(means.to_numpy())
     row, column = np.triu_indices(centre.shape[1])
     matrix = np.empty((*centre.shape, centre.shape[1]))
@@ -129,6 +131,7 @@ def _reweight(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray, float]:
         bound = max(bound, (dual * error).mean() / np.abs(dual).max())
         if lowest <= 1.001 * bound:
             break
+        # A floor that shrinks gradually keeps early, accidental exact fits from taking over.
         floor = mae * max(0.7**step, 1e-4)
         root_weight = np.sqrt(floor / np.maximum(np.abs(error), floor))
     return best[0] - best[1:] @ centre, best[1:], lowest
@@ -139,9 +142,9 @@ def _reweight_on_cluster(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame
     error = F.abs(blended(forecasts) - F.col(TARGET))
 
     def measured(blends: DataFrame) -> DataFrame:
-        blends = checkpoint(blends.drop("mse"))
+        blends = written(blends.drop("mse"))
         errors = rows.join(blends, SITE).groupBy(SITE).agg(F.avg(error).alias("mae"))
-        return checkpoint(blends.join(errors, SITE))
+        return written(blends.join(errors, SITE))
 
     current = measured(least_squares(rows, forecasts))
     for _ in range(_MAX_CLUSTER_PASSES):

@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import pick, quoted, with_sql
+from daybeam.functions.columns import each, pick, quoted, with_sql
 from daybeam.operators.long_sites import LongSites, row_limit
 from daybeam.runtime import checkpoint, full_parallelism
 from daybeam.schema import ROW_INDEX, SITE, SITE_ROWS
@@ -89,6 +89,7 @@ class BlockedSeries(Series):
         return cls(checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id())), order)
 
     def trailing(self, size: int, reads: Sequence[str], columns: Mapping[str, str]) -> Series:
+        """Put copies of the preceding rows in front of each block, and drop them afterwards."""
         if size <= 1:
             return super().trailing(size, reads, columns)
         own = self.rows.withColumn("_own", F.lit(True))
@@ -97,13 +98,10 @@ class BlockedSeries(Series):
         return windowed.transform(lambda rows: checkpoint(rows.where("_own").drop("_own")))
 
     def backfill(self, names: Sequence[str]) -> Series:
-        position = F.struct(*self.order)
-        firsts = self.rows.groupBy(SITE, _BLOCK).agg(
-            *(
-                F.min_by(value, F.when(value.isNotNull(), position)).alias(name)
-                for name, value in ((name, F.col(quoted(name))) for name in names)
-            )
-        )
+        """Fill within each block, then fill its end from the first values of later blocks."""
+        position = f"struct({', '.join(map(quoted, self.order))})"
+        first_known = f"min_by({{0}}, {position}) FILTER (WHERE {{0}} IS NOT NULL)"
+        firsts = self.rows.groupBy(SITE, _BLOCK).agg(*each(first_known, names))
         backwards = Window.partitionBy(SITE).orderBy(F.desc(_BLOCK))
         later = backwards.rowsBetween(Window.unboundedPreceding, -1)
         upcoming = [F.last(quoted(name), True).over(later).alias(name) for name in names]
@@ -113,6 +111,7 @@ class BlockedSeries(Series):
         return replace(self, rows=checkpoint(pick(joined.withColumns(filled), self.rows.columns)))
 
     def numbered(self) -> Series:
+        """Number within each block, then add the rows of the blocks before it."""
         site = Window.partitionBy(SITE)
         counts = self.rows.groupBy(SITE, _BLOCK).count()
         offsets = counts.select(

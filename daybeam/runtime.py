@@ -58,6 +58,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for loops: a written table has its true size.
+
+    A checkpoint inherits its plan's size estimate, which joins multiply from pass to pass.
+    """
+    spark, folder = rows.sparkSession, output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def full_parallelism(spark: SparkSession) -> int:
     """A partition count for work bound by computing, which Spark would coalesce by its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
