@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybeam.operators import blending
+from daybeam.operators.cleaning import meter_readings
 from daybeam.operators.errors import (
     bias,
     error,
@@ -66,6 +67,22 @@ def error_by_month_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("error_share", F.try_divide(missed, total))
 
 
+def persistence_skill(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    """Whether each model beats repeating the production measured so many days earlier.
+
+    ``skill`` is the share of that naive forecast's mean absolute error that the model removes, on
+    the times that both cover. Unlike the error itself, it is comparable between sites.
+    """
+    tables = read_tables(spark, data_dir, FORECASTS, TARGETS)
+    repeated = meter_readings(tables[TARGETS]).select(
+        SITE, F.expr(f"{TIME} + INTERVAL {days:d} DAY").alias(TIME), F.col(TARGET).alias("earlier")
+    )
+    pairs = forecast_pairs(tables[FORECASTS], tables[TARGETS]).join(repeated, [SITE, TIME])
+    naive = mae("earlier").alias("persistence_mae")
+    scores = pairs.groupBy(MODEL, SITE).agg(pair_count(), mae(), naive)
+    return scores.withColumn("skill", 1 - F.try_divide("mae", "persistence_mae"))
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched error quantiles per model, site and hour of the day, for uncertainty bands."""
     errors = _pairs(spark, data_dir).withColumns({"hour": F.hour(TIME), "error": error()})

@@ -34,3 +34,11 @@ SELECT model_name, location, month(time)::INT AS month, hour(time)::INT AS hour,
        sum(abs(miss)) / nullif(sum(sum(abs(miss))) OVER (PARTITION BY model_name, location), 0)
        AS error_share
 FROM ({FORECAST_PAIRS}) GROUP BY 1, 2, 3, 4"""
+
+PERSISTENCE_SKILL = f"""
+SELECT model_name, p.location, count(*) AS pair_count, avg(abs(miss)) AS mae,
+       avg(abs(y.pv_measurement - p.pv_measurement)) AS persistence_mae,
+       1 - mae / nullif(persistence_mae, 0) AS skill
+FROM ({FORECAST_PAIRS}) p
+JOIN ({METER_READINGS}) y ON y.location = p.location AND y.time = p.time - INTERVAL 1 DAY
+GROUP BY 1, 2"""

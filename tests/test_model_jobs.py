@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from daybeam.models import presets
-from daybeam.operators.datasets import FEATURED
 from daybeam.plans import datasets_sql, forecasts, tuning, validation
 from daybeam.sources.stored import StoredTable
 from tests.compare import as_pandas, assert_same_rows, run_sql
@@ -116,8 +115,7 @@ def test_main_forecast_is_the_same_however_rows_are_partitioned(spark, small_dir
 
 
 def test_a_model_of_quarter_hours_can_answer_hourly_requests(spark, data):
-    recipe = replace(FEATURED, resampling="instant", rolling=(), time_features="cyclic")
-    result = forecasts.forecast_stacked(spark, data.folder, recipe, presets.SAMPLED)
+    result = forecasts.forecast_quarter_hourly(spark, data.folder)
     quarter_hours = as_pandas(run_sql(data.folder, datasets_sql.TRAIN_SET_INTERPOLATED_CLEAN))
     assert_follows_the_light(replace(data, train=quarter_hours), as_pandas(result))
 
