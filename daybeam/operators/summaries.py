@@ -12,8 +12,10 @@ from daybeam.operators.long_sites import LongSites
 from daybeam.schema import FEATURE, SITE
 
 INDEX, VALUE = "_index", "value"
-# The 5%, 50% and 95% quantiles of the column {0}, each within 0.2% of its rank.
-QUANTILE_SKETCH = "percentile_approx({0}, array(0.05, 0.5, 0.95), 500)"
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+# With sketches of this size, a quantile is off by about 0.1% of its rank.
+SKETCH_SIZE = 1000
+_SKETCHES_PER_MERGE = 256
 _BRACKET_ACCURACY = 10_000
 
 
@@ -45,9 +47,27 @@ def _named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn(INDEX, names[F.col(INDEX)]).withColumnRenamed(INDEX, FEATURE)
 
 
-def quantile_columns(sketch: str) -> list[Column]:
-    """The result of ``QUANTILE_SKETCH`` as the columns ``p05``, ``p50`` and ``p95``."""
-    return [F.col(sketch)[index].alias(name) for index, name in enumerate(("p05", "p50", "p95"))]
+def quantile_columns(quantiles: Column) -> list[Column]:
+    """An array of the ``QUANTILES`` as one named column each."""
+    return [quantiles[index].alias(name) for index, name in enumerate(QUANTILES)]
+
+
+def sketched_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column: the exact ``value_count`` and the ``QUANTILES``, from KLL sketches.
+
+    Sketches are merged in two steps, so that a group found in every input partition does not send
+    all of them to one task. They are randomised: beyond ``SKETCH_SIZE`` values, reruns can differ.
+    """
+    salt = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    sketch = f"kll_sketch_agg_double({{0}}, {SKETCH_SIZE})"
+    partial = collect_each(rows.withColumn("_salt", salt), [*keys, "_salt"], columns, sketch)
+    merge = F.kll_merge_agg_double(VALUE, SKETCH_SIZE).alias(VALUE)
+    merged = partial.groupBy(*keys, FEATURE).agg(merge)
+    count = F.kll_sketch_get_n_double(VALUE)
+    quantiles = F.kll_sketch_get_quantile_double(VALUE, F.lit(list(QUANTILES.values())))
+    return merged.select(
+        *keys, FEATURE, count.alias("value_count"), *quantile_columns(F.when(count > 0, quantiles))
+    )
 
 
 def bracketed_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

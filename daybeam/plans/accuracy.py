@@ -18,7 +18,7 @@ from daybeam.operators.errors import (
     mse,
     pair_count,
 )
-from daybeam.operators.summaries import QUANTILE_SKETCH, quantile_columns
+from daybeam.operators.summaries import QUANTILES, SKETCH_SIZE, quantile_columns
 from daybeam.schema import FORECASTS, MODEL, SITE, TARGET, TARGETS, TIME
 from daybeam.sources.tables import read_tables
 
@@ -86,9 +86,8 @@ def persistence_skill(spark: SparkSession, data_dir: str, days: int = 1) -> Data
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched error quantiles per model, site and hour of the day, for uncertainty bands."""
     errors = _pairs(spark, data_dir).withColumns({"hour": F.hour(TIME), "error": error()})
-    sketch = F.expr(QUANTILE_SKETCH.format("error")).alias("quantiles")
-    sketches = errors.groupBy(MODEL, SITE, "hour").agg(pair_count(), sketch)
-    return sketches.select(MODEL, SITE, "hour", "pair_count", *quantile_columns("quantiles"))
+    sketch = F.percentile_approx("error", list(QUANTILES.values()), SKETCH_SIZE)
+    return errors.groupBy(MODEL, SITE, "hour").agg(pair_count(), *quantile_columns(sketch))
 
 
 def blend_least_squares(

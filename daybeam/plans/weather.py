@@ -71,7 +71,8 @@ def feature_series(
     """One feature's raw values in time order, per site and source, ready for plotting."""
     value = F.col(quoted(feature)).alias("value")
     keys = [SITE, SOURCE, TIME]
-    return read_weather(spark, data_dir).select(*keys, value).orderBy(*keys)
+    # The last key lets a time with very many copies span several ranges of the sort.
+    return read_weather(spark, data_dir).select(*keys, value).orderBy(*keys, F.spark_partition_id())
 
 
 def time_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from daybeam.functions.columns import each, lead_with
 from daybeam.functions.times import slot_number, slot_start
 from daybeam.operators.resample import ROW_COUNT, hourly_means, mean_per_time
-from daybeam.operators.summaries import (
-    INDEX,
-    QUANTILE_SKETCH,
-    VALUE,
-    collect_each,
-    join_summary,
-    quantile_columns,
-    summarise,
-)
+from daybeam.operators.summaries import INDEX, VALUE, join_summary, sketched_quantiles, summarise
 from daybeam.schema import (
     CONSTANT_BELOW,
     ESTIMATED,
@@ -96,10 +88,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and tails of every observed feature per site."""
-    sketch = f"struct(count({{0}}) AS value_count, {QUANTILE_SKETCH} AS quantiles)"
-    sketches = collect_each(read_table(spark, data_dir, OBSERVED), [SITE], WEATHER_FEATURES, sketch)
-    quantiles = quantile_columns(f"{VALUE}.quantiles")
-    return sketches.select(SITE, FEATURE, f"{VALUE}.value_count", *quantiles)
+    return sketched_quantiles(read_table(spark, data_dir, OBSERVED), [SITE], WEATHER_FEATURES)
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from daybeam.operators import datasets, resample
 from daybeam.operators.scaling import SiteScaler, scaling_statistics
 from daybeam.operators.stages import ColumnDropper, ConstantFiller, FeatureAdder
 from daybeam.operators.summaries import bracketed_median
-from daybeam.plans import accuracy, accuracy_sql, weather_quality, weather_sql
+from daybeam.plans import accuracy, accuracy_sql, weather, weather_quality, weather_sql
 from daybeam.plans.datasets import load_scaler, preprocess_fit, train_set_featured, train_set_joined
 from daybeam.schema import REQUEST_TABLES, TRAINING_TABLES
 from daybeam.sources.tables import read_tables
@@ -41,6 +41,11 @@ def test_slot_pivot_averages_repeats_and_keeps_complete_hours_only(quarter_hours
     assert row.asDict() == {"a.b:W_0": 0, "a.b:W_15": 1.5, "a.b:W_30": 3, "a.b:W_45": 4}
 
 
+def test_each_feature_series_comes_in_time_order(spark, fleet_dir):
+    series = as_pandas(weather.feature_series(spark, fleet_dir, "direct_rad_w"))
+    assert series.groupby(["location", "source"])["time"].is_monotonic_increasing.all()
+
+
 def test_a_zero_divisor_gives_null(spark):
     rows = spark.createDataFrame([(1, 0), (0, 0), (4, 2)], "direct_rad_w int, diffuse_rad_w int")
     ratios = rows.select(*interactions(["ratio_rad1"]).values())
