@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daybeam.schema import TABLE_SCHEMAS
 from daybeam.sources.files import count_names, escape_glob, exists
@@ -33,19 +34,27 @@ class Feed:
     max_files: int = 1000
     every: str | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        """A table's Parquet files as a stream with its declared schema."""
-        path = table_path(data_dir, table)
+    def read(
+        self, spark: SparkSession, data_dir: str, table: str, further_columns: bool = False
+    ) -> DataFrame:
+        """A table's Parquet files as a stream with its declared schema.
+
+        With ``further_columns``, it also has any others that the files so far hold.
+        """
+        path, declared = table_path(data_dir, table), TABLE_SCHEMAS[table]
         if not exists(spark, path):
             raise InputError(f"{table}: no data at {path}")
         so_far = open_parquet(spark, escape_glob(path))
-        if so_far and (problems := schema_problems(so_far.schema, TABLE_SCHEMAS[table])):
+        found = declared if so_far is None else so_far.schema
+        if problems := schema_problems(found, declared):
             raise InputError(f"{table}: {'; '.join(problems)}")
+        further = [field for field in found if further_columns and field.name not in declared.names]
+        reader = spark.readStream.schema(StructType([*declared, *further]))
+        # By default, Spark ignores a file whose modification time is a week behind the newest.
+        reader = reader.options(maxFilesPerTrigger=self.max_files, maxFileAge="36500d")
         # As a pattern, the path may name a single file as well as a folder that files arrive in.
         pattern = table_path(escape_glob(data_dir), f"{{{table}}}")
-        reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-        rows = reader.option("maxFilesPerTrigger", self.max_files).parquet(pattern)
-        return normalise(rows, TABLE_SCHEMAS[table])
+        return normalise(reader.parquet(pattern), declared)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame], object], folder: str) -> None:
         """Pass each micro-batch's changed aggregates to ``store``, resuming from ``folder``.

@@ -33,7 +33,7 @@ def stream_scoring(
     """
     run = Run.start(spark, output_dir, run_name)
     keys = usable_keys(read_table(spark, data_dir, KEYS))
-    weather = feed.read(spark, data_dir, TEST_WEATHER)
+    weather = feed.read(spark, data_dir, TEST_WEATHER, further_columns=True)
     if not run.models().is_finished():
         train_site_models(spark, data_dir, run.folder, run.name)
     scorer = LiveScorer(run.models().load(), keys, f"{run.folder}/live_scores/{run.name}")
