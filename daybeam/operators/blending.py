@@ -1,4 +1,7 @@
-"""Linear blends of several forecasts, with an intercept, fitted for every site."""
+"""Linear blends of several forecasts, with an intercept, fitted for every site.
+
+Blends learn only from rows in which the target and all forecasts are finite.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +29,11 @@ _RANK_TOLERANCE = 1e-13
 _MAX_LOCAL_PASSES, _MAX_CLUSTER_PASSES = 2000, 100
 
 
+def _usable(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
+    total = " + ".join(map(quoted, [*forecasts, TARGET]))
+    return rows.where(f"abs({total}) < double('inf')")
+
+
 def blended(forecasts: Sequence[str]) -> Column:
     """The blend's value on rows that carry their site's intercept and weights."""
     terms = (f"{WEIGHTS}[{index}] * {quoted(name)}" for index, name in enumerate(forecasts))
@@ -46,14 +54,13 @@ def least_squares(
     """Each site's unpenalised blend and its ``mse``; among equal fits, the smallest weights.
 
     Rows are reduced to one covariance matrix per site before the shuffle, and only these small
-    matrices reach Python. The forecasts and the target must not be null.
+    matrices reach Python.
     """
     # One cell per entry in the matrix's upper triangle. Its first row also yields all the means.
     size = len(forecasts) + 1
     first, second = (F.expr(f"array{tuple(side.tolist())}") for side in np.triu_indices(size))
-    cells = rows.withColumn("values", array_of("{0}", [*forecasts, TARGET])).select(
-        "*", F.posexplode(first).alias("cell", "first")
-    )
+    rows = _usable(rows, forecasts).withColumn("values", array_of("{0}", [*forecasts, TARGET]))
+    cells = rows.select("*", F.posexplode(first).alias("cell", "first"))
     a, b = F.col("values")[F.col("first")], F.col("values")[second[F.col("cell")]]
     if weight is None:
         mean, covariance = F.avg(b), F.covar_pop(a, b)
@@ -110,7 +117,7 @@ def least_absolute(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
         spread = part.repartition(full_parallelism(part.sparkSession), SITE)
         return spread.groupBy(SITE).applyInPandas(fit_site, schema)
 
-    rows = checkpoint(rows.select(SITE, *map(quoted, forecasts), TARGET))
+    rows = checkpoint(_usable(rows, forecasts).select(SITE, *map(quoted, forecasts), TARGET))
     on_cluster = partial(_reweight_on_cluster, forecasts=forecasts)
     return LongSites.find(rows).route(rows, short=in_tasks, long=on_cluster)
 
@@ -168,9 +175,8 @@ def best_weighted_mean(rows: DataFrame, forecasts: Sequence[str], votes: int = 3
     mixes = sorted(choices, key=lambda mix: len(set(mix)))
     members = _constant_arrays(mixes)
     weights = _constant_arrays([mix.count(i) / votes for i in positions] for mix in mixes)
-    candidates = rows.withColumn("values", array_of("{0}", forecasts)).select(
-        "*", F.posexplode(members).alias("mix", "members")
-    )
+    rows = _usable(rows, forecasts).withColumn("values", array_of("{0}", forecasts))
+    candidates = rows.select("*", F.posexplode(members).alias("mix", "members"))
     mean = " + ".join(f"values[members[{vote}]] / {votes}" for vote in range(votes))
     errors = candidates.groupBy(SITE, "mix").agg(F.expr(f"avg(abs({mean} - {TARGET})) AS mae"))
     # Single precision keeps the order of summation from deciding a tie.

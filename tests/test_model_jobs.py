@@ -140,14 +140,48 @@ def test_loaded_models_predict_as_they_did_when_fitted(spark, data):
 
 
 @pytest.mark.parametrize(
-    "job", [forecasts.forecast_stacked_mean, forecasts.forecast_bagged_ensemble]
+    "job",
+    [
+        forecasts.forecast_stacked_mean,
+        forecasts.forecast_bagged_ensemble,
+        forecasts.forecast_on_stored_model,
+        forecasts.forecast_tuned_per_site,
+    ],
 )
-def test_without_production_every_key_is_left_unanswered(spark, fleet, tmp_path, job):
+def test_without_production_every_key_is_left_unanswered(spark, fleet, tmp_path, run_job, job):
     folder = write_tables(tmp_path, {**fleet, "train_targets": fleet["train_targets"][:0]})
-    result = as_pandas(job(spark, folder))
+    result = run_job(lambda job: as_pandas(job(spark, folder)))
     assert len(result) == len(fleet["test_keys"]) and result["prediction"].isna().all()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        tuning.tune_guided_search,
+        tuning.feature_elimination,
+        tuning.boosting_round_selection,
+        tuning.preparation_comparison,
+        validation.stack_holdout,
+        validation.walk_forward_backtest,
+    ],
+)
+def test_a_site_with_under_five_rows_is_left_out(spark, fleet, tmp_path, run_job, job):
+    targets = fleet["train_targets"].query("location == 'four hours'").assign(location="A")
+    folder = write_tables(tmp_path, {**fleet, "train_targets": targets})
+    assert run_job(lambda job: job(spark, folder).count()) == 0
+
+
+def test_infinite_readings_leave_predictions_finite(spark, fleet, tmp_path):
+    tables = {name: rows.copy() for name, rows in fleet.items()}
+    tables["train_targets"].loc[::97, "pv_measurement"] = np.inf
+    tables["weather_observed"].loc[::301, "visibility_m"] = -np.inf
+    tables["weather_test"].loc[::301, "wind_speed_10m_ms"] = 1e300
+    folder = write_tables(tmp_path, tables)
+    result = as_pandas(forecasts.forecast_stacked_mean(spark, folder, bases=presets.THREE_BASES))
+    answered = result["prediction"].dropna()
+    assert np.isfinite(answered).all() and len(answered) > len(result) / 2
+
+
 @pytest.mark.parametrize(
     ("job", "min_rows", "columns"),
     [
