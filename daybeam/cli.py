@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -62,18 +63,28 @@ def _is_job(signature: inspect.Signature) -> bool:
 
 
 def _options(job: Callable[..., DataFrame], pairs: Sequence[str]) -> dict[str, object]:
-    """Text parameters are taken as they are; others are read as JSON."""
     signature, options = inspect.signature(job), {}
     for name, _, text in (pair.partition("=") for pair in pairs):
         if name not in signature.parameters:
             known = ", ".join(list(signature.parameters)[2:]) or "none"
             raise TypeError(f"unknown parameter {name!r}; this job has: {known}")
-        is_text = signature.parameters[name].annotation.startswith("str")
-        options[name] = text if is_text else json.loads(text)
+        options[name] = _value(signature.parameters[name], text)
     signature.bind(None, None, **options)
     return options
 
 
+def _value(parameter: inspect.Parameter, text: str) -> object:
+    """Text stays text. Anything else is JSON, in which an object changes fields of the default."""
+    if parameter.annotation.startswith("str"):
+        return text
+    value = json.loads(text)
+    if isinstance(value, dict):
+        return replace(parameter.default, **value)
+    if isinstance(value, list) and "Learner" in parameter.annotation:
+        return [Learner(**settings) for settings in value]
+    return value
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its result."""
     available = jobs()
@@ -90,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = parser.parse_intermixed_args(arguments)
     try:
         options = _options(available[chosen.job], chosen.options)
-    except (TypeError, json.JSONDecodeError) as error:
+    except (TypeError, ValueError) as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

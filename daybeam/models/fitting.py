@@ -7,6 +7,7 @@ folds train at once. A site too long for one task is trained by Spark ML across
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
@@ -42,6 +43,8 @@ from daybeam.schema import (
     TARGET,
 )
 
+log = logging.getLogger(__name__)
+
 # Work is counted in rows times tree levels. A bundle of fits takes from under a second to minutes.
 _MIN_BUNDLE_WORK, _MAX_BUNDLE_WORK = 3e6, 2e9
 _BUNDLES_PER_CORE, _MAX_PARTITIONS_PER_CORE = 6, 32
@@ -127,6 +130,7 @@ def _in_tasks(
     cores = fits.sparkSession.sparkContext.defaultParallelism
     budget = min(max(total / cores / _BUNDLES_PER_CORE, _MIN_BUNDLE_WORK), _MAX_BUNDLE_WORK)
     partitions = min(max(round(total / budget), cores), cores * _MAX_PARTITIONS_PER_CORE)
+    log.info("training %d fits in %d tasks", count, partitions)
 
     bundles = checkpoint(_bundled(fits, budget, examples.site_count))
     copies = broadcast_if_small(bundles.select(SITE, _BUNDLE).distinct(), count)

@@ -7,6 +7,7 @@ that spreads them over the cluster, and the other sites do not pay for it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import SITE, SITE_ROWS
 
+log = logging.getLogger(__name__)
+
 ROW_LIMIT_SETTING = "spark.daybeam.maxSiteRowsPerTask"
 DEFAULT_ROW_LIMIT = 300_000
 MAX_LISTED_SITES = 1000
@@ -51,6 +54,7 @@ class LongSites:
             return cls()
         long = checkpoint(long)
         count, total = long.agg(F.count(F.lit(1)), F.sum(SITE_ROWS)).first()
+        log.info("%d sites with up to %d rows in all take the distributed route", count, total)
         names = tuple(row[SITE] for row in long.collect()) if count <= MAX_LISTED_SITES else ()
         return cls(broadcast_if_small(long.select(SITE), count), total, names)
 

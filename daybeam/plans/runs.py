@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from daybeam.sources.files import run_slug
 from daybeam.sources.stored import StoredTable
 from daybeam.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -38,6 +41,7 @@ class Run:
         """Store each site's best trial under the run's name, and return these trials."""
         table = StoredTable(self.spark, f"{self.folder}/settings/{self.name}")
         table.replace(trials.where("is_best").drop("is_best"))
+        log.info("recorded the best settings in %s", table.path)
         return table.read()
 
 

@@ -155,12 +155,19 @@ def test_command_line_runs_a_job_with_parameters(spark, tiny_dir, tmp_path):
     assert set(pd.read_parquet(tmp_path / "folds")["fold"]) == {0, 1, 2}
 
 
+def test_command_line_changes_fields_of_a_default(spark, tiny_dir, tmp_path):
+    rules = 'rules={"dark_limits": [[0, 1000]], "dark_sites": ["C"]}'
+    cli.main(["implausible_production", tiny_dir, rules, "--save", f"{tmp_path}/dark"])
+    assert set(pd.read_parquet(tmp_path / "dark").query("removed")["location"]) == {"C"}
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["hourly_mean", "/nowhere"], "weather_observed: no data"),
         (["fold_assignment", "/nowhere", "fold=3"], "this job has: folds"),
         (["score_stored_models", "/nowhere"], "output_dir"),
+        (["stack_holdout", "/nowhere", 'bases=[{"name": "flat", "depth": 0}]'], "depth must be"),
     ],
 )
 def test_command_line_explains_mistakes(spark, capsys, arguments, message):
