@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the file system that Spark would find it on spelled out."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def _entries(spark: SparkSession, folder: str):
     system, located = _locate(spark, folder)
     return system.listStatus(located) if system.exists(located) else []
