@@ -30,7 +30,7 @@ TEXT_BYTES_PER_BUCKET = 1 << 26
 _RUN = np.dtype(
     [("anchor", "i8"), (ID, "i8"), ("copies", "i4"), ("first", "i4"), ("windows", "u1")]
 )
-_SUSPECTS = f"{ID} long, first long, windows long, anchor long, copies long"
+_SUSPECTS = f"{ID} long, first int, windows short, anchor long, copies long"
 
 
 def suspect_runs(docs: DataFrame, length: int) -> DataFrame:
@@ -73,14 +73,14 @@ def anchor_runs(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length:
         anchors.append(scramble(hashes[chosen[changes]]).view(np.int64))
         last_chosen = start + chosen[-1]
 
-    # A run is shorter than a window, so it has windows in the text of its last one at most,
-    # or else in the text of its first one.
+    # A run is shorter than a window, so only the text where it ends can hold windows of it.
     first = np.concatenate(firsts)
     stop = np.append(first[1:], windows)
     owner = np.searchsorted(offsets, stop - 1, "right") - 1
     first = np.maximum(first, offsets[owner])
     count = np.minimum(stop, offsets[owner + 1] - length + 1) - first
-    fields = [np.concatenate(anchors), ids[owner], np.ones_like(first), first - offsets[owner], count]
+    anchor, copies = np.concatenate(anchors), np.zeros_like(first)
+    fields = [anchor, ids[owner], copies, first - offsets[owner], count]
     return np.rec.fromarrays([field[count > 0] for field in fields], dtype=_RUN)
 
 
@@ -104,7 +104,6 @@ def _deal(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
         found = anchor_runs(batch[ID].to_numpy(), *byte_view(batch[BYTES]), length)
         order = np.argsort(found["anchor"], kind="stable")
         starts, copies = runs(found["anchor"][order])
-        found["copies"] = 0
         found["copies"][order[starts]] = copies
         anywhere = found[ID] + found["first"]
         bucket = np.where(found["copies"] > 0, found["anchor"], anywhere) % buckets
@@ -128,5 +127,5 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     starts, sizes = runs(found["anchor"][order])
     copies = np.repeat(np.add.reduceat(found["copies"][order], starts, dtype=np.int64), sizes)
     found, copies = found.take(order[copies != 1]), copies[copies != 1]
-    columns = {name: found[name].astype(np.int64) for name in (ID, "first", "windows", "anchor")}
-    yield pa.record_batch({**columns, "copies": copies})
+    place = {ID: found[ID], "first": found["first"], "windows": found["windows"].astype(np.int16)}
+    yield pa.record_batch({**place, "anchor": found["anchor"], "copies": copies})

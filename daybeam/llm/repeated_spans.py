@@ -90,7 +90,7 @@ def _stretches(docs: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
             "family": F.min("anchor").over(Window.partitionBy(ID)),
         }
     )
-    run = F.struct("first", F.col("windows").cast("short"), "anchor", "copies", "hot")
+    run = F.struct("first", "windows", "anchor", "copies", "hot")
     stretches = suspects.groupBy(ID, "family", "section", "skipped").agg(
         F.min("first").alias("start"),
         (F.sum("windows") + length - 1).alias("size"),
