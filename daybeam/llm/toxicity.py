@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from daybeam.llm.arrays import GOLDEN, byte_view, chunks, list_array, owners_of, runs
+from daybeam.llm.arrays import GOLDEN, byte_view, chunks, list_array, owners_of
 from daybeam.llm.corpus import ID, LABEL, TEXT, labelled_sample, text_udf
 from daybeam.runtime import written
 
@@ -28,16 +28,18 @@ BUCKET_BITS = 22
 CHUNK_BYTES = 1 << 17
 EXAMPLES_PER_TASK = 5000
 COUNTS_PER_ROW = 1 << 14
-# An n-gram without any bearing on the label shows this much evidence less than once in a million.
-MIN_EVIDENCE = 25.0
-MIN_FEATURES = 512
+# One text that repeats a word for ever must not pass for many that use it.
+MAX_COUNT_PER_TEXT = 4
+MIN_RATIO, MIN_EVIDENCE = 1.5, 15.0
+# Frequencies are per 1000 characters, with short texts padded so that one word cannot dominate.
+FREQUENCY_UNIT, LENGTH_PADDING = 1000, 250
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight and a log-count ratio for each chosen bucket of hashed n-grams.
 
-    The last weight is that of the text's length, since long texts hold odd n-grams by chance.
+    Features are frequencies, not counts, since long texts hold odd n-grams by chance.
     """
 
     sizes: tuple[int, ...]
@@ -57,18 +59,18 @@ class ToxicityModel:
 
     def _features(self, chosen: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """A sparse matrix as (text, feature, value), in that order."""
-        width = len(self.buckets) + 1
-        cells = [np.arange(len(texts)) * width + width - 1]
-        for owners, buckets in _ngrams(texts, self.sizes, chosen):
-            cells.append(owners * width + np.searchsorted(self.buckets, buckets))
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        width = max(len(self.buckets), 1)
+        owners, buckets = _ngrams(texts, self.sizes, chosen)
+        cells = owners * width + np.searchsorted(self.buckets, buckets)
+        cells, counts = np.unique(cells, return_counts=True)
         owners, features = np.divmod(cells, width)
-        counts[features == width - 1] = pc.utf8_length(texts).fill_null(0).to_numpy()
-        return owners, features, np.log1p(counts) * np.append(self.ratios, 1)[features]
+        lengths = pc.utf8_length(texts).fill_null(0).to_numpy() + LENGTH_PADDING
+        frequencies = counts * FREQUENCY_UNIT / lengths[owners]
+        return owners, features, np.log1p(frequencies) * self.ratios[features]
 
     def _score(self, chosen: np.ndarray, texts: pa.Array) -> pa.Array:
         owners, features, values = self._features(chosen, texts)
-        margins = self.intercept + np.bincount(owners, values * self.weights[features])
+        margins = self.intercept + np.bincount(owners, values * self.weights[features], len(texts))
         return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
     def _vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +78,10 @@ class ToxicityModel:
         for batch in batches:
             for examples in (batch[part] for part in chunks(batch[TEXT], CHUNK_BYTES)):
                 owners, features, values = self._features(chosen, examples[TEXT])
-                offsets = np.append(runs(owners)[0], len(owners))
+                offsets = np.searchsorted(owners, np.arange(len(examples) + 1))
                 sparse = {
                     "type": np.zeros(len(examples), np.int8),
-                    "size": np.full(len(examples), len(self.weights), np.int32),
+                    "size": np.full(len(examples), len(self.buckets), np.int32),
                     "indices": list_array(features.astype(np.int32), offsets),
                     "values": list_array(values, offsets),
                 }
@@ -94,28 +96,28 @@ def train_toxicity(
     max_examples: int = 50_000,
     sizes: Sequence[int] = range(3, 11),
     max_features: int = 16_384,
-    l2_penalty: float = 4.0,
+    l2_penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit on the whole texts of a repeatable sample of at most `max_examples` labelled documents.
 
     N-grams of the given `sizes` are taken within lower-cased words and the blanks around them.
     Null labels and rows without an id are ignored, a repeated id counts once, and no column but
-    the text is an input. Without examples of both classes every text gets the same score, which
-    is below one half unless all examples are toxic.
+    the text is an input. If no n-gram sets toxic examples apart, every text gets the same score,
+    which is below one half unless most examples are toxic.
     """
     examples = written(labelled_sample(docs.select(ID, TEXT), labels, label, max_examples))
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    prior = float(np.log((2 * toxic + 1) / (2 * (count - toxic) + 2)))
+    model = ToxicityModel(tuple(sizes), np.zeros(0, np.int64), np.zeros(0), np.zeros(0), prior)
     if toxic in (0, count):
-        prior = float(np.log((2 * toxic + 1) / (2 * (count - toxic) + 2)))
-        return ToxicityModel(tuple(sizes), np.zeros(0, np.int64), np.zeros(0), np.zeros(1), prior)
+        return model
 
     tasks = -(-count // EXAMPLES_PER_TASK)
     examples = examples.repartitionById(tasks, F.hash(ID)).sortWithinPartitions(ID)
-    holders = _count_holders(examples, tuple(sizes))
-    buckets = _telling_buckets(holders, np.array([[count - toxic], [toxic]]), max_features)
-    clean_share, toxic_share = (holders[:, buckets] + 1) / (holders + 1).sum(axis=1, keepdims=True)
-    ratios = np.log(toxic_share / clean_share)
-    model = ToxicityModel(tuple(sizes), buckets, ratios, np.zeros(len(buckets) + 1), 0.0)
+    buckets, ratios = _telling_buckets(_class_counts(examples, model.sizes), max_features)
+    if not len(buckets):
+        return model
+    model = replace(model, buckets=buckets, ratios=ratios)
 
     schema = StructType().add(LABEL, IntegerType()).add("features", VectorUDT())
     learner = LogisticRegression(regParam=l2_penalty / count, standardization=False, tol=1e-5)
@@ -130,8 +132,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _ngrams(
     texts: pa.Array, sizes: Sequence[int], chosen: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the text and bucket of every n-gram, or of those in `chosen` buckets."""
+) -> np.ndarray:
+    """The text and bucket of every n-gram, or of those in `chosen` buckets."""
     spaced = pc.binary_replace_slice(pc.utf8_lower(texts.fill_null("")), 0, 0, " ")
     owners = owners_of(pc.utf8_length(spaced).to_numpy())
     joined = byte_view(spaced)[0].tobytes().decode() + " "
@@ -142,7 +144,7 @@ def _ngrams(
     points = alphabet[points]
 
     hashes, is_letter = np.full(len(points), GOLDEN), points > 0
-    in_one_word = np.ones(len(points), bool)
+    in_one_word, found = np.ones(len(points), bool), [np.zeros((2, 0), np.int64)]
     for size in range(1, min(max(sizes), len(points)) + 1):
         length = len(points) - size + 1
         hashes = (hashes[:length] + points[size - 1 :]) * GOLDEN
@@ -152,7 +154,8 @@ def _ngrams(
             starts = np.flatnonzero(in_one_word[: min(length, len(owners))])
             buckets = (hashes[starts] >> (64 - BUCKET_BITS)).view(np.int64)
             wanted = slice(None) if chosen is None else np.flatnonzero(chosen[buckets])
-            yield owners[starts[wanted]], buckets[wanted]
+            found.append([owners[starts[wanted]], buckets[wanted]])
+    return np.concatenate(found, axis=1)
 
 
 def _is_letter(character: str) -> bool:
@@ -160,20 +163,20 @@ def _is_letter(character: str) -> bool:
     return character.isalnum() if character.isascii() else category(character)[0] not in "ZPC"
 
 
-def _count_holders(examples: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
-    """For each class and bucket, the number of examples that hold an n-gram of it."""
+def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
+    """For each class and bucket, how often the examples hold an n-gram of it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(2 << BUCKET_BITS, np.int32)
+        totals = np.zeros(2 << BUCKET_BITS, np.int32)
         for batch in batches:
             for some in (batch[part] for part in chunks(batch[TEXT], CHUNK_BYTES)):
-                found = [owner << BUCKET_BITS | at for owner, at in _ngrams(some[TEXT], sizes)]
-                cells = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
-                owners, buckets = np.divmod(cells[runs(cells)[0]], 1 << BUCKET_BITS)
-                classes = some[LABEL].to_numpy()[owners]
-                np.add.at(holders, classes << BUCKET_BITS | buckets, np.int32(1))
-        offsets = np.arange(0, len(holders) + 1, COUNTS_PER_ROW)
-        yield pa.record_batch({"start": offsets[:-1], "counts": list_array(holders, offsets)})
+                owners, buckets = _ngrams(some[TEXT], sizes)
+                cells, counts = np.unique(owners << BUCKET_BITS | buckets, return_counts=True)
+                owners, buckets = np.divmod(cells, 1 << BUCKET_BITS)
+                places = some[LABEL].to_numpy()[owners] << BUCKET_BITS | buckets
+                np.add.at(totals, places, np.minimum(counts, MAX_COUNT_PER_TEXT).astype(np.int32))
+        offsets = np.arange(0, len(totals) + 1, COUNTS_PER_ROW)
+        yield pa.record_batch({"start": offsets[:-1], "counts": list_array(totals, offsets)})
 
     def add_up(parts: pa.Table) -> pa.Table:
         counts = parts["counts"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
@@ -185,13 +188,13 @@ def _count_holders(examples: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
     return counts.combine_chunks().flatten().to_numpy().reshape(2, -1)
 
 
-def _telling_buckets(holders: np.ndarray, class_sizes: np.ndarray, limit: int) -> np.ndarray:
-    """The buckets whose presence depends most surely on the class, by the G-test; ascending."""
-    buckets = np.flatnonzero(holders.sum(axis=0) > 1)
-    evidence = np.zeros(len(buckets))
-    for observed in (holders[:, buckets], class_sizes - holders[:, buckets]):
-        for own, share in zip(observed, class_sizes / class_sizes.sum()):
-            expected = np.maximum(observed.sum(axis=0), 1) * share
-            evidence += 2 * own * np.log(np.maximum(own, 1) / expected)
-    count = min(limit, max(MIN_FEATURES, np.count_nonzero(evidence >= MIN_EVIDENCE)))
-    return np.sort(buckets[np.argsort(-evidence, kind="stable")[:count]])
+def _telling_buckets(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that lean most surely to toxic texts by the G-test, and their ratios."""
+    buckets = np.flatnonzero(counts[1] > 1)
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    counts = counts[:, buckets]
+    clean, toxic = np.log(counts / shares + 2)
+    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / shares / counts.sum(axis=0))).sum(axis=0)
+    telling = np.flatnonzero((toxic - clean > MIN_RATIO) & (evidence > MIN_EVIDENCE))
+    telling = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:limit]])
+    return buckets[telling], (toxic - clean)[telling]
