@@ -2,24 +2,21 @@
 
 A *fit* is one learner at one site with one fold held out, and a table of fits says what to train.
 Spark brings the fits and the rows of their sites together, so thousands of sites, learners and
-folds train at once. A site too long for one task is trained by Spark ML across the cluster.
+folds train at once. A site too long for one task gets the same models from its shards.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybeam.models.cluster_fit import fit_on_cluster
 from daybeam.models.examples import FIT_ROWS, INPUTS, Examples, input_matrix
-from daybeam.models.regressor import Regressor, fit_regressors
+from daybeam.models.regressor import Regressor, learn
 from daybeam.models.scoring import (
     MODEL_SCHEMA,
     model_rows,
@@ -28,8 +25,10 @@ from daybeam.models.scoring import (
     prediction_schema,
 )
 from daybeam.models.settings import Learner, Learners, SiteLearners
+from daybeam.models.sharded_fit import fit_on_cluster, fitting_rows
 from daybeam.operators.folds import UNSEEN
 from daybeam.operators.long_sites import LongSites
+from daybeam.operators.solvers import solve_in_task
 from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import (
     FOLD,
@@ -46,10 +45,9 @@ from daybeam.schema import (
 log = logging.getLogger(__name__)
 
 # Work is counted in rows times tree levels. A bundle of fits takes from under a second to minutes.
-_MIN_BUNDLE_WORK, _MAX_BUNDLE_WORK = 3e6, 2e9
+_MIN_BUNDLE_WORK, _MAX_BUNDLE_WORK = 1e6, 5e8
 _BUNDLES_PER_CORE, _MAX_PARTITIONS_PER_CORE = 6, 32
 _SITES_PER_RANKING = 4096
-_ROWS_GROWN_TOGETHER = 50_000
 _WORK, _BUNDLE = "_work", "_bundle"
 
 
@@ -76,14 +74,14 @@ def holding_out(learners: DataFrame, held_out: Sequence[int]) -> DataFrame:
 
 def fit_models(examples: Examples, fits: DataFrame) -> DataFrame:
     """Train every fit, and return the checkpointed model table with one row for each."""
-    labelled = examples.in_folds().rows.select(SITE, ROW_INDEX, FOLD, TARGET, INPUTS)
-    long_sites = examples.long_sites
+    rows = examples.in_folds().rows.select(SITE, ROW_INDEX, FOLD, TARGET, INPUTS)
+    labelled, long_sites = examples.with_rows(rows), examples.long_sites
     if long_sites.exist:
         long_sites = LongSites.find(examples.sites, F.max(FIT_ROWS))
     models = long_sites.route(
         fits,
-        short=lambda part: _in_tasks(examples.with_rows(labelled), part, _keep, MODEL_SCHEMA),
-        long=lambda part: fit_on_cluster(labelled, len(examples.inputs), part),
+        short=lambda part: _in_tasks(labelled, part, _keep, MODEL_SCHEMA),
+        long=lambda part: fit_on_cluster(labelled, part),
     )
     return checkpoint(models)
 
@@ -161,26 +159,11 @@ def _bundled(fits: DataFrame, budget: float, site_count: int) -> DataFrame:
 
 
 def _trained(rows: pa.Table, fits: pa.Table) -> Iterator[tuple[dict, Regressor]]:
-    """Each fit of a bundle with its model. On short sites, a learner's folds grow together."""
+    """Each fit of a bundle with its model."""
     rows = rows.sort_by(ROW_INDEX)
     x = input_matrix(rows)
-    y, fold, index = (rows[name].to_numpy() for name in (TARGET, FOLD, ROW_INDEX))
-    together = max(1, _ROWS_GROWN_TOGETHER // len(rows))
-
-    def fitting_rows(fit: dict) -> tuple[np.ndarray, np.ndarray]:
-        chosen = (fold != UNSEEN) & (fold != fit[HELD_OUT]) & np.isfinite(y)
-        if fit[HISTORY_ROWS] is not None:
-            chosen &= index < fit[HISTORY_ROWS]
-        # A site whose every reading is infinite predicts 0, and does not stop the whole fleet.
-        return (x[chosen], y[chosen]) if chosen.any() else (x[:1], np.zeros(1))
-
-    in_order = sorted(fits.to_pylist(), key=lambda fit: fit[LEARNER]["name"])
-    for settings, of_learner in groupby(in_order, lambda fit: fit[LEARNER]):
-        of_learner = list(of_learner)
-        for start in range(0, len(of_learner), together):
-            batch = of_learner[start : start + together]
-            xs, ys = zip(*map(fitting_rows, batch))
-            yield from zip(batch, fit_regressors(xs, ys, Learner(**settings)))
+    for fit in fits.to_pylist():
+        yield fit, solve_in_task(learn(Learner(**fit[LEARNER])), fitting_rows(rows, x, fit))
 
 
 def _keep(rows: pa.Table, fits: pa.Table) -> pa.Table:

@@ -7,31 +7,29 @@ from daybeam.models.settings import Learner, SiteLearners
 
 # The site with the longest history, which gets larger ensembles and is the one to tune on.
 MAIN_SITE = "A"
-# Deep or long ensembles overfit less, and train faster, if each tree sees only some inputs.
-_LARGE_MODEL_INPUTS = 0.4
 
 SQUARED = Learner("base_squared", seed=1)
 ABSOLUTE = Learner("base_absolute", loss="absolute", learning_rate=0.15, seed=2)
 SAMPLED = Learner("base_sampled", depth=5, row_share=0.8, input_share=0.5, seed=3)
-DEEP = Learner("deep", depth=10, input_share=_LARGE_MODEL_INPUTS, seed=4)
+DEEP = Learner("deep", depth=10, seed=4)
 DEEP_ABSOLUTE = replace(ABSOLUTE, name="deep_absolute", depth=10, seed=5)
 _SHALLOW = [Learner(f"shallow_{n}", depth=3 + n % 2, seed=10 + n) for n in range(1, 5)]
 
-# Sizes that earlier searches found, each as rounds, learning rate, depth, bins and L2 penalty.
-_SIZE_NAMES = ("rounds", "learning_rate", "depth", "bins", "l2_penalty")
+# Sizes that earlier searches found, in the order of these names.
+_SIZE_NAMES = ("rounds", "learning_rate", "depth", "bins", "l2_penalty", "min_leaf_rows")
 _TUNED = {
-    "long": (828, 0.013, 13, 158, 7.68),
-    "wide": (283, 0.045, 9, 217, 6.24),
-    "medium": (239, 0.047, 7, 139, 5.29),
-    "site_a": (300, 0.1, 7, 256, 5.0),
-    "site_b": (153, 0.054, 7, 201, 5.68),
-    "site_c": (290, 0.028, 5, 243, 8.85),
+    "long": (828, 0.013, 13, 158, 7.68, 8),
+    "wide": (283, 0.045, 9, 217, 6.24, 8),
+    "medium": (239, 0.047, 7, 139, 5.29, 8),
+    "site_a": (300, 0.1, 7, 256, 5.0, 1),
+    "site_b": (153, 0.054, 7, 201, 5.68, 3),
+    "site_c": (290, 0.028, 5, 243, 8.85, 8),
 }
 
 
 def _tuned(size: str, **settings) -> Learner:
     sizes = dict(zip(_SIZE_NAMES, _TUNED[size]))
-    return replace(Learner(size, input_share=_LARGE_MODEL_INPUTS, **sizes), **settings)
+    return replace(Learner(size, **sizes), **settings)
 
 
 THREE_BASES = (SQUARED, ABSOLUTE, SAMPLED)
@@ -54,7 +52,7 @@ STATS_STACK = SiteLearners(
     {
         MAIN_SITE: [
             _tuned("long", loss="absolute", seed=7),
-            Learner("deeper", rounds=500, learning_rate=0.023, depth=12, input_share=0.59, seed=8),
+            Learner("deeper", rounds=500, learning_rate=0.023, depth=12, seed=8),
             DEEP,
             *_SHALLOW[:3],
         ]
@@ -99,6 +97,12 @@ ON_STORED_STACK = SiteLearners(
     },
 )
 
+SERVING = SiteLearners(
+    [replace(SQUARED, name="serving")],
+    {site: [_tuned(f"site_{site.lower()}", name="serving", seed=1)] for site in "ABC"},
+)
+FLEET = Learner("fleet", rounds=100, learning_rate=0.08, depth=6, min_leaf_rows=20, seed=30)
+
 FOREST = Learner(
     "forest",
     kind="forest",
@@ -128,7 +132,7 @@ FAMILIES = (
 )
 
 RANDOM_SEARCH = Search(
-    Learner("trial", loss="absolute", min_leaf_rows=16, input_share=0.3, seed=4),
+    Learner("trial", loss="absolute", seed=4),
     {
         "rounds": Range(100, 999),
         "learning_rate": Range(0.01, 0.31),
@@ -146,12 +150,13 @@ GUIDED_SEARCH = Search(
         "depth": Range(2, 12),
         "row_share": Range(0.1, 1.0),
         "input_share": Range(0.1, 1.0),
+        "l2_penalty": Range(1e-9, 1e-4),
     },
     stages=(6, 4),
 )
 
 PER_SITE_SEARCH = Search(
-    Learner("trial", loss="absolute", input_share=0.25, seed=2),
+    Learner("trial", loss="absolute", seed=2),
     {
         "rounds": Range(100, 300),
         "learning_rate": Range(0.01, 0.2, log=True),

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from daybeam.models.settings import Learner
-from daybeam.models.trees import NO_TREES, Trees, fit_trees
+from daybeam.models.trees import NO_TREES, Trees, by_column, grow_trees
+from daybeam.operators.solvers import Shard, Solver, Total, Update, medians
 from daybeam.schema import CONSTANT_BELOW
 
 
@@ -61,36 +63,53 @@ class Regressor(NamedTuple):
         return cls(trees=Trees(*(arrays.pop(name) for name in Trees._fields)), **arrays)
 
 
-def fit_regressors(
-    xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], learner: Learner
-) -> list[Regressor]:
-    """Fit one learner to each pair of inputs and targets, preprocessing included."""
-    models = [_constant_model(x, y, learner) for x, y in zip(xs, ys)]
-    xs = [model.prepare(x) for model, x in zip(models, xs)]
-    residuals = [y - model.intercept for model, y in zip(models, ys)]
+def training_shard(x: np.ndarray, y: np.ndarray, keys: np.ndarray) -> Shard:
+    """Rows for :func:`learn`. A row's key decides which trees sample it."""
+    return Shard(x=x, residual=y, key=keys.astype(np.int64).view(np.uint64))
+
+
+def learn(learner: Learner) -> Solver:
+    """Fit a regressor, preprocessing included. Without any rows it predicts 0."""
+    [counts] = yield Total(lambda rows: [np.isfinite(_with_target(rows)).sum(axis=0)])
+    count, inputs = int(counts[-1]), len(counts) - 1
+    if not count:
+        return Regressor(np.zeros(inputs), np.zeros(inputs), np.ones(inputs), 0.0, np.zeros(inputs))
+    median = yield from medians(lambda rows: by_column(_with_target(rows)), counts)
+
+    # Sums are taken around the medians, where they lose no digits.
+    def around_medians(rows: Shard) -> np.ndarray:
+        return np.nan_to_num(_with_target(rows) - median, posinf=0, neginf=0)
+
+    [sums] = yield Total(lambda rows: [_moments(around_medians(rows))])
+    shift = sums[0] / count
+    covariance = sums[1:] / count - np.outer(shift, shift)
+    deviation = np.sqrt(np.maximum(covariance.diagonal()[:-1], 0))
+    mean, scale = median + shift, np.where(deviation < CONSTANT_BELOW, 1, deviation)
+    intercept = (median if learner.loss == "absolute" else mean)[-1]
+    model = Regressor(median[:-1], mean[:-1], scale, intercept, np.zeros(inputs))
+
     if learner.kind == "linear":
-        penalty = learner.l2_penalty * np.eye(xs[0].shape[1])
-        return [
-            model._replace(weights=np.linalg.lstsq(x.T @ x + penalty, x.T @ y, rcond=1e-12)[0])
-            for model, x, y in zip(models, xs, residuals)
-        ]
+        products = covariance[:-1] * count / scale[:, None]
+        penalised = products[:, :-1] / scale + learner.l2_penalty * np.eye(inputs)
+        return model._replace(weights=np.linalg.lstsq(penalised, products[:, -1], rcond=1e-12)[0])
     if learner.rounds == 0:
-        return models
-    grown = fit_trees(xs, residuals, learner)
-    return [model._replace(trees=trees) for model, trees in zip(models, grown)]
-
-
-def _constant_model(x: np.ndarray, y: np.ndarray, learner: Learner) -> Regressor:
-    known = np.isfinite(x)
-    counts, inputs = known.sum(axis=0), np.arange(x.shape[1])
-    ordered = np.sort(np.where(known, x, np.nan), axis=0).astype(float)
-    median = np.nan_to_num((ordered[(counts - 1) // 2, inputs] + ordered[counts // 2, inputs]) / 2)
-    filled = np.where(known, x, median)
-    deviation = filled.std(axis=0)
-    return Regressor(
-        median=median,
-        mean=filled.mean(axis=0),
-        scale=np.where(deviation < CONSTANT_BELOW, 1, deviation),
-        intercept=np.median(y) if learner.loss == "absolute" else y.mean(),
-        weights=np.zeros(len(inputs)),
-    )
+        return model
+    yield Update(partial(_fill_and_centre, model.median, intercept))
+    [reach] = yield Total(lambda rows: [np.abs(rows.residual).max(initial=0)], merge=max)
+    trees = yield from grow_trees(learner, count, inputs, reach)
+    # Scaling keeps the order of values, so it is applied to the thresholds and not to every row.
+    threshold = (trees.threshold - model.mean[trees.feature]) / scale[trees.feature]
+    return model._replace(trees=trees._replace(threshold=threshold))
+
+
+def _with_target(rows: Shard) -> np.ndarray:
+    return np.column_stack([rows.x, rows.residual])
+
+
+def _moments(values: np.ndarray) -> np.ndarray:
+    return np.vstack([values.sum(axis=0), values.T @ values])
+
+
+def _fill_and_centre(median: np.ndarray, intercept: float, rows: Shard) -> None:
+    rows.x = np.where(np.isfinite(rows.x), rows.x, median)
+    rows.residual = rows.residual - intercept

@@ -22,7 +22,8 @@ class Learner:
 
     ``rounds`` is the number of trees. ``row_share`` and ``input_share`` are the shares of rows
     and inputs that each tree sees; a forest draws its inputs anew for each level. ``min_gain`` is
-    the loss reduction that a split must exceed.
+    the loss reduction that a split must exceed. ``seed`` decides what is sampled, and at which
+    quantiles the borders of an input lie if it has more values than ``bins``.
     """
 
     name: str

@@ -1,0 +1,57 @@
+"""Fitting the sites that are too long for one task, with the same learner as all others."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybeam.models.examples import FIT_ROWS, Examples, input_matrix
+from daybeam.models.regressor import learn, training_shard
+from daybeam.models.scoring import MODEL_SCHEMA, model_rows
+from daybeam.models.settings import Learner
+from daybeam.operators.folds import UNSEEN
+from daybeam.operators.long_sites import in_shards
+from daybeam.operators.solvers import SHARD_SCHEMA, Shard, shard_rows, solve_on_cluster
+from daybeam.runtime import checkpoint, output_folder
+from daybeam.schema import FOLD, HELD_OUT, HISTORY_ROWS, LEARNER, ROW_INDEX, SITE, TARGET
+
+# The driver holds the growing trees of this many fits, and never any rows or histograms.
+_FITS_AT_ONCE = 64
+
+
+def fitting_rows(rows: pa.Table, x: np.ndarray, fit: dict) -> Shard:
+    """Those of some rows of its site, with the inputs `x`, that a fit learns from."""
+    y, fold, index = (rows[name].to_numpy() for name in (TARGET, FOLD, ROW_INDEX))
+    chosen = (fold != UNSEEN) & (fold != fit[HELD_OUT]) & np.isfinite(y)
+    if fit[HISTORY_ROWS] is not None:
+        chosen &= index < fit[HISTORY_ROWS]
+    return training_shard(x[chosen], y[chosen], index[chosen])
+
+
+def fit_on_cluster(examples: Examples, fits: DataFrame) -> DataFrame:
+    """The model table of `fits`. All folds and learners of a site advance in the same passes."""
+    spark, folder = fits.sparkSession, output_folder(fits.sparkSession)
+    spark.createDataFrame([], MODEL_SCHEMA).write.parquet(folder)
+    pending = checkpoint(fits.orderBy(SITE)).toLocalIterator()
+    for group in batched((fit.asDict(recursive=True) for fit in pending), _FITS_AT_ONCE):
+        solvers = [learn(Learner(**fit[LEARNER])) for fit in group]
+        models = solve_on_cluster(solvers, _shards(examples, group))
+        spark.createDataFrame(model_rows(zip(group, models))).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _shards(examples: Examples, fits: Sequence[dict]) -> DataFrame:
+    def for_each_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        x, site = input_matrix(rows), rows[SITE][0].as_py()
+        own = ((number, fit) for number, fit in enumerate(fits) if fit[SITE] == site)
+        return shard_rows((number, fitting_rows(rows, x, fit)) for number, fit in own)
+
+    rows = examples.rows.where(F.col(SITE).isin(*{fit[SITE] for fit in fits}))
+    sizes = examples.sites.select(SITE, FIT_ROWS)
+    return in_shards(rows, sizes).applyInArrow(for_each_fit, SHARD_SCHEMA)

@@ -1,27 +1,32 @@
-"""Histogram regression trees for the bounded rows of one site that a Spark task holds.
+"""Histogram regression trees, grown level by level from sums over the shards of their rows.
 
-The fits of a task, which are the folds of one learner, grow side by side and level by level, so one
-array operation serves them all. They share no statistics: a fit gives the same trees either way.
+Every split is the best one over all borders of all inputs that its tree may see. Gradients are
+rounded to integers and rows are sampled by a hash of their key, so the trees are the same
+however the rows are divided or ordered.
+
+Functions that take `rows` run on a shard. It holds the filled inputs `x`, each row's `residual`
+and `key`, and what the functions here add to that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from daybeam.models.settings import Learner
+from daybeam.operators.solvers import Ranked, Shard, Solver, Total, Update, medians
 
-# An input's bins are spread evenly over a scale of ranks. Each tree cuts that scale into 16 slots
-# at a random offset and splits only between slots. The ensemble so reaches every border, while the
-# cost of a tree does not depend on the number of bins.
-_SLOTS = 16
-_SLOT_WIDTH = 256
-_RANKS = (_SLOTS - 1) * _SLOT_WIDTH
-_RUNNING_SUM = np.tri(_SLOTS)
 # Arrays of this length stay in the processor's cache.
 _CHUNK = 1 << 15
+# The most histogram cells that a shard holds at once.
+_MAX_CELLS = 1 << 22
+# Residuals are rounded to these shares of their first range, for splits and for leaf values.
+_SPLIT_RESOLUTION, _LEAF_RESOLUTION = 2.0**-20, 2.0**-32
+# An odd multiplier that spreads bits well: 2^64 divided by the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Trees(NamedTuple):
@@ -47,185 +52,224 @@ class Trees(NamedTuple):
             yield self.value[node]
 
 
-NO_TREES = Trees(*(np.empty(0, kind) for kind in (int, int, float, int, float, float)))
+_NODE_TYPES = (np.int64, np.int16, float, np.int32, float, np.float32)
+NO_TREES = Trees(*(np.empty(0, kind) for kind in _NODE_TYPES))
 
 
-class _Nodes(NamedTuple):
-    """One tree per fit. A row goes left if its slot in ``column`` is at most ``cut``."""
+class _Level(NamedTuple):
+    """The nodes that may split next: all `larger` siblings, then the `smaller` that are open.
 
-    fit: np.ndarray
-    column: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    gain: np.ndarray
+    `parents` are places in the level before, and `node_count` is the size of the tree so far.
+    """
+
+    larger: np.ndarray = np.zeros(1, int)
+    smaller: np.ndarray = np.zeros(0, int)
+    is_open: np.ndarray = np.zeros(0, bool)
+    parents: np.ndarray = np.zeros(0, int)
+    node_count: int = 1
 
+    def nodes(self) -> np.ndarray:
+        return np.concatenate([self.larger, self.smaller[self.is_open]])
+
+
+def grow_trees(learner: Learner, count: int, inputs: int, reach: float) -> Solver:
+    """The ensemble for `count` rows whose residuals lie within `reach` of zero."""
+    random = np.random.default_rng(learner.seed)
+    borders = yield from _find_borders(learner.bins, count, random.random((inputs, 1)))
+    yield Update(partial(_bin, borders))
 
-def fit_trees(
-    xs: Sequence[np.ndarray], residuals: Sequence[np.ndarray], learner: Learner
-) -> list[Trees]:
-    """Fit one ensemble to each pair of inputs and centred targets."""
-    ranks, borders = zip(*(_rank(x, learner.bins) for x in xs))
-    ranks, residual = np.concatenate(ranks), np.concatenate(residuals)
-    sizes, inputs = [len(x) for x in xs], ranks.shape[1]
-    fit_of_row = np.repeat(np.arange(len(xs)), sizes)
     boosted, allowed = learner.kind == "boosted", max(1, round(learner.input_share * inputs))
     rate = learner.learning_rate if boosted else 1 / learner.rounds
-    random = np.random.default_rng(learner.seed)
-    row_draws = [(np.random.default_rng([learner.seed, size]), size) for size in sizes]
-    grown, node_count = [], 0
+    reach = 2.0 ** np.frexp(reach)[1]
+    unit = None if boosted and learner.loss == "absolute" else reach * _SPLIT_RESOLUTION
+    grown, root = [], 0
     for _ in range(learner.rounds):
-        chosen, seen, sampled, barred = np.arange(inputs), ranks, None, [None] * learner.depth
+        chosen, barred = np.arange(inputs), [None] * learner.depth
         if allowed < inputs and boosted:
             chosen = random.permutation(inputs)[:allowed]
-            seen = ranks.take(chosen, axis=1)
         elif allowed < inputs:
             # No later tree corrects one that misses a vital input, so a forest draws per level.
             barred = [random.permutation(inputs)[allowed:] for _ in barred]
-        if learner.row_share < 1:
-            sampled = np.concatenate([draw.random(n) for draw, n in row_draws]) < learner.row_share
-        offset = int(random.integers(_SLOT_WIDTH))
-        slots = (seen + offset) // _SLOT_WIDTH
-        gradient = np.sign(residual) if boosted and learner.loss == "absolute" else residual
-        leaf, nodes = _grow(slots, gradient, fit_of_row, sampled, barred, learner)
-        count = len(nodes.fit)
-        is_root = np.arange(count) < len(xs)
-        value = rate * _leaf_steps(leaf, residual, sampled, count, learner) * ~is_root
+        salt = random.integers(2**64, dtype=np.uint64)
+        yield Update(partial(_start_tree, learner, chosen, unit, salt))
+        column, cut, left, gain, size = yield from _grow(learner, barred, unit or 1, count)
+
+        is_leaf = left == np.arange(len(left))
+        value = rate * (yield from _leaf_steps(learner, size * is_leaf, reach * _LEAF_RESOLUTION))
         if boosted:
-            residual = residual - value[leaf]
-        split = chosen[nodes.column], (nodes.cut + 1) * _SLOT_WIDTH - offset
-        grown.append((nodes.fit, is_root, *split, nodes.left + node_count, value, nodes.gain))
-        node_count += count
-    fit, *columns = (np.concatenate(part) for part in zip(*grown))
-    return [_extract(fit == index, own, *columns) for index, own in enumerate(borders)]
-
-
-def _rank(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bin each input by its quantiles; return the rows' ranks and the borders between the bins."""
-    ranks = np.empty(x.shape, np.uint16)
-    borders = np.full((x.shape[1], bins), np.inf)
-    for index, values in enumerate(x.T):
-        distinct, position, counts = np.unique(values, return_inverse=True, return_counts=True)
-        below = np.arange(len(distinct) - 1)
-        if len(distinct) > bins:
-            quantiles = np.searchsorted(counts.cumsum(), np.arange(1, bins) * len(x) / bins)
-            below = np.unique(np.minimum(quantiles, below[-1]))
-        borders[index, : len(below)] = (distinct[below] + distinct[below + 1]) / 2
-        bin_of_value = np.searchsorted(below, np.arange(len(distinct)))
-        ranks[:, index] = (bin_of_value * _RANKS // (len(below) + 1))[position]
-    return ranks, borders
-
-
-def _grow(
-    slots: np.ndarray,
-    gradient: np.ndarray,
-    fit_of_row: np.ndarray,
-    sampled: np.ndarray | None,
-    barred: Sequence[np.ndarray | None],
-    learner: Learner,
-) -> tuple[np.ndarray, _Nodes]:
-    """Grow one tree per fit on the ``sampled`` rows, without each level's ``barred`` inputs.
-
-    Returns the leaf of every row, sampled or not, and the nodes.
+            yield Update(partial(_take_step, value))
+        feature = chosen[column]
+        grown.append(([root], feature, borders[feature, cut], left + root, value, gain))
+        root += len(left)
+    arrays = map(np.concatenate, zip(*grown))
+    return Trees(*(array.astype(kind) for array, kind in zip(arrays, _NODE_TYPES)))
+
+
+def _find_borders(bins: int, count: int, phases: np.ndarray) -> Solver:
+    """Borders between all values of an input that has few, else at quantiles moved by `phases`.
+
+    Each input's row ends in infinity.
     """
-    rows, inputs = slots.shape
-    # A row weighs 1 plus its gradient, in a unit that keeps a fit's gradients below 1/2 in total.
-    # A sum of weights then holds a row count, its nearest integer, and a gradient sum, the rest.
-    # Rounding to 32 binary places makes all such sums exact, in whatever order they are taken.
-    unit = 4 * np.bincount(fit_of_row, np.abs(gradient)) + 1e-100
-    weight = 1 + np.rint(gradient * (2.0**32 / unit)[fit_of_row]) / 2.0**32
-    cells = slots * inputs + np.arange(inputs, dtype=np.uint16)
-
-    def sums_below(members, position, nodes):
-        """For each node, slot and input: the weight of the node's rows up to that slot."""
-        size = nodes * _SLOTS * inputs
-        first_cell = (position[members] * (_SLOTS * inputs)).astype(np.min_scalar_type(size))
-        index = np.repeat(first_cell, inputs) + cells.take(members, axis=0).ravel()
-        sums, step = np.zeros(size), max(_CHUNK, 4 * size) // inputs
-        for start in range(0, len(members), step):
-            weights = np.repeat(weight[members[start : start + step]], inputs)
-            sums += np.bincount(index[start * inputs : (start + step) * inputs], weights, size)
-        return _RUNNING_SUM @ sums.reshape(nodes, _SLOTS, inputs)
-
-    count = len(unit)
-    capacity = min(2 * rows, count << (learner.depth + 1))
-    fit, left, column = np.arange(capacity), np.arange(capacity), np.zeros(capacity, np.intp)
-    cut, gain = np.full(capacity, _SLOTS, np.uint16), np.zeros(capacity)
-    node, starts = fit_of_row, np.arange(rows) * inputs
-    counted = np.arange(rows) if sampled is None else np.flatnonzero(sampled)
-    frontier, below = np.arange(count), sums_below(counted, node, count)
-    for level in range(1, learner.depth + 1):
-        best, best_gain, left_rows, right_rows = _best_splits(below, barred[level - 1], learner)
-        best_gain = best_gain * unit[fit[frontier]] ** 2
-        splits = np.flatnonzero(best_gain > learner.min_gain)
-        parents, children = frontier[splits], np.arange(count, count + 2 * len(splits), 2)
-        cut[parents], column[parents] = np.divmod(best[splits], inputs)
-        left[parents], gain[parents] = children, best_gain[splits]
-        fit[children] = fit[children + 1] = fit[parents]
-        count += 2 * len(splits)
-        node = left[node] + (slots.take(starts + column[node]) > cut.take(node))
-
-        left_rows, right_rows = left_rows[splits], right_rows[splits]
-        larger_is_open = np.maximum(left_rows, right_rows) >= 2 * learner.min_leaf_rows
-        if level == learner.depth or not larger_is_open.any():
+
+    def lowest(values: np.ndarray) -> np.ndarray:
+        return np.unique(values)[: bins + 1]
+
+    def unite(one: list, other: list) -> list:
+        return [lowest(np.concatenate(both)) for both in zip(one, other)]
+
+    [distinct] = yield Total(lambda rows: [list(map(lowest, rows.x.T))], merge=unite)
+    sides = [(values[:-1], values[1:]) for values in distinct]
+    if len(rich := np.flatnonzero([len(values) > bins for values in distinct])):
+        above = ((np.arange(0.5, bins - 1) + phases[rich]) * count / bins).clip(1, count - 1)
+        ranks = np.stack([above - 1, above], axis=1).astype(int)
+        groups = np.repeat(np.arange(len(rich)), ranks[0].size)
+        found = yield Ranked(lambda rows: by_column(rows.x[:, rich]), groups, ranks.ravel())
+        for index, both in zip(rich, found.reshape(ranks.shape)):
+            sides[index] = both
+
+    borders = np.full((len(sides), bins), np.inf)
+    for row, (lower, upper) in zip(borders, sides):
+        between = np.unique((lower + upper) / 2)
+        row[: len(between)] = between
+    return borders
+
+
+def by_column(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The finite values of a matrix, each with the number of its column."""
+    known = np.isfinite(x)
+    return np.nonzero(known)[1], x[known]
+
+
+def _grow(learner: Learner, barred: Sequence[np.ndarray | None], unit: float, count: int) -> Solver:
+    """One tree, without each level's `barred` inputs. A row goes left if its bin in a node's
+    `column` is at most its `cut`."""
+    capacity, level = min(2 * count, 2 << learner.depth), _Level()
+    column, size, gain = np.zeros(capacity, int), np.zeros(capacity, int), np.zeros(capacity)
+    cut, left = np.full(capacity, learner.bins - 1), np.arange(capacity)
+    # Single precision is faster, and serves while it holds every count exactly.
+    number_type = np.float32 if count < 2**20 else float
+    for excluded in barred:
+        choose = partial(_best_splits, learner, excluded, number_type)
+        found = yield Total(partial(_histograms, learner.bins, level), choose)
+        cell, merit, left_rows, right_rows = map(np.concatenate, zip(*found))
+        merit = merit * unit * unit
+        splits = np.flatnonzero(merit > learner.min_gain)
+        parents, end = level.nodes()[splits], level.node_count + 2 * len(splits)
+        children = np.arange(level.node_count, end, 2)
+        column[parents], cut[parents] = np.divmod(cell[splits], learner.bins)
+        left[parents], gain[parents] = children, merit[splits]
+        size[children], size[children + 1] = left_rows[splits], right_rows[splits]
+        yield Update(partial(_descend, column[:end].copy(), cut[:end].copy(), left[:end].copy()))
+
+        leans_right = size[children + 1] >= size[children]
+        larger, smaller = children + leans_right, children + ~leans_right
+        goes_on, is_open = (size[side] >= 2 * learner.min_leaf_rows for side in (larger, smaller))
+        level = _Level(larger[goes_on], smaller[goes_on], is_open[goes_on], splits[goes_on], end)
+        if not goes_on.any():
             break
-        # Only the smaller child is counted; the larger is its parent minus that.
-        smaller = (children + (right_rows < left_rows))[larger_is_open]
-        larger = (children + (right_rows >= left_rows))[larger_is_open]
-        position = np.full(count, -1)
-        position[smaller] = np.arange(len(smaller))
-        position = position[node]
-        counted = np.flatnonzero(position >= 0 if sampled is None else sampled & (position >= 0))
-        of_smaller = sums_below(counted, position, len(smaller))
-        is_open = np.minimum(left_rows, right_rows)[larger_is_open] >= 2 * learner.min_leaf_rows
-        frontier = np.concatenate([larger, smaller[is_open]])
-        below = np.concatenate([below[splits[larger_is_open]] - of_smaller, of_smaller[is_open]])
-    return node, _Nodes(*(array[:count].copy() for array in (fit, column, cut, left, gain)))
+    return [array[: level.node_count] for array in (column, cut, left, gain, size)]
 
 
 def _best_splits(
-    below: np.ndarray, barred: np.ndarray | None, learner: Learner
+    learner: Learner, barred: np.ndarray | None, number_type: type, sums: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """Each node's best (slot, input) cell, its gain and the rows that go to either side."""
-    below = below.reshape(len(below), -1)
-    left_rows = np.rint(below)
-    left_sum, left_rows = (below - left_rows).astype(np.float32), left_rows.astype(np.float32)
-    rows, total = left_rows[:, -1:], left_sum[:, -1:]
-    right_rows, penalty = rows - left_rows, learner.l2_penalty + 1e-6
-    score = left_sum**2 / (left_rows + penalty) + (total - left_sum) ** 2 / (right_rows + penalty)
-    score *= np.minimum(left_rows, right_rows) >= learner.min_leaf_rows
+    """Each node's best (input, bin) cell, its gain, and the rows that go to either side."""
+    left_rows, left_sum = sums
+    rows, total, penalty = left_rows[:, -1], left_sum[:, -1] * 1.0, learner.l2_penalty + 1e-6
+    weight = rows + 2 * penalty
+    # A split's gain follows from how far its left sum lies from that side's share of the total.
+    on_left = left_rows.astype(number_type)
+    on_right = on_left[:, -1:] - on_left
+    is_allowed = np.minimum(on_left, on_right) >= learner.min_leaf_rows
+    on_left += penalty
+    on_right += penalty
+    score = left_sum.astype(number_type)
+    score -= on_left * (total / weight).astype(number_type)[:, None]
+    score *= score
+    score /= on_left * on_right
+    score *= is_allowed
     if barred is not None:
-        score.reshape(len(below), _SLOTS, -1)[:, :, barred] = 0
-    best = np.arange(len(below)), score.argmax(axis=1)
+        score.reshape(len(score), -1, learner.bins)[:, barred] = 0
+    best = np.arange(len(score)), score.argmax(axis=1)
     # The margin keeps rounding noise from passing as a gain.
-    unsplit = 1.0001 * (total**2 / (rows + penalty))[:, 0]
-    return best[1], score[best] - unsplit, left_rows[best], right_rows[best]
+    gain = score[best] * weight + total**2 * (1 / weight - (1 + 1e-9) / (rows + penalty))
+    return best[1], gain, left_rows[best], rows - left_rows[best]
 
 
-def _leaf_steps(
-    leaf: np.ndarray, residual: np.ndarray, sampled: np.ndarray | None, nodes: int, learner: Learner
-) -> np.ndarray:
+def _leaf_steps(learner: Learner, sizes: np.ndarray, unit: float) -> Solver:
     """The step that lowers the loss most in each leaf: a shrunk mean, or a median."""
-    if sampled is not None:
-        leaf, residual = leaf.compress(sampled), residual.compress(sampled)
-    rows = np.bincount(leaf, minlength=nodes)
-    if learner.loss == "squared" or not len(leaf):
-        return np.bincount(leaf, residual, nodes) / np.maximum(rows + learner.l2_penalty, 1)
-    by_value = residual.argsort()
-    by_leaf = leaf.astype(np.min_scalar_type(nodes)).take(by_value).argsort(kind="stable")
-    middle = rows.cumsum() - rows + np.array([(rows - 1) // 2, rows // 2])
-    return residual[by_value[by_leaf.take(middle, mode="clip")]].sum(axis=0) / 2 * (rows > 0)
-
-
-def _extract(own, borders, is_root, feature, right_rank, left, value, gain) -> Trees:
-    """Take one fit's nodes out of the shared arrays, and turn their ranks back into thresholds."""
-    feature, left = feature[own], (own.cumsum() - 1)[left[own]]
-    bins = np.isfinite(borders).sum(axis=1)[feature] + 1
-    last_left_bin = np.minimum((right_rank[own] * bins - 1) // _RANKS, bins - 1)
-    return Trees(
-        roots=np.flatnonzero(is_root[own]),
-        feature=feature.astype(np.int16),
-        threshold=borders[feature, last_left_bin],
-        left=left.astype(np.int32),
-        value=value[own],
-        gain=gain[own].astype(np.float32),
-    )
+    if learner.loss == "absolute":
+        return (yield from medians(_residuals_by_leaf, sizes))
+    [sums] = yield Total(partial(_leaf_sums, len(sizes), unit))
+    return sums * unit / np.maximum(sizes + learner.l2_penalty, 1) * (sizes > 0)
+
+
+def _bin(borders: np.ndarray, rows: Shard) -> None:
+    rows.x = np.column_stack(list(map(np.searchsorted, borders, rows.x.T))).astype(np.uint16)
+
+
+def _start_tree(
+    learner: Learner, chosen: np.ndarray, unit: float | None, salt: np.uint64, rows: Shard
+) -> None:
+    rows.chosen, rows.node, rows.histograms = chosen, np.zeros(len(rows.x), int), None
+    rows.sampled = np.arange(len(rows.x))
+    if learner.row_share < 1:
+        draws = (rows.key ^ salt) * _MIXER
+        draws = (draws ^ (draws >> 32)) * _MIXER
+        rows.sampled = np.flatnonzero(draws < learner.row_share * 2.0**64)
+    gradient = np.rint(rows.residual / unit) if unit else np.sign(rows.residual)
+    # A sum of these weights holds a row count in its low bits and a gradient sum above them.
+    rows.weight = (gradient.astype(np.int64) << len(rows.x).bit_length()) + 1
+
+
+def _histograms(bins: int, level: _Level, rows: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few nodes at a time, per input and bin: the rows and gradients up to that bin."""
+    nodes, cells, bits = level.nodes(), len(rows.chosen) * bins, len(rows.x).bit_length()
+    count = partial(_sums_below, rows, bins, level.node_count)
+    held, step = max(1, _MAX_CELLS // cells), max(1, _CHUNK // cells)
+    of_parents, rows.histograms = rows.histograms, None
+    for start in range(0, len(nodes), held):
+        if len(nodes) <= held and of_parents is not None:
+            # Only the smaller child is counted; the larger is its parent minus that.
+            smaller = count(level.smaller)
+            sums = np.concatenate([of_parents[level.parents] - smaller, smaller[level.is_open]])
+        else:
+            sums = count(nodes[start : start + held])
+        if len(nodes) <= held:
+            rows.histograms = sums
+        for first in range(0, len(sums), step):
+            yield sums[first : first + step] & ((1 << bits) - 1), sums[first : first + step] >> bits
+
+
+def _sums_below(rows: Shard, bins: int, node_count: int, nodes: np.ndarray) -> np.ndarray:
+    inputs, place = len(rows.chosen), np.full(node_count, -1)
+    place[nodes] = np.arange(len(nodes))
+    place = place[rows.node]
+    members = rows.sampled[place[rows.sampled] >= 0]
+    first_cells = np.arange(0, len(nodes) * inputs * bins, bins).reshape(len(nodes), inputs)
+    sums, step = np.zeros(first_cells.size * bins, np.int64), max(1, _CHUNK // inputs)
+    for start in range(0, len(members), step):
+        some = members[start : start + step]
+        seen, cells = rows.x.take(some, axis=0), first_cells.take(place[some], axis=0)
+        cells += seen if inputs == seen.shape[1] else seen.take(rows.chosen, axis=1)
+        np.add.at(sums, cells.ravel(), np.repeat(rows.weight[some], inputs))
+    return sums.reshape(-1, bins).cumsum(axis=1).reshape(len(nodes), -1)
+
+
+def _descend(column: np.ndarray, cut: np.ndarray, left: np.ndarray, rows: Shard) -> None:
+    seen = rows.x.take(np.arange(0, rows.x.size, rows.x.shape[1]) + column[rows.node])
+    rows.node = left[rows.node] + (seen > cut[rows.node])
+
+
+def _residuals_by_leaf(rows: Shard) -> tuple[np.ndarray, np.ndarray]:
+    return rows.node[rows.sampled], rows.residual[rows.sampled]
+
+
+def _leaf_sums(nodes: int, unit: float, rows: Shard) -> list[np.ndarray]:
+    (leaves, residuals), sums = _residuals_by_leaf(rows), np.zeros(nodes, np.int64)
+    np.add.at(sums, leaves, np.rint(residuals / unit).astype(np.int64))
+    return [sums]
+
+
+def _take_step(value: np.ndarray, rows: Shard) -> None:
+    rows.residual = rows.residual - value[rows.node]

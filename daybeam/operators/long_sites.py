@@ -11,24 +11,36 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.runtime import broadcast_if_small, checkpoint
+from daybeam.runtime import broadcast_if_small, checkpoint, full_parallelism
 from daybeam.schema import SITE, SITE_ROWS
 
 log = logging.getLogger(__name__)
 
 ROW_LIMIT_SETTING = "spark.daybeam.maxSiteRowsPerTask"
 DEFAULT_ROW_LIMIT = 300_000
+# Beyond this, a task's packed histogram sums could overflow.
+HIGHEST_ROW_LIMIT = 2_000_000
 MAX_LISTED_SITES = 1000
+_SHARDS_PER_ROW_LIMIT = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def row_limit(spark: SparkSession) -> int:
     """The most rows of one site that a task may hold."""
-    return int(spark.conf.get(ROW_LIMIT_SETTING, str(DEFAULT_ROW_LIMIT)))
+    return min(int(spark.conf.get(ROW_LIMIT_SETTING, str(DEFAULT_ROW_LIMIT))), HIGHEST_ROW_LIMIT)
+
+
+def in_shards(rows: DataFrame, sizes: DataFrame) -> GroupedData:
+    """Rows in groups of one site, well within the row limit. ``sizes`` has each site's count."""
+    spark = rows.sparkSession
+    shards = F.ceil(F.col("_size") * _SHARDS_PER_ROW_LIMIT / row_limit(spark))
+    dealt = rows.join(sizes.toDF(SITE, "_size"), SITE)
+    dealt = dealt.withColumn("_shard", F.pmod(F.xxhash64("*"), shards))
+    return dealt.repartition(full_parallelism(spark), SITE, "_shard").groupBy(SITE, "_shard")
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,218 @@
+"""Running one iterative solver either in a task or across the cluster.
+
+A solver is a generator that never sees rows. It yields requests about them, and gets answers
+that do not depend on how the rows are divided. Rows within the row limit are one shard, which
+the solver's own task holds. More rows are many shards, and each Spark job then answers the
+current request of all solvers at once. So size decides only where sums are taken.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from types import SimpleNamespace as Shard
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybeam.runtime import checkpoint
+
+SHARD_SCHEMA = "solver long, shard binary"
+_PART_SCHEMA = "solver long, place long, part binary"
+_REPLAYED_UPDATES = 48
+_TASKS_PER_MERGE = 256
+_DIGIT_BITS = 16
+
+
+@dataclass(frozen=True)
+class Update:
+    """Change every shard. There is no answer."""
+
+    apply: Callable[[Shard], None]
+
+
+@dataclass(frozen=True)
+class Total:
+    """Every shard gives the same number of `parts`, which are merged place by place.
+
+    The answer lists what `finish` makes of each; large parts so never reach the solver.
+    """
+
+    parts: Callable[[Shard], Iterable]
+    finish: Callable = lambda total: total
+    merge: Callable = np.add
+
+
+@dataclass(frozen=True)
+class Ranked:
+    """Every shard gives groups and `values`. The answer is the exact value at each rank, counted
+    from 0, within the group that stands at the same place in `groups`."""
+
+    values: Callable[[Shard], tuple[np.ndarray, np.ndarray]]
+    groups: np.ndarray
+    ranks: np.ndarray
+
+
+Solver = Generator[Update | Total | Ranked, Any, Any]
+
+
+def medians(values: Callable, counts: np.ndarray) -> Solver:
+    """The exact median of each group of `values`, whose sizes are known; 0 for an empty one."""
+    groups, result = np.flatnonzero(counts), np.zeros(len(counts))
+    if len(groups):
+        middle = np.concatenate([(counts[groups] - 1) // 2, counts[groups] // 2])
+        found = yield Ranked(values, np.tile(groups, 2), middle)
+        result[groups] = found.reshape(2, -1).mean(axis=0)
+    return result
+
+
+def solve_in_task(solver: Solver, shard: Shard):
+    """The result of a solver whose rows are all at hand."""
+    answer = None
+    while True:
+        try:
+            request = solver.send(answer)
+        except StopIteration as end:
+            return end.value
+        if isinstance(request, Update):
+            answer = request.apply(shard)
+        elif isinstance(request, Total):
+            answer = list(map(request.finish, request.parts(shard)))
+        else:
+            groups, values = request.values(shard)
+            order = values.argsort()
+            narrow = groups.astype(np.min_scalar_type(groups.max()))
+            order = order[narrow[order].argsort(stable=True)]
+            first = np.searchsorted(groups[order], request.groups)
+            answer = values[order[first + request.ranks]].astype(float)
+
+
+def shard_rows(shards: Iterable[tuple[int, Shard]]) -> Iterator[pa.RecordBatch]:
+    """Rows of SHARD_SCHEMA, from shards and the numbers of their solvers."""
+    for number, shard in shards:
+        yield pa.record_batch({"solver": [number], "shard": [pickle.dumps(shard)]})
+
+
+def solve_on_cluster(solvers: Sequence[Solver], shards: DataFrame) -> list:
+    """The results of solvers whose rows are `shards`, at least one for each.
+
+    Tasks keep nothing. They apply the latest updates to the last checkpoint of their shards, so
+    a lost executor costs a few tasks.
+    """
+    running = {number: _without_ranking(solver) for number, solver in enumerate(solvers)}
+    shards, updates, answers, results = checkpoint(shards), defaultdict(list), {}, {}
+    tasks = shards.rdd.getNumPartitions()
+    while True:
+        requests = {}
+        for number in running.keys() - results.keys():
+            try:
+                request = running[number].send(answers.get(number))
+                while isinstance(request, Update):
+                    updates[number].append(request)
+                    request = next(running[number])
+                requests[number] = request
+            except StopIteration as end:
+                results[number] = end.value
+        if not requests:
+            return [results[number] for number in running]
+        pending = {number: updates[number] for number in requests}
+        needed = shards.where(shards["solver"].isin(*requests))
+        if max(map(len, pending.values())) > _REPLAYED_UPDATES:
+            needed = shards = checkpoint(needed.mapInArrow(partial(_saved, pending), SHARD_SCHEMA))
+            updates, pending = defaultdict(list), {}
+        answers = _totals(needed, pending, requests, tasks)
+
+
+def _updated(updates: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Shard]]:
+    for batch in batches:
+        for number, stored in zip(batch["solver"].to_pylist(), batch["shard"]):
+            shard = pickle.loads(stored.as_py())
+            for update in updates.get(number, ()):
+                update.apply(shard)
+            yield number, shard
+
+
+def _saved(updates: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return shard_rows(_updated(updates, batches))
+
+
+def _totals(shards: DataFrame, updates: dict, requests: dict[int, Total], tasks: int) -> dict:
+    """Each solver's answer. Parts from very many tasks are merged in two steps."""
+
+    def part_row(number: int, place: int, part) -> pa.RecordBatch:
+        return pa.record_batch({"solver": [number], "place": [place], "part": [pickle.dumps(part)]})
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in _updated(updates, batches):
+            for place, part in enumerate(requests[number].parts(shard)):
+                yield part_row(number, place, part)
+
+    def merged(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        number, place, *of_some_tasks = (value.as_py() for value in key)
+        given = (pickle.loads(part.as_py()) for batch in batches for part in batch["part"])
+        total = reduce(requests[number].merge, given)
+        yield part_row(number, place, total if of_some_tasks else requests[number].finish(total))
+
+    totals = shards.mapInArrow(parts, _PART_SCHEMA)
+    if tasks > _TASKS_PER_MERGE:
+        totals = totals.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        totals = totals.groupBy("solver", "place", "tasks").applyInArrow(merged, _PART_SCHEMA)
+    totals = totals.groupBy("solver", "place").applyInArrow(merged, _PART_SCHEMA)
+    answers = defaultdict(list)
+    for number, _, total in sorted(totals.collect()):
+        answers[number].append(pickle.loads(total))
+    return answers
+
+
+def _without_ranking(solver: Solver) -> Solver:
+    """The same solver, with each ranking done as a few totals."""
+    answer = None
+    while True:
+        try:
+            request = solver.send(answer)
+        except StopIteration as end:
+            return end.value
+        answer = (yield from _select(request)) if isinstance(request, Ranked) else (yield request)
+
+
+def _select(request: Ranked) -> Solver:
+    """Radix selection: counts of the values' leading digits fix the wanted ones digit by digit."""
+    groups, ranks, beginnings = request.groups, request.ranks, ()
+    bits = np.zeros(len(ranks), np.uint64)
+    for _ in range(64 // _DIGIT_BITS):
+        count = partial(_count_digits, request.values, beginnings)
+        [(keys, counts)] = yield Total(count, merge=_add_counts)
+        before = np.cumsum(counts) - counts
+        place = before[np.searchsorted(keys, groups << _DIGIT_BITS)] + ranks
+        found = np.searchsorted(before, place, "right") - 1
+        bits = bits << _DIGIT_BITS | keys[found].astype(np.uint16)
+        wanted, groups = np.unique(keys[found], return_inverse=True)
+        ranks, beginnings = place - before[found], (*beginnings, wanted)
+    return np.where(bits >> 63, bits ^ 1 << 63, ~bits).view(float)
+
+
+def _count_digits(values: Callable, beginnings: Sequence[np.ndarray], shard: Shard) -> list:
+    groups, numbers = values(shard)
+    bits = numbers.astype(float).view(np.uint64)
+    # Flipped like this, the bits of floating-point numbers sort as the numbers do.
+    bits = np.where(bits >> 63, ~bits, bits ^ 1 << 63)
+    for wanted in (*beginnings, None):
+        keys = groups.astype(np.int64) << _DIGIT_BITS | (bits >> 64 - _DIGIT_BITS).astype(np.int64)
+        if wanted is not None:
+            stays = np.isin(keys, wanted)
+            groups, bits = np.searchsorted(wanted, keys[stays]), bits[stays] << _DIGIT_BITS
+    return [np.unique(keys, return_counts=True)]
+
+
+def _add_counts(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = np.concatenate([one, other], axis=1)
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, counts).astype(np.int64)

@@ -5,9 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from daybeam.models import presets
-from daybeam.models.regressor import Regressor, fit_regressors
+from daybeam.models import presets, trees
+from daybeam.models.regressor import Regressor, learn, training_shard
 from daybeam.models.settings import Learner
+from daybeam.operators.solvers import solve_in_task
 
 ONE_TREE = Learner("tree", rounds=1, learning_rate=1.0, l2_penalty=0.0, min_leaf_rows=5)
 
@@ -19,7 +20,7 @@ def sample(rows: int, seed: int = 0):
 
 
 def fit(x, y, learner: Learner) -> Regressor:
-    return fit_regressors([x], [y], learner)[0]
+    return solve_in_task(learn(learner), training_shard(x, y, np.arange(len(y))))
 
 
 def exhaustive_tree(x, y, depth: int) -> np.ndarray:
@@ -42,6 +43,19 @@ def test_a_tree_equals_exhaustive_search_on_inputs_with_few_values(seed):
     np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, y, 4))
 
 
+def test_a_tree_with_255_bins_equals_exhaustive_search_on_200_values():
+    x, y = sample(1200)
+    x = (x[:, :2] * 200).astype(int).astype(float)
+    model = fit(x, y, replace(ONE_TREE, depth=5, bins=255))
+    np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, y, 5))
+
+
+def test_one_deep_tree_can_use_every_border():
+    x = np.repeat(np.arange(200.0), 5)[:, None]
+    model = fit(x, x[:, 0], replace(ONE_TREE, depth=13, bins=255))
+    assert len(set(model.predict(x))) == 200
+
+
 @pytest.mark.parametrize("bins", [2, 17, 255, 1024])
 def test_thresholds_send_rows_to_the_leaves_they_were_fitted_in(bins):
     x, y = sample(3000)
@@ -63,10 +77,17 @@ def test_every_family_learns_and_survives_storage(learner):
 
 
 @pytest.mark.parametrize("learner", presets.THREE_BASES, ids=lambda learner: learner.name)
-def test_fits_that_share_a_task_do_not_affect_each_other(learner):
-    (x, y), (other_x, other_y) = sample(9000), sample(7001, seed=1)
-    together = fit_regressors([other_x, x], [1e6 * other_y, y], learner)[1]
-    assert np.array_equal(together.predict(other_x), fit(x, y, learner).predict(other_x))
+def test_the_order_of_rows_does_not_matter(learner):
+    (x, y), order = sample(3000), np.random.default_rng(2).permutation(3000)
+    shuffled = solve_in_task(learn(learner), training_shard(x[order], y[order], order))
+    np.testing.assert_allclose(shuffled.predict(x), fit(x, y, learner).predict(x), atol=1e-7)
+
+
+def test_levels_too_wide_to_hold_give_the_same_tree(monkeypatch):
+    (x, y), learner = sample(3000), replace(ONE_TREE, depth=9)
+    expected = fit(x, y, learner).predict(x)
+    monkeypatch.setattr(trees, "_MAX_CELLS", 5000)
+    assert np.array_equal(fit(x, y, learner).predict(x), expected)
 
 
 def test_a_prediction_does_not_depend_on_the_other_rows():

@@ -1,0 +1,38 @@
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from daybeam.operators import solvers
+from daybeam.operators.solvers import (
+    Shard,
+    Total,
+    Update,
+    medians,
+    shard_rows,
+    solve_in_task,
+    solve_on_cluster,
+)
+
+
+def test_answers_are_exact_however_rows_are_divided(spark, monkeypatch):
+    def negate(rows: Shard) -> None:
+        rows.values = -rows.values
+
+    def solver(negations: int):
+        for _ in range(negations):
+            yield Update(negate)
+        [counts] = yield Total(lambda rows: [np.bincount(rows.groups, minlength=6)])
+        return (yield from medians(lambda rows: (rows.groups, rows.values), counts))
+
+    random = np.random.default_rng(1)
+    groups = random.integers(0, 5, 1001)
+    values = random.normal(size=1001) * np.array([1e-300, 1, 1e300, 0, 1e-15])[groups] + groups // 4
+    expected = np.array([*(np.median(values[groups == group]) for group in range(5)), 0])
+    assert np.array_equal(solve_in_task(solver(2), Shard(groups=groups, values=values)), expected)
+
+    monkeypatch.setattr(solvers, "_TASKS_PER_MERGE", 2)
+    parts = np.split(np.arange(1001), [0, 1, 400, 700])
+    shards = [(n, Shard(groups=groups[at], values=values[at])) for n in (0, 1) for at in parts]
+    rows = spark.createDataFrame(pa.Table.from_batches(shard_rows(shards))).repartition(5)
+    assert np.array_equal(solve_on_cluster([solver(2), solver(101)], rows), [expected, -expected])
