@@ -6,27 +6,40 @@ Blends learn only from rows in which the target and all forecasts are finite.
 from __future__ import annotations
 
 import itertools
-import logging
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import array_of, quoted
-from daybeam.operators.long_sites import LongSites
+from daybeam.operators.long_sites import MAX_LISTED_SITES, LongSites, in_shards
+from daybeam.operators.solvers import (
+    SHARD_SCHEMA,
+    Shard,
+    Solver,
+    Total,
+    Update,
+    shard_rows,
+    solve_in_task,
+    solve_on_cluster,
+)
 from daybeam.operators.summaries import join_summary
-from daybeam.runtime import checkpoint, full_parallelism, written
+from daybeam.runtime import checkpoint, full_parallelism
 from daybeam.schema import CONSTANT_BELOW, PREDICTION, SITE, TARGET
 
-log = logging.getLogger(__name__)
-
 INTERCEPT, WEIGHTS, ROWS = "intercept", "weights", "time_count"
 # Directions with less than this share of the largest variance count as absent.
 _RANK_TOLERANCE = 1e-13
-_MAX_LOCAL_PASSES, _MAX_CLUSTER_PASSES = 2000, 100
+_OPTIMALITY_GAP, _ROUNDING = 1e-3, 1e-10
+_MAX_NEWTON_STEPS = 500
+_STEP_SIZES = 0.5 ** np.arange(16)
+_ABSOLUTE_BLEND = (
+    f"{SITE} string, {ROWS} long, {INTERCEPT} double, {WEIGHTS} array<double>, mae double"
+)
 
 
 def _usable(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
@@ -48,9 +61,7 @@ def apply_blend(
     return joined.withColumn(column, blended(forecasts)).drop(INTERCEPT, WEIGHTS)
 
 
-def least_squares(
-    rows: DataFrame, forecasts: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def least_squares(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     """Each site's unpenalised blend and its ``mse``; among equal fits, the smallest weights.
 
     Rows are reduced to one covariance matrix per site before the shuffle, and only these small
@@ -62,13 +73,8 @@ def least_squares(
     rows = _usable(rows, forecasts).withColumn("values", array_of("{0}", [*forecasts, TARGET]))
     cells = rows.select("*", F.posexplode(first).alias("cell", "first"))
     a, b = F.col("values")[F.col("first")], F.col("values")[second[F.col("cell")]]
-    if weight is None:
-        mean, covariance = F.avg(b), F.covar_pop(a, b)
-    else:
-        mean_a, mean, product = (F.sum(x * F.col(weight)) / F.sum(weight) for x in (a, b, a * b))
-        covariance = product - mean_a * mean
     moments = cells.groupBy(SITE, "cell").agg(
-        F.count(F.lit(1)).alias(ROWS), mean.alias("mean"), covariance.alias("covariance")
+        F.count(F.lit(1)).alias(ROWS), F.avg(b).alias("mean"), F.covar_pop(a, b).alias("covariance")
     )
     matrices = moments.groupBy(SITE, ROWS).agg(
         F.sort_array(F.collect_list(F.struct("cell", "mean", "covariance"))).alias("cells")
@@ -102,67 +108,106 @@ def _solve(means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
 def least_absolute(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     """Each site's unpenalised blend with the lowest mean absolute error, and that ``mae``.
 
-    This is least squares, repeated with each row weighed by the inverse of its last error: within
-    one task for a site that fits it, and as passes over the cluster for a longer one.
+    One solver serves sites of every size. It proves its error within 0.1% of the lowest, and
+    raises an error rather than return a blend without that proof.
     """
-    forecasts = list(forecasts)
-    schema = f"{SITE} string, {ROWS} long, {INTERCEPT} double, {WEIGHTS} array<double>, mae double"
+    spark = rows.sparkSession
 
-    def fit_site(site: pd.DataFrame) -> pd.DataFrame:
-        site = site.sort_values([TARGET, *forecasts])
-        blend = _reweight(site[forecasts].to_numpy(), site[TARGET].to_numpy())
-        return pd.DataFrame([(site[SITE].iloc[0], len(site), *blend)])
+    def shard_of(part: pa.Table) -> Shard:
+        values = np.column_stack([part[name].to_numpy() for name in (*forecasts, TARGET)])
+        return Shard(values=values[np.lexsort(values.T)])
+
+    def fit_site(site: pa.Table) -> pa.Table:
+        blend = solve_in_task(_lowest_absolute_error(), shard_of(site))
+        return pa.Table.from_pylist([{SITE: site[SITE][0].as_py(), **blend}])
 
     def in_tasks(part: DataFrame) -> DataFrame:
-        spread = part.repartition(full_parallelism(part.sparkSession), SITE)
-        return spread.groupBy(SITE).applyInPandas(fit_site, schema)
+        spread = part.repartition(full_parallelism(spark), SITE)
+        return spread.groupBy(SITE).applyInArrow(fit_site, _ABSOLUTE_BLEND)
+
+    def fit_together(sites: Sequence[str]) -> DataFrame:
+        def pack(part: pa.Table) -> pa.Table:
+            number = sites.index(part[SITE][0].as_py())
+            return pa.Table.from_batches(shard_rows([(number, shard_of(part))]))
+
+        own = rows.where(F.col(SITE).isin(*sites))
+        shards = in_shards(own, own.groupBy(SITE).count()).applyInArrow(pack, SHARD_SCHEMA)
+        blends = solve_on_cluster([_lowest_absolute_error() for _ in sites], shards)
+        named = [{SITE: site, **blend} for site, blend in zip(sites, blends)]
+        return spark.createDataFrame(named, _ABSOLUTE_BLEND)
+
+    def on_cluster(part: DataFrame) -> DataFrame:
+        sites = (row[SITE] for row in checkpoint(part.select(SITE).distinct()).toLocalIterator())
+        groups = itertools.batched(sites, MAX_LISTED_SITES)
+        return reduce(DataFrame.union, map(fit_together, groups))
 
     rows = checkpoint(_usable(rows, forecasts).select(SITE, *map(quoted, forecasts), TARGET))
-    on_cluster = partial(_reweight_on_cluster, forecasts=forecasts)
     return LongSites.find(rows).route(rows, short=in_tasks, long=on_cluster)
 
 
-def _reweight(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray, float]:
-    """Stops once linear-programming duality proves the error within 0.1% of the optimum."""
-    centre = x.mean(axis=0)
-    design = np.column_stack([np.ones(len(y)), x - centre])
-    root_weight, lowest, bound, best = np.ones(len(y)), np.inf, 0.0, None
-    for step in range(_MAX_LOCAL_PASSES):
-        solution = np.linalg.lstsq(design * root_weight[:, None], y * root_weight, rcond=1e-11)[0]
-        error = y - design @ solution
-        mae, dual = np.abs(error).mean(), error * root_weight**2
-        if mae < lowest:
-            lowest, best = mae, solution
-        if mae < 1e-9:
-            break
-        bound = max(bound, (dual * error).mean() / np.abs(dual).max())
-        if lowest <= 1.001 * bound:
-            break
-        # A floor that shrinks gradually keeps early, accidental exact fits from taking over.
-        floor = mae * max(0.7**step, 1e-4)
-        root_weight = np.sqrt(floor / np.maximum(np.abs(error), floor))
-    return best[0] - best[1:] @ centre, best[1:], lowest
-
-
-def _reweight_on_cluster(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
-    """Stops once no site gains more than 0.001% from a pass."""
-    error = F.abs(blended(forecasts) - F.col(TARGET))
-
-    def measured(blends: DataFrame) -> DataFrame:
-        blends = written(blends.drop("mse"))
-        errors = rows.join(blends, SITE).groupBy(SITE).agg(F.avg(error).alias("mae"))
-        return written(blends.join(errors, SITE))
-
-    current = measured(least_squares(rows, forecasts))
-    for _ in range(_MAX_CLUSTER_PASSES):
-        weight = 1 / F.greatest(error, F.col("mae") / 1000, F.lit(1e-12))
-        weighted = rows.join(current, SITE).withColumn("_weight", weight)
-        before = current.select(SITE, F.col("mae").alias("before"))
-        current = measured(least_squares(weighted, forecasts, "_weight"))
-        if current.join(before, SITE).where("mae < before * (1 - 1e-5) - 1e-9").isEmpty():
-            return current
-    log.warning("a blend was still improving after %d passes", _MAX_CLUSTER_PASSES)
-    return current
+def _lowest_absolute_error() -> Solver:
+    """Newton's method on a smoothed absolute error that is sharpened step by step.
+
+    Each Newton step also yields weights on the rows that no blend correlates with. By linear
+    programming duality, the weighted errors bound every blend's absolute error from below.
+    """
+    [sums] = yield Total(lambda rows: [np.append(rows.values.sum(axis=0), len(rows.values))])
+    count, centre = int(sums[-1]), sums[:-1] / sums[-1]
+    [scatter] = yield Total(lambda rows: [(rows.values - centre).T @ (rows.values - centre)])
+    scatter = scatter / count
+    variances, directions = np.linalg.eigh(scatter[:-1, :-1])
+    real = variances > max(_RANK_TOLERANCE * variances[-1], CONSTANT_BELOW**2)
+    basis = directions[:, real] / np.sqrt(variances[real])
+    yield Update(partial(_decorrelate, centre, basis))
+
+    terms, bound = np.append(0, scatter[:-1, -1] @ basis), 0.0
+    [error] = yield Total(lambda rows: [np.abs(rows.y - rows.x @ terms).sum()])
+    smoothing, noise = error / count, count * _ROUNDING * (1 + np.sqrt(scatter[-1, -1]))
+    for _ in range(_MAX_NEWTON_STEPS):
+        if error <= (1 + _OPTIMALITY_GAP) * bound + noise:
+            weights = basis @ terms[1:]
+            intercept = float(centre[-1] + terms[0] - weights @ centre[:-1])
+            mae = float(error / count)
+            return {ROWS: count, INTERCEPT: intercept, WEIGHTS: weights.tolist(), "mae": mae}
+        [system] = yield Total(partial(_newton_system, terms, smoothing))
+        step = np.linalg.solve(system[:, :-1], system[:, -1])
+        trial = partial(_try_step, terms, smoothing, step)
+        [(losses, errors, dual, largest)] = yield Total(trial, merge=_merge_trials)
+        bound, best = max(bound, dual / largest), losses.argmin()
+        terms, error = terms + _STEP_SIZES[best] * step, errors[best]
+        if largest < 1.2:
+            smoothing = max(smoothing / 5, error / count * _OPTIMALITY_GAP / 4)
+    raise ArithmeticError(f"no blend was proven best within {_MAX_NEWTON_STEPS} steps")
+
+
+def _decorrelate(centre: np.ndarray, basis: np.ndarray, rows: Shard) -> None:
+    values = rows.values - centre
+    rows.x, rows.y = np.insert(values[:, :-1] @ basis, 0, 1, axis=1), values[:, -1]
+
+
+def _smoothed(errors: np.ndarray, smoothing: float) -> tuple[np.ndarray, ...]:
+    """The log-barrier form of the absolute value, its slope and its curvature."""
+    root = np.hypot(errors, smoothing)
+    wide = root + smoothing
+    return root - smoothing * np.log(wide), errors / wide, smoothing / (root * wide)
+
+
+def _newton_system(terms: np.ndarray, smoothing: float, rows: Shard) -> list[np.ndarray]:
+    _, slope, curvature = _smoothed(rows.y - rows.x @ terms, smoothing)
+    return [rows.x.T @ np.column_stack([rows.x * curvature[:, None], slope])]
+
+
+def _try_step(terms: np.ndarray, smoothing: float, step: np.ndarray, rows: Shard) -> list[tuple]:
+    """The loss and error at each step size; the weighted errors, and the largest such weight."""
+    errors, change = rows.y - rows.x @ terms, rows.x @ step
+    _, slope, curvature = _smoothed(errors, smoothing)
+    dual, tried = slope - curvature * change, errors - np.outer(_STEP_SIZES, change)
+    losses = _smoothed(tried, smoothing)[0].sum(axis=1)
+    return [(losses, np.abs(tried).sum(axis=1), dual @ errors, np.abs(dual).max())]
+
+
+def _merge_trials(one: tuple, other: tuple) -> tuple:
+    return *map(np.add, one[:-1], other[:-1]), max(one[-1], other[-1])
 
 
 def best_weighted_mean(rows: DataFrame, forecasts: Sequence[str], votes: int = 3) -> DataFrame:

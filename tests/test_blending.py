@@ -71,13 +71,21 @@ def test_least_absolute_reaches_the_optimum(spark, hard_sites):
         assert blend.mae <= 1.002 * lowest_absolute_error(x, y) + 1e-6
 
 
-def test_least_absolute_across_the_cluster_reaches_the_optimum(spark, hard_sites, limit_site_rows):
-    limit_site_rows(10)
-    rows = hard_sites[hard_sites["location"].isin(["plain", "twins", "exact", "5 rows"])]
-    for blend, x, y in each_site(rows, blending.least_absolute(spark.createDataFrame(rows), NAMES)):
+def test_least_absolute_is_the_same_across_the_cluster(spark, hard_sites, limit_site_rows):
+    rows = spark.createDataFrame(hard_sites)
+    in_tasks = as_pandas(blending.least_absolute(rows, NAMES)).set_index("location")
+    limit_site_rows(1)
+    for blend, x, y in each_site(hard_sites, blending.least_absolute(rows, NAMES)):
         recomputed = np.abs(blend.intercept + x @ blend.weights - y).mean()
         assert blend.mae == pytest.approx(recomputed, abs=1e-6)
-        assert blend.mae <= 1.01 * lowest_absolute_error(x, y) + 1e-6
+        assert blend.mae <= 1.002 * lowest_absolute_error(x, y) + 1e-6
+        np.testing.assert_allclose(blend.weights, in_tasks["weights"][blend.location], atol=1e-6)
+
+
+def test_an_unproven_blend_is_never_returned(spark, hard_sites, monkeypatch):
+    monkeypatch.setattr(blending, "_MAX_NEWTON_STEPS", 2)
+    with pytest.raises(Exception, match="no blend was proven best"):
+        blending.least_absolute(spark.createDataFrame(hard_sites), NAMES).collect()
 
 
 def test_best_weighted_mean_finds_a_single_member_or_a_mix(spark):
