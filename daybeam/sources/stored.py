@@ -8,9 +8,12 @@ renamed or deleted. One job at a time may write a table.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cache
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,24 +24,29 @@ from daybeam.sources import files
 from daybeam.sources.tables import InputError, append
 
 DAY = "_day"
-_COMMIT, _DELETED = "_commit", "_deleted"
+_MONTH, _COMMIT, _DELETED = "filed_under", "_commit", "_deleted"
 
-# Picks stored rows by their keys or DAY, before versions of a key are compared.
-Scope = Callable[[DataFrame], DataFrame]
 
+class Scope(NamedTuple):
+    """A part of a keyed table.
+
+    pick: picks stored rows by their keys or DAY, before versions of a key are compared.
+    reaches: tells from the first day of a month whether any such row can lie in it.
+    """
+
+    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    reaches: Callable[[date], bool] = lambda month: True
 
-def everything(rows: DataFrame) -> DataFrame:
-    """The scope of a whole table."""
-    return rows
+
+everything = Scope()
 
 
 def within(scope: Scope, rows: DataFrame, time: str = TIME) -> DataFrame:
     """Apply a scope to rows that do not come from a keyed table."""
-    return pick(scope(rows.withColumn(DAY, F.col(time).cast("date"))), rows.columns)
+    return pick(scope.pick(rows.withColumn(DAY, F.col(time).cast("date"))), rows.columns)
 
 
 class _Commit(NamedTuple):
-    number: int
     replaces_from: int
     level: int
     folder: str
@@ -50,19 +58,30 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._markers: list[str] = []
+        self._known: dict[int, _Commit] = {}
+
+    def version(self) -> int:
+        """The number of completed writes, found in a few probes however long the log is."""
+        count, step = max(self._known, default=-1) + 1, 1
+        while step:
+            if self._entry(count + step - 1):
+                count, step = count + step, 2 * step
+            else:
+                step //= 2
+        return count
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return self._entry(0) is not None
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write under this batch name has completed."""
-        return bool(batch) and any(commit.batch == batch for commit in self._commits())
+        self._index_batch(self.version() - 1)
+        return files.exists(self.spark, self._batch_marker(quote(batch, safe="")))
 
     def folders(self) -> list[str]:
         """The folders that make up the table. Others under ``data/`` are no longer needed."""
-        return [self._folder(commit.folder) for commit in self._live()]
+        return [commit.folder for commit in self._live()]
 
     def read(self) -> DataFrame:
         """The table as of its last complete write."""
@@ -79,13 +98,13 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, batch: str = "", replaces_from: int | None = None, level: int = 0
     ) -> str:
-        number, folder = len(self._commits()), uuid.uuid4().hex
-        self._write(rows, self._folder(folder), number)
+        number, name = self.version(), uuid.uuid4().hex
+        self._index_batch(number - 1)
+        self._write(rows, f"{self.path}/data/{name}", number)
         first = number if replaces_from is None else replaces_from
-        marker = f"{number:010d}.{first}.{level}.{folder}.{quote(batch, safe='')}"
-        files.create_marker(self.spark, f"{self.path}/commits/{marker}")
-        self._markers.append(marker)
-        return self._folder(folder)
+        marker = f"{first}.{level}.{name}.{quote(batch, safe='')}"
+        files.create_marker(self.spark, f"{self.path}/commits/{number}/{marker}")
+        return self._entry(number).folder
 
     def _write(self, rows: DataFrame, folder: str, number: int) -> None:
         rows.write.parquet(folder)
@@ -93,23 +112,30 @@ class StoredTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.parquet(*map(files.escape_glob, folders))
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+    def _entry(self, number: int) -> _Commit | None:
+        if number >= 0 and number not in self._known:
+            for marker in files.list_names(self.spark, f"{self.path}/commits/{number}"):
+                first, level, name, batch = marker.split(".", 3)
+                folder = f"{self.path}/data/{name}"
+                self._known[number] = _Commit(int(first), int(level), folder, batch)
+        return self._known.get(number)
+
+    def _batch_marker(self, batch: str) -> str:
+        return f"{self.path}/batches/batch={batch}"
 
-    def _commits(self) -> list[_Commit]:
-        # Markers are only ever added, so an unchanged count means unchanged markers.
-        markers = f"{self.path}/commits"
-        if files.count_names(self.spark, markers) != len(self._markers):
-            self._markers = files.list_names(self.spark, markers)
-        return [
-            _Commit(*map(int, numbers), folder, unquote(batch))
-            for *numbers, folder, batch in (name.split(".", 4) for name in self._markers)
-        ]
+    def _index_batch(self, number: int) -> None:
+        """A batch's name is committed with its rows; this copy makes it quick to find later."""
+        commit = self._entry(number)
+        marker = commit and commit.batch and self._batch_marker(commit.batch)
+        if marker and not files.exists(self.spark, marker):
+            files.create_marker(self.spark, marker)
 
     def _live(self) -> list[_Commit]:
-        live = []
-        for commit in self._commits():
-            live = [kept for kept in live if kept.number < commit.replaces_from] + [commit]
+        """Follows the log back from its end, past all that a later write replaces."""
+        live, end = [], self.version()
+        while end:
+            live.insert(0, self._entry(end - 1))
+            end = live[0].replaces_from
         if not live:
             raise InputError(f"no table is stored at {self.path}")
         return live
@@ -136,9 +162,10 @@ class SiteTable(StoredTable):
 class KeyedTable(StoredTable):
     """A stored table with one row per key, of which each write stores only the changed rows.
 
-    Rows are filed by the day of their ``time`` column, which must never change for a key, so that
-    a scope on ``DAY`` skips older files. Whenever ``merge_every`` writes of one generation have
-    piled up they are merged, which keeps both the files to read and the rewriting logarithmic.
+    The keys include the ``time`` column. Rows are filed in a folder per month of it, sorted by
+    day, and a scope neither lists nor opens the files of other months. Whenever ``merge_every``
+    writes of one generation have piled up they are merged, which keeps both the files to read and
+    the rewriting logarithmic.
     """
 
     def __init__(
@@ -151,26 +178,22 @@ class KeyedTable(StoredTable):
     ):
         super().__init__(spark, path)
         self.keys, self.time, self.merge_every = list(keys), time, max(merge_every, 2)
+        self._months = cache(self._list_months)
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows within a scope."""
-        folders = self.folders()
-        stored = self._scan(folders)
-        rows = scope(stored)
-        if len(folders) > 1 and scope is everything:
-            # Days that only the oldest, and by far largest, write holds need no shuffle.
-            days = self._scan(folders[1:]).agg(F.collect_set(F.unix_date(DAY))).first()[0]
-            revised = F.expr(f"unix_date({DAY}) IN ({', '.join(map(str, [*days, 0]))})")
-            rows = append([rows.where(~revised), self._combine(rows.where(revised))])
-        elif len(folders) > 1:
-            rows = self._combine(rows)
-        return pick(rows.where(~F.col(_DELETED)), other_columns(stored, [DAY, _COMMIT, _DELETED]))
-
-    def upsert(self, rows: DataFrame, batch: str = "") -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as stored."""
+        return self._visible(self._latest(self.folders(), scope))
+
+    def upsert(self, rows: DataFrame, batch: str = "", gone: DataFrame | None = None) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as stored.
+
+        The keys in ``gone`` are deleted in the same write.
+        """
+        if gone is not None:
+            rows = append([rows, gone.select(*self.keys, F.lit(True).alias(_DELETED))])
         written = self._commit(rows, batch)
         self._merge_recent_writes()
-        return self._scan([written]).drop(DAY, _COMMIT, _DELETED)
+        return self._visible(self._latest([written], everything))
 
     def rewrite(self, scope: Scope, rows: DataFrame, batch: str = "") -> None:
         """Bring a scope into line with these rows, by storing what is new, different or gone."""
@@ -184,11 +207,29 @@ class KeyedTable(StoredTable):
             rows = pick(marked, [*rows.columns, _DELETED])
         self.upsert(rows, batch)
 
+    def _list_months(self, folder: str) -> dict[date, str]:
+        names = (name for name in files.list_names(self.spark, folder) if name.startswith(_MONTH))
+        return {date.fromisoformat(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+    def _latest(self, folders: Sequence[str], scope: Scope) -> DataFrame:
+        """Each key's state after these writes. A month that only one holds needs no shuffle."""
+        found = [item for folder in folders for item in self._months(folder).items()]
+        writes = Counter(month for month, _ in found if scope.reaches(month))
+        once = [path for month, path in found if writes[month] == 1]
+        revised = [path for month, path in found if writes[month] > 1]
+        parts = [scope.pick(self._scan(once))] if once else []
+        parts += [self._combine(scope.pick(self._scan(revised)))] if revised else []
+        return append(parts or [self._scan([found[-1][1] if found else folders[-1]]).limit(0)])
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).drop(DAY, _COMMIT, _DELETED)
+
     def _merge_recent_writes(self) -> None:
         recent = self._live()[-self.merge_every :]
         oldest = recent[0]
         if len(recent) == self.merge_every and oldest.level == recent[-1].level:
-            merged = self._combine(self._scan([self._folder(commit.folder) for commit in recent]))
+            merged = self._latest([commit.folder for commit in recent], everything)
+            merged = merged.repartitionByRange(DAY, *self.keys)
             self._commit(merged, replaces_from=oldest.replaces_from, level=oldest.level + 1)
             self._merge_recent_writes()
 
@@ -198,18 +239,25 @@ class KeyedTable(StoredTable):
         return ranked.where("_age = 1").drop("_age")
 
     def _write(self, rows: DataFrame, folder: str, number: int) -> None:
-        filing = {
-            DAY: F.col(self.time).cast("date"),
-            _COMMIT: F.lit(number),
-            _DELETED: F.col(_DELETED) if _DELETED in rows.columns else F.lit(False),
-        }
-        rows.withColumns(filing).sortWithinPartitions(DAY).write.parquet(folder)
+        deleted = F.col(_DELETED).eqNullSafe(True) if _DELETED in rows.columns else F.lit(False)
+        filing = {DAY: F.col(self.time).cast("date"), _COMMIT: F.lit(number), _DELETED: deleted}
+        rows = rows.withColumns(filing)
+        by_month = rows.withColumn(_MONTH, F.trunc(DAY, "month")).sortWithinPartitions(_MONTH, DAY)
+        by_month.write.partitionBy(_MONTH).parquet(folder)
+        if not self._months(folder):
+            # Without rows there are no months, and only an empty file can keep the schema.
+            rows.limit(0).write.mode("append").parquet(folder)
 
 
 class SumTable(KeyedTable):
-    """A keyed table of running totals: an upsert adds to a key's values."""
+    """A keyed table of running totals: an upsert adds to a key's values.
+
+    Of columns that end in ``_min`` or ``_max``, it keeps the extreme instead.
+    """
 
     def _combine(self, versions: DataFrame) -> DataFrame:
-        values = other_columns(versions, [*self.keys, DAY, _COMMIT, _DELETED])
-        totals = versions.groupBy(*self.keys).agg(*each("sum({0})", values))
-        return totals.withColumn(_DELETED, F.lit(False))
+        totals = []
+        for name in other_columns(versions, [*self.keys, DAY, _COMMIT, _DELETED]):
+            function = name[-3:] if name.endswith(("_min", "_max")) else "sum"
+            totals += each(function + "({0})", [name])
+        return versions.groupBy(*self.keys, DAY, _DELETED).agg(*totals)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,11 @@ def same_days(changed: DataFrame) -> Scope:
     dates, count = days.agg(F.collect_set(DAY), F.count(DAY)).first()
     is_few, day = len(dates) <= _MAX_LISTED_DAYS, F.col(DAY)
     coarse = day.isin(dates) if is_few else day.between(min(dates), max(dates))
-    days = broadcast_if_small(days, count)
-    return lambda rows: rows.where(coarse).join(days, [SITE, DAY], "semi")
+    days, months = broadcast_if_small(days, count), {one.replace(day=1) for one in dates}
+    return Scope(
+        pick=lambda rows: rows.where(coarse).join(days, [SITE, DAY], "semi"),
+        reaches=lambda month: month in months,
+    )
 
 
 def rework(
@@ -44,24 +48,29 @@ def rework(
     touched = checkpoint(changed.groupBy(SITE).agg(F.min(TIME).cast("date").alias(_CHANGE)))
     earliest, sites = touched.agg(F.min(_CHANGE), F.count(SITE)).first()
     age = F.datediff(_CHANGE, DAY)
-    # The constant filters repeat part of the joins' conditions, so that Parquet can skip files.
-    is_recent = F.col(DAY) >= F.date_sub(F.lit(earliest).cast("date"), 2 * LOOK_BACK_DAYS)
+    start = (earliest or date.max) - timedelta(2 * LOOK_BACK_DAYS)
+    # The constant filters repeat part of the joins' conditions, so that Parquet can skip rows.
+    is_recent = F.col(DAY) >= start
 
-    def scope(of_sites: DataFrame, coarse: Column, exact: Column) -> Scope:
+    def scope(of_sites: DataFrame, coarse: Column, exact: Column, since: date) -> Scope:
         chosen = broadcast_if_small(of_sites.withColumnRenamed(SITE, "_site"), sites)
         matches = (F.col(SITE) == F.col("_site")) & exact
-        return lambda rows: rows.where(coarse).join(chosen, matches, "semi")
+        return Scope(
+            pick=lambda rows: rows.where(coarse).join(chosen, matches, "semi"),
+            reaches=lambda month: month >= since.replace(day=1),
+        )
 
-    recent = checkpoint(series(scope(touched, is_recent, age <= 2 * LOOK_BACK_DAYS)))
+    recent = checkpoint(series(scope(touched, is_recent, age <= 2 * LOOK_BACK_DAYS, start)))
     settled = _settled_sites(recent.join(touched, SITE), window_rows, backfilled, rolled)
     touched = checkpoint(touched.join(settled.withColumn("_settled", F.lit(True)), SITE, "left"))
     unsettled = touched.where(F.isnull("_settled"))
     names = [row[SITE] for row in unsettled.take(MAX_LISTED_SITES + 1)]
     is_unsettled = F.col(SITE).isin(names) if len(names) <= MAX_LISTED_SITES else F.lit(True)
     if names:
-        recent = recent.union(series(scope(unsettled, is_unsettled, age > 2 * LOOK_BACK_DAYS)))
+        older = scope(unsettled, is_unsettled, age > 2 * LOOK_BACK_DAYS, date.min)
+        recent = recent.unionByName(series(older))
     altered = F.isnull("_settled") | (age <= LOOK_BACK_DAYS)
-    return scope(touched, is_recent | is_unsettled, altered), recent
+    return scope(touched, is_recent | is_unsettled, altered, date.min if names else start), recent
 
 
 def _settled_sites(

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from daybeam.sources.stored import KeyedTable, SiteTable, SumTable, everything
+from daybeam.sources import files
+from daybeam.sources.stored import KeyedTable, Scope, SiteTable, SumTable, everything
 from daybeam.sources.tables import InputError
+from daybeam.streaming.scopes import rework, same_days
 from tests.fleet import HISTORY_HOURS
 
 
@@ -41,7 +44,7 @@ def test_a_rewrite_stores_only_changes_and_keeps_to_its_scope(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["location", "time"])
     table.upsert(rows_of(spark, {"a": 1, "b": 2, "c": 3}))
     offered = rows_of(spark, {"a": 1, "b": 9, "d": 4})
-    table.rewrite(lambda rows: rows.where("location < 'c'"), offered)
+    table.rewrite(Scope(lambda rows: rows.where("location < 'c'")), offered)
     assert content(table.read()) == {"a": 1, "b": 9, "c": 3}
     assert content(spark.read.parquet(table.folders()[-1])) == {"b": 9}
 
@@ -54,6 +57,38 @@ def test_sums_add_up_and_remember_their_batches_across_merges(spark, tmp_path):
     assert table.has_batch("2025/01.0") and not table.has_batch("2025/01")
 
 
+def test_a_batch_of_one_day_opens_only_the_months_it_needs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["location", "time"])
+    year = spark.sql("""
+        SELECT 'A' AS location, TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 HOUR AS time,
+               id AS value
+        FROM range(8760)""")
+    table.upsert(year)
+    day = year.where("date(time) = '2025-12-05'")
+    rows = table.read(same_days(day))
+    assert rows.count() == 24
+    assert {Path(name).parent.name[-10:] for name in rows.inputFiles()} == {"2025-12-01"}
+
+    # Deliberately corrupted, so that opening any month before November would fail.
+    for path in Path(table.folders()[0]).glob("*/*.parquet"):
+        if path.parent.name[-10:] < "2025-11":
+            path.write_bytes(b"not Parquet")
+    scope, recent = rework(day, table.read, window_rows=24)
+    table.rewrite(scope, recent.withColumn("value", -F.col("value")))
+    assert table.read(scope).where("value < 0").count() == (7 + 27) * 24
+
+
+def test_the_log_is_read_only_back_to_the_last_replacement(spark, tmp_path):
+    for number in range(500):
+        (tmp_path / "commits" / str(number)).mkdir(parents=True)
+        (tmp_path / "commits" / str(number) / f"{number}.0.superseded.").touch()
+    SiteTable(spark, str(tmp_path)).replace(rows_of(spark, {"a": 1}))
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        table = SiteTable(spark, str(tmp_path))
+        assert content(table.read()) == {"a": 1} and table.version() == 501
+    assert listing.call_count < 40
+
+
 def test_a_failed_write_leaves_the_last_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["location", "time"])
     table.upsert(rows_of(spark, {"a": 1}))
