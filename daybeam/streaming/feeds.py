@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,6 @@ from daybeam.schema import TABLE_SCHEMAS
 from daybeam.sources.files import count_names, escape_glob, exists
 from daybeam.sources.tables import InputError, normalise, open_parquet, schema_problems, table_path
 
-_ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -56,39 +47,26 @@ class Feed:
         pattern = table_path(escape_glob(data_dir), f"{{{table}}}")
         return normalise(reader.parquet(pattern), declared)
 
-    def run(self, stream: DataFrame, store: Callable[[DataFrame], object], folder: str) -> None:
-        """Pass each micro-batch's changed aggregates to ``store``, resuming from ``folder``.
+    def run(
+        self, stream: DataFrame, store: Callable[[DataFrame, str], object], folder: str
+    ) -> None:
+        """Pass each micro-batch's rows and its name to ``store``, resuming from ``folder``.
 
-        Aggregates have no watermark, because a reading counts however late it comes. After a stop,
-        Spark recomputes the unfinished micro-batch from the state before it, so ``store`` gets the
-        same rows again and only has to be idempotent.
+        The stream keeps no state: a reading counts however late it comes, so history belongs in
+        stored tables. After a stop, ``store`` gets the unfinished batch again under the same name.
         """
         spark = stream.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").trigger(**trigger)
+        writer = stream.writeStream.trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{folder}/progress")
-        with _state_on_disk(spark):
-            query = writer.foreachBatch(lambda changed, _: store(changed)).start()
+        query = writer.foreachBatch(lambda rows, number: store(rows, str(number))).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not count_names(spark, f"{folder}/progress/commits"):
             # No file has come yet. An empty batch still creates the tables for their readers.
-            store(spark.createDataFrame([], stream.schema))
+            store(spark.createDataFrame([], stream.schema), "empty")
 
 
 WHAT_HAS_ARRIVED = Feed()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with history, so it must not live on the heap. The session's own choice wins."""
-    unset = [name for name in _ROCKSDB_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ROCKSDB_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.operators.cleaning import DEFAULT_RULES, ROLLING_STD, CleaningRules, meter_readings
+from daybeam.operators.cleaning import DEFAULT_RULES, ROLLING_STD, CleaningRules
 from daybeam.operators.errors import bias, forecast_values, mae, pair_count
 from daybeam.operators.series import along_sites
 from daybeam.runtime import output_folder
-from daybeam.schema import FORECASTS, MODEL, SITE, TARGETS, TIME
+from daybeam.schema import FORECASTS, MODEL, SITE, TARGET, TARGETS, TIME
 from daybeam.sources.stored import KeyedTable, everything, within
 from daybeam.sources.tables import read_table
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
+from daybeam.streaming.means import RunningMeans
 from daybeam.streaming.scopes import rework, same_days
 
 
@@ -28,11 +29,11 @@ def stream_static_alerts(
     A late reading takes its place by time, and can raise or withdraw alerts after it.
     """
     folder = f"{output_folder(spark, output_dir)}/static_alerts"
-    readings = KeyedTable(spark, f"{folder}/readings", [SITE, TIME])
+    readings = RunningMeans(spark, f"{folder}/readings")
     alerts = KeyedTable(spark, f"{folder}/alerts", [SITE, TIME])
 
-    def store(batch: DataFrame) -> None:
-        changed = readings.upsert(batch)
+    def store(arrived: DataFrame, batch: str) -> None:
+        changed = readings.add(arrived, batch)
         if alerts.exists():
             scope, rows = rework(changed, readings.read, rules.window_rows)
         else:
@@ -40,7 +41,7 @@ def stream_static_alerts(
         spread = along_sites(rows, [TIME], rules.with_spread)
         alerts.rewrite(scope, spread.where(rules.is_static()).drop(ROLLING_STD))
 
-    feed.run(meter_readings(feed.read(spark, data_dir, TARGETS)), store, folder)
+    feed.run(_measured(feed.read(spark, data_dir, TARGETS)), store, folder)
     return alerts.read()
 
 
@@ -49,15 +50,19 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Keep each delivered model's daily errors per site current; only changed days are scored."""
     folder = f"{output_folder(spark, output_dir)}/forecast_errors"
-    readings = KeyedTable(spark, f"{folder}/readings", [SITE, TIME])
+    readings = RunningMeans(spark, f"{folder}/readings")
     daily = KeyedTable(spark, f"{folder}/daily", [MODEL, SITE, "day"], time="day")
     forecasts = read_table(spark, data_dir, FORECASTS)
 
-    def store(batch: DataFrame) -> None:
-        days = same_days(readings.upsert(batch))
+    def store(arrived: DataFrame, batch: str) -> None:
+        days = same_days(readings.add(arrived, batch))
         pairs = forecast_values(within(days, forecasts)).join(readings.read(days), [SITE, TIME])
         by_day = pairs.groupBy(MODEL, SITE, F.col(TIME).cast("date").alias("day"))
         daily.upsert(by_day.agg(pair_count(), mae(), bias()))
 
-    feed.run(meter_readings(feed.read(spark, data_dir, TARGETS)), store, folder)
+    feed.run(_measured(feed.read(spark, data_dir, TARGETS)), store, folder)
     return daily.read()
+
+
+def _measured(targets: DataFrame) -> DataFrame:
+    return targets.select(SITE, TIME, TARGET).where(F.col(TARGET).isNotNull())

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybeam.functions.columns import numeric_columns
 from daybeam.functions.features import clipped
+from daybeam.functions.times import hour_start
 from daybeam.models.examples import INPUTS, input_array
 from daybeam.models.store import SiteModels
-from daybeam.operators.datasets import input_columns, prepare_requests
+from daybeam.operators.datasets import prepare_requests
 from daybeam.operators.long_sites import LongSites
-from daybeam.operators.resample import ROW_COUNT
+from daybeam.operators.resample import EXTREME_FEATURES, ROW_COUNT
 from daybeam.plans.forecasts import STORED_RUN, train_site_models
 from daybeam.plans.runs import Run
+from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import ID, KEYS, SITE, TEST_WEATHER, TIME
 from daybeam.sources.keys import usable_keys
 from daybeam.sources.stored import KeyedTable, Scope, everything, within
 from daybeam.sources.tables import read_table
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
+from daybeam.streaming.means import RunningMeans
 from daybeam.streaming.scopes import rework
 
+_KEY = [ID, SITE, TIME]
+
 
 def stream_scoring(
     spark: SparkSession,
@@ -41,33 +47,62 @@ def stream_scoring(
 
 
 class LiveScorer:
-    """Stored predictions for a fixed set of keys, with the resampled weather behind them."""
+    """Stored predictions for the requested keys, with the resampled weather behind them."""
 
     def __init__(self, models: SiteModels, keys: DataFrame, folder: str):
-        self.models, self.recipe = models, models.design.recipe
+        self.models, self.recipe, spark = models, models.design.recipe, keys.sparkSession
+        if self.recipe.resampling == "slots":
+            raise ValueError("models of quarter-hour slots cannot follow a stream")
         self.keys, self.folder = keys, folder
-        self.weather = KeyedTable(keys.sparkSession, f"{folder}/weather", [SITE, TIME])
-        self.predictions = KeyedTable(keys.sparkSession, f"{folder}/predictions", [ID])
+        extremes = EXTREME_FEATURES if self.recipe.resampling == "stats" else ()
+        self.weather = RunningMeans(spark, f"{folder}/weather", extremes=extremes)
+        self.predictions = KeyedTable(spark, f"{folder}/predictions", _KEY)
 
     def follow(self, weather: DataFrame, feed: Feed = WHAT_HAS_ARRIVED) -> DataFrame:
         """Run a stream of raw forecast weather, and return the predictions at its end."""
-        feed.run(self.recipe.resample(weather, counted=True), self.update, self.folder)
+        if self.predictions.exists():
+            self._catch_up_with_keys()
+        if self.recipe.resampling != "instant":
+            weather = weather.withColumn(TIME, hour_start())
+        feed.run(weather, self.update, self.folder)
         return self.predictions.read().drop(INPUTS).withColumnRenamed(ROW_COUNT, "weather_rows")
 
-    def update(self, resampled: DataFrame) -> None:
-        """Store changed weather, and score again the keys whose inputs it alters."""
-        changed, recipe = self.weather.upsert(resampled), self.recipe
+    def update(self, weather: DataFrame, batch: str) -> None:
+        """Take in a batch of weather, and score again the keys whose inputs it alters."""
+        changed, recipe = self.weather.add(weather, batch), self.recipe
         if self.predictions.exists():
-            values = input_columns(changed)
-            scope, rows = rework(changed, self._matched, recipe.window_rows, values, recipe.rolling)
-            rows = within(scope, prepare_requests(rows, recipe))
-            rows = rows.withColumn(INPUTS, input_array(self.models.design.inputs))
-            rows = rows.join(self.predictions.read(scope), [ID, ROW_COUNT, INPUTS], "anti")
+            values = numeric_columns(weather)
+            self._score(*rework(changed, self._matched, recipe.window_rows, values, recipe.rolling))
         else:
-            rows = prepare_requests(self._matched(everything), recipe, LongSites.find(self.keys))
+            self._score(everything, self._matched(everything), LongSites.find(self.keys))
+
+    def _catch_up_with_keys(self) -> None:
+        """Rework the sites where keys were added, moved or withdrawn since the last run.
+
+        Rolling means and fills run along a site's keys, so its other predictions may change too.
+        """
+        scored = self.predictions.read().select(_KEY)
+        gone = checkpoint(scored.join(self.keys, _KEY, "anti"))
+        new = self.keys.join(scored, _KEY, "anti")
+        sites = checkpoint(gone.union(new).select(SITE).distinct())
+        if count := sites.count():
+            scope = Scope(lambda rows: rows.join(broadcast_if_small(sites, count), SITE, "semi"))
+            self._score(scope, self._matched(scope), LongSites.find(self.keys), gone)
+
+    def _score(
+        self,
+        scope: Scope,
+        matched: DataFrame,
+        long_sites: LongSites | None = None,
+        gone: DataFrame | None = None,
+    ) -> None:
+        rows = within(scope, prepare_requests(matched, self.recipe, long_sites))
+        if self.predictions.exists():
+            rows = rows.withColumn(INPUTS, input_array(self.models.design.inputs))
+            rows = rows.join(self.predictions.read(scope), [*_KEY, ROW_COUNT, INPUTS], "anti")
         scored = self.models.predict(self.models.pack(rows))
-        self.predictions.upsert(scored.select(ID, SITE, TIME, ROW_COUNT, clipped(), INPUTS))
+        self.predictions.upsert(scored.select(*_KEY, ROW_COUNT, clipped(), INPUTS), gone=gone)
 
     def _matched(self, scope: Scope) -> DataFrame:
-        rows = within(scope, self.keys).join(self.weather.read(scope), [SITE, TIME], "left")
-        return rows.fillna(0, ROW_COUNT)
+        weather = self.weather.read(scope, counted=True)
+        return within(scope, self.keys).join(weather, [SITE, TIME], "left").fillna(0, ROW_COUNT)

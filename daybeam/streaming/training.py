@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import each
 from daybeam.functions.times import hour_start
 from daybeam.operators.datasets import MEAN, ROW_KEY, clean_training_rows
 from daybeam.runtime import output_folder
 from daybeam.schema import FLAG, SITE, TARGET, TARGETS, TIME, TRAINING_TABLES, WEATHER_FEATURES
-from daybeam.sources.stored import KeyedTable, Scope, SumTable, everything
+from daybeam.sources.stored import KeyedTable, Scope, everything
 from daybeam.sources.tables import Tables, append, read_tables, training_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
-from daybeam.streaming.scopes import rework
+from daybeam.streaming.means import RunningMeans
+from daybeam.streaming.scopes import rework, same_days
 
-_VALUES = (TARGET, *WEATHER_FEATURES)
-_MATCHED = f"weather_rows > 0 AND {TARGET} IS NOT NULL"
+_HAS_WEATHER = "has_weather"
 
 
 def stream_training_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = WHAT_HAS_ARRIVED
 ) -> DataFrame:
     """Match streaming weather with streaming meter readings, giving labelled hourly rows."""
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/training_rows", ROW_KEY)
+    folder = f"{output_folder(spark, output_dir)}/training_rows"
+    hours = RunningMeans(spark, f"{folder}/hours", ROW_KEY)
+    table = KeyedTable(spark, folder, ROW_KEY)
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        changed = hours.add(arrived, batch)
+        table.upsert(_labelled(hours, same_days(changed)).join(changed, list(ROW_KEY), "semi"))
+
     events = _hourly_events({name: feed.read(spark, data_dir, name) for name in TRAINING_TABLES})
-    weather_rows = F.count("weather_rows").alias("weather_rows")
-    hours = events.groupBy(*ROW_KEY).agg(*each("avg({0})", _VALUES), weather_rows)
-    feed.run(hours.where(_MATCHED).drop("weather_rows"), table.upsert, table.path)
+    feed.run(events, store, folder)
     return table.read()
 
 
@@ -43,12 +49,18 @@ def refresh_training_set(
 def _hourly_events(tables: Tables) -> DataFrame:
     """Weather and meter rows in one frame, so that an aggregate matches them in either order.
 
-    Unlike a join of two streams, this keeps one state row per hour and lets late rows revise it.
+    Unlike a join of two streams, this needs no state and lets late rows revise an hour.
     """
-    weather = training_weather(tables).withColumns({TIME: hour_start(), "weather_rows": F.lit(1)})
+    weather = training_weather(tables).withColumns({TIME: hour_start(), _HAS_WEATHER: F.lit(1)})
     on_the_hour = tables[TARGETS].where(F.col(TARGET).isNotNull() & (F.col(TIME) == hour_start()))
     labels = on_the_hour.select(SITE, TIME, TARGET, F.explode(F.lit([0, 1])).alias(FLAG))
-    return append([weather, labels])
+    return append([weather, labels]).select(*ROW_KEY, TARGET, *WEATHER_FEATURES, _HAS_WEATHER)
+
+
+def _labelled(hours: RunningMeans, scope: Scope) -> DataFrame:
+    """The hours for which both weather and production have arrived."""
+    is_matched = F.col(_HAS_WEATHER).isNotNull() & F.col(TARGET).isNotNull()
+    return hours.read(scope).where(is_matched).drop(_HAS_WEATHER)
 
 
 class RefreshedTrainingSet:
@@ -59,7 +71,7 @@ class RefreshedTrainingSet:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = SumTable(spark, f"{path}/totals", ROW_KEY)
+        self.hours = RunningMeans(spark, f"{path}/totals", ROW_KEY)
         self.table = KeyedTable(spark, f"{path}/rows", ROW_KEY)
 
     def merge(self, batch: str, tables: Tables) -> None:
@@ -71,22 +83,16 @@ class RefreshedTrainingSet:
             raise ValueError("a batch needs a name")
         if self.table.has_batch(batch):
             return
-        changed = _hourly_events(tables)
-        if not self.totals.has_batch(batch):
-            sums = each("sum({0})", [*_VALUES, "weather_rows"]) + each("count({0})", _VALUES, "_n")
-            changed = self.totals.upsert(changed.groupBy(*ROW_KEY).agg(*sums), batch)
+        changed = self.hours.add(_hourly_events(tables), batch)
+        labelled = partial(_labelled, self.hours)
         if self.table.exists():
             scope, rows = rework(
-                changed, self._labelled, MEAN.window_rows, WEATHER_FEATURES, MEAN.rolling
+                changed, labelled, MEAN.window_rows, WEATHER_FEATURES, MEAN.rolling
             )
         else:
-            scope, rows = everything, self._labelled(everything)
+            scope, rows = everything, labelled(everything)
         self.table.rewrite(scope, clean_training_rows(rows), batch)
 
     def read(self) -> DataFrame:
         """The training set over everything delivered so far."""
         return self.table.read()
-
-    def _labelled(self, scope: Scope) -> DataFrame:
-        means = [f"try_divide({name}, {name}_n) AS {name}" for name in _VALUES]
-        return self.totals.read(scope).where(_MATCHED).selectExpr(*ROW_KEY, *means)

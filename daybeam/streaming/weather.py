@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import other_columns, quoted
-from daybeam.operators.resample import EXTREME_FEATURES, hourly_means
+from daybeam.functions.times import hour_start
+from daybeam.operators.resample import EXTREME_FEATURES
 from daybeam.runtime import output_folder
 from daybeam.schema import ESTIMATED, ISSUED, OBSERVED, SITE, SOURCE, TEST_WEATHER, TIME
 from daybeam.sources.stored import KeyedTable
 from daybeam.sources.tables import read_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
+from daybeam.streaming.means import RunningMeans
 from daybeam.streaming.scopes import same_days
 
 
@@ -19,11 +21,10 @@ def stream_hourly_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = WHAT_HAS_ARRIVED
 ) -> DataFrame:
     """Keep hourly means, minima and maxima of observed weather current as readings stream in."""
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/hourly_weather", [SITE, TIME])
-    readings = feed.read(spark, data_dir, OBSERVED)
-    hours = hourly_means(readings, extremes=EXTREME_FEATURES, counted=True)
-    feed.run(hours, table.upsert, table.path)
-    return table.read()
+    folder = f"{output_folder(spark, output_dir)}/hourly_weather"
+    hours = RunningMeans(spark, folder, extremes=EXTREME_FEATURES)
+    feed.run(feed.read(spark, data_dir, OBSERVED).withColumn(TIME, hour_start()), hours.add, folder)
+    return hours.read(counted=True)
 
 
 def merge_forecasts(spark: SparkSession, batch_dir: str, output_dir: str) -> DataFrame:
