@@ -4,27 +4,27 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybeam.models.ensembles import fit_bagged, predict_bagged
-from daybeam.models.examples import Examples
+from daybeam.models.examples import INPUTS, Examples
 from daybeam.models.fitting import fit_models, list_fits
 from daybeam.models.scoring import predict
-from daybeam.models.settings import Learner
+from daybeam.models.settings import Learner, Learners, SiteLearners
 from daybeam.operators.cleaning import CleaningRules
 from daybeam.operators.datasets import Recipe
-from daybeam.schema import PREDICTION, SITE
+from daybeam.runtime import checkpoint
+from daybeam.schema import FOLD, PREDICTION, ROW_INDEX, SITE, TARGET
 from daybeam.sources import files
 from daybeam.sources.stored import SiteTable, StoredTable
 from daybeam.sources.tables import InputError, append
 
 log = logging.getLogger(__name__)
 
-_DESIGN = "design"
+_DESIGN, _VERSION, _FINGERPRINT = "design", "version", "fingerprint"
 # Each wave reads the examples once, so their number must not grow with the fleet.
 _MAX_WAVES = 16
 _WAVE_ROWS_PER_CORE = 250_000
@@ -32,11 +32,29 @@ _WAVE_ROWS_PER_CORE = 250_000
 
 @dataclass(frozen=True)
 class Design:
-    """All that scoring must know about a run. Several learners make a bagged ensemble."""
+    """All that scoring must know about a run. Several learners make a bagged ensemble.
+
+    A single learner may have other sizes at the sites that ``by_site`` pairs with them.
+    """
 
     recipe: Recipe
     inputs: tuple[str, ...]
     learners: tuple[Learner, ...]
+    by_site: tuple[tuple[str, Learner], ...] = ()
+
+    @classmethod
+    def of(cls, recipe: Recipe, inputs: tuple[str, ...], learners: Learners) -> Design:
+        """The design for one learner, a list of them, or one per site."""
+        learners = SiteLearners.of(learners)
+        if learners.by_site and len(learners.names) > 1:
+            raise ValueError("stored models can differ by site only in the sizes of one learner")
+        by_site = tuple((site, own) for site, [own] in sorted(learners.by_site.items()))
+        return cls(recipe, inputs, tuple(learners.default), by_site)
+
+    @property
+    def site_learners(self) -> SiteLearners:
+        """The reverse of :meth:`of`."""
+        return SiteLearners(self.learners, {site: [own] for site, own in self.by_site})
 
     def to_json(self) -> str:
         """The design as it is stored with each model."""
@@ -48,13 +66,15 @@ class Design:
         values = json.loads(text, object_hook=lambda d: {k: _frozen(v) for k, v in d.items()})
         rules = values["recipe"].pop("cleaning")
         recipe = Recipe(**values["recipe"], cleaning=rules and CleaningRules(**rules))
-        return cls(recipe, values["inputs"], tuple(Learner(**one) for one in values["learners"]))
+        learners = tuple(Learner(**one) for one in values["learners"])
+        by_site = tuple((site, Learner(**own)) for site, own in values["by_site"])
+        return cls(recipe, values["inputs"], learners, by_site)
 
     def fit(self, examples: Examples) -> DataFrame:
         """The model table for these examples."""
         if len(self.learners) > 1:
             return fit_bagged(examples, self.learners)
-        return fit_models(examples, list_fits(examples, self.learners))
+        return fit_models(examples, list_fits(examples, self.site_learners))
 
 
 def _frozen(value):
@@ -102,33 +122,51 @@ class ModelStore:
         """Whether training has run to its end."""
         return files.exists(self.table.spark, self._finished)
 
-    def load(self, unfinished: bool = False) -> SiteModels:
-        """The stored models, without any training data. A stopped run's must be asked for."""
+    def load(self, unfinished: bool = False, version: int | None = None) -> SiteModels:
+        """Each site's newest model, without any training data. A stopped run's must be asked for.
+
+        With an earlier ``table.version()``, it gives the models as they were then.
+        """
         if not unfinished and not self.is_finished():
             raise InputError(f"no finished training run at {self.table.path}")
-        design = self.designs.read().first()[_DESIGN]
-        return SiteModels(Design.from_json(design), self.table.read())
+        design, models = self.designs.read().first()[_DESIGN], self.table.read()
+        if version is not None:
+            models = models.where(F.col(_VERSION) <= version)
+        if len(self.table.folders()) > 1:
+            newest = F.max(_VERSION).over(Window.partitionBy(SITE))
+            models = models.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
+        return SiteModels(Design.from_json(design), models.drop(_VERSION, "_newest"))
+
+    def add(self, models: DataFrame, fitted_on: Examples) -> None:
+        """Store models in one write. They supersede their sites' earlier ones, which remain."""
+        versioned = models.withColumn(_VERSION, F.lit(self.table.version() + 1))
+        self.table.append(versioned.join(_fingerprints(fitted_on), SITE))
 
     def train(
         self,
         examples: Examples,
         recipe: Recipe,
-        learners: Sequence[Learner],
+        learners: Learners,
         waves: int | None = None,
+        refit_changed: bool = True,
     ) -> SiteModels:
         """Fit and store the sites that have no model yet, and return all of the run's models.
 
-        Sites are trained in waves that each fill the cluster and are stored as they finish, so a
-        stopped run loses one wave at most.
+        With ``refit_changed``, a site whose training rows are not those that its model learned
+        from gets a new one too. Sites are trained in waves that each fill the cluster and are
+        stored as they finish, so a stopped run loses one wave at most.
         """
-        spark, design = self.table.spark, Design(recipe, examples.inputs, tuple(learners))
-        tables, pending = [], examples.sites
+        spark, design = self.table.spark, Design.of(recipe, examples.inputs, learners)
+        tables, pending = [], examples.trainable_sites()
         if self.exists():
             stored = self.load(unfinished=True)
             if stored.design != design:
                 raise ValueError(f"{self.table.path} holds models with other settings")
-            tables.append(stored.table)
-            pending = pending.join(stored.table.select(SITE), SITE, "anti")
+            current = stored.table.select(SITE, _FINGERPRINT)
+            if refit_changed:
+                current = current.join(_fingerprints(examples), [SITE, _FINGERPRINT], "semi")
+            pending = checkpoint(pending.join(current, SITE, "anti"))
+            tables.append(stored.table.join(pending, SITE, "anti"))
         else:
             self.designs.replace(spark.sql(f"SELECT ? AS {_DESIGN}", [design.to_json()]))
         wave_rows = _WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
@@ -138,8 +176,16 @@ class ModelStore:
             if tables and part.trainable_sites().isEmpty():
                 continue
             tables.append(design.fit(part))
-            self.table.append(tables[-1])
+            self.add(tables[-1], part)
             log.info("stored wave %d of %d in %s", wave + 1, waves, self.table.path)
         if not self.is_finished():
             files.create_marker(spark, self._finished)
         return SiteModels(design, append(tables))
+
+
+def _fingerprints(examples: Examples) -> DataFrame:
+    """Per site, a number that changes with any value, null or position in its training rows."""
+    inputs = F.transform(INPUTS, lambda value: F.xxhash64(value))
+    row = F.xxhash64(ROW_INDEX, FOLD, F.col(TARGET).cast("float"), inputs)
+    fingerprint = F.bit_xor(row).alias(_FINGERPRINT)
+    return examples.in_folds().rows.groupBy(SITE).agg(fingerprint)

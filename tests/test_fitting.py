@@ -11,13 +11,14 @@ from daybeam.models import presets
 from daybeam.models.ensembles import stack
 from daybeam.models.examples import Examples
 from daybeam.models.fitting import fit_models, held_out_predictions, list_fits
-from daybeam.models.regressor import fit_regressors
+from daybeam.models.regressor import learn, training_shard
 from daybeam.models.scoring import errors_by_round, importances, predict
 from daybeam.models.search import Choice, Range, Search, run_search
 from daybeam.models.settings import Learner, SiteLearners
 from daybeam.models.store import Design, ModelStore
 from daybeam.operators.datasets import FEATURED
 from daybeam.operators.folds import EVERY_FOLD, UNSEEN
+from daybeam.operators.solvers import solve_in_task
 from tests.compare import as_pandas, assert_same_rows
 
 INPUTS = ["light", "noise"]
@@ -46,7 +47,7 @@ def by_hand(site: pd.DataFrame, learner: Learner, held_out: int) -> np.ndarray:
     """Predictions for all of a site's rows by one fit, made without Spark."""
     fitting = site[~site["fold"].isin([held_out, UNSEEN])]
     x, y = fitting[INPUTS].to_numpy(), fitting["pv_measurement"].to_numpy()
-    [model] = fit_regressors([x], [y], learner)
+    model = solve_in_task(learn(learner), training_shard(x, y, fitting["row_index"].to_numpy()))
     return model.predict(site[INPUTS].to_numpy())
 
 
@@ -94,19 +95,29 @@ def test_errors_by_round_equal_those_of_shorter_models(spark, rows, limit_site_r
         assert [step.train_mse, step.holdout_mse] == pytest.approx(errors.tolist())
 
 
-@pytest.mark.parametrize(
-    "learner",
-    [QUICK, ROBUST, replace(presets.FOREST, rounds=4, input_share=1.0), presets.RIDGE],
-    ids=lambda learner: learner.name,
-)
-def test_a_long_site_is_trained_across_the_cluster(spark, rows, limit_site_rows, learner):
-    limit_site_rows(300)
-    examples = pack(spark, rows)
-    assert examples.long_sites.sites.collect() == [("A",)]
-    result = as_pandas(held_out_predictions(examples, list_fits(examples, learner, [4])))
-    assert result.groupby("location").size().to_dict() == {"A": 100, "B": 20, "C": 10}
-    site = result[result["location"] == "A"]
-    assert (site["prediction"] - site["pv_measurement"]).abs().mean() < 3
+def test_one_row_over_the_limit_changes_no_prediction(spark, rows, limit_site_rows):
+    learners = [
+        replace(QUICK, l2_penalty=11.0),
+        replace(ROBUST, bins=32),
+        replace(QUICK, name="sampled", row_share=0.7, input_share=0.5, seed=3),
+        replace(presets.FOREST, rounds=4, input_share=1.0),
+        replace(presets.FOREST, name="sampled_forest", rounds=3, depth=4),
+        presets.RIDGE,
+    ]
+    results = []
+    for limit in (500, 499):
+        limit_site_rows(limit)
+        examples = pack(spark, rows[rows["fold"] != UNSEEN])
+        assert examples.long_sites.names == (("A",) if limit < 500 else ())
+        fits = list_fits(examples, learners, [4])
+        results.append(as_pandas(held_out_predictions(examples, fits)))
+    assert_same_rows(*results, tolerance=1e-7)
+
+    sizes = results[1].groupby(["model_name", "location"]).size().unstack()
+    assert sizes.drop_duplicates().to_dict("records") == [{"A": 100, "B": 20, "C": 10}]
+    site = results[1][results[1]["location"] == "A"]
+    errors = (site["prediction"] - site["pv_measurement"]).abs().groupby(site["model_name"]).mean()
+    assert errors[["quick", "robust", "forest", "ridge"]].max() < 3
 
 
 def test_a_cluster_fit_reports_importances(spark, rows, limit_site_rows):
@@ -146,6 +157,25 @@ def test_a_stopped_run_keeps_finished_sites_and_fits_only_the_rest(spark, rows,
         store.train(examples, FEATURED, [ROBUST])
 
 
+def test_changed_training_rows_refit_only_their_site(spark, rows, tmp_path):
+    store, changed = ModelStore(spark, str(tmp_path), "Nightly"), rows.copy()
+    changed.loc[changed["location"] == "B", "pv_measurement"] *= 2
+    examples = pack(spark, changed)
+
+    def predictions(models) -> pd.DataFrame:
+        return as_pandas(models.predict(examples).drop("inputs"))
+
+    before = predictions(store.train(pack(spark, rows), FEATURED, [QUICK]))
+    store.train(pack(spark, rows), FEATURED, [QUICK])
+    assert store.table.version() == 1
+    returned = store.train(examples, FEATURED, [QUICK])
+    assert spark.read.parquet(store.table.folders()[-1]).select("location").collect() == [("B",)]
+    fresh = ModelStore(spark, str(tmp_path), "Fresh").train(examples, FEATURED, [QUICK])
+    for models in (returned, store.load()):
+        assert_same_rows(predictions(models), predictions(fresh))
+    assert_same_rows(predictions(store.load(version=1)), before)
+
+
 def test_guided_search_scores_trials_by_fold_and_narrows_around_the_best(spark, rows):
     space = {"learning_rate": Range(0.01, 0.5, log=True), "depth": Range(1, 3)}
     search = Search(QUICK, {**space, "loss": Choice(["squared", "absolute"])}, stages=(5, 3))
