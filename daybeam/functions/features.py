@@ -42,13 +42,13 @@ def on_circle(value: Column, period: float) -> tuple[Column, Column]:
     return F.sin(angle), F.cos(angle)
 
 
-def cyclic_encodings(month_period: float = 1, whole_hours: bool = False) -> dict[str, Column]:
+def cyclic_encodings(month_period: float = 1) -> dict[str, Column]:
     """The time of day and the month as points on a circle.
 
     The forecast jobs use a month period of 1, which makes both month columns constant. Pass 12 to
-    let them follow the seasons. ``whole_hours`` ignores minutes, as suits a model of hourly rows.
+    let them follow the seasons.
     """
-    clock = F.hour(TIME) + (0 if whole_hours else F.minute(TIME) / 60 + F.second(TIME) / 3600)
+    clock = F.hour(TIME) + F.minute(TIME) / 60 + F.second(TIME) / 3600
     names = ("sine_encoded", "cosine_encoded", "sine_encoded_month", "cosine_encoded_month")
     return dict(zip(names, (*on_circle(clock, 24), *on_circle(F.month(TIME), month_period))))
 

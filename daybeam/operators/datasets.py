@@ -72,7 +72,7 @@ class Recipe:
     rolling: features that get a rolling mean over ``window_rows``. With any, all columns are then
         back-filled.
     cleaning: the rules that remove faulty training rows, or ``None`` to keep them.
-    time_features: ``cyclic``, ``cyclic_hours`` (without minutes), ``calendar`` or ``none``.
+    time_features: ``cyclic``, ``calendar`` or ``none``.
     fill_value: replaces the inputs that are still null; ``None`` leaves them to the model.
     """
 
@@ -128,7 +128,7 @@ MEAN = Recipe()
 STATS = Recipe("stats")
 INSTANT = Recipe("instant", rolling=(), cleaning=None)
 SLOTS = Recipe("slots", rolling=(), cleaning=None)
-FEATURED = Recipe(time_features="cyclic_hours", interactions=(*INTERACTIONS,), drop=UNINFORMATIVE)
+FEATURED = Recipe(time_features="cyclic", interactions=(*INTERACTIONS,), drop=UNINFORMATIVE)
 FEATURED_STATS = replace(FEATURED, resampling="stats")
 CALENDAR = Recipe(
     time_features="calendar",
@@ -138,22 +138,31 @@ CALENDAR = Recipe(
 )
 
 
-def training_set(tables: Tables, recipe: Recipe = MEAN, folds: int | None = None) -> DataFrame:
+def training_set(
+    tables: Tables,
+    recipe: Recipe = MEAN,
+    folds: int | None = None,
+    long_sites: LongSites | None = None,
+) -> DataFrame:
     """Labelled rows, one per site, time and weather source.
 
     With ``folds``, only rows with a label stay, and get ``row_index``, ``site_rows`` and ``fold``.
     """
     rows = labelled_weather(tables, recipe)
     if recipe.rolling or recipe.cleaning or folds:
-        if recipe.resampling == "instant":
-            weather = training_weather(tables).select(*ROW_KEY)
-            long_sites = LongSites.after_reducing(weather, weather.distinct())
-        else:
-            long_sites = long_hourly_sites(tables[TARGETS])
+        long_sites = long_sites or long_training_sites(tables, recipe)
         rows = clean_training_rows(rows, recipe, folds, long_sites)
     return recipe.feature_stages().transform(rows)
 
 
+def long_training_sites(tables: Tables, recipe: Recipe) -> LongSites:
+    """The sites whose training set may exceed the row limit."""
+    if recipe.resampling != "instant":
+        return long_hourly_sites(tables[TARGETS])
+    weather = training_weather(tables).select(*ROW_KEY)
+    return LongSites.after_reducing(weather, weather.distinct())
+
+
 def labelled_weather(tables: Tables, recipe: Recipe = JOINED) -> DataFrame:
     """Resampled observed and forecast weather, matched with measured production."""
     weather = recipe.resample(training_weather(tables), by=(FLAG,))

@@ -19,10 +19,7 @@ class FeatureAdder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds time features, then interaction features."""
 
     timeFeatures = Param(
-        Params._dummy(),
-        "timeFeatures",
-        "cyclic, cyclic_hours, calendar or none",
-        TypeConverters.toString,
+        Params._dummy(), "timeFeatures", "cyclic, calendar or none", TypeConverters.toString
     )
     monthPeriod = Param(
         Params._dummy(), "monthPeriod", "period of the cyclic month", TypeConverters.toFloat
@@ -42,9 +39,8 @@ class FeatureAdder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         match self.getOrDefault(self.timeFeatures):
-            case "cyclic" | "cyclic_hours" as kind:
-                period = self.getOrDefault(self.monthPeriod)
-                added = features.cyclic_encodings(period, whole_hours=kind == "cyclic_hours")
+            case "cyclic":
+                added = features.cyclic_encodings(self.getOrDefault(self.monthPeriod))
             case "calendar":
                 added = features.calendar_parts()
             case "none":

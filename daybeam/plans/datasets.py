@@ -16,11 +16,13 @@ from daybeam.operators.datasets import (
     Recipe,
     input_columns,
     long_hourly_sites,
+    long_training_sites,
     request_set,
     training_set,
 )
 from daybeam.operators.folds import FOLDS
-from daybeam.operators.scaling import SiteScaler, SiteScalerModel, scaling_statistics
+from daybeam.operators.long_sites import LongSites
+from daybeam.operators.scaling import SiteScalerModel, scaling_statistics
 from daybeam.runtime import checkpoint, concurrently, output_folder
 from daybeam.schema import (
     FEATURE,
@@ -126,9 +128,10 @@ def test_set_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's median, mean and scale per model input, stored for :func:`load_scaler`."""
     tables = read_tables(spark, data_dir, *TRAINING_TABLES)
-    rows = training_set(tables, datasets.FEATURED)
+    long_sites = long_hourly_sites(tables[TARGETS])
+    rows = training_set(tables, datasets.FEATURED, long_sites=long_sites)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/scaling")
-    table.replace(scaling_statistics(rows, input_columns(rows), long_hourly_sites(tables[TARGETS])))
+    table.replace(scaling_statistics(rows, input_columns(rows), long_sites))
     return table.read()
 
 
@@ -142,7 +145,7 @@ def load_scaler(spark: SparkSession, output_dir: str) -> SiteScalerModel:
 def model_matrix_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test rows, filled and standardised by each site's training statistics."""
     tables = read_tables(spark, data_dir, *TRAINING_TABLES, *REQUEST_TABLES)
-    return _with_split(standardised(both_sets(tables, datasets.FEATURED)), SCALED_FLAG)
+    return _with_split(standardised_sets(tables, datasets.FEATURED), SCALED_FLAG)
 
 
 def model_matrix_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,21 +154,30 @@ def model_matrix_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_split(both_sets(tables, datasets.CALENDAR))
 
 
-def both_sets(tables: Tables, recipe: Recipe, folds: int | None = None) -> DataFrame:
+def both_sets(
+    tables: Tables, recipe: Recipe, folds: int | None = None, long_sites: LongSites | None = None
+) -> DataFrame:
     """Training rows, which have no id, and test rows, which have no label."""
-    builders = partial(training_set, folds=folds), request_set
+    builders = partial(training_set, folds=folds, long_sites=long_sites), request_set
     spark = tables[KEYS].sparkSession
     return append(concurrently(spark, lambda build: build(tables, recipe), builders))
 
 
-def standardised(rows: DataFrame) -> DataFrame:
+def standardised_sets(tables: Tables, recipe: Recipe, folds: int | None = None) -> DataFrame:
+    """Both sets, filled and scaled. The sites' sizes are checked once for all steps."""
+    long_sites = long_training_sites(tables, recipe)
+    return standardised(both_sets(tables, recipe, folds, long_sites), long_sites)
+
+
+def standardised(rows: DataFrame, long_sites: LongSites | None = None) -> DataFrame:
     """Fit filling and scaling on the labelled rows alone, and apply them to all rows.
 
     The source flag also identifies a row, so its scaled form gets a column of its own.
     """
     rows = checkpoint(rows).withColumn(SCALED_FLAG, F.col(FLAG))
-    scaler = SiteScaler(input_columns(rows.drop(FLAG)))
-    return scaler.fit(rows.dropna(subset=TARGET)).transform(rows)
+    inputs = input_columns(rows.drop(FLAG))
+    statistics = scaling_statistics(rows.dropna(subset=TARGET), inputs, long_sites)
+    return SiteScalerModel(statistics, inputs).transform(rows)
 
 
 def _with_split(rows: DataFrame, *leading: str) -> DataFrame:

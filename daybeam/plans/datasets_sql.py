@@ -20,9 +20,10 @@ from daybeam.schema import WEATHER_FEATURES
 _EXTREMES = [f"{name}_{end}" for name in EXTREME_FEATURES for end in ("min", "max")]
 _ROLLED = [f"{name}_rolling_avg_24" for name in ROLLING_FEATURES]
 _DROPPED = ", ".join(UNINFORMATIVE)
+_CLOCK = "(hour(time) + minute(time) / 60 + second(time) / 3600)"
 _ENGINEERED = f"""
-    sin(2 * pi() * hour(time) / 24) AS sine_encoded,
-    cos(2 * pi() * hour(time) / 24) AS cosine_encoded,
+    sin(2 * pi() * {_CLOCK} / 24) AS sine_encoded,
+    cos(2 * pi() * {_CLOCK} / 24) AS cosine_encoded,
     0::DOUBLE AS sine_encoded_month, 1::DOUBLE AS cosine_encoded_month, {EIGHT_INTERACTIONS}"""
 _INPUTS = [
     *(name for name in WEATHER_FEATURES if name not in UNINFORMATIVE),
