@@ -15,8 +15,11 @@ from daybeam.models.settings import Learner
 from daybeam.plans import (
     accuracy,
     datasets,
+    fleet,
     forecasts,
     ingest,
+    promotion,
+    rehearsal,
     submissions,
     training_quality,
     tuning,
@@ -34,6 +37,9 @@ _MODULES = (
     weather,
     datasets,
     forecasts,
+    fleet,
+    promotion,
+    rehearsal,
     validation,
     tuning,
     submissions,
@@ -60,7 +66,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _is_job(signature: inspect.Signature) -> bool:
     required = {p.annotation for p in signature.parameters.values() if p.default is p.empty}
-    return signature.return_annotation == "DataFrame" and required == {"SparkSession", "str"}
+    takes_folders = required in ({"SparkSession", "str"}, {"SparkSession", "Data"})
+    return signature.return_annotation == "DataFrame" and takes_folders
 
 
 def _options(job: Callable[..., DataFrame], pairs: Sequence[str]) -> dict[str, object]:

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybeam.plans.training_quality import input_check
 from daybeam.runtime import output_folder
-from daybeam.schema import KEYS, TEMPLATE
+from daybeam.schema import TEMPLATE
 from daybeam.sources import files, keys, site_folders
+from daybeam.sources.delivery import KEYS_FILE, TEMPLATE_FILE, open_delivery
 from daybeam.sources.stored import SiteTable
 from daybeam.sources.tables import InputError, table_path
 
-# The CSV files that lie beside the site folders of a delivery.
-KEYS_FILE, TEMPLATE_FILE = "test.csv", "sample_submission.csv"
-
 
 def ingest_weather(
     spark: SparkSession, delivery_dir: str, output_dir: str | None = None
@@ -41,11 +39,7 @@ def import_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) ->
     """Write a delivery as the input tables of the other jobs, and report on each site's inputs."""
     if any(files.exists(spark, table_path(output_dir, name)) for name in site_folders.FILE_NAMES):
         raise InputError(f"{output_dir} already holds tables; import into a new folder")
-    tables = site_folders.read_site_files(spark, delivery_dir, *site_folders.FILE_NAMES)
-    absent = [name for table, name in site_folders.FILE_NAMES.items() if table not in tables]
-    if absent:
-        raise InputError(f"no site folder in {delivery_dir} holds {', '.join(absent)}")
-    tables[KEYS] = keys.read_keys_csv(spark, f"{delivery_dir}/{KEYS_FILE}")
+    tables = open_delivery(spark, delivery_dir)
     if files.exists(spark, f"{delivery_dir}/{TEMPLATE_FILE}"):
         tables[TEMPLATE] = keys.read_template_csv(spark, f"{delivery_dir}/{TEMPLATE_FILE}")
     for name, rows in tables.items():

@@ -7,22 +7,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybeam.functions.features import CLIP_BELOW, clipped
 from daybeam.models.examples import Examples
 from daybeam.models.store import ModelStore
 from daybeam.operators.datasets import FEATURED, Recipe, input_columns, training_set
 from daybeam.operators.folds import FOLDS
 from daybeam.runtime import output_folder
-from daybeam.schema import TRAINING_TABLES
+from daybeam.schema import ID, KEYS, REQUEST_TABLES, TRAINING_TABLES
 from daybeam.sources.files import run_slug
 from daybeam.sources.stored import StoredTable
-from daybeam.sources.tables import read_tables
+from daybeam.sources.submission import fill_template, write_submission
+from daybeam.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
 
+# The folder that holds the input tables, or these tables themselves.
+Data = str | Tables
+
 
 @dataclass(frozen=True)
 class Run:
-    """A named run. Its folder holds ``submissions/``, ``models/`` and ``settings/``."""
+    """A named run. Its folder holds ``submissions/``, ``models/`` and further tables."""
 
     spark: SparkSession
     folder: str
@@ -37,12 +42,34 @@ class Run:
         """The stored models of this run, or of another in the same folder."""
         return ModelStore(self.spark, self.folder, other_run or self.name)
 
+    def table(self, kind: str) -> StoredTable:
+        """The run's table of one kind, under ``<kind>/<run name>``."""
+        return StoredTable(self.spark, f"{self.folder}/{kind}/{self.name}")
+
+    def record(self, kind: str, rows: DataFrame) -> DataFrame:
+        """Make these rows the run's table of one kind, and return them as stored."""
+        table = self.table(kind)
+        table.replace(rows)
+        log.info("recorded %s", table.path)
+        return table.read()
+
     def record_best(self, trials: DataFrame) -> DataFrame:
         """Store each site's best trial under the run's name, and return these trials."""
-        table = StoredTable(self.spark, f"{self.folder}/settings/{self.name}")
-        table.replace(trials.where("is_best").drop("is_best"))
-        log.info("recorded the best settings in %s", table.path)
-        return table.read()
+        return self.record("settings", trials.where("is_best").drop("is_best"))
+
+    def submit(
+        self, tables: Tables, predictions: DataFrame, clip_below: float = CLIP_BELOW
+    ) -> DataFrame:
+        """Write a submission with every requested id, and return its rows."""
+        answers = fill_template(tables[KEYS], predictions.select(ID, clipped(below=clip_below)))
+        return write_submission(answers, self.folder, self.name)
+
+
+def all_tables(spark: SparkSession, data: Data) -> Tables:
+    """The five inputs of a forecast, opened and checked unless the caller has done that."""
+    if isinstance(data, str):
+        return read_tables(spark, data, *TRAINING_TABLES, *REQUEST_TABLES)
+    return data
 
 
 def folded_rows(spark: SparkSession, data_dir: str, recipe: Recipe = FEATURED) -> DataFrame:

@@ -9,9 +9,9 @@ from daybeam.functions.features import clipped, uniform
 from daybeam.functions.times import parse_time
 from daybeam.operators.resample import mean_per_time
 from daybeam.operators.summaries import join_summary
-from daybeam.plans.ingest import KEYS_FILE, TEMPLATE_FILE
 from daybeam.runtime import output_folder
 from daybeam.schema import FORECASTS, ID, KEYS, MODEL, PREDICTION, SITE, TEMPLATE, TIME
+from daybeam.sources.delivery import KEYS_FILE, TEMPLATE_FILE
 from daybeam.sources.keys import read_keys_csv, read_template_csv
 from daybeam.sources.submission import check_against_template, fill_template, write_submission
 from daybeam.sources.tables import Tables, read_tables

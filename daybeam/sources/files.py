@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern matches."""
+    system, located = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(located) or []]
+
+
 def count_names(spark: SparkSession, folder: str) -> int:
     """How many names a folder holds, which is much quicker than fetching them."""
     return len(_entries(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.columns import quoted
 from daybeam.functions.times import parse_time
+from daybeam.runtime import written
 from daybeam.schema import ID, PREDICTION, SITE, TIME
 from daybeam.sources.files import escape_glob, exists
 from daybeam.sources.stored import SiteTable, StoredTable
@@ -59,7 +60,8 @@ def rejected_keys(keys: DataFrame) -> DataFrame:
 
 def ingest_keys(keys: DataFrame, output_dir: str) -> DataFrame:
     """Store sound keys by site and the others as a report; return every key with its status."""
-    keys = keys.withColumn(SITE, F.nullif(SITE, F.lit("")))
+    # A CSV file with line breaks in its fields is parsed by one task, so that happens only once.
+    keys = written(keys.withColumn(SITE, F.nullif(SITE, F.lit(""))))
     parsed = parse_keys(keys).drop(RAW_TIME)
     sound = parsed.where(F.col(STATUS) == "ok").drop(STATUS)
     SiteTable(keys.sparkSession, f"{output_dir}/keys").replace(sound)

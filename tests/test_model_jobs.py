@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from daybeam.models import presets
+from daybeam.models.store import ModelStore
 from daybeam.plans import datasets_sql, forecasts, tuning, validation
+from daybeam.plans.fleet import forecast_fleet_model
+from daybeam.plans.promotion import model_promotion
+from daybeam.plans.rehearsal import submission_rehearsal
 from daybeam.sources.stored import StoredTable
 from tests.compare import as_pandas, assert_same_rows, run_sql
 from tests.fleet import write_tables
@@ -126,10 +132,108 @@ def test_a_stored_bagged_ensemble_scores_again_and_feeds_a_later_run(spark, data
     assert_follows_the_light(data, result)
     again = forecasts.score_stored_models(spark, data.folder, output, "Bag")
     assert_same_rows(again.select("id", "prediction"), result[result["id"].isin(data.test["id"])])
-    later = forecasts.forecast_on_stored_model(
-        spark, data.folder, output, earlier_run="Bag", bases=presets.SQUARED
-    )
+    with mock.patch.object(forecasts, "stack", wraps=forecasts.stack) as stack:
+        later = forecasts.forecast_on_stored_model(
+            spark, data.folder, output, earlier_run="Bag", bases=presets.SQUARED
+        )
     assert_follows_the_light(data, as_pandas(later))
+    examples = stack.call_args.args[0]
+    assert {"sun_rad_1", "stored_prediction"} < set(examples.inputs) and len(examples.inputs) == 34
+    assert not any("encoded" in name for name in examples.inputs)
+    assert examples.rows.where("location = 'A' AND element_at(inputs, -1) IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (forecasts.forecast_stacked_subsampled, {0, 0.05, 0.07, 0.1}),
+        (forecasts.forecast_stacked_mean, {0, 0.1}),
+    ],
+)
+def test_each_job_clips_at_its_own_threshold(spark, data, job, expected):
+    def faint_forecast(examples, _):
+        levels = "array(-1D, 0.049D, 0.05D, 0.07D, 0.1D)[pmod(id, 5)] AS prediction"
+        return examples.rows.selectExpr("id", levels)
+
+    with mock.patch.object(forecasts, "stack", faint_forecast):
+        assert set(as_pandas(job(spark, data.folder))["prediction"].dropna()) == expected
+
+
+def test_the_fleet_model_also_forecasts_sites_without_history(spark, data, fleet, tmp_path):
+    result = as_pandas(forecast_fleet_model(spark, data.folder, str(tmp_path)))
+    assert_same_rows(result[["id", "location", "time"]], data.test[["id", "location", "time"]])
+
+    def lit(rows: pd.DataFrame):
+        rows = rows.assign(light=rows["direct_rad_w"] + rows["diffuse_rad_w"])
+        return rows[rows["light"] > 0].groupby("location")
+
+    train = lit(data.train)
+    own = (train["pv_measurement"].sum() / train["light"].sum())[train.size() >= 5]
+    scale = result["location"].map(own[own > 0])
+    assert (result["borrowed"] == scale.isna()).all()
+    np.testing.assert_allclose(result["scale"], scale.fillna(own[own > 0].median()))
+    has_weather = result["location"].isin(fleet["weather_test"]["location"])
+    assert (result["prediction"].notna() == has_weather).all()
+
+    test = lit(data.test.merge(result))
+    follows = test[["prediction", "light"]].corr()["light"][:, "prediction"]
+    yields = test["prediction"].sum() / test["light"].sum() / test["scale"].max()
+    for site in ("A", "B", "brand new"):
+        assert follows[site] > 0.8 and 0.7 < yields[site] < 1.5
+    [part] = tmp_path.glob("submissions/*-fleet-model.csv/part-*")
+    assert sorted(pd.read_csv(part)["id"]) == sorted(fleet["test_keys"]["id"])
+    assert ModelStore(spark, str(tmp_path), "Fleet Model").load().table.count() == 1
+    assert StoredTable(spark, f"{tmp_path}/scales/fleet-model").exists()
+
+
+def test_a_challenger_serves_only_where_it_is_better(spark, data, tmp_path):
+    result = as_pandas(model_promotion(spark, data.folder, str(tmp_path), "Live"))
+    assert_same_rows(result[ROW], data.rows(5, range(4, 5))[ROW])
+    better = site_mae(result, result["challenger"]) < site_mae(result, result["incumbent"])
+    assert (result["promoted"] == result["location"].map(better)).all() and 0 < better.mean() < 1
+    served = result["challenger"].where(result["promoted"], result["incumbent"])
+    np.testing.assert_array_equal(result["prediction"], served)
+    baseline = result["location"].map(data.median_production(range(4)))
+    for name in ("incumbent", "challenger", "prediction"):
+        assert data.error_ratio(result, name, baseline) < 0.5
+
+    store = ModelStore(spark, str(tmp_path), "Live")
+    replaced = store.load(version=1).table.join(store.load().table, "parameters", "anti")
+    assert {row.location for row in replaced.collect()} == set(better.index[better])
+    decisions = as_pandas(StoredTable(spark, f"{tmp_path}/promotions/live").read())
+    assert decisions.set_index("location")["promoted"].to_dict() == better.to_dict()
+    again = as_pandas(model_promotion(spark, data.folder, str(tmp_path), "Live"))
+    assert not again["promoted"].any()
+    assert_same_rows(again[[*ROW, "prediction"]], result[[*ROW, "prediction"]], tolerance=0)
+
+
+def test_a_rehearsal_scores_later_hours_from_earlier_history(spark, data, fleet, tmp_path):
+    job = partial(forecasts.forecast_stacked_mean, bases=presets.THREE_BASES)
+    result = as_pandas(submission_rehearsal(spark, data.folder, str(tmp_path), job=job))
+    forecast = fleet["weather_estimated"]
+    hours = forecast[["location"]].assign(time=forecast["date_forecast"].dt.floor("h"))
+    by_site = hours.drop_duplicates().sort_values("time").groupby("location")
+    later = pd.concat(site.tail(len(site) // 2) for _, site in by_site)
+    measured = fleet["train_targets"].groupby(["location", "time"], as_index=False).mean()
+    assert_same_rows(result[[*later, "pv_measurement"]], later.merge(measured, how="left"))
+
+    cutoffs, earlier = later.groupby("location")["time"].min(), dict(fleet)
+    for name in ("weather_observed", "weather_estimated", "train_targets"):
+        time = fleet[name]["time" if name == "train_targets" else "date_forecast"]
+        earlier[name] = fleet[name][time < fleet[name]["location"].map(cutoffs)]
+    train = describe(write_tables(tmp_path / "earlier", earlier)).train.groupby("location")
+    sites = result["location"]
+    assert (result["train_rows"] == sites.map(train.size()).fillna(0)).all()
+    np.testing.assert_allclose(result["baseline"], sites.map(train["pv_measurement"].median()))
+    assert (result["prediction"].isna() == (result["train_rows"] < 5)).all()
+
+    errors = site_mae(result, result["prediction"])
+    np.testing.assert_allclose(result["site_mae"], sites.map(errors))
+    overall = (result["prediction"] - result["pv_measurement"]).abs().mean()
+    np.testing.assert_allclose(result["overall_mae"], overall)
+    assert data.error_ratio(result, "prediction", result["baseline"]) < 0.5
+    scores = dict(StoredTable(spark, f"{tmp_path}/scores/rehearsal").read().collect())
+    assert scores[None] == pytest.approx(overall) and len(scores) == 1 + sites.nunique()
 
 
 def test_loaded_models_predict_as_they_did_when_fitted(spark, data):
@@ -163,6 +267,7 @@ def test_without_production_every_key_is_left_unanswered(spark, fleet, tmp_path,
         tuning.preparation_comparison,
         validation.stack_holdout,
         validation.walk_forward_backtest,
+        model_promotion,
     ],
 )
 def test_a_site_with_under_five_rows_is_left_out(spark, fleet, tmp_path, run_job, job):
@@ -171,6 +276,12 @@ def test_a_site_with_under_five_rows_is_left_out(spark, fleet, tmp_path, run_job
     assert run_job(lambda job: job(spark, folder).count()) == 0
 
 
+def test_without_production_the_fleet_has_no_scale(spark, data, fleet, tmp_path):
+    folder = write_tables(tmp_path, {**fleet, "train_targets": fleet["train_targets"][:0]})
+    result = as_pandas(forecast_fleet_model(spark, folder))
+    assert len(result) == len(data.test) and result[["scale", "prediction"]].isna().all(axis=None)
+
+
 def test_infinite_readings_leave_predictions_finite(spark, fleet, tmp_path):
     tables = {name: rows.copy() for name, rows in fleet.items()}
     tables["train_targets"].loc[::97, "pv_measurement"] = np.inf

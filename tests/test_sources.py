@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from daybeam import cli
+from daybeam.models import presets
 from daybeam.plans import datasets, datasets_sql, forecasts, ingest, submissions, training_quality
 from daybeam.plans.training_quality_sql import KEY_STATUS
 from daybeam.plans.weather_sql import ALL_WEATHER
 from daybeam.schema import ESTIMATED, KEYS, OBSERVED, TARGETS, TEMPLATE, WEATHER_FEATURES
+from daybeam.sources.delivery import KEYS_FILE, TEMPLATE_FILE
 from daybeam.sources.site_folders import FILE_NAMES
 from daybeam.sources.stored import SiteTable, StoredTable
 from daybeam.sources.tables import InputError
@@ -40,8 +42,8 @@ def delivery(delivered, tmp_path) -> Path:
             (root / site).mkdir(parents=True, exist_ok=True)
             rows = rows.drop(columns="location").rename(columns=spelled)
             rows.to_parquet(root / site / file_name)
-    delivered[KEYS].to_csv(root / ingest.KEYS_FILE, index=False)
-    delivered[TEMPLATE].to_csv(root / ingest.TEMPLATE_FILE, index=False)
+    delivered[KEYS].to_csv(root / KEYS_FILE, index=False)
+    delivered[TEMPLATE].to_csv(root / TEMPLATE_FILE, index=False)
     return root
 
 
@@ -72,6 +74,22 @@ def test_weather_folders_round_trip_and_a_rerun_adds_nothing(spark, delivered, d
         assert_same_rows(ingest.ingest_weather(spark, str(delivery), f"{tmp_path}/out"), expected)
 
 
+def test_a_forecast_from_folders_equals_that_from_tables(spark, delivered, delivery, tmp_path):
+    shuffled = {name: rows.sample(frac=1, random_state=1) for name, rows in delivered.items()}
+    folder, bases = write_tables(tmp_path / "tables", shuffled), presets.THREE_BASES
+    result = as_pandas(forecasts.forecast_from_folders(spark, str(delivery), bases=bases))
+    assert_same_rows(result, forecasts.forecast_stacked_mean(spark, folder, bases=bases), 1e-6)
+    assert result["prediction"].max() > 0
+
+
+def test_a_strict_forecast_names_the_files_that_a_site_lacks(spark, delivery, tmp_path):
+    with pytest.raises(InputError, match="New/train_targets.parquet"):
+        forecasts.forecast_from_folders(spark, str(delivery), f"{tmp_path}/out", strict=True)
+    with pytest.raises(InputError, match=KEYS_FILE):
+        forecasts.forecast_from_folders(spark, str(delivery / "A"), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_further_weather_columns_are_carried_untouched(spark, delivery):
     path = delivery / "A" / FILE_NAMES[OBSERVED]
     pd.read_parquet(path).assign(**{"Pressure:hPa": 990.0, "station": "roof"}).to_parquet(path)
