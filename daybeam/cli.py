@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +54,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need only a session and folders, and return a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(inspect.signature(function))
@@ -93,9 +94,9 @@ def _value(parameter: inspect.Parameter, text: str) -> object:
     return value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, and save or show its result."""
-    available = jobs()
+    available = jobs(modules)
     summaries = (f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in available.items())
     parser = argparse.ArgumentParser(
         prog="daybeam",
