@@ -52,6 +52,7 @@ def _shards(examples: Examples, fits: Sequence[dict]) -> DataFrame:
         own = ((number, fit) for number, fit in enumerate(fits) if fit[SITE] == site)
         return shard_rows((number, fitting_rows(rows, x, fit)) for number, fit in own)
 
-    rows = examples.rows.where(F.col(SITE).isin(*{fit[SITE] for fit in fits}))
-    sizes = examples.sites.select(SITE, FIT_ROWS)
+    is_wanted = F.col(SITE).isin(*{fit[SITE] for fit in fits})
+    rows, sizes = examples.rows.where(is_wanted), examples.sites.where(is_wanted)
+    sizes = sizes.select(SITE, FIT_ROWS)
     return in_shards(rows, sizes).applyInArrow(for_each_fit, SHARD_SCHEMA)

@@ -82,14 +82,16 @@ def grow_trees(learner: Learner, count: int, inputs: int, reach: float) -> Solve
     rate = learner.learning_rate if boosted else 1 / learner.rounds
     reach = 2.0 ** np.frexp(reach)[1]
     unit = None if boosted and learner.loss == "absolute" else reach * _SPLIT_RESOLUTION
-    grown, root = [], 0
+    varying, grown, root = np.flatnonzero(np.isfinite(borders[:, 0])), [], 0
     for _ in range(learner.rounds):
-        chosen, barred = np.arange(inputs), [None] * learner.depth
+        chosen, barred = varying, [None] * learner.depth
         if allowed < inputs and boosted:
-            chosen = random.permutation(inputs)[:allowed]
+            chosen = varying[random.permutation(inputs)[varying] < allowed]
         elif allowed < inputs:
             # No later tree corrects one that misses a vital input, so a forest draws per level.
-            barred = [random.permutation(inputs)[allowed:] for _ in barred]
+            barred = [random.permutation(inputs)[varying] >= allowed for _ in barred]
+        if not len(chosen):
+            chosen, barred = np.zeros(1, int), [np.ones(1, bool)]
         salt = random.integers(2**64, dtype=np.uint64)
         yield Update(partial(_start_tree, learner, chosen, unit, salt))
         column, cut, left, gain, size = yield from _grow(learner, barred, unit or 1, count)
@@ -231,8 +233,10 @@ def _histograms(bins: int, level: _Level, rows: Shard) -> Iterator[tuple[np.ndar
     for start in range(0, len(nodes), held):
         if len(nodes) <= held and of_parents is not None:
             # Only the smaller child is counted; the larger is its parent minus that.
-            smaller = count(level.smaller)
-            sums = np.concatenate([of_parents[level.parents] - smaller, smaller[level.is_open]])
+            smaller, sums = count(level.smaller), np.empty((len(nodes), cells), np.int64)
+            for parent, child, larger in zip(level.parents, smaller, sums):
+                np.subtract(of_parents[parent], child, out=larger)
+            smaller.take(np.flatnonzero(level.is_open), 0, sums[len(smaller) :], "clip")
         else:
             sums = count(nodes[start : start + held])
         if len(nodes) <= held:
@@ -257,7 +261,8 @@ def _sums_below(rows: Shard, bins: int, node_count: int, nodes: np.ndarray) -> n
 
 
 def _descend(column: np.ndarray, cut: np.ndarray, left: np.ndarray, rows: Shard) -> None:
-    seen = rows.x.take(np.arange(0, rows.x.size, rows.x.shape[1]) + column[rows.node])
+    feature = rows.chosen[column]
+    seen = rows.x.take(np.arange(0, rows.x.size, rows.x.shape[1]) + feature[rows.node])
     rows.node = left[rows.node] + (seen > cut[rows.node])
 
 

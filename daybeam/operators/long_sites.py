@@ -35,10 +35,13 @@ def row_limit(spark: SparkSession) -> int:
 
 
 def in_shards(rows: DataFrame, sizes: DataFrame) -> GroupedData:
-    """Rows in groups of one site, well within the row limit. ``sizes`` has each site's count."""
+    """The rows of at most MAX_LISTED_SITES sites, in groups of one site within the row limit.
+
+    ``sizes`` lists these sites with their numbers of rows.
+    """
     spark = rows.sparkSession
     shards = F.ceil(F.col("_size") * _SHARDS_PER_ROW_LIMIT / row_limit(spark))
-    dealt = rows.join(sizes.toDF(SITE, "_size"), SITE)
+    dealt = rows.join(F.broadcast(sizes.toDF(SITE, "_size")), SITE)
     dealt = dealt.withColumn("_shard", F.pmod(F.xxhash64("*"), shards))
     return dealt.repartition(full_parallelism(spark), SITE, "_shard").groupBy(SITE, "_shard")
 

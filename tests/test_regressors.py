@@ -57,9 +57,11 @@ def test_one_deep_tree_can_use_every_border():
 
 
 @pytest.mark.parametrize("bins", [2, 17, 255, 1024])
-def test_thresholds_send_rows_to_the_leaves_they_were_fitted_in(bins):
+@pytest.mark.parametrize(("kind", "share"), [("boosted", 1), ("boosted", 0.6), ("forest", 0.6)])
+def test_thresholds_send_rows_to_the_leaves_they_were_fitted_in(bins, kind, share):
     x, y = sample(3000)
-    model = fit(x, y, replace(ONE_TREE, depth=12, bins=bins))
+    x = np.insert(x, 0, 7, axis=1)
+    model = fit(x, y, replace(ONE_TREE, kind=kind, depth=12, bins=bins, input_share=share))
     fitted = model.predict(x)
     for value in np.unique(fitted):
         assert y[fitted == value].mean() == pytest.approx(value)
@@ -96,6 +98,13 @@ def test_a_prediction_does_not_depend_on_the_other_rows():
     assert np.array_equal(model.predict(x)[:3], model.predict(x[:3]))
 
 
+def test_each_tree_sees_its_share_of_the_rows_and_inputs():
+    x = np.random.default_rng(3).random((1000, 10))
+    learner = replace(ONE_TREE, depth=30, min_leaf_rows=1, row_share=0.6, input_share=0.4)
+    model = fit(x, x.sum(axis=1), learner)
+    assert np.count_nonzero(model.gains()) == 4 and 550 < len(set(model.predict(x))) < 650
+
+
 def test_seeds_give_different_models():
     x, y = sample(500)
     one, other = (fit(x, y, replace(presets.SQUARED, seed=seed)).predict(x) for seed in (1, 2))
