@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybeam.llm.corpus import join_aggregate
 from daybeam.runtime import written
 
 LINKS = "node long, parent long"
@@ -47,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = written(links.mapInArrow(_contract, LINKS))
     while True:
         lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-        seen = links.join(lowest, "node").join(lowest.toDF("parent", "next"), "parent", "left")
+        seen = join_aggregate(links, lowest, "node")
+        seen = join_aggregate(seen, lowest.toDF("parent", "next"), "parent", "left")
         is_lowest = F.col("parent") == F.col("lowest")
         near = F.when(is_lowest, F.col("node")).otherwise(F.col("lowest"))
         moved = (~is_lowest | F.col("next").isNotNull()).alias("moved")

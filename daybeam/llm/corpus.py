@@ -68,6 +68,15 @@ def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Attach an aggregate to the rows of its groups, in a way that lets Spark split a hot group.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Copying the key hides how the aggregate is partitioned, and so gives it a shuffle of its own.
+    """
+    return rows.join(aggregate.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, name: str, limit: int) -> DataFrame:
     """At most `limit` labelled rows, one per document, with their 0 or 1 in the column `label`.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybeam.llm.arrays import byte_view
 from daybeam.llm.components import LINKS, spanning_links
-from daybeam.llm.corpus import ID
+from daybeam.llm.corpus import ID, join_aggregate
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ class Forest:
         shared = entries.groupBy("region").count().where(F.col("count") > 1)
         place = F.struct("tree", "region", (F.col("count") > self.leaf_size).alias("crowded"))
         places = F.collect_list(place).alias("places"), F.sum("count").alias("company")
-        return signed.join(entries.join(shared, "region").groupBy(ID).agg(*places), ID)
+        placed = join_aggregate(entries, shared, "region").groupBy(ID).agg(*places)
+        return signed.join(placed, ID)
 
     def likely_links(self, planted: DataFrame) -> DataFrame:
         """Links that connect all candidates whose signatures agree well enough.

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from daybeam.llm.arrays import binary_array, chunks
 from daybeam.llm.components import connected_components, lowest_linked
-from daybeam.llm.corpus import ID, TEXT, one_per_id
+from daybeam.llm.corpus import ID, TEXT, join_aggregate, one_per_id
 from daybeam.llm.lsh_forest import Forest
 from daybeam.llm.shingles import overlaps, shingle_hashes, shingle_sets, signatures
-from daybeam.runtime import written
+from daybeam.runtime import broadcast_if_small, written
 
 CHUNK_BYTES = 1 << 19
 BLOCK_SHINGLES = 500_000
@@ -59,7 +59,7 @@ def near_duplicate_groups(
 
     worded = signed.where(F.col("n_shingles") > 0)
     originals = worded.groupBy("digest").agg(F.min(ID).alias("original"))
-    signed = written(signed.join(originals, "digest", "left").drop("digest"))
+    signed = written(join_aggregate(signed, originals, "digest", "left").drop("digest"))
     planted = written(forest.plant(signed.where(F.col(ID) == F.col("original"))))
     members = _members(planted, connected_components(forest.likely_links(planted)))
     parents = connected_components(_true_links(written(members.join(docs, ID)), measure))
@@ -151,7 +151,8 @@ def _members(planted: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         F.min("n_shingles").alias("smallest"),
     )
     is_pivot = (F.col(ID) == F.col("pivot")).alias("is_pivot")
-    return members.join(plans, HOOD).select(ID, HOOD, "n_shingles", "blocks", "smallest", is_pivot)
+    members = join_aggregate(members, plans, HOOD)
+    return members.select(ID, HOOD, "n_shingles", "blocks", "smallest", is_pivot)
 
 
 def _true_links(members: DataFrame, measure: _Measure) -> DataFrame:
@@ -191,16 +192,18 @@ def _recheck_blocks(strays: DataFrame, members: DataFrame, measure: _Measure) ->
     reach = F.ceil(sharable * float(1 + 1 / measure.threshold)) - F.col("n_shingles")
     strays = written(strays.withColumn("reach", reach))
 
-    rows, columns = (_block_count(RECHECK_DOCUMENTS).alias(name) for name in ("rows", "columns"))
-    wanted = strays.groupBy(HOOD).agg(rows, F.max("reach").alias("largest"))
-    partners = members.join(wanted, HOOD).where(F.col("n_shingles") <= F.col("largest"))
-    grid = partners.groupBy(HOOD).agg(columns)
+    def per_neighbourhood(side: DataFrame, blocks: str, *more: Column) -> DataFrame:
+        plans = written(side.groupBy(HOOD).agg(_block_count(RECHECK_DOCUMENTS).alias(blocks), *more))
+        return broadcast_if_small(plans, plans.count())
 
-    def dealt(side: DataFrame, asks: bool, row: Column, column: Column) -> DataFrame:
-        side = side.join(grid, HOOD).withColumn("row", row).withColumn("column", column)
+    def dealt(side: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        places = {own: _own_block(f"{own}s"), other: F.explode(_all_blocks(f"{other}s"))}
         block = (F.col("row") * F.col("columns") + F.col("column")).alias("block")
+        side = side.join(columns, HOOD).withColumns(places)
         return side.select(HOOD, block, ID, TEXT, "is_pivot", F.lit(asks).alias("asks"))
 
-    asking = dealt(strays.join(wanted, HOOD), True, _own_block("rows"), F.explode(_all_blocks("columns")))
-    asked = dealt(partners, False, F.explode(_all_blocks("rows")), _own_block("columns"))
-    return asking.union(asked)
+    rows = per_neighbourhood(strays, "rows", F.max("reach").alias("largest"))
+    partners = members.join(rows, HOOD).where(F.col("n_shingles") <= F.col("largest"))
+    columns = per_neighbourhood(partners, "columns")
+    asking = dealt(strays.join(rows, HOOD), True, "row", "column")
+    return asking.union(dealt(partners, False, "column", "row"))
