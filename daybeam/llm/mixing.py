@@ -80,7 +80,8 @@ def plan_mix(
     blocks = _packed(sized, block_tokens, seed)
     slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_tokens, seed)
     length = F.least("length", F.col("tokens") - F.col("position")).alias("length")
-    segments = slots.join(blocks, ["stream", "block"]).select(
+    # Spark does not count exploded rows in its estimates, and would broadcast all the slots.
+    segments = slots.hint("merge").join(blocks, ["stream", "block"]).select(
         "shard", "slot", "position", f"stream.{SOURCE}", "epoch", ID, "start", length
     )
     documents = sized.join(sources, "stream")
