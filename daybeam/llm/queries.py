@@ -13,7 +13,7 @@ from daybeam.llm.near_duplicates import near_duplicate_groups
 from daybeam.llm.piece_model import PieceModel
 from daybeam.llm.quality import learn_quality_rules, with_quality_verdicts, with_text_counts
 from daybeam.llm.repeated_spans import remove_repeated_spans
-from daybeam.llm.sentence_pieces import decode_pieces, encode_pieces
+from daybeam.llm.sentence_pieces import encode_and_verify
 from daybeam.llm.sharding import balanced_shards
 from daybeam.llm.token_counts import MergeTable, token_count
 from daybeam.llm.top_k import VEC_ID, VECTOR, quantised, top_k_inner_products
@@ -50,15 +50,9 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    model = piece_model(model_path)
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select(ID, TEXT, encode_pieces(TEXT, model).alias("token_ids"))
-    return encoded.select(
-        ID,
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (utf8(decode_pieces("token_ids", model)) == utf8(TEXT)).alias("round_trip"),
-    )
+    both = encode_and_verify(TEXT, piece_model(model_path)).alias("both")
+    encoded = read_table(spark, data_dir, "documents").select(ID, both).select(ID, "both.*")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

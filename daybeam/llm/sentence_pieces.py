@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybeam.llm.arrays import binary_array, byte_view, list_array, offsets_of, split_at
+from daybeam.llm.arrays import Words, binary_array, byte_view, list_array, offsets_of, split_at
 from daybeam.llm.corpus import text_udf
 from daybeam.llm.piece_model import BYTE, CONTROL, MARK, UNKNOWN, PieceModel
 from daybeam.llm.viterbi import Segmenter
 
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 10 << 20
 DECODED_AT_ONCE = 1024
 # Python escapes each byte that is not UTF-8 as one of these surrogates.
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
@@ -34,6 +34,26 @@ def encode_pieces(text: Column | str, model: PieceModel) -> Column:
     return text_udf(start_task, "array<int>", CHUNK_BYTES).asNondeterministic()(text)
 
 
+def encode_and_verify(text: Column | str, model: PieceModel) -> Column:
+    """A struct of a text's `token_ids`, and as `round_trip` whether they decode to that text.
+
+    Both steps share one Python worker, and the ids cross to the JVM only once.
+    """
+
+    def start_task():
+        segmenter, surfaces = Segmenter(model), _surfaces(model)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encode(model, segmenter, texts)
+            same = pc.equal(_decode(model, surfaces, ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"])
+
+        return both
+
+    udf = text_udf(start_task, "token_ids array<int>, round_trip boolean", CHUNK_BYTES)
+    return udf.asNondeterministic()(text)
+
+
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     """The text that ids spell. With byte fallback it is the encoded one, but for the word mark
     itself, which comes back as a space.
@@ -43,24 +63,15 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     """
 
     def decode(lists: pa.Array) -> pa.Array:
-        surfaces, starts = _surfaces(model), range(0, len(lists), DECODED_AT_ONCE)
-        parts = (lists[start : start + DECODED_AT_ONCE] for start in starts)
-        return pa.concat_arrays([_decode(model, surfaces, part) for part in parts])
+        return _decode(model, _surfaces(model), lists)
 
     return F.arrow_udf(decode, "string")(ids)
 
 
 def _encode(model: PieceModel, segmenter: Segmenter, texts: pa.Array) -> pa.Array:
-    texts = texts.fill_null("")
-    if model.trims_spaces:
-        texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), " +", " ")
-        texts = pc.utf8_rtrim(texts, " " + MARK)
-    if model.dummy_prefix:
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    data, offsets = byte_view(pc.replace_substring(texts, MARK, " "))
-    is_mark = data == ord(" ")
-    words = split_at(data, offsets, 1 + np.flatnonzero(is_mark[1:] & ~is_mark[:-1]))
-
+    # Arrow's allocator would otherwise keep the last chunk's memory on top of this one's.
+    pa.default_memory_pool().release_unused()
+    words = _marked_words(model, texts)
     order = pc.sort_indices(words.vocabulary).to_numpy()
     in_order = words.vocabulary.take(order).cast(pa.string()).to_numpy(zero_copy_only=False)
     ids, bounds = segmenter.segment(in_order)
@@ -72,6 +83,19 @@ def _encode(model: PieceModel, segmenter: Segmenter, texts: pa.Array) -> pa.Arra
     return list_array(ids, offsets)
 
 
+def _marked_words(model: PieceModel, texts: pa.Array) -> Words:
+    """Each word with the run of spaces before it, which stand for word marks."""
+    texts = texts.fill_null("")
+    if model.trims_spaces:
+        texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), " +", " ")
+        texts = pc.utf8_rtrim(texts, " " + MARK)
+    if model.dummy_prefix:
+        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+    data, offsets = byte_view(pc.replace_substring(texts, MARK, " "))
+    marks = np.flatnonzero(data == ord(" "))
+    return split_at(data, offsets, marks[data[marks - 1] != ord(" ")])
+
+
 def _unite_unknowns(ids: np.ndarray, offsets: np.ndarray, unknown: int) -> tuple:
     """Make one piece of each text's consecutive unknown characters."""
     stays = np.ones(len(ids) + 1, bool)
@@ -93,6 +117,11 @@ def _surfaces(model: PieceModel) -> pa.Array:
 
 
 def _decode(model: PieceModel, surfaces: pa.Array, lists: pa.Array) -> pa.Array:
+    parts = (lists.slice(start, DECODED_AT_ONCE) for start in range(0, len(lists), DECODED_AT_ONCE))
+    return pa.concat_arrays([_decode_some(model, surfaces, part) for part in parts])
+
+
+def _decode_some(model: PieceModel, surfaces: pa.Array, lists: pa.Array) -> pa.Array:
     size, ids = len(model.spellings), lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < size), ids, model.piece_types.index(UNKNOWN))
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -9,31 +9,34 @@ pieces, merged by themselves, come out as those two pieces again (Berglund and v
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from functools import cache, lru_cache
+import sys
+from collections.abc import Callable, Iterable
+from functools import cache, lru_cache, partial
 
 from daybeam.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 1 << 18
 
+Scores = dict[str, float]
+
 
 class Segmenter:
     """Cuts words into the pieces of one model."""
 
     def __init__(self, model: PieceModel):
-        self.ids = model.ids_of(NORMAL)
-        self.byte_ids = model.ids_of(BYTE)
+        ids, self.byte_ids = model.ids_of(NORMAL), model.ids_of(BYTE)
         (self.unknown_id,) = model.ids_of(UNKNOWN).values()
-        self.scores = {piece: model.scores[number] for piece, number in self.ids.items()}
-        self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.beginnings = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
-        self.choose = self._by_merge_order if model.model_type == BPE else self._by_score
+        self.is_bpe = model.model_type == BPE
+        self.scores = scores = {piece: model.scores[number] for piece, number in ids.items()}
+        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        beginnings = {piece[:end] for piece in ids for end in range(len(piece) + 1)}
 
-        self.advance = lru_cache(REMEMBERED)(self._advance)
-        self.may_follow = lru_cache(REMEMBERED)(self._may_follow)
-        self.reversed_ids = lru_cache(REMEMBERED)(self._reversed_ids)
-        self.merges = cache(self._merges)
+        # The caches do not refer back to this object, so they are freed as soon as it is.
+        remembered, merges = lru_cache(REMEMBERED), cache(partial(_merges, scores))
+        self.advance = remembered(partial(_advance, scores, beginnings))
+        self.may_follow = remembered(partial(_may_follow, scores, merges))
+        self.reversed_ids = remembered(partial(_reversed_ids, ids, self.byte_ids, self.unknown_id))
 
     def segment(self, sorted_words: Iterable[str]) -> tuple[list[int], list[int]]:
         """The ids of all words end to end, and their offsets.
@@ -42,7 +45,8 @@ class Segmenter:
         root to the current one, the score and last piece of its best segmentation, and its
         longest ending that may yet become a piece. Only nodes new to a word are computed.
         """
-        advance, choose, reversed_ids = self.advance, self.choose, self.reversed_ids
+        advance, reversed_ids = self.advance, self.reversed_ids
+        choose = self._by_merge_order if self.is_bpe else self._by_score
         ids, offsets, path, previous = [], [0], [(0.0, "", "")], ""
         for word in sorted_words:
             depth = 0
@@ -65,12 +69,6 @@ class Segmenter:
             offsets.append(len(ids))
         return ids, offsets
 
-    def _advance(self, ending: str) -> tuple[str, list[str]]:
-        """The part of an ending that may yet become a piece, and the pieces it ends in."""
-        tails = [ending[start:] for start in range(len(ending) + 1)]
-        pieces = [tail for tail in tails if tail in self.ids or len(tail) == 1]
-        return next(tail for tail in tails if tail in self.beginnings), pieces
-
     def _by_score(self, path: list, pieces: list[str], ending: str) -> tuple:
         totals = [path[-len(p)][0] + self.scores.get(p, self.unknown_score) for p in pieces]
         return max(totals), pieces[totals.index(max(totals))], ending
@@ -81,34 +79,44 @@ class Segmenter:
                 break
         return 0.0, piece, ending
 
-    def _reversed_ids(self, piece: str) -> list[int]:
-        if piece in self.ids or not self.byte_ids:
-            return [self.ids.get(piece, self.unknown_id)]
-        return [self.byte_ids[f"<0x{byte:02X}>"] for byte in reversed(piece.encode())]
-
-    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
-        """Step by step as a piece is merged: the next merge's score, and the outer symbols."""
-        symbols, steps = list(piece), []
-        while True:
-            scores = [self.scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
-            steps.append((best := max(scores, default=-math.inf), symbols[0], symbols[-1]))
-            if best == -math.inf:
-                return steps
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether both pieces get built without a merge across them ever coming first."""
-        rights = self.merges(right)
-        if not left or rights[-1][1] != right:
-            return rights[-1][1] == right
-        lefts, i, j = self.merges(left), 0, 0
-        while True:
-            (in_left, _, last), (in_right, first, _) = lefts[i], rights[j]
-            across = self.scores.get(last + first, -math.inf)
-            # Of merges with equal scores, the leftmost comes first.
-            if across > in_left and across >= in_right:
-                return False
-            if in_left == in_right == -math.inf:
-                return True
-            i, j = (i + 1, j) if in_left >= in_right else (i, j + 1)
+
+def _advance(scores: Scores, beginnings: set[str], ending: str) -> tuple[str, tuple[str, ...]]:
+    """The part of an ending that may yet become a piece, and the pieces it ends in, longest first."""
+    tails = [ending[start:] for start in range(len(ending) + 1)]
+    pieces = tuple(sys.intern(tail) for tail in tails if tail in scores or len(tail) == 1)
+    return next(tail for tail in tails if tail in beginnings), pieces
+
+
+def _reversed_ids(ids: dict, byte_ids: dict, unknown_id: int, piece: str) -> list[int]:
+    if piece in ids or not byte_ids:
+        return [ids.get(piece, unknown_id)]
+    return [byte_ids[f"<0x{byte:02X}>"] for byte in reversed(piece.encode())]
+
+
+def _merges(scores: Scores, piece: str) -> list[tuple[float, str, str]]:
+    """Step by step as a piece is merged: the next merge's score, and the outer symbols."""
+    symbols, steps = list(piece), []
+    while True:
+        offers = [scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+        steps.append((best := max(offers, default=-math.inf), symbols[0], symbols[-1]))
+        if best == -math.inf:
+            return steps
+        at = offers.index(best)
+        symbols[at : at + 2] = [sys.intern(symbols[at] + symbols[at + 1])]
+
+
+def _may_follow(scores: Scores, merges: Callable, left: str, right: str) -> bool:
+    """Whether both pieces get built without a merge across them ever coming first."""
+    rights = merges(right)
+    if not left or rights[-1][1] != right:
+        return rights[-1][1] == right
+    lefts, i, j = merges(left), 0, 0
+    while True:
+        (in_left, _, last), (in_right, first, _) = lefts[i], rights[j]
+        across = scores.get(last + first, -math.inf)
+        # Of merges with equal scores, the leftmost comes first.
+        if across > in_left and across >= in_right:
+            return False
+        if in_left == in_right == -math.inf:
+            return True
+        i, j = (i + 1, j) if in_left >= in_right else (i, j + 1)
