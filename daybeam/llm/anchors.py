@@ -23,8 +23,9 @@ from daybeam.llm.suffix_arrays import eight_bytes
 from daybeam.runtime import full_parallelism
 
 BYTES = "bytes"
-MAX_RUN = 255
-STEP_BYTES = 1 << 15
+# Twice this many windows, less one, can be counted in a byte.
+MAX_CHOICES = 128
+STEP_BYTES = 1 << 16
 TEXT_BYTES_PER_BUCKET = 1 << 26
 
 _RUN = np.dtype(
@@ -37,7 +38,7 @@ def suspect_runs(docs: DataFrame, length: int) -> DataFrame:
     """The runs of `length`-byte windows of `docs.bytes` whose anchor is chosen more than once.
 
     Columns: doc_id, first (the start of the first window), windows, anchor and copies. At least
-    one run per anchor has the number of all its runs in `copies`; the others may have 0.
+    one run per anchor has the number of times it is chosen in `copies`; the others may have 0.
     """
     total = docs.agg(F.sum(F.octet_length(BYTES))).first()[0] or 0
     buckets = max(full_parallelism(docs.sparkSession), math.ceil(total / TEXT_BYTES_PER_BUCKET))
@@ -58,30 +59,29 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchor_runs(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """The runs of windows with the same anchor, for texts laid end to end."""
-    size = max(length // 3, length - MAX_RUN + 1)
-    choices, windows = length - size + 1, len(data) - length + 1
-    if windows <= 0:
-        return np.zeros(0, _RUN)
-
-    firsts, anchors, last_chosen = [], [], -1
-    for start in range(0, windows, STEP_BYTES):
+    """The runs of windows with the same anchor, for texts laid end to end.
+
+    `copies` counts the places at which a run's anchor is chosen: more than one in periodic text.
+    A run that is cut where a step ends counts as two, which merely makes it a suspect.
+    """
+    size = max(length // 3, length - MAX_CHOICES + 1)
+    found = [np.zeros(0, _RUN)]
+    for start in range(0, len(data) - length + 1, STEP_BYTES):
         hashes = gram_hashes(data[start : start + STEP_BYTES + length - 1], size)
-        chosen = _leftmost_minima(hashes, choices)
-        changes = np.flatnonzero(np.diff(chosen, prepend=last_chosen - start))
-        firsts.append(start + changes)
-        anchors.append(scramble(hashes[chosen[changes]]).view(np.int64))
-        last_chosen = start + chosen[-1]
-
-    # A run is shorter than a window, so only the text where it ends can hold windows of it.
-    first = np.concatenate(firsts)
-    stop = np.append(first[1:], windows)
-    owner = np.searchsorted(offsets, stop - 1, "right") - 1
-    first = np.maximum(first, offsets[owner])
-    count = np.minimum(stop, offsets[owner + 1] - length + 1) - first
-    anchor, copies = np.concatenate(anchors), np.zeros_like(first)
-    fields = [anchor, ids[owner], copies, first - offsets[owner], count]
-    return np.rec.fromarrays([field[count > 0] for field in fields], dtype=_RUN)
+        chosen = _leftmost_minima(hashes, length - size + 1)
+        first, count = runs(chosen)
+        anchor = scramble(hashes[chosen[first]]).view(np.int64)
+
+        # A run is shorter than a window, so only the text where it ends can hold windows of it.
+        stop = start + first + count
+        owner = np.searchsorted(offsets, stop - 1, "right") - 1
+        first = np.maximum(start + first, offsets[owner])
+        count = np.minimum(stop, offsets[owner + 1] - length + 1) - first
+        anchor, owner, first, count = (field[count > 0] for field in (anchor, owner, first, count))
+        heads, places = runs(anchor, owner, first // MAX_CHOICES)
+        fields = [anchor[heads], ids[owner[heads]], places, (first - offsets[owner])[heads]]
+        found.append(np.rec.fromarrays([*fields, np.add.reduceat(count, heads)], dtype=_RUN))
+    return np.concatenate(found)
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -103,7 +103,9 @@ def _deal(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         found = anchor_runs(batch[ID].to_numpy(), *byte_view(batch[BYTES]), length)
         order = np.argsort(found["anchor"], kind="stable")
-        starts, copies = runs(found["anchor"][order])
+        starts, _ = runs(found["anchor"][order])
+        copies = np.add.reduceat(found["copies"][order], starts)
+        found["copies"] = 0
         found["copies"][order[starts]] = copies
         anywhere = found[ID] + found["first"]
         bucket = np.where(found["copies"] > 0, found["anchor"], anywhere) % buckets

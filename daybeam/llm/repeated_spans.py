@@ -12,7 +12,7 @@ Every removal rests on a comparison of the bytes themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,16 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.llm.anchors import BYTES, gram_hashes, suspect_runs
-from daybeam.llm.arrays import (
-    binary_array,
-    byte_view,
-    chunks,
-    offsets_of,
-    owners_of,
-    ranges,
-    runs,
-    whole_groups,
-)
+from daybeam.llm.arrays import binary_array, byte_view, chunks, offsets_of, owners_of, ranges, runs
 from daybeam.llm.corpus import ID, TEXT, one_per_id, quotient, utf8
 from daybeam.llm.suffix_arrays import common_prefixes, later_copies, merge_runs, suffix_array
 from daybeam.runtime import broadcast_if_small, written
@@ -102,13 +93,27 @@ def _stretches(docs: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
 
 
 def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shards of a batch are merged with each other at once, so that less is shuffled."""
+
+    def decided(spans: dict) -> pa.RecordBatch:
+        nothing = pa.nulls(len(spans[ID]), pa.binary())
+        return pa.record_batch({"key": spans[ID], **spans, BYTES: nothing, "order": nothing})
+
     for batch in batches:
+        undecided = []
         for part in chunks(batch[BYTES], SHARD_BYTES):
-            shard = batch[part].sort_by([(ID, "ascending"), ("start", "ascending")])
-            yield from _search_shard(shard, length)
+            spans, sorted_runs = _search_shard(_sorted(batch[part], ID, "start"), length)
+            undecided.append(sorted_runs)
+            yield decided(spans)
+        spans, rest = _merge(_sorted(pa.concat_batches(undecided), "key", ID, "start"), length)
+        yield from (decided(spans), rest)
+
 
+def _sorted(rows: pa.RecordBatch, *names: str) -> pa.RecordBatch:
+    return rows.sort_by([(name, "ascending") for name in names])
 
-def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+
+def _search_shard(shard: pa.RecordBatch, length: int) -> tuple[dict, pa.RecordBatch]:
     """The spans that repeat within a shard, and the sorted runs that other shards must see."""
     data, offsets = byte_view(shard[BYTES])
     windows = ranges(offsets[:-1], np.diff(offsets) - length + 1)
@@ -117,10 +122,6 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
     order, rank = suffix_array(data, length)
     repeats = later_copies(order, common_prefixes(data, order, rank, length) == length, is_window)
 
-    spans = _covered(shard, offsets, np.flatnonzero(repeats), length)
-    nothing = pa.nulls(len(spans[ID]), pa.binary())
-    yield pa.record_batch({"key": spans[ID], **spans, BYTES: nothing, "order": nothing})
-
     sizes, anchor, copies, hot = (
         shard[name].flatten().to_numpy(zero_copy_only=False)
         for name in ("windows", "anchor", "copies", "hot")
@@ -137,14 +138,13 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
     firsts, extents = windows[starts], windows[starts + counts - 1] - windows[starts] + length
     by_suffix = np.lexsort((rank[windows], owners_of(counts)))
     within = (windows[by_suffix] - np.repeat(firsts, counts)).astype(np.uint8)
-    yield pa.record_batch(
-        {
-            "key": keys[starts],
-            **_located(shard, offsets, firsts, extents),
-            BYTES: binary_array(data[ranges(firsts, extents)], offsets_of(extents)),
-            "order": binary_array(within, offsets_of(counts)),
-        }
-    )
+    sorted_runs = {
+        "key": keys[starts],
+        **_located(shard, offsets, firsts, extents),
+        BYTES: binary_array(data[ranges(firsts, extents)], offsets_of(extents)),
+        "order": binary_array(within, offsets_of(counts)),
+    }
+    return _covered(shard, offsets, np.flatnonzero(repeats), length), pa.record_batch(sorted_runs)
 
 
 def _occurs_elsewhere(anchors: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -156,24 +156,34 @@ def _occurs_elsewhere(anchors: np.ndarray, copies: np.ndarray) -> np.ndarray:
 
 
 def _merge_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for findings in whole_groups(batches, "key"):
-        decided = findings.filter(findings["order"].is_null())
-        yield from decided.select([ID, "start", "end"]).to_batches()
-        if len(rows := findings.drop_null()):
-            (data, offsets), (within, bounds) = byte_view(rows[BYTES]), byte_view(rows["order"])
-            run_sizes, group_sizes = np.diff(bounds), runs(rows["key"].to_numpy())[1]
-            starts = np.repeat(offsets[:-1], run_sizes) + within
-            repeats = merge_runs(data, starts, run_sizes, group_sizes, length)
-            yield pa.record_batch(_covered(rows, offsets, np.sort(repeats), length))
-
-
-def _covered(rows, offsets: np.ndarray, windows: np.ndarray, length: int) -> dict:
+    """Of a key that goes on in the next batch, only the runs with first occurrences are held."""
+    held = []
+    for batch in batches:
+        yield batch.filter(batch["order"].is_null()).select([ID, "start", "end"])
+        spans, rest = _merge(pa.concat_batches([*held, batch.drop_null()]), length)
+        held = [rest.filter(rest["key"].to_numpy() == batch["key"][-1].as_py())]
+        yield pa.record_batch(spans)
+
+
+def _merge(rows: pa.RecordBatch, length: int) -> tuple[dict, pa.RecordBatch]:
+    """The spans that repeat an earlier run of their key, and the runs that hold anything new."""
+    (data, offsets), (within, bounds) = byte_view(rows[BYTES]), byte_view(rows["order"])
+    run_sizes, group_sizes = np.diff(bounds), runs(rows["key"].to_numpy())[1]
+    starts = np.repeat(offsets[:-1], run_sizes) + within
+    repeats = merge_runs(data, starts, run_sizes, group_sizes, length)
+    spans = _covered(rows, offsets, np.sort(starts[repeats]), length)
+    return spans, rows.filter(~np.logical_and.reduceat(repeats, bounds[:-1]))
+
+
+def _covered(rows: pa.RecordBatch, offsets: np.ndarray, windows: np.ndarray, length: int) -> dict:
     """The spans under ascending windows of the rows' bytes."""
     starts, counts = runs(windows - np.arange(len(windows)))
     return _located(rows, offsets, windows[starts], counts + length - 1)
 
 
-def _located(rows, offsets: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -> dict:
+def _located(
+    rows: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarray, sizes: np.ndarray
+) -> dict:
     """Ranges of the rows' bytes, as ranges of the documents that those were cut from."""
     row = np.searchsorted(offsets, positions, "right") - 1
     start = rows["start"].to_numpy()[row] + positions - offsets[row]
@@ -192,32 +202,36 @@ def _maximal(spans: DataFrame) -> DataFrame:
 
 
 def _without_spans(docs: DataFrame) -> DataFrame:
-    data, untouched = F.col(BYTES), F.col("spans").isNull()
-    size = F.zeroifnull(F.octet_length(data)).cast("long")
-    starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
-    ends = F.array_append("spans.start", size)
-
-    def exactly(start: Column, end: Column) -> Column:
-        return F.substring(data, start + 1, end - start).cast("string")
-
-    def opens_character(position: Column) -> Column:
-        return ~F.substring(data, position + 1, 1).between(b"\x80", b"\xbf")
+    size, zero = F.zeroifnull(F.octet_length(BYTES)).cast("long"), F.lit(0).cast("long")
+    starts, ends = F.array_prepend("spans.end", zero), F.array_append("spans.start", size)
 
-    def whole_characters(start: Column, end: Column) -> Column:
-        start = F.array_min(F.filter(F.sequence(start, start + 3), opens_character))
-        return exactly(start, F.array_max(F.filter(F.sequence(end - 3, end), opens_character)))
+    def kept(cut: Callable[[Column, Column, Column], Column]) -> Column:
+        def joined(data: Column) -> Column:
+            return F.array_join(F.zip_with(starts, ends, lambda a, b: cut(data, a, b)), "")
 
-    def kept(between) -> Column:
-        joined = F.array_join(F.zip_with(starts, ends, between), "")
-        return F.when(untouched, data.cast("string")).otherwise(joined)
+        # As a lambda's argument, the text is copied out of its row once and not once per span.
+        rest = F.transform(F.array(BYTES), joined)[0]
+        return F.when(F.isnull("spans"), F.col(BYTES).cast("string")).otherwise(rest)
 
     spans = F.coalesce("spans", F.array())
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    removed = F.aggregate(spans, zero, lambda total, span: total + span.end - span.start)
     return docs.select(
         ID,
         size.alias("n_bytes"),
         removed.alias("n_removed"),
         spans.alias("spans"),
-        utf8(kept(exactly)).alias("kept_bytes"),
-        kept(whole_characters).alias(TEXT),
+        utf8(kept(_between)).alias("kept_bytes"),
+        kept(_whole_characters_between).alias(TEXT),
     )
+
+
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start).cast("string")
+
+
+def _whole_characters_between(data: Column, start: Column, end: Column) -> Column:
+    def opens_character(position: Column) -> Column:
+        return ~F.substring(data, position + 1, 1).between(b"\x80", b"\xbf")
+
+    start = F.array_min(F.filter(F.sequence(start, start + 3), opens_character))
+    return _between(data, start, F.array_max(F.filter(F.sequence(end - 3, end), opens_character)))

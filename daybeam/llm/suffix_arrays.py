@@ -54,7 +54,9 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return order, rank[:size]
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, depth: int) -> np.ndarray:
+def common_prefixes(
+    data: np.ndarray, order: np.ndarray, rank: np.ndarray, depth: int
+) -> np.ndarray:
     """How many bytes, up to `depth`, each suffix in `order` shares with the one before it.
 
     As in Kasai et al. (2001), suffixes are visited by position, and each starts comparing one
@@ -90,14 +92,13 @@ def later_copies(order: np.ndarray, same_as_last: np.ndarray, counts: np.ndarray
 def merge_runs(
     data: np.ndarray, starts: np.ndarray, run_sizes: np.ndarray, group_sizes: np.ndarray, depth: int
 ) -> np.ndarray:
-    """The starts of those strings that an earlier run of the same group holds too.
+    """Mark the strings that an earlier run of the same group holds too.
 
     `starts` lists sorted runs of distinct `depth`-byte strings of `data`; consecutive runs form
     groups. Level by level, every second run is looked up by binary search in the run before
     it, and what is not found there is inserted. All groups advance in one search, since each
     string is prefixed with the number of its pair of runs.
     """
-    strings = sliding_window_view(data, depth)
     place, base, count = (
         np.repeat(per_run, run_sizes)
         for per_run in (
@@ -110,7 +111,8 @@ def merge_runs(
 
     def keys(entries: np.ndarray) -> np.ndarray:
         pairs = (base[entries] + (place[entries] >> (level + 1))).astype(">u4")
-        rows = np.hstack([pairs[:, None].view(np.uint8), strings[starts[entries]]])
+        strings = sliding_window_view(data, depth)[starts[entries]]
+        rows = np.hstack([pairs[:, None].view(np.uint8), strings])
         return rows.view(f"S{rows.shape[1]}").ravel()
 
     while len(live := live[count[live] > 1 << level]):
@@ -121,4 +123,4 @@ def merge_runs(
         found = known.take(slots, mode="clip") == sought
         repeats[later[found]] = True
         live, level = np.insert(earlier, slots[~found], later[~found]), level + 1
-    return starts[repeats]
+    return repeats

@@ -38,7 +38,9 @@ def assert_equals_brute_force(spark, texts, length: int) -> None:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abcabcabd"]), min_size=1), st.integers(8, 60))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abcabcabd"]), min_size=1), st.integers(8, 60)
+)
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(parts, depth):
     text = b"".join(parts) * 3
     data = np.frombuffer(text, np.uint8)
@@ -52,9 +54,11 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(parts, depth):
 def test_the_report_equals_brute_force_and_shuffles_the_texts_once(spark, small_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     result, texts = queries.repeated_spans(spark, small_dir), stored(small_dir).values()
-    for row, (spans, pieces) in zip(by_id(result).values(), by_brute_force(texts, 100), strict=True):
+    rows = by_id(result).values()
+    for row, (spans, pieces) in zip(rows, by_brute_force(texts, 100), strict=True):
         kept, removed = b"".join(pieces), sum(end - start for start, end in spans)
-        assert row[1:] == (len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest())
+        assert row[1:4] == (len(kept) + removed, removed, len(spans))
+        assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
 
 
@@ -67,7 +71,8 @@ def test_odd_texts_boundaries_overlaps_and_cut_characters(spark):
 
 
 @pytest.mark.parametrize("length", [8, 100, 500])
-def test_repeats_are_found_across_many_shards_and_around_frequent_anchors(spark, monkeypatch, length):
+def test_repeats_across_shards_and_around_frequent_anchors(spark, configure, monkeypatch, length):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 3000)
     monkeypatch.setattr(repeated_spans, "STRETCH_BYTES", 600)
     monkeypatch.setattr(repeated_spans, "MAX_MERGED_RUNS", 40)
@@ -80,6 +85,14 @@ def test_repeats_are_found_across_many_shards_and_around_frequent_anchors(spark,
     assert_equals_brute_force(spark, texts, length)
 
 
+def test_a_very_long_text_may_be_periodic_or_full_of_spans(spark):
+    refrain = "".join(map(chr, range(0x100, 0x140)))
+    texts = ["a" * 5_000_000, "".join(f"{n % 10}{n}{refrain}" for n in range(30_000))]
+    assert_equals_brute_force(spark, texts, 100)
+    data = np.zeros(1_000_000, np.uint8)
+    assert len(anchors.anchor_runs(np.arange(1), data, np.array([0, len(data)]), 100)) < 10_000
+
+
 def test_repeated_and_missing_ids_and_no_rows(spark):
     text = prose(3, 50)
     docs = documents(spark, [text, text, text, "", text], ids=[None, -5, -5, 2**62, 2**62])
