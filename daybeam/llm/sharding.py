@@ -22,7 +22,8 @@ from daybeam.llm.components import lowest_linked
 from daybeam.llm.corpus import ID, TEXT, one_per_id, utf8, with_offsets
 from daybeam.runtime import written
 
-HEAVY_TIMES_MEAN = 32
+# A group is fine-grained if this many like it fit into what one bucket gives to one shard.
+GRAINS = 8
 
 
 def balanced_shards(
@@ -84,11 +85,15 @@ def _place(groups: DataFrame, shards: int, bucket_groups: int) -> DataFrame:
     count, total = groups.agg(F.count("*"), F.sum("weight")).first()
     if not count:
         return groups.select("group", F.lit(0).alias("shard"))
-    # The first wave cannot exceed one bucket; the last is about one, and evens out the rest.
+    # Fewer than a bucketful of groups can be heavy enough for the first wave. It also gets a
+    # bucketful of any weight to difference them with, and so does the last, to even out the rest.
+    lot = F.pmod(F.hash("group"), F.lit(math.ceil(count / bucket_groups)))
+    is_heavy = F.col("weight") > total / bucket_groups
+    usual = groups.where(~is_heavy).agg(F.avg("weight")).first()[0] or 0
     wave = (
-        F.when(F.col("weight") > total / bucket_groups, 0)
-        .when(F.col("weight") > HEAVY_TIMES_MEAN * total / count, 1)
-        .when(F.pmod(F.hash("group"), F.lit(math.ceil(count / bucket_groups))) > 0, 2)
+        F.when(is_heavy | (lot == 0), 0)
+        .when(F.col("weight") > usual * max(1, bucket_groups / shards / GRAINS), 1)
+        .when(lot > 1, 2)
         .otherwise(3)
     )
     waves = groups.groupBy(wave).agg(F.count("*"), F.sum("weight")).collect()
