@@ -20,7 +20,7 @@ from daybeam.operators.solvers import SHARD_SCHEMA, Shard, shard_rows, solve_on_
 from daybeam.runtime import checkpoint, output_folder
 from daybeam.schema import FOLD, HELD_OUT, HISTORY_ROWS, LEARNER, ROW_INDEX, SITE, TARGET
 
-# The driver holds the growing trees of this many fits, and never any rows or histograms.
+# So many fits advance together. Only their chosen splits are collected, never rows or histograms.
 _FITS_AT_ONCE = 64
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The files and folders that a pattern matches."""
     system, located = _locate(spark, pattern)
-    return [entry.getPath().toString() for entry in system.globStatus(located) or []]
+    return (entry.getPath().toString() for entry in system.globStatus(located) or [])
 
 
 def count_names(spark: SparkSession, folder: str) -> int:
@@ -83,7 +84,6 @@ def write_by_site(rows: DataFrame, path: str) -> None:
     """
     divided = rows.withColumn(SITE_FOLDER, site_folder(F.col(SITE)))
     divided.hint("rebalance", SITE_FOLDER).write.partitionBy(SITE_FOLDER).parquet(path)
-    system, located = _locate(rows.sparkSession, f"{escape_glob(path)}/{SITE_FOLDER}=*")
-    if not system.globStatus(located):
+    if not any(matching_paths(rows.sparkSession, f"{escape_glob(path)}/{SITE_FOLDER}=*")):
         # Without rows there are no folders, and only an empty file can keep the schema.
         divided.limit(0).write.mode("append").parquet(path)

@@ -87,6 +87,9 @@ def test_a_strict_forecast_names_the_files_that_a_site_lacks(spark, delivery, tm
         forecasts.forecast_from_folders(spark, str(delivery), f"{tmp_path}/out", strict=True)
     with pytest.raises(InputError, match=KEYS_FILE):
         forecasts.forecast_from_folders(spark, str(delivery / "A"), f"{tmp_path}/out")
+    (delivery / "A" / KEYS_FILE).write_text("id,time,location\n")
+    with pytest.raises(InputError, match="no site folder .* holds X_train_observed"):
+        forecasts.forecast_from_folders(spark, str(delivery / "A"), f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
