@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybeam.llm import warc_records as records
-from daybeam.llm.corpus import one_per_id, utf8
+from daybeam.llm.corpus import join_aggregate, one_per_id, utf8
 from daybeam.runtime import written
 from daybeam.sources.files import create_marker, escape_glob, full_uri, list_names
 
@@ -133,8 +133,8 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
 def _revisits(index: DataFrame, options: WarcOptions) -> DataFrame:
     index = index.where(F.col("size") >= options.min_revisit_bytes)
     originals = index.groupBy("content").agg(F.max(PAGE_ID).alias("original"))
-    copies = index.join(originals, "content").where(F.col(PAGE_ID) != F.col("original"))
-    return copies.select(PAGE_ID, "original")
+    pages = join_aggregate(index, originals, "content")
+    return pages.where(F.col(PAGE_ID) != F.col("original")).select(PAGE_ID, "original")
 
 
 def _shard_bounds(index: DataFrame, shard_bytes: int) -> np.ndarray:
