@@ -163,8 +163,11 @@ def _is_letter(character: str) -> bool:
     return character.isalnum() if character.isascii() else category(character)[0] not in "ZPC"
 
 
-def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
-    """For each class and bucket, how often the examples hold an n-gram of it."""
+def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """How often clean and toxic examples hold each bucket.
+
+    Buckets that toxic ones hold less than twice are summed up under a null bucket.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 << BUCKET_BITS, np.int32)
@@ -173,28 +176,38 @@ def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
                 owners, buckets = _ngrams(some[TEXT], sizes)
                 cells, counts = np.unique(owners << BUCKET_BITS | buckets, return_counts=True)
                 owners, buckets = np.divmod(cells, 1 << BUCKET_BITS)
-                places = some[LABEL].to_numpy()[owners] << BUCKET_BITS | buckets
+                places = 2 * buckets + some[LABEL].to_numpy()[owners]
                 np.add.at(totals, places, np.minimum(counts, MAX_COUNT_PER_TEXT).astype(np.int32))
         offsets = np.arange(0, len(totals) + 1, COUNTS_PER_ROW)
-        yield pa.record_batch({"start": offsets[:-1], "counts": list_array(totals, offsets)})
+        yield pa.record_batch({"first": offsets[:-1] // 2, "counts": list_array(totals, offsets)})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        counts = parts["counts"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
-        return pa.table({"start": parts["start"][:1], "counts": [counts.sum(0, dtype=np.int32)]})
+        counts = parts["counts"].combine_chunks().flatten().to_numpy()
+        counts = counts.reshape(len(parts), -1, 2).sum(axis=0)
+        is_listed = counts[:, 1] > 1
+        buckets = np.append(parts["first"][0].as_py() + np.flatnonzero(is_listed), -1)
+        clean, toxic = np.vstack([counts[is_listed], counts[~is_listed].sum(axis=0)]).T
+        bucket = pa.array(buckets, mask=buckets < 0)
+        return pa.table({"bucket": bucket, "clean": clean, "toxic": toxic})
 
-    schema = "start long, counts array<int>"
-    totals = examples.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema)
-    counts = totals.toArrow().sort_by("start")["counts"]
-    return counts.combine_chunks().flatten().to_numpy().reshape(2, -1)
+    parts = examples.mapInArrow(count, "first long, counts array<int>").groupBy("first")
+    return written(parts.applyInArrow(add_up, "bucket long, clean long, toxic long"))
 
 
-def _telling_buckets(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_buckets(counts: DataFrame, limit: int) -> list[np.ndarray]:
     """The buckets that lean most surely to toxic texts by the G-test, and their ratios."""
-    buckets = np.flatnonzero(counts[1] > 1)
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    counts = counts[:, buckets]
-    clean, toxic = np.log(counts / shares + 2)
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / shares / counts.sum(axis=0))).sum(axis=0)
-    telling = np.flatnonzero((toxic - clean > MIN_RATIO) & (evidence > MIN_EVIDENCE))
-    telling = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:limit]])
-    return buckets[telling], (toxic - clean)[telling]
+    totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
+
+    def scaled(kind: str) -> Column:
+        """The count that a bucket would have if all examples were of this kind."""
+        return F.col(kind) * ((sum(totals) + 2) / (totals[kind] + 1))
+
+    def surprise(kind: str) -> Column:
+        excess = F.try_divide(scaled(kind), F.col("clean") + F.col("toxic"))
+        return F.col(kind) * F.zeroifnull(F.log(excess))
+
+    ratio = F.log((scaled("toxic") + 2) / (scaled("clean") + 2))
+    evidence = 2 * (surprise("clean") + surprise("toxic"))
+    telling = counts.dropna().where((ratio > MIN_RATIO) & (evidence > MIN_EVIDENCE))
+    chosen = telling.orderBy(-evidence, "bucket").limit(limit).select("bucket", ratio)
+    return [column.to_numpy() for column in chosen.toArrow().sort_by("bucket").columns]
