@@ -42,6 +42,8 @@ def suspect_runs(docs: DataFrame, length: int) -> DataFrame:
     """
     total = docs.agg(F.sum(F.octet_length(BYTES))).first()[0] or 0
     buckets = max(full_parallelism(docs.sparkSession), math.ceil(total / TEXT_BYTES_PER_BUCKET))
+    # In a fixed order, a task that is repeated after a loss deals its runs exactly as before.
+    docs = docs.sortWithinPartitions(ID)
     packed = docs.mapInArrow(partial(_deal, length, buckets), "bucket int, runs binary")
     return packed.repartitionById(buckets, "bucket").mapInArrow(_repeated, _SUSPECTS)
 

@@ -27,6 +27,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def well_formed(text: Column | str) -> Column:
+    """A text in which any bytes that are not UTF-8 have become replacement characters."""
+    return F.make_valid_utf8(text)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -68,7 +73,9 @@ def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
     """Attach an aggregate to the rows of its groups, in a way that lets Spark split a hot group.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle.

@@ -111,7 +111,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         return F.array_join(F.flatten(cut), "")
 
     # Binding the words to a lambda's argument splits the text once, not once per part.
-    text = F.when(taken["parts"].isNull(), docs[TEXT]).otherwise(F.transform(spaced_words, excerpt)[0])
+    shortened = F.transform(spaced_words, excerpt)[0]
+    text = F.when(taken["parts"].isNull(), docs[TEXT]).otherwise(shortened)
     joined = docs.join(taken, docs[ID] == taken["taken"])
     return joined.withColumn(TEXT, text).drop(taken["taken"], taken["parts"])
 
@@ -215,7 +216,8 @@ def _slots(counts: DataFrame, sources: DataFrame, block_tokens: int, seed: int)
     counts = counts.repartition(full_parallelism(counts.sparkSession), "shard")
     draw = F.explode(F.sequence(F.col("drawn") - F.col("count"), F.col("drawn") - 1))
     epoch, turn = quotient(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
-    slots = counts.withColumn("draw", draw).withColumn("key", F.xxhash64("stream", epoch, F.lit(seed)))
+    key = F.xxhash64("stream", epoch, F.lit(seed))
+    slots = counts.withColumn("draw", draw).withColumn("key", key)
 
     # A source's short last block ends every epoch, so the tokens before any draw are known.
     size, whole = F.col("source_size"), quotient(F.col("source_size"), block_tokens)

@@ -110,6 +110,8 @@ class _Measure:
 
     def compare(self, block: pa.Table) -> pa.Table:
         """Link the asking documents of a block with all of it, and report the components."""
+        # In a fixed order, a task that is repeated after a loss reports the same links.
+        block = block.sort_by([(ID, "ascending"), ("asks", "ascending")])
         sets = shingle_sets(block[TEXT].combine_chunks(), self.shingle_words)
         ids, asking = block[ID].to_numpy(), np.flatnonzero(block["asks"].to_numpy())
         sizes = sets.sizes[asking, None] + sets.sizes
@@ -193,7 +195,8 @@ def _recheck_blocks(strays: DataFrame, members: DataFrame, measure: _Measure) ->
     strays = written(strays.withColumn("reach", reach))
 
     def per_neighbourhood(side: DataFrame, blocks: str, *more: Column) -> DataFrame:
-        plans = written(side.groupBy(HOOD).agg(_block_count(RECHECK_DOCUMENTS).alias(blocks), *more))
+        count = _block_count(RECHECK_DOCUMENTS).alias(blocks)
+        plans = written(side.groupBy(HOOD).agg(count, *more))
         return broadcast_if_small(plans, plans.count())
 
     def dealt(side: DataFrame, asks: bool, own: str, other: str) -> DataFrame:

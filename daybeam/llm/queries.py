@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the :func:`training_mix` takes of each document, repeats counted."""
+    """How many words the training mix takes of each document, repeats counted."""
     mix = training_mix(read_table(spark, data_dir, "documents"))
     taken = mix.segments.groupBy(ID).agg(F.sum("length").alias("taken"))
     documents = mix.documents.join(taken, ID, "left").fillna({"taken": 0})
@@ -91,7 +91,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, limit: int = 512
 ) -> DataFrame:
-    """Each document's bytes and tokens, and whether it has more tokens than `limit`."""
+    """Each document's bytes and tokens, and whether it has more tokens than the limit."""
     table = MergeTable.load(tokenizer_path or _tokenizer_file(MERGE_TABLE_FILE))
     size = F.octet_length(utf8(TEXT)).cast("long").alias("n_bytes")
     docs = read_table(spark, data_dir, "documents")

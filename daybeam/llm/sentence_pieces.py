@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybeam.llm.arrays import Words, binary_array, byte_view, list_array, offsets_of, split_at
-from daybeam.llm.corpus import text_udf
+from daybeam.llm.corpus import text_udf, well_formed
 from daybeam.llm.piece_model import BYTE, CONTROL, MARK, UNKNOWN, PieceModel
 from daybeam.llm.viterbi import Segmenter
 
@@ -24,14 +24,16 @@ _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 def encode_pieces(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, as the sentencepiece library gives them, without begin or end.
 
-    Each chunk of texts segments its distinct words once. Null and empty texts give no ids.
+    Each chunk of texts segments its distinct words once. Null and empty texts give no ids, and
+    bytes that are not UTF-8 count as replacement characters. Every row is encoded by itself,
+    whatever its id and other columns.
     """
 
     def start_task():
         return partial(_encode, model, Segmenter(model))
 
     # Marked so that Spark never evaluates it once more for each column derived from it.
-    return text_udf(start_task, "array<int>", CHUNK_BYTES).asNondeterministic()(text)
+    return text_udf(start_task, "array<int>", CHUNK_BYTES).asNondeterministic()(well_formed(text))
 
 
 def encode_and_verify(text: Column | str, model: PieceModel) -> Column:
@@ -51,7 +53,7 @@ def encode_and_verify(text: Column | str, model: PieceModel) -> Column:
         return both
 
     udf = text_udf(start_task, "token_ids array<int>, round_trip boolean", CHUNK_BYTES)
-    return udf.asNondeterministic()(text)
+    return udf.asNondeterministic()(well_formed(text))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:

@@ -2,8 +2,8 @@
 
 Differencing needs its items in one place, so groups are dealt into buckets of bounded size, and
 those are placed in a few waves from heavy to light. Each bucket differences its groups together
-with its share of the imbalance that the earlier waves left. Only the shards' totals reach the
-driver.
+with its share of the imbalance that the earlier waves left. Only the shards' totals are ever
+collected.
 """
 
 from __future__ import annotations
@@ -99,7 +99,8 @@ def _place(groups: DataFrame, shards: int, bucket_groups: int) -> DataFrame:
     waves = groups.groupBy(wave).agg(F.count("*"), F.sum("weight")).collect()
     loads, placed = np.zeros(shards, np.int64), []
     for number, size, weight in sorted(waves):
-        buckets, head_start = math.ceil(size / bucket_groups), (loads - loads.min()) / max(weight, 1)
+        buckets = math.ceil(size / bucket_groups)
+        head_start = (loads - loads.min()) / max(weight, 1)
         placed.append(written(_place_wave(groups.where(wave == number), buckets, head_start)))
         for shard, added in placed[-1].groupBy("shard").sum("weight").collect():
             loads[shard] += added

@@ -89,6 +89,7 @@ def token_count(text: Column | str, table: MergeTable) -> Column:
     """The number of tokens in a whole text; 0 for a null or empty one.
 
     Nothing is added at either end, and a special token's string counts as that one token.
+    Every row is counted by itself, whatever its id and other columns.
     """
     return text_udf(lambda: _Counter(table).count_texts, "long", CHUNK_BYTES)(text)
 
@@ -98,7 +99,8 @@ class _Counter:
 
     def __init__(self, table: MergeTable):
         longest_first = sorted(table.special_tokens, key=len, reverse=True)
-        self.split_at_specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)").split
+        specials = "|".join(map(regex.escape, longest_first)) or "(?!)"
+        self.split_at_specials = regex.compile(specials).split
         self.find_words = regex.compile(WORD_PATTERN).findall
         self.count_word = lru_cache(REMEMBERED_WORDS)(table.merged_length)
 

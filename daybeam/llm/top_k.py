@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daybeam.llm.arrays import ranges, runs
 from daybeam.llm.corpus import one_per_id, quotient
-from daybeam.runtime import written
+from daybeam.runtime import full_parallelism, written
 
 VEC_ID, VECTOR, QUERY_ID = "vec_id", "embedding", "query_id"
 BINS = 256
@@ -101,20 +101,21 @@ class _Tiles:
             return pa.table(list(np.concatenate(parts, axis=1)), names)
 
         blocks = _own(QUERY_ID, self.rows, "row"), _every(self.columns, "column")
-        sides = queries.select("*", *blocks), self.candidates
+        tile = F.col("row") * self.columns + F.col("column")
+        tasks = min(4 * self.rows * self.columns, full_parallelism(queries.sparkSession))
         left, right = (
-            side.repartition(self.rows * self.columns, "row", "column").groupBy("row", "column")
-            for side in sides
+            side.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
+            for side in (queries.select("*", *blocks), self.candidates)
         )
         return left.cogroup(right).applyInArrow(over_tile, schema)
 
 
 def _own(key: str, blocks: int, name: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(name)
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias(name)
 
 
 def _every(blocks: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))).alias(name)
 
 
 def _matrix(rows: pa.Table, number_type: type) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from daybeam.llm.arrays import GOLDEN, byte_view, chunks, list_array, owners_of
-from daybeam.llm.corpus import ID, LABEL, TEXT, labelled_sample, text_udf
+from daybeam.llm.corpus import ID, LABEL, TEXT, labelled_sample, text_udf, well_formed
 from daybeam.runtime import written
 
 BUCKET_BITS = 22
@@ -50,7 +50,8 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null counts as empty."""
-        return text_udf(lambda: partial(self._score, self._lookup()), "double", CHUNK_BYTES)(text)
+        scorer = text_udf(lambda: partial(self._score, self._lookup()), "double", CHUNK_BYTES)
+        return scorer(well_formed(text))
 
     def _lookup(self) -> np.ndarray:
         chosen = np.zeros(1 << BUCKET_BITS, bool)
@@ -105,7 +106,8 @@ def train_toxicity(
     the text is an input. If no n-gram sets toxic examples apart, every text gets the same score,
     which is below one half unless most examples are toxic.
     """
-    examples = written(labelled_sample(docs.select(ID, TEXT), labels, label, max_examples))
+    docs = docs.select(ID, well_formed(TEXT).alias(TEXT))
+    examples = written(labelled_sample(docs, labels, label, max_examples))
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     prior = float(np.log((2 * toxic + 1) / (2 * (count - toxic) + 2)))
     model = ToxicityModel(tuple(sizes), np.zeros(0, np.int64), np.zeros(0), np.zeros(0), prior)
@@ -130,9 +132,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(TEXT) < threshold)
 
 
-def _ngrams(
-    texts: pa.Array, sizes: Sequence[int], chosen: np.ndarray | None = None
-) -> np.ndarray:
+def _ngrams(texts: pa.Array, sizes: Sequence[int], chosen: np.ndarray | None = None) -> np.ndarray:
     """The text and bucket of every n-gram, or of those in `chosen` buckets."""
     spaced = pc.binary_replace_slice(pc.utf8_lower(texts.fill_null("")), 0, 0, " ")
     owners = owners_of(pc.utf8_length(spaced).to_numpy())

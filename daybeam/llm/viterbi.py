@@ -81,7 +81,7 @@ class Segmenter:
 
 
 def _advance(scores: Scores, beginnings: set[str], ending: str) -> tuple[str, tuple[str, ...]]:
-    """The part of an ending that may yet become a piece, and the pieces it ends in, longest first."""
+    """What of an ending may yet become a piece, and the pieces it ends in, longest first."""
     tails = [ending[start:] for start in range(len(ending) + 1)]
     pieces = tuple(sys.intern(tail) for tail in tails if tail in scores or len(tail) == 1)
     return next(tail for tail in tails if tail in beginnings), pieces

@@ -34,7 +34,9 @@ def info_record(file_name: str, date: str) -> bytes:
     return _record("warcinfo", _record_id(date, file_name), date, headers, block)
 
 
-def page_record(page: int, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
+def page_record(
+    page: int, url: str | None, payload: bytes, original: int | None, date: str
+) -> bytes:
     """A response, or without its payload a revisit of the page `original`."""
     payload_digest = digest(payload)
     headers = {

@@ -18,7 +18,7 @@ def reshared_targets(sizes: Counter) -> dict:
     weights, targets = dict(zip(in_order, cycle([5, 2, 1]))), {}
     while True:
         share = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
-        full = {name: 2 * sizes[name] for name in weights if share * weights[name] > 2 * sizes[name]}
+        full = {key: 2 * sizes[key] for key in weights if share * weights[key] > 2 * sizes[key]}
         if not full:
             return targets | {name: share * weight for name, weight in weights.items()}
         targets, weights = targets | full, {name: weights[name] for name in weights.keys() - full}
@@ -57,7 +57,8 @@ def test_blocks_and_shards_are_full_and_no_epoch_takes_a_word_twice(spark, corpu
     assert (by_slot["length"].cumsum() - rows["length"] == rows["position"]).all()
     slots = by_slot.agg({"length": "sum", "source": "first"}).reset_index()
     assert list(slots["shard"] * 200 + slots["slot"]) == list(range(len(slots)))
-    assert slots["length"].max() == 16 and slots[slots["length"] < 16].value_counts("source").max() <= 2
+    assert slots["length"].max() == 16
+    assert slots[slots["length"] < 16].value_counts("source").max() <= 2
     words = [(r.doc_id, r.epoch, r.start + n) for r in rows.itertuples() for n in range(r.length)]
     assert len(words) == len(set(words))
 
@@ -86,8 +87,10 @@ def test_mixed_documents_hold_the_taken_words_and_need_no_python(spark, corpus):
 
 
 def test_permutations_fit_every_size_and_differ_by_key(spark):
-    sizes = spark.createDataFrame([(n, key) for n in (1, 2, 3, 64, 997) for key in (0, 1)], "n long, key int")
-    places = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: permuted(i, sizes.n, sizes.key))
+    cases = [(size, key) for size in (1, 2, 3, 64, 997) for key in (0, 1)]
+    sizes = spark.createDataFrame(cases, "n long, key int")
+    indices = F.sequence(F.lit(0), sizes.n - 1)
+    places = F.transform(indices, lambda index: permuted(index, sizes.n, sizes.key))
     orders = [order for (order,) in sizes.select(places).collect()]
     assert all(sorted(order) == list(range(len(order))) for order in orders)
     assert sum(a == b for a, b in zip(*orders[-2:])) < 10
@@ -99,4 +102,5 @@ def test_repeated_and_missing_ids_and_nothing_to_take(spark):
     assert mixed.select("doc_id", "text").collect() == [(1, "a b")] * 2
     for texts in ([], [None, " "]):
         mix = queries.training_mix(documents(spark, texts))
-        assert mix.segments.isEmpty() and [row.target for row in mix.documents.collect()] == [0] * len(texts)
+        assert mix.segments.isEmpty()
+        assert [row.target for row in mix.documents.collect()] == [0] * len(texts)

@@ -19,7 +19,8 @@ def write_tables(spark, folder, texts, labels) -> str:
     sources = [["a", "b", None][number % 3] for number in range(len(texts))]
     docs = documents(spark, texts, sources=sources).withColumn("n_chars", F.length("text"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -42,12 +43,15 @@ def test_each_stage_catches_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     assert (cut[122].text, cut[122].n_chars) == (own_words, len(own_words)) and 123 not in cut
 
     mixed = results[4].collect()
-    before, after = (sum(len(WORD.findall(r.text or "")) for r in rows) for rows in (cut.values(), mixed))
+    before = sum(len(WORD.findall(row.text or "")) for row in cut.values())
+    after = sum(len(WORD.findall(row.text)) for row in mixed)
     assert abs(after - 1.5 * before) <= 1.5 and all(row.n_chars == len(row.text) for row in mixed)
     decoded = results[5].select("doc_id", decode_pieces("token_ids", queries.piece_model()))
     assert Counter(map(tuple, decoded.collect())) == Counter(row[:2] for row in mixed)
+    assert results[5].where("NOT round_trip").isEmpty()
     in_order = ("doc_id", "token_ids")
-    assert corpus_pipeline.run(spark, folder).sort(*in_order).collect() == results[5].sort(*in_order).collect()
+    whole_run = corpus_pipeline.run(spark, folder)
+    assert whole_run.sort(*in_order).collect() == results[5].sort(*in_order).collect()
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):

@@ -22,12 +22,14 @@ def by_brute_force(text: str | None) -> tuple:
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(repeated), failed
 
 
 def test_the_report_has_exact_counts_and_follows_the_labels(spark, small_dir):
     rows = by_id(queries.quality_verdicts(spark, small_dir))
-    assert [row[1:7] for row in rows.values()] == list(map(by_brute_force, stored(small_dir).values()))
+    expected = list(map(by_brute_force, stored(small_dir).values()))
+    assert [row[1:7] for row in rows.values()] == expected
     assert all(row.kept == (not row.base_failed and row.rule is None) for row in rows.values())
     labels = stored(small_dir, "labels", "quality").items()
     assert np.mean([rows[n].kept == good for n, good in labels if not rows[n].base_failed]) > 0.98

@@ -18,7 +18,8 @@ def shard_bytes(result, texts) -> np.ndarray:
     assert rows["size"].tolist() == [len(text) + 16 for text in data]
     assert rows["text_crc32"].tolist() == list(map(zlib.crc32, data))
     assert len(set(zip(data, rows["shard"]))) == len(set(data))
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard")["slot"])
+    for _, slots in rows.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
     return np.bincount(rows["shard"], rows["size"])
 
 

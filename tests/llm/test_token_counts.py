@@ -34,7 +34,8 @@ def test_odd_long_and_random_texts_equal_the_library(spark, path):
     parts = [*spaces, *"aé日😀7²'.!", "'s", "'LL", "the", "aaa", "<|endoftext|>", "<|endof"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(8000)]
     texts += [*ODD_TEXTS, prose(1, 50_000), "a" * 100_001, " " * 5000]
-    rows = by_id(documents(spark, texts).withColumn("n", token_count("text", MergeTable.load(path))))
+    count = token_count("text", MergeTable.load(path))
+    rows = by_id(documents(spark, texts).withColumn("n", count))
     for text, row, expected in zip(texts, rows.values(), library_counts(path, texts), strict=True):
         assert row.n == expected, repr(text[:80])
 

@@ -33,7 +33,8 @@ def test_many_tiles_ties_and_large_scores_equal_brute_force(spark, monkeypatch,
         scores = (matrix @ matrix[query]).tolist()
         best = sorted(set(range(300)) - {query}, key=lambda other: (-scores[other], other))[:7]
         expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
-    assert sorted(top_k_inner_products(rows.where("vec_id % 10 = 0"), rows, 7).collect()) == expected
+    result = top_k_inner_products(rows.where("vec_id % 10 = 0"), rows, 7)
+    assert sorted(result.collect()) == expected
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_count(spark):

@@ -16,7 +16,8 @@ LABELS = "doc_id long, toxic int"
 
 def insulting(seed: int, words: int) -> str:
     """A text that turns rude only at its very end."""
-    return " ".join([prose(seed, words), *(INSULTS[(seed + n) % 3] for n in range(2 + words // 40))])
+    ending = (INSULTS[(seed + n) % 3] for n in range(2 + words // 40))
+    return " ".join([prose(seed, words), *ending])
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def test_held_out_documents_are_classified_well(spark):
     rows, labels = by_id(queries.toxicity_scores(spark, folder)), stored(folder, "labels", "toxic")
     assert rows.keys() == stored(folder).keys()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows.values())
-    toxic, predicted = np.array([(y, rows[n].predicted) for n, y in labels.items() if rows[n].held_out]).T
+    pairs = [(label, rows[n].predicted) for n, label in labels.items() if rows[n].held_out]
+    toxic, predicted = np.array(pairs).T
     # In about one toxic sample document in twenty, junk has replaced every toxic word.
     assert predicted[toxic == 1].mean() > 0.9 and predicted[toxic == 0].mean() < 0.005
 
@@ -66,7 +68,8 @@ def test_a_score_does_not_depend_on_neighbouring_texts(spark, model):
 
 
 def test_the_filter_keeps_clean_rows_with_all_their_columns(spark, model):
-    docs = documents(spark, [prose(1, 50), prose(1, 50), None, insulting(2, 50)], ids=[1, 1, None, 2])
+    texts = [prose(1, 50), prose(1, 50), None, insulting(2, 50)]
+    docs = documents(spark, texts, ids=[1, 1, None, 2])
     assert drop_toxic(docs, model).orderBy("doc_id").collect() == docs.orderBy("doc_id").take(3)
     assert drop_toxic(documents(spark, []), model).count() == 0
 
@@ -86,7 +89,9 @@ def test_labelled_texts_may_all_be_empty(spark):
 
 
 def test_the_sample_is_bounded_repeatable_and_counts_each_document_once(spark):
-    docs = documents(spark, ["a", "b"] * 500, ids=[n // 2 for n in range(1000)]).select("doc_id", "text")
+    ids = [number // 2 for number in range(1000)]
+    docs = documents(spark, ["a", "b"] * 500, ids).select("doc_id", "text")
     labels = spark.createDataFrame([(n // 2, n % 2) for n in range(4000)], LABELS)
-    one, other = (by_id(labelled_sample(rows, labels, "toxic", 50)) for rows in (docs, docs.coalesce(1)))
+    layouts = docs, docs.coalesce(1)
+    one, other = (by_id(labelled_sample(rows, labels, "toxic", 50)) for rows in layouts)
     assert one == other and [row[1:] for row in one.values()] == [("b", 1)] * 50

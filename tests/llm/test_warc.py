@@ -17,7 +17,7 @@ SMALL_FILES = WarcOptions(shard_bytes=60_000, file_bytes=12_000)
 # A made-up page and address that imitate the archive's own framing.
 IMITATION = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
 HTML = [*ODD_TEXTS, IMITATION, prose(0, 20_000), *(prose(n % 150, 200) for n in range(200))]
-URLS = [None, "", f"http://example.org/é {IMITATION}", *(f"http://example.org/{n}" for n in range(300))]
+URLS = [None, "", *(f"http://example.org/{path}" for path in (f"é {IMITATION}", *range(300)))]
 
 
 def pages(spark, rows):
@@ -53,7 +53,8 @@ def test_the_report_lists_every_page(spark, small_dir):
 def test_odd_pages_round_trip_and_copies_revisit_the_last(spark, archive):
     rows = by_id(read_warc(spark, str(archive)), "page_id")
     shown = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert [tuple(row[name] for name in shown) for row in rows.values()] == expected_records(dict(enumerate(HTML)))
+    found = [tuple(row[name] for name in shown) for row in rows.values()]
+    assert found == expected_records(dict(enumerate(HTML)))
     for row, html in zip(rows.values(), HTML):
         assert rows.get(row.refers_to, row).payload == (html or "").encode()
     assert [rows[number].url for number in (0, 3)] == ["urn:page:0", URLS[3]]
