@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes the documents that the one before it kept. All but the last return the columns
-they were given, with `n_chars` following the text where a stage changes that.
+they were given, with `n_chars` following the text where a stage changes that. Further columns
+pass through whatever their names, texts of any length are handled whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from daybeam.llm.mixing import mixed_documents
 from daybeam.llm.near_duplicates import drop_near_duplicates
 from daybeam.llm.queries import is_held_out, piece_model, training_mix
 from daybeam.llm.repeated_spans import remove_repeated_spans
-from daybeam.llm.sentence_pieces import encode_pieces
+from daybeam.llm.sentence_pieces import encode_and_verify
 from daybeam.llm.toxicity import drop_toxic, train_toxicity
 from daybeam.runtime import written
 
@@ -34,7 +35,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that came earlier. A document that loses all is dropped."""
+    """Cut passages of 100 bytes or more that came earlier.
+
+    A document that loses all of its text is dropped; null and empty texts stay as they are.
+    """
     docs = one_per_id(docs, ID, TEXT)
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_bytes"))
     cut = remove_repeated_spans(docs, min_bytes=100).where(~emptied)
@@ -44,13 +48,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document comes once per epoch that takes it."""
+    """Bring the sources to their target weights. A document comes once per epoch that takes it.
+
+    Null is a source like any other. Null and blank texts have no words, and so are not taken.
+    """
     return _recounted(mixed_documents(docs, training_mix(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, and their number."""
-    encoded = docs.select(ID, SOURCE, encode_pieces(TEXT, piece_model()).alias("token_ids"))
+    """Every row's SentencePiece ids, whether they decode to its text, and their number."""
+    both = encode_and_verify(TEXT, piece_model()).alias("both")
+    encoded = docs.select(ID, SOURCE, both).select(ID, SOURCE, "both.*")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
