@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from daybeam.llm.arrays import GOLDEN, byte_view, chunks, list_array, owners_of
+from daybeam.llm.arrays import GOLDEN, byte_view, chunks, list_array, offsets_of, owners_of
 from daybeam.llm.corpus import ID, LABEL, TEXT, labelled_sample, text_udf, well_formed
 from daybeam.runtime import written
 
 BUCKET_BITS = 22
 CHUNK_BYTES = 1 << 17
+SLAB_CHARACTERS = 1 << 19
 EXAMPLES_PER_TASK = 5000
 COUNTS_PER_ROW = 1 << 14
 # One text that repeats a word for ever must not pass for many that use it.
@@ -60,11 +61,8 @@ class ToxicityModel:
 
     def _features(self, chosen: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """A sparse matrix as (text, feature, value), in that order."""
-        width = max(len(self.buckets), 1)
-        owners, buckets = _ngrams(texts, self.sizes, chosen)
-        cells = owners * width + np.searchsorted(self.buckets, buckets)
-        cells, counts = np.unique(cells, return_counts=True)
-        owners, features = np.divmod(cells, width)
+        owners, buckets, counts = _count_ngrams(texts, self.sizes, chosen)
+        features = np.searchsorted(self.buckets, buckets)
         lengths = pc.utf8_length(texts).fill_null(0).to_numpy() + LENGTH_PADDING
         frequencies = counts * FREQUENCY_UNIT / lengths[owners]
         return owners, features, np.log1p(frequencies) * self.ratios[features]
@@ -132,30 +130,48 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(TEXT) < threshold)
 
 
-def _ngrams(texts: pa.Array, sizes: Sequence[int], chosen: np.ndarray | None = None) -> np.ndarray:
-    """The text and bucket of every n-gram, or of those in `chosen` buckets."""
+def _count_ngrams(
+    texts: pa.Array, sizes: Sequence[int], chosen: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """(text, bucket, count), in that order, for all buckets or the `chosen` ones.
+
+    A long text is read in overlapping slabs, so that its n-grams are never all held at once.
+    """
     spaced = pc.binary_replace_slice(pc.utf8_lower(texts.fill_null("")), 0, 0, " ")
-    owners = owners_of(pc.utf8_length(spaced).to_numpy())
+    offsets = offsets_of(pc.utf8_length(spaced).to_numpy())
     joined = byte_view(spaced)[0].tobytes().decode() + " "
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    cells = counts = np.zeros(0, np.int64)
+    for start in range(0, offsets[-1], SLAB_CHARACTERS):
+        owners = owners_of(np.diff(offsets.clip(start, start + SLAB_CHARACTERS)))
+        slab, found = joined[start : start + len(owners) + max(sizes)], []
+        for places, buckets in _ngrams(slab, sizes, len(owners)):
+            wanted = slice(None) if chosen is None else np.flatnonzero(chosen[buckets])
+            found.append(owners[places[wanted]] << BUCKET_BITS | buckets[wanted])
+        # Counted along once each, the earlier cells need only the rest of their counts added.
+        united, totals = np.unique(np.concatenate([cells, *found]), return_counts=True)
+        totals[np.searchsorted(united, cells)] += counts - 1
+        cells, counts = united, totals
+    return *np.divmod(cells, 1 << BUCKET_BITS), counts
+
+
+def _ngrams(text: str, sizes: Sequence[int], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the places before `end` at which an n-gram starts, and their buckets."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     alphabet = np.zeros(points.max() + 1, np.uint64)
     letters = [point for point in np.flatnonzero(np.bincount(points)) if _is_letter(chr(point))]
     alphabet[letters] = letters
     points = alphabet[points]
 
     hashes, is_letter = np.full(len(points), GOLDEN), points > 0
-    in_one_word, found = np.ones(len(points), bool), [np.zeros((2, 0), np.int64)]
+    in_one_word = np.ones(len(points), bool)
     for size in range(1, min(max(sizes), len(points)) + 1):
         length = len(points) - size + 1
         hashes = (hashes[:length] + points[size - 1 :]) * GOLDEN
         if size > 2:
             in_one_word = in_one_word[:length] & is_letter[size - 2 : -1]
         if size in sizes:
-            starts = np.flatnonzero(in_one_word[: min(length, len(owners))])
-            buckets = (hashes[starts] >> (64 - BUCKET_BITS)).view(np.int64)
-            wanted = slice(None) if chosen is None else np.flatnonzero(chosen[buckets])
-            found.append([owners[starts[wanted]], buckets[wanted]])
-    return np.concatenate(found, axis=1)
+            places = np.flatnonzero(in_one_word[:end])
+            yield places, (hashes[places] >> (64 - BUCKET_BITS)).view(np.int64)
 
 
 def _is_letter(character: str) -> bool:
@@ -173,9 +189,7 @@ def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
         totals = np.zeros(2 << BUCKET_BITS, np.int32)
         for batch in batches:
             for some in (batch[part] for part in chunks(batch[TEXT], CHUNK_BYTES)):
-                owners, buckets = _ngrams(some[TEXT], sizes)
-                cells, counts = np.unique(owners << BUCKET_BITS | buckets, return_counts=True)
-                owners, buckets = np.divmod(cells, 1 << BUCKET_BITS)
+                owners, buckets, counts = _count_ngrams(some[TEXT], sizes)
                 places = 2 * buckets + some[LABEL].to_numpy()[owners]
                 np.add.at(totals, places, np.minimum(counts, MAX_COUNT_PER_TEXT).astype(np.int32))
         offsets = np.arange(0, len(totals) + 1, COUNTS_PER_ROW)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from daybeam.llm import queries
+from daybeam.llm import queries, toxicity
 from daybeam.llm.corpus import labelled_sample, read_table
 from daybeam.llm.toxicity import drop_toxic, train_toxicity
 from tests.conftest import sample_dir
@@ -60,6 +60,13 @@ def test_whole_texts_are_scored_and_odd_ones_are_clean(spark, model):
     assert result[0] == result[1]
 
 
+def test_reading_a_text_in_slabs_changes_no_score(spark, model, monkeypatch):
+    texts = [*ODD_TEXTS, insulting(1, 300), insulting(2, 10)]
+    expected = scores(spark, model, texts)
+    monkeypatch.setattr(toxicity, "SLAB_CHARACTERS", 7)
+    assert scores(spark, model, texts) == expected
+
+
 def test_a_score_does_not_depend_on_neighbouring_texts(spark, model):
     texts = ["grob", "nik", "grobnik", None, "snarfhead", ""]
     together = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
