@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
 from pathlib import Path
 
+from daybeam.llm.piece_rules import Rules
+
 MARK = "\u2581"
 
 # Numbers from the file format: model types, piece types, and the fields that matter here.
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _SPELLING, _SCORE, _PIECE_TYPE = 1, 2, 3
 _MODEL_TYPE, _MARK_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
-_CHARACTER_MAP, _DUMMY_PREFIX, _TRIM_SPACES = 2, 3, 4
+_CHARACTER_MAP, _DUMMY_PREFIX, _TRIM_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 
 @dataclass(frozen=True)
@@ -29,12 +32,16 @@ class PieceModel:
     dummy_prefix: bool
     trims_spaces: bool
     unknown_surface: bytes
+    rules: Rules | None
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """Read a unigram or BPE model. One that cannot be applied word by word is refused."""
         message = _fields(Path(path).read_bytes())
-        trainer, normaliser = (_fields(b"".join(message[part])) for part in (_TRAINER, _NORMALISER))
+        trainer, normaliser, denormaliser = (
+            _fields(b"".join(message[part])) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
+        )
+        rules = _last(normaliser, _CHARACTER_MAP, b"")
         pieces = [_fields(piece) for piece in message[_PIECES]]
         model = cls(
             model_type=_last(trainer, _MODEL_TYPE, UNIGRAM),
@@ -44,12 +51,15 @@ class PieceModel:
             dummy_prefix=bool(_last(normaliser, _DUMMY_PREFIX, True)),
             trims_spaces=bool(_last(normaliser, _TRIM_SPACES, True)),
             unknown_surface=_last(trainer, _UNKNOWN_SURFACE, " \u2047 ".encode()),
+            rules=Rules.parse(rules) if rules else None,
         )
         unsupported = {
             "a type other than unigram or BPE": model.model_type not in (UNIGRAM, BPE),
-            "normalisation rules": _last(normaliser, _CHARACTER_MAP, b""),
+            "rules for decoding": _last(denormaliser, _CHARACTER_MAP, b""),
+            "rules that span words": model.rules and model.rules.span_words(),
+            "no word marks": not _last(normaliser, _MARK_SPACES, True),
             "word marks as suffixes": _last(trainer, _MARK_AS_SUFFIX, False),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(model.piece_types),
+            "unused pieces to merge through": model.model_type == BPE and model.ids_of(UNUSED),
             "pieces that span words": any(" " in text.lstrip(" ") for text in model.spellings),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
@@ -61,6 +71,12 @@ class PieceModel:
         pieces = enumerate(zip(self.spellings, self.piece_types))
         return {spelling: number for number, (spelling, kind) in pieces if kind == piece_type}
 
+    def user_pieces(self, space: str) -> re.Pattern[bytes]:
+        """Matches the longest user-defined piece in a text that writes word marks as `space`."""
+        longest_first = sorted(self.ids_of(USER_DEFINED), key=len, reverse=True)
+        spelled = (re.escape(piece.replace(" ", space).encode()) for piece in longest_first)
+        return re.compile(b"|".join(spelled) or b"(?!)")
+
 
 def _last(fields: dict, number: int, default):
     return fields[number][-1] if fields[number] else default

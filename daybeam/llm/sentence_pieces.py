@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybeam.llm.arrays import Words, binary_array, byte_view, list_array, offsets_of, split_at
+from daybeam.llm.arrays import (
+    Words,
+    binary_array,
+    byte_view,
+    list_array,
+    offsets_of,
+    ranges,
+    split_at,
+)
 from daybeam.llm.corpus import text_udf, well_formed
-from daybeam.llm.piece_model import BYTE, CONTROL, MARK, UNKNOWN, PieceModel
+from daybeam.llm.piece_model import BPE, BYTE, CONTROL, MARK, UNKNOWN, USER_DEFINED, PieceModel
 from daybeam.llm.viterbi import Segmenter
 
 CHUNK_BYTES = 10 << 20
@@ -24,9 +33,12 @@ _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 def encode_pieces(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, as the sentencepiece library gives them, without begin or end.
 
-    Each chunk of texts segments its distinct words once. Null and empty texts give no ids, and
-    bytes that are not UTF-8 count as replacement characters. Every row is encoded by itself,
-    whatever its id and other columns.
+    Each chunk of texts normalises and segments its distinct words once. Null and empty texts give
+    no ids, and bytes that are not UTF-8 count as replacement characters. Every row is encoded by
+    itself, whatever its id and other columns.
+
+    Where two cuts of a word score the same under a unigram model, the library lets the rounding
+    of the whole text's score decide. Here a word is always cut the same way, so these may differ.
     """
 
     def start_task():
@@ -57,8 +69,8 @@ def encode_and_verify(text: Column | str, model: PieceModel) -> Column:
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
-    """The text that ids spell. With byte fallback it is the encoded one, but for the word mark
-    itself, which comes back as a space.
+    """The text that ids spell. With byte fallback it is the encoded one as the model normalises
+    it, but for the word mark itself, which comes back as a space.
 
     Null or no ids give an empty text. A null id, or one outside the vocabulary, is the unknown
     piece. Each byte that is not UTF-8 becomes the replacement character.
@@ -88,14 +100,33 @@ def _encode(model: PieceModel, segmenter: Segmenter, texts: pa.Array) -> pa.Arra
 def _marked_words(model: PieceModel, texts: pa.Array) -> Words:
     """Each word with the run of spaces before it, which stand for word marks."""
     texts = texts.fill_null("")
+    is_empty = pc.equal(texts, "")
+    if model.rules:
+        texts = _normalised(model, texts)
     if model.trims_spaces:
         texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), " +", " ")
         texts = pc.utf8_rtrim(texts, " " + MARK)
+        is_empty = pc.equal(texts, "")
     if model.dummy_prefix:
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
     data, offsets = byte_view(pc.replace_substring(texts, MARK, " "))
     marks = np.flatnonzero(data == ord(" "))
-    return split_at(data, offsets, marks[data[marks - 1] != ord(" ")])
+    cuts = marks[data[marks - 1] != ord(" ")]
+    if model.model_type == BPE and USER_DEFINED in model.piece_types:
+        # These pieces merge with nothing, so each is a word of its own.
+        find = model.user_pieces(" ").finditer
+        spans = [piece.span() for text in pairwise(offsets) for piece in find(data, *text)]
+        cuts = np.append(cuts, np.array(spans, np.int64))
+    return split_at(data, offsets, cuts)
+
+
+def _normalised(model: PieceModel, texts: pa.Array) -> pa.Array:
+    data, offsets = byte_view(texts)
+    words = split_at(data, offsets, np.flatnonzero(data == ord(" ")))
+    protected = model.user_pieces(MARK)
+    distinct = [model.rules.apply(word, protected) for word in words.vocabulary.to_pylist()]
+    data, bounds = byte_view(pa.array(distinct, pa.binary()).take(words.codes))
+    return binary_array(data, bounds[words.offsets]).cast(pa.string())
 
 
 def _unite_unknowns(ids: np.ndarray, offsets: np.ndarray, unknown: int) -> tuple:
@@ -128,9 +159,11 @@ def _decode_some(model: PieceModel, surfaces: pa.Array, lists: pa.Array) -> pa.A
     ids = np.where((ids >= 0) & (ids < size), ids, model.piece_types.index(UNKNOWN))
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
-    visible = np.append(np.flatnonzero(pc.binary_length(surfaces).to_numpy()[ids]), len(ids))
-    first = visible[np.searchsorted(visible, offsets[:-1])]
-    ids[first[first < offsets[1:]]] += size
+    # A model that trims spaces is still at the start of a text after any number of lone marks.
+    lengths = pc.binary_length(surfaces).to_numpy()[size if model.trims_spaces else 0 :]
+    visible, starts = np.append(np.flatnonzero(lengths[ids]), len(ids)), offsets[:-1]
+    ends = np.minimum(visible[np.searchsorted(visible, starts)] + 1, offsets[1:])
+    ids[ranges(starts, ends - starts)] += size
     data, bounds = byte_view(surfaces.take(ids))
     texts = binary_array(data, bounds[offsets])
     try:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from functools import cache, lru_cache, partial
 
-from daybeam.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
+from daybeam.llm.piece_model import BPE, BYTE, MARK, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 UNKNOWN_PENALTY = 10.0
+# A user-defined piece scores this much for each byte after its first, and so outbids its parts.
+USER_BONUS = 0.1
 REMEMBERED = 1 << 18
 
 Scores = dict[str, float]
@@ -30,10 +32,14 @@ class Segmenter:
         self.is_bpe = model.model_type == BPE
         self.scores = scores = {piece: model.scores[number] for piece, number in ids.items()}
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        whole = model.ids_of(USER_DEFINED)
+        for piece, number in whole.items():
+            size = len(piece.replace(" ", MARK).encode())
+            ids[piece], scores[piece] = number, USER_BONUS * (size - 1)
         beginnings = {piece[:end] for piece in ids for end in range(len(piece) + 1)}
 
         # The caches do not refer back to this object, so they are freed as soon as it is.
-        remembered, merges = lru_cache(REMEMBERED), cache(partial(_merges, scores))
+        remembered, merges = lru_cache(REMEMBERED), cache(partial(_merges, scores, whole))
         self.advance = remembered(partial(_advance, scores, beginnings))
         self.may_follow = remembered(partial(_may_follow, scores, merges))
         self.reversed_ids = remembered(partial(_reversed_ids, ids, self.byte_ids, self.unknown_id))
@@ -93,9 +99,9 @@ def _reversed_ids(ids: dict, byte_ids: dict, unknown_id: int, piece: str) -> lis
     return [byte_ids[f"<0x{byte:02X}>"] for byte in reversed(piece.encode())]
 
 
-def _merges(scores: Scores, piece: str) -> list[tuple[float, str, str]]:
+def _merges(scores: Scores, whole: Container[str], piece: str) -> list[tuple[float, str, str]]:
     """Step by step as a piece is merged: the next merge's score, and the outer symbols."""
-    symbols, steps = list(piece), []
+    symbols, steps = [piece] if piece in whole else list(piece), []
     while True:
         offers = [scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
         steps.append((best := max(offers, default=-math.inf), symbols[0], symbols[-1]))
