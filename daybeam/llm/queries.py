@@ -92,7 +92,8 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more tokens than the limit."""
-    table = MergeTable.load(tokenizer_path or _tokenizer_file(MERGE_TABLE_FILE))
+    path = tokenizer_path or _tokenizer_file(MERGE_TABLE_FILE)
+    table = MergeTable.load_ranks(path) if path.endswith(".tiktoken") else MergeTable.load(path)
     size = F.octet_length(utf8(TEXT)).cast("long").alias("n_bytes")
     docs = read_table(spark, data_dir, "documents")
     counted = docs.select(ID, size, token_count(TEXT, table).alias("n_tokens"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from base64 import b64decode
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -30,11 +32,13 @@ class MergeTable:
     """The merges of a tokenizer over numbered symbols, of which the first 256 are the bytes.
 
     Merging `left` and `right` has the rank ``ranks[left][right]`` and gives ``results[rank]``.
+    The `whole_words` are one token each, although no merges lead to them.
     """
 
     ranks: list[dict[int, int]]
     results: list[int]
     special_tokens: list[str]
+    whole_words: frozenset[bytes] = frozenset()
 
     @classmethod
     def load(cls, path: str) -> MergeTable:
@@ -53,12 +57,36 @@ class MergeTable:
             ranks[symbols[left]][symbols[right]] = rank
         return cls(ranks, results, [token["content"] for token in description["added_tokens"]])
 
+    @classmethod
+    def load_ranks(cls, path: str, special_tokens: Sequence[str] = ()) -> MergeTable:
+        """Read a tiktoken file, whose lines hold a token in base64 and its rank.
+
+        Any two symbols that spell a token merge at its rank. Such a file names no special tokens,
+        and no way to cut words: it must be one that is used with WORD_PATTERN.
+        """
+        if any(not token or " " in token for token in special_tokens):
+            raise ValueError("special tokens must be neither empty nor hold a space")
+        lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+        tokens = [b64decode(token) for token, _ in sorted(lines, key=lambda line: int(line[1]))]
+        symbols = {bytes([byte]): byte for byte in range(256)}
+        results = [symbols.setdefault(token, len(symbols)) for token in tokens]
+        ranks: list[dict[int, int]] = [{} for _ in symbols]
+        for rank, token in enumerate(tokens):
+            for left, right in ((token[:cut], token[cut:]) for cut in range(1, len(token))):
+                if left in symbols and right in symbols:
+                    ranks[symbols[left]][symbols[right]] = rank
+        table = cls(ranks, results, list(special_tokens))
+        unreached = frozenset(token for token in tokens if table.merged_length(token) > 1)
+        return replace(table, whole_words=unreached)
+
     def merged_length(self, word: bytes) -> int:
         """A word's bytes minus its merges, made lowest rank first and then leftmost first.
 
         The symbols form a linked list, and a heap holds their mergeable pairs. An entry that a
         neighbouring merge has made stale is recognised when popped. A word costs n log n.
         """
+        if word in self.whole_words:
+            return 1
         ranks, results, length = self.ranks, self.results, len(word)
         # The None at the end also stands before the first symbol, at index -1.
         symbols = [*word, None]

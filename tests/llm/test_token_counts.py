@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import os
 import random
+from base64 import b64decode, b64encode
+from pathlib import Path
 
 import pytest
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from daybeam.llm import queries
-from daybeam.llm.token_counts import MergeTable, token_count
+from daybeam.llm.token_counts import WORD_PATTERN, MergeTable, token_count
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored
 
 
@@ -21,6 +24,14 @@ def library_counts(path: str, texts) -> list[int]:
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
+def rank_counts(path: str, texts, special_tokens=()) -> list[int]:
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    specials = {token: number for number, token in enumerate(special_tokens, len(ranks))}
+    coder = Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+    return [len(coder.encode(text or "", allowed_special="all")) for text in texts]
+
+
 def test_the_report_equals_the_library(spark, small_dir, path):
     texts = stored(small_dir)
     counts = zip(texts.items(), library_counts(path, texts.values()))
@@ -28,18 +39,41 @@ def test_the_report_equals_the_library(spark, small_dir, path):
     assert sorted(queries.token_counts(spark, small_dir).collect()) == expected
 
 
-def test_odd_long_and_random_texts_equal_the_library(spark, path):
+@pytest.fixture(scope="module")
+def hard_texts() -> list[str | None]:
     draw = random.Random(1)
     spaces = [*"     \n\t\r\x0b\x1c\x85    ​　"]
     parts = [*spaces, *"aé日😀7²'.!", "'s", "'LL", "the", "aaa", "<|endoftext|>", "<|endof"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(8000)]
-    texts += [*ODD_TEXTS, prose(1, 50_000), "a" * 100_001, " " * 5000]
-    count = token_count("text", MergeTable.load(path))
-    rows = by_id(documents(spark, texts).withColumn("n", count))
-    for text, row, expected in zip(texts, rows.values(), library_counts(path, texts), strict=True):
+    return [*texts, *ODD_TEXTS, prose(1, 50_000), "a" * 100_001, " " * 5000]
+
+
+def assert_counts(spark, texts, table: MergeTable, counts: list[int]) -> None:
+    rows = by_id(documents(spark, texts).withColumn("n", token_count("text", table)))
+    for text, row, expected in zip(texts, rows.values(), counts, strict=True):
         assert row.n == expected, repr(text[:80])
 
 
+def test_odd_long_and_random_texts_equal_the_library(spark, path, hard_texts):
+    assert_counts(spark, hard_texts, MergeTable.load(path), library_counts(path, hard_texts))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_equal_their_library(spark, small_dir, hard_texts, name):
+    path, specials = os.path.join(os.environ["TOKENIZER_DIR"], name), ["<|endoftext|>"]
+    table = MergeTable.load_ranks(path, specials)
+    assert_counts(spark, hard_texts, table, rank_counts(path, hard_texts, specials))
+    report = by_id(queries.token_counts(spark, small_dir, path)).values()
+    assert [row.n_tokens for row in report] == rank_counts(path, stored(small_dir).values())
+
+
+def test_a_ranked_token_that_no_merges_reach_counts_only_as_a_whole_word(spark, tmp_path):
+    tokens, path = [*(bytes([byte]) for byte in range(256)), b"abc"], tmp_path / "made-up.tiktoken"
+    path.write_bytes(b"".join(b"%s %d\n" % (b64encode(t), rank) for rank, t in enumerate(tokens)))
+    assert rank_counts(path, ["abc", "abcd"]) == [1, 4]
+    assert_counts(spark, ["abc", "abcd"], MergeTable.load_ranks(path), [1, 4])
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["a b", "a b"]])
 def test_every_row_is_counted_whatever_its_id(spark, path, texts):
     docs = documents(spark, texts, ids=[None] * len(texts))
