@@ -6,8 +6,10 @@
 3. Links are decided on the full sets, in blocks of bounded size. Most neighbourhoods are one
    block. Each block of a larger one also gets its most typical member, the pivot, which ties
    a huge group of copies together in linear time.
-4. Members that this leaves apart from their pivot are compared with every member that counting
-   cannot rule out.
+4. Members that this leaves apart from their pivot, the strays, are compared with every member
+   that counting cannot rule out. They go in growing waves, and each wave counts by the families
+   linked so far. So a second huge group nearby is tied together by a few of its members, and
+   the rest of it is then ruled out.
 
 Tasks report one link per document, never the pairs they compared.
 """
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.llm.arrays import binary_array, chunks
+from daybeam.llm.arrays import binary_array, chunks, list_array, offsets_of, runs
 from daybeam.llm.components import connected_components, lowest_linked
 from daybeam.llm.corpus import ID, TEXT, join_aggregate, one_per_id
 from daybeam.llm.lsh_forest import Forest
@@ -34,10 +36,12 @@ CHUNK_BYTES = 1 << 19
 BLOCK_SHINGLES = 500_000
 BLOCK_DOCUMENTS = 64
 RECHECK_DOCUMENTS = 512
+WAVE_GROWTH = 8
 
-HOOD = "neighbourhood"
+HOOD, FAMILY = "neighbourhood", "family"
 _SIGNED = f"{ID} long, n_shingles long, digest binary, signature binary"
 _COMPARED = "node long, parent long, with_pivot boolean"
+_TALLIED = "hash long, lowest long, highest long, ids array<long>"
 
 
 def near_duplicate_groups(
@@ -121,12 +125,18 @@ class _Measure:
         return pa.table({"node": ids, "parent": ids[labels], "with_pivot": with_pivot})
 
     def tally(self, block: pa.Table) -> pa.Table:
-        """Each shingle of a block, with its holder if there is only one."""
+        """Each shingle of a block: the families that hold it, and its holders if that is one."""
         sets = shingle_sets(block[TEXT].combine_chunks(), self.shingle_words)
-        hashes = shingle_hashes(sets).view(np.int64)
-        hashes, first, holders = np.unique(hashes, return_index=True, return_counts=True)
-        holder = pa.array(block[ID].to_numpy()[sets.owners[first]], mask=holders > 1)
-        return pa.table({HOOD: pa.repeat(block[HOOD][0], len(first)), "hash": hashes, ID: holder})
+        hashes = shingle_hashes(sets).view(np.int64) ^ block[HOOD][0].as_py()
+        order = np.argsort(hashes)
+        starts, counts = runs(hashes[order])
+        ids, families = (block[name].to_numpy()[sets.owners[order]] for name in (ID, FAMILY))
+        lowest, highest = (pick.reduceat(families, starts) for pick in (np.minimum, np.maximum))
+        alone = lowest == highest
+        holders = list_array(ids[np.repeat(alone, counts)], offsets_of(counts * alone))
+        return pa.table(
+            {"hash": hashes[order[starts]], "lowest": lowest, "highest": highest, "ids": holders}
+        )
 
 
 def _block_count(documents: int) -> Column:
@@ -164,49 +174,76 @@ def _true_links(members: DataFrame, measure: _Measure) -> DataFrame:
     blocks = members.select(HOOD, block.alias("block"), ID, TEXT, "is_pivot")
     compared = written(_compare(blocks.withColumn("asks", F.lit(True)), measure))
 
+    links = compared.select("node", "parent")
+    divided = members.where(F.col("blocks") > 1).withColumn(FAMILY, F.col(ID))
     apart = compared.where(~F.col("with_pivot")).select(F.col("node").alias(ID))
-    divided = members.where(F.col("blocks") > 1)
-    strays = written(divided.join(apart, ID))
-    if not strays.isEmpty():
-        compared = compared.union(_compare(_recheck_blocks(strays, divided, measure), measure))
-    return compared.select("node", "parent")
+    strays, wave = written(apart.join(divided, ID, "left_semi")), 1
+    while not strays.isEmpty():
+        hopeful = written(_hopeful(strays, divided, measure))
+        if hopeful.isEmpty():
+            break
+        rows = _per_neighbourhood(hopeful, "rows", F.max("reach").alias("largest"))
+        hopeful = hopeful.join(rows, HOOD).withColumn("row", _own_block("rows"))
+        tiles = _tiles(hopeful.where(F.col("row") < wave), divided.join(rows, HOOD), wave)
+        links = links.union(_compare(tiles, measure).select("node", "parent"))
+        waiting = hopeful.where(F.col("row") >= wave).select(ID)
+        if waiting.isEmpty():
+            break
+        links = connected_components(links)
+        divided = _in_families(divided.join(rows, HOOD, "left_semi"), links)
+        strays, wave = written(_apart_from_pivots(waiting, divided)), wave * WAVE_GROWTH
+    return links
 
 
 def _compare(blocks: DataFrame, measure: _Measure) -> DataFrame:
     return blocks.groupBy(HOOD, "block").applyInArrow(lambda rows: measure.compare(rows), _COMPARED)
 
 
-def _recheck_blocks(strays: DataFrame, members: DataFrame, measure: _Measure) -> DataFrame:
-    """Blocks in which every stray meets every member of its neighbourhood that it may link with.
+def _hopeful(strays: DataFrame, members: DataFrame, measure: _Measure) -> DataFrame:
+    """The strays that may link beyond their family, with the largest set they can `reach`.
 
-    A stray can share only shingles that some other member has. That rules out most strays,
-    and for the rest all members above some size.
+    With other families, a stray can share only the shingles that its own does not hold alone.
     """
-    blocks = members.select(HOOD, _own_block("blocks").alias("block"), ID, TEXT)
-    tallies = blocks.groupBy(HOOD, "block").applyInArrow(
-        lambda rows: measure.tally(rows), f"{HOOD} long, hash long, {ID} long"
-    )
-    shingles = tallies.groupBy(HOOD, "hash").agg(F.count("*").alias("blocks"), F.max(ID).alias(ID))
-    private = shingles.where(F.col("blocks") == 1).groupBy(ID).count()
+    blocks = members.select(HOOD, _own_block("blocks").alias("block"), ID, FAMILY, TEXT)
+    blocks = blocks.groupBy(HOOD, "block")
+    tallies = written(blocks.applyInArrow(lambda rows: measure.tally(rows), _TALLIED))
+    is_private = (F.min("lowest") == F.max("highest")).alias("is_private")
+    private = tallies.groupBy("hash").agg(is_private).where("is_private")
+    holders = join_aggregate(tallies, private, "hash").select(F.explode("ids").alias(ID))
+
     sharable = F.col("n_shingles") - F.zeroifnull("count")
     fewest = F.col("n_shingles") + F.greatest("smallest", sharable)
-    strays = strays.join(private, ID, "left").where(measure.is_met(sharable, fewest))
     reach = F.ceil(sharable * float(1 + 1 / measure.threshold)) - F.col("n_shingles")
-    strays = written(strays.withColumn("reach", reach))
+    strays = members.join(strays.join(holders.groupBy(ID).count(), ID, "left"), ID)
+    return strays.where(measure.is_met(sharable, fewest)).withColumn("reach", reach)
+
+
+def _per_neighbourhood(members: DataFrame, blocks: str, *more: Column) -> DataFrame:
+    """How many sides of tiles the members of each neighbourhood fill."""
+    plans = written(members.groupBy(HOOD).agg(_block_count(RECHECK_DOCUMENTS).alias(blocks), *more))
+    return broadcast_if_small(plans, plans.count())
+
 
-    def per_neighbourhood(side: DataFrame, blocks: str, *more: Column) -> DataFrame:
-        count = _block_count(RECHECK_DOCUMENTS).alias(blocks)
-        plans = written(side.groupBy(HOOD).agg(count, *more))
-        return broadcast_if_small(plans, plans.count())
+def _tiles(asking: DataFrame, members: DataFrame, wave: int) -> DataFrame:
+    """Blocks in which the first `wave` rows of strays meet all members that they can reach."""
+    partners = members.where(F.col("n_shingles") <= F.col("largest"))
+    columns = _per_neighbourhood(partners, "columns")
+    every_row = F.explode(F.sequence(F.lit(0), F.least("rows", F.lit(wave)) - 1))
 
-    def dealt(side: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
-        places = {own: _own_block(f"{own}s"), other: F.explode(_all_blocks(f"{other}s"))}
+    def dealt(side: DataFrame, asks: bool, **places: Column) -> DataFrame:
         block = (F.col("row") * F.col("columns") + F.col("column")).alias("block")
         side = side.join(columns, HOOD).withColumns(places)
         return side.select(HOOD, block, ID, TEXT, "is_pivot", F.lit(asks).alias("asks"))
 
-    rows = per_neighbourhood(strays, "rows", F.max("reach").alias("largest"))
-    partners = members.join(rows, HOOD).where(F.col("n_shingles") <= F.col("largest"))
-    columns = per_neighbourhood(partners, "columns")
-    asking = dealt(strays.join(rows, HOOD), True, "row", "column")
-    return asking.union(dealt(partners, False, "column", "row"))
+    asking = dealt(asking, True, column=F.explode(_all_blocks("columns")))
+    return asking.union(dealt(partners, False, row=every_row, column=_own_block("columns")))
+
+
+def _in_families(members: DataFrame, parents: DataFrame) -> DataFrame:
+    joined = members.join(parents.toDF(ID, "parent"), ID, "left")
+    return written(joined.withColumn(FAMILY, F.coalesce("parent", ID)).drop("parent"))
+
+
+def _apart_from_pivots(ids: DataFrame, members: DataFrame) -> DataFrame:
+    pivots = members.where("is_pivot").select(FAMILY)
+    return members.join(ids, ID).join(pivots, FAMILY, "left_anti").select(ID)

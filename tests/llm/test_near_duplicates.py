@@ -64,6 +64,33 @@ def test_a_crowd_loses_no_link_between_members_far_from_its_centre(spark, monkey
     assert groups(spark, texts, 3, 85) == expected
 
 
+def test_a_second_crowd_nearby_is_not_compared_member_by_member(spark, monkeypatch):
+    compare, copies = near_duplicates._compare, []
+
+    def counting(blocks, measure):
+        copies.append(blocks.count())
+        return compare(blocks, measure)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    monkeypatch.setattr(near_duplicates, "RECHECK_DOCUMENTS", 20)
+    bases = [f"{prose(1, 175)} {prose(ending, 25)}" for ending in (2, 3, 4)]
+    texts = [edited(bases[seed % 3], seed, 1) for seed in range(900)]
+    expected = by_brute_force(texts, 3, 85)
+    assert sum(kept for *_, kept in expected) == 3
+    assert groups(spark, texts, 3, 85) == expected
+    assert len(copies) == 2 and sum(copies) < 4 * len(texts)
+
+
+def test_later_waves_find_the_links_that_counting_cannot_rule_out(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "RECHECK_DOCUMENTS", 25)
+    # Forms with the same few choices in every slot: no text has a shingle to itself.
+    draw, parts = random.Random(4), [prose(part, 5) for part in range(16)]
+    texts = [" ".join(f"{part} {draw.choice('xy')}" for part in parts) for _ in range(500)]
+    expected = by_brute_force(texts, 3, 85)
+    assert 10 < sum(kept for *_, kept in expected) < 400
+    assert groups(spark, texts, 3, 85) == expected
+
+
 def test_repeated_and_missing_ids_and_further_columns(spark):
     text = prose(3, 50)
     docs = documents(spark, [text, text, text, "a", "b", text], ids=[7, 7, -(2**63), 9, 9, None])
