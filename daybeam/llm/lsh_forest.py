@@ -3,6 +3,7 @@
 Each tree reads the MinHash signature from another starting point, which gives every document a
 label per tree. Sorted by label, a subtree is a run of rows with a common prefix, and a document's
 most similar peers are its neighbours. Subtrees are opened only as deep as their crowding asks.
+A deep leaf can part a true pair, so crowded regions are also reported whole, for an exact search.
 """
 
 from __future__ import annotations
@@ -60,13 +61,15 @@ class Forest:
         """The rows of `signed` that share a region, a subtree of the least depth, with another.
 
         Adds those `places`, and as `company` the sum of their sizes, which is highest for the
-        most typical member of a group.
+        most typical member of a group. A crowded place names its lowest id as its `head`.
         """
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
         region = F.xxhash64("tree", self._label(self.least_depth)).alias("region")
         entries = signed.select(ID, "signature", tree).select(ID, "tree", region)
-        shared = entries.groupBy("region").count().where(F.col("count") > 1)
-        place = F.struct("tree", "region", (F.col("count") > self.leaf_size).alias("crowded"))
+        sizes = entries.groupBy("region").agg(F.count(ID).alias("count"), F.min(ID).alias("head"))
+        shared, crowded = sizes.where(F.col("count") > 1), F.col("count") > self.leaf_size
+        head = F.when(crowded, F.col("head")).alias("head")
+        place = F.struct("tree", "region", crowded.alias("crowded"), head)
         places = F.collect_list(place).alias("places"), F.sum("count").alias("company")
         placed = join_aggregate(entries, shared, "region").groupBy(ID).agg(*places)
         return signed.join(placed, ID)
@@ -82,6 +85,11 @@ class Forest:
         spread = rows.repartitionByRange("region", *(F.when(F.col("crowded"), c) for c in within))
         return spread.sortWithinPartitions("region", *within).mapInArrow(self._walk, LINKS)
 
+    def crowd_links(self, planted: DataFrame) -> DataFrame:
+        """Links that connect all members of each crowded region, whatever their signatures."""
+        heads = F.array_distinct(F.array_compact("places.head"))
+        return planted.select(F.col(ID).alias("node"), F.explode(heads).alias("parent"))
+
     def candidates(self, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of sorted rows to compare; rows i and i + 1 share a prefix of `common[i]`."""
         size = self.leaf_size

@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets collapse into the one with the lowest id.
-2. An LSH forest joins the others into neighbourhoods. It is generous, so that a true link
-   practically never leads out of one.
+2. An LSH forest joins the others into neighbourhoods of likely partners.
 3. Links are decided on the full sets, in blocks of bounded size. Most neighbourhoods are one
    block. Each block of a larger one also gets its most typical member, the pivot, which ties
    a huge group of copies together in linear time.
-4. Members that this leaves apart from their pivot, the strays, are compared with every member
+4. Neighbourhoods are widened to take in the forest's crowded regions whole. So a true link
+   practically never leads out of one, however large the crowd.
+5. Members that are still apart from their pivot, the strays, are compared with every member
    that counting cannot rule out. They go in growing waves, and each wave counts by the families
    linked so far. So a second huge group nearby is tied together by a few of its members, and
    the rest of it is then ruled out.
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.llm.arrays import binary_array, chunks, list_array, offsets_of, runs
-from daybeam.llm.components import connected_components, lowest_linked
+from daybeam.llm.components import LINKS, connected_components, lowest_linked
 from daybeam.llm.corpus import ID, TEXT, join_aggregate, one_per_id
 from daybeam.llm.lsh_forest import Forest
 from daybeam.llm.shingles import overlaps, shingle_hashes, shingle_sets, signatures
@@ -40,7 +41,6 @@ WAVE_GROWTH = 8
 
 HOOD, FAMILY = "neighbourhood", "family"
 _SIGNED = f"{ID} long, n_shingles long, digest binary, signature binary"
-_COMPARED = "node long, parent long, with_pivot boolean"
 _TALLIED = "hash long, lowest long, highest long, ids array<long>"
 
 
@@ -65,8 +65,11 @@ def near_duplicate_groups(
     originals = worded.groupBy("digest").agg(F.min(ID).alias("original"))
     signed = written(join_aggregate(signed, originals, "digest", "left").drop("digest"))
     planted = written(forest.plant(signed.where(F.col(ID) == F.col("original"))))
-    members = _members(planted, connected_components(forest.likely_links(planted)))
-    parents = connected_components(_true_links(written(members.join(docs, ID)), measure))
+    likely = connected_components(forest.likely_links(planted))
+    widened = connected_components(likely.union(forest.crowd_links(planted)))
+    members = written(_members(planted, widened).join(docs, ID))
+    links = _block_links(_members(planted, likely).join(members.select(ID, TEXT), ID), measure)
+    parents = _completed(connected_components(links), members, measure)
 
     grouped = signed.join(parents, F.coalesce("original", ID) == F.col("node"), "left")
     lowest = F.coalesce("parent", "original", ID)
@@ -121,8 +124,7 @@ class _Measure:
         sizes = sets.sizes[asking, None] + sets.sizes
         left, right = np.nonzero(self.is_met(overlaps(sets, asking), sizes))
         labels = lowest_linked(len(ids), asking[left], right)
-        with_pivot = np.isin(labels, labels[block["is_pivot"].to_numpy()])
-        return pa.table({"node": ids, "parent": ids[labels], "with_pivot": with_pivot})
+        return pa.table({"node": ids, "parent": ids[labels]})
 
     def tally(self, block: pa.Table) -> pa.Table:
         """Each shingle of a block: the families that hold it, and its holders if that is one."""
@@ -161,42 +163,46 @@ def _members(planted: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         _block_count(BLOCK_DOCUMENTS).alias("blocks"),
         F.max_by(ID, F.struct("company", ID)).alias("pivot"),
         F.min("n_shingles").alias("smallest"),
+        F.bool_or(F.array_contains("places.crowded", True)).alias("crowded"),
     )
     is_pivot = (F.col(ID) == F.col("pivot")).alias("is_pivot")
     members = join_aggregate(members, plans, HOOD)
-    return members.select(ID, HOOD, "n_shingles", "blocks", "smallest", is_pivot)
+    return members.select(ID, HOOD, "n_shingles", "blocks", "smallest", "crowded", is_pivot)
 
 
-def _true_links(members: DataFrame, measure: _Measure) -> DataFrame:
-    """Links with the same components as all links within the neighbourhoods."""
+def _block_links(members: DataFrame, measure: _Measure) -> DataFrame:
+    """Links with the same components as all links within the blocks and with their pivots."""
     own = F.array(_own_block("blocks"))
     block = F.explode(F.when(F.col("is_pivot"), _all_blocks("blocks")).otherwise(own))
-    blocks = members.select(HOOD, block.alias("block"), ID, TEXT, "is_pivot")
-    compared = written(_compare(blocks.withColumn("asks", F.lit(True)), measure))
+    blocks = members.select(HOOD, block.alias("block"), ID, TEXT)
+    return _compare(blocks.withColumn("asks", F.lit(True)), measure)
 
-    links = compared.select("node", "parent")
-    divided = members.where(F.col("blocks") > 1).withColumn(FAMILY, F.col(ID))
-    apart = compared.where(~F.col("with_pivot")).select(F.col("node").alias(ID))
-    strays, wave = written(apart.join(divided, ID, "left_semi")), 1
+
+def _completed(parents: DataFrame, members: DataFrame, measure: _Measure) -> DataFrame:
+    """The components of all links within the neighbourhoods, given those that blocks found."""
+    divided = _in_families(members.where((F.col("blocks") > 1) | F.col("crowded")), parents)
+    strays, wave = written(_apart_from_pivots(divided, divided)), 1
     while not strays.isEmpty():
         hopeful = written(_hopeful(strays, divided, measure))
         if hopeful.isEmpty():
             break
+        # A stray that cannot link beyond its family is no partner for the others either.
+        divided = divided.join(strays.join(hopeful, ID, "left_anti"), ID, "left_anti")
         rows = _per_neighbourhood(hopeful, "rows", F.max("reach").alias("largest"))
         hopeful = hopeful.join(rows, HOOD).withColumn("row", _own_block("rows"))
         tiles = _tiles(hopeful.where(F.col("row") < wave), divided.join(rows, HOOD), wave)
-        links = links.union(_compare(tiles, measure).select("node", "parent"))
+        parents = connected_components(parents.union(_compare(tiles, measure)))
         waiting = hopeful.where(F.col("row") >= wave).select(ID)
         if waiting.isEmpty():
             break
-        links = connected_components(links)
-        divided = _in_families(divided.join(rows, HOOD, "left_semi"), links)
-        strays, wave = written(_apart_from_pivots(waiting, divided)), wave * WAVE_GROWTH
-    return links
+        divided = _in_families(divided.join(rows, HOOD, "left_semi"), parents)
+        strays = written(_apart_from_pivots(divided.join(waiting, ID), divided))
+        wave *= WAVE_GROWTH
+    return parents
 
 
 def _compare(blocks: DataFrame, measure: _Measure) -> DataFrame:
-    return blocks.groupBy(HOOD, "block").applyInArrow(lambda rows: measure.compare(rows), _COMPARED)
+    return blocks.groupBy(HOOD, "block").applyInArrow(lambda rows: measure.compare(rows), LINKS)
 
 
 def _hopeful(strays: DataFrame, members: DataFrame, measure: _Measure) -> DataFrame:
@@ -233,7 +239,7 @@ def _tiles(asking: DataFrame, members: DataFrame, wave: int) -> DataFrame:
     def dealt(side: DataFrame, asks: bool, **places: Column) -> DataFrame:
         block = (F.col("row") * F.col("columns") + F.col("column")).alias("block")
         side = side.join(columns, HOOD).withColumns(places)
-        return side.select(HOOD, block, ID, TEXT, "is_pivot", F.lit(asks).alias("asks"))
+        return side.select(HOOD, block, ID, TEXT, F.lit(asks).alias("asks"))
 
     asking = dealt(asking, True, column=F.explode(_all_blocks("columns")))
     return asking.union(dealt(partners, False, row=every_row, column=_own_block("columns")))
@@ -244,6 +250,6 @@ def _in_families(members: DataFrame, parents: DataFrame) -> DataFrame:
     return written(joined.withColumn(FAMILY, F.coalesce("parent", ID)).drop("parent"))
 
 
-def _apart_from_pivots(ids: DataFrame, members: DataFrame) -> DataFrame:
+def _apart_from_pivots(some: DataFrame, members: DataFrame) -> DataFrame:
     pivots = members.where("is_pivot").select(FAMILY)
-    return members.join(ids, ID).join(pivots, FAMILY, "left_anti").select(ID)
+    return some.join(broadcast_if_small(pivots, pivots.count()), FAMILY, "left_anti").select(ID)

@@ -42,6 +42,17 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def forms(pairs: int, changes: int, every: int, slots: int = 100) -> list[str]:
+    """Forms in which one word in `every` has two choices; pairs differ in `changes` of them."""
+    draw, parts, texts = random.Random(5), [prose(slot, every - 1) for slot in range(slots)], []
+    for _ in range(pairs):
+        choices, changed = draw.choices((0, 1), k=slots), draw.sample(range(slots), changes)
+        for filled in (choices, [own ^ (slot in changed) for slot, own in enumerate(choices)]):
+            texts.append(" ".join(f"{part} {'xy'[own]}" for part, own in zip(parts, filled)))
+    draw.shuffle(texts)
+    return texts
+
+
 def documents(spark, texts, ids=None, sources=None) -> DataFrame:
     """Documents in several partitions, with further columns whose names invite a clash."""
     columns = {

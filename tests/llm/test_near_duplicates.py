@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import string
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from daybeam.llm.components import connected_components
 from daybeam.llm.lsh_forest import Forest
 from daybeam.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, edited, prose, run_sql
+from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, edited, forms, prose, run_sql
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -91,6 +92,15 @@ def test_later_waves_find_the_links_that_counting_cannot_rule_out(spark, monkeyp
     assert groups(spark, texts, 3, 85) == expected
 
 
+def test_pairs_in_a_crowded_region_are_found_beyond_their_leaves(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "Forest", partial(Forest, leaf_size=2, neighbours=0))
+    monkeypatch.setattr(near_duplicates, "RECHECK_DOCUMENTS", 100)
+    texts = forms(pairs=250, changes=16, every=6)
+    expected = by_brute_force(texts, 3, 85)
+    assert sum(kept for *_, kept in expected) == 250
+    assert groups(spark, texts, 3, 85) == expected
+
+
 def test_repeated_and_missing_ids_and_further_columns(spark):
     text = prose(3, 50)
     docs = documents(spark, [text, text, text, "a", "b", text], ids=[7, 7, -(2**63), 9, 9, None])
