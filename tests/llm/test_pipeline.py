@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from daybeam.llm import queries
+from daybeam.llm import near_duplicates, queries
 from daybeam.llm.corpus import read_table
+from daybeam.llm.lsh_forest import Forest
 from daybeam.llm.sentence_pieces import decode_pieces
 from daybeam.runtime import written
-from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, edited, forms, prose
+from tests.llm.test_near_duplicates import by_brute_force
 
 # Made-up insults.
 INSULTS = " grobnik snarfhead grobnik"
@@ -54,5 +57,14 @@ def test_each_stage_catches_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     assert whole_run.sort(*in_order).collect() == results[5].sort(*in_order).collect()
 
 
+def test_no_near_copy_survives_in_a_crowd_of_one_template(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_duplicates, "Forest", partial(Forest, leaf_size=2, neighbours=0))
+    texts = forms(pairs=250, changes=17, every=8)
+    expected = {number for number, *_, kept in by_brute_force(texts, 5, 80) if kept}
+    assert len(expected) == 250
+    stage = dict(corpus_pipeline.STAGES)["near_duplicates"]
+    assert set(by_id(stage(spark, documents(spark, texts), str(tmp_path)))) == expected
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
