@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -18,7 +19,7 @@ LANE_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: documents, labels, embeddings or pages."""
+    """One of the corpus tables: documents, labels, embeddings, pages, and so on."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -32,6 +33,11 @@ def well_formed(text: Column | str) -> Column:
     return F.make_valid_utf8(text)
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

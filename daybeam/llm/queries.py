@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybeam.llm.conversations import repair_conversations, repair_summaries
 from daybeam.llm.corpus import ID, TEXT, read_table, utf8
+from daybeam.llm.decontamination import find_contamination
 from daybeam.llm.mixing import Mix, plan_mix
 from daybeam.llm.near_duplicates import near_duplicate_groups
 from daybeam.llm.piece_model import PieceModel
@@ -15,6 +17,7 @@ from daybeam.llm.quality import learn_quality_rules, with_quality_verdicts, with
 from daybeam.llm.repeated_spans import remove_repeated_spans
 from daybeam.llm.sentence_pieces import encode_and_verify
 from daybeam.llm.sharding import balanced_shards
+from daybeam.llm.spelling_variants import count_words, group_variants, word_occurrences
 from daybeam.llm.token_counts import MergeTable, token_count
 from daybeam.llm.top_k import VEC_ID, VECTOR, quantised, top_k_inner_products
 from daybeam.llm.toxicity import train_toxicity
@@ -110,6 +113,29 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 40) -> Da
     return placed.select(ID, "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and a digest of the repaired messages."""
+    return repair_summaries(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = 10) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words).select(
+        ID,
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated word of seven letters or more, with the far more frequent word it may mean."""
+    return group_variants(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept for judging models."""
     return F.crc32(F.col(ID).cast("string")) % 5 == 0

@@ -36,3 +36,37 @@ scores AS (
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 20"""
+
+BENCHMARK_OVERLAP = r"""
+WITH worded AS (
+    SELECT is_item, id, coalesce(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
+phrases AS (
+    SELECT DISTINCT id::VARCHAR AS item, least(len(words), 10) AS size,
+           unnest([array_to_string(words[i : i + 9], ' ')
+                   FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM worded WHERE is_item AND len(words) > 0),
+places AS (
+    SELECT id, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM worded WHERE NOT is_item),
+ahead AS (
+    SELECT id, place, list(word) OVER (
+        PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM places),
+windows AS (
+    SELECT id, place, size, array_to_string(words[1 : size], ' ') AS phrase
+    FROM ahead, (SELECT DISTINCT size FROM phrases)),
+hits AS (
+    SELECT id, item, unnest(range(place, place + size)) AS hit
+    FROM windows JOIN phrases USING (size, phrase)),
+totals AS (
+    SELECT id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY id)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+       totals.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN totals USING (id) WHERE NOT is_item"""
