@@ -17,14 +17,15 @@ from daybeam.models.settings import Learner, Learners, SiteLearners
 from daybeam.operators.cleaning import CleaningRules
 from daybeam.operators.datasets import Recipe
 from daybeam.runtime import checkpoint
-from daybeam.schema import FOLD, PREDICTION, ROW_INDEX, SITE, TARGET
+from daybeam.schema import FOLD, MODEL, PREDICTION, ROW_INDEX, SITE, TARGET
 from daybeam.sources import files
 from daybeam.sources.stored import SiteTable, StoredTable
 from daybeam.sources.tables import InputError, append
 
 log = logging.getLogger(__name__)
 
-_DESIGN, _VERSION, _FINGERPRINT = "design", "version", "fingerprint"
+MODEL_VERSION = "model_version"
+_DESIGN, _FINGERPRINT = "design", "fingerprint"
 # Each wave reads the examples once, so their number must not grow with the fleet.
 _MAX_WAVES = 16
 _WAVE_ROWS_PER_CORE = 250_000
@@ -131,17 +132,22 @@ class ModelStore:
             raise InputError(f"no finished training run at {self.table.path}")
         design, models = self.designs.read().first()[_DESIGN], self.table.read()
         if version is not None:
-            models = models.where(F.col(_VERSION) <= version)
+            models = models.where(F.col(MODEL_VERSION) <= version)
         if len(self.table.folders()) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(SITE))
-            models = models.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
-        return SiteModels(Design.from_json(design), models.drop(_VERSION, "_newest"))
+            newest = F.max(MODEL_VERSION).over(Window.partitionBy(SITE))
+            models = models.withColumn("_newest", newest).where(f"{MODEL_VERSION} = _newest")
+        return SiteModels(Design.from_json(design), models.dropna(subset=MODEL).drop("_newest"))
 
     def add(self, models: DataFrame, fitted_on: Examples) -> None:
         """Store models in one write. They supersede their sites' earlier ones, which remain."""
-        versioned = models.withColumn(_VERSION, F.lit(self.table.version() + 1))
+        versioned = models.withColumn(MODEL_VERSION, F.lit(self.table.version() + 1))
         self.table.append(versioned.join(_fingerprints(fitted_on), SITE))
 
+    def retire(self, sites: DataFrame) -> None:
+        """Stop serving these sites. Each gets a version without a model; earlier ones remain."""
+        versioned = sites.select(SITE, F.lit(self.table.version() + 1).alias(MODEL_VERSION))
+        self.table.append(append([self.table.read().limit(0), versioned.distinct()]))
+
     def train(
         self,
         examples: Examples,
@@ -153,8 +159,9 @@ class ModelStore:
         """Fit and store the sites that have no model yet, and return all of the run's models.
 
         With ``refit_changed``, a site whose training rows are not those that its model learned
-        from gets a new one too. Sites are trained in waves that each fill the cluster and are
-        stored as they finish, so a stopped run loses one wave at most.
+        from gets a new one too, or is retired if too few are left; the result is then that of a
+        fresh run. Sites are trained in waves that each fill the cluster and are stored as they
+        finish, so a stopped run loses one wave at most.
         """
         spark, design = self.table.spark, Design.of(recipe, examples.inputs, learners)
         tables, pending = [], examples.trainable_sites()
@@ -164,9 +171,11 @@ class ModelStore:
                 raise ValueError(f"{self.table.path} holds models with other settings")
             current = stored.table.select(SITE, _FINGERPRINT)
             if refit_changed:
+                if not (untrainable := current.join(pending, SITE, "anti")).isEmpty():
+                    self.retire(untrainable)
                 current = current.join(_fingerprints(examples), [SITE, _FINGERPRINT], "semi")
             pending = checkpoint(pending.join(current, SITE, "anti"))
-            tables.append(stored.table.join(pending, SITE, "anti"))
+            tables.append(stored.table.join(checkpoint(current), SITE, "semi"))
         else:
             self.designs.replace(spark.sql(f"SELECT ? AS {_DESIGN}", [design.to_json()]))
         wave_rows = _WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism

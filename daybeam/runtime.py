@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from daybeam.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 CONCURRENT_JOBS = 6
@@ -25,6 +28,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -63,9 +67,43 @@ def written(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which joins multiply from pass to pass.
     """
-    spark, folder = rows.sparkSession, output_folder(rows.sparkSession)
+    return _through_parquet(rows, output_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Written tables that a loop removes again, so that its passes do not pile up on disk."""
+
+    def __init__(self):
+        self._own_folders: list[tuple] = []
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`written`; the table lasts until the next release."""
+        folder = output_folder(rows.sparkSession)
+        rows = _through_parquet(rows, folder)
+        self._own_folders.append(locate(rows.sparkSession, folder))
+        return rows
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write a loop's next state, and release all tables before it."""
+        rows = self.write(rows)
+        self.release(keep=1)
+        return rows
+
+    def release(self, keep: int = 0) -> None:
+        """Remove the tables written here, except for the last ``keep`` of them."""
+        while len(self._own_folders) > keep:
+            system, folder = self._own_folders.pop(0)
+            system.delete(folder, True)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
+    """A few records as a table that can be read without Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
 def full_parallelism(spark: SparkSession) -> int:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,32 @@ SITE_FOLDER = "site"
 _PLAIN_NAME = r"\A[A-Za-z][A-Za-z0-9 _,()-]{0,179}\z"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the file system that Spark would find it on spelled out."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Like :func:`full_uri`, with no character escaped."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def _entries(spark: SparkSession, folder: str):
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     return system.listStatus(located) if system.exists(located) else []
 
 
@@ -43,7 +51,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The files and folders that a pattern matches."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return (entry.getPath().toString() for entry in system.globStatus(located) or [])
 
 
@@ -52,10 +60,31 @@ def count_names(spark: SparkSession, folder: str) -> int:
     return len(_entries(spark, folder))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
-    system, located = _locate(spark, path)
-    system.create(located, False).close()
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file; fails if it exists."""
+    system, located = locate(spark, path)
+    with closing(system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, located = locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def concatenate(spark: SparkSession, header: str, parts: Iterable[str], path: str) -> None:
+    """Join files into a new one, which appears under its name only when it is complete."""
+    folder, _, name = path.rpartition("/")
+    system, unfinished = locate(spark, f"{folder}/.{name}.unfinished")
+    with closing(system.create(unfinished, False)) as whole:
+        whole.write(header.encode())
+        for source, part in (locate(spark, part) for part in parts):
+            with closing(source.open(part)) as stream:
+                stream.transferTo(whole)
+    if exists(spark, path) or not system.rename(unfinished, locate(spark, path)[1]):
+        raise FileExistsError(path)
 
 
 def escape_glob(path: str) -> str:

@@ -1,67 +1,45 @@
-"""Parquet tables that jobs can change safely without a table format on the class path.
+"""Parquet tables and fitted pipelines that jobs can change safely, by means of a commit marker.
 
 A write goes to a new folder under ``data/`` and counts once a marker under ``commits/`` names it.
-A stopped write therefore leaves the last complete table readable, and nothing is ever overwritten,
-renamed or deleted. One job at a time may write a table.
+A stopped write therefore leaves the last complete one readable, and nothing is ever overwritten,
+renamed or deleted. One job at a time may write to a path.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import cache
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.functions.columns import each, other_columns, pick, quoted
-from daybeam.schema import SITE, TIME
+from daybeam.schema import SITE
 from daybeam.sources import files
 from daybeam.sources.tables import InputError, append
 
-DAY = "_day"
-_MONTH, _COMMIT, _DELETED = "filed_under", "_commit", "_deleted"
-
-
-class Scope(NamedTuple):
-    """A part of a keyed table.
-
-    pick: picks stored rows by their keys or DAY, before versions of a key are compared.
-    reaches: tells from the first day of a month whether any such row can lie in it.
-    """
-
-    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    reaches: Callable[[date], bool] = lambda month: True
-
-
-everything = Scope()
-
-
-def within(scope: Scope, rows: DataFrame, time: str = TIME) -> DataFrame:
-    """Apply a scope to rows that do not come from a keyed table."""
-    return pick(scope.pick(rows.withColumn(DAY, F.col(time).cast("date"))), rows.columns)
+# Folders are named like partitions, so that Spark can read several as one table.
+WRITE = "write"
 
 
 class _Commit(NamedTuple):
     replaces_from: int
-    level: int
     folder: str
     batch: str
 
 
-class StoredTable:
-    """A table that is appended to or replaced as a whole."""
+class Committed:
+    """The completed writes under a path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._known: dict[int, _Commit] = {}
 
     def version(self) -> int:
-        """The number of completed writes, found in a few probes however long the log is."""
+        """The number of completed writes, found in a few probes however many there are."""
         count, step = max(self._known, default=-1) + 1, 1
         while step:
             if self._entry(count + step - 1):
@@ -80,44 +58,30 @@ class StoredTable:
         return files.exists(self.spark, self._batch_marker(quote(batch, safe="")))
 
     def folders(self) -> list[str]:
-        """The folders that make up the table. Others under ``data/`` are no longer needed."""
-        return [commit.folder for commit in self._live()]
-
-    def read(self) -> DataFrame:
-        """The table as of its last complete write."""
-        return self._scan(self.folders())
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, all or none."""
-        self._commit(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows, replaces_from=0)
+        """The folders written since the last replacement, oldest first."""
+        live, end = [], self.version()
+        while end:
+            live.insert(0, self._entry(end - 1))
+            end = live[0].replaces_from
+        if not live:
+            raise InputError(f"no table or model is stored at {self.path}")
+        return [commit.folder for commit in live]
 
-    def _commit(
-        self, rows: DataFrame, batch: str = "", replaces_from: int | None = None, level: int = 0
-    ) -> str:
+    def _commit(self, write: Callable[[str], object], replaces: bool, batch: str = "") -> None:
         number, name = self.version(), uuid.uuid4().hex
         self._index_batch(number - 1)
-        self._write(rows, f"{self.path}/data/{name}", number)
-        first = number if replaces_from is None else replaces_from
-        marker = f"{first}.{level}.{name}.{quote(batch, safe='')}"
+        write(self._folder(name))
+        marker = f"{0 if replaces else number}.{name}.{quote(batch, safe='')}"
         files.create_marker(self.spark, f"{self.path}/commits/{number}/{marker}")
-        return self._entry(number).folder
 
-    def _write(self, rows: DataFrame, folder: str, number: int) -> None:
-        rows.write.parquet(folder)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*map(files.escape_glob, folders))
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{WRITE}={name}"
 
     def _entry(self, number: int) -> _Commit | None:
         if number >= 0 and number not in self._known:
             for marker in files.list_names(self.spark, f"{self.path}/commits/{number}"):
-                first, level, name, batch = marker.split(".", 3)
-                folder = f"{self.path}/data/{name}"
-                self._known[number] = _Commit(int(first), int(level), folder, batch)
+                first, name, batch = marker.split(".", 2)
+                self._known[number] = _Commit(int(first), self._folder(name), batch)
         return self._known.get(number)
 
     def _batch_marker(self, batch: str) -> str:
@@ -130,15 +94,40 @@ class StoredTable:
         if marker and not files.exists(self.spark, marker):
             files.create_marker(self.spark, marker)
 
-    def _live(self) -> list[_Commit]:
-        """Follows the log back from its end, past all that a later write replaces."""
-        live, end = [], self.version()
-        while end:
-            live.insert(0, self._entry(end - 1))
-            end = live[0].replaces_from
-        if not live:
-            raise InputError(f"no table is stored at {self.path}")
-        return live
+
+class StoredPipeline(Committed):
+    """A fitted Spark ML pipeline. ``PipelineModel.load`` on its one folder is all that it takes."""
+
+    def save(self, model: PipelineModel) -> None:
+        """Make this the model that is served. Earlier ones stay in their folders."""
+        self._commit(model.save, replaces=True)
+
+    def load(self) -> PipelineModel:
+        """The model that was last saved completely."""
+        [folder] = self.folders()
+        return PipelineModel.load(folder)
+
+
+class StoredTable(Committed):
+    """A table that is appended to or replaced as a whole."""
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete write."""
+        return self._scan(self.folders())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, all or none."""
+        self._commit(partial(self._write, rows), replaces=False)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._commit(partial(self._write, rows), replaces=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*map(files.escape_glob, folders))
 
 
 class SiteTable(StoredTable):
@@ -152,112 +141,8 @@ class SiteTable(StoredTable):
             rows = rows.where(folder & (F.col(SITE) == site))
         return rows.drop(files.SITE_FOLDER)
 
-    def _write(self, rows: DataFrame, folder: str, number: int) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         files.write_by_site(rows, folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return append(StoredTable._scan(self, [folder]) for folder in folders)
-
-
-class KeyedTable(StoredTable):
-    """A stored table with one row per key, of which each write stores only the changed rows.
-
-    The keys include the ``time`` column. Rows are filed in a folder per month of it, sorted by
-    day, and a scope neither lists nor opens the files of other months. Whenever ``merge_every``
-    writes of one generation have piled up they are merged, which keeps both the files to read and
-    the rewriting logarithmic.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        time: str = TIME,
-        merge_every: int = 16,
-    ):
-        super().__init__(spark, path)
-        self.keys, self.time, self.merge_every = list(keys), time, max(merge_every, 2)
-        self._months = cache(self._list_months)
-
-    def read(self, scope: Scope = everything) -> DataFrame:
-        """The current rows within a scope."""
-        return self._visible(self._latest(self.folders(), scope))
-
-    def upsert(self, rows: DataFrame, batch: str = "", gone: DataFrame | None = None) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as stored.
-
-        The keys in ``gone`` are deleted in the same write.
-        """
-        if gone is not None:
-            rows = append([rows, gone.select(*self.keys, F.lit(True).alias(_DELETED))])
-        written = self._commit(rows, batch)
-        self._merge_recent_writes()
-        return self._visible(self._latest([written], everything))
-
-    def rewrite(self, scope: Scope, rows: DataFrame, batch: str = "") -> None:
-        """Bring a scope into line with these rows, by storing what is new, different or gone."""
-        rows = within(scope, rows, self.time)
-        if self.exists():
-            values = F.struct(*map(quoted, other_columns(rows, self.keys)))
-            new = rows.select(*self.keys, values.alias("_new"))
-            old = self.read(scope).select(*self.keys, values.alias("_old"))
-            changed = new.join(old, self.keys, "full").where("NOT (_new <=> _old)")
-            marked = changed.select(*self.keys, "_new.*", F.isnull("_new").alias(_DELETED))
-            rows = pick(marked, [*rows.columns, _DELETED])
-        self.upsert(rows, batch)
-
-    def _list_months(self, folder: str) -> dict[date, str]:
-        names = (name for name in files.list_names(self.spark, folder) if name.startswith(_MONTH))
-        return {date.fromisoformat(name.partition("=")[2]): f"{folder}/{name}" for name in names}
-
-    def _latest(self, folders: Sequence[str], scope: Scope) -> DataFrame:
-        """Each key's state after these writes. A month that only one holds needs no shuffle."""
-        found = [item for folder in folders for item in self._months(folder).items()]
-        writes = Counter(month for month, _ in found if scope.reaches(month))
-        once = [path for month, path in found if writes[month] == 1]
-        revised = [path for month, path in found if writes[month] > 1]
-        parts = [scope.pick(self._scan(once))] if once else []
-        parts += [self._combine(scope.pick(self._scan(revised)))] if revised else []
-        return append(parts or [self._scan([found[-1][1] if found else folders[-1]]).limit(0)])
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).drop(DAY, _COMMIT, _DELETED)
-
-    def _merge_recent_writes(self) -> None:
-        recent = self._live()[-self.merge_every :]
-        oldest = recent[0]
-        if len(recent) == self.merge_every and oldest.level == recent[-1].level:
-            merged = self._latest([commit.folder for commit in recent], everything)
-            merged = merged.repartitionByRange(DAY, *self.keys)
-            self._commit(merged, replaces_from=oldest.replaces_from, level=oldest.level + 1)
-            self._merge_recent_writes()
-
-    def _combine(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT))
-        ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1").drop("_age")
-
-    def _write(self, rows: DataFrame, folder: str, number: int) -> None:
-        deleted = F.col(_DELETED).eqNullSafe(True) if _DELETED in rows.columns else F.lit(False)
-        filing = {DAY: F.col(self.time).cast("date"), _COMMIT: F.lit(number), _DELETED: deleted}
-        rows = rows.withColumns(filing)
-        by_month = rows.withColumn(_MONTH, F.trunc(DAY, "month")).sortWithinPartitions(_MONTH, DAY)
-        by_month.write.partitionBy(_MONTH).parquet(folder)
-        if not self._months(folder):
-            # Without rows there are no months, and only an empty file can keep the schema.
-            rows.limit(0).write.mode("append").parquet(folder)
-
-
-class SumTable(KeyedTable):
-    """A keyed table of running totals: an upsert adds to a key's values.
-
-    Of columns that end in ``_min`` or ``_max``, it keeps the extreme instead.
-    """
-
-    def _combine(self, versions: DataFrame) -> DataFrame:
-        totals = []
-        for name in other_columns(versions, [*self.keys, DAY, _COMMIT, _DELETED]):
-            function = name[-3:] if name.endswith(("_min", "_max")) else "sum"
-            totals += each(function + "({0})", [name])
-        return versions.groupBy(*self.keys, DAY, _DELETED).agg(*totals)

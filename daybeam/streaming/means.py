@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybeam.functions.columns import each, numeric_columns, quoted
 from daybeam.operators.resample import ROW_COUNT
 from daybeam.schema import SITE, TIME
-from daybeam.sources.stored import Scope, SumTable, everything
+from daybeam.sources.keyed import Scope, SumTable, everything
 
 _SUM, _COUNT = "_sum", "_n"
 
@@ -18,7 +18,7 @@ _SUM, _COUNT = "_sum", "_n"
 class RunningMeans:
     """The mean of every numeric column per key, and the minimum and maximum of ``extremes``.
 
-    A batch is stored as its own sums and counts, so adding one reads nothing and needs no state.
+    A batch's sums and counts are added to the stored ones, so a stream needs no state of its own.
     """
 
     def __init__(

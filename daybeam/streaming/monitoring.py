@@ -10,7 +10,7 @@ from daybeam.operators.errors import bias, forecast_values, mae, pair_count
 from daybeam.operators.series import along_sites
 from daybeam.runtime import output_folder
 from daybeam.schema import FORECASTS, MODEL, SITE, TARGET, TARGETS, TIME
-from daybeam.sources.stored import KeyedTable, everything, within
+from daybeam.sources.keyed import KeyedTable, everything, within
 from daybeam.sources.tables import read_table
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
 from daybeam.streaming.means import RunningMeans

@@ -12,7 +12,7 @@ from daybeam.functions.columns import array_of
 from daybeam.operators.long_sites import MAX_LISTED_SITES
 from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import SITE, TIME
-from daybeam.sources.stored import DAY, Scope
+from daybeam.sources.keyed import DAY, Scope
 
 LOOK_BACK_DAYS = 7
 _MAX_LISTED_DAYS = 100
@@ -28,7 +28,7 @@ def same_days(changed: DataFrame) -> Scope:
     days, months = broadcast_if_small(days, count), {one.replace(day=1) for one in dates}
     return Scope(
         pick=lambda rows: rows.where(coarse).join(days, [SITE, DAY], "semi"),
-        reaches=lambda month: month in months,
+        reaches=lambda month: month.isin(months),
     )
 
 

@@ -8,7 +8,7 @@ from daybeam.functions.columns import numeric_columns
 from daybeam.functions.features import clipped
 from daybeam.functions.times import hour_start
 from daybeam.models.examples import INPUTS, input_array
-from daybeam.models.store import SiteModels
+from daybeam.models.store import MODEL_VERSION, SiteModels
 from daybeam.operators.datasets import prepare_requests
 from daybeam.operators.long_sites import LongSites
 from daybeam.operators.resample import EXTREME_FEATURES, ROW_COUNT
@@ -16,8 +16,8 @@ from daybeam.plans.forecasts import STORED_RUN, train_site_models
 from daybeam.plans.runs import Run
 from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import ID, KEYS, SITE, TEST_WEATHER, TIME
+from daybeam.sources.keyed import KeyedTable, Scope, everything, within
 from daybeam.sources.keys import usable_keys
-from daybeam.sources.stored import KeyedTable, Scope, everything, within
 from daybeam.sources.tables import read_table
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
 from daybeam.streaming.means import RunningMeans
@@ -36,6 +36,7 @@ def stream_scoring(
     """Keep a prediction for every requested id current, using a run's stored models.
 
     If the run's models are not all there yet, they are trained and stored before the stream starts.
+    Sites that were retrained or retired since its last start are scored again.
     """
     run = Run.start(spark, output_dir, run_name)
     keys = usable_keys(read_table(spark, data_dir, KEYS))
@@ -54,6 +55,8 @@ class LiveScorer:
         if self.recipe.resampling == "slots":
             raise ValueError("models of quarter-hour slots cannot follow a stream")
         self.keys, self.folder = keys, folder
+        versions = checkpoint(models.table.select(SITE, MODEL_VERSION).distinct())
+        self.versions = broadcast_if_small(versions, versions.count())
         extremes = EXTREME_FEATURES if self.recipe.resampling == "stats" else ()
         self.weather = RunningMeans(spark, f"{folder}/weather", extremes=extremes)
         self.predictions = KeyedTable(spark, f"{folder}/predictions", _KEY)
@@ -61,11 +64,12 @@ class LiveScorer:
     def follow(self, weather: DataFrame, feed: Feed = WHAT_HAS_ARRIVED) -> DataFrame:
         """Run a stream of raw forecast weather, and return the predictions at its end."""
         if self.predictions.exists():
-            self._catch_up_with_keys()
+            self._catch_up()
         if self.recipe.resampling != "instant":
             weather = weather.withColumn(TIME, hour_start())
         feed.run(weather, self.update, self.folder)
-        return self.predictions.read().drop(INPUTS).withColumnRenamed(ROW_COUNT, "weather_rows")
+        predictions = self.predictions.read().drop(INPUTS, MODEL_VERSION)
+        return predictions.withColumnRenamed(ROW_COUNT, "weather_rows")
 
     def update(self, weather: DataFrame, batch: str) -> None:
         """Take in a batch of weather, and score again the keys whose inputs it alters."""
@@ -76,15 +80,15 @@ class LiveScorer:
         else:
             self._score(everything, self._matched(everything), LongSites.find(self.keys))
 
-    def _catch_up_with_keys(self) -> None:
-        """Rework the sites where keys were added, moved or withdrawn since the last run.
+    def _catch_up(self) -> None:
+        """Rework the sites with another model, or with keys that were added, moved or withdrawn.
 
         Rolling means and fills run along a site's keys, so its other predictions may change too.
         """
-        scored = self.predictions.read().select(_KEY)
+        scored = self.predictions.read().select(*_KEY, MODEL_VERSION)
         gone = checkpoint(scored.join(self.keys, _KEY, "anti"))
-        new = self.keys.join(scored, _KEY, "anti")
-        sites = checkpoint(gone.union(new).select(SITE).distinct())
+        due = self._with_versions(self.keys).join(scored, scored.columns, "anti")
+        sites = checkpoint(gone.unionByName(due).select(SITE).distinct())
         if count := sites.count():
             scope = Scope(lambda rows: rows.join(broadcast_if_small(sites, count), SITE, "semi"))
             self._score(scope, self._matched(scope), LongSites.find(self.keys), gone)
@@ -97,11 +101,16 @@ class LiveScorer:
         gone: DataFrame | None = None,
     ) -> None:
         rows = within(scope, prepare_requests(matched, self.recipe, long_sites))
+        rows, causes = self._with_versions(rows), [*_KEY, ROW_COUNT, INPUTS, MODEL_VERSION]
         if self.predictions.exists():
             rows = rows.withColumn(INPUTS, input_array(self.models.design.inputs))
-            rows = rows.join(self.predictions.read(scope), [*_KEY, ROW_COUNT, INPUTS], "anti")
+            rows = rows.join(self.predictions.read(scope), causes, "anti")
         scored = self.models.predict(self.models.pack(rows))
-        self.predictions.upsert(scored.select(*_KEY, ROW_COUNT, clipped(), INPUTS), gone=gone)
+        self.predictions.upsert(scored.select(*causes, clipped()), gone=gone)
+
+    def _with_versions(self, rows: DataFrame) -> DataFrame:
+        """Add the version of the model that serves each row's site; 0 without one."""
+        return rows.join(self.versions, SITE, "left").fillna(0, MODEL_VERSION)
 
     def _matched(self, scope: Scope) -> DataFrame:
         weather = self.weather.read(scope, counted=True)

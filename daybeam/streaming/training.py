@@ -11,7 +11,7 @@ from daybeam.functions.times import hour_start
 from daybeam.operators.datasets import MEAN, ROW_KEY, clean_training_rows
 from daybeam.runtime import output_folder
 from daybeam.schema import FLAG, SITE, TARGET, TARGETS, TIME, TRAINING_TABLES, WEATHER_FEATURES
-from daybeam.sources.stored import KeyedTable, Scope, everything
+from daybeam.sources.keyed import KeyedTable, Scope, everything
 from daybeam.sources.tables import Tables, append, read_tables, training_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
 from daybeam.streaming.means import RunningMeans

@@ -10,7 +10,7 @@ from daybeam.functions.times import hour_start
 from daybeam.operators.resample import EXTREME_FEATURES
 from daybeam.runtime import output_folder
 from daybeam.schema import ESTIMATED, ISSUED, OBSERVED, SITE, SOURCE, TEST_WEATHER, TIME
-from daybeam.sources.stored import KeyedTable
+from daybeam.sources.keyed import KeyedTable
 from daybeam.sources.tables import read_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
 from daybeam.streaming.means import RunningMeans

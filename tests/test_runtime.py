@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from daybeam.runtime import output_folder, shared_folder
+from daybeam.runtime import Scratch, output_folder, shared_folder, written
 
 
 def stand_in_session(master: str, setting: str | None):
@@ -30,3 +30,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(shared_folder(stand_in_session("local[2]", None))).is_dir()
+
+
+def test_a_loop_removes_its_earlier_tables_and_no_others(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("daybeam.runtime.shared_folder", lambda _: str(tmp_path))
+    scratch, rows = Scratch(), written(spark.range(3))
+    [other] = tmp_path.iterdir()
+    for _ in range(3):
+        rows = scratch.advance(rows.selectExpr("id + 1 AS id"))
+    assert sorted(rows.collect()) == [(3,), (4,), (5,)] and len(list(tmp_path.iterdir())) == 2
+    scratch.release()
+    assert list(tmp_path.iterdir()) == [other]

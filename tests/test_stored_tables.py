@@ -9,14 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from daybeam.sources import files
-from daybeam.sources.stored import KeyedTable, Scope, SiteTable, SumTable, everything
+from daybeam.sources.keyed import KeyedTable, Scope, SumTable, everything
+from daybeam.sources.stored import SiteTable
 from daybeam.sources.tables import InputError
 from daybeam.streaming.scopes import rework, same_days
 from tests.fleet import HISTORY_HOURS
 
 
-def rows_of(spark, values: dict[str, int | None]):
-    rows = [(site, datetime(2025, 1, 1), value) for site, value in values.items()]
+def rows_of(spark, values: dict[str, int | None], month: int = 1):
+    rows = [(site, datetime(2025, month, 1), value) for site, value in values.items()]
     return spark.createDataFrame(rows, "location string, time timestamp_ntz, value long")
 
 
@@ -32,25 +33,27 @@ def test_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 
 def test_rewrites_insert_update_and_delete_across_merges(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["location", "time"], merge_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["location", "time"])
     states = [{"a": 1, "b": 2}, {"a": None, "c": 3}, {"c": 3}, {"b": 5, "c": 3}, {}, {"a": 7}]
     for state in states:
         table.rewrite(everything, rows_of(spark, state))
         assert content(table.read()) == state
-    assert len(table.folders()) == 2
+    assert len(table.folders()) == 1
 
 
-def test_a_rewrite_stores_only_changes_and_keeps_to_its_scope(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["location", "time"])
-    table.upsert(rows_of(spark, {"a": 1, "b": 2, "c": 3}))
-    offered = rows_of(spark, {"a": 1, "b": 9, "d": 4})
+def test_a_rewrite_stores_only_changed_months_and_keeps_to_its_scope(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "run [1]"), ["location", "time"])
+    may = rows_of(spark, {"at rest": 5}, month=5)
+    table.upsert(rows_of(spark, {"a": 1, "b": 2, "c": 3}).union(may))
+    offered = rows_of(spark, {"a": 1, "b": 9, "d": 4}).union(may)
     table.rewrite(Scope(lambda rows: rows.where("location < 'c'")), offered)
-    assert content(table.read()) == {"a": 1, "b": 9, "c": 3}
-    assert content(spark.read.parquet(table.folders()[-1])) == {"b": 9}
+    assert content(table.read()) == {"a": 1, "b": 9, "c": 3, "at rest": 5}
+    [month] = Path(table.folders()[-1]).glob("*=*")
+    assert month.name.endswith("2025-01-01")
 
 
 def test_sums_add_up_and_remember_their_batches_across_merges(spark, tmp_path):
-    table = SumTable(spark, str(tmp_path), ["location", "time"], merge_every=2)
+    table = SumTable(spark, str(tmp_path), ["location", "time"])
     for number in range(3):
         table.upsert(rows_of(spark, {"a": 1, f"b{number}": None}), batch=f"2025/01.{number}")
     assert content(table.read()) == {"a": 3, "b0": None, "b1": None, "b2": None}
@@ -65,23 +68,25 @@ def test_a_batch_of_one_day_opens_only_the_months_it_needs(spark, tmp_path):
         FROM range(8760)""")
     table.upsert(year)
     day = year.where("date(time) = '2025-12-05'")
-    rows = table.read(same_days(day))
-    assert rows.count() == 24
-    assert {Path(name).parent.name[-10:] for name in rows.inputFiles()} == {"2025-12-01"}
-
-    # Deliberately corrupted, so that opening any month before November would fail.
-    for path in Path(table.folders()[0]).glob("*/*.parquet"):
-        if path.parent.name[-10:] < "2025-11":
-            path.write_bytes(b"not Parquet")
+
+    def corrupt_before(month: str) -> None:
+        """Deliberately, so that opening any earlier month fails."""
+        for path in tmp_path.glob("data/*/*/*.parquet"):
+            if path.parent.name[-10:] < month:
+                path.write_bytes(b"not Parquet")
+
+    corrupt_before("2025-11")
     scope, recent = rework(day, table.read, window_rows=24)
     table.rewrite(scope, recent.withColumn("value", -F.col("value")))
     assert table.read(scope).where("value < 0").count() == (7 + 27) * 24
+    corrupt_before("2025-12")
+    assert table.read(same_days(day)).count() == 24
 
 
 def test_the_log_is_read_only_back_to_the_last_replacement(spark, tmp_path):
     for number in range(500):
         (tmp_path / "commits" / str(number)).mkdir(parents=True)
-        (tmp_path / "commits" / str(number) / f"{number}.0.superseded.").touch()
+        (tmp_path / "commits" / str(number) / f"{number}.superseded.").touch()
     SiteTable(spark, str(tmp_path)).replace(rows_of(spark, {"a": 1}))
     with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
         table = SiteTable(spark, str(tmp_path))
