@@ -26,6 +26,11 @@ def array_of(template: str, names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(template.format(quoted(name)) for name in names)})")
 
 
+def total_of(numbers: Column) -> Column:
+    """The sum of an array, taken from left to right; null if any element is."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text, which is much quicker to build for dozens of columns."""
     merged = {name: quoted(name) for name in rows.columns} | dict(columns)

@@ -21,7 +21,7 @@ from daybeam.operators.blending import (
     least_squares,
 )
 from daybeam.operators.folds import EVERY_FOLD, UNSEEN
-from daybeam.runtime import checkpoint
+from daybeam.runtime import checkpoint, concurrently
 from daybeam.schema import FOLD, MODEL, PREDICTION, SITE
 
 
@@ -34,12 +34,38 @@ def stack(examples: Examples, bases: Learners) -> DataFrame:
     """
     names = SiteLearners.of(bases).names
     predictions = held_out_predictions(examples, list_fits(examples, bases, (*EVERY_FOLD, UNSEEN)))
-    by_base = checkpoint(side_by_side(predictions, names).fillna(0.0, list(map(quoted, names))))
+    by_base = checkpoint(_absent_as_zero(side_by_side(predictions, names), names))
     unseen = F.col(FOLD) == UNSEEN
     blends = least_squares(by_base.where(~unseen), names)
     return apply_blend(by_base.where(unseen), blends, names)
 
 
+def fit_stack(examples: Examples, bases: Learners) -> DataFrame:
+    """What :func:`stack` applies, to be kept: the refitted bases, each with its site's blend."""
+    names = SiteLearners.of(bases).names
+
+    def blend() -> DataFrame:
+        predictions = held_out_predictions(examples, list_fits(examples, bases, EVERY_FOLD))
+        by_base = _absent_as_zero(side_by_side(predictions, names), names)
+        return checkpoint(least_squares(by_base, names))
+
+    def refit() -> DataFrame:
+        return fit_models(examples, list_fits(examples, bases))
+
+    blends, models = concurrently(examples.rows.sparkSession, lambda job: job(), [blend, refit])
+    return models.join(blends, SITE)
+
+
+def predict_stack(examples: Examples, models: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the predictions of the named bases of :func:`fit_stack`, and that of their blend."""
+    blends = models.select(SITE, INTERCEPT, WEIGHTS).distinct()
+    return apply_blend(_absent_as_zero(predict(examples, models, names), names), blends, names)
+
+
+def _absent_as_zero(by_base: DataFrame, names: Sequence[str]) -> DataFrame:
+    return by_base.fillna(0.0, list(map(quoted, names)))
+
+
 def second_level(members: Sequence[Learner]) -> list[Learner]:
     """The members as they appear again in the second level of a bagged ensemble."""
     return [replace(one, name=f"{one.name}_level_2", seed=one.seed + 1) for one in members]
@@ -49,8 +75,8 @@ def fit_bagged(examples: Examples, members: Sequence[Learner]) -> DataFrame:
     """Fit a two-level bagged ensemble per site, as a model table that carries its blend.
 
     Every member is fitted once per held-out fold. The second level also sees the first level's
-    out-of-fold predictions. The blend is the mean of members, from either level, with the lowest
-    out-of-fold absolute error.
+    out-of-fold predictions. The blend is a weighted mean of members from either level, selected
+    greedily by their out-of-fold absolute error.
     """
     first, second = _names(members), _names(second_level(members))
     examples = examples.in_folds()

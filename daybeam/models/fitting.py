@@ -2,7 +2,7 @@
 
 A *fit* is one learner at one site with one fold held out, and a table of fits says what to train.
 Spark brings the fits and the rows of their sites together, so thousands of sites, learners and
-folds train at once. A site too long for one task gets the same models from its shards.
+folds train at once. A site too long for one task gets the same models from Spark aggregates.
 """
 
 from __future__ import annotations
@@ -10,25 +10,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybeam.models.aggregate_fit import fit_by_aggregates
 from daybeam.models.examples import FIT_ROWS, INPUTS, Examples, input_matrix
 from daybeam.models.regressor import Regressor, learn
-from daybeam.models.scoring import (
-    MODEL_SCHEMA,
-    model_rows,
-    predict_each,
-    prediction_rows,
-    prediction_schema,
-)
+from daybeam.models.scoring import MODEL_SCHEMA, model_rows, predict_each
 from daybeam.models.settings import Learner, Learners, SiteLearners
-from daybeam.models.sharded_fit import fit_on_cluster, fitting_rows
 from daybeam.operators.folds import UNSEEN
 from daybeam.operators.long_sites import LongSites
-from daybeam.operators.solvers import solve_in_task
 from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import (
     FOLD,
@@ -81,7 +75,7 @@ def fit_models(examples: Examples, fits: DataFrame) -> DataFrame:
     models = long_sites.route(
         fits,
         short=lambda part: _in_tasks(labelled, part, _keep, MODEL_SCHEMA),
-        long=lambda part: fit_on_cluster(labelled, part),
+        long=lambda part: fit_by_aggregates(labelled, part),
     )
     return checkpoint(models)
 
@@ -93,7 +87,8 @@ def held_out_predictions(examples: Examples, fits: DataFrame) -> DataFrame:
     """
 
     def in_one_step(part: DataFrame) -> DataFrame:
-        return _in_tasks(examples, part, _predict_held_out, prediction_schema(examples))
+        schema = examples.rows.drop(INPUTS).schema.add(MODEL, "string").add(PREDICTION, "double")
+        return _in_tasks(examples, part, _predict_held_out, schema)
 
     def fit_then_score(part: DataFrame) -> DataFrame:
         wanted = part.selectExpr(SITE, f"{LEARNER}.name AS {MODEL}", f"{HELD_OUT} AS {FOLD}")
@@ -162,8 +157,12 @@ def _trained(rows: pa.Table, fits: pa.Table) -> Iterator[tuple[dict, Regressor]]
     """Each fit of a bundle with its model."""
     rows = rows.sort_by(ROW_INDEX)
     x = input_matrix(rows)
+    y, fold, index = (rows[name].to_numpy() for name in (TARGET, FOLD, ROW_INDEX))
     for fit in fits.to_pylist():
-        yield fit, solve_in_task(learn(Learner(**fit[LEARNER])), fitting_rows(rows, x, fit))
+        own = (fold != UNSEEN) & (fold != fit[HELD_OUT]) & np.isfinite(y)
+        if fit[HISTORY_ROWS] is not None:
+            own &= index < fit[HISTORY_ROWS]
+        yield fit, learn(Learner(**fit[LEARNER]), x[own], y[own], index[own].astype(np.int64))
 
 
 def _keep(rows: pa.Table, fits: pa.Table) -> pa.Table:
@@ -175,6 +174,7 @@ def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
     identities = rows.drop_columns([INPUTS, _BUNDLE])
     for fit, model in _trained(rows, fits):
         held = fold == fit[HELD_OUT]
-        predictions = model.predict(x[held])
-        parts.append(prediction_rows(identities.filter(held), fit[LEARNER]["name"], predictions))
+        own = identities.filter(held)
+        named = own.append_column(MODEL, pa.repeat(fit[LEARNER]["name"], len(own)))
+        parts.append(named.append_column(PREDICTION, pa.array(model.predict(x[held]))))
     return pa.concat_tables(parts).combine_chunks()

@@ -1,19 +1,27 @@
-"""A fitted model together with its own filling and scaling, as it travels between tasks."""
+"""A fitted model together with its own filling and scaling, and its form in a model table."""
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from daybeam.models.settings import Learner
-from daybeam.models.trees import NO_TREES, Trees, by_column, grow_trees
-from daybeam.operators.solvers import Shard, Solver, Total, Update, medians
+from daybeam.models.trees import NO_TREES, Trees, grow_trees
 from daybeam.schema import CONSTANT_BELOW
 
+_NUMBERS = pa.list_(pa.float64())
+PARAMETER_TYPE = pa.struct(
+    {
+        **dict.fromkeys(("median", "mean", "scale", "weights"), _NUMBERS),
+        "intercept": pa.float64(),
+        "depth": pa.int32(),
+        **{name: pa.list_(pa.array(nodes).type) for name, nodes in NO_TREES._asdict().items()},
+    }
+)
+
 
 class Regressor(NamedTuple):
     """Predicts intercept + linear terms + trees, on inputs that it fills and standardises."""
@@ -25,9 +33,42 @@ class Regressor(NamedTuple):
     weights: np.ndarray
     trees: Trees = NO_TREES
 
-    def prepare(self, x: np.ndarray) -> np.ndarray:
-        """Fill and standardise inputs with the statistics of the fitting rows."""
-        return (np.where(np.isfinite(x), x, self.median) - self.mean) / self.scale
+    @classmethod
+    def from_moments(
+        cls, learner: Learner, count: int, median: np.ndarray, shift: np.ndarray, square: np.ndarray
+    ) -> Regressor:
+        """A model without trees, from statistics of the inputs and, in last place, the target.
+
+        `shift` and `square` are the means and mean products of the filled values' distances from
+        the medians, where sums lose no digits. Only a linear learner looks beyond the diagonal.
+        """
+        covariance, inputs = square - np.outer(shift, shift), len(median) - 1
+        deviation = np.sqrt(np.maximum(covariance.diagonal()[:-1], 0))
+        mean, scale = median + shift, np.where(deviation < CONSTANT_BELOW, 1, deviation)
+        intercept, weights = (median if learner.loss == "absolute" else mean)[-1], np.zeros(inputs)
+        if learner.kind == "linear":
+            products = covariance[:-1] * count / scale[:, None]
+            penalised = products[:, :-1] / scale + learner.l2_penalty * np.eye(inputs)
+            weights = np.linalg.lstsq(penalised, products[:, -1], rcond=1e-12)[0]
+        return cls(median[:-1], mean[:-1], scale, intercept, weights)
+
+    @classmethod
+    def from_parameters(cls, parameters: pa.StructScalar) -> Regressor:
+        """The reverse of :meth:`parameters`."""
+        lists = (field.name for field in PARAMETER_TYPE if pa.types.is_list(field.type))
+        arrays = {name: parameters[name].values.to_numpy() for name in lists}
+        trees = Trees(*(arrays.pop(name) for name in Trees._fields))
+        return cls(intercept=parameters["intercept"].as_py(), trees=trees, **arrays)
+
+    def parameters(self) -> dict:
+        """The model as plain numbers and arrays, in the fields of PARAMETER_TYPE."""
+        values = self._asdict()
+        return {**values.pop("trees")._asdict(), **values, "depth": self.trees.depth()}
+
+    def with_trees(self, trees: Trees) -> Regressor:
+        """Add trees grown on unscaled inputs. Scaling keeps order, so only thresholds change."""
+        threshold = (trees.threshold - self.mean[trees.feature]) / self.scale[trees.feature]
+        return self._replace(trees=trees._replace(threshold=threshold))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """One prediction per row, which does not depend on the other rows."""
@@ -37,7 +78,7 @@ class Regressor(NamedTuple):
 
     def staged(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The predictions after 0, 1, 2, ... trees, as consecutive (stages, rows) chunks."""
-        x = self.prepare(x)
+        x = (np.where(np.isfinite(x), x, self.median) - self.mean) / self.scale
         stages = (self.intercept + (x * self.weights).sum(axis=1))[None]
         yield stages
         for outputs in self.trees.outputs(x):
@@ -49,67 +90,19 @@ class Regressor(NamedTuple):
         """Each input's loss reduction over all splits."""
         return np.bincount(self.trees.feature, self.trees.gain, len(self.median)).astype(float)
 
-    def to_bytes(self) -> bytes:
-        """Plain arrays only, so that loading a stored model never runs code."""
-        buffer = io.BytesIO()
-        arrays = self._asdict()
-        np.savez(buffer, **arrays.pop("trees")._asdict(), **arrays)
-        return buffer.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> Regressor:
-        """The reverse of :meth:`to_bytes`."""
-        arrays = dict(np.load(io.BytesIO(data), allow_pickle=False))
-        return cls(trees=Trees(*(arrays.pop(name) for name in Trees._fields)), **arrays)
-
-
-def training_shard(x: np.ndarray, y: np.ndarray, keys: np.ndarray) -> Shard:
-    """Rows for :func:`learn`. A row's key decides which trees sample it."""
-    return Shard(x=x, residual=y, key=keys.astype(np.int64).view(np.uint64))
-
-
-def learn(learner: Learner) -> Solver:
-    """Fit a regressor, preprocessing included. Without any rows it predicts 0."""
-    [counts] = yield Total(lambda rows: [np.isfinite(_with_target(rows)).sum(axis=0)])
-    count, inputs = int(counts[-1]), len(counts) - 1
-    if not count:
-        return Regressor(np.zeros(inputs), np.zeros(inputs), np.ones(inputs), 0.0, np.zeros(inputs))
-    median = yield from medians(lambda rows: by_column(_with_target(rows)), counts)
-
-    # Sums are taken around the medians, where they lose no digits.
-    def around_medians(rows: Shard) -> np.ndarray:
-        return np.nan_to_num(_with_target(rows) - median, posinf=0, neginf=0)
-
-    [sums] = yield Total(lambda rows: [_moments(around_medians(rows))])
-    shift = sums[0] / count
-    covariance = sums[1:] / count - np.outer(shift, shift)
-    deviation = np.sqrt(np.maximum(covariance.diagonal()[:-1], 0))
-    mean, scale = median + shift, np.where(deviation < CONSTANT_BELOW, 1, deviation)
-    intercept = (median if learner.loss == "absolute" else mean)[-1]
-    model = Regressor(median[:-1], mean[:-1], scale, intercept, np.zeros(inputs))
-
-    if learner.kind == "linear":
-        products = covariance[:-1] * count / scale[:, None]
-        penalised = products[:, :-1] / scale + learner.l2_penalty * np.eye(inputs)
-        return model._replace(weights=np.linalg.lstsq(penalised, products[:, -1], rcond=1e-12)[0])
-    if learner.rounds == 0:
-        return model
-    yield Update(partial(_fill_and_centre, model.median, intercept))
-    [reach] = yield Total(lambda rows: [np.abs(rows.residual).max(initial=0)], merge=max)
-    trees = yield from grow_trees(learner, count, inputs, reach)
-    # Scaling keeps the order of values, so it is applied to the thresholds and not to every row.
-    threshold = (trees.threshold - model.mean[trees.feature]) / scale[trees.feature]
-    return model._replace(trees=trees._replace(threshold=threshold))
-
-
-def _with_target(rows: Shard) -> np.ndarray:
-    return np.column_stack([rows.x, rows.residual])
 
+def learn(learner: Learner, x: np.ndarray, y: np.ndarray, keys: np.ndarray) -> Regressor:
+    """Fit a regressor, preprocessing included. Without any rows it predicts 0.
 
-def _moments(values: np.ndarray) -> np.ndarray:
-    return np.vstack([values.sum(axis=0), values.T @ values])
-
-
-def _fill_and_centre(median: np.ndarray, intercept: float, rows: Shard) -> None:
-    rows.x = np.where(np.isfinite(rows.x), rows.x, median)
-    rows.residual = rows.residual - intercept
+    A row's key, which cannot be negative, decides which trees sample it.
+    """
+    values = np.column_stack([x, y]).astype(float)
+    known = [column[np.isfinite(column)] for column in values.T]
+    median = np.array([np.median(column) if len(column) else 0.0 for column in known])
+    values = np.where(np.isfinite(values), values, median)
+    distances, count = values - median, max(len(y), 1)
+    moments = distances.sum(axis=0) / count, distances.T @ distances / count
+    model = Regressor.from_moments(learner, len(y), median, *moments)
+    if not len(y) or not learner.tree_count:
+        return model
+    return model.with_trees(grow_trees(learner, values[:, :-1], y - model.intercept, keys))

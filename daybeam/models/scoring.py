@@ -1,21 +1,26 @@
-"""Model tables, and applying them to the rows of their sites."""
+"""Model tables, and applying them to the rows of their sites.
+
+A model is a struct of arrays, and higher-order functions walk its trees, so scoring needs no Python
+workers. Rows meet their site's models in batches: a join copies the models once per row of its
+result, and a batch makes that one row for thousands.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from daybeam.functions.columns import quoted, total_of
 from daybeam.models.examples import INPUTS, Examples, input_matrix
-from daybeam.models.regressor import Regressor
+from daybeam.models.regressor import PARAMETER_TYPE, Regressor
 from daybeam.operators.long_sites import row_limit
+from daybeam.runtime import broadcast_if_small, full_parallelism
 from daybeam.schema import (
     FEATURE,
     FOLD,
@@ -29,37 +34,50 @@ from daybeam.schema import (
 )
 
 PARAMETERS, GAINS = "parameters", "gains"
-MODEL_SCHEMA = (
-    f"{SITE} string, {MODEL} string, {HELD_OUT} int, {PARAMETERS} binary, {GAINS} array<double>"
+_MODEL_ROW = pa.schema(
+    {
+        SITE: pa.string(),
+        MODEL: pa.string(),
+        HELD_OUT: pa.int32(),
+        PARAMETERS: PARAMETER_TYPE,
+        GAINS: pa.list_(pa.float64()),
+    }
 )
-_SHARDS_PER_ROW_LIMIT = 8
+MODEL_SCHEMA = from_arrow_schema(_MODEL_ROW)
+BATCH_ROWS = 2048
+_SCORES = "_scores"
 
 
 def model_rows(trained: Iterable[tuple[dict, Regressor]]) -> pa.Table:
     """Rows of a model table, from fits and their models."""
-    return pa.Table.from_pylist(
-        [
-            {
-                SITE: fit[SITE],
-                MODEL: fit[LEARNER]["name"],
-                HELD_OUT: np.int32(fit[HELD_OUT]),
-                PARAMETERS: model.to_bytes(),
-                GAINS: model.gains(),
-            }
-            for fit, model in trained
-        ]
-    )
+    rows = [
+        (fit[SITE], fit[LEARNER]["name"], fit[HELD_OUT], model.parameters(), model.gains())
+        for fit, model in trained
+    ]
+    return pa.table(list(zip(*rows)), schema=_MODEL_ROW)
+
+
+def model_output(model: Column, inputs: Column) -> Column:
+    """What a model's parameters predict for an array of inputs."""
 
+    def prepared(value: Column, index: Column) -> Column:
+        filled = F.when(F.abs(value) < np.inf, value).otherwise(model["median"][index])
+        return (filled - model["mean"][index]) / model["scale"][index]
 
-def prediction_schema(examples: Examples) -> StructType:
-    """What identifies a row, then a learner's name and its prediction."""
-    return examples.rows.drop(INPUTS).schema.add(MODEL, "string").add(PREDICTION, "double")
+    def output(x: Column) -> Column:
+        def descend(node: Column, _: Column) -> Column:
+            goes_right = x[model["feature"][node]] > model["threshold"][node]
+            return model["left"][node] + goes_right.cast("int")
 
+        def add_tree(total: Column, root: Column) -> Column:
+            levels = F.array_repeat(root, model["depth"])
+            return total + model["value"][F.aggregate(levels, root, descend)]
 
-def prediction_rows(identities: pa.Table, name: str, predictions: np.ndarray) -> pa.Table:
-    """One learner's predictions, in the form of :func:`prediction_schema`."""
-    named = identities.append_column(MODEL, pa.repeat(name, len(identities)))
-    return named.append_column(PREDICTION, pa.array(predictions))
+        linear = total_of(F.zip_with(x, model["weights"], lambda value, weight: value * weight))
+        return F.aggregate(model["roots"], model["intercept"] + linear, add_tree)
+
+    # Passing the prepared inputs through a lambda computes them once, not at every node.
+    return F.transform(F.array(F.transform(inputs, prepared)), output)[0]
 
 
 def predict(examples: Examples, models: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,45 +86,21 @@ def predict(examples: Examples, models: DataFrame, names: Sequence[str]) -> Data
     A row is predicted by the fit that held out its fold, if there is one, and otherwise by the
     mean of all the learner's fits.
     """
-
-    def add_columns(rows: pa.Table, site_models: pa.Table) -> pa.Table:
-        predictions = _predictions(rows, site_models)
-        for name in names:
-            values = predictions.get(name, [None] * len(rows))
-            rows = rows.append_column(name, pa.array(values, pa.float64()))
-        return rows
-
-    added = {name: F.lit(None).cast("double") for name in names}
-    return _with_models(examples, models, add_columns, examples.rows.withColumns(added).schema)
+    scored = _scored(examples, models, F.lit(list(names)))
+    columns = {name: F.col(_SCORES)[place][PREDICTION] for place, name in enumerate(names)}
+    return scored.withColumns(columns).drop(_SCORES)
 
 
 def predict_each(examples: Examples, models: DataFrame) -> DataFrame:
     """Like :func:`predict`, but with one row per row and learner of its site."""
-
-    def add_rows(rows: pa.Table, site_models: pa.Table) -> pa.Table | None:
-        identities, predictions = rows.drop_columns(INPUTS), _predictions(rows, site_models)
-        parts = [prediction_rows(identities, *named) for named in predictions.items()]
-        return pa.concat_tables(parts) if parts else None
-
-    return _with_models(examples, models, add_rows, prediction_schema(examples))
+    scored = _scored(examples, models, F.array_distinct(f"models.{MODEL}"))
+    return scored.select("*", F.inline(_SCORES)).drop(_SCORES, INPUTS)
 
 
 def errors_by_round(examples: Examples, models: DataFrame) -> DataFrame:
     """With one model per site: its squared error after each tree, off and on its held-out fold."""
-
-    def error_sums(rows: pa.Table, site_models: pa.Table) -> pa.Table | None:
-        sums, measured = [], rows[TARGET].to_numpy()
-        for fit in site_models.to_pylist():
-            held = rows[FOLD].to_numpy() == fit[HELD_OUT]
-            stages = Regressor.from_bytes(fit[PARAMETERS]).staged(input_matrix(rows))
-            for trees, predictions in enumerate(chain.from_iterable(stages)):
-                for side in (False, True):
-                    squares = (predictions - measured)[held == side] ** 2
-                    sums.append((fit[SITE], trees, side, len(squares), squares.sum()))
-        return pa.table(list(zip(*sums)), schema.names) if sums else None
-
-    schema = StructType.fromDDL(f"{SITE} string, trees long, held boolean, n long, total double")
-    sums = _with_models(examples, models, error_sums, schema)
+    schema = f"{SITE} string, trees long, held boolean, n long, total double"
+    sums = _batches(examples, models).dropna(subset="models").mapInArrow(_error_sums, schema)
     mean = "try_divide(sum(total) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
     return sums.groupBy(SITE, F.col("trees").cast("int").alias("boosting_round")).agg(
         F.expr(mean.format("NOT held")).alias("train_mse"),
@@ -116,8 +110,8 @@ def errors_by_round(examples: Examples, models: DataFrame) -> DataFrame:
 
 def importances(models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """With one model per site: each input's share of the loss reduction, all 0 without splits."""
-    total = F.aggregate(GAINS, F.lit(0.0), lambda so_far, gain: so_far + gain)
-    gains = models.select(SITE, total.alias("total"), F.posexplode(GAINS).alias("input", "gain"))
+    total = total_of(F.col(GAINS)).alias("total")
+    gains = models.select(SITE, total, F.posexplode(GAINS).alias("input", "gain"))
     return gains.select(
         SITE,
         F.lit(list(inputs))[F.col("input")].alias(FEATURE),
@@ -125,45 +119,51 @@ def importances(models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     )
 
 
-def _predictions(rows: pa.Table, site_models: pa.Table) -> dict[str, np.ndarray]:
-    fits = defaultdict(dict)
-    for fit in site_models.sort_by(HELD_OUT).to_pylist():
-        fits[fit[MODEL]][fit[HELD_OUT]] = Regressor.from_bytes(fit[PARAMETERS])
-    x, folds = input_matrix(rows), rows[FOLD].to_numpy()
-    predictions = {name: np.zeros(len(rows)) for name in fits}
-    for fold in np.unique(folds):
-        members = folds == fold
-        for name, by_fold in fits.items():
-            chosen = [by_fold[fold]] if fold in by_fold else by_fold.values()
-            for model in chosen:
-                predictions[name][members] += model.predict(x[members]) / len(chosen)
-    return predictions
-
-
-def _with_models(
-    examples: Examples,
-    models: DataFrame,
-    score: Callable[[pa.Table, pa.Table], pa.Table | None],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``score`` on the rows and the models of each site that has rows. Nothing is broadcast.
-
-    A long site's rows are spread over shards, and each shard gets a copy of the models.
-    """
-    rows, models = examples.rows, models.select(SITE, MODEL, HELD_OUT, PARAMETERS)
-    columns, keys, nothing = rows.columns, [SITE], to_arrow_schema(schema).empty_table()
-    if examples.long_sites.exist:
-        count = F.ceil(F.col(SITE_ROWS) * _SHARDS_PER_ROW_LIMIT / row_limit(rows.sparkSession))
-        shards = examples.sites.select(SITE, count.alias("_shards"))
-        own_shard = F.pmod(F.xxhash64(*rows.drop(INPUTS).columns), F.col("_shards"))
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        rows = rows.join(shards, SITE).withColumn("_shard", own_shard)
-        models = models.join(shards, SITE).withColumn("_shard", every_shard)
-        keys.append("_shard")
-
-    def score_group(site_rows: pa.Table, site_models: pa.Table) -> pa.Table:
-        result = score(site_rows.select(columns), site_models) if len(site_rows) else None
-        return nothing if result is None else result
-
-    groups = rows.groupBy(*keys).cogroup(models.toDF(*models.columns).groupBy(*keys))
-    return groups.applyInArrow(score_group, schema)
+def _batches(examples: Examples, models: DataFrame) -> DataFrame:
+    """Bounded batches of a site's `rows`, each with all its `models`, or null without any."""
+    rows, spark = examples.rows, examples.rows.sparkSession
+    count = F.ceil(F.col(SITE_ROWS) / min(BATCH_ROWS, row_limit(spark))).alias("_batches")
+    counts = broadcast_if_small(examples.sites.select(SITE, count), examples.site_count)
+    identity = F.xxhash64(*map(quoted, rows.drop(INPUTS).columns))
+    own, row = F.pmod(identity, F.col("_batches")), F.struct(*map(quoted, rows.columns))
+    dealt = rows.join(counts, SITE).select(SITE, own.alias("batch"), row.alias("row"))
+    dealt = dealt.repartition(full_parallelism(spark), SITE, "batch")
+    batches = dealt.groupBy(SITE, "batch").agg(F.collect_list("row").alias("rows"))
+
+    fits = F.sort_array(F.collect_list(F.struct(MODEL, HELD_OUT, PARAMETERS))).alias("models")
+    every = F.explode(F.sequence(F.lit(0), F.col("_batches") - 1)).alias("batch")
+    copies = models.groupBy(SITE).agg(fits).join(counts, SITE).select(SITE, every, "models")
+    # Models are far larger in memory than on disk, so they are never broadcast.
+    return batches.join(copies.hint("merge"), [SITE, "batch"], "left")
+
+
+def _scored(examples: Examples, models: DataFrame, names: Column) -> DataFrame:
+    def score(row: Column, name: Column) -> Column:
+        def held_it_out(fit: Column) -> Column:
+            return (fit[MODEL] == name) & (fit[HELD_OUT] == row[FOLD])
+
+        def output(fit: Column) -> Column:
+            counts = held_it_out(fit) | (fit[MODEL] == name) & ~F.exists("models", held_it_out)
+            return F.when(counts, model_output(fit[PARAMETERS], row[INPUTS]))
+
+        outputs = F.array(F.array_compact(F.transform("models", output)))
+        mean = F.transform(outputs, lambda some: F.try_divide(total_of(some), F.size(some)))[0]
+        return F.struct(name.alias(MODEL), mean.alias(PREDICTION))
+
+    def with_scores(row: Column) -> Column:
+        return row.withField(_SCORES, F.transform(names, lambda name: score(row, name)))
+
+    return _batches(examples, models).select(F.inline(F.transform("rows", with_scores)))
+
+
+def _error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for site, rows, [fit] in zip(batch[SITE].to_pylist(), batch["rows"], batch["models"]):
+            rows, sums = pa.Table.from_struct_array(rows.values), []
+            held, measured = rows[FOLD].to_numpy() == fit[HELD_OUT].as_py(), rows[TARGET].to_numpy()
+            stages = Regressor.from_parameters(fit[PARAMETERS]).staged(input_matrix(rows))
+            for trees, predictions in enumerate(chain.from_iterable(stages)):
+                for side in (False, True):
+                    squares = (predictions - measured)[held == side] ** 2
+                    sums.append((site, trees, side, len(squares), squares.sum()))
+            yield pa.record_batch(list(zip(*sums)), [SITE, "trees", "held", "n", "total"])

@@ -59,6 +59,11 @@ class Learner:
         if broken:
             raise ValueError(f"learner {self.name}: {'; '.join(broken)}")
 
+    @property
+    def tree_count(self) -> int:
+        """The number of trees, which a linear learner has none of."""
+        return 0 if self.kind == "linear" else self.rounds
+
     def column(self, **overrides: Column) -> Column:
         """These settings as a struct, with some taken from other columns."""
         settings = _settings_array([self])[0]

@@ -1,32 +1,27 @@
-"""Histogram regression trees, grown level by level from sums over the shards of their rows.
+"""Histogram regression trees for the rows that one task holds, and the rules that all trees obey.
 
 Every split is the best one over all borders of all inputs that its tree may see. Gradients are
-rounded to integers and rows are sampled by a hash of their key, so the trees are the same
-however the rows are divided or ordered.
-
-Functions that take `rows` run on a shard. It holds the filled inputs `x`, each row's `residual`
-and `key`, and what the functions here add to that.
+rounded to integers and rows are sampled by a hash of their key, so sums that Spark takes over the
+partitions of a long site lead to the same trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from daybeam.models.settings import Learner
-from daybeam.operators.solvers import Ranked, Shard, Solver, Total, Update, medians
 
 # Arrays of this length stay in the processor's cache.
 _CHUNK = 1 << 15
-# The most histogram cells that a shard holds at once.
+# The most histogram cells that a task holds at once.
 _MAX_CELLS = 1 << 22
 # Residuals are rounded to these shares of their first range, for splits and for leaf values.
 _SPLIT_RESOLUTION, _LEAF_RESOLUTION = 2.0**-20, 2.0**-32
-# An odd multiplier that spreads bits well: 2^64 divided by the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# The modulus and multiplier of the Park-Miller generator. Products stay within 64 bits.
+_PRIME, _MULTIPLIER = 2**31 - 1, 48271
 
 
 class Trees(NamedTuple):
@@ -39,6 +34,19 @@ class Trees(NamedTuple):
     value: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def of(cls, *arrays) -> Trees:
+        """The node arrays in the narrow types in which they are stored."""
+        types = np.int32, np.int16, float, np.int32, float, np.float32
+        return cls(*map(np.asarray, arrays, types))
+
+    def depth(self) -> int:
+        """The most steps from a root to a leaf."""
+        nodes, steps = self.roots, 0
+        while len(children := self.left[nodes][self.left[nodes] != nodes]):
+            nodes, steps = np.concatenate([children, children + 1]), steps + 1
+        return steps
+
     def outputs(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """Each tree's output for each row, as (trees, rows) chunks in the order of the trees."""
         values, starts = x.ravel(), np.arange(len(x)) * x.shape[1]
@@ -52,107 +60,186 @@ class Trees(NamedTuple):
             yield self.value[node]
 
 
-_NODE_TYPES = (np.int64, np.int16, float, np.int32, float, np.float32)
-NO_TREES = Trees(*(np.empty(0, kind) for kind in _NODE_TYPES))
+NO_TREES = Trees.of(*[()] * len(Trees._fields))
 
 
-class _Level(NamedTuple):
-    """The nodes that may split next: all `larger` siblings, then the `smaller` that are open.
+def border_ranks(learner: Learner, count: int, inputs: int) -> np.ndarray:
+    """Per input with more values than bins: the ranks, from 0, just below which its borders lie."""
+    phases = np.random.default_rng(learner.seed).random((inputs, 1))
+    places = (np.arange(0.5, learner.bins - 1) + phases) * count / learner.bins
+    return places.clip(1, count - 1).astype(int)
 
-    `parents` are places in the level before, and `node_count` is the size of the tree so far.
+
+def rounding_units(learner: Learner, reach: float) -> tuple[float | None, float]:
+    """What residuals within `reach` are rounded to for splits (None: to signs) and for leaves."""
+    reach = 2.0 ** np.frexp(reach)[1]
+    by_sign = learner.kind == "boosted" and learner.loss == "absolute"
+    return None if by_sign else reach * _SPLIT_RESOLUTION, reach * _LEAF_RESOLUTION
+
+
+def is_sampled(key, seed, tree: int, share):
+    """Whether a tree sees the row with this key. Takes arrays and Spark columns alike."""
+    draw = key % _PRIME
+    for salt in (seed, tree, 0):
+        draw = ((draw + 1) * _MULTIPLIER + salt) % _PRIME
+        draw = draw * draw % _PRIME
+    return draw < share * _PRIME
+
+
+def offered_inputs(learner: Learner, tree: int, inputs: int) -> np.ndarray:
+    """Per level of a tree, which inputs it may split on.
+
+    No later tree corrects one that misses a vital input in a forest, so a forest draws per level.
     """
+    allowed = max(1, round(learner.input_share * inputs))
+    if allowed == inputs:
+        return np.ones((learner.depth, inputs), bool)
+    random = np.random.default_rng([learner.seed, tree])
+    draws = random.random((learner.depth if learner.kind == "forest" else 1, inputs))
+    return np.broadcast_to(draws.argsort(axis=1) < allowed, (learner.depth, inputs))
 
-    larger: np.ndarray = np.zeros(1, int)
-    smaller: np.ndarray = np.zeros(0, int)
-    is_open: np.ndarray = np.zeros(0, bool)
-    parents: np.ndarray = np.zeros(0, int)
-    node_count: int = 1
 
-    def nodes(self) -> np.ndarray:
-        return np.concatenate([self.larger, self.smaller[self.is_open]])
+def best_splits(
+    learner: Learner, count: int, offered: np.ndarray, left_rows: np.ndarray, left_sum: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each node's best (input, bin) cell, its gain, and the rows that go to either side.
 
+    `left_rows` and `left_sum` hold, per node and cell, the rows and gradients up to that bin.
+    `count` is the number of rows in the whole fit.
+    """
+    # Single precision is faster, and serves while it holds every count exactly.
+    number_type = np.float32 if count < 2**20 else float
+    rows, total, penalty = left_rows[:, -1], left_sum[:, -1] * 1.0, learner.l2_penalty + 1e-6
+    weight = rows + 2 * penalty
+    # A split's gain follows from how far its left sum lies from that side's share of the total.
+    on_left = left_rows.astype(number_type)
+    on_right = on_left[:, -1:] - on_left
+    is_allowed = np.minimum(on_left, on_right) >= learner.min_leaf_rows
+    on_left += penalty
+    on_right += penalty
+    score = left_sum.astype(number_type)
+    score -= on_left * (total / weight).astype(number_type)[:, None]
+    score *= score
+    score /= on_left * on_right
+    score *= is_allowed
+    if not offered.all():
+        score.reshape(len(score), -1, learner.bins)[:, ~offered] = 0
+    best = np.arange(len(score)), score.argmax(axis=1)
+    # The margin keeps rounding noise from passing as a gain.
+    gain = score[best] * weight + total**2 * (1 / weight - (1 + 1e-9) / (rows + penalty))
+    return best[1], gain, left_rows[best], rows - left_rows[best]
 
-def grow_trees(learner: Learner, count: int, inputs: int, reach: float) -> Solver:
-    """The ensemble for `count` rows whose residuals lie within `reach` of zero."""
-    random = np.random.default_rng(learner.seed)
-    borders = yield from _find_borders(learner.bins, count, random.random((inputs, 1)))
-    yield Update(partial(_bin, borders))
 
-    boosted, allowed = learner.kind == "boosted", max(1, round(learner.input_share * inputs))
+def grow_trees(learner: Learner, x: np.ndarray, residual: np.ndarray, keys: np.ndarray) -> Trees:
+    """The ensemble for filled inputs and the residuals of a constant prediction."""
+    borders = _borders(learner, x)
+    binned = np.column_stack(list(map(np.searchsorted, borders, x.T))).astype(np.uint16)
+    split_unit, leaf_unit = rounding_units(learner, np.abs(residual).max())
+    boosted, varying = learner.kind == "boosted", np.isfinite(borders[:, 0])
     rate = learner.learning_rate if boosted else 1 / learner.rounds
-    reach = 2.0 ** np.frexp(reach)[1]
-    unit = None if boosted and learner.loss == "absolute" else reach * _SPLIT_RESOLUTION
-    varying, grown, root = np.flatnonzero(np.isfinite(borders[:, 0])), [], 0
-    for _ in range(learner.rounds):
-        chosen, barred = varying, [None] * learner.depth
-        if allowed < inputs and boosted:
-            chosen = varying[random.permutation(inputs)[varying] < allowed]
-        elif allowed < inputs:
-            # No later tree corrects one that misses a vital input, so a forest draws per level.
-            barred = [random.permutation(inputs)[varying] >= allowed for _ in barred]
-        if not len(chosen):
-            chosen, barred = np.zeros(1, int), [np.ones(1, bool)]
-        salt = random.integers(2**64, dtype=np.uint64)
-        yield Update(partial(_start_tree, learner, chosen, unit, salt))
-        column, cut, left, gain, size = yield from _grow(learner, barred, unit or 1, count)
-
-        is_leaf = left == np.arange(len(left))
-        value = rate * (yield from _leaf_steps(learner, size * is_leaf, reach * _LEAF_RESOLUTION))
+    grown, root, sampled = [], 0, np.arange(len(x))
+    for tree in range(learner.rounds):
+        if learner.row_share < 1:
+            sampled = np.flatnonzero(is_sampled(keys, learner.seed, tree, learner.row_share))
+        offered = offered_inputs(learner, tree, x.shape[1]) & varying
+        chosen = np.flatnonzero(offered.any(axis=0)) if offered.any() else np.zeros(1, int)
+        gradient = np.rint(residual / split_unit) if split_unit else np.sign(residual)
+        rows = _Rows(binned.take(chosen, axis=1), gradient, sampled, learner.bins)
+        column, cut, left, gain = _grow(learner, rows, offered[:, chosen], split_unit or 1)
+
+        feature, leaves = chosen[column], rows.node[sampled]
+        value = rate * _leaf_steps(learner, len(left), leaves, residual[sampled], leaf_unit)
         if boosted:
-            yield Update(partial(_take_step, value))
-        feature = chosen[column]
+            residual = residual - value[rows.node]
         grown.append(([root], feature, borders[feature, cut], left + root, value, gain))
         root += len(left)
-    arrays = map(np.concatenate, zip(*grown))
-    return Trees(*(array.astype(kind) for array, kind in zip(arrays, _NODE_TYPES)))
-
+    return Trees.of(*map(np.concatenate, zip(*grown)))
 
-def _find_borders(bins: int, count: int, phases: np.ndarray) -> Solver:
-    """Borders between all values of an input that has few, else at quantiles moved by `phases`.
 
-    Each input's row ends in infinity.
-    """
-
-    def lowest(values: np.ndarray) -> np.ndarray:
-        return np.unique(values)[: bins + 1]
-
-    def unite(one: list, other: list) -> list:
-        return [lowest(np.concatenate(both)) for both in zip(one, other)]
-
-    [distinct] = yield Total(lambda rows: [list(map(lowest, rows.x.T))], merge=unite)
-    sides = [(values[:-1], values[1:]) for values in distinct]
-    if len(rich := np.flatnonzero([len(values) > bins for values in distinct])):
-        above = ((np.arange(0.5, bins - 1) + phases[rich]) * count / bins).clip(1, count - 1)
-        ranks = np.stack([above - 1, above], axis=1).astype(int)
-        groups = np.repeat(np.arange(len(rich)), ranks[0].size)
-        found = yield Ranked(lambda rows: by_column(rows.x[:, rich]), groups, ranks.ravel())
-        for index, both in zip(rich, found.reshape(ranks.shape)):
-            sides[index] = both
-
-    borders = np.full((len(sides), bins), np.inf)
-    for row, (lower, upper) in zip(borders, sides):
-        between = np.unique((lower + upper) / 2)
+def _borders(learner: Learner, x: np.ndarray) -> np.ndarray:
+    """Per input, ending in infinity: borders between all values if few, else at its ranks."""
+    borders = np.full((x.shape[1], learner.bins), np.inf)
+    for row, values, ranks in zip(borders, np.sort(x.T), border_ranks(learner, *x.shape)):
+        if len(changes := np.flatnonzero(np.diff(values)) + 1) < learner.bins:
+            ranks = changes
+        between = np.unique((values[ranks - 1] + values[ranks]) / 2)
         row[: len(between)] = between
     return borders
 
 
-def by_column(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The finite values of a matrix, each with the number of its column."""
-    known = np.isfinite(x)
-    return np.nonzero(known)[1], x[known]
+class _Level(NamedTuple):
+    """The nodes that may split next: all `larger` siblings, then the `smaller` that are open.
+
+    `parents` are places in the level before, and `node_count` is the size of the tree so far.
+    """
+
+    larger: np.ndarray = np.zeros(1, int)
+    smaller: np.ndarray = np.zeros(0, int)
+    is_open: np.ndarray = np.zeros(0, bool)
+    parents: np.ndarray = np.zeros(0, int)
+    node_count: int = 1
+
+    def nodes(self) -> np.ndarray:
+        return np.concatenate([self.larger, self.smaller[self.is_open]])
 
 
-def _grow(learner: Learner, barred: Sequence[np.ndarray | None], unit: float, count: int) -> Solver:
-    """One tree, without each level's `barred` inputs. A row goes left if its bin in a node's
-    `column` is at most its `cut`."""
-    capacity, level = min(2 * count, 2 << learner.depth), _Level()
+class _Rows:
+    """Binned rows on their way down one tree."""
+
+    def __init__(self, binned: np.ndarray, gradient: np.ndarray, sampled: np.ndarray, bins: int):
+        self.binned, self.sampled, self.bins = binned, sampled, bins
+        self.node, self.last_level = np.zeros(len(binned), int), None
+        # A sum of these weights holds a row count in its low bits and a gradient sum above them.
+        self.count_bits = len(binned).bit_length()
+        self.weight = (gradient.astype(np.int64) << self.count_bits) + 1
+
+    def descend(self, column: np.ndarray, cut: np.ndarray, left: np.ndarray) -> None:
+        starts = np.arange(0, self.binned.size, self.binned.shape[1])
+        seen = self.binned.take(starts + column[self.node])
+        self.node = left[self.node] + (seen > cut[self.node])
+
+    def histograms(self, level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few nodes at a time, per input and bin: the rows and gradients up to that bin."""
+        nodes, cells = level.nodes(), self.binned.shape[1] * self.bins
+        held, step = max(1, _MAX_CELLS // cells), max(1, _CHUNK // cells)
+        of_parents, self.last_level = self.last_level, None
+        for start in range(0, len(nodes), held):
+            if len(nodes) <= held and of_parents is not None:
+                # Only the smaller child is counted; the larger is its parent minus that.
+                smaller = self._sums_below(level.node_count, level.smaller)
+                sums = np.empty((len(nodes), cells), np.int64)
+                for parent, child, larger in zip(level.parents, smaller, sums):
+                    np.subtract(of_parents[parent], child, out=larger)
+                smaller.take(np.flatnonzero(level.is_open), 0, sums[len(smaller) :], "clip")
+            else:
+                sums = self._sums_below(level.node_count, nodes[start : start + held])
+            if len(nodes) <= held:
+                self.last_level = sums
+            for some in (sums[first : first + step] for first in range(0, len(sums), step)):
+                yield some & ((1 << self.count_bits) - 1), some >> self.count_bits
+
+    def _sums_below(self, node_count: int, nodes: np.ndarray) -> np.ndarray:
+        inputs, place = self.binned.shape[1], np.full(node_count, -1)
+        place[nodes] = np.arange(len(nodes))
+        place = place[self.node]
+        members = self.sampled[place[self.sampled] >= 0]
+        first_cells = self.bins * np.arange(len(nodes) * inputs).reshape(len(nodes), inputs)
+        sums, step = np.zeros(first_cells.size * self.bins, np.int64), max(1, _CHUNK // inputs)
+        for some in (members[start : start + step] for start in range(0, len(members), step)):
+            cells = first_cells.take(place[some], axis=0)
+            cells += self.binned.take(some, axis=0)
+            np.add.at(sums, cells.ravel(), np.repeat(self.weight[some], inputs))
+        return sums.reshape(-1, self.bins).cumsum(axis=1).reshape(len(nodes), -1)
+
+
+def _grow(learner: Learner, rows: _Rows, offered: np.ndarray, unit: float) -> list[np.ndarray]:
+    """One tree. A row goes left if its bin in a node's `column` is at most its `cut`."""
+    count, level = len(rows.node), _Level()
+    capacity = min(2 * count, 2 << learner.depth)
     column, size, gain = np.zeros(capacity, int), np.zeros(capacity, int), np.zeros(capacity)
     cut, left = np.full(capacity, learner.bins - 1), np.arange(capacity)
-    # Single precision is faster, and serves while it holds every count exactly.
-    number_type = np.float32 if count < 2**20 else float
-    for excluded in barred:
-        choose = partial(_best_splits, learner, excluded, number_type)
-        found = yield Total(partial(_histograms, learner.bins, level), choose)
+    for inputs in offered:
+        found = [best_splits(learner, count, inputs, *sums) for sums in rows.histograms(level)]
         cell, merit, left_rows, right_rows = map(np.concatenate, zip(*found))
         merit = merit * unit * unit
         splits = np.flatnonzero(merit > learner.min_gain)
@@ -161,7 +248,7 @@ def _grow(learner: Learner, barred: Sequence[np.ndarray | None], unit: float, co
         column[parents], cut[parents] = np.divmod(cell[splits], learner.bins)
         left[parents], gain[parents] = children, merit[splits]
         size[children], size[children + 1] = left_rows[splits], right_rows[splits]
-        yield Update(partial(_descend, column[:end].copy(), cut[:end].copy(), left[:end].copy()))
+        rows.descend(column, cut, left)
 
         leans_right = size[children + 1] >= size[children]
         larger, smaller = children + leans_right, children + ~leans_right
@@ -169,112 +256,20 @@ def _grow(learner: Learner, barred: Sequence[np.ndarray | None], unit: float, co
         level = _Level(larger[goes_on], smaller[goes_on], is_open[goes_on], splits[goes_on], end)
         if not goes_on.any():
             break
-    return [array[: level.node_count] for array in (column, cut, left, gain, size)]
-
-
-def _best_splits(
-    learner: Learner, barred: np.ndarray | None, number_type: type, sums: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each node's best (input, bin) cell, its gain, and the rows that go to either side."""
-    left_rows, left_sum = sums
-    rows, total, penalty = left_rows[:, -1], left_sum[:, -1] * 1.0, learner.l2_penalty + 1e-6
-    weight = rows + 2 * penalty
-    # A split's gain follows from how far its left sum lies from that side's share of the total.
-    on_left = left_rows.astype(number_type)
-    on_right = on_left[:, -1:] - on_left
-    is_allowed = np.minimum(on_left, on_right) >= learner.min_leaf_rows
-    on_left += penalty
-    on_right += penalty
-    score = left_sum.astype(number_type)
-    score -= on_left * (total / weight).astype(number_type)[:, None]
-    score *= score
-    score /= on_left * on_right
-    score *= is_allowed
-    if barred is not None:
-        score.reshape(len(score), -1, learner.bins)[:, barred] = 0
-    best = np.arange(len(score)), score.argmax(axis=1)
-    # The margin keeps rounding noise from passing as a gain.
-    gain = score[best] * weight + total**2 * (1 / weight - (1 + 1e-9) / (rows + penalty))
-    return best[1], gain, left_rows[best], rows - left_rows[best]
+    return [array[: level.node_count] for array in (column, cut, left, gain)]
 
 
-def _leaf_steps(learner: Learner, sizes: np.ndarray, unit: float) -> Solver:
+def _leaf_steps(
+    learner: Learner, nodes: int, leaves: np.ndarray, residuals: np.ndarray, unit: float
+) -> np.ndarray:
     """The step that lowers the loss most in each leaf: a shrunk mean, or a median."""
-    if learner.loss == "absolute":
-        return (yield from medians(_residuals_by_leaf, sizes))
-    [sums] = yield Total(partial(_leaf_sums, len(sizes), unit))
-    return sums * unit / np.maximum(sizes + learner.l2_penalty, 1) * (sizes > 0)
-
-
-def _bin(borders: np.ndarray, rows: Shard) -> None:
-    rows.x = np.column_stack(list(map(np.searchsorted, borders, rows.x.T))).astype(np.uint16)
-
-
-def _start_tree(
-    learner: Learner, chosen: np.ndarray, unit: float | None, salt: np.uint64, rows: Shard
-) -> None:
-    rows.chosen, rows.node, rows.histograms = chosen, np.zeros(len(rows.x), int), None
-    rows.sampled = np.arange(len(rows.x))
-    if learner.row_share < 1:
-        draws = (rows.key ^ salt) * _MIXER
-        draws = (draws ^ (draws >> 32)) * _MIXER
-        rows.sampled = np.flatnonzero(draws < learner.row_share * 2.0**64)
-    gradient = np.rint(rows.residual / unit) if unit else np.sign(rows.residual)
-    # A sum of these weights holds a row count in its low bits and a gradient sum above them.
-    rows.weight = (gradient.astype(np.int64) << len(rows.x).bit_length()) + 1
-
-
-def _histograms(bins: int, level: _Level, rows: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few nodes at a time, per input and bin: the rows and gradients up to that bin."""
-    nodes, cells, bits = level.nodes(), len(rows.chosen) * bins, len(rows.x).bit_length()
-    count = partial(_sums_below, rows, bins, level.node_count)
-    held, step = max(1, _MAX_CELLS // cells), max(1, _CHUNK // cells)
-    of_parents, rows.histograms = rows.histograms, None
-    for start in range(0, len(nodes), held):
-        if len(nodes) <= held and of_parents is not None:
-            # Only the smaller child is counted; the larger is its parent minus that.
-            smaller, sums = count(level.smaller), np.empty((len(nodes), cells), np.int64)
-            for parent, child, larger in zip(level.parents, smaller, sums):
-                np.subtract(of_parents[parent], child, out=larger)
-            smaller.take(np.flatnonzero(level.is_open), 0, sums[len(smaller) :], "clip")
-        else:
-            sums = count(nodes[start : start + held])
-        if len(nodes) <= held:
-            rows.histograms = sums
-        for first in range(0, len(sums), step):
-            yield sums[first : first + step] & ((1 << bits) - 1), sums[first : first + step] >> bits
-
-
-def _sums_below(rows: Shard, bins: int, node_count: int, nodes: np.ndarray) -> np.ndarray:
-    inputs, place = len(rows.chosen), np.full(node_count, -1)
-    place[nodes] = np.arange(len(nodes))
-    place = place[rows.node]
-    members = rows.sampled[place[rows.sampled] >= 0]
-    first_cells = np.arange(0, len(nodes) * inputs * bins, bins).reshape(len(nodes), inputs)
-    sums, step = np.zeros(first_cells.size * bins, np.int64), max(1, _CHUNK // inputs)
-    for start in range(0, len(members), step):
-        some = members[start : start + step]
-        seen, cells = rows.x.take(some, axis=0), first_cells.take(place[some], axis=0)
-        cells += seen if inputs == seen.shape[1] else seen.take(rows.chosen, axis=1)
-        np.add.at(sums, cells.ravel(), np.repeat(rows.weight[some], inputs))
-    return sums.reshape(-1, bins).cumsum(axis=1).reshape(len(nodes), -1)
-
-
-def _descend(column: np.ndarray, cut: np.ndarray, left: np.ndarray, rows: Shard) -> None:
-    feature = rows.chosen[column]
-    seen = rows.x.take(np.arange(0, rows.x.size, rows.x.shape[1]) + feature[rows.node])
-    rows.node = left[rows.node] + (seen > cut[rows.node])
-
-
-def _residuals_by_leaf(rows: Shard) -> tuple[np.ndarray, np.ndarray]:
-    return rows.node[rows.sampled], rows.residual[rows.sampled]
-
-
-def _leaf_sums(nodes: int, unit: float, rows: Shard) -> list[np.ndarray]:
-    (leaves, residuals), sums = _residuals_by_leaf(rows), np.zeros(nodes, np.int64)
-    np.add.at(sums, leaves, np.rint(residuals / unit).astype(np.int64))
-    return [sums]
-
-
-def _take_step(value: np.ndarray, rows: Shard) -> None:
-    rows.residual = rows.residual - value[rows.node]
+    sizes = np.bincount(leaves, minlength=nodes)
+    if learner.loss == "squared":
+        sums = np.zeros(nodes, np.int64)
+        np.add.at(sums, leaves, np.rint(residuals / unit).astype(np.int64))
+        return sums * unit / np.maximum(sizes + learner.l2_penalty, 1)
+    order, steps = residuals.argsort(), np.zeros(nodes)
+    ordered = residuals[order[leaves[order].astype(np.min_scalar_type(nodes)).argsort(stable=True)]]
+    starts, counts = (sizes.cumsum() - sizes)[sizes > 0], sizes[sizes > 0]
+    steps[sizes > 0] = (ordered[starts + (counts - 1) // 2] + ordered[starts + counts // 2]) / 2
+    return steps

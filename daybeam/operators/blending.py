@@ -5,9 +5,8 @@ Blends learn only from rows in which the target and all forecasts are finite.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -16,30 +15,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import array_of, quoted
-from daybeam.operators.long_sites import MAX_LISTED_SITES, LongSites, in_shards
-from daybeam.operators.solvers import (
-    SHARD_SCHEMA,
-    Shard,
-    Solver,
-    Total,
-    Update,
-    shard_rows,
-    solve_in_task,
-    solve_on_cluster,
-)
+from daybeam.operators.long_sites import LongSites
+from daybeam.operators.selection import ROUNDS, ROWS, VALUES, WEIGHTS, greedy_picks
 from daybeam.operators.summaries import join_summary
-from daybeam.runtime import checkpoint, full_parallelism
+from daybeam.runtime import Scratch, broadcast_if_small, checkpoint, full_parallelism, written
 from daybeam.schema import CONSTANT_BELOW, PREDICTION, SITE, TARGET
 
-INTERCEPT, WEIGHTS, ROWS = "intercept", "weights", "time_count"
+INTERCEPT = "intercept"
 # Directions with less than this share of the largest variance count as absent.
 _RANK_TOLERANCE = 1e-13
 _OPTIMALITY_GAP, _ROUNDING = 1e-3, 1e-10
 _MAX_NEWTON_STEPS = 500
 _STEP_SIZES = 0.5 ** np.arange(16)
+# Once no row weighs more than this, the smoothed problem is nearly solved and can be sharpened.
+_NEARLY_SOLVED, _SHARPENING = 1.2, 5
 _ABSOLUTE_BLEND = (
     f"{SITE} string, {ROWS} long, {INTERCEPT} double, {WEIGHTS} array<double>, mae double"
 )
+_START = (
+    f"{SITE} string, {ROWS} long, centre array<double>,"
+    " basis array<array<double>>, terms array<double>, noise double"
+)
 
 
 def _usable(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
@@ -67,10 +63,16 @@ def least_squares(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     Rows are reduced to one covariance matrix per site before the shuffle, and only these small
     matrices reach Python.
     """
-    # One cell per entry in the matrix's upper triangle. Its first row also yields all the means.
+    solve = F.pandas_udf(_solve, f"{INTERCEPT} double, {WEIGHTS} array<double>, mse double")
+    moments = _moments(_usable(rows, forecasts), forecasts)
+    return moments.withColumn("blend", solve("centre", "covariances")).select(SITE, ROWS, "blend.*")
+
+
+def _moments(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
+    """Each site's ``centre`` and upper triangle of ``covariances``, with the target last."""
     size = len(forecasts) + 1
     first, second = (F.expr(f"array{tuple(side.tolist())}") for side in np.triu_indices(size))
-    rows = _usable(rows, forecasts).withColumn("values", array_of("{0}", [*forecasts, TARGET]))
+    rows = rows.withColumn("values", array_of("{0}", [*forecasts, TARGET]))
     cells = rows.select("*", F.posexplode(first).alias("cell", "first"))
     a, b = F.col("values")[F.col("first")], F.col("values")[second[F.col("cell")]]
     moments = cells.groupBy(SITE, "cell").agg(
@@ -79,9 +81,8 @@ def least_squares(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     matrices = moments.groupBy(SITE, ROWS).agg(
         F.sort_array(F.collect_list(F.struct("cell", "mean", "covariance"))).alias("cells")
     )
-    solve = F.pandas_udf(_solve, f"{INTERCEPT} double, {WEIGHTS} array<double>, mse double")
-    solved = matrices.withColumn("blend", solve(F.slice("cells.mean", 1, size), "cells.covariance"))
-    return solved.select(SITE, ROWS, "blend.*")
+    centre = F.slice("cells.mean", 1, size).alias("centre")
+    return matrices.select(SITE, ROWS, centre, F.col("cells.covariance").alias("covariances"))
 
 
 def _solve(means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
@@ -108,128 +109,164 @@ def _solve(means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
 def least_absolute(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
     """Each site's unpenalised blend with the lowest mean absolute error, and that ``mae``.
 
-    One solver serves sites of every size. It proves its error within 0.1% of the lowest, and
-    raises an error rather than return a blend without that proof.
+    Newton's method runs on a smoothed absolute error that is sharpened step by step. Each step also
+    yields weights on the rows that no blend correlates with, and by linear programming duality the
+    weighted errors bound every blend's error from below. A blend is returned only with that proof
+    that it is within 0.1% of the best. Long sites take the same steps from Spark aggregates.
     """
-    spark = rows.sparkSession
-
-    def shard_of(part: pa.Table) -> Shard:
-        values = np.column_stack([part[name].to_numpy() for name in (*forecasts, TARGET)])
-        return Shard(values=values[np.lexsort(values.T)])
 
     def fit_site(site: pa.Table) -> pa.Table:
-        blend = solve_in_task(_lowest_absolute_error(), shard_of(site))
-        return pa.Table.from_pylist([{SITE: site[SITE][0].as_py(), **blend}])
+        values = np.column_stack([site[name].to_numpy() for name in (*forecasts, TARGET)])
+        blend = _descend_in_task(values[np.lexsort(values.T)])
+        return pa.Table.from_pylist([{SITE: site[SITE][0].as_py(), ROWS: len(site), **blend}])
 
     def in_tasks(part: DataFrame) -> DataFrame:
-        spread = part.repartition(full_parallelism(spark), SITE)
+        spread = part.repartition(full_parallelism(part.sparkSession), SITE)
         return spread.groupBy(SITE).applyInArrow(fit_site, _ABSOLUTE_BLEND)
 
-    def fit_together(sites: Sequence[str]) -> DataFrame:
-        def pack(part: pa.Table) -> pa.Table:
-            number = sites.index(part[SITE][0].as_py())
-            return pa.Table.from_batches(shard_rows([(number, shard_of(part))]))
-
-        own = rows.where(F.col(SITE).isin(*sites))
-        shards = in_shards(own, own.groupBy(SITE).count()).applyInArrow(pack, SHARD_SCHEMA)
-        blends = solve_on_cluster([_lowest_absolute_error() for _ in sites], shards)
-        named = [{SITE: site, **blend} for site, blend in zip(sites, blends)]
-        return spark.createDataFrame(named, _ABSOLUTE_BLEND)
-
-    def on_cluster(part: DataFrame) -> DataFrame:
-        sites = (row[SITE] for row in checkpoint(part.select(SITE).distinct()).toLocalIterator())
-        groups = itertools.batched(sites, MAX_LISTED_SITES)
-        return reduce(DataFrame.union, map(fit_together, groups))
-
     rows = checkpoint(_usable(rows, forecasts).select(SITE, *map(quoted, forecasts), TARGET))
-    return LongSites.find(rows).route(rows, short=in_tasks, long=on_cluster)
-
+    return LongSites.find(rows).route(
+        rows, short=in_tasks, long=lambda part: _descend_by_aggregates(part, forecasts)
+    )
 
-def _lowest_absolute_error() -> Solver:
-    """Newton's method on a smoothed absolute error that is sharpened step by step.
 
-    Each Newton step also yields weights on the rows that no blend correlates with. By linear
-    programming duality, the weighted errors bound every blend's absolute error from below.
+def _start(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """From a covariance matrix: rows that turn the centred forecasts into uncorrelated inputs, or
+    into 0; the least-squares terms of a constant and these inputs; and the size of rounding errors.
     """
-    [sums] = yield Total(lambda rows: [np.append(rows.values.sum(axis=0), len(rows.values))])
-    count, centre = int(sums[-1]), sums[:-1] / sums[-1]
-    [scatter] = yield Total(lambda rows: [(rows.values - centre).T @ (rows.values - centre)])
-    scatter = scatter / count
-    variances, directions = np.linalg.eigh(scatter[:-1, :-1])
+    variances, directions = np.linalg.eigh(scatter[:-1, :-1], "U")
     real = variances > max(_RANK_TOLERANCE * variances[-1], CONSTANT_BELOW**2)
-    basis = directions[:, real] / np.sqrt(variances[real])
-    yield Update(partial(_decorrelate, centre, basis))
+    basis = (directions / np.sqrt(np.where(real, variances, np.inf))).T
+    return basis, np.append(0, basis @ scatter[:-1, -1]), _ROUNDING * (1 + scatter[-1, -1] ** 0.5)
 
-    terms, bound = np.append(0, scatter[:-1, -1] @ basis), 0.0
-    [error] = yield Total(lambda rows: [np.abs(rows.y - rows.x @ terms).sum()])
-    smoothing, noise = error / count, count * _ROUNDING * (1 + np.sqrt(scatter[-1, -1]))
-    for _ in range(_MAX_NEWTON_STEPS):
-        if error <= (1 + _OPTIMALITY_GAP) * bound + noise:
-            weights = basis @ terms[1:]
-            intercept = float(centre[-1] + terms[0] - weights @ centre[:-1])
-            mae = float(error / count)
-            return {ROWS: count, INTERCEPT: intercept, WEIGHTS: weights.tolist(), "mae": mae}
-        [system] = yield Total(partial(_newton_system, terms, smoothing))
-        step = np.linalg.solve(system[:, :-1], system[:, -1])
-        trial = partial(_try_step, terms, smoothing, step)
-        [(losses, errors, dual, largest)] = yield Total(trial, merge=_merge_trials)
-        bound, best = max(bound, dual / largest), losses.argmin()
-        terms, error = terms + _STEP_SIZES[best] * step, errors[best]
-        if largest < 1.2:
-            smoothing = max(smoothing / 5, error / count * _OPTIMALITY_GAP / 4)
-    raise ArithmeticError(f"no blend was proven best within {_MAX_NEWTON_STEPS} steps")
 
+def _smoothed(functions: ModuleType, errors, smoothing) -> tuple:
+    """The log-barrier form of the absolute value, its slope and curvature, in NumPy or Spark."""
+    root = functions.hypot(errors, smoothing)
+    wide = root + smoothing
+    return root - smoothing * functions.log(wide), errors / wide, smoothing / (root * wide)
 
-def _decorrelate(centre: np.ndarray, basis: np.ndarray, rows: Shard) -> None:
-    values = rows.values - centre
-    rows.x, rows.y = np.insert(values[:, :-1] @ basis, 0, 1, axis=1), values[:, -1]
 
+def _newton_step(system: np.ndarray) -> np.ndarray:
+    """Solve for a Hessian with the gradient as its last column. Absent inputs do not move."""
+    hessian = system[:, :-1]
+    return np.linalg.solve(hessian + np.diag(hessian.diagonal() == 0), system[:, -1])
 
-def _smoothed(errors: np.ndarray, smoothing: float) -> tuple[np.ndarray, ...]:
-    """The log-barrier form of the absolute value, its slope and its curvature."""
-    root = np.hypot(errors, smoothing)
-    wide = root + smoothing
-    return root - smoothing * np.log(wide), errors / wide, smoothing / (root * wide)
 
+def _is_proven(error, bound, noise):
+    return error <= (1 + _OPTIMALITY_GAP) * bound + noise
 
-def _newton_system(terms: np.ndarray, smoothing: float, rows: Shard) -> list[np.ndarray]:
-    _, slope, curvature = _smoothed(rows.y - rows.x @ terms, smoothing)
-    return [rows.x.T @ np.column_stack([rows.x * curvature[:, None], slope])]
 
+def _descend_in_task(values: np.ndarray) -> dict:
+    centre = values.mean(axis=0)
+    values = values - centre
+    basis, terms, noise = _start(values.T @ values / len(values))
+    x, y = np.insert(values[:, :-1] @ basis.T, 0, 1, axis=1), values[:, -1]
+    error = smoothing = np.abs(y - x @ terms).mean()
+    bound = 0.0
+    for _ in range(_MAX_NEWTON_STEPS):
+        if _is_proven(error, bound, noise):
+            weights = terms[1:] @ basis
+            intercept = centre[-1] + terms[0] - weights @ centre[:-1]
+            return {INTERCEPT: intercept, WEIGHTS: weights, "mae": error}
+        errors = y - x @ terms
+        _, slope, curvature = _smoothed(np, errors, smoothing)
+        step = _newton_step(x.T @ np.column_stack([x * curvature[:, None], slope]))
+        dual, tried = slope - curvature * (x @ step), errors - np.outer(_STEP_SIZES, x @ step)
+        best, largest = _smoothed(np, tried, smoothing)[0].sum(axis=1).argmin(), np.abs(dual).max()
+        terms, error = terms + _STEP_SIZES[best] * step, np.abs(tried[best]).mean()
+        bound = max(bound, (dual * errors).mean() / largest)
+        if largest < _NEARLY_SOLVED:
+            smoothing = max(smoothing / _SHARPENING, error * _OPTIMALITY_GAP / 4)
+    raise ArithmeticError(f"no blend was proven best within {_MAX_NEWTON_STEPS} steps")
 
-def _try_step(terms: np.ndarray, smoothing: float, step: np.ndarray, rows: Shard) -> list[tuple]:
-    """The loss and error at each step size; the weighted errors, and the largest such weight."""
-    errors, change = rows.y - rows.x @ terms, rows.x @ step
-    _, slope, curvature = _smoothed(errors, smoothing)
-    dual, tried = slope - curvature * change, errors - np.outer(_STEP_SIZES, change)
-    losses = _smoothed(tried, smoothing)[0].sum(axis=1)
-    return [(losses, np.abs(tried).sum(axis=1), dual @ errors, np.abs(dual).max())]
 
+def _descend_by_aggregates(rows: DataFrame, forecasts: Sequence[str]) -> DataFrame:
+    """The steps of :func:`_descend_in_task` for all sites at once, with their state in a table."""
+    size, scratch = len(forecasts), Scratch()
+    starts = written(_moments(rows, forecasts).mapInArrow(_starts, _START))
+    sites = starts.count()
+    values = F.zip_with(array_of("{0}", [*forecasts, TARGET]), "centre", lambda a, b: a - b)
+    centred = rows.join(broadcast_if_small(starts, sites), SITE).withColumn("values", values)
+    x = F.array(F.lit(1.0), *(_dot(f"basis[{i}]", "values", size) for i in range(size)))
+    rows = checkpoint(centred.select(SITE, x.alias("x"), F.col("values")[size].alias("y")))
+
+    error = F.avg(F.abs(F.col("y") - _dot("x", "terms", size + 1)))
+    first = rows.join(broadcast_if_small(starts, sites), SITE).groupBy(SITE, "terms", "noise")
+    state = first.agg(error.alias("mae"), error.alias("smoothing"), F.lit(0.0).alias("bound"))
+    is_proven = _is_proven(F.col("mae"), F.col("bound"), F.col("noise"))
+    for _ in range(_MAX_NEWTON_STEPS):
+        state = scratch.advance(state)
+        if state.where(~is_proven).isEmpty():
+            break
+        stepped = _stepped(rows, state.where(~is_proven), sites, size + 1)
+        state = state.where(is_proven).unionByName(stepped)
+    else:
+        raise ArithmeticError(f"no blend was proven best within {_MAX_NEWTON_STEPS} steps")
+
+    slopes = f"slice(terms, 2, {size})"
+    weights = (_dot(slopes, f"transform(basis, row -> row[{i}])", size) for i in range(size))
+    blends = starts.drop("terms").join(state, SITE).withColumn(WEIGHTS, F.array(*weights))
+    intercept = F.col("centre")[size] + F.col("terms")[0] - _dot(WEIGHTS, "centre", size)
+    return blends.select(SITE, ROWS, intercept.alias(INTERCEPT), WEIGHTS, "mae")
+
+
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for site in (site for batch in batches for site in batch.to_pylist()):
+        scatter = np.zeros((len(site["centre"]),) * 2)
+        scatter[np.triu_indices_from(scatter)] = site.pop("covariances")
+        basis, terms, noise = _start(scatter)
+        start = {"basis": basis.tolist(), "terms": terms, "noise": noise}
+        yield pa.RecordBatch.from_pylist([site | start])
+
+
+def _stepped(rows: DataFrame, state: DataFrame, sites: int, size: int) -> DataFrame:
+    """The state after one Newton step: an aggregate finds its direction, another its length."""
+
+    @F.pandas_udf("array<double>")
+    def solve(systems: pd.Series) -> pd.Series:
+        return systems.map(lambda sums: _newton_step(sums.reshape(size, -1)))
+
+    x, smoothing = F.col("x"), F.col("smoothing")
+    rows = rows.join(broadcast_if_small(state, sites), SITE)
+    rows = rows.withColumn("error", F.col("y") - _dot("x", "terms", size))
+    _, slope, curvature = _smoothed(F, F.col("error"), smoothing)
+    factors = [*(x[column] * curvature for column in range(size)), slope]
+    system = F.array(*(F.sum(x[row] * factor) for row in range(size) for factor in factors))
+    steps = rows.groupBy(SITE).agg(system.alias("step")).withColumn("step", solve("step"))
+
+    lengths = F.explode(F.lit(_STEP_SIZES.tolist()))
+    rows = rows.join(broadcast_if_small(steps, sites), SITE).withColumn("length", lengths)
+    change = _dot("x", "step", size)
+    dual, tried = slope - curvature * change, F.col("error") - F.col("length") * change
+    outcome = F.struct(
+        F.sum(_smoothed(F, tried, smoothing)[0]).alias("loss"),
+        (-F.col("length")).alias("shortness"),
+        F.first("step").alias("step"),
+        F.avg(F.abs(tried)).alias("error"),
+        F.avg(dual * F.col("error")).alias("weighted"),
+        F.max(F.abs(dual)).alias("largest"),
+    )
+    outcomes = rows.groupBy(SITE, "length").agg(outcome.alias("outcome"))
+    best = outcomes.groupBy(SITE).agg(F.min("outcome").alias("best")).select(SITE, "best.*")
+    sharper = F.greatest(smoothing / _SHARPENING, F.col("error") * _OPTIMALITY_GAP / 4)
+    after = {
+        "terms": F.zip_with("terms", "step", lambda term, step: term - F.col("shortness") * step),
+        "mae": F.col("error"),
+        "bound": F.greatest("bound", F.try_divide("weighted", "largest")),
+        "smoothing": F.when(F.col("largest") < _NEARLY_SOLVED, sharper).otherwise(smoothing),
+    }
+    return state.join(best, SITE).withColumns(after).select(state.columns)
 
-def _merge_trials(one: tuple, other: tuple) -> tuple:
-    return *map(np.add, one[:-1], other[:-1]), max(one[-1], other[-1])
 
+def _dot(one: str, other: str, size: int) -> Column:
+    """The inner product of the first elements of two arrays, spelled out so that it compiles."""
+    return F.expr(" + ".join(f"{one}[{index}] * {other}[{index}]" for index in range(size)))
 
-def best_weighted_mean(rows: DataFrame, forecasts: Sequence[str], votes: int = 3) -> DataFrame:
-    """Each site's forecast, or mean of forecasts, with the lowest mean absolute error.
 
-    All ways to give ``votes`` equal shares to the forecasts are measured in one aggregate.
-    """
-    positions = range(len(forecasts))
-    choices = itertools.combinations_with_replacement(positions, votes)
-    mixes = sorted(choices, key=lambda mix: len(set(mix)))
-    members = _constant_arrays(mixes)
-    weights = _constant_arrays([mix.count(i) / votes for i in positions] for mix in mixes)
-    rows = _usable(rows, forecasts).withColumn("values", array_of("{0}", forecasts))
-    candidates = rows.select("*", F.posexplode(members).alias("mix", "members"))
-    mean = " + ".join(f"values[members[{vote}]] / {votes}" for vote in range(votes))
-    errors = candidates.groupBy(SITE, "mix").agg(F.expr(f"avg(abs({mean} - {TARGET})) AS mae"))
-    # Single precision keeps the order of summation from deciding a tie.
-    best = errors.groupBy(SITE).agg(F.expr("min(struct(float(mae), mix)).mix AS mix"))
-    chosen = weights[F.col("mix")].cast("array<double>")
-    return best.select(SITE, F.lit(0.0).alias(INTERCEPT), chosen.alias(WEIGHTS))
-
-
-def _constant_arrays(lists: Iterable[Sequence[float]]) -> Column:
-    arrays = (f"array({', '.join(map(repr, numbers))})" for numbers in lists)
-    return F.expr(f"array({', '.join(arrays)})")
+def best_weighted_mean(
+    rows: DataFrame, forecasts: Sequence[str], rounds: int = ROUNDS
+) -> DataFrame:
+    """Each site's forecast, or weighted mean of forecasts, that ensemble selection arrives at."""
+    chosen = greedy_picks(rows.withColumn(VALUES, array_of("{0}", forecasts)), rounds)
+    return chosen.select(SITE, F.lit(0.0).alias(INTERCEPT), WEIGHTS)

@@ -11,10 +11,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.runtime import broadcast_if_small, checkpoint, full_parallelism
+from daybeam.runtime import broadcast_if_small, checkpoint
 from daybeam.schema import SITE, SITE_ROWS
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,6 @@ DEFAULT_ROW_LIMIT = 300_000
 # Beyond this, a task's packed histogram sums could overflow.
 HIGHEST_ROW_LIMIT = 2_000_000
 MAX_LISTED_SITES = 1000
-_SHARDS_PER_ROW_LIMIT = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -34,18 +33,6 @@ def row_limit(spark: SparkSession) -> int:
     return min(int(spark.conf.get(ROW_LIMIT_SETTING, str(DEFAULT_ROW_LIMIT))), HIGHEST_ROW_LIMIT)
 
 
-def in_shards(rows: DataFrame, sizes: DataFrame) -> GroupedData:
-    """The rows of at most MAX_LISTED_SITES sites, in groups of one site within the row limit.
-
-    ``sizes`` lists these sites with their numbers of rows.
-    """
-    spark = rows.sparkSession
-    shards = F.ceil(F.col("_size") * _SHARDS_PER_ROW_LIMIT / row_limit(spark))
-    dealt = rows.join(F.broadcast(sizes.toDF(SITE, "_size")), SITE)
-    dealt = dealt.withColumn("_shard", F.pmod(F.xxhash64("*"), shards))
-    return dealt.repartition(full_parallelism(spark), SITE, "_shard").groupBy(SITE, "_shard")
-
-
 @dataclass(frozen=True)
 class LongSites:
     """The sites above the row limit.
@@ -63,12 +50,16 @@ class LongSites:
     def find(cls, rows: DataFrame, size: Column | None = None) -> LongSites:
         """Check every site. ``size`` is an aggregate that bounds its rows; by default, a count."""
         size = F.count(F.lit(1)) if size is None else size
-        sizes = rows.groupBy(SITE).agg(size.alias(SITE_ROWS))
-        long = sizes.where(F.col(SITE_ROWS) > row_limit(rows.sparkSession))
-        if long.isEmpty():
+        return cls.among(rows.groupBy(SITE).agg(size.alias(SITE_ROWS)))
+
+    @classmethod
+    def among(cls, sizes: DataFrame) -> LongSites:
+        """From each site's ``site_rows``, all of which the first Spark job reads."""
+        long = sizes.where(F.col(SITE_ROWS) > row_limit(sizes.sparkSession))
+        count, total = long.agg(F.count(F.lit(1)), F.sum(SITE_ROWS)).first()
+        if not count:
             return cls()
         long = checkpoint(long)
-        count, total = long.agg(F.count(F.lit(1)), F.sum(SITE_ROWS)).first()
         log.info("%d sites with up to %d rows in all take the distributed route", count, total)
         names = tuple(row[SITE] for row in long.collect()) if count <= MAX_LISTED_SITES else ()
         return cls(broadcast_if_small(long.select(SITE), count), total, names)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import array_of
@@ -17,6 +17,7 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 SKETCH_SIZE = 1000
 _SKETCHES_PER_MERGE = 256
 _BRACKET_ACCURACY = 10_000
+_BANDS_PER_OCTAVE, _RANKS_PER_BLOCK = 16, 1024
 
 
 def summarise(
@@ -85,6 +86,36 @@ def bracketed_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataF
     return bracketed.groupBy(*keys).agg(F.median(clamped).alias("median"))
 
 
+def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, each distinct finite ``value`` with its ``first_rank`` and ``last_rank`` from 0.
+
+    Values are sorted in bands of their magnitude, and only the bands' totals meet. A band holds
+    under a million distinct numbers of single precision, however many rows there are.
+    """
+    level = F.floor(F.log2(F.abs(VALUE)) * _BANDS_PER_OCTAVE)
+    band = F.struct(F.signum(VALUE).cast("int"), (F.signum(VALUE) * level).cast("long"))
+    values = rows.groupBy(*keys, VALUE).count().withColumn("_band", band)
+    bands = values.groupBy(*keys, "_band").agg(F.sum("count").alias("count"))
+
+    def earlier(*group: str, order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
+
+    starts = bands.select(*keys, "_band", earlier(*keys, order="_band").alias("_start"))
+    first = F.col("_start") + earlier(*keys, "_band", order=VALUE)
+    ranks = first.alias("first_rank"), (first + F.col("count") - 1).alias("last_rank")
+    return values.join(starts, [*keys, "_band"]).select(*keys, VALUE, *ranks)
+
+
+def at_ranks(ranked: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each wanted ``rank`` of a group its ``value`` among the :func:`ranked_values`."""
+    first, last, own = (
+        F.expr(f"{name} div {_RANKS_PER_BLOCK}") for name in ("first_rank", "last_rank", "rank")
+    )
+    blocks = ranked.withColumn("_block", F.explode(F.sequence(first, last)))
+    near = wanted.withColumn("_block", own).join(blocks, [*keys, "_block"])
+    return near.where("rank BETWEEN first_rank AND last_rank").select(*wanted.columns, VALUE)
+
+
 def site_medians(
     rows: DataFrame, column: str, long_sites: LongSites, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -103,7 +134,7 @@ def join_summary(
     """Attach an aggregate to the rows of its groups, in a way that lets Spark split a hot group.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Copying
-    the first key, a text, hides how the aggregate is partitioned, and so gives it a shuffle of its
-    own. It is still broadcast when its measured size allows.
+    the first key hides how the aggregate is partitioned, and so gives it a shuffle of its own. It
+    is still broadcast when its measured size allows.
     """
-    return rows.join(summary.withColumn(keys[0], F.concat(keys[0], F.lit(""))), list(keys), how)
+    return rows.join(summary.withColumn(keys[0], F.greatest(keys[0], keys[0])), list(keys), how)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybeam.functions.columns import lead_with
 from daybeam.operators import blending
 from daybeam.operators.cleaning import meter_readings
 from daybeam.operators.errors import (
@@ -18,6 +19,7 @@ from daybeam.operators.errors import (
     mse,
     pair_count,
 )
+from daybeam.operators.selection import ROUNDS, select_ensembles
 from daybeam.operators.summaries import QUANTILES, SKETCH_SIZE, quantile_columns
 from daybeam.schema import FORECASTS, MODEL, SITE, TARGET, TARGETS, TIME
 from daybeam.sources.tables import read_tables
@@ -106,6 +108,15 @@ def blend_least_absolute(
     return _with_named_weights(blends, models, "mae")
 
 
+def ensemble_selection(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Each site's ensemble of the delivered models, picked greedily by mean absolute error.
+
+    Returns every model of a site with its picks and weight, and its own error next to the
+    ensemble's, over the times that all of the site's models cover.
+    """
+    return lead_with(select_ensembles(_pairs(spark, data_dir), rounds=rounds), SITE, MODEL)
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, FORECASTS, TARGETS)
     return forecast_pairs(tables[FORECASTS], tables[TARGETS])

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from daybeam.schema import TABLE_SCHEMAS
 
+# What the operators of a physical plan that need Python workers have in their names.
+PYTHON_NODES = "Python|Pandas|Arrow"
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""

@@ -6,19 +6,20 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from daybeam.models import presets
-from daybeam.models.ensembles import stack
+from daybeam.models.ensembles import fit_bagged, predict_bagged, stack
 from daybeam.models.examples import Examples
 from daybeam.models.fitting import fit_models, held_out_predictions, list_fits
-from daybeam.models.regressor import learn, training_shard
+from daybeam.models.regressor import learn
 from daybeam.models.scoring import errors_by_round, importances, predict
 from daybeam.models.search import Choice, Range, Search, run_search
 from daybeam.models.settings import Learner, SiteLearners
 from daybeam.models.store import Design, ModelStore
 from daybeam.operators.datasets import FEATURED
 from daybeam.operators.folds import EVERY_FOLD, UNSEEN
-from daybeam.operators.solvers import solve_in_task
+from daybeam.operators.summaries import at_ranks, ranked_values
 from tests.compare import as_pandas, assert_same_rows
 
 INPUTS = ["light", "noise"]
@@ -47,7 +48,7 @@ def by_hand(site: pd.DataFrame, learner: Learner, held_out: int) -> np.ndarray:
     """Predictions for all of a site's rows by one fit, made without Spark."""
     fitting = site[~site["fold"].isin([held_out, UNSEEN])]
     x, y = fitting[INPUTS].to_numpy(), fitting["pv_measurement"].to_numpy()
-    model = solve_in_task(learn(learner), training_shard(x, y, fitting["row_index"].to_numpy()))
+    model = learn(learner, x, y, fitting["row_index"].to_numpy())
     return model.predict(site[INPUTS].to_numpy())
 
 
@@ -120,6 +121,45 @@ def test_one_row_over_the_limit_changes_no_prediction(spark, rows, limit_site_ro
     assert errors[["quick", "robust", "forest", "ridge"]].max() < 3
 
 
+def test_several_long_sites_with_odd_rows_get_the_models_of_a_task(spark, rows, limit_site_rows):
+    odd = rows[rows["fold"] != UNSEEN].copy()
+    odd.loc[odd["location"] == "B", "noise"] = np.nan
+    odd.loc[odd["location"] == "C", "pv_measurement"] = 0.1
+    odd.loc[::31, "light"], odd.loc[::37, "pv_measurement"] = -np.inf, np.inf
+    results = []
+    for limit in (500, 10):
+        limit_site_rows(limit)
+        examples = pack(spark, odd)
+        fits = list_fits(examples, replace(QUICK, rounds=2, depth=2, bins=16), [0, 2, 4])
+        fits = fits.withColumn("history_rows", F.col("held_out").cast("long") * 20)
+        results.append(as_pandas(held_out_predictions(examples, fits)))
+    assert_same_rows(*results, tolerance=1e-7)
+
+
+def test_values_are_found_by_their_exact_rank(spark):
+    random = np.random.default_rng(1)
+    spread = random.normal(size=3000) * 10.0 ** random.integers(-30, 30, 3000)
+    groups = {"spread": spread, "tied": random.integers(-1, 2, 3000) / 1}
+    values = pd.concat(pd.DataFrame({"group": name, "value": own}) for name, own in groups.items())
+    wanted = values[["group"]].assign(rank=values.index)[::7]
+    ranked = ranked_values(spark.createDataFrame(values), ["group"])
+    found = as_pandas(at_ranks(ranked, spark.createDataFrame(wanted), ["group"]))
+    expected = np.concatenate(list(map(np.sort, groups.values())))[::7]
+    assert_same_rows(found, wanted.assign(value=expected), tolerance=0)
+
+
+def test_a_bagged_ensemble_never_loses_to_a_member_out_of_fold(spark, rows):
+    examples, members = pack(spark, rows).in_folds(), [QUICK, ROBUST, presets.RIDGE]
+    models, names = fit_bagged(examples, members), [member.name for member in members]
+    blended = examples.with_rows(predict_bagged(examples, models, members))
+    scored = as_pandas(predict(blended, models, names))
+    misses = scored[[*names, "prediction"]].sub(scored["pv_measurement"], axis=0).abs()
+    errors = misses.groupby(scored["location"]).mean()
+    assert len(errors) == 3 and (errors["prediction"] <= errors[names].min(axis=1) + 1e-8).all()
+    weights = np.concatenate(as_pandas(models.select("weights"))["weights"])
+    assert not np.allclose(weights * 3, np.rint(weights * 3))
+
+
 def test_a_cluster_fit_reports_importances(spark, rows, limit_site_rows):
     limit_site_rows(300)
     examples = pack(spark, rows[rows["location"] == "A"])
@@ -176,6 +216,23 @@ def test_changed_training_rows_refit_only_their_site(spark, rows, tmp_path):
     assert_same_rows(predictions(store.load(version=1)), before)
 
 
+def test_a_site_that_lost_its_training_rows_is_no_longer_served(spark, rows, tmp_path):
+    store, shrunk = ModelStore(spark, str(tmp_path), "Nightly"), rows.copy()
+    shrunk.loc[(shrunk["location"] == "B") & (shrunk["row_index"] > 3), "fold"] = UNSEEN
+    examples = pack(spark, rows)
+
+    def predictions(models) -> pd.DataFrame:
+        return as_pandas(models.predict(examples).drop("inputs"))
+
+    before = predictions(store.train(examples, FEATURED, [QUICK]))
+    without_b = before.assign(prediction=before["prediction"].mask(before["location"] == "B"))
+    for models in (store.train(pack(spark, shrunk), FEATURED, [QUICK]), store.load()):
+        assert_same_rows(predictions(models), without_b)
+    assert_same_rows(predictions(store.load(version=1)), before)
+    store.train(examples, FEATURED, [QUICK])
+    assert_same_rows(predictions(store.load()), before)
+
+
 def test_guided_search_scores_trials_by_fold_and_narrows_around_the_best(spark, rows):
     space = {"learning_rate": Range(0.01, 0.5, log=True), "depth": Range(1, 3)}
     search = Search(QUICK, {**space, "loss": Choice(["squared", "absolute"])}, stages=(5, 3))

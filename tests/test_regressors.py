@@ -3,12 +3,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybeam.models import presets, trees
-from daybeam.models.regressor import Regressor, learn, training_shard
+from daybeam.models.regressor import PARAMETER_TYPE, Regressor, learn
 from daybeam.models.settings import Learner
-from daybeam.operators.solvers import solve_in_task
 
 ONE_TREE = Learner("tree", rounds=1, learning_rate=1.0, l2_penalty=0.0, min_leaf_rows=5)
 
@@ -20,7 +20,7 @@ def sample(rows: int, seed: int = 0):
 
 
 def fit(x, y, learner: Learner) -> Regressor:
-    return solve_in_task(learn(learner), training_shard(x, y, np.arange(len(y))))
+    return learn(learner, x, y, np.arange(len(y)))
 
 
 def exhaustive_tree(x, y, depth: int) -> np.ndarray:
@@ -74,14 +74,14 @@ def test_every_family_learns_and_survives_storage(learner):
     (x, y), (new_x, new_y) = sample(1500), sample(500, seed=1)
     model = fit(x, y, learner)
     assert np.abs(model.predict(new_x) - new_y).mean() < 0.75 * np.abs(np.median(y) - new_y).mean()
-    loaded = Regressor.from_bytes(model.to_bytes())
+    loaded = Regressor.from_parameters(pa.scalar(model.parameters(), PARAMETER_TYPE))
     assert np.array_equal(loaded.predict(new_x), model.predict(new_x))
 
 
 @pytest.mark.parametrize("learner", presets.THREE_BASES, ids=lambda learner: learner.name)
 def test_the_order_of_rows_does_not_matter(learner):
     (x, y), order = sample(3000), np.random.default_rng(2).permutation(3000)
-    shuffled = solve_in_task(learn(learner), training_shard(x[order], y[order], order))
+    shuffled = learn(learner, x[order], y[order], order)
     np.testing.assert_allclose(shuffled.predict(x), fit(x, y, learner).predict(x), atol=1e-7)
 
 
