@@ -1,18 +1,24 @@
-"""Stateless feature steps as Spark ML transformers, which can be saved inside a pipeline."""
+"""Feature steps as Spark ML transformers, which can be saved inside a pipeline."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 
 from daybeam.functions import features
 from daybeam.functions.columns import drop_columns, numeric_columns, quoted
-from daybeam.schema import ID, TARGET
+from daybeam.schema import ID, PREDICTION, TARGET
+from daybeam.sources.files import escape_glob
 
 
 class FeatureAdder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -74,3 +80,46 @@ class ConstantFiller(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs = numeric_columns(dataset, exclude=[TARGET, ID])
         return dataset.fillna(self.getOrDefault(self.value), subset=list(map(quoted, inputs)))
+
+
+class Clipper(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Sets small and negative predictions to 0."""
+
+    below = Param(Params._dummy(), "below", "the least prediction kept", TypeConverters.toFloat)
+
+    def __init__(self, below: float = features.CLIP_BELOW):
+        super().__init__()
+        self._set(below=below)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(PREDICTION, features.clipped(below=self.getOrDefault(self.below)))
+
+
+class TableModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A model whose fitted state is a ``table``, which is saved beside its parameters."""
+
+    def __init__(self, table: DataFrame | None = None):
+        super().__init__()
+        self.table = table
+
+    def write(self) -> DefaultParamsWriter:
+        """A writer that stores the table too."""
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader for what :meth:`write` stored."""
+        return _TableReader(cls)
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.table.write.parquet(f"{path}/table")
+        super().saveImpl(path)
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> TableModel:
+        model = super().load(path)
+        model.table = self.sparkSession.read.parquet(escape_glob(f"{path}/table"))
+        return model
