@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import lead_with, other_columns, pick
@@ -179,10 +179,14 @@ def labelled_weather(tables: Tables, recipe: Recipe = JOINED) -> DataFrame:
 
 
 def long_hourly_sites(targets: DataFrame) -> LongSites:
-    """Long sites of an hourly training set, which has at most two rows per measured hour."""
+    """The long sites of an hourly training set."""
+    return LongSites.find(targets, hourly_row_bound())
+
+
+def hourly_row_bound() -> Column:
+    """An aggregate over targets: an hourly training set has at most two rows per measured hour."""
     hour = slot_number(minutes=60)
-    hours = F.least(F.count(F.lit(1)), F.max(hour) - F.min(hour) + 1)
-    return LongSites.find(targets, size=2 * hours)
+    return 2 * F.least(F.count(F.lit(1)), F.max(hour) - F.min(hour) + 1)
 
 
 def clean_training_rows(
@@ -211,10 +215,12 @@ def clean_training_rows(
     return with_folds(rows, folds) if folds else rows
 
 
-def request_set(tables: Tables, recipe: Recipe = MEAN) -> DataFrame:
+def request_set(
+    tables: Tables, recipe: Recipe = MEAN, long_sites: LongSites | None = None
+) -> DataFrame:
     """The test set: one row of inputs per requested id that has a site and a valid time."""
     keys, weather = usable_keys(tables[KEYS]), recipe.resample(tables[TEST_WEATHER])
-    long_sites = LongSites.find(keys)
+    long_sites = long_sites or LongSites.find(keys)
     # Only a site with very many keys can have a hot hour, for which the join must be splittable.
     join = join_summary if long_sites.exist else DataFrame.join
     return prepare_requests(join(keys, weather, [SITE, TIME], "left"), recipe, long_sites)

@@ -27,6 +27,7 @@ EXTREME_FEATURES = (
     "total_cloud_cover_p",
     "sun_elevation_d",
 )
+EXTREME_COLUMNS = tuple(f"{name}_{end}" for name in EXTREME_FEATURES for end in ("min", "max"))
 
 
 def mean_per_time(
@@ -80,10 +81,15 @@ def minutes_in_use(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(F.minute(TIME)).distinct().collect())
 
 
+def known_the_day_before(forecasts: DataFrame) -> DataFrame:
+    """The forecast rows that were issued before their own day began."""
+    return forecasts.where(F.col(ISSUED).cast("date") < F.col(TIME).cast("date"))
+
+
 def day_ahead_means(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Hourly means of the newest issue that was known before each forecast's day began."""
     keys = [SITE, *by, TIME]
-    eligible = forecasts.where(F.col(ISSUED).cast("date") < F.col(TIME).cast("date"))
+    eligible = known_the_day_before(forecasts)
     newest = eligible.groupBy(*keys).agg(F.max(ISSUED).alias(ISSUED))
     chosen = eligible.join(newest, [*keys, ISSUED], "semi").withColumn(TIME, hour_start())
     return chosen.groupBy(*keys).agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from functools import partial
 
@@ -16,13 +15,13 @@ from daybeam.operators.datasets import (
     Recipe,
     input_columns,
     long_hourly_sites,
-    long_training_sites,
     request_set,
     training_set,
 )
 from daybeam.operators.folds import FOLDS
 from daybeam.operators.long_sites import LongSites
-from daybeam.operators.scaling import SiteScalerModel, scaling_statistics
+from daybeam.operators.scaling import SCALED_FLAG, SiteScalerModel, scaling_statistics
+from daybeam.operators.screening import Screening, screen
 from daybeam.runtime import checkpoint, concurrently, output_folder
 from daybeam.schema import (
     FEATURE,
@@ -38,14 +37,10 @@ from daybeam.schema import (
     TIME,
     TRAINING_TABLES,
 )
-from daybeam.sources.keys import STATUS, rejected_keys
 from daybeam.sources.stored import StoredTable
 from daybeam.sources.tables import Tables, append, read_tables
 
-log = logging.getLogger(__name__)
-
 SPLIT = "split"
-SCALED_FLAG = f"{FLAG}_scaled"
 
 
 def train_set(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
@@ -105,9 +100,7 @@ def test_set_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     Logs how many keys it must leave out; the ``rejected_keys`` job lists them.
     """
     tables = read_tables(spark, data_dir, *REQUEST_TABLES)
-    for status, count in rejected_keys(tables[KEYS]).groupBy(STATUS).count().collect():
-        log.warning("%d requested keys get no features: %s", count, status)
-    return request_set(tables, datasets.MEAN)
+    return request_set(tables, datasets.MEAN, screen(tables).requests)
 
 
 def test_set_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,25 +148,29 @@ def model_matrix_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def both_sets(
-    tables: Tables, recipe: Recipe, folds: int | None = None, long_sites: LongSites | None = None
+    tables: Tables, recipe: Recipe, folds: int | None = None, screening: Screening = Screening()
 ) -> DataFrame:
     """Training rows, which have no id, and test rows, which have no label."""
-    builders = partial(training_set, folds=folds, long_sites=long_sites), request_set
+    is_hourly = recipe.resampling != "instant"
+    builders = [
+        partial(training_set, folds=folds, long_sites=screening.training if is_hourly else None),
+        partial(request_set, long_sites=screening.requests),
+    ]
     spark = tables[KEYS].sparkSession
     return append(concurrently(spark, lambda build: build(tables, recipe), builders))
 
 
-def standardised_sets(tables: Tables, recipe: Recipe, folds: int | None = None) -> DataFrame:
-    """Both sets, filled and scaled. The sites' sizes are checked once for all steps."""
-    long_sites = long_training_sites(tables, recipe)
-    return standardised(both_sets(tables, recipe, folds, long_sites), long_sites)
+def standardised_sets(
+    tables: Tables, recipe: Recipe, folds: int | None = None, screening: Screening | None = None
+) -> DataFrame:
+    """Both sets, filled and scaled. The sizes of hourly sites are checked once for all steps."""
+    screening = screening or screen(tables)
+    long_sites = screening.training if recipe.resampling != "instant" else None
+    return standardised(both_sets(tables, recipe, folds, screening), long_sites)
 
 
 def standardised(rows: DataFrame, long_sites: LongSites | None = None) -> DataFrame:
-    """Fit filling and scaling on the labelled rows alone, and apply them to all rows.
-
-    The source flag also identifies a row, so its scaled form gets a column of its own.
-    """
+    """Fit filling and scaling on the labelled rows alone, and apply them to all rows."""
     rows = checkpoint(rows).withColumn(SCALED_FLAG, F.col(FLAG))
     inputs = input_columns(rows.drop(FLAG))
     statistics = scaling_statistics(rows.dropna(subset=TARGET), inputs, long_sites)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,11 @@ from daybeam.models.examples import Examples
 from daybeam.models.store import ModelStore
 from daybeam.operators.datasets import FEATURED, Recipe, input_columns, training_set
 from daybeam.operators.folds import FOLDS
-from daybeam.runtime import output_folder
+from daybeam.operators.screening import Screening, screen
+from daybeam.runtime import output_folder, small_table
 from daybeam.schema import ID, KEYS, REQUEST_TABLES, TRAINING_TABLES
 from daybeam.sources.files import run_slug
-from daybeam.sources.stored import StoredTable
+from daybeam.sources.stored import StoredPipeline, StoredTable
 from daybeam.sources.submission import fill_template, write_submission
 from daybeam.sources.tables import Tables, read_tables
 
@@ -42,6 +44,20 @@ class Run:
         """The stored models of this run, or of another in the same folder."""
         return ModelStore(self.spark, self.folder, other_run or self.name)
 
+    def pipeline(self) -> StoredPipeline:
+        """The run's fitted Spark ML pipeline, under ``pipelines/<run name>``."""
+        return StoredPipeline(self.spark, f"{self.folder}/pipelines/{self.name}")
+
+    def screen(self, tables: Tables) -> Screening:
+        """Check the sites' sizes, and add the counts of unusable rows to ``inputs/<run name>``."""
+        screening, now = screen(tables), datetime.now(UTC)
+        counts = [
+            {"screened_at": now, "input_table": table, "status": status, "row_count": count}
+            for (table, status), count in screening.counts.items()
+        ]
+        self.table("inputs").append(small_table(self.spark, counts))
+        return screening
+
     def table(self, kind: str) -> StoredTable:
         """The run's table of one kind, under ``<kind>/<run name>``."""
         return StoredTable(self.spark, f"{self.folder}/{kind}/{self.name}")
@@ -58,18 +74,27 @@ class Run:
         return self.record("settings", trials.where("is_best").drop("is_best"))
 
     def submit(
-        self, tables: Tables, predictions: DataFrame, clip_below: float = CLIP_BELOW
+        self,
+        tables: Tables,
+        predictions: DataFrame,
+        clip_below: float = CLIP_BELOW,
+        one_file: bool = False,
     ) -> DataFrame:
         """Write a submission with every requested id, and return its rows."""
         answers = fill_template(tables[KEYS], predictions.select(ID, clipped(below=clip_below)))
-        return write_submission(answers, self.folder, self.name)
+        return write_submission(answers, self.folder, self.name, one_file)
 
 
-def all_tables(spark: SparkSession, data: Data) -> Tables:
-    """The five inputs of a forecast, opened and checked unless the caller has done that."""
+def open_tables(spark: SparkSession, data: Data, *names: str) -> Tables:
+    """The named inputs and no others, opened and checked unless the caller has done that."""
     if isinstance(data, str):
-        return read_tables(spark, data, *TRAINING_TABLES, *REQUEST_TABLES)
-    return data
+        return read_tables(spark, data, *names)
+    return {name: data[name] for name in names}
+
+
+def all_tables(spark: SparkSession, data: Data) -> Tables:
+    """The five inputs of a forecast."""
+    return open_tables(spark, data, *TRAINING_TABLES, *REQUEST_TABLES)
 
 
 def folded_rows(spark: SparkSession, data_dir: str, recipe: Recipe = FEATURED) -> DataFrame:

@@ -20,7 +20,7 @@ from daybeam.operators import datasets
 from daybeam.operators.datasets import input_columns, training_set
 from daybeam.operators.errors import mae, rank_within_site
 from daybeam.operators.folds import FOLDS, LAST_FOLD
-from daybeam.operators.resample import EXTREME_FEATURES
+from daybeam.operators.resample import EXTREME_COLUMNS
 from daybeam.operators.summaries import site_medians
 from daybeam.plans.runs import Run, folded_rows, training_examples
 from daybeam.runtime import checkpoint
@@ -115,7 +115,7 @@ def preparation_comparison(
 ) -> DataFrame:
     """Compare the mean, stats and calendar preparations by one learner on the same holdout."""
     shared = checkpoint(folded_rows(spark, data_dir, datasets.STATS))
-    means = shared.drop(*(f"{name}_{end}" for name in EXTREME_FEATURES for end in ("min", "max")))
+    means = shared.drop(*EXTREME_COLUMNS)
     variants = {
         "calendar": datasets.CALENDAR.feature_stages().transform(means),
         "mean": datasets.FEATURED.feature_stages().transform(means),

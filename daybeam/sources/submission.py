@@ -8,27 +8,42 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybeam.runtime import checkpoint, output_folder
 from daybeam.schema import ID, PREDICTION
-from daybeam.sources.files import escape_glob, exists, run_slug
+from daybeam.sources.files import concatenate, escape_glob, exists, list_names, run_slug
 
 log = logging.getLogger(__name__)
 
 
-def write_submission(predictions: DataFrame, output_dir: str, run_name: str) -> DataFrame:
+def write_submission(
+    predictions: DataFrame, output_dir: str, run_name: str, one_file: bool = False
+) -> DataFrame:
     """Write ``submissions/<timestamp>-<run name>.csv`` and return the rows as they were written.
 
-    The result is a folder of CSV parts with headers: one part, unless the submission is large.
+    That is a folder of CSV parts with headers: one part, unless the submission is large. With
+    ``one_file`` it is a plain file in order of id, joined from parts that tasks wrote side by side.
     Earlier submissions are never touched; a name that is taken moves on to the next second.
     """
-    spark, slug, moment = predictions.sparkSession, run_slug(run_name), datetime.now()
+    spark, rows = predictions.sparkSession, predictions.select(ID, PREDICTION)
+    slug, moment = run_slug(run_name), datetime.now()
     while exists(spark, path := f"{output_dir}/submissions/{moment:%Y-%m-%d_%H-%M-%S}-{slug}.csv"):
         moment += timedelta(seconds=1)
-    rows = predictions.select(ID, PREDICTION).hint("rebalance", ID).sortWithinPartitions(ID)
-    rows.write.csv(path, header=True)
+    if one_file:
+        concatenate(spark, f"{ID},{PREDICTION}\n", _ordered_parts(rows), path)
+    else:
+        rows.hint("rebalance", ID).sortWithinPartitions(ID).write.csv(path, header=True)
     log.info("wrote submission %s", path)
     return read_submission(spark, path)
 
 
+def _ordered_parts(rows: DataFrame) -> list[str]:
+    folder = output_folder(rows.sparkSession)
+    # Sorting samples its input first, which would compute the predictions twice.
+    checkpoint(rows).orderBy(ID).write.csv(folder)
+    names = [name for name in list_names(rows.sparkSession, folder) if name.startswith("part-")]
+    return [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
+
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     """Read a written submission."""
     return spark.read.csv(escape_glob(path), f"{ID} bigint, {PREDICTION} double", header=True)
