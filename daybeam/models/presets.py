@@ -168,3 +168,15 @@ PER_SITE_SEARCH = Search(
     },
     stages=(6, 4),
 )
+
+FLEET_SEARCH = Search(
+    replace(FLEET, bins=64),
+    {
+        "preparation": Choice(("mean", "stats", "calendar")),
+        "loss": Choice(("squared", "absolute")),
+        "rounds": Range(4, 24, log=True),
+        "learning_rate": Range(0.05, 0.5, log=True),
+        "depth": Range(2, 6),
+    },
+    stages=(6, 4),
+)

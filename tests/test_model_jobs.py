@@ -16,7 +16,7 @@ from daybeam.plans import datasets_sql, forecasts, tuning, validation
 from daybeam.plans.fleet import forecast_fleet_model
 from daybeam.plans.promotion import model_promotion
 from daybeam.plans.rehearsal import submission_rehearsal
-from daybeam.sources.stored import StoredTable
+from daybeam.sources.stored import StoredPipeline, StoredTable
 from tests.compare import as_pandas, assert_same_rows, run_sql
 from tests.fleet import write_tables
 
@@ -182,7 +182,8 @@ def test_the_fleet_model_also_forecasts_sites_without_history(spark, data, fleet
         assert follows[site] > 0.8 and 0.7 < yields[site] < 1.5
     [part] = tmp_path.glob("submissions/*-fleet-model.csv/part-*")
     assert sorted(pd.read_csv(part)["id"]) == sorted(fleet["test_keys"]["id"])
-    assert ModelStore(spark, str(tmp_path), "Fleet Model").load().table.count() == 1
+    stages = StoredPipeline(spark, f"{tmp_path}/pipelines/fleet-model").load().stages
+    assert [stage.getNumTrees for stage in stages if hasattr(stage, "getNumTrees")] == [100]
     assert StoredTable(spark, f"{tmp_path}/scales/fleet-model").exists()
 
 
