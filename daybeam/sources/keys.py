@@ -28,6 +28,11 @@ def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, [ID], multiline=False)
 
 
+def read_submission_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a submission that is handed in from elsewhere, as one file or a folder of parts."""
+    return _read_csv(spark, path, [ID, PREDICTION], multiline=False)
+
+
 def _read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool) -> DataFrame:
     """Types are declared; only the order of the columns comes from the header."""
     if not exists(spark, path):

@@ -10,12 +10,14 @@ import pytest
 from daybeam import cli
 from daybeam.models import presets
 from daybeam.plans import datasets, datasets_sql, forecasts, ingest, submissions, training_quality
+from daybeam.plans.serving import resubmit_sites
 from daybeam.plans.training_quality_sql import KEY_STATUS
 from daybeam.plans.weather_sql import ALL_WEATHER
 from daybeam.schema import ESTIMATED, KEYS, OBSERVED, TARGETS, TEMPLATE, WEATHER_FEATURES
 from daybeam.sources.delivery import KEYS_FILE, TEMPLATE_FILE
 from daybeam.sources.site_folders import FILE_NAMES
 from daybeam.sources.stored import SiteTable, StoredTable
+from daybeam.sources.submission import write_submission
 from daybeam.sources.tables import InputError
 from tests.compare import as_pandas, assert_same_rows, run_sql
 from tests.fleet import BAD_TIMES, write_tables
@@ -82,6 +84,46 @@ def test_a_forecast_from_folders_equals_that_from_tables(spark, delivered, deliv
     assert result["prediction"].max() > 0
 
 
+def test_resubmitting_sites_opens_no_file_of_another(spark, delivered, delivery, tmp_path):
+    sites, bases, keys = ["A", FOLDER_OF_SITE["007"], "New"], presets.THREE_BASES, delivered[KEYS]
+    whole = as_pandas(forecasts.forecast_from_folders(spark, str(delivery), bases=bases))
+    earlier = keys[["id"]].assign(prediction=np.resize([1.5, np.nan, 0.01], len(keys)))
+    earlier.to_csv(path := tmp_path / "earlier.csv", index=False)
+    # Deliberately corrupted, so that opening any file of the other site fails.
+    for file in (delivery / "007").iterdir():
+        file.write_bytes(b"not Parquet")
+
+    result = resubmit_sites(spark, str(delivery), str(path), sites, str(tmp_path), bases=bases)
+    redone = keys["location"].isin(sites)
+    expected = keys[["id"]].assign(redone=redone, earlier_prediction=earlier["prediction"])
+    fresh = expected.merge(whole)["prediction"]
+    expected["prediction"] = fresh.where(redone, earlier["prediction"])
+    assert_same_rows(result, expected, tolerance=1e-6)
+    [file] = tmp_path.glob("submissions/*-resubmission.csv")
+    assert_same_rows(pd.read_csv(file), expected[["id", "prediction"]], tolerance=1e-6)
+    assert_same_rows(pd.read_csv(path), earlier)
+
+
+def test_a_resubmission_checks_its_inputs_and_tolerates_an_absent_site(spark, delivery, tmp_path):
+    root, earlier, output = str(delivery), str(delivery / TEMPLATE_FILE), f"{tmp_path}/out"
+    with pytest.raises(InputError, match="no CSV data at .*gone.csv"):
+        resubmit_sites(spark, root, f"{tmp_path}/gone.csv", ["A"], output)
+    with pytest.raises(InputError, match="holds no X_train_.* for 'New'"):
+        resubmit_sites(spark, root, earlier, ["A", "New"], output, strict=True)
+    assert not (tmp_path / "out").exists()
+    redone = resubmit_sites(spark, root, earlier, ["unknown"], output).where("redone").collect()
+    assert [(row.earlier_prediction, row.prediction) for row in redone] == [(0, None)]
+
+
+def test_a_submission_can_be_one_file_however_many_tasks_wrote_it(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(99, -1, -1, 5).selectExpr("id", "nullif(id / 2, 1) AS prediction")
+    assert_same_rows(write_submission(rows, str(tmp_path), "Whole", one_file=True), rows)
+    [file] = tmp_path.glob("submissions/[0-9]*")
+    lines = [f"{number},{'' if number == 2 else number / 2}" for number in range(100)]
+    assert file.read_text().splitlines() == ["id,prediction", *lines]
+
+
 def test_a_strict_forecast_names_the_files_that_a_site_lacks(spark, delivery, tmp_path):
     with pytest.raises(InputError, match="New/train_targets.parquet"):
         forecasts.forecast_from_folders(spark, str(delivery), f"{tmp_path}/out", strict=True)
