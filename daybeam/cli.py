@@ -18,9 +18,11 @@ from daybeam.plans import (
     datasets,
     fleet,
     forecasts,
+    hourly,
     ingest,
     promotion,
     rehearsal,
+    serving,
     submissions,
     training_quality,
     tuning,
@@ -35,9 +37,11 @@ from daybeam.streaming import weather as streaming_weather
 
 _MODULES = (
     ingest,
+    hourly,
     weather,
     datasets,
     forecasts,
+    serving,
     fleet,
     promotion,
     rehearsal,
