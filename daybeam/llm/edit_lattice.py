@@ -14,7 +14,7 @@ import heapq
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
 # Stands for any state in which a conversation may end.
@@ -72,7 +72,8 @@ class _Front:
     """One side of the search: its settled nodes with their cost and least audit, and its heap."""
 
     def __init__(self, shape: str, costs: EditCosts, exit: int, direction: int):
-        self.shape, self.costs, self.direction = shape, costs, direction
+        self.shape, self.direction = shape, direction
+        self.edges = cache(partial(_edges, direction=direction, costs=costs))
         self.last_insertion = len(shape) - (exit != END)
         self.settled: dict[Node, tuple[int, str]] = {}
         self.heap: list[tuple[int, int, str, Node]] = []
@@ -97,15 +98,14 @@ class _Front:
     def _neighbours(self, node: Node) -> Iterator[tuple[Node, int, str]]:
         row, state = node
         if row <= self.last_insertion:
-            for beyond, price, letter in _edges(None, state, self.direction, self.costs):
+            for beyond, price, letter in self.edges(None, state):
                 yield (row, beyond), price, letter
         if 0 <= (further := row + self.direction) <= len(self.shape):
             symbol = self.shape[min(row, further)]
-            for beyond, price, letter in _edges(symbol, state, self.direction, self.costs):
+            for beyond, price, letter in self.edges(symbol, state):
                 yield (further, beyond), price, letter
 
 
-@cache
 def _edges(symbol: str | None, state: int, direction: int, costs: EditCosts) -> list[tuple]:
     """(state, price, letter) for the edits of a row, or without one for an insertion."""
     if direction == _BACKWARD:
