@@ -21,11 +21,13 @@ from daybeam.llm.corpus import one_per_id, quotient
 from daybeam.runtime import full_parallelism, written
 
 VEC_ID, VECTOR, QUERY_ID = "vec_id", "embedding", "query_id"
+_TILE = ("task", "row", "column")
 BINS = 256
 TILE_QUERIES = 4096
 TILE_CANDIDATES = 8192
 SCORES_AT_ONCE = 1 << 20
-MAX_SCORE = 2**61
+# The distance between two scores must fit into 64 bits too.
+MAX_SCORE = 2**62 - 1
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -40,21 +42,22 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> D
     Both tables hold `vec_id` and an integer `embedding`; other columns are ignored. A query
     never meets the candidate with its own id, and ties go to the lower id. Rows take no part if
     the id, the vector or a component is null; of rows that share an id, the greatest vector
-    counts. Shorter vectors are filled up with zeros. An empty table gives no rows. Vectors
-    so long that a score might not fit into 64 bits are refused.
+    counts. Shorter vectors are filled up with zeros. An empty table gives no rows. It is an
+    error only if the score of a pair that does meet lies beyond MAX_SCORE.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, query_count, query_norm = _usable(queries)
-    candidates, candidate_count, candidate_norm = _usable(candidates)
-    if query_norm * candidate_norm >= MAX_SCORE:
-        raise ValueError("inner products of these vectors may not fit into 64 bits")
-    tiles = _Tiles(candidates, query_count, candidate_count, query_norm * candidate_norm)
+    (queries, query_count), (candidates, candidate_count) = _usable(queries), _usable(candidates)
+    reach = F.col("norm") * _longest_other(candidates) * (1 + 1e-9)
+    largest_score = queries.agg(F.max(reach)).first()[0] or 0.0
+    tiles = _Tiles(candidates, query_count, candidate_count, largest_score)
 
     # No score exceeds the product of the norms. `wanted` results lie from `low` to `high`.
-    limit = F.ceil(F.col("norm") * candidate_norm * (1 + 1e-9))
+    limit = F.when(reach < MAX_SCORE, F.ceil(reach)).otherwise(MAX_SCORE)
     queries = queries.select(F.col(VEC_ID).alias(QUERY_ID), VECTOR, limit.alias("high"))
     unsettled = queries.withColumns({"low": -F.col("high"), "wanted": F.lit(k).cast("long")})
+    if largest_score > MAX_SCORE and tiles.scan(unsettled, _overflows, f"{VEC_ID} long").count():
+        raise ValueError("inner products of these vectors are too large to compare in 64 bits")
     settled = unsettled.limit(0)
     while not unsettled.isEmpty():
         counts = tiles.scan(unsettled, _histograms, f"{QUERY_ID} long, bin long, count long")
@@ -67,14 +70,19 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> D
     return found.select(QUERY_ID, rank.alias("rank"), VEC_ID, "score").where(F.col("rank") <= k)
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows that take part, with their norms; their number; and the largest norm."""
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The rows that take part, with their norms, and their number."""
     vectors = vectors.select(F.col(VEC_ID).cast("long"), F.col(VECTOR).cast("array<long>"))
     vectors = written(vectors.where(F.forall(VECTOR, lambda x: x.isNotNull())))
     squares = F.aggregate(VECTOR, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     vectors = one_per_id(vectors, VEC_ID, VECTOR).withColumn("norm", F.sqrt(squares))
-    count, norm = vectors.agg(F.count("*"), F.max("norm")).first()
-    return vectors, count, norm or 0.0
+    return vectors, vectors.count()
+
+
+def _longest_other(candidates: DataFrame) -> Column:
+    """The largest norm among the candidates with another id than a row's own."""
+    two_longest = candidates.select(VEC_ID, "norm").orderBy(F.desc("norm")).take(2)
+    return F.coalesce(*(F.when(F.col(VEC_ID) != own, norm) for own, norm in two_longest), F.lit(0))
 
 
 class _Tiles:
@@ -101,10 +109,10 @@ class _Tiles:
             return pa.table(list(np.concatenate(parts, axis=1)), names)
 
         blocks = _own(QUERY_ID, self.rows, "row"), _every(self.columns, "column")
-        tile = F.col("row") * self.columns + F.col("column")
-        tasks = min(4 * self.rows * self.columns, full_parallelism(queries.sparkSession))
+        tasks = min(self.rows * self.columns, 4 * full_parallelism(queries.sparkSession))
+        task = ((F.col("row") * self.columns + F.col("column")) % tasks).cast("int")
         left, right = (
-            side.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
+            side.withColumn("task", task).repartitionById(tasks, "task").groupBy(*_TILE)
             for side in (queries.select("*", *blocks), self.candidates)
         )
         return left.cogroup(right).applyInArrow(over_tile, schema)
@@ -139,13 +147,28 @@ def _scores(queries: pa.Table, candidates: pa.Table, number_type: type) -> Itera
     step = max(1, SCORES_AT_ONCE // len(ids))
     for start in range(0, len(queries), step):
         some = queries[start : start + step]
-        scores = (left[start : start + step, :width] @ right[:, :width].T).astype(np.int64)
+        scores = _products(left[start : start + step, :width], right[:, :width].T)
         counts = scores >= some["low"].to_numpy()[:, None]
         counts &= some[QUERY_ID].to_numpy()[:, None] != ids
         rows = np.repeat(np.arange(len(some)), counts.sum(axis=1))
         yield some, rows, np.broadcast_to(ids, counts.shape)[counts], scores[counts]
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Integers wrap around, which harms no score that fits. The others come out as too high."""
+    scores = left @ right
+    if scores.dtype == np.int64:
+        rough = left.astype(float) @ right.astype(float)
+        return np.where(np.abs(rough) >= MAX_SCORE, MAX_SCORE + 1, scores)
+    # Only a vector's score with itself, which is never used, can exceed the floats' reach.
+    with np.errstate(invalid="ignore"):
+        return scores.astype(np.int64)
+
+
+def _overflows(queries: pa.Table, _, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+    return [ids[scores > MAX_SCORE][:1]]
+
+
 def _histograms(queries: pa.Table, rows: np.ndarray, _, scores: np.ndarray) -> list[np.ndarray]:
     """(query, bin, count), without the bins that this tile alone shows to lie too low."""
     low, high, wanted = (queries[name].to_numpy() for name in ("low", "high", "wanted"))

@@ -51,6 +51,18 @@ def test_without_candidates_there_are_no_results(spark, rows):
     assert top_k_inner_products(vectors(spark, rows), vectors(spark, rows), 3).count() == 0
 
 
+@pytest.mark.parametrize("giants", [1, 2])
+def test_huge_vectors_equal_brute_force_while_their_real_scores_fit(spark, giants):
+    matrix = np.random.default_rng(1).integers(-100, 101, (40, 4))
+    matrix[range(giants), range(giants)] = [64 * 3 * 10**7, 2**40][:giants]
+    rows, expected = vectors(spark, list(enumerate(matrix.tolist()))), []
+    for query in range(3):
+        scores = matrix.astype(object) @ matrix[query].astype(object)
+        best = sorted(set(range(40)) - {query}, key=lambda other: (-scores[other], other))[:5]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    assert sorted(top_k_inner_products(rows.where("vec_id < 3"), rows, 5).collect()) == expected
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     rows = vectors(spark, [(0, [2**40]), (1, [2**40])])
     with pytest.raises(ValueError, match="64 bits"):
