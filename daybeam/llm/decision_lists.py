@@ -55,19 +55,21 @@ def first_matching(rules: Sequence[Rule], statistics: Mapping[str, Column]) -> C
     return case
 
 
-def learn_rules(
-    examples: Table, is_target: np.ndarray, max_rules: int = 32, max_conditions: int = 6
-) -> list[Rule]:
+def learn_rules(examples: Table, is_target: np.ndarray) -> list[Rule]:
     """Ordered rules that cover the target examples.
 
     Each rule is grown on two thirds of the examples not yet covered and pruned on the other
     third. Learning ends when no way of dealing the thirds gives a rule that is right more often
-    than wrong on its third. Examples should come in an arbitrary but repeatable order.
+    than wrong on its third; nothing else limits the rules or their conditions. Examples should
+    come in an arbitrary but repeatable order.
+
+    Of a statistic's thresholds with equal gain, the strictest is taken. Between statistics, the
+    wider margin decides, and then their order.
     """
     rules: list[Rule] = []
-    while is_target.any() and len(rules) < max_rules:
+    while is_target.any():
         third = np.where(is_target, np.cumsum(is_target), np.cumsum(~is_target)) % 3
-        attempts = (_next_rule(examples, is_target, third == n, max_conditions) for n in range(3))
+        attempts = (_next_rule(examples, is_target, third == n) for n in range(3))
         if (rule := next(filter(None, attempts), None)) is None:
             break
         rules.append(rule)
@@ -79,10 +81,8 @@ def _subset(examples: Table, is_target: np.ndarray, chosen: np.ndarray) -> tuple
     return {name: values[chosen] for name, values in examples.items()}, is_target[chosen]
 
 
-def _next_rule(
-    examples: Table, is_target: np.ndarray, held_back: np.ndarray, max_conditions: int
-) -> Rule | None:
-    conditions = _grow(*_subset(examples, is_target, ~held_back), max_conditions)
+def _next_rule(examples: Table, is_target: np.ndarray, held_back: np.ndarray) -> Rule | None:
+    conditions = _grow(*_subset(examples, is_target, ~held_back))
     examples, is_target = _subset(examples, is_target, held_back)
 
     def precision(rule: Rule) -> float:
@@ -94,9 +94,9 @@ def _next_rule(
     return best if best and precision(best) > 0.5 else None
 
 
-def _grow(examples: Table, is_target: np.ndarray, max_conditions: int) -> list[Condition]:
+def _grow(examples: Table, is_target: np.ndarray) -> list[Condition]:
     conditions: list[Condition] = []
-    while is_target.any() and not is_target.all() and len(conditions) < max_conditions:
+    while is_target.any() and not is_target.all():
         options = [
             _best_threshold(name, above, values, is_target)
             for name, values in examples.items()
@@ -117,6 +117,7 @@ def _best_threshold(name: str, above: bool, values: np.ndarray, is_target: np.nd
     values, hits = values[order], np.cumsum(is_target[order])
     cuts = np.flatnonzero(np.diff(values))
     gains = hits[cuts] * np.log2(np.maximum(hits[cuts], 1) / (cuts + 1) / is_target.mean())
-    inner, outer = values[cuts[gains.argmax()] :][:2]
-    merit = gains.max(), abs(inner - outer) / values.std()
-    return merit, Condition(name, above, float((inner + outer) / 2))
+    low, high = np.sort(values[cuts[gains.argmax()] :][:2])
+    # Between neighbouring floats, the middle may round up to the higher one.
+    threshold = min((low + high) / 2, np.nextafter(high, low))
+    return (gains.max(), (high - low) / values.std()), Condition(name, above, float(threshold))

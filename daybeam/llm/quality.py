@@ -44,7 +44,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     word_chars counts the code points in words, n_lines the lines with a word, and n_dup_lines
     those that equal an earlier one. n_repeat_words counts the words in five-word windows that the
     text holds twice or more. A null or empty text counts 0 throughout. Every row is counted by
-    itself, whatever its id.
+    itself, whatever its id or length, and no rows give no rows.
     """
     fields = ", ".join(f"{name} long" for name in COUNTS)
     counts = text_udf(lambda: _count, fields, CHUNK_BYTES)(TEXT)
@@ -80,7 +80,8 @@ def learn_quality_rules(
     """Rules that reject the documents labelled 0 which the base rules let through.
 
     They are learned from a repeatable sample of at most `max_examples` labelled rows of `counted`.
-    Null labels are ignored. Without examples of both kinds there are no rules.
+    Null labels are ignored and a repeated id counts once. Without examples of both kinds, as from
+    an empty table, there are no rules. Of tied thresholds, the strictest is taken.
     """
     undecided = counted.where(~fails_base_rules()).select(ID, *COUNTS)
     sample = labelled_sample(undecided, labels, label, max_examples).withColumns(statistics())

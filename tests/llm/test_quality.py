@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from daybeam.llm import queries
+from daybeam.llm import decision_lists, queries
 from daybeam.llm.corpus import read_table
 from daybeam.llm.decision_lists import Condition, Rule, first_matching, learn_rules
 from daybeam.llm.quality import learn_quality_rules, with_quality_verdicts, with_text_counts
@@ -73,6 +73,42 @@ def test_covering_recovers_conjunctions_despite_noisy_labels():
     assert (predicted == expected).mean() > 0.99 and len(rules) <= 8
 
 
+def test_neither_rules_nor_conditions_are_limited_in_number():
+    draw = np.random.default_rng(3)
+    stripes = {"x": draw.integers(0, 100, 5000) / 1}
+    is_odd = stripes["x"] % 2 == 1
+    rules = learn_rules(stripes, is_odd)
+    assert len(rules) > 32
+    assert (np.any([rule.holds(stripes) for rule in rules], axis=0) == is_odd).mean() > 0.95
+
+    flags = dict(zip("abcdefghi", (draw.random((9, 5000)) < 0.8) / 1))
+    [rule] = learn_rules(flags, np.all(list(flags.values()), axis=0))
+    assert len(rule.conditions) == 9
+
+
+@pytest.mark.parametrize("above", [True, False])
+def test_the_best_threshold_equals_exhaustive_search_and_ties_go_to_the_strictest(above):
+    def gain(threshold: float) -> float:
+        covered = is_target[Condition("x", above, threshold).holds({"x": values})]
+        return covered.sum() * np.log2(covered.mean() / is_target.mean()) if covered.any() else 0
+
+    draw, ties = np.random.default_rng(5), 0
+    for _ in range(200):
+        values, is_target = draw.permutation(12) // 2 / 1, draw.permutation(12) < 3
+        strictest_first = sorted(np.arange(0.5, 5), reverse=above)
+        best = max(strictest_first, key=gain)
+        ties += list(map(gain, strictest_first)).count(gain(best)) > 1
+        (found, _), condition = decision_lists._best_threshold("x", above, values, is_target)
+        assert (found, condition.threshold) == (pytest.approx(gain(best)), best)
+    assert ties
+
+
+def test_a_threshold_parts_even_neighbouring_floats():
+    values = np.resize([np.nextafter(1.0, 0), 1.0], 60)
+    [rule] = learn_rules({"x": values}, values < 1)
+    assert np.array_equal(rule.holds({"x": values}), values < 1)
+
+
 def test_the_first_rule_that_holds_names_the_verdict(spark):
     high, low = Condition("id", True, 1), Condition("id", False, 2)
     rows = spark.range(1, 4)
