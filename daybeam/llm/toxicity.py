@@ -29,8 +29,6 @@ CHUNK_BYTES = 1 << 17
 SLAB_CHARACTERS = 1 << 19
 EXAMPLES_PER_TASK = 5000
 COUNTS_PER_ROW = 1 << 14
-# One text that repeats a word for ever must not pass for many that use it.
-MAX_COUNT_PER_TEXT = 4
 MIN_RATIO, MIN_EVIDENCE = 1.5, 15.0
 # Frequencies are per 1000 characters, with short texts padded so that one word cannot dominate.
 FREQUENCY_UNIT, LENGTH_PADDING = 1000, 250
@@ -50,7 +48,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null counts as empty."""
+        """The probability that a whole text is toxic. Null counts as empty; no rows give none."""
         scorer = text_udf(lambda: partial(self._score, self._lookup()), "double", CHUNK_BYTES)
         return scorer(well_formed(text))
 
@@ -94,7 +92,6 @@ def train_toxicity(
     label: str = "toxic",
     max_examples: int = 50_000,
     sizes: Sequence[int] = range(3, 11),
-    max_features: int = 16_384,
     l2_penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit on the whole texts of a repeatable sample of at most `max_examples` labelled documents.
@@ -102,7 +99,11 @@ def train_toxicity(
     N-grams of the given `sizes` are taken within lower-cased words and the blanks around them.
     Null labels and rows without an id are ignored, a repeated id counts once, and no column but
     the text is an input. If no n-gram sets toxic examples apart, every text gets the same score,
-    which is below one half unless most examples are toxic.
+    which is below one half unless most examples are toxic. That is also the model of empty tables.
+
+    Ratios come from counts of all occurrences. Every hash bucket is a feature whose log ratio
+    exceeds MIN_RATIO in either direction, with a G statistic above MIN_EVIDENCE. Their number is
+    not limited, other than by that of the buckets.
     """
     docs = docs.select(ID, well_formed(TEXT).alias(TEXT))
     examples = written(labelled_sample(docs, labels, label, max_examples))
@@ -114,7 +115,7 @@ def train_toxicity(
 
     tasks = -(-count // EXAMPLES_PER_TASK)
     examples = examples.repartitionById(tasks, F.hash(ID)).sortWithinPartitions(ID)
-    buckets, ratios = _telling_buckets(_class_counts(examples, model.sizes), max_features)
+    buckets, ratios = _telling_buckets(_class_counts(examples, model.sizes))
     if not len(buckets):
         return model
     model = replace(model, buckets=buckets, ratios=ratios)
@@ -182,34 +183,33 @@ def _is_letter(character: str) -> bool:
 def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
     """How often clean and toxic examples hold each bucket.
 
-    Buckets that toxic ones hold less than twice are summed up under a null bucket.
+    Buckets that occur only once are summed up under a null bucket.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 << BUCKET_BITS, np.int32)
+        totals = np.zeros(2 << BUCKET_BITS, np.int64)
         for batch in batches:
             for some in (batch[part] for part in chunks(batch[TEXT], CHUNK_BYTES)):
                 owners, buckets, counts = _count_ngrams(some[TEXT], sizes)
-                places = 2 * buckets + some[LABEL].to_numpy()[owners]
-                np.add.at(totals, places, np.minimum(counts, MAX_COUNT_PER_TEXT).astype(np.int32))
-        offsets = np.arange(0, len(totals) + 1, COUNTS_PER_ROW)
-        yield pa.record_batch({"first": offsets[:-1] // 2, "counts": list_array(totals, offsets)})
+                np.add.at(totals, 2 * buckets + some[LABEL].to_numpy()[owners], counts)
+        for row, counts in enumerate(totals.reshape(-1, COUNTS_PER_ROW)):
+            yield pa.record_batch({"first": [row * COUNTS_PER_ROW // 2], "counts": [counts]})
 
     def add_up(parts: pa.Table) -> pa.Table:
         counts = parts["counts"].combine_chunks().flatten().to_numpy()
         counts = counts.reshape(len(parts), -1, 2).sum(axis=0)
-        is_listed = counts[:, 1] > 1
+        is_listed = counts.sum(axis=1) > 1
         buckets = np.append(parts["first"][0].as_py() + np.flatnonzero(is_listed), -1)
         clean, toxic = np.vstack([counts[is_listed], counts[~is_listed].sum(axis=0)]).T
         bucket = pa.array(buckets, mask=buckets < 0)
         return pa.table({"bucket": bucket, "clean": clean, "toxic": toxic})
 
-    parts = examples.mapInArrow(count, "first long, counts array<int>").groupBy("first")
+    parts = examples.mapInArrow(count, "first long, counts array<long>").groupBy("first")
     return written(parts.applyInArrow(add_up, "bucket long, clean long, toxic long"))
 
 
-def _telling_buckets(counts: DataFrame, limit: int) -> list[np.ndarray]:
-    """The buckets that lean most surely to toxic texts by the G-test, and their ratios."""
+def _telling_buckets(counts: DataFrame) -> list[np.ndarray]:
+    """The buckets that surely lean to either class by the G-test, and their signed ratios."""
     totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
 
     def scaled(kind: str) -> Column:
@@ -222,6 +222,6 @@ def _telling_buckets(counts: DataFrame, limit: int) -> list[np.ndarray]:
 
     ratio = F.log((scaled("toxic") + 2) / (scaled("clean") + 2))
     evidence = 2 * (surprise("clean") + surprise("toxic"))
-    telling = counts.dropna().where((ratio > MIN_RATIO) & (evidence > MIN_EVIDENCE))
-    chosen = telling.orderBy(-evidence, "bucket").limit(limit).select("bucket", ratio)
-    return [column.to_numpy() for column in chosen.toArrow().sort_by("bucket").columns]
+    telling = counts.dropna().where((F.abs(ratio) > MIN_RATIO) & (evidence > MIN_EVIDENCE))
+    chosen = telling.select("bucket", ratio).toArrow().sort_by("bucket")
+    return [column.to_numpy() for column in chosen.columns]

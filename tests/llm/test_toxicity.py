@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from daybeam.llm import queries, toxicity
+from daybeam.llm.arrays import GOLDEN
 from daybeam.llm.corpus import labelled_sample, read_table
 from daybeam.llm.toxicity import drop_toxic, train_toxicity
 from tests.conftest import sample_dir
@@ -32,6 +37,52 @@ def scores(spark, model, texts) -> list[float]:
     return [row.score for row in rows.values()]
 
 
+def plain_counts(text: str) -> Counter:
+    """The hash buckets of all n-grams that lie within a word and the blanks around it."""
+    counts = Counter()
+    for word in re.findall(r"\w+", text.lower()):
+        points = [0, *map(ord, word), 0]
+        for start in range(len(points)):
+            value = int(GOLDEN)
+            for size, point in enumerate(points[start : start + 10], start=1):
+                value = (value + point) * int(GOLDEN) % 2**64
+                counts[value >> 64 - toxicity.BUCKET_BITS] += size >= 3
+    return +counts
+
+
+def test_counts_ratios_and_scores_equal_a_plain_version(spark):
+    texts = [insulting(n, 30) if n % 2 else prose(n, 30) + " Kindly!" * (n % 9) for n in range(60)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(60)], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+
+    counts, ratios = list(map(plain_counts, texts)), {}
+    classes = [sum(counts[label::2], Counter()) for label in (0, 1)]
+    overall = classes[0] + classes[1]
+    factors = [(overall.total() + 2) / (own.total() + 1) for own in classes]
+    for bucket, count in overall.items():
+        seen = [own[bucket] for own in classes]
+        clean, toxic = scaled = np.multiply(seen, factors)
+        evidence = 2 * sum(n * math.log(m / count) for n, m in zip(seen, scaled) if n)
+        if abs(ratio := math.log((toxic + 2) / (clean + 2))) > 1.5 and evidence > 15:
+            ratios[bucket] = ratio
+    assert dict(zip(model.buckets, model.ratios)) == pytest.approx(ratios)
+    assert min(ratios.values()) < 0 < max(ratios.values())
+
+    frequencies = np.array([[own[bucket] for bucket in model.buckets] for own in counts]) * 1000
+    features = np.log1p(frequencies / [[len(text) + 250] for text in texts]) * model.ratios
+    expected = 1 / (1 + np.exp(-model.intercept - features @ model.weights))
+    assert scores(spark, model, texts) == pytest.approx(expected)
+    # At the optimum, the penalty's gradient balances that of the loss.
+    gradient = (expected - np.arange(60) % 2) @ features + 2 * model.weights
+    np.testing.assert_allclose(gradient, 0, atol=1e-3)
+
+
+def test_the_number_of_features_is_not_limited(spark):
+    leaning = "id AS bucket", "100 * (id % 2) AS clean", "100 - clean AS toxic"
+    buckets, ratios = toxicity._telling_buckets(spark.range(40_000).selectExpr(*leaning))
+    assert np.array_equal(buckets, np.arange(40_000)) and (ratios > 0).sum() == 20_000
+
+
 def test_held_out_documents_are_classified_well(spark):
     folder = sample_dir("sf0.1")
     rows, labels = by_id(queries.toxicity_scores(spark, folder)), stored(folder, "labels", "toxic")
