@@ -35,7 +35,7 @@ def encode_pieces(text: Column | str, model: PieceModel) -> Column:
 
     Each chunk of texts normalises and segments its distinct words once. Null and empty texts give
     no ids, and bytes that are not UTF-8 count as replacement characters. Every row is encoded by
-    itself, whatever its id and other columns.
+    itself, whatever its id, length and other columns, and no rows give no rows.
 
     Where two cuts of a word score the same under a unigram model, the library lets the rounding
     of the whole text's score decide. Here a word is always cut the same way, so these may differ.

@@ -117,7 +117,7 @@ def token_count(text: Column | str, table: MergeTable) -> Column:
     """The number of tokens in a whole text; 0 for a null or empty one.
 
     Nothing is added at either end, and a special token's string counts as that one token.
-    Every row is counted by itself, whatever its id and other columns.
+    Every row is counted by itself, whatever its id and other columns, and no rows give no rows.
     """
     return text_udf(lambda: _Counter(table).count_texts, "long", CHUNK_BYTES)(text)
 
