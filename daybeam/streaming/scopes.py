@@ -52,12 +52,12 @@ def rework(
     # The constant filters repeat part of the joins' conditions, so that Parquet can skip rows.
     is_recent = F.col(DAY) >= start
 
-    def scope(of_sites: DataFrame, coarse: Column, exact: Column, since: date) -> Scope:
+    def scope(of_sites: DataFrame, coarse: Column, exact: Column, since: date | None) -> Scope:
         chosen = broadcast_if_small(of_sites.withColumnRenamed(SITE, "_site"), sites)
         matches = (F.col(SITE) == F.col("_site")) & exact
         return Scope(
             pick=lambda rows: rows.where(coarse).join(chosen, matches, "semi"),
-            reaches=lambda month: month >= since.replace(day=1),
+            reaches=lambda month: month >= since.replace(day=1) if since else F.lit(True),
         )
 
     recent = checkpoint(series(scope(touched, is_recent, age <= 2 * LOOK_BACK_DAYS, start)))
@@ -67,10 +67,10 @@ def rework(
     names = [row[SITE] for row in unsettled.take(MAX_LISTED_SITES + 1)]
     is_unsettled = F.col(SITE).isin(names) if len(names) <= MAX_LISTED_SITES else F.lit(True)
     if names:
-        older = scope(unsettled, is_unsettled, age > 2 * LOOK_BACK_DAYS, date.min)
+        older = scope(unsettled, is_unsettled, age > 2 * LOOK_BACK_DAYS, None)
         recent = recent.unionByName(series(older))
     altered = F.isnull("_settled") | (age <= LOOK_BACK_DAYS)
-    return scope(touched, is_recent | is_unsettled, altered, date.min if names else start), recent
+    return scope(touched, is_recent | is_unsettled, altered, None if names else start), recent
 
 
 def _settled_sites(
