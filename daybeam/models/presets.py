@@ -101,7 +101,8 @@ SERVING = SiteLearners(
     [replace(SQUARED, name="serving")],
     {site: [_tuned(f"site_{site.lower()}", name="serving", seed=1)] for site in "ABC"},
 )
-FLEET = Learner("fleet", rounds=100, learning_rate=0.08, depth=6, min_leaf_rows=20, seed=30)
+# Spark ML gives its first tree full weight, so it needs far fewer rounds than the per-site learner.
+FLEET = Learner("fleet", rounds=25, learning_rate=0.08, depth=6, bins=64, min_leaf_rows=20, seed=30)
 
 FOREST = Learner(
     "forest",
@@ -170,11 +171,11 @@ PER_SITE_SEARCH = Search(
 )
 
 FLEET_SEARCH = Search(
-    replace(FLEET, bins=64),
+    FLEET,
     {
         "preparation": Choice(("mean", "stats", "calendar")),
         "loss": Choice(("squared", "absolute")),
-        "rounds": Range(4, 24, log=True),
+        "rounds": Range(2, 12, log=True),
         "learning_rate": Range(0.05, 0.5, log=True),
         "depth": Range(2, 6),
     },

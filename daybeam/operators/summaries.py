@@ -28,8 +28,18 @@ def summarise(
     Columns are turned long inside the aggregating stage, so only partial results are shuffled.
     This is several times faster than a wide aggregate, which is too large for code generation.
     """
-    values = rows.select("*", F.posexplode(array_of("double({0})", columns)).alias(INDEX, VALUE))
-    return _named(values.groupBy(*keys, INDEX).agg(*measures), columns)
+    return _named(_long(rows, columns).groupBy(*keys, INDEX).agg(*measures), columns)
+
+
+def summarise_with_medians(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *measures: Column
+) -> DataFrame:
+    """Like :func:`summarise`, with the exact ``median`` too, for groups of any size."""
+    return _named(bracketed_median(_long(rows, columns), [*keys, INDEX], VALUE, *measures), columns)
+
+
+def _long(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select("*", F.posexplode(array_of("double({0})", columns)).alias(INDEX, VALUE))
 
 
 def collect_each(
@@ -71,19 +81,20 @@ def sketched_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
 
 
-def bracketed_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def bracketed_median(rows: DataFrame, keys: Sequence[str], column: str, *more: Column) -> DataFrame:
     """Each group's exact ``median``, without gathering the group's values in one place.
 
     A mergeable sketch first brackets the middle values. Clamping all values to that bracket does
-    not move the median, and leaves a sliver of distinct values for the exact aggregate.
+    not move the median, and leaves a sliver of distinct values for the exact aggregate. ``more``
+    aggregates of the column are taken in the same pass.
     """
     margin = 3 / _BRACKET_ACCURACY
-    values = rows.select(*keys, column).dropna(subset=column)
+    values = rows.select(*keys, column)
     sketch = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
     brackets = values.groupBy(*keys).agg(sketch.alias("_bracket"))
     clamped = F.least(F.greatest(column, F.col("_bracket")[0]), F.col("_bracket")[1])
-    bracketed = join_summary(values, brackets, keys)
-    return bracketed.groupBy(*keys).agg(F.median(clamped).alias("median"))
+    median = F.median(F.when(F.isnotnull(column), clamped)).alias("median")
+    return join_summary(values, brackets, keys).groupBy(*keys).agg(median, *more)
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

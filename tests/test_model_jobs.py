@@ -183,7 +183,7 @@ def test_the_fleet_model_also_forecasts_sites_without_history(spark, data, fleet
     [part] = tmp_path.glob("submissions/*-fleet-model.csv/part-*")
     assert sorted(pd.read_csv(part)["id"]) == sorted(fleet["test_keys"]["id"])
     stages = StoredPipeline(spark, f"{tmp_path}/pipelines/fleet-model").load().stages
-    assert [stage.getNumTrees for stage in stages if hasattr(stage, "getNumTrees")] == [100]
+    assert [stage.getNumTrees for stage in stages if hasattr(stage, "getNumTrees")] == [25]
     assert StoredTable(spark, f"{tmp_path}/scales/fleet-model").exists()
 
 
