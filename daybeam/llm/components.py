@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.llm.corpus import join_aggregate
-from daybeam.runtime import written
+from daybeam.runtime import Scratch
 
 LINKS = "node long, parent long"
 BATCHES_AT_ONCE = 100
@@ -44,8 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are left. Links never multiply, and paths halve in every pass. A node with very many links
     meets only partial aggregates and joins that Spark can split.
     """
-    links = _downwards(links, F.col("node"), F.col("parent")).distinct()
-    links = written(links.mapInArrow(_contract, LINKS))
+    links, scratch = _downwards(links, F.col("node"), F.col("parent")).distinct(), Scratch()
+    links = scratch.write(links.mapInArrow(_contract, LINKS))
     while True:
         lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
         seen = join_aggregate(links, lowest, "node")
@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = F.when(is_lowest, F.col("node")).otherwise(F.col("lowest"))
         moved = (~is_lowest | F.col("next").isNotNull()).alias("moved")
         step = _downwards(seen, near, F.coalesce("next", "parent"), moved)
-        step = written(step.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
+        step = scratch.advance(step.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
         links = step.where(F.col("node") != F.col("parent")).drop("moved")
         if step.where("moved").isEmpty():
             return links

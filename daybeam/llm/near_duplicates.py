@@ -10,14 +10,15 @@
 5. Members that are still apart from their pivot, the strays, are compared with every member
    that counting cannot rule out. They go in growing waves, and each wave counts by the families
    linked so far. So a second huge group nearby is tied together by a few of its members, and
-   the rest of it is then ruled out.
+   the rest of it is then ruled out. These comparisons run in large tiles that carry no texts,
+   only packed sets of 64-bit shingle hashes.
 
 Tasks report one link per document, never the pairs they compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -30,17 +31,21 @@ from daybeam.llm.arrays import binary_array, chunks, list_array, offsets_of, run
 from daybeam.llm.components import LINKS, connected_components, lowest_linked
 from daybeam.llm.corpus import ID, TEXT, join_aggregate, one_per_id
 from daybeam.llm.lsh_forest import Forest
+from daybeam.llm.packed_sets import PACKED, PackedSets
 from daybeam.llm.shingles import overlaps, shingle_hashes, shingle_sets, signatures
-from daybeam.runtime import broadcast_if_small, written
+from daybeam.runtime import Scratch, broadcast_if_small, full_parallelism, written
 
 CHUNK_BYTES = 1 << 19
 BLOCK_SHINGLES = 500_000
 BLOCK_DOCUMENTS = 64
-RECHECK_DOCUMENTS = 512
+RECHECK_SHINGLES = 2_000_000
+RECHECK_DOCUMENTS = 4096
+ROWS_AT_ONCE = 64
 WAVE_GROWTH = 8
 
 HOOD, FAMILY = "neighbourhood", "family"
 _SIGNED = f"{ID} long, n_shingles long, digest binary, signature binary"
+_SIDE = f"{HOOD} long, side long, {PACKED}"
 _TALLIED = "hash long, lowest long, highest long, ids array<long>"
 
 
@@ -81,7 +86,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
-    """The row with the lowest id of each of :func:`near_duplicate_groups`, with all its columns."""
+    """The row with the lowest id of each of :func:`near_duplicate_groups`, with all its columns.
+
+    Of rows that share an id, that with the greatest text stays, and then the greatest other values.
+    """
     docs = one_per_id(docs, ID, TEXT)
     copies = near_duplicate_groups(docs, shingle_words, similarity).where(~F.col("kept"))
     copies = copies.select(F.col(ID).alias("copy"))
@@ -116,15 +124,34 @@ class _Measure:
                 )
 
     def compare(self, block: pa.Table) -> pa.Table:
-        """Link the asking documents of a block with all of it, and report the components."""
+        """Link the documents of a block with each other, and report the components."""
         # In a fixed order, a task that is repeated after a loss reports the same links.
-        block = block.sort_by([(ID, "ascending"), ("asks", "ascending")])
+        block = block.sort_by(ID)
+        ids = block[ID].to_numpy()
         sets = shingle_sets(block[TEXT].combine_chunks(), self.shingle_words)
-        ids, asking = block[ID].to_numpy(), np.flatnonzero(block["asks"].to_numpy())
-        sizes = sets.sizes[asking, None] + sets.sizes
-        left, right = np.nonzero(self.is_met(overlaps(sets, asking), sizes))
-        labels = lowest_linked(len(ids), asking[left], right)
-        return pa.table({"node": ids, "parent": ids[labels]})
+        linked = np.nonzero(self.is_met(overlaps(sets), sets.sizes[:, None] + sets.sizes))
+        return pa.table({"node": ids, "parent": ids[lowest_linked(len(ids), *linked)]})
+
+    def pack(self, side: pa.Table) -> pa.Table:
+        """The documents of one side of a tile as one row."""
+        side = side.sort_by(ID)
+        sets = PackedSets.of(side[ID].to_numpy(), side[TEXT].combine_chunks(), self.shingle_words)
+        return pa.table({HOOD: side[HOOD][:1], "side": side["side"][:1], **sets.to_row()})
+
+    def compare_sides(self, tile: pa.Table) -> pa.Table:
+        """Link the documents of a tile's two sides, and report the components."""
+        tile = tile.sort_by("asks")
+        one, other = (PackedSets.from_row(row) for row in (tile[:1], tile[-1:]))
+        ids = np.concatenate([one.ids, other.ids])
+        shared, labels = one.overlaps(other), np.arange(len(ids))
+        for start in range(0, len(one.ids), ROWS_AT_ONCE):
+            some = slice(start, start + ROWS_AT_ONCE)
+            apart = labels[: len(one.ids)][some, None] != labels[len(one.ids) :]
+            linked = self.is_met(shared[some].astype(np.int64), one.sizes[some, None] + other.sizes)
+            left, right = np.nonzero(linked & apart)
+            ends = labels[start + left], labels[len(one.ids) + right]
+            labels = lowest_linked(len(ids), *ends)[labels]
+        return pa.table({"node": ids, "parent": ids[labels]}).filter(ids != ids[labels])
 
     def tally(self, block: pa.Table) -> pa.Table:
         """Each shingle of a block: the families that hold it, and its holders if that is one."""
@@ -141,10 +168,9 @@ class _Measure:
         )
 
 
-def _block_count(documents: int) -> Column:
-    """An aggregate: how many blocks of `documents` documents or BLOCK_SHINGLES shingles to cut."""
-    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // documents))
-    return F.ceil(F.sum(load) / BLOCK_SHINGLES)
+def _block_count(documents: int, shingles: int) -> Column:
+    """An aggregate: how many blocks of so many documents, or so many shingles, to cut."""
+    return F.ceil(F.sum(F.greatest("n_shingles", F.lit(shingles // documents))) / shingles)
 
 
 def _own_block(blocks: str) -> Column:
@@ -160,7 +186,7 @@ def _members(planted: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     heads = neighbourhoods.select("parent").distinct().select("parent", "parent")
     members = neighbourhoods.union(heads).toDF(ID, HOOD).join(planted, ID)
     plans = members.groupBy(HOOD).agg(
-        _block_count(BLOCK_DOCUMENTS).alias("blocks"),
+        _block_count(BLOCK_DOCUMENTS, BLOCK_SHINGLES).alias("blocks"),
         F.max_by(ID, F.struct("company", ID)).alias("pivot"),
         F.min("n_shingles").alias("smallest"),
         F.bool_or(F.array_contains("places.crowded", True)).alias("crowded"),
@@ -174,24 +200,25 @@ def _block_links(members: DataFrame, measure: _Measure) -> DataFrame:
     """Links with the same components as all links within the blocks and with their pivots."""
     own = F.array(_own_block("blocks"))
     block = F.explode(F.when(F.col("is_pivot"), _all_blocks("blocks")).otherwise(own))
-    blocks = members.select(HOOD, block.alias("block"), ID, TEXT)
-    return _compare(blocks.withColumn("asks", F.lit(True)), measure)
+    return _compare(members.select(HOOD, block.alias("block"), ID, TEXT), measure.compare)
 
 
 def _completed(parents: DataFrame, members: DataFrame, measure: _Measure) -> DataFrame:
     """The components of all links within the neighbourhoods, given those that blocks found."""
-    divided = _in_families(members.where((F.col("blocks") > 1) | F.col("crowded")), parents)
+    members = members.where((F.col("blocks") > 1) | F.col("crowded"))
+    texts, divided = members.select(ID, TEXT), _in_families(members.drop(TEXT), parents)
     strays, wave = written(_apart_from_pivots(divided, divided)), 1
     while not strays.isEmpty():
-        hopeful = written(_hopeful(strays, divided, measure))
+        hopeful = _hopeful(strays, divided, texts, measure)
         if hopeful.isEmpty():
             break
         # A stray that cannot link beyond its family is no partner for the others either.
         divided = divided.join(strays.join(hopeful, ID, "left_anti"), ID, "left_anti")
         rows = _per_neighbourhood(hopeful, "rows", F.max("reach").alias("largest"))
         hopeful = hopeful.join(rows, HOOD).withColumn("row", _own_block("rows"))
-        tiles = _tiles(hopeful.where(F.col("row") < wave), divided.join(rows, HOOD), wave)
-        parents = connected_components(parents.union(_compare(tiles, measure)))
+        asking = hopeful.where(F.col("row") < wave)
+        tiles = _tiles(asking, divided.join(rows, HOOD), texts, wave, measure)
+        parents = connected_components(parents.union(_compare(tiles, measure.compare_sides)))
         waiting = hopeful.where(F.col("row") >= wave).select(ID)
         if waiting.isEmpty():
             break
@@ -201,18 +228,20 @@ def _completed(parents: DataFrame, members: DataFrame, measure: _Measure) -> Dat
     return parents
 
 
-def _compare(blocks: DataFrame, measure: _Measure) -> DataFrame:
-    return blocks.groupBy(HOOD, "block").applyInArrow(lambda rows: measure.compare(rows), LINKS)
+def _compare(blocks: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return blocks.groupBy(HOOD, "block").applyInArrow(lambda rows: link(rows), LINKS)
 
 
-def _hopeful(strays: DataFrame, members: DataFrame, measure: _Measure) -> DataFrame:
+def _hopeful(
+    strays: DataFrame, members: DataFrame, texts: DataFrame, measure: _Measure
+) -> DataFrame:
     """The strays that may link beyond their family, with the largest set they can `reach`.
 
     With other families, a stray can share only the shingles that its own does not hold alone.
     """
-    blocks = members.select(HOOD, _own_block("blocks").alias("block"), ID, FAMILY, TEXT)
-    blocks = blocks.groupBy(HOOD, "block")
-    tallies = written(blocks.applyInArrow(lambda rows: measure.tally(rows), _TALLIED))
+    blocks = members.select(HOOD, _own_block("blocks").alias("block"), ID, FAMILY)
+    blocks, scratch = blocks.join(texts, ID).groupBy(HOOD, "block"), Scratch()
+    tallies = scratch.write(blocks.applyInArrow(lambda rows: measure.tally(rows), _TALLIED))
     is_private = (F.min("lowest") == F.max("highest")).alias("is_private")
     private = tallies.groupBy("hash").agg(is_private).where("is_private")
     holders = join_aggregate(tallies, private, "hash").select(F.explode("ids").alias(ID))
@@ -221,28 +250,40 @@ def _hopeful(strays: DataFrame, members: DataFrame, measure: _Measure) -> DataFr
     fewest = F.col("n_shingles") + F.greatest("smallest", sharable)
     reach = F.ceil(sharable * float(1 + 1 / measure.threshold)) - F.col("n_shingles")
     strays = members.join(strays.join(holders.groupBy(ID).count(), ID, "left"), ID)
-    return strays.where(measure.is_met(sharable, fewest)).withColumn("reach", reach)
+    hopeful = strays.where(measure.is_met(sharable, fewest))
+    return scratch.advance(hopeful.withColumn("reach", reach))
 
 
 def _per_neighbourhood(members: DataFrame, blocks: str, *more: Column) -> DataFrame:
     """How many sides of tiles the members of each neighbourhood fill."""
-    plans = written(members.groupBy(HOOD).agg(_block_count(RECHECK_DOCUMENTS).alias(blocks), *more))
+    sides = _block_count(RECHECK_DOCUMENTS, RECHECK_SHINGLES).alias(blocks)
+    plans = written(members.groupBy(HOOD).agg(sides, *more))
     return broadcast_if_small(plans, plans.count())
 
 
-def _tiles(asking: DataFrame, members: DataFrame, wave: int) -> DataFrame:
-    """Blocks in which the first `wave` rows of strays meet all members that they can reach."""
-    partners = members.where(F.col("n_shingles") <= F.col("largest"))
-    columns = _per_neighbourhood(partners, "columns")
-    every_row = F.explode(F.sequence(F.lit(0), F.least("rows", F.lit(wave)) - 1))
-
-    def dealt(side: DataFrame, asks: bool, **places: Column) -> DataFrame:
-        block = (F.col("row") * F.col("columns") + F.col("column")).alias("block")
-        side = side.join(columns, HOOD).withColumns(places)
-        return side.select(HOOD, block, ID, TEXT, F.lit(asks).alias("asks"))
+def _tiles(
+    asking: DataFrame, members: DataFrame, texts: DataFrame, wave: int, measure: _Measure
+) -> DataFrame:
+    """Blocks in which the first `wave` rows of strays meet all members that they can reach.
 
-    asking = dealt(asking, True, column=F.explode(_all_blocks("columns")))
-    return asking.union(dealt(partners, False, row=every_row, column=_own_block("columns")))
+    Each row and each column is shingled and packed once, and only then copied to its tiles.
+    """
+    partners = members.where(F.col("n_shingles") <= F.col("largest"))
+    rows = F.least(F.max("rows"), F.lit(wave)).alias("rows")
+    grids, side = _per_neighbourhood(partners, "columns", rows), F.col("side")
+
+    def dealt(sides: DataFrame, asks: bool, across: str, block: Column) -> DataFrame:
+        groups = sides.toDF(HOOD, "side", ID).join(texts, ID).groupBy(HOOD, "side")
+        packed = groups.applyInArrow(lambda some: measure.pack(some), _SIDE)
+        copies = packed.join(grids, HOOD).withColumn("other", F.explode(_all_blocks(across)))
+        return copies.withColumns({"block": block, "asks": F.lit(asks)})
+
+    width, other = F.col("columns"), F.col("other")
+    columns = partners.select(HOOD, ID).join(grids, HOOD).select(HOOD, _own_block("columns"), ID)
+    tiles = dealt(asking.select(HOOD, "row", ID), True, "columns", side * width + other)
+    tiles = tiles.union(dealt(columns, False, "rows", other * width + side))
+    # Tiles are small but costly, so Spark must not coalesce them by their bytes.
+    return tiles.repartition(full_parallelism(texts.sparkSession), HOOD, "block")
 
 
 def _in_families(members: DataFrame, parents: DataFrame) -> DataFrame:

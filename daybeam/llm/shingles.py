@@ -62,18 +62,18 @@ def signatures(sets: ShingleSets, length: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(np.stack(minima, axis=1, dtype=np.uint64)).astype(np.uint8), digests
 
 
-def overlaps(sets: ShingleSets, asking: np.ndarray) -> np.ndarray:
-    """How many shingles each asking set shares with each other set, compared word by word."""
+def overlaps(sets: ShingleSets) -> np.ndarray:
+    """How many shingles each set shares with each other set, compared word by word."""
     shingles = number_rows(sets.codes)
     is_shared = np.bincount(shingles) > 1
     entries = is_shared[shingles]
     owners, columns = sets.owners[entries], offsets_of(is_shared)[shingles[entries]]
 
-    shared, width = np.zeros((len(asking), len(sets.sizes)), np.int64), int(is_shared.sum())
+    shared, width = np.zeros((len(sets.sizes),) * 2, np.int64), int(is_shared.sum())
     for start in range(0, width, SHINGLES_AT_ONCE):
         stop = min(start + SHINGLES_AT_ONCE, width)
         inside = (columns >= start) & (columns < stop)
         holds = np.zeros((len(sets.sizes), stop - start), np.float32)
         holds[owners[inside], columns[inside] - start] = 1
-        shared += (holds[asking] @ holds.T).astype(np.int64)
+        shared += (holds @ holds.T).astype(np.int64)
     return shared

@@ -6,24 +6,30 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybeam.llm import near_duplicates, queries, queries_sql
 from daybeam.llm.components import connected_components
 from daybeam.llm.lsh_forest import Forest
 from daybeam.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from daybeam.llm.packed_sets import PackedSets
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, edited, forms, prose, run_sql
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def by_brute_force(texts, size: int, percent: int) -> list[tuple]:
+def plain_sets(texts, size: int) -> list[set]:
     sets = []
     for words in (WORD.findall((text or "").translate(LOWER)) for text in texts):
         starts = range(max(len(words) - size + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + size]) for start in starts})
-    lowest = np.arange(len(texts))
+    return sets
+
+
+def by_brute_force(texts, size: int, percent: int) -> list[tuple]:
+    sets, lowest = plain_sets(texts, size), np.arange(len(texts))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         shared = len(a & b) if lowest[i] != lowest[j] else 0
         if shared and 100 * shared >= percent * (len(a) + len(b) - shared):
@@ -68,9 +74,10 @@ def test_a_crowd_loses_no_link_between_members_far_from_its_centre(spark, monkey
 def test_a_second_crowd_nearby_is_not_compared_member_by_member(spark, monkeypatch):
     compare, copies = near_duplicates._compare, []
 
-    def counting(blocks, measure):
-        copies.append(blocks.count())
-        return compare(blocks, measure)
+    def counting(blocks, link):
+        documents_per_row = "1" if "text" in blocks.columns else "size(ids)"
+        copies.append(blocks.selectExpr(f"sum({documents_per_row})").first()[0])
+        return compare(blocks, link)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
     monkeypatch.setattr(near_duplicates, "RECHECK_DOCUMENTS", 20)
@@ -101,6 +108,18 @@ def test_pairs_in_a_crowded_region_are_found_beyond_their_leaves(spark, monkeypa
     assert groups(spark, texts, 3, 85) == expected
 
 
+def test_packed_sets_are_small_and_overlap_exactly_as_the_plain_ones():
+    def packed(texts: list[str]) -> pa.Table:
+        return pa.table(PackedSets.of(np.arange(len(texts)), pa.array(texts), 3).to_row())
+
+    crowd = forms(pairs=150, changes=16, every=6)
+    assert packed(crowd).nbytes < len("".join(crowd)) / 15
+    texts = [f"{text} {prose(number % 100, 8)}" for number, text in enumerate(crowd)]
+    one, other = (PackedSets.from_row(packed(side)) for side in (texts[:130], texts[100:]))
+    sets = plain_sets(texts, 3)
+    assert one.overlaps(other).tolist() == [[len(a & b) for b in sets[100:]] for a in sets[:130]]
+
+
 def test_repeated_and_missing_ids_and_further_columns(spark):
     text = prose(3, 50)
     docs = documents(spark, [text, text, text, "a", "b", text], ids=[7, 7, -(2**63), 9, 9, None])
