@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybeam.functions.columns import other_columns, quoted
 from daybeam.llm.arrays import chunks
 from daybeam.runtime import full_parallelism
 
@@ -68,13 +69,15 @@ def text_udf(
 def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """Leave out rows without a key; of rows that share one, keep that with the greatest values.
 
-    Only the keys are shuffled unless one of them does repeat.
+    Ties go to the row whose other columns are greatest, written as JSON. Only the keys are
+    shuffled unless one of them does repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.select(key).groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
     place = f"place_{uuid.uuid4().hex}"
-    greatest_first = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, values))
+    rest = F.to_json(F.struct(*map(quoted, other_columns(rows, values))))
+    greatest_first = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, [*values, rest]))
     numbered = rows.withColumn(place, F.row_number().over(greatest_first))
     return numbered.where(F.col(place) == 1).drop(place)
 

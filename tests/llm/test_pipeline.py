@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -68,3 +69,20 @@ def test_no_near_copy_survives_in_a_crowd_of_one_template(spark, monkeypatch, tm
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
+
+
+@pytest.mark.parametrize("stage", ["near_duplicates", "repeated_spans"])
+def test_of_rows_with_one_id_and_text_the_greatest_source_stays(spark, tmp_path, stage):
+    docs = documents(spark, list("xxxyyy"), ids=[1, 1, 1, 2, 2, 2], sources=list("abccba"))
+    kept = by_id(dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)))
+    assert [row.source for row in kept.values()] == ["c", "c"]
+
+
+def test_repeated_and_missing_ids_and_a_very_long_text_pass_through_whole(spark, tmp_path):
+    texts = {1: prose(1, 200_000), 2: "zu " + prose(2, 50)}
+    docs = documents(spark, [texts[1], texts[2], texts[2], "less", "nobody's"], [1, 2, 2, 2, None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    decoded = tokens.select("doc_id", decode_pieces("token_ids", queries.piece_model())).collect()
+    assert dict(sorted(decoded, key=lambda row: len(row[1]))) == texts
