@@ -29,7 +29,8 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by 80% similarity of five-word shingles.
 
-    From here on rows without an id are gone, and each id has one row. Blank texts all stay.
+    From here on rows without an id are gone, and each id has one row: that with the greatest text,
+    and then the greatest other values. Blank texts all stay.
     """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
@@ -37,7 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that came earlier.
 
-    A document that loses all of its text is dropped; null and empty texts stay as they are.
+    A document that loses all of its text is dropped; null and empty texts stay as they are. Missing
+    and repeated ids fare as in the stage before.
     """
     docs = one_per_id(docs, ID, TEXT)
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_bytes"))
