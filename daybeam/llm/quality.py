@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,24 +17,23 @@ from daybeam.llm.arrays import (
     split_words,
     word_windows,
 )
-from daybeam.llm.corpus import ID, LABEL, TEXT, labelled_sample, text_udf
+from daybeam.llm.corpus import ID, LABEL, SPACE, TEXT, WORD, labelled_sample, text_udf
 from daybeam.llm.decision_lists import Rule, first_matching, learn_rules
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-SYMBOLS = "#*$%&|<>"
 CHUNK_BYTES = 1 << 19
 
-# The bytes that each character count counts. Bytes from C0 on open a character beyond ASCII.
-_COUNTED_BYTES = {
-    "word_chars": bytes([*range(0x80), *range(0xC0, 0x100)]).translate(None, b" \t\n\v\f\r"),
-    "n_symbols": SYMBOLS.encode(),
-    "n_capitals": string.ascii_uppercase.encode(),
-    "n_digits": string.digits.encode(),
-    "n_punctuation": string.punctuation.encode(),
+# The characters that each count counts, all of them ASCII.
+_CHARACTERS = {
+    "n_symbols": "[#*$%&|<>]",
+    "n_capitals": "[A-Z]",
+    "n_digits": "[0-9]",
+    "n_punctuation": r"\p{Punct}",
 }
-COUNTS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_vocabulary")
+_WORD_COUNTS = ("n_words", "n_repeat_words", "n_vocabulary")
+COUNTS = ("word_chars", *_CHARACTERS, "n_lines", "n_dup_lines", *_WORD_COUNTS)
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
@@ -46,9 +44,17 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     text holds twice or more. A null or empty text counts 0 throughout. Every row is counted by
     itself, whatever its id or length, and no rows give no rows.
     """
-    fields = ", ".join(f"{name} long" for name in COUNTS)
-    counts = text_udf(lambda: _count, fields, CHUNK_BYTES)(TEXT)
-    return docs.withColumns({name: counts[name] for name in COUNTS})
+    text, fields = F.coalesce(TEXT, F.lit("")), ", ".join(f"{name} long" for name in _WORD_COUNTS)
+    of_words = text_udf(lambda: _count_words, fields, CHUNK_BYTES)(TEXT)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    counts = {
+        "word_chars": F.length(F.regexp_replace(text, SPACE, "")),
+        **{name: F.regexp_count(text, F.lit(kind)) for name, kind in _CHARACTERS.items()},
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        **{name: of_words[name] for name in _WORD_COUNTS},
+    }
+    return docs.withColumns({name: counts[name].cast("long") for name in COUNTS})
 
 
 def statistics() -> dict[str, Column]:
@@ -97,20 +103,13 @@ def with_quality_verdicts(counted: DataFrame, rules: Sequence[Rule]) -> DataFram
     return counted.withColumns(verdicts)
 
 
-def _count(texts: pa.Array) -> pa.Array:
-    counted_as = np.stack([np.isin(range(256), list(kind)) for kind in _COUNTED_BYTES.values()])
-    by_text = []
-    for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
-        lines = [line for line in text.split(b"\n") if line.strip()]
-        characters = counted_as @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        by_text.append([*characters.tolist(), len(lines), len(lines) - len(set(lines))])
-
+def _count_words(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     owners = owners_of(np.diff(words.offsets))
     chosen = _in_repeated_windows(words), first_rows([owners, words.codes])
     by_word = [np.bincount(owners[some], minlength=len(texts)) for some in chosen]
-    columns = [np.diff(words.offsets), *np.array(by_text).T, *by_word]
-    return pa.StructArray.from_arrays([pa.array(column) for column in columns], COUNTS)
+    columns = [np.diff(words.offsets), *by_word]
+    return pa.StructArray.from_arrays([pa.array(column) for column in columns], _WORD_COUNTS)
 
 
 def _in_repeated_windows(words: Words) -> np.ndarray:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import string
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,17 @@ def test_counts_of_odd_and_long_texts_and_at_the_base_limits(spark):
     assert all(row.kept != row.base_failed for row in rows)
 
 
+def test_the_counts_that_only_learned_rules_use(spark):
+    texts = [*ODD_TEXTS, string.printable, "ÀÉ ٣ « » … AB 12 ?!", "a\n\n \r\na\r\na\n\u2028\n"]
+    kinds = string.ascii_uppercase, string.digits, string.punctuation
+    names = "n_capitals", "n_digits", "n_punctuation", "n_lines", "n_vocabulary"
+    rows = by_id(with_text_counts(documents(spark, texts)).select("doc_id", *names)).values()
+    for row, text in zip(rows, (text or "" for text in texts), strict=True):
+        characters = (sum(character in kind for character in text) for kind in kinds)
+        lines = sum(bool(WORD.search(line)) for line in text.split("\n"))
+        assert row[1:] == (*characters, lines, len(set(WORD.findall(text))))
+
+
 @pytest.mark.parametrize(("count", "labels"), [(0, [(1, 0)]), (3, []), (3, [(1, None), (None, 0)])])
 def test_without_usable_labels_only_the_base_rules_apply(spark, count, labels):
     counted = with_text_counts(documents(spark, [prose(1, 30)] * count, ids=[1, 1, None][:count]))
