@@ -47,7 +47,7 @@ def select_ensembles(
     rows = checkpoint(known.groupBy(SITE, *by).agg(forecasts, F.max(TARGET).alias(TARGET)))
     named = rows.select(SITE, F.explode(f"forecasts.{MODEL}").alias(MODEL))
     members = checkpoint(named.groupBy(SITE).agg(F.sort_array(F.collect_set(MODEL)).alias(MODEL)))
-    complete = rows.join(members, SITE).where(F.size("forecasts") == F.size(MODEL))
+    complete = join_summary(rows, members).where(F.size("forecasts") == F.size(MODEL))
     chosen = greedy_picks(complete.withColumn(VALUES, F.col(f"forecasts.{PREDICTION}")), rounds)
     each = F.inline(F.arrays_zip(MODEL, PICKS, F.col(WEIGHTS).alias("weight"), "member_mae"))
     return chosen.join(members, SITE).select(SITE, ROWS, each, "ensemble_mae")
