@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.columns import array_of
 from daybeam.operators.long_sites import LongSites
-from daybeam.schema import FEATURE, SITE
+from daybeam.schema import FEATURE, SITE, TARGET
 
 INDEX, VALUE = "_index", "value"
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -139,6 +139,13 @@ def site_medians(
     )
 
 
+def production_history(rows: DataFrame, long_sites: LongSites) -> DataFrame:
+    """Per site: its ``train_rows``, and their exact median production as a ``baseline``."""
+    counts = rows.groupBy(SITE).agg(F.count(F.lit(1)).alias("train_rows"))
+    medians = site_medians(rows, TARGET, long_sites).withColumnRenamed("median", "baseline")
+    return counts.join(medians, SITE, "left")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str] = (SITE,), how: str = "inner"
 ) -> DataFrame:

@@ -237,6 +237,27 @@ def test_a_rehearsal_scores_later_hours_from_earlier_history(spark, data, fleet,
     assert scores[None] == pytest.approx(overall) and len(scores) == 1 + sites.nunique()
 
 
+def test_a_rehearsal_takes_the_history_from_its_own_run_or_else_builds_it(
+    spark, data, fleet, tmp_path, monkeypatch
+):
+    def without_a_record(spark, tables, **_):
+        return tables["test_keys"].selectExpr("id", "0D AS prediction")
+
+    def history(folder: str, job) -> pd.DataFrame:
+        result = submission_rehearsal(spark, folder, str(tmp_path), job=job)
+        return as_pandas(result.select("location", "train_rows", "baseline").distinct())
+
+    with monkeypatch.context() as patch:
+        patch.delattr("daybeam.plans.rehearsal.training_set")
+        quick = partial(forecasts.forecast_stacked_mean, bases=[presets.RIDGE])
+        recorded = history(data.folder, quick)
+    assert recorded["train_rows"].any()
+    assert_same_rows(history(data.folder, without_a_record), recorded)
+    unmeasured = {**fleet, "train_targets": fleet["train_targets"][:0]}
+    later = history(write_tables(tmp_path / "unmeasured", unmeasured), without_a_record)
+    assert not later["train_rows"].any()
+
+
 def test_loaded_models_predict_as_they_did_when_fitted(spark, data):
     result = as_pandas(forecasts.stored_model_scoring(spark, data.folder))
     assert_same_rows(result[["id", "location", "time"]], data.test[["id", "location", "time"]])
