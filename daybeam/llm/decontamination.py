@@ -37,7 +37,7 @@ from daybeam.runtime import written
 ITEM_ID = "item_id"
 # Digits, letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SHARD_BYTES = 1 << 20
+SHARD_BYTES, MAX_SHARD_BYTES = 1 << 20, 1 << 22
 SHARD_WORDS = 1 << 20
 BLOCK_BYTES = 1 << 26
 _PLACE = "struct<word: long, byte: long>"
@@ -69,6 +69,10 @@ class Phrases(NamedTuple):
         words = split_words(rows["phrase"].combine_chunks())
         return cls(words, source_of, sources, items.dictionary)
 
+    def shard_bytes(self) -> int:
+        """Every shard is searched for all phrases, so the more there are, the more it holds."""
+        return min(max(SHARD_BYTES, len(self.words.codes)), MAX_SHARD_BYTES)
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Per document: n_words, the `spans` to remove, their n_hit words, and the `item_ids` found.
@@ -132,7 +136,8 @@ def _shared(block: DataFrame) -> Broadcast:
 
 
 def _searched(docs: DataFrame, phrases: Broadcast) -> DataFrame:
-    search = text_udf(lambda: partial(_search_texts, phrases.value), _FINDINGS, SHARD_BYTES)
+    shard_bytes = phrases.value.shard_bytes()
+    search = text_udf(lambda: partial(_search_texts, phrases.value), _FINDINGS, shard_bytes)
     return docs.select(ID, search(TEXT).alias("found")).select(ID, "found.*")
 
 

@@ -10,6 +10,8 @@ from daybeam.llm.arrays import offsets_of
 _KEY_BITS = 21
 MAX_SYMBOLS = (1 << _KEY_BITS) - 3
 SAMPLE_EVERY = 8
+# The bounds of so many phrases stay in the processor's cache.
+PHRASES_AT_ONCE = 1 << 14
 
 
 class BitVector:
@@ -90,16 +92,25 @@ class FMIndex:
     def search(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first row and the number of rows that begin with each phrase, by backward search.
 
-        Phrase i is ``symbols[offsets[i]:offsets[i + 1]]``.
+        Phrase i is ``symbols[offsets[i]:offsets[i + 1]]``, and none may be empty.
         """
-        lengths = np.diff(offsets)
-        bounds = np.repeat([[0], [self.first_rows[-1]]], len(lengths), axis=1)
-        live, matched = np.arange(len(lengths)), 0
+        bounds = np.zeros((2, len(offsets) - 1), np.int64)
+        occurs = np.diff(self.first_rows)[1:] > 0
+        possible = np.flatnonzero(np.logical_and.reduceat(occurs[symbols], offsets[:-1]))
+        for start in range(0, len(possible), PHRASES_AT_ONCE):
+            some = possible[start : start + PHRASES_AT_ONCE]
+            bounds[:, some] = self._bounds(symbols, offsets[some], offsets[some + 1])
+        return bounds[0], bounds[1] - bounds[0]
+
+    def _bounds(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The rows of a phrase's last symbol need no rank; each earlier symbol narrows them."""
+        lengths, bounds = ends - starts, self.first_rows[symbols[ends - 1] + np.array([[1], [2]])]
+        live, matched = np.arange(len(lengths)), 1
         while len(live := live[(lengths[live] > matched) & (bounds[0, live] < bounds[1, live])]):
             matched += 1
-            symbol = symbols[offsets[live + 1] - matched] + 1
+            symbol = symbols[ends[live] - matched] + 1
             bounds[:, live] = self.first_rows[symbol] + self.preceding.rank(symbol, bounds[:, live])
-        return bounds[0], bounds[1] - bounds[0]
+        return bounds
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Where the suffixes of these rows start, found by stepping back to a sampled one."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from daybeam.llm import decontamination, queries, queries_sql
+from daybeam.llm import decontamination, fm_index, queries, queries_sql
 from daybeam.llm.arrays import offsets_of
 from daybeam.llm.decontamination import find_contamination, remove_contamination
 from daybeam.llm.fm_index import FMIndex, WaveletTree
@@ -38,7 +38,8 @@ def plain_findings(text: str | None, items: list[tuple], window: int) -> tuple:
 
 
 @pytest.mark.parametrize(("size", "alphabet"), [(0, 1), (63, 1), (127, 2), (500, 3), (900, 70)])
-def test_the_index_finds_what_a_scan_finds(size, alphabet):
+def test_the_index_finds_what_a_scan_finds(monkeypatch, size, alphabet):
+    monkeypatch.setattr(fm_index, "PHRASES_AT_ONCE", 7)
     draw = np.random.default_rng(size)
     text = draw.integers(0, alphabet, size)
     phrases = [draw.integers(0, alphabet + 1, draw.integers(1, 5)) for _ in range(60)]
