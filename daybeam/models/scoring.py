@@ -7,8 +7,7 @@ result, and a batch makes that one row for thousands.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybeam.functions.columns import quoted, total_of
-from daybeam.models.examples import INPUTS, Examples, input_matrix
+from daybeam.models.examples import INPUTS, Examples
 from daybeam.models.regressor import PARAMETER_TYPE, Regressor
 from daybeam.operators.long_sites import row_limit
 from daybeam.runtime import broadcast_if_small, full_parallelism
@@ -60,24 +59,33 @@ def model_rows(trained: Iterable[tuple[dict, Regressor]]) -> pa.Table:
 def model_output(model: Column, inputs: Column) -> Column:
     """What a model's parameters predict for an array of inputs."""
 
-    def prepared(value: Column, index: Column) -> Column:
+    def output(x: Column) -> Column:
+        start = _before_trees(model, x)
+        return F.aggregate(model["roots"], start, lambda total, root: total + _leaf(model, root, x))
+
+    # Passing the prepared inputs through a lambda computes them once, not at every node.
+    return F.transform(F.array(_prepared(model, inputs)), output)[0]
+
+
+def _prepared(model: Column, inputs: Column) -> Column:
+    def standardised(value: Column, index: Column) -> Column:
         filled = F.when(F.abs(value) < np.inf, value).otherwise(model["median"][index])
         return (filled - model["mean"][index]) / model["scale"][index]
 
-    def output(x: Column) -> Column:
-        def descend(node: Column, _: Column) -> Column:
-            goes_right = x[model["feature"][node]] > model["threshold"][node]
-            return model["left"][node] + goes_right.cast("int")
+    return F.transform(inputs, standardised)
 
-        def add_tree(total: Column, root: Column) -> Column:
-            levels = F.array_repeat(root, model["depth"])
-            return total + model["value"][F.aggregate(levels, root, descend)]
 
-        linear = total_of(F.zip_with(x, model["weights"], lambda value, weight: value * weight))
-        return F.aggregate(model["roots"], model["intercept"] + linear, add_tree)
+def _before_trees(model: Column, x: Column) -> Column:
+    terms = F.zip_with(x, model["weights"], lambda value, weight: value * weight)
+    return model["intercept"] + total_of(terms)
 
-    # Passing the prepared inputs through a lambda computes them once, not at every node.
-    return F.transform(F.array(F.transform(inputs, prepared)), output)[0]
+
+def _leaf(model: Column, root: Column, x: Column) -> Column:
+    def descend(node: Column, _: Column) -> Column:
+        goes_right = x[model["feature"][node]] > model["threshold"][node]
+        return model["left"][node] + goes_right.cast("int")
+
+    return model["value"][F.aggregate(F.array_repeat(root, model["depth"]), root, descend)]
 
 
 def predict(examples: Examples, models: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -99,10 +107,34 @@ def predict_each(examples: Examples, models: DataFrame) -> DataFrame:
 
 def errors_by_round(examples: Examples, models: DataFrame) -> DataFrame:
     """With one model per site: its squared error after each tree, off and on its held-out fold."""
-    schema = f"{SITE} string, trees long, held boolean, n long, total double"
-    sums = _batches(examples, models).dropna(subset="models").mapInArrow(_error_sums, schema)
-    mean = "try_divide(sum(total) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
-    return sums.groupBy(SITE, F.col("trees").cast("int").alias("boosting_round")).agg(
+    model, held_out = (F.col("models")[0][name] for name in (PARAMETERS, HELD_OUT))
+
+    def state(misses: Column, totals: Column) -> Column:
+        """All rows' misses, and the sums of their squares after each tree so far."""
+
+        def with_total(own: Column) -> Column:
+            total = total_of(F.transform(own, lambda miss: miss * miss))
+            return F.struct(own.alias("misses"), F.array_append(totals, total).alias("totals"))
+
+        return F.transform(F.array(misses), with_total)[0]
+
+    def add_tree(before: Column, root: Column) -> Column:
+        misses = F.zip_with(before["misses"], "x", lambda miss, x: miss + _leaf(model, root, x))
+        return state(misses, before["totals"])
+
+    def side(is_held: Column) -> Column:
+        rows = F.filter("rows", lambda row: (row[FOLD] == held_out) == is_held)
+        x = F.transform(rows, lambda row: _prepared(model, row[INPUTS]))
+        return F.struct(is_held.alias("held"), x.alias("x"), rows[TARGET].alias("y"))
+
+    batches = _batches(examples, models).dropna(subset="models")
+    sides = batches.select(SITE, "models", F.inline(F.transform(F.lit([False, True]), side)))
+    first = F.zip_with("x", "y", lambda x, y: _before_trees(model, x) - y)
+    last = F.aggregate(model["roots"], state(first, F.array().cast("array<double>")), add_tree)
+    sums = sides.select(SITE, "held", F.size("y").alias("n"), last["totals"].alias("totals"))
+    sums = sums.select(SITE, "held", "n", F.posexplode("totals"))
+    mean = "try_divide(sum(col) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
+    return sums.groupBy(SITE, F.col("pos").alias("boosting_round")).agg(
         F.expr(mean.format("NOT held")).alias("train_mse"),
         F.expr(mean.format("held")).alias("holdout_mse"),
     )
@@ -154,16 +186,3 @@ def _scored(examples: Examples, models: DataFrame, names: Column) -> DataFrame:
         return row.withField(_SCORES, F.transform(names, lambda name: score(row, name)))
 
     return _batches(examples, models).select(F.inline(F.transform("rows", with_scores)))
-
-
-def _error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for site, rows, [fit] in zip(batch[SITE].to_pylist(), batch["rows"], batch["models"]):
-            rows, sums = pa.Table.from_struct_array(rows.values), []
-            held, measured = rows[FOLD].to_numpy() == fit[HELD_OUT].as_py(), rows[TARGET].to_numpy()
-            stages = Regressor.from_parameters(fit[PARAMETERS]).staged(input_matrix(rows))
-            for trees, predictions in enumerate(chain.from_iterable(stages)):
-                for side in (False, True):
-                    squares = (predictions - measured)[held == side] ** 2
-                    sums.append((site, trees, side, len(squares), squares.sum()))
-            yield pa.record_batch(list(zip(*sums)), [SITE, "trees", "held", "n", "total"])

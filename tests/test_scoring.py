@@ -9,7 +9,7 @@ import pytest
 from daybeam.models import presets, scoring
 from daybeam.models.examples import Examples
 from daybeam.models.regressor import learn
-from daybeam.models.scoring import model_rows, predict, predict_each
+from daybeam.models.scoring import errors_by_round, model_rows, predict, predict_each
 from daybeam.operators.folds import UNSEEN
 from tests.compare import PYTHON_NODES, as_pandas
 
@@ -57,6 +57,24 @@ def test_walking_trees_in_the_jvm_equals_numpy_for_every_family(scoring_inputs,
     np.testing.assert_array_equal(side_by_side[NAMES], own[NAMES])
 
 
+def test_errors_after_every_tree_equal_numpy_without_python_workers(
+    spark, x, models, monkeypatch, capsys
+):
+    monkeypatch.setattr(scoring, "BATCH_ROWS", 100)
+    y, fold = np.arange(len(x)) % 90.0, np.arange(len(x), dtype=np.int32) // 897
+    rows = pd.DataFrame(x, columns=INPUTS).assign(location="A", pv_measurement=y, fold=fold)
+    fit = {"location": "A", "learner": {"name": "deep"}, "held_out": 1}
+    table = spark.createDataFrame(model_rows([(fit, models[-1])]))
+    errors = errors_by_round(Examples.pack(spark.createDataFrame(rows), INPUTS), table)
+    errors.explain()
+    assert not re.search(PYTHON_NODES, capsys.readouterr().out)
+
+    trace = as_pandas(errors).sort_values("boosting_round")
+    squares = (np.concatenate(list(models[-1].staged(x))) - y) ** 2
+    np.testing.assert_allclose(trace["train_mse"], squares[:, fold == 0].mean(axis=1))
+    np.testing.assert_allclose(trace["holdout_mse"], squares[:, fold == 1].mean(axis=1))
+
+
 def test_scoring_needs_no_python_worker_and_no_single_task(scoring_inputs, capsys):
     predict(*scoring_inputs, NAMES).explain()
     assert not re.search(f"{PYTHON_NODES}|SinglePartition", capsys.readouterr().out)
