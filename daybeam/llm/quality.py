@@ -32,6 +32,8 @@ _CHARACTERS = {
     "n_digits": "[0-9]",
     "n_punctuation": r"\p{Punct}",
 }
+# Runs of anything but ASCII capitals, digits and punctuation.
+_UNCOUNTED = "[^!-`{-~]+"
 _WORD_COUNTS = ("n_words", "n_repeat_words", "n_vocabulary")
 COUNTS = ("word_chars", *_CHARACTERS, "n_lines", "n_dup_lines", *_WORD_COUNTS)
 
@@ -47,9 +49,11 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     text, fields = F.coalesce(TEXT, F.lit("")), ", ".join(f"{name} long" for name in _WORD_COUNTS)
     of_words = text_udf(lambda: _count_words, fields, CHUNK_BYTES)(TEXT)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # One pass leaves the few characters that any of the counts looks for.
+    counted = F.regexp_replace(text, _UNCOUNTED, "")
     counts = {
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")),
-        **{name: F.regexp_count(text, F.lit(kind)) for name, kind in _CHARACTERS.items()},
+        **{name: F.regexp_count(counted, F.lit(kind)) for name, kind in _CHARACTERS.items()},
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         **{name: of_words[name] for name in _WORD_COUNTS},
