@@ -220,7 +220,7 @@ def _choose_splits(
             index, bins, *values = cells.values.flatten().to_numpy().reshape(-1, 4).T
             sums = np.zeros((2, inputs, learner.bins), np.int64)
             sums[:, index, bins] = values
-            offered = offered_inputs(learner, tree, inputs)[level]
+            offered = offered_inputs(learner, tree, inputs)[level].repeat(learner.bins)
             below = sums.cumsum(axis=2).reshape(2, 1, -1)
             [cell], [gain], *_ = best_splits(learner, node["count"], offered, *below)
             if (gain := gain * unit * unit) > learner.min_gain:

@@ -7,7 +7,8 @@ partitions of a long site lead to the same trees.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -105,7 +106,7 @@ def best_splits(
     """Each node's best (input, bin) cell, its gain, and the rows that go to either side.
 
     `left_rows` and `left_sum` hold, per node and cell, the rows and gradients up to that bin.
-    `count` is the number of rows in the whole fit.
+    `offered` marks the cells to choose from, and `count` is the number of rows in the whole fit.
     """
     # Single precision is faster, and serves while it holds every count exactly.
     number_type = np.float32 if count < 2**20 else float
@@ -120,10 +121,8 @@ def best_splits(
     score = left_sum.astype(number_type)
     score -= on_left * (total / weight).astype(number_type)[:, None]
     score *= score
-    score /= on_left * on_right
-    score *= is_allowed
-    if not offered.all():
-        score.reshape(len(score), -1, learner.bins)[:, ~offered] = 0
+    score /= np.multiply(on_left, on_right, out=on_left)
+    score *= is_allowed if offered.all() else is_allowed & offered
     best = np.arange(len(score)), score.argmax(axis=1)
     # The margin keeps rounding noise from passing as a gain.
     gain = score[best] * weight + total**2 * (1 / weight - (1 + 1e-9) / (rows + penalty))
@@ -135,38 +134,60 @@ def grow_trees(learner: Learner, x: np.ndarray, residual: np.ndarray, keys: np.n
     borders = _borders(learner, x)
     binned = np.column_stack(list(map(np.searchsorted, borders, x.T))).astype(np.uint16)
     split_unit, leaf_unit = rounding_units(learner, np.abs(residual).max())
-    boosted, varying = learner.kind == "boosted", np.isfinite(borders[:, 0])
+    cells_of = lru_cache(1)(partial(_Cells.of, binned, borders))
+    boosted, varying = learner.kind == "boosted", np.array([len(own) > 1 for own in borders])
     rate = learner.learning_rate if boosted else 1 / learner.rounds
     grown, root, sampled = [], 0, np.arange(len(x))
     for tree in range(learner.rounds):
         if learner.row_share < 1:
             sampled = np.flatnonzero(is_sampled(keys, learner.seed, tree, learner.row_share))
         offered = offered_inputs(learner, tree, x.shape[1]) & varying
-        chosen = np.flatnonzero(offered.any(axis=0)) if offered.any() else np.zeros(1, int)
+        cells = cells_of(tuple(np.flatnonzero(offered.any(axis=0)).tolist()) or (0,))
         gradient = np.rint(residual / split_unit) if split_unit else np.sign(residual)
-        rows = _Rows(binned.take(chosen, axis=1), gradient, sampled, learner.bins)
-        column, cut, left, gain = _grow(learner, rows, offered[:, chosen], split_unit or 1)
+        rows = _Rows(cells, gradient, sampled)
+        cut, left, gain = _grow(learner, rows, offered, split_unit or 1)
 
-        feature, leaves = chosen[column], rows.node[sampled]
+        leaves = rows.node[sampled]
         value = rate * _leaf_steps(learner, len(left), leaves, residual[sampled], leaf_unit)
         if boosted:
             residual = residual - value[rows.node]
-        grown.append(([root], feature, borders[feature, cut], left + root, value, gain))
+        grown.append(([root], cells.feature[cut], cells.border[cut], left + root, value, gain))
         root += len(left)
     return Trees.of(*map(np.concatenate, zip(*grown)))
 
 
-def _borders(learner: Learner, x: np.ndarray) -> np.ndarray:
+def _borders(learner: Learner, x: np.ndarray) -> list[np.ndarray]:
     """Per input, ending in infinity: borders between all values if few, else at its ranks."""
-    borders = np.full((x.shape[1], learner.bins), np.inf)
-    for row, values, ranks in zip(borders, np.sort(x.T), border_ranks(learner, *x.shape)):
+    borders = []
+    for values, ranks in zip(np.sort(x.T), border_ranks(learner, *x.shape)):
         if len(changes := np.flatnonzero(np.diff(values)) + 1) < learner.bins:
             ranks = changes
-        between = np.unique((values[ranks - 1] + values[ranks]) / 2)
-        row[: len(between)] = between
+        borders.append(np.append(np.unique((values[ranks - 1] + values[ranks]) / 2), np.inf))
     return borders
 
 
+class _Cells(NamedTuple):
+    """The bins of some inputs end to end, each with its `feature`, `column` and upper `border`.
+
+    Flags, rain and all that is zero at night have far fewer bins than a learner allows, and so
+    take up less of every histogram. `of_rows` holds each row's cell in each column.
+    """
+
+    feature: np.ndarray
+    column: np.ndarray
+    border: np.ndarray
+    ends: np.ndarray
+    of_rows: np.ndarray
+
+    @classmethod
+    def of(cls, binned: np.ndarray, borders: list[np.ndarray], inputs: Sequence[int]) -> _Cells:
+        own = [borders[index] for index in inputs]
+        widths = np.array(list(map(len, own)))
+        column, ends = np.repeat(np.arange(len(own)), widths), widths.cumsum()
+        of_rows = binned.take(inputs, axis=1) + (ends - widths)
+        return cls(np.take(inputs, column), column, np.concatenate(own), ends, of_rows)
+
+
 class _Level(NamedTuple):
     """The nodes that may split next: all `larger` siblings, then the `smaller` that are open.
 
@@ -186,21 +207,21 @@ class _Level(NamedTuple):
 class _Rows:
     """Binned rows on their way down one tree."""
 
-    def __init__(self, binned: np.ndarray, gradient: np.ndarray, sampled: np.ndarray, bins: int):
-        self.binned, self.sampled, self.bins = binned, sampled, bins
-        self.node, self.last_level = np.zeros(len(binned), int), None
+    def __init__(self, cells: _Cells, gradient: np.ndarray, sampled: np.ndarray):
+        self.cells, self.sampled = cells, sampled
+        self.node, self.last_level = np.zeros(len(gradient), int), None
+        self.starts = np.arange(0, cells.of_rows.size, len(cells.ends))
         # A sum of these weights holds a row count in its low bits and a gradient sum above them.
-        self.count_bits = len(binned).bit_length()
+        self.count_bits = len(gradient).bit_length()
         self.weight = (gradient.astype(np.int64) << self.count_bits) + 1
 
-    def descend(self, column: np.ndarray, cut: np.ndarray, left: np.ndarray) -> None:
-        starts = np.arange(0, self.binned.size, self.binned.shape[1])
-        seen = self.binned.take(starts + column[self.node])
+    def descend(self, cut: np.ndarray, left: np.ndarray) -> None:
+        seen = self.cells.of_rows.take(self.starts + self.cells.column[cut][self.node])
         self.node = left[self.node] + (seen > cut[self.node])
 
     def histograms(self, level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few nodes at a time, per input and bin: the rows and gradients up to that bin."""
-        nodes, cells = level.nodes(), self.binned.shape[1] * self.bins
+        nodes, cells = level.nodes(), len(self.cells.border)
         held, step = max(1, _MAX_CELLS // cells), max(1, _CHUNK // cells)
         of_parents, self.last_level = self.last_level, None
         for start in range(0, len(nodes), held):
@@ -219,36 +240,37 @@ class _Rows:
                 yield some & ((1 << self.count_bits) - 1), some >> self.count_bits
 
     def _sums_below(self, node_count: int, nodes: np.ndarray) -> np.ndarray:
-        inputs, place = self.binned.shape[1], np.full(node_count, -1)
-        place[nodes] = np.arange(len(nodes))
-        place = place[self.node]
-        members = self.sampled[place[self.sampled] >= 0]
-        first_cells = self.bins * np.arange(len(nodes) * inputs).reshape(len(nodes), inputs)
-        sums, step = np.zeros(first_cells.size * self.bins, np.int64), max(1, _CHUNK // inputs)
+        ends, first_cell = self.cells.ends, np.full(node_count, -1)
+        sums, step = np.zeros((len(nodes), ends[-1]), np.int64), max(1, _CHUNK // len(ends))
+        first_cell[nodes] = np.arange(0, sums.size, ends[-1])
+        first_cell = first_cell[self.node]
+        members = self.sampled[first_cell[self.sampled] >= 0]
         for some in (members[start : start + step] for start in range(0, len(members), step)):
-            cells = first_cells.take(place[some], axis=0)
-            cells += self.binned.take(some, axis=0)
-            np.add.at(sums, cells.ravel(), np.repeat(self.weight[some], inputs))
-        return sums.reshape(-1, self.bins).cumsum(axis=1).reshape(len(nodes), -1)
+            cells = self.cells.of_rows.take(some, axis=0)
+            if len(nodes) > 1:
+                cells += first_cell[some, None]
+            np.add.at(sums.ravel(), cells.ravel(), self.weight[some].repeat(len(ends)))
+        # Each input's bins add up to the node's total, so taking that off restarts the running sum.
+        sums[:, ends[:-1]] -= sums[:, : ends[0]].sum(axis=1, keepdims=True)
+        return sums.cumsum(axis=1)
 
 
 def _grow(learner: Learner, rows: _Rows, offered: np.ndarray, unit: float) -> list[np.ndarray]:
-    """One tree. A row goes left if its bin in a node's `column` is at most its `cut`."""
+    """One tree. A row goes left if, in the column of a node's `cut`, its cell is at most that."""
     count, level = len(rows.node), _Level()
     capacity = min(2 * count, 2 << learner.depth)
-    column, size, gain = np.zeros(capacity, int), np.zeros(capacity, int), np.zeros(capacity)
-    cut, left = np.full(capacity, learner.bins - 1), np.arange(capacity)
-    for inputs in offered:
-        found = [best_splits(learner, count, inputs, *sums) for sums in rows.histograms(level)]
+    size, gain = np.zeros(capacity, int), np.zeros(capacity)
+    cut, left = np.full(capacity, rows.cells.ends[0] - 1), np.arange(capacity)
+    for cells in offered.repeat(np.bincount(rows.cells.feature, None, offered.shape[1]), axis=1):
+        found = [best_splits(learner, count, cells, *sums) for sums in rows.histograms(level)]
         cell, merit, left_rows, right_rows = map(np.concatenate, zip(*found))
         merit = merit * unit * unit
         splits = np.flatnonzero(merit > learner.min_gain)
         parents, end = level.nodes()[splits], level.node_count + 2 * len(splits)
         children = np.arange(level.node_count, end, 2)
-        column[parents], cut[parents] = np.divmod(cell[splits], learner.bins)
-        left[parents], gain[parents] = children, merit[splits]
+        cut[parents], left[parents], gain[parents] = cell[splits], children, merit[splits]
         size[children], size[children + 1] = left_rows[splits], right_rows[splits]
-        rows.descend(column, cut, left)
+        rows.descend(cut[:end], left)
 
         leans_right = size[children + 1] >= size[children]
         larger, smaller = children + leans_right, children + ~leans_right
@@ -256,7 +278,7 @@ def _grow(learner: Learner, rows: _Rows, offered: np.ndarray, unit: float) -> li
         level = _Level(larger[goes_on], smaller[goes_on], is_open[goes_on], splits[goes_on], end)
         if not goes_on.any():
             break
-    return [array[: level.node_count] for array in (column, cut, left, gain)]
+    return [array[: level.node_count] for array in (cut, left, gain)]
 
 
 def _leaf_steps(

@@ -50,6 +50,14 @@ def test_a_tree_with_255_bins_equals_exhaustive_search_on_200_values():
     np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, y, 5))
 
 
+@pytest.mark.parametrize("values", [(2, 40, 1, 3, 9), (40, 2, 9, 1, 2), (1, 7, 2, 2, 60)])
+def test_inputs_with_unequal_numbers_of_values_equal_exhaustive_search(values):
+    x, y = sample(600)
+    x = (x * values).astype(int).astype(float)
+    model = fit(x, y, replace(ONE_TREE, depth=5))
+    np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, y, 5))
+
+
 def test_one_deep_tree_can_use_every_border():
     x = np.repeat(np.arange(200.0), 5)[:, None]
     model = fit(x, x[:, 0], replace(ONE_TREE, depth=13, bins=255))
