@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from daybeam.llm.arrays import offsets_of, runs
 from daybeam.llm.corpus import ID, TEXT, lower_ascii, quotient, well_formed
 from daybeam.llm.position_index import near_strings
-from daybeam.runtime import written
+from daybeam.runtime import Scratch, written
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 BLOCK_WORDS, BLOCK_POSITIONS = 4096, 32
@@ -148,9 +148,9 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _roots(formed: DataFrame) -> DataFrame:
     """word and root, for the words with a form. Every pass doubles the steps taken."""
-    links = formed.dropna(subset="form").selectExpr("word", "form AS root")
+    links, scratch = formed.dropna(subset="form").selectExpr("word", "form AS root"), Scratch()
     while True:
-        further = written(links.join(links.toDF("root", "next"), "root", "left"))
+        further = scratch.advance(links.join(links.toDF("root", "next"), "root", "left"))
         links = further.selectExpr("word", "nvl(next, root) AS root")
         if further.dropna(subset="next").isEmpty():
             return links
