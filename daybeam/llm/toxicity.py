@@ -28,7 +28,7 @@ BUCKET_BITS = 22
 CHUNK_BYTES = 1 << 17
 SLAB_CHARACTERS = 1 << 19
 EXAMPLES_PER_TASK = 5000
-COUNTS_PER_ROW = 1 << 14
+BUCKETS_PER_BATCH = 1 << 16
 MIN_RATIO, MIN_EVIDENCE = 1.5, 15.0
 # Frequencies are per 1000 characters, with short texts padded so that one word cannot dominate.
 FREQUENCY_UNIT, LENGTH_PADDING = 1000, 250
@@ -181,10 +181,7 @@ def _is_letter(character: str) -> bool:
 
 
 def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
-    """How often clean and toxic examples hold each bucket.
-
-    Buckets that occur only once are summed up under a null bucket.
-    """
+    """How often clean and toxic examples hold each bucket that occurs at all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 << BUCKET_BITS, np.int64)
@@ -192,25 +189,18 @@ def _class_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
             for some in (batch[part] for part in chunks(batch[TEXT], CHUNK_BYTES)):
                 owners, buckets, counts = _count_ngrams(some[TEXT], sizes)
                 np.add.at(totals, 2 * buckets + some[LABEL].to_numpy()[owners], counts)
-        for row, counts in enumerate(totals.reshape(-1, COUNTS_PER_ROW)):
-            yield pa.record_batch({"first": [row * COUNTS_PER_ROW // 2], "counts": [counts]})
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        counts = parts["counts"].combine_chunks().flatten().to_numpy()
-        counts = counts.reshape(len(parts), -1, 2).sum(axis=0)
-        is_listed = counts.sum(axis=1) > 1
-        buckets = np.append(parts["first"][0].as_py() + np.flatnonzero(is_listed), -1)
-        clean, toxic = np.vstack([counts[is_listed], counts[~is_listed].sum(axis=0)]).T
-        bucket = pa.array(buckets, mask=buckets < 0)
-        return pa.table({"bucket": bucket, "clean": clean, "toxic": toxic})
+        clean, toxic = totals.reshape(-1, 2).T
+        seen = np.flatnonzero(np.logical_or(clean, toxic))
+        listed = pa.table({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
+        yield from listed.to_batches(BUCKETS_PER_BATCH)
 
-    parts = examples.mapInArrow(count, "first long, counts array<long>").groupBy("first")
-    return written(parts.applyInArrow(add_up, "bucket long, clean long, toxic long"))
+    parts = examples.mapInArrow(count, "bucket long, clean long, toxic long")
+    return written(parts.groupBy("bucket").sum("clean", "toxic").toDF(*parts.columns))
 
 
 def _telling_buckets(counts: DataFrame) -> list[np.ndarray]:
     """The buckets that surely lean to either class by the G-test, and their signed ratios."""
-    totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
+    totals = counts.agg(*(F.sum(kind).alias(kind) for kind in ("clean", "toxic"))).fillna(0).first()
 
     def scaled(kind: str) -> Column:
         """The count that a bucket would have if all examples were of this kind."""
@@ -222,6 +212,6 @@ def _telling_buckets(counts: DataFrame) -> list[np.ndarray]:
 
     ratio = F.log((scaled("toxic") + 2) / (scaled("clean") + 2))
     evidence = 2 * (surprise("clean") + surprise("toxic"))
-    telling = counts.dropna().where((F.abs(ratio) > MIN_RATIO) & (evidence > MIN_EVIDENCE))
+    telling = counts.where((F.abs(ratio) > MIN_RATIO) & (evidence > MIN_EVIDENCE))
     chosen = telling.select("bucket", ratio).toArrow().sort_by("bucket")
     return [column.to_numpy() for column in chosen.columns]
