@@ -249,3 +249,15 @@ def test_guided_search_scores_trials_by_fold_and_narrows_around_the_best(spark,
             for k in EVERY_FOLD
         ]
         assert best.cv_mse == tried["cv_mse"].min() == pytest.approx(np.mean(errors))
+
+
+def test_bagging_scores_in_batches_and_as_the_jvm_does(spark, rows, monkeypatch):
+    monkeypatch.setattr("daybeam.models.scoring.VECTORISED_BATCH_ROWS", 100)
+    no_history = rows[rows["fold"] == UNSEEN][:3].assign(location="without a model")
+    examples, members = pack(spark, pd.concat([rows, no_history])), [QUICK, presets.RIDGE]
+    with mock.patch("daybeam.models.scoring.model_output", side_effect=AssertionError):
+        models = fit_bagged(examples, members)
+        scored = as_pandas(predict_bagged(examples, models, members, vectorised=True))
+    in_the_jvm = predict_bagged(examples, models, members).drop("inputs")
+    assert_same_rows(scored.drop(columns="inputs"), in_the_jvm)
+    assert list(scored["location"][scored["prediction"].isna()]) == ["without a model"] * 3
