@@ -150,3 +150,18 @@ def test_constant_production_is_predicted_as_it_is(learner, rows):
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         Learner("bad", **setting)
+
+
+def test_histograms_are_exact_without_visiting_each_inputs_fullest_bin():
+    (x, _), random = sample(10_000), np.random.default_rng(1)
+    x[random.random(len(x)) < 0.7, 1:] = 0
+    cells = trees._Cells(ONE_TREE, trees.SortedInputs.of(x, np.zeros(5)))
+    assert sum(len(rows) for _, rows, _ in cells.runs) < x.size / 2
+    assert sum(block.size for block in cells.blocks) < x.size / 2
+
+    weight, node = random.integers(-1000, 1000, len(x)), random.integers(0, 4, len(x))
+    is_below = x[cells.row_order][:, cells.feature] <= cells.border
+    np.testing.assert_array_equal(cells.sums_of_all(weight), [weight @ is_below])
+    some = np.flatnonzero(node < 3)
+    expected = [(weight * (node == own)) @ is_below for own in range(3)]
+    np.testing.assert_array_equal(cells.sums_of(some, weight[some], node[some], 3), expected)
