@@ -165,3 +165,14 @@ def test_histograms_are_exact_without_visiting_each_inputs_fullest_bin():
     some = np.flatnonzero(node < 3)
     expected = [(weight * (node == own)) @ is_below for own in range(3)]
     np.testing.assert_array_equal(cells.sums_of(some, weight[some], node[some], 3), expected)
+
+
+def test_leaf_medians_are_exact_without_ranking_all_residuals():
+    class NeverRanked(np.ndarray):
+        argsort = None
+
+    random = np.random.default_rng(0)
+    leaves, residuals = random.choice([1, 3, 4], 101), random.normal(size=101)
+    steps = trees._leaf_steps(presets.ABSOLUTE, 5, leaves, residuals.view(NeverRanked), 1.0)
+    expected = [np.median(residuals[leaves == leaf]) if leaf in leaves else 0 for leaf in range(5)]
+    np.testing.assert_array_equal(steps, expected)
