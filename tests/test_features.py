@@ -13,7 +13,7 @@ from daybeam.functions.features import clipped, cyclic_encodings, interactions
 from daybeam.operators import datasets, resample
 from daybeam.operators.scaling import SiteScaler, scaling_statistics
 from daybeam.operators.stages import ColumnDropper, ConstantFiller, FeatureAdder
-from daybeam.operators.summaries import bracketed_median
+from daybeam.operators.summaries import bracketed_median, pooled_medians
 from daybeam.plans import accuracy, accuracy_sql, weather, weather_quality, weather_sql
 from daybeam.plans.datasets import load_scaler, preprocess_fit, train_set_featured, train_set_joined
 from daybeam.schema import REQUEST_TABLES, TRAINING_TABLES
@@ -166,3 +166,17 @@ def test_error_quantiles_are_within_one_percent_of_rank(spark, fleet_dir):
     errors = pairs.assign(hour=pairs["time"].dt.hour).set_index(["model_name", "location", "hour"])
     result = as_pandas(accuracy.approx_error_quantiles(spark, fleet_dir))
     assert_quantiles_hold(result, errors["miss"], "pair_count")
+
+
+def test_pooled_medians_are_exact_wherever_the_middle_values_lie(spark):
+    noise = np.random.default_rng(0).normal(size=1000).astype(np.float32).astype(float)
+    columns = {
+        "spread": noise,
+        "odd_count": np.append(-np.abs(noise[1:]), np.nan),
+        "mostly_zero": noise * (noise > 1),
+        "far_apart": np.repeat([-4.0, 1000.0], 500),
+        "empty": np.nan,
+    }
+    values = pd.DataFrame(columns)
+    rows = spark.createDataFrame(values).replace(np.nan, None).repartition(3)
+    assert pooled_medians(rows, list(columns)) == values.drop(columns="empty").median().to_dict()
