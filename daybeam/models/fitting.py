@@ -8,6 +8,7 @@ folds train at once. A site too long for one task gets the same models from Spar
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from daybeam.models.aggregate_fit import fit_by_aggregates
 from daybeam.models.examples import FIT_ROWS, INPUTS, Examples, input_matrix
-from daybeam.models.regressor import Regressor, learn
+from daybeam.models.regressor import FitRows, Regressor
 from daybeam.models.scoring import MODEL_SCHEMA, model_rows, predict_each
 from daybeam.models.settings import Learner, Learners, SiteLearners
 from daybeam.operators.folds import UNSEEN
@@ -153,26 +154,31 @@ def _bundled(fits: DataFrame, budget: float, site_count: int) -> DataFrame:
     )
 
 
-def _trained(rows: pa.Table, fits: pa.Table) -> Iterator[tuple[dict, Regressor]]:
-    """Each fit of a bundle with its model."""
-    rows = rows.sort_by(ROW_INDEX)
-    x = input_matrix(rows)
+def _trained(rows: pa.Table, x: np.ndarray, fits: pa.Table) -> Iterator[tuple[dict, Regressor]]:
+    """Each fit of a bundle with its model. Fits that see the same rows prepare them once."""
     y, fold, index = (rows[name].to_numpy() for name in (TARGET, FOLD, ROW_INDEX))
+    order, alike = index.argsort(stable=True), defaultdict(list)
     for fit in fits.to_pylist():
-        own = (fold != UNSEEN) & (fold != fit[HELD_OUT]) & np.isfinite(y)
-        if fit[HISTORY_ROWS] is not None:
-            own &= index < fit[HISTORY_ROWS]
-        yield fit, learn(Learner(**fit[LEARNER]), x[own], y[own], index[own].astype(np.int64))
+        alike[fit[HELD_OUT], fit[HISTORY_ROWS]].append(fit)
+    for (held_out, history_rows), some in alike.items():
+        is_own = (fold != UNSEEN) & (fold != held_out) & np.isfinite(y)
+        if history_rows is not None:
+            is_own &= index < history_rows
+        own = order[is_own[order]]
+        prepared = FitRows(x[own], y[own], index[own].astype(np.int64))
+        for fit in some:
+            yield fit, prepared.learn(Learner(**fit[LEARNER]))
+        del prepared
 
 
 def _keep(rows: pa.Table, fits: pa.Table) -> pa.Table:
-    return model_rows(_trained(rows, fits))
+    return model_rows(_trained(rows, input_matrix(rows), fits))
 
 
 def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
     x, fold, parts = input_matrix(rows), rows[FOLD].to_numpy(), []
     identities = rows.drop_columns([INPUTS, _BUNDLE])
-    for fit, model in _trained(rows, fits):
+    for fit, model in _trained(rows, x, fits):
         held = fold == fit[HELD_OUT]
         own = identities.filter(held)
         named = own.append_column(MODEL, pa.repeat(fit[LEARNER]["name"], len(own)))

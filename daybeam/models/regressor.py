@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -91,19 +92,34 @@ class Regressor(NamedTuple):
         return np.bincount(self.trees.feature, self.trees.gain, len(self.median)).astype(float)
 
 
-def learn(learner: Learner, x: np.ndarray, y: np.ndarray, keys: np.ndarray) -> Regressor:
-    """Fit a regressor, preprocessing included. Without any rows it predicts 0.
+class FitRows:
+    """Rows to learn from. All learners fitted on them share their statistics and their sorting.
 
     A row's key, which cannot be negative, decides which trees sample it.
     """
-    values = np.column_stack([x, y]).astype(float)
-    known = [column[np.isfinite(column)] for column in values.T]
-    median = np.array([np.median(column) if len(column) else 0.0 for column in known])
-    values = np.where(np.isfinite(values), values, median)
-    distances, count = values - median, max(len(y), 1)
-    moments = distances.sum(axis=0) / count, distances.T @ distances / count
-    model = Regressor.from_moments(learner, len(y), median, *moments)
-    if not len(y) or not learner.tree_count:
-        return model
-    inputs = SortedInputs.of(x, median[:-1])
-    return model.with_trees(grow_trees(learner, inputs, y - model.intercept, keys))
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, keys: np.ndarray):
+        self.x, self.y, self.keys = x, y, keys
+        values = np.column_stack([x, y]).astype(float)
+        known = [column[np.isfinite(column)] for column in values.T]
+        self.median = np.array([np.median(column) if len(column) else 0.0 for column in known])
+        values = np.where(np.isfinite(values), values, self.median)
+        distances, count = values - self.median, max(len(y), 1)
+        self.moments = distances.sum(axis=0) / count, distances.T @ distances / count
+
+    @cached_property
+    def _sorted(self) -> SortedInputs:
+        return SortedInputs.of(self.x, self.median[:-1])
+
+    def learn(self, learner: Learner) -> Regressor:
+        """Fit a regressor, preprocessing included. Without any rows it predicts 0."""
+        model = Regressor.from_moments(learner, len(self.y), self.median, *self.moments)
+        if not len(self.y) or not learner.tree_count:
+            return model
+        residual = self.y - model.intercept
+        return model.with_trees(grow_trees(learner, self._sorted, residual, self.keys))
+
+
+def learn(learner: Learner, x: np.ndarray, y: np.ndarray, keys: np.ndarray) -> Regressor:
+    """Fit a single regressor on these :class:`FitRows`."""
+    return FitRows(x, y, keys).learn(learner)

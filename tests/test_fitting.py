@@ -5,18 +5,20 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybeam.models import presets
 from daybeam.models.ensembles import fit_bagged, predict_bagged, stack
 from daybeam.models.examples import Examples
-from daybeam.models.fitting import fit_models, held_out_predictions, list_fits
+from daybeam.models.fitting import _trained, fit_models, held_out_predictions, list_fits
 from daybeam.models.regressor import learn
 from daybeam.models.scoring import errors_by_round, importances, predict
 from daybeam.models.search import Choice, Range, Search, run_search
 from daybeam.models.settings import Learner, SiteLearners
 from daybeam.models.store import Design, ModelStore
+from daybeam.models.trees import SortedInputs
 from daybeam.operators.datasets import FEATURED
 from daybeam.operators.folds import EVERY_FOLD, UNSEEN
 from daybeam.operators.summaries import at_ranks, ranked_values
@@ -261,3 +263,20 @@ def test_bagging_scores_in_batches_and_as_the_jvm_does(spark, rows, monkeypatch)
     in_the_jvm = predict_bagged(examples, models, members).drop("inputs")
     assert_same_rows(scored.drop(columns="inputs"), in_the_jvm)
     assert list(scored["location"][scored["prediction"].isna()]) == ["without a model"] * 3
+
+
+def test_learners_on_the_same_rows_sort_them_once(rows):
+    site = rows[rows["location"] == "A"]
+    shuffled = site.sample(frac=1, random_state=0)
+    fits = [
+        {"learner": vars(learner), "held_out": fold, "history_rows": None}
+        for learner in (QUICK, ROBUST, presets.FOREST)
+        for fold in (0, 1)
+    ]
+    bundle = pa.table(shuffled), shuffled[INPUTS].to_numpy(), pa.Table.from_pylist(fits)
+    with mock.patch.object(SortedInputs, "of", wraps=SortedInputs.of) as sorting:
+        trained = list(_trained(*bundle))
+    assert sorting.call_count == 2 and len(trained) == len(fits)
+    for fit, model in trained:
+        alone = by_hand(site, Learner(**fit["learner"]), fit["held_out"])
+        np.testing.assert_allclose(model.predict(site[INPUTS].to_numpy()), alone, rtol=1e-12)
