@@ -48,6 +48,9 @@ _MODEL_ROW = pa.schema(
     }
 )
 MODEL_SCHEMA = from_arrow_schema(_MODEL_ROW)
+_SQUARES = pa.schema(
+    {SITE: pa.string(), "held": pa.bool_(), "n": pa.int32(), "totals": pa.list_(pa.float64())}
+)
 BATCH_ROWS, VECTORISED_BATCH_ROWS = 2048, 32768
 _SCORES, _BATCH = "_scores", "_batch"
 
@@ -116,8 +119,22 @@ def predict_each(examples: Examples, models: DataFrame) -> DataFrame:
     return scored.select("*", F.inline(_SCORES)).drop(_SCORES, INPUTS)
 
 
-def errors_by_round(examples: Examples, models: DataFrame) -> DataFrame:
+def errors_by_round(examples: Examples, models: DataFrame, vectorised: bool = False) -> DataFrame:
     """With one model per site: its squared error after each tree, off and on its held-out fold."""
+    if vectorised:
+        sums = _in_numpy(examples, models, _squares_of_batch, from_arrow_schema(_SQUARES))
+    else:
+        sums = _squares_by_round(examples, models)
+    sums = sums.select(SITE, "held", "n", F.posexplode("totals"))
+    mean = "try_divide(sum(col) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
+    return sums.groupBy(SITE, F.col("pos").alias("boosting_round")).agg(
+        F.expr(mean.format("NOT held")).alias("train_mse"),
+        F.expr(mean.format("held")).alias("holdout_mse"),
+    )
+
+
+def _squares_by_round(examples: Examples, models: DataFrame) -> DataFrame:
+    """Per batch, off and on the `held` fold: `n` rows and their squared misses after each tree."""
     model, held_out = (F.col("models")[0][name] for name in (PARAMETERS, HELD_OUT))
 
     def state(misses: Column, totals: Column) -> Column:
@@ -142,13 +159,21 @@ def errors_by_round(examples: Examples, models: DataFrame) -> DataFrame:
     sides = batches.select(SITE, "models", F.inline(F.transform(F.lit([False, True]), side)))
     first = F.zip_with("x", "y", lambda x, y: _before_trees(model, x) - y)
     last = F.aggregate(model["roots"], state(first, F.array().cast("array<double>")), add_tree)
-    sums = sides.select(SITE, "held", F.size("y").alias("n"), last["totals"].alias("totals"))
-    sums = sums.select(SITE, "held", "n", F.posexplode("totals"))
-    mean = "try_divide(sum(col) FILTER (WHERE {0}), sum(n) FILTER (WHERE {0}))"
-    return sums.groupBy(SITE, F.col("pos").alias("boosting_round")).agg(
-        F.expr(mean.format("NOT held")).alias("train_mse"),
-        F.expr(mean.format("held")).alias("holdout_mse"),
-    )
+    return sides.select(SITE, "held", F.size("y").alias("n"), last["totals"].alias("totals"))
+
+
+def _squares_of_batch(rows: pa.Table, fits: pa.Table) -> pa.Table:
+    """One batch's part of :func:`_squares_by_round`."""
+    sides = []
+    if len(rows) and len(fits):
+        _, held_out, model = next(_loaded(fits))
+        is_held = rows[FOLD].to_numpy() == held_out
+        for held in np.unique(is_held).tolist():
+            own = rows.filter(is_held == held)
+            y, stages = own[TARGET].to_numpy(), model.staged(input_matrix(own))
+            totals = np.concatenate([np.square(some - y).sum(axis=1) for some in stages])
+            sides.append({SITE: own[SITE][0].as_py(), "held": held, "n": len(y), "totals": totals})
+    return pa.Table.from_pylist(sides, _SQUARES)
 
 
 def importances(models: DataFrame, inputs: Sequence[str]) -> DataFrame:

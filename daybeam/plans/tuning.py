@@ -85,7 +85,7 @@ def boosting_round_selection(
     examples = training_examples(spark, data_dir)
     models = fit_models(examples, list_fits(examples, replace(learner, rounds=rounds), [LAST_FOLD]))
     place = rank_within_site("holdout_mse", "boosting_round")
-    return errors_by_round(examples, models).withColumn("is_best", place == 1)
+    return errors_by_round(examples, models, vectorised=True).withColumn("is_best", place == 1)
 
 
 def feature_importance(

@@ -78,3 +78,16 @@ def test_errors_after_every_tree_equal_numpy_without_python_workers(
 def test_scoring_needs_no_python_worker_and_no_single_task(scoring_inputs, capsys):
     predict(*scoring_inputs, NAMES).explain()
     assert not re.search(f"{PYTHON_NODES}|SinglePartition", capsys.readouterr().out)
+
+
+def test_vectorised_errors_after_every_tree_equal_those_of_the_jvm(spark, x, models, monkeypatch):
+    monkeypatch.setattr(scoring, "VECTORISED_BATCH_ROWS", 100)
+    y, fold = np.arange(len(x)) % 90.0, np.arange(len(x), dtype=np.int32) // 897
+    rows = pd.DataFrame(x, columns=INPUTS).assign(location="A", pv_measurement=y, fold=fold)
+    rows = pd.concat([rows, rows[:3].assign(location="without a model")])
+    fit = {"location": "A", "learner": {"name": "deep"}, "held_out": 1}
+    table = spark.createDataFrame(model_rows([(fit, models[-1])]))
+    examples = Examples.pack(spark.createDataFrame(rows), INPUTS)
+    errors = as_pandas(errors_by_round(examples, table, vectorised=True))
+    assert len(errors) == presets.DEEP.rounds + 1
+    assert_same_rows(errors, errors_by_round(examples, table))
