@@ -13,6 +13,8 @@ from daybeam.models.settings import Learner
 from daybeam.models.trees import NO_TREES, SortedInputs, Trees, grow_trees
 from daybeam.schema import CONSTANT_BELOW
 
+# Rows are standardised in double precision, this many at a time.
+_PREDICTED_AT_ONCE = 1 << 12
 _NUMBERS = pa.list_(pa.float64())
 PARAMETER_TYPE = pa.struct(
     {
@@ -73,9 +75,12 @@ class Regressor(NamedTuple):
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """One prediction per row, which does not depend on the other rows."""
-        for stages in self.staged(x):
-            latest = stages[-1]
-        return latest
+        predictions = np.empty(len(x))
+        for start in range(0, len(x), _PREDICTED_AT_ONCE):
+            some = slice(start, start + _PREDICTED_AT_ONCE)
+            for stages in self.staged(x[some]):
+                predictions[some] = stages[-1]
+        return predictions
 
     def staged(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The predictions after 0, 1, 2, ... trees, as consecutive (stages, rows) chunks."""
@@ -100,11 +105,13 @@ class FitRows:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, keys: np.ndarray):
         self.x, self.y, self.keys = x, y, keys
-        values = np.column_stack([x, y]).astype(float)
-        known = [column[np.isfinite(column)] for column in values.T]
-        self.median = np.array([np.median(column) if len(column) else 0.0 for column in known])
-        values = np.where(np.isfinite(values), values, self.median)
-        distances, count = values - self.median, max(len(y), 1)
+        distances = np.column_stack([x, y]).astype(float, copy=False)
+        self.median, count = np.zeros(distances.shape[1]), max(len(y), 1)
+        for index, column in enumerate(map(np.ascontiguousarray, distances.T)):
+            if len(known := column[np.isfinite(column)]):
+                self.median[index] = np.median(known)
+        np.copyto(distances, self.median, where=~np.isfinite(distances))
+        distances -= self.median
         self.moments = distances.sum(axis=0) / count, distances.T @ distances / count
 
     @cached_property

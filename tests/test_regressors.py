@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -176,3 +177,18 @@ def test_leaf_medians_are_exact_without_ranking_all_residuals():
     steps = trees._leaf_steps(presets.ABSOLUTE, 5, leaves, residuals.view(NeverRanked), 1.0)
     expected = [np.median(residuals[leaves == leaf]) if leaf in leaves else 0 for leaf in range(5)]
     np.testing.assert_array_equal(steps, expected)
+
+
+def test_fitting_and_predicting_hold_few_copies_of_the_inputs():
+    x = np.random.default_rng(0).random((60_000, 36), np.float32)
+    y = x[:, 0].astype(float)
+    tracemalloc.start()
+    try:
+        model = fit(x, y, replace(presets.SAMPLED, rounds=2))
+        _, while_fitting = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        model.predict(x)
+        _, while_predicting = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert while_fitting < 5 * x.nbytes and while_predicting < x.nbytes
