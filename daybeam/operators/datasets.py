@@ -172,7 +172,10 @@ def labelled_weather(tables: Tables, recipe: Recipe = JOINED) -> DataFrame:
     labels = resample.mean_per_time(per_flag, by=[FLAG])
     keys = [SITE, FLAG, TIME]
     if recipe.resampling == "instant":
-        rows = interpolate_within_hour(weather.join(labels, keys, "left"))
+        # Likewise, only the weather's keys are gathered by hour.
+        times = training_weather(tables).select(keys).distinct()
+        labels = interpolate_within_hour(times.join(labels, keys, "left"))
+        rows = weather.join(labels.dropna(subset=TARGET), keys, "left")
     else:
         rows = weather.join(labels, keys)
     return lead_with(rows, *ROW_KEY, TARGET)
