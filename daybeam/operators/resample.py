@@ -16,6 +16,8 @@ from daybeam.schema import ISSUED, SITE, TIME
 
 ROW_COUNT = "row_count"
 QUARTER_HOURS = (0, 15, 30, 45)
+# One aggregate for all slots saves a shuffle, but every row then visits every slot's columns.
+_MAX_SLOTS_IN_ONE_PASS = 6
 # Radiation, cloud and sun features whose hourly extremes matter besides their mean.
 EXTREME_FEATURES = (
     "clear_sky_energy_1h_j",
@@ -63,7 +65,18 @@ def hourly_slots(
     keys, minutes = [SITE, *by, TIME], sorted(set(minutes))
     features = numeric_columns(rows, exclude=keys)
     slotted = rows.withColumns({"_minute": F.minute(TIME), TIME: hour_start()})
-    slots = mean_per_time(slotted.where(F.col("_minute").isin(minutes)), [*by, "_minute"])
+    slotted = slotted.where(F.col("_minute").isin(minutes))
+    if len(minutes) <= _MAX_SLOTS_IN_ONE_PASS:
+        means = [
+            mean
+            for minute in minutes
+            for mean in each(f"avg(if(_minute = {minute:d}, {{0}}, NULL))", features, f"_{minute}")
+        ]
+        present = F.expr("bit_count(bit_or(shiftleft(1L, _minute))) AS _present")
+        hours = slotted.groupBy(*keys).agg(present, *means)
+        return hours.where(F.col("_present") == len(minutes)).drop("_present")
+
+    slots = mean_per_time(slotted, [*by, "_minute"])
     values = F.array(*map(quoted, features))
     hours = slots.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("_minute", values.alias("means")))).alias("_slots")
