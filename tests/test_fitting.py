@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from unittest import mock
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daybeam.models import presets
+from daybeam.models import presets, regressor
 from daybeam.models.ensembles import fit_bagged, predict_bagged, stack
 from daybeam.models.examples import Examples
 from daybeam.models.fitting import _trained, fit_models, held_out_predictions, list_fits
@@ -280,3 +280,27 @@ def test_learners_on_the_same_rows_sort_them_once(rows):
     for fit, model in trained:
         alone = by_hand(site, Learner(**fit["learner"]), fit["held_out"])
         np.testing.assert_allclose(model.predict(site[INPUTS].to_numpy()), alone, rtol=1e-12)
+
+
+def trained_in_passes(site: pd.DataFrame, learners, folds) -> tuple[dict, list[int]]:
+    """A site's predictions by learner name and held-out fold, and the fits in each pass."""
+    fits = [
+        {"learner": asdict(learner), "held_out": fold, "history_rows": None}
+        for learner in learners
+        for fold in folds
+    ]
+    x = site[INPUTS].to_numpy()
+    with mock.patch.object(regressor, "grow_trees", wraps=regressor.grow_trees) as growing:
+        trained = list(_trained(pa.table(site), x, pa.Table.from_pylist(fits)))
+    by_fit = {(fit["learner"]["name"], fit["held_out"]): model.predict(x) for fit, model in trained}
+    return by_fit, [len(call.args[1]) for call in growing.call_args_list]
+
+
+@pytest.mark.parametrize(("room", "passes"), [(2500, [5]), (1000, [2, 2, 1]), (499, [1] * 5)])
+def test_folds_share_their_passes_as_far_as_there_is_room(rows, monkeypatch, room, passes):
+    site = rows[rows["location"] == "A"]
+    monkeypatch.setattr("daybeam.models.fitting._ROWS_FITTED_TOGETHER", room)
+    predictions, fits_per_pass = trained_in_passes(site, [QUICK], EVERY_FOLD)
+    assert fits_per_pass == passes
+    for fold in EVERY_FOLD:
+        np.testing.assert_allclose(predictions["quick", fold], by_hand(site, QUICK, fold), 1e-12)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from daybeam.models import presets, trees
-from daybeam.models.regressor import PARAMETER_TYPE, Regressor, learn
+from daybeam.models.regressor import PARAMETER_TYPE, FitRows, Regressor, learn, learn_each
 from daybeam.models.settings import Learner
 
 ONE_TREE = Learner("tree", rounds=1, learning_rate=1.0, l2_penalty=0.0, min_leaf_rows=5)
@@ -192,3 +192,28 @@ def test_fitting_and_predicting_hold_few_copies_of_the_inputs():
     finally:
         tracemalloc.stop()
     assert while_fitting < 5 * x.nbytes and while_predicting < x.nbytes
+
+
+def unlike_fits() -> list[FitRows]:
+    """Fits that differ in their rows, their numbers of bins and the scale of their targets."""
+    fits = []
+    for seed, (rows, values) in enumerate([(900, 500), (0, 2), (300, 4), (1, 2), (500, 30)]):
+        x, y = sample(rows, seed)
+        fits.append(FitRows(np.floor(x * values), y * 50.0**-seed, np.arange(rows)))
+    return fits
+
+
+def assert_grown_as_if_alone(learner: Learner, fits: list[FitRows], models: list[Regressor]):
+    for rows, model in zip(fits, models, strict=True):
+        alone = learn(learner, rows.x, rows.y, rows.keys)
+        np.testing.assert_equal(model.parameters(), alone.parameters())
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [*presets.FAMILIES, presets.DEEP_ABSOLUTE, replace(presets.DEEP, min_gain=0.3)],
+    ids=lambda learner: learner.name,
+)
+def test_fits_grown_together_get_the_trees_they_get_alone(learner):
+    learner, fits = replace(learner, rounds=min(learner.rounds, 5)), unlike_fits()
+    assert_grown_as_if_alone(learner, fits, learn_each(learner, fits))
