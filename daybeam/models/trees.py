@@ -192,10 +192,8 @@ def grow_trees(
     boosted, by_sign = learner.kind == "boosted", units[0][0] is None
     rate = learner.learning_rate if boosted else 1 / learner.rounds
     rows, row_unit = _Rows(learner, cells), split_unit[cells.fit]
-    grown, root, sampled = [], 0, slice(None)
-    for tree in range(learner.rounds):
-        if learner.row_share < 1:
-            sampled = np.flatnonzero(is_sampled(keys, learner.seed, tree, learner.row_share))
+    grown, root = [], 0
+    for tree, sampled in enumerate(_samples(learner, keys)):
         rows.start(np.sign(residual) if by_sign else np.rint(residual / row_unit), sampled)
         offered = offered_inputs(learner, tree, len(cells.widths))
         fit, cut, left, gain = _grow(learner, rows, offered, split_unit)
@@ -215,6 +213,16 @@ def grow_trees(
         yield Trees.of(number[roots + own], feature, border[cut], number[left], value, gain)
 
 
+def _samples(learner: Learner, keys: np.ndarray) -> Iterator[np.ndarray | slice]:
+    """The rows that each tree sees. A key that several fits hold is drawn only once."""
+    if learner.row_share == 1:
+        yield from [slice(None)] * learner.rounds
+        return
+    keys, places = np.unique(keys, return_inverse=True)
+    for tree in range(learner.rounds):
+        yield np.flatnonzero(_at(is_sampled(keys, learner.seed, tree, learner.row_share), places))
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Indexing for places known to be in range, which is twice as fast without the check."""
     return values.take(places, 0, None, "wrap")

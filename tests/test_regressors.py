@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import tracemalloc
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -217,3 +218,9 @@ def assert_grown_as_if_alone(learner: Learner, fits: list[FitRows], models: list
 def test_fits_grown_together_get_the_trees_they_get_alone(learner):
     learner, fits = replace(learner, rounds=min(learner.rounds, 5)), unlike_fits()
     assert_grown_as_if_alone(learner, fits, learn_each(learner, fits))
+
+
+def test_a_row_that_several_fits_hold_is_drawn_once_per_tree():
+    with mock.patch.object(trees, "is_sampled", wraps=trees.is_sampled) as drawing:
+        learn_each(replace(presets.SAMPLED, rounds=3), unlike_fits())
+    assert [len(call.args[0]) for call in drawing.call_args_list] == [900] * 3
