@@ -224,3 +224,11 @@ def test_a_row_that_several_fits_hold_is_drawn_once_per_tree():
     with mock.patch.object(trees, "is_sampled", wraps=trees.is_sampled) as drawing:
         learn_each(replace(presets.SAMPLED, rounds=3), unlike_fits())
     assert [len(call.args[0]) for call in drawing.call_args_list] == [900] * 3
+
+
+def test_only_cells_that_divide_a_node_anew_and_leave_enough_rows_are_scored():
+    left_rows = np.array([[4, 5, 5, 12, 0, 7, 8, 12], [12, 12, 15, 20, 6, 9, 16, 20]], np.int16)
+    offered = np.arange(8) != 4
+    assert trees._candidates(ONE_TREE, offered, left_rows).tolist() == [1, 5, 7, 8, 10, 13, 15]
+    demanding = replace(ONE_TREE, min_leaf_rows=100_000)
+    assert trees._candidates(demanding, offered, left_rows).tolist() == [7, 15]
