@@ -232,3 +232,16 @@ def test_only_cells_that_divide_a_node_anew_and_leave_enough_rows_are_scored():
     assert trees._candidates(ONE_TREE, offered, left_rows).tolist() == [1, 5, 7, 8, 10, 13, 15]
     demanding = replace(ONE_TREE, min_leaf_rows=100_000)
     assert trees._candidates(demanding, offered, left_rows).tolist() == [7, 15]
+
+
+def test_roots_are_corrected_exactly_while_few_signs_change(monkeypatch):
+    start, recount = trees._Rows.start, trees._Cells.sums_of_all
+
+    def checked_start(rows, *arguments):
+        start(rows, *arguments)
+        np.testing.assert_array_equal(rows.roots, recount(rows.cells, rows.weight))
+
+    monkeypatch.setattr(trees._Rows, "start", checked_start)
+    with mock.patch.object(trees._Cells, "sums_of_all", autospec=True, side_effect=recount) as spy:
+        fit(*sample(2000), replace(presets.ABSOLUTE, rounds=20))
+    assert spy.call_count == 1
