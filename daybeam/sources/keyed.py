@@ -122,10 +122,14 @@ class SumTable(KeyedTable):
     Of columns that end in ``_min`` or ``_max``, it keeps the extreme instead.
     """
 
-    def _merged(self, stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """One row of totals per key, from any number of them."""
         totals = []
         for name in other_columns(rows, self.keys):
             function = name[-3:] if name.endswith(("_min", "_max")) else "sum"
             totals += each(function + "({0})", [name])
+        return rows.groupBy(self.keys).agg(*totals)
+
+    def _merged(self, stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
         both = stored.join(rows, self.keys, "semi").unionByName(rows)
-        return super()._merged(stored, both.groupBy(self.keys).agg(*totals), keys)
+        return super()._merged(stored, self.combined(both), keys)

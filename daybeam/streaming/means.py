@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.functions.columns import each, numeric_columns, quoted
+from daybeam.operators.long_sites import row_limit
 from daybeam.operators.resample import ROW_COUNT
 from daybeam.schema import SITE, TIME
 from daybeam.sources.keyed import Scope, SumTable, everything
+from daybeam.sources.tables import append
 
 _SUM, _COUNT = "_sum", "_n"
 
@@ -33,15 +35,24 @@ class RunningMeans:
     def add(self, rows: DataFrame, batch: str) -> DataFrame:
         """Count a batch's rows, unless its name has been counted before, and return their keys."""
         if not self.totals.has_batch(batch):
-            values = numeric_columns(rows, exclude=self.keys)
-            sums = rows.groupBy(*self.keys).agg(
-                F.count(F.lit(1)).alias(ROW_COUNT),
-                *each("sum(double({0}))", values, _SUM),
-                *each("count({0})", values, _COUNT),
-                *each("min({0})", self.extremes, "_min"),
-                *each("max({0})", self.extremes, "_max"),
-            )
-            rows = self.totals.upsert(sums, batch)
+            rows = self.totals.upsert(self._sums(rows), batch)
+        return rows.select(*self.keys)
+
+    def add_parts(self, parts: Sequence[DataFrame], batch: str) -> DataFrame:
+        """Like :meth:`add`, for a batch of any size whose parts have different columns.
+
+        Each part is summed in its own columns. Spark would then size tasks by compressed bytes, of
+        which wide rows of nulls have very few, so the totals are dealt out by their number instead.
+        They go in ranges of time, so that a task writes to few months. Any ``extremes`` must be
+        in every part.
+        """
+        rows = append(parts)
+        if not self.totals.has_batch(batch):
+            tasks = 1 + rows.count() // row_limit(rows.sparkSession)
+            by_time = dict.fromkeys([TIME, *self.keys])
+            sums = append(map(self._sums, parts)).repartitionByRange(tasks, *by_time)
+            counts = [quoted(name) for name in sums.columns if name.endswith(_COUNT)]
+            rows = self.totals.upsert(self.totals.combined(sums).fillna(0, counts), batch)
         return rows.select(*self.keys)
 
     def read(self, scope: Scope = everything, counted: bool = False) -> DataFrame:
@@ -54,3 +65,13 @@ class RunningMeans:
         ]
         extremes = [quoted(name + end) for name in self.extremes for end in ("_min", "_max")]
         return totals.selectExpr(*self.keys, *([ROW_COUNT] if counted else []), *means, *extremes)
+
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        values = numeric_columns(rows, exclude=self.keys)
+        return rows.groupBy(*self.keys).agg(
+            F.count(F.lit(1)).alias(ROW_COUNT),
+            *each("sum(double({0}))", values, _SUM),
+            *each("count({0})", values, _COUNT),
+            *each("min({0})", self.extremes, "_min"),
+            *each("max({0})", self.extremes, "_max"),
+        )

@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.times import hour_start
 from daybeam.operators.datasets import MEAN, ROW_KEY, clean_training_rows
-from daybeam.runtime import output_folder
-from daybeam.schema import FLAG, SITE, TARGET, TARGETS, TIME, TRAINING_TABLES, WEATHER_FEATURES
+from daybeam.operators.long_sites import LongSites, row_limit
+from daybeam.runtime import checkpoint, output_folder
+from daybeam.schema import (
+    FLAG,
+    SITE,
+    SITE_ROWS,
+    TARGET,
+    TARGETS,
+    TIME,
+    TRAINING_TABLES,
+    WEATHER_FEATURES,
+)
 from daybeam.sources.keyed import KeyedTable, Scope, everything
 from daybeam.sources.tables import Tables, append, read_tables, training_weather
 from daybeam.streaming.feeds import WHAT_HAS_ARRIVED, Feed
@@ -51,10 +61,28 @@ def _hourly_events(tables: Tables) -> DataFrame:
 
     Unlike a join of two streams, this needs no state and lets late rows revise an hour.
     """
+    labels, weather = _event_parts(tables)
+    return append([weather, labels]).select(*ROW_KEY, TARGET, *WEATHER_FEATURES, _HAS_WEATHER)
+
+
+def _event_parts(tables: Tables) -> list[DataFrame]:
+    """Meter rows and weather rows, each under the key of its hour and with only its own values."""
     weather = training_weather(tables).withColumns({TIME: hour_start(), _HAS_WEATHER: F.lit(1)})
     on_the_hour = tables[TARGETS].where(F.col(TARGET).isNotNull() & (F.col(TIME) == hour_start()))
     labels = on_the_hour.select(SITE, TIME, TARGET, F.explode(F.lit([0, 1])).alias(FLAG))
-    return append([weather, labels]).select(*ROW_KEY, TARGET, *WEATHER_FEATURES, _HAS_WEATHER)
+    return [labels, weather.select(*ROW_KEY, *WEATHER_FEATURES, _HAS_WEATHER)]
+
+
+def _cleaned(labelled: DataFrame) -> DataFrame:
+    """Smooth and clean the rows in tasks that sort half the row limit on average."""
+    sizes = checkpoint(labelled.groupBy(SITE).agg(F.count(F.lit(1)).alias(SITE_ROWS)))
+    count, long_sites = sizes.agg(F.sum(SITE_ROWS)).first()[0] or 0, LongSites.among(sizes)
+    tasks = 1 + 2 * count // row_limit(labelled.sparkSession)
+
+    def by_site(rows: DataFrame) -> DataFrame:
+        return clean_training_rows(rows.repartition(tasks, SITE), long_sites=LongSites())
+
+    return long_sites.route(labelled, by_site, partial(clean_training_rows, long_sites=long_sites))
 
 
 def _labelled(hours: RunningMeans, scope: Scope) -> DataFrame:
@@ -83,7 +111,7 @@ class RefreshedTrainingSet:
             raise ValueError("a batch needs a name")
         if self.table.has_batch(batch):
             return
-        changed = self.hours.add(_hourly_events(tables), batch)
+        changed = self.hours.add_parts(_event_parts(tables), batch)
         labelled = partial(_labelled, self.hours)
         if self.table.exists():
             scope, rows = rework(
@@ -91,7 +119,7 @@ class RefreshedTrainingSet:
             )
         else:
             scope, rows = everything, labelled(everything)
-        self.table.rewrite(scope, clean_training_rows(rows), batch)
+        self.table.rewrite(scope, _cleaned(rows), batch)
 
     def read(self) -> DataFrame:
         """The training set over everything delivered so far."""
