@@ -245,3 +245,14 @@ def test_roots_are_corrected_exactly_while_few_signs_change(monkeypatch):
     with mock.patch.object(trees._Cells, "sums_of_all", autospec=True, side_effect=recount) as spy:
         fit(*sample(2000), replace(presets.ABSOLUTE, rounds=20))
     assert spy.call_count == 1
+
+
+@pytest.mark.parametrize("sign", [-1, 1])
+@pytest.mark.parametrize(("count", "sum_type"), [(2**15 - 1, np.int32), (2**15, np.int64)])
+def test_signs_are_summed_in_32_bits_while_that_is_exact(count, sum_type, sign):
+    inputs = trees.SortedInputs.of(sample(count)[0], np.zeros(5))
+    rows = trees._Rows(presets.ABSOLUTE, trees._Cells(presets.ABSOLUTE, inputs), by_sign=True)
+    rows.start(np.full(count, sign), slice(None))
+    [(counts, sums, count_bits)] = rows.histograms(trees._Level(1, np.arange(1)))
+    assert sums.dtype == sum_type and counts[0, -1] == count
+    np.testing.assert_array_equal(sums >> count_bits, sign * counts)
