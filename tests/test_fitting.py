@@ -304,3 +304,12 @@ def test_folds_share_their_passes_as_far_as_there_is_room(rows, monkeypatch, roo
     assert fits_per_pass == passes
     for fold in EVERY_FOLD:
         np.testing.assert_allclose(predictions["quick", fold], by_hand(site, QUICK, fold), 1e-12)
+
+
+def test_a_stacks_refit_shares_the_passes_of_its_folds(rows):
+    site, bases = rows[rows["location"] == "B"], [QUICK, ROBUST]
+    predictions, fits_per_pass = trained_in_passes(site, bases, (*EVERY_FOLD, UNSEEN))
+    assert fits_per_pass == [6, 6]
+    for base in bases:
+        refitted = by_hand(site, base, UNSEEN)
+        np.testing.assert_allclose(predictions[base.name, UNSEEN], refitted, rtol=1e-12)
