@@ -313,3 +313,13 @@ def test_a_stacks_refit_shares_the_passes_of_its_folds(rows):
     for base in bases:
         refitted = by_hand(site, base, UNSEEN)
         np.testing.assert_allclose(predictions[base.name, UNSEEN], refitted, rtol=1e-12)
+
+
+def test_a_held_out_fold_does_not_leak_through_shared_passes(rows):
+    site = rows[rows["location"] == "A"]
+    altered = site.assign(pv_measurement=site["pv_measurement"] + 1e6 * (site["fold"] == 2))
+    before, fits_per_pass = trained_in_passes(site, [QUICK, ROBUST], EVERY_FOLD)
+    after, _ = trained_in_passes(altered, [QUICK, ROBUST], EVERY_FOLD)
+    assert fits_per_pass == [5, 5]
+    unchanged = {fit for fit in before if np.array_equal(before[fit], after[fit])}
+    assert unchanged == {("quick", 2), ("robust", 2)}
