@@ -107,6 +107,23 @@ def test_stages_work_and_persist_inside_a_spark_pipeline(spark, tiny_dir, tmp_pa
     assert len(loaded.transform(rows).first().features) == 2
 
 
+def test_scaling_statistics_take_one_site_at_a_time(spark, capsys):
+    values = np.random.default_rng(0).normal(size=(3, 40)) * [[1], [1e3], [1e-3]]
+    sites = dict(zip(["A", "B", None], values))
+    listed = [(site, value, None) for site, own in sites.items() for value in [*own.tolist(), None]]
+    rows = spark.createDataFrame(listed, "location string, `a.b:W` double, empty double")
+    statistics = scaling_statistics(rows.repartition(3), ["a.b:W", "empty"])
+    statistics.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    fitted = {row[:2]: row[2:] for row in statistics.collect()}
+    assert len(fitted) == 6
+    for site, own in sites.items():
+        filled = np.append(own, np.median(own))
+        expected = 40, 1, np.median(own), filled.mean(), filled.std()
+        assert fitted[site, "a.b:W"] == pytest.approx(expected, rel=1e-12)
+        assert fitted[site, "empty"] == (0, 41, None, None, None)
+
+
 def test_stored_scaler_standardises_later_rows(spark, tiny_dir, tmp_path):
     preprocess_fit(spark, tiny_dir, str(tmp_path))
     scaled = load_scaler(spark, str(tmp_path)).transform(train_set_featured(spark, tiny_dir))
