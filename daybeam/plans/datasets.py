@@ -22,7 +22,7 @@ from daybeam.operators.folds import FOLDS
 from daybeam.operators.long_sites import LongSites
 from daybeam.operators.scaling import SCALED_FLAG, SiteScalerModel, scaling_statistics
 from daybeam.operators.screening import Screening, screen
-from daybeam.runtime import checkpoint, concurrently, output_folder
+from daybeam.runtime import checkpoint, concurrently, output_folder, written
 from daybeam.schema import (
     FEATURE,
     FLAG,
@@ -173,7 +173,8 @@ def standardised(rows: DataFrame, long_sites: LongSites | None = None) -> DataFr
     """Fit filling and scaling on the labelled rows alone, and apply them to all rows."""
     rows = checkpoint(rows).withColumn(SCALED_FLAG, F.col(FLAG))
     inputs = input_columns(rows.drop(FLAG))
-    statistics = scaling_statistics(rows.dropna(subset=TARGET), inputs, long_sites)
+    # Once Spark knows how small the statistics are, it brings them to the rows and shuffles none.
+    statistics = written(scaling_statistics(rows.dropna(subset=TARGET), inputs, long_sites))
     return SiteScalerModel(statistics, inputs).transform(rows)
 
 
