@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybeam.functions.columns import pick, quoted
 from daybeam.functions.features import clipped
 from daybeam.models import presets
 from daybeam.models.ensembles import stack
@@ -81,12 +82,13 @@ def stack_weights(
     ``base_mse`` is the base's out-of-fold error, and ``blend_mse`` that of the blend of them all.
     """
     examples, names = training_examples(spark, data_dir), [base.name for base in bases]
-    predictions = checkpoint(held_out_predictions(examples, list_fits(examples, bases, EVERY_FOLD)))
-    blends = least_squares(side_by_side(predictions, names), names)
-    weights = F.explode(F.map_from_arrays(F.lit(names), WEIGHTS)).alias(MODEL, "weight")
-    errors = predictions.groupBy(SITE, MODEL).agg(mse().alias("base_mse"))
-    shares = blends.select(SITE, weights, INTERCEPT, F.col("mse").alias("blend_mse"))
-    return errors.join(shares, [SITE, MODEL])
+    predictions = held_out_predictions(examples, list_fits(examples, bases, EVERY_FOLD))
+    by_base = checkpoint(pick(side_by_side(predictions, names), [SITE, TARGET, *names]))
+    errors = F.array(*(mse(quoted(name)) for name in names)).alias("errors")
+    blends = least_squares(by_base, names).join(by_base.groupBy(SITE).agg(errors), SITE)
+    per_base = F.inline(F.arrays_zip(F.lit(names), "errors", WEIGHTS))
+    shares = per_base.alias(MODEL, "base_mse", "weight")
+    return blends.select(SITE, shares, INTERCEPT, F.col("mse").alias("blend_mse"))
 
 
 def out_of_fold_predictions(

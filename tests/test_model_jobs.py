@@ -356,6 +356,18 @@ def test_a_blend_is_no_worse_than_any_of_its_bases(spark, data):
     assert data.typical(result.groupby("location")["weight"].sum()) == pytest.approx(1, abs=0.1)
 
 
+def test_weighing_a_stack_keeps_one_narrow_row_per_training_row(spark, data):
+    with mock.patch.object(validation, "checkpoint", wraps=validation.checkpoint) as keeping:
+        result = as_pandas(validation.stack_weights(spark, data.folder))
+    [kept] = (as_pandas(call.args[0]) for call in keeping.call_args_list)
+    assert list(kept.columns) == ["location", "pv_measurement", *BASES]
+    assert len(kept) == len(data.rows(5, range(5)))
+    squares = kept[BASES].sub(kept["pv_measurement"], axis=0) ** 2
+    expected = squares.groupby(kept["location"]).mean().stack()
+    found = {(site, base): error for site, base, error, *_ in result.itertuples(index=False)}
+    assert found == pytest.approx(expected.to_dict(), rel=1e-9)
+
+
 def test_cross_validation_scores_each_fold_against_the_others_mean(spark, data):
     result = as_pandas(validation.cross_validation_scores(spark, data.folder))
     assert len(result) == 5 * len(data.sites(5))
