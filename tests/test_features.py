@@ -124,6 +124,14 @@ def test_scaling_statistics_take_one_site_at_a_time(spark, capsys):
         assert fitted[site, "empty"] == (0, 41, None, None, None)
 
 
+def test_the_sign_of_a_zero_median_does_not_depend_on_the_order_of_rows(spark):
+    orders = {"A": [-0.0, 0.0, 0.0], "B": [0.0, -0.0, 0.0], "C": [-0.0, 0.0, -0.0]}
+    listed = [(site, value) for site, values in orders.items() for value in values]
+    rows = spark.createDataFrame(listed, "location string, light double")
+    fitted = scaling_statistics(rows, ["light"]).collect()
+    assert {row.location: str(row.median) for row in fitted} == dict(A="0.0", B="0.0", C="-0.0")
+
+
 def test_stored_scaler_standardises_later_rows(spark, tiny_dir, tmp_path):
     preprocess_fit(spark, tiny_dir, str(tmp_path))
     scaled = load_scaler(spark, str(tmp_path)).transform(train_set_featured(spark, tiny_dir))
