@@ -256,3 +256,37 @@ def test_signs_are_summed_in_32_bits_while_that_is_exact(count, sum_type, sign):
     [(counts, sums, count_bits)] = rows.histograms(trees._Level(1, np.arange(1)))
     assert sums.dtype == sum_type and counts[0, -1] == count
     np.testing.assert_array_equal(sums >> count_bits, sign * counts)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_boosted_tree_counts_rows_only_in_the_inputs_that_it_may_split_on(seed):
+    x = np.random.default_rng(seed).integers(0, 20, (600, 10)).astype(float)
+    y, learner = np.sqrt(x) @ np.arange(1, 11), replace(ONE_TREE, input_share=0.4, seed=seed)
+    with mock.patch.object(trees, "_best_cells", wraps=trees._best_cells) as scoring:
+        model = fit(x, y, learner)
+    assert {call.args[3].shape[1] for call in scoring.call_args_list} == {4 * 20}
+    offered = x[:, trees.offered_inputs(learner, 0, 10)[0]]
+    np.testing.assert_allclose(model.predict(x), exhaustive_tree(offered, y, learner.depth))
+
+
+@pytest.mark.parametrize("row_share", [0.2, 1])
+def test_a_tree_that_is_offered_only_a_constant_input_stays_a_leaf(row_share):
+    x = np.column_stack([np.arange(200.0), np.ones(200)])
+    learner = replace(presets.SAMPLED, rounds=12, row_share=row_share)
+    grown = fit(x, x[:, 0], learner).trees
+    is_constant = [trees.offered_inputs(learner, tree, 2)[0, 1] for tree in range(12)]
+    assert (grown.left[grown.roots] == grown.roots).tolist() == is_constant and any(is_constant)
+
+
+def test_large_nodes_get_the_same_splits_without_picking_out_candidates():
+    random, offered = np.random.default_rng(0), np.arange(120) >= 40
+    bins, gradient = random.integers(0, 20, (9, 300, 3)) * 2, random.choice([-1, 1], (9, 300, 1))
+    is_left = (bins[..., None] <= np.arange(40)).reshape(9, 300, 120)
+    histograms = is_left.sum(axis=1), (is_left * gradient).sum(axis=1)
+    with mock.patch.object(trees, "_candidates", wraps=trees._candidates) as picking:
+        as_large, as_small = (
+            trees.best_splits(replace(ONE_TREE, bins=most), 300, offered, *histograms)
+            for most in (40, 1024)
+        )
+    assert picking.call_count == 1
+    np.testing.assert_equal(as_large, as_small)
