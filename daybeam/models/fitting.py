@@ -10,10 +10,10 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +35,7 @@ from daybeam.schema import (
     PREDICTION,
     ROW_INDEX,
     SITE,
+    SITE_ROWS,
     TARGET,
 )
 
@@ -44,8 +45,12 @@ log = logging.getLogger(__name__)
 _MIN_BUNDLE_WORK, _MAX_BUNDLE_WORK = 1e6, 5e8
 _BUNDLES_PER_CORE, _MAX_PARTITIONS_PER_CORE = 6, 32
 _SITES_PER_RANKING = 4096
-# The folds of a site are fitted together, as long as they have at most this many rows in all.
+# Short sites share a bundle until it has about this many rows, or this many sites.
+_ROWS_PER_BUNDLE, _MAX_SITES_PER_BUNDLE = 1 << 13, 8
+# The fits of a bundle are grown together, as long as they have at most this many rows in all.
 _ROWS_FITTED_TOGETHER = 1 << 16
+# Each fit has its own borders and histograms, however few its rows are.
+_MAX_FITS_TOGETHER = 64
 _WORK, _BUNDLE = "_work", "_bundle"
 
 
@@ -116,10 +121,11 @@ def _in_tasks(
     run_bundle: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Divide each site's fits into bundles, and give every bundle a copy of the site's rows.
+    """Divide the fits into bundles, and give every bundle a copy of the rows of its sites.
 
-    In a large fleet a site is one bundle, so rows are shuffled once. Where sites are few, or one
-    is costly, its fits spread over many bundles and keep all cores busy.
+    In a large fleet a site lies in one bundle, so rows are shuffled once, and short sites share
+    the fixed cost of every tree level. Where sites are few, or one is costly, its fits spread over
+    many bundles and keep all cores busy.
     """
     levels = F.greatest(f"{LEARNER}.rounds", F.lit(10)) * (F.col(f"{LEARNER}.depth") + 2)
     fits = fits.join(examples.sites, SITE).withColumn(_WORK, levels * F.col(FIT_ROWS) * 1.0)
@@ -143,16 +149,25 @@ def _bundled(fits: DataFrame, budget: float, site_count: int) -> DataFrame:
 
     Training is bound by computing, not by bytes, so Spark cannot balance it by itself. Dealing the
     numbers out to partitions in turn does. Sites are ranked in groups, so no task sorts them all.
+    Neighbours in that order share a bundle until they fill it with work or with rows.
     """
     groups = 1 + site_count // _SITES_PER_RANKING
     in_site = Window.partitionBy("_group", SITE).orderBy(F.desc(_WORK), LEARNER, HELD_OUT)
     by_cost = Window.partitionBy("_group").orderBy(F.desc("_cost"), SITE, "_part")
+    part = Window.partitionBy("_group", SITE, "_part")
+    # Room is counted in rows, of which a whole budget of work takes as many as a bundle holds.
+    by_work = F.ceil(F.col("_cost") / budget * _ROWS_PER_BUNDLE)
+    least = F.lit(_ROWS_PER_BUNDLE // _MAX_SITES_PER_BUNDLE)
+    room = F.least(F.greatest(by_work, F.col(SITE_ROWS), least), F.lit(_ROWS_PER_BUNDLE))
+    is_first = F.row_number().over(part.orderBy(HELD_OUT)) == 1
+    taken = F.sum(F.when(F.col("_is_first"), room)).over(by_cost) - room
     return (
         fits.withColumn("_group", F.pmod(F.hash(SITE), F.lit(groups)))
         .repartition("_group")
         .withColumn("_part", F.floor((F.sum(_WORK).over(in_site) - F.col(_WORK)) / budget))
-        .withColumn("_cost", F.sum(_WORK).over(Window.partitionBy("_group", SITE, "_part")))
-        .withColumn(_BUNDLE, (F.dense_rank().over(by_cost) - 1) * groups + F.col("_group"))
+        .withColumns({"_cost": F.sum(_WORK).over(part), "_is_first": is_first})
+        .withColumn("_place", F.floor(taken / _ROWS_PER_BUNDLE).cast("int"))
+        .withColumn(_BUNDLE, F.col("_place") * groups + F.col("_group"))
         .select(_BUNDLE, SITE, LEARNER, HELD_OUT, HISTORY_ROWS)
     )
 
@@ -163,19 +178,40 @@ def _trained(rows: pa.Table, x: np.ndarray, fits: pa.Table) -> Iterator[tuple[di
     order, alike = index.argsort(stable=True), defaultdict(list)
     is_usable = (fold != UNSEEN) & np.isfinite(y)
     for fit in fits.to_pylist():
-        alike[fit[HELD_OUT], fit[HISTORY_ROWS]].append(fit)
+        alike[fit.get(SITE), fit[HELD_OUT], fit[HISTORY_ROWS]].append(fit)
+    usable = {site: is_usable & is_own for site, is_own in _site_masks(rows, fits).items()}
 
-    def prepared(held_out: int, history_rows: int | None) -> FitRows:
-        is_own = is_usable & (fold != held_out)
+    def prepared(site: str | None, held_out: int, history_rows: int | None) -> FitRows:
+        is_own = usable[site] & (fold != held_out)
         if history_rows is not None:
             is_own &= index < history_rows
         own = order[is_own[order]]
         return FitRows(x[own], y[own], index[own].astype(np.int64))
 
-    for subsets in batched(alike, max(1, _ROWS_FITTED_TOGETHER // max(1, is_usable.sum()))):
+    for subsets in _batches({subset: np.count_nonzero(usable[subset[0]]) for subset in alike}):
         yield from _trained_together([(prepared(*subset), alike[subset]) for subset in subsets])
 
 
+def _site_masks(rows: pa.Table, fits: pa.Table) -> dict[str | None, np.ndarray]:
+    """Which rows belong to each site of the fits. Fits that name no site have all rows."""
+    if SITE not in fits.column_names:
+        return {None: np.ones(len(rows), bool)}
+    return {site.as_py(): pc.equal(rows[SITE], site).to_numpy() for site in fits[SITE].unique()}
+
+
+def _batches(sizes: dict[tuple, int]) -> Iterator[list[tuple]]:
+    """Sets of rows in their order, as many at a time as can be fitted together."""
+    batch, total = [], 0
+    for subset, size in sizes.items():
+        if batch and (total + size > _ROWS_FITTED_TOGETHER or len(batch) == _MAX_FITS_TOGETHER):
+            yield batch
+            batch, total = [], 0
+        batch.append(subset)
+        total += size
+    if batch:
+        yield batch
+
+
 def _trained_together(
     subsets: Sequence[tuple[FitRows, list[dict]]],
 ) -> Iterator[tuple[dict, Regressor]]:
@@ -195,9 +231,9 @@ def _keep(rows: pa.Table, fits: pa.Table) -> pa.Table:
 
 def _predict_held_out(rows: pa.Table, fits: pa.Table) -> pa.Table:
     x, fold, parts = input_matrix(rows), rows[FOLD].to_numpy(), []
-    identities = rows.drop_columns([INPUTS, _BUNDLE])
+    identities, is_of_site = rows.drop_columns([INPUTS, _BUNDLE]), _site_masks(rows, fits)
     for fit, model in _trained(rows, x, fits):
-        held = fold == fit[HELD_OUT]
+        held = is_of_site[fit[SITE]] & (fold == fit[HELD_OUT])
         own = identities.filter(held)
         named = own.append_column(MODEL, pa.repeat(fit[LEARNER]["name"], len(own)))
         parts.append(named.append_column(PREDICTION, pa.array(model.predict(x[held]))))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from daybeam.models import presets, regressor
 from daybeam.models.ensembles import fit_bagged, predict_bagged, stack
 from daybeam.models.examples import Examples
-from daybeam.models.fitting import _trained, fit_models, held_out_predictions, list_fits
+from daybeam.models.fitting import (
+    _bundled,
+    _predict_held_out,
+    _trained,
+    fit_models,
+    held_out_predictions,
+    list_fits,
+)
 from daybeam.models.regressor import learn
 from daybeam.models.scoring import errors_by_round, importances, predict
 from daybeam.models.search import Choice, Range, Search, run_search
@@ -22,6 +29,7 @@ from daybeam.models.trees import SortedInputs
 from daybeam.operators.datasets import FEATURED
 from daybeam.operators.folds import EVERY_FOLD, UNSEEN
 from daybeam.operators.summaries import at_ranks, ranked_values
+from daybeam.schema import MODEL
 from tests.compare import as_pandas, assert_same_rows
 
 INPUTS = ["light", "noise"]
@@ -323,3 +331,36 @@ def test_a_held_out_fold_does_not_leak_through_shared_passes(rows):
     assert fits_per_pass == [5, 5]
     unchanged = {fit for fit in before if np.array_equal(before[fit], after[fit])}
     assert unchanged == {("quick", 2), ("robust", 2)}
+
+
+def test_short_sites_share_bundles_while_long_or_costly_ones_stay_apart(spark):
+    sizes = {"long": (50_000, 40.0), "costly": (100, 100.0)}
+    sizes |= {f"short {number}": (2048, 1.0) for number in range(8)}
+    fits = spark.createDataFrame(
+        [(site, "quick", fold, None, *size) for site, size in sizes.items() for fold in EVERY_FOLD],
+        "location string, learner string, held_out int, history_rows long, "
+        "site_rows long, _work double",
+    )
+    bundles = as_pandas(_bundled(fits, 200.0, len(sizes))).groupby("_bundle")["location"]
+    assert bundles.size().to_dict() == {0: 2, 1: 2, 2: 5, 3: 1 + 2 * 5, 4: 4 * 5, 5: 2 * 5}
+    assert bundles.nunique().tolist() == [1, 1, 1, 3, 4, 2]
+
+
+def test_sites_of_a_bundle_share_their_passes_and_keep_their_own_models(rows):
+    sites = rows[rows["location"].isin(["A", "B"])].sample(frac=1, random_state=0)
+    fits = [
+        {"location": site, "learner": asdict(learner), "held_out": fold, "history_rows": None}
+        for site in "AB"
+        for learner in (QUICK, ROBUST)
+        for fold in (*EVERY_FOLD, UNSEEN)
+    ]
+    bundle = pa.table(sites.assign(inputs=sites[INPUTS].to_numpy().tolist(), _bundle=0))
+    with mock.patch.object(regressor, "grow_trees", wraps=regressor.grow_trees) as growing:
+        predicted = _predict_held_out(bundle, pa.Table.from_pylist(fits)).to_pandas()
+    assert [len(call.args[1]) for call in growing.call_args_list] == [12, 12]
+    assert len(predicted) == 2 * len(sites)
+    for (site, name, fold), own in predicted.groupby(["location", MODEL, "fold"]):
+        alone = rows[rows["location"] == site]
+        expected = by_hand(alone, QUICK if name == QUICK.name else ROBUST, fold)
+        by_row = pd.Series(expected, alone.index)
+        np.testing.assert_allclose(own["prediction"], by_row[own.index], rtol=1e-12)
