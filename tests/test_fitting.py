@@ -364,3 +364,20 @@ def test_sites_of_a_bundle_share_their_passes_and_keep_their_own_models(rows):
         expected = by_hand(alone, QUICK if name == QUICK.name else ROBUST, fold)
         by_row = pd.Series(expected, alone.index)
         np.testing.assert_allclose(own["prediction"], by_row[own.index], rtol=1e-12)
+
+
+def test_a_fleet_of_short_sites_is_predicted_out_of_fold_in_shared_bundles(spark, rows):
+    site = rows[(rows["location"] == "B") & (rows["fold"] != UNSEEN)]
+    production = site["pv_measurement"]
+    scaled = {f"site {n}": site.assign(pv_measurement=production * n) for n in range(20)}
+    examples = pack(spark, pd.concat(own.assign(location=name) for name, own in scaled.items()))
+    with mock.patch("daybeam.models.fitting._bundled", wraps=_bundled) as bundling:
+        predictions = held_out_predictions(examples, list_fits(examples, QUICK, EVERY_FOLD))
+    bundles = as_pandas(_bundled(*bundling.call_args.args).select("_bundle", "location"))
+    assert bundles.groupby("_bundle")["location"].nunique().tolist() == [8, 8, 4]
+
+    predicted = as_pandas(predictions).sort_values("row_index")
+    assert len(predicted) == len(scaled) * len(site)
+    for (name, fold), own in predicted.groupby(["location", "fold"]):
+        expected = by_hand(scaled[name], QUICK, fold)[site["fold"] == fold]
+        np.testing.assert_allclose(own["prediction"], expected, rtol=1e-12)
