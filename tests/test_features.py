@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -124,6 +125,18 @@ def test_scaling_statistics_take_one_site_at_a_time(spark, capsys):
         assert fitted[site, "empty"] == (0, 41, None, None, None)
 
 
+def test_inputs_reach_the_scaler_as_one_array_that_tells_null_from_nan(spark, capsys):
+    listed = [("A", 1.0, None, 4), ("A", None, float("nan"), 6), ("A", 3.0, 5.0, 11)]
+    rows = spark.createDataFrame(listed, "location string, light double, rain double, hour int")
+    statistics = scaling_statistics(rows, rows.columns[1:])
+    statistics.explain()
+    [passed] = re.findall(r"describe\((.*?)\)", capsys.readouterr().out)
+    assert len(passed.split(",")) == 2
+    fitted = {row.feature: (*row[2:4], str(row.median)) for row in statistics.collect()}
+    assert fitted == {"light": (2, 1, "2.0"), "rain": (2, 1, "nan"), "hour": (3, 0, "6.0")}
+    assert scaling_statistics(rows, []).count() == 0
+
+
 def test_the_sign_of_a_zero_median_does_not_depend_on_the_order_of_rows(spark):
     orders = {"A": [-0.0, 0.0, 0.0], "B": [0.0, -0.0, 0.0], "C": [-0.0, 0.0, -0.0]}
     listed = [(site, value) for site, values in orders.items() for value in values]

@@ -381,3 +381,27 @@ def test_a_fleet_of_short_sites_is_predicted_out_of_fold_in_shared_bundles(spark
     for (name, fold), own in predicted.groupby(["location", "fold"]):
         expected = by_hand(scaled[name], QUICK, fold)[site["fold"] == fold]
         np.testing.assert_allclose(own["prediction"], expected, rtol=1e-12)
+
+
+def test_sites_of_a_year_share_bundles_in_a_large_fleet(spark, rows):
+    examples, hours, sites = pack(spark, rows), 8192, 32 * spark.sparkContext.defaultParallelism
+    sizes = spark.range(sites).selectExpr(
+        "string(id) AS location", f"{hours}L AS site_rows", f"{hours}L AS fit_rows"
+    )
+    fleet = replace(examples, sites=sizes, site_count=sites, row_count=sites * hours)
+    with mock.patch("daybeam.models.fitting._bundled", wraps=_bundled) as bundling:
+        held_out_predictions(fleet, list_fits(fleet, presets.THREE_BASES, EVERY_FOLD))
+    bundles = as_pandas(_bundled(*bundling.call_args.args).select("_bundle", "location"))
+    assert bundles.groupby("_bundle")["location"].nunique().tolist() == [4] * (sites // 4)
+    assert bundles.groupby("location")["_bundle"].nunique().tolist() == [1] * sites
+
+
+def test_all_folds_of_a_site_with_years_of_history_share_their_passes(rows):
+    site = pd.concat([rows[rows["location"] == "A"]] * 60, ignore_index=True)
+    site["row_index"] = site.index
+    predictions, fits_per_pass = trained_in_passes(site, [QUICK, ROBUST], EVERY_FOLD)
+    assert fits_per_pass == [5, 5]
+    for fold in EVERY_FOLD:
+        alone, _ = trained_in_passes(site, [QUICK, ROBUST], [fold])
+        for fit, expected in alone.items():
+            np.testing.assert_array_equal(predictions[fit], expected)

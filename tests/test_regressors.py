@@ -226,6 +226,15 @@ def test_a_row_that_several_fits_hold_is_drawn_once_per_tree():
     assert [len(call.args[0]) for call in drawing.call_args_list] == [900] * 3
 
 
+def test_arrays_draw_the_rows_that_single_keys_draw_without_taking_remainders():
+    class NeverModulo(np.ndarray):
+        __mod__ = None
+
+    keys = [*range(200), 2**31 - 2, 2**31 - 1, 2**31, 2**63 - 1]
+    drawn = trees.is_sampled(np.array(keys).view(NeverModulo), 3, 7, 0.5)
+    assert drawn.tolist() == [trees.is_sampled(key, 3, 7, 0.5) for key in keys]
+
+
 def test_only_cells_that_divide_a_node_anew_and_leave_enough_rows_are_scored():
     left_rows = np.array([[4, 5, 5, 12, 0, 7, 8, 12], [12, 12, 15, 20, 6, 9, 16, 20]], np.int16)
     offered = np.arange(8) != 4
